@@ -156,4 +156,5 @@ def _overlong(**columns: str) -> dict[str, Column]:
 def _tally(rows: DataFrame, **values: Column) -> DataFrame:
     """In one pass, the ``count`` of rows for each ``check_name`` and non-null ``value``."""
     named = [value.alias(check) for check, value in values.items()]
-    return rows.unpivot([], named, "check_name", "value").dropna().groupBy("check_name", "value").count()
+    checked = rows.unpivot([], named, "check_name", "value").dropna()
+    return checked.groupBy("check_name", "value").count()

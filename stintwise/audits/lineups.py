@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from stintwise import rules
 from stintwise.functions.aggregates import sums, team_scope
 from stintwise.functions.ids import joined_ids
-from stintwise.functions.ratios import whole_quotient
 from stintwise.plans.stints import STINT_KEY, per_player
 
 
@@ -24,7 +23,11 @@ def shared_lineups(stints: DataFrame) -> DataFrame:
     """Lineups that belong to several teams, in any games."""
     return (
         stints.groupBy("lineup_hash")
-        .agg(*_owning_teams(), F.count_distinct("game_id").alias("games"), F.count("*").alias("stints"))
+        .agg(
+            *_owning_teams(),
+            F.count_distinct("game_id").alias("games"),
+            F.count("*").alias("stints"),
+        )
         .where("num_teams > 1")
     )
 
@@ -94,7 +97,7 @@ def lineups_missing_players(lineup_stats: DataFrame, players: DataFrame) -> Data
         .join(known, "player_id", "left")
         .groupBy("team_id")
         .agg(
-            whole_quotient(F.count("*"), rules.LINEUP_SIZE).alias("lineups"),
+            F.expr(f"count(*) div {rules.LINEUP_SIZE}").alias("lineups"),
             F.count_distinct(F.when(is_unknown, F.col("lineup_hash"))).alias("lineups_missing"),
             F.count_distinct(F.when(is_unknown, F.col("player_id"))).alias("unknown_players"),
         )

@@ -36,7 +36,7 @@ def stint_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def rating_coverage(spark: SparkSession, feed_dir: str) -> DataFrame:
     """How many stints with possessions are rated. ``sample_stints`` previews some of them."""
-    return lineups.rating_coverage(League.from_folder(spark, feed_dir).stint_stats)
+    return lineups.rating_coverage(League.from_folder(spark, feed_dir).stint_scores)
 
 
 def sample_stints(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -64,13 +64,13 @@ def feed_value_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def game_teams(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The teams that act in each game, which shows the stray or missing one in a faulty log."""
-    return feeds.game_teams(League.from_folder(spark, feed_dir).actions)
+    return feeds.game_teams(League.from_folder(spark, feed_dir).action_facts)
 
 
 def score_reconciliation(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Each team's box score beside the points in its actions and in its stints."""
     league = League.from_folder(spark, feed_dir)
-    return feeds.score_reconciliation(league.games, league.actions, league.stint_stats)
+    return feeds.score_reconciliation(league.games, league.action_facts, league.stint_scores)
 
 
 def constraint_violations(spark: SparkSession, feed_dir: str) -> DataFrame:

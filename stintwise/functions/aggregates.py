@@ -18,7 +18,7 @@ def sums(*names: str) -> list[Column]:
 
 def pooled_net_rating() -> Column:
     """Net rating from summed plus-minus and possessions, so that long stints weigh more."""
-    return rating(F.sum("plus_minus"), F.sum("possessions"))
+    return rating("sum(plus_minus)", "sum(possessions)")
 
 
 def team_scope() -> Column:

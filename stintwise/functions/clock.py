@@ -1,10 +1,10 @@
-"""From a period and its countdown clock to game time."""
+"""From a period and its countdown clock to game time. Operands are column names."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stintwise import rules
-from stintwise.functions.ratios import rounded_quotient, whole_quotient
+from stintwise.functions.ratios import rounded_quotient
 
 # Minutes, seconds and hundredths left in the period, such as PT00M43.50S.
 CLOCK_PATTERN = r"\APT[0-9]{2}M[0-9]{2}\.[0-9]{2}S\z"
@@ -13,42 +13,39 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 
-def tenths_left_in_period(period: Column, clock: Column) -> Column:
+def tenths_left_in_period(period: str, clock: str) -> Column:
     """The clock in tenths of a second, rounded half up; null for a malformed clock or period."""
+    minutes, seconds, hundredths = (
+        f"try_cast(substring({clock}, {position}, 2) AS BIGINT)" for position in (3, 6, 9)
+    )
+    is_timed = F.expr(f"{period} >= 1 AND {clock} RLIKE r'{CLOCK_PATTERN}'")
+    return F.when(is_timed, F.expr(f"600 * {minutes} + 10 * {seconds} + ({hundredths} + 5) div 10"))
 
-    def two_digits(position: int) -> Column:
-        return F.substring(clock, position, 2).try_cast("long")
 
-    seconds = two_digits(3) * 60 + two_digits(6)
-    tenths = seconds * rules.TENTHS_PER_SECOND + whole_quotient(two_digits(9) + 5, 10)
-    return F.when((period >= 1) & clock.rlike(CLOCK_PATTERN), tenths)
+def tenths_into_game(period: str, left_in_period: str) -> Column:
+    """Time since the tip. It keeps rising through overtime."""
+    overtimes = f"({period} - {rules.REGULATION_PERIODS}L)"
+    length = f"if({overtimes} > 0, {rules.OVERTIME_TENTHS}, {rules.PERIOD_TENTHS})"
+    return F.expr(f"{rules.REGULATION_TENTHS} + {overtimes} * {length} - {left_in_period}")
 
 
-def period_end_tenths(period: Column) -> Column:
-    """The game time at which a period ends. It keeps rising through overtime."""
-    overtimes = period.cast("long") - rules.REGULATION_PERIODS
-    length = F.when(overtimes > 0, rules.OVERTIME_TENTHS).otherwise(rules.PERIOD_TENTHS)
-    return overtimes * length + rules.REGULATION_TENTHS
-
-
-def tenths_left_in_game(period: Column, left_in_period: Column) -> Column:
+def tenths_left_in_game(period: str, left_in_period: str) -> Column:
     """Time left in regulation, or in the current overtime once regulation is over."""
-    periods_to_come = F.greatest(rules.REGULATION_PERIODS - period.cast("long"), F.lit(0))
-    return left_in_period + periods_to_come * rules.PERIOD_TENTHS
+    periods_to_come = f"greatest({rules.REGULATION_PERIODS}L - {period}, 0)"
+    return F.expr(f"{left_in_period} + {periods_to_come} * {rules.PERIOD_TENTHS}")
 
 
-def whole_seconds(tenths: Column) -> Column:
+def whole_seconds(tenths: str) -> Column:
     """Tenths as whole seconds, halves away from zero."""
     return rounded_quotient(tenths, rules.TENTHS_PER_SECOND)
 
 
-def utc_date(instant: Column) -> Column:
+def utc_date(instant: str) -> Column:
     """The UTC calendar day of a timestamp, whatever the session's time zone."""
-    micros = F.unix_micros(instant)
-    midnight = micros - F.pmod(micros, F.lit(MICROS_PER_DAY))
-    return F.date_from_unix_date(whole_quotient(midnight, MICROS_PER_DAY).cast("int"))
+    midnight = f"unix_micros({instant}) - pmod(unix_micros({instant}), {MICROS_PER_DAY})"
+    return F.date_from_unix_date(F.expr(f"({midnight}) div {MICROS_PER_DAY}").cast("int"))
 
 
-def seconds_between(earlier: Column, later: Column) -> Column:
+def seconds_between(earlier: str, later: str) -> Column:
     """The whole seconds from one timestamp to a later one."""
-    return whole_quotient(F.unix_micros(later) - F.unix_micros(earlier), MICROS_PER_SECOND)
+    return F.expr(f"(unix_micros({later}) - unix_micros({earlier})) div {MICROS_PER_SECOND}")

@@ -38,11 +38,6 @@ def joined_ids(ids: Column, separator: str = KEY_SEPARATOR) -> Column:
     return F.array_join(F.sort_array(ids).cast("array<string>"), separator)
 
 
-def split_ids(key: Column) -> Column:
-    """The ids in a non-empty lineup key."""
-    return F.split(key, KEY_SEPARATOR).cast("array<long>")
-
-
 def slot_array() -> Column:
     """The five player slots as one array."""
     return F.array(*SLOT_COLUMNS)

@@ -1,62 +1,57 @@
 """Ratios rounded exactly, halves away from zero, and null on a zero denominator.
 
 Rounding a floating-point quotient goes wrong at the halves: 23 points on 160 possessions is
-14.375, which a double holds as 14.37499... So quotients are rounded in integer arithmetic, and
-rounded values are summed and compared as whole hundredths.
+14.375, which doubles make 14.37499... So quotients are rounded in integer arithmetic, and rounded
+values are summed and compared as whole hundredths.
+
+Operands are column names or SQL expressions, such as ``"sum(plus_minus)"``.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def whole_quotient(numerator: Column, denominator: Column | int) -> Column:
-    """Integer division, truncated towards zero."""
-    return F.call_function("div", numerator, F.lit(denominator))
-
-
-def rounded_quotient(numerator: Column, denominator: Column | int) -> Column:
+def rounded_quotient(numerator: str, denominator: str | int) -> Column:
     """The quotient of two integers, rounded to a whole number."""
-    if isinstance(denominator, Column):
-        denominator = F.when(denominator != 0, denominator)
-    halves = whole_quotient(numerator.cast("long") * 2, denominator)
-    return halves - whole_quotient(halves, 2)
+    halves = f"(2L * ({numerator}) div if(({denominator}) = 0, NULL, {denominator}))"
+    return F.expr(f"{halves} - {halves} div 2")
 
 
-def ratio(numerator: Column, denominator: Column | int, per: int = 1) -> Column:
+def ratio(numerator: str, denominator: str | int, per: int = 1) -> Column:
     """``per * numerator / denominator`` for integers, rounded to two decimals."""
-    return rounded_quotient(numerator.cast("long") * (100 * per), denominator) / 100
+    return rounded_quotient(f"{100 * per}L * ({numerator})", denominator) / 100
 
 
-def rating(points: Column, possessions: Column) -> Column:
+def rating(points: str, possessions: str) -> Column:
     """Points per 100 possessions."""
     return ratio(points, possessions, per=100)
 
 
-def minutes(seconds: Column) -> Column:
+def minutes(seconds: str) -> Column:
     """Seconds as minutes."""
     return ratio(seconds, 60)
 
 
-def per_minute(points: Column, seconds: Column) -> Column:
+def per_minute(points: str, seconds: str) -> Column:
     """Points per minute."""
     return ratio(points, seconds, per=60)
 
 
-def hundredths(rounded: Column) -> Column:
+def hundredths(rounded: str) -> Column:
     """A two-decimal value as the exact number of hundredths it stands for."""
-    return F.rint(rounded * 100).cast("long")
+    return F.expr(f"CAST(rint(100 * ({rounded})) AS BIGINT)")
 
 
-def exact_difference(left: Column, right: Column) -> Column:
+def exact_difference(left: str, right: str) -> Column:
     """The difference of two two-decimal values, free of floating-point residue."""
     return (hundredths(left) - hundredths(right)) / 100
 
 
 def exact_sum(name: str) -> Column:
     """Aggregate: the sum of a two-decimal column, the same in any order of rows."""
-    return F.sum(hundredths(F.col(name))) / 100
+    return F.sum(hundredths(name)) / 100
 
 
 def exact_mean(name: str) -> Column:
     """Aggregate: the unrounded mean of a two-decimal column's non-null values."""
-    return F.try_divide(F.sum(hundredths(F.col(name))), F.count(name) * 100)
+    return F.try_divide(F.sum(hundredths(name)), F.count(name) * 100)

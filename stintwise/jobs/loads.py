@@ -7,6 +7,7 @@ from stintwise.plans.league import League
 from stintwise.plans.players import actor_profiles, clean_profiles
 from stintwise.plans.stints import missing_players
 from stintwise.sources.feeds import Feeds
+from stintwise.sources.game_set import GameSet
 from stintwise.sources.scratch import checkpointed
 from stintwise.sources.store import PLAYERS, Store
 
@@ -14,7 +15,7 @@ from stintwise.sources.store import PLAYERS, Store
 def load_players(feeds: Feeds, store: Store) -> DataFrame:
     """Add everyone who acts, has a profile and is not stored yet. Returns the added rows."""
     league = League(feeds)
-    return store.players.insert_absent(actor_profiles(league.actions, league.players))
+    return store.players.insert_absent(actor_profiles(league.action_facts, league.players))
 
 
 def load_play_by_play(feeds: Feeds, store: Store) -> DataFrame:
@@ -22,7 +23,7 @@ def load_play_by_play(feeds: Feeds, store: Store) -> DataFrame:
 
     Late actions are added, but corrections to stored ones are ignored.
     """
-    return store.play_by_play.insert_absent(League(feeds).actions)
+    return store.play_by_play.insert_absent(League(feeds).actions, GameSet(feeds["action_feed"]))
 
 
 def load_stints(stints: DataFrame, store: Store) -> DataFrame:
@@ -37,7 +38,8 @@ def backfill_players(stints: DataFrame, profile_feed: DataFrame, store: Store) -
     each missing member as ``added``, with the stored values, or as still having ``no_profile``.
     """
     missing = checkpointed(missing_players(stints, store.players.read()))
-    added = store.players.append(clean_profiles(profile_feed).join(missing, "player_id", "left_semi"))
+    found = clean_profiles(profile_feed).join(missing, "player_id", "left_semi")
+    added = store.players.append(found)
     return (
         missing.join(added.withColumn("status", F.lit("added")), "player_id", "left")
         .fillna({"status": "no_profile"})

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from stintwise.audits.store import row_counts
+from stintwise.concurrency import run_together
 from stintwise.plans.league import League
-from stintwise.plans.stints import lineup_stints
 from stintwise.reports.leaderboards import most_used_lineup_names
 from stintwise.sources.database import Database
 from stintwise.sources.feeds import Feeds
@@ -15,10 +15,13 @@ from stintwise.sources.store import Store
 def store_unvalidated(feeds: Feeds, store: Store) -> None:
     """Replace the four tables under the views with all that the feeds hold, rejecting no game."""
     league = League(feeds)
-    store.players.overwrite(league.players)
-    store.games.overwrite(league.games)
-    store.play_by_play.overwrite(league.actions)
-    store.lineup_stints.overwrite(lineup_stints(league.changes, League.from_store(store).actions))
+    run_together(
+        store.spark,
+        lambda: store.players.overwrite(league.players),
+        lambda: store.games.overwrite(league.games),
+        lambda: store.lineup_stints.overwrite(league.stints),
+        lambda: store.play_by_play.overwrite(league.actions),
+    )
 
 
 def publish_views(store: Store) -> DataFrame:
@@ -37,7 +40,8 @@ def publish_views(store: Store) -> DataFrame:
     tables = {table.spec.name: table.read() for table in store.base_tables}
     for name, rows in {**tables, **views}.items():
         rows.createOrReplaceTempView(name)
-    return row_counts({name: store.spark.sql(f"SELECT * FROM {name}") for name in [*views, "games"]})
+    counted = [*views, "games"]
+    return row_counts({name: store.spark.sql(f"SELECT * FROM {name}") for name in counted})
 
 
 def copy_to_database(store: Store, database: Database) -> None:
@@ -51,7 +55,7 @@ def copy_to_database(store: Store, database: Database) -> None:
 
 
 def export_lineup_names(league: League, file_path: str) -> DataFrame:
-    """Write the most used lineups with their players' names as CSV, and return what the file holds."""
+    """Write the most used lineups with their players' names as CSV, and read the file back."""
     report = most_used_lineup_names(league.lineup_stats, league.players)
     export_csv(report, file_path, order="rank_no")
     return read_files(report.sparkSession, file_path, report.schema, "csv")

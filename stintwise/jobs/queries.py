@@ -15,14 +15,17 @@ from stintwise.sources.store import Store
 
 
 def ingest_season(
-    spark: SparkSession, feed_dir: str, *, season: str = CURRENT_SEASON, store_dir: str | None = None
+    spark: SparkSession,
+    feed_dir: str,
+    *,
+    season: str = CURRENT_SEASON,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Load a season, and report each game's outcome and what the store then holds for it."""
     store = Store(spark, store_dir)
     outcomes = ingest.ingest(Feeds.from_folder(spark, feed_dir), store, season=season)
-    return with_game_contents(outcomes, store.play_by_play.read(), store.lineup_stints.read()).select(
-        *outcomes.columns, "action_rows", "stint_rows", "stint_seconds"
-    )
+    report = with_game_contents(outcomes, store.play_by_play.read(), store.lineup_stints.read())
+    return report.select(*outcomes.columns, "action_rows", "stint_rows", "stint_seconds")
 
 
 def reload_all_seasons(

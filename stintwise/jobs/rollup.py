@@ -33,7 +33,7 @@ class Rollup:
         """
         parts, key = store.table(self.parts), list(self.totals.key)
         parts.replace(games.ids, fresh_parts)
-        touched = games.restrict(parts.history()).select(key).distinct()
+        touched = parts.history(games).select(key).distinct()
         store.table(self.totals).replace(
             touched, self.add_up(parts.read().join(touched, key, "left_semi"))
         )

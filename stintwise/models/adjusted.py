@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from stintwise import rules
 from stintwise.functions.aggregates import sums
-from stintwise.functions.ids import split_ids
-from stintwise.operators.ridge import fit_ridge, signed_terms
+from stintwise.operators.ridge import fit_ridge
 from stintwise.plans.views import LINEUP_KEY
 from stintwise.sources.scratch import checkpointed
 
@@ -27,6 +26,7 @@ def both_sides(matchups: DataFrame) -> DataFrame:
         return F.struct(
             F.col(f"team_{own}_id").alias("team_id"),
             F.col(f"lineup_{own}").alias("lineup_hash"),
+            F.col(f"players_{own}").alias("players"),
             F.col(f"team_{other}_id").alias("opponent_id"),
             F.col(f"lineup_{other}").alias("opponent_lineup"),
             (F.col(f"points_{own}") - F.col(f"points_{other}")).alias("margin"),
@@ -89,21 +89,28 @@ def player_ratings(matchups: DataFrame, penalty: float = PLAYER_PENALTY) -> Data
     """
     weight = games_worth(F.col("length_tenths"))
     observations = matchups.select(
-        "game_id",
-        "start_tenths",
         weight.alias("weight"),
         ((F.col("points_a") - F.col("points_b")) / weight).alias("target"),
-        signed_terms(split_ids(F.col("lineup_a")), split_ids(F.col("lineup_b"))).alias("terms"),
+        F.col("players_a").cast("array<string>").alias("plus"),
+        F.col("players_b").cast("array<string>").alias("minus"),
+    )
+    fitted = fit_ridge(observations, penalty)
+    # Adding a constant to all ratings changes no prediction, so the best ratings average zero.
+    # Only the penalty tells the solver so, and with much data it stops before it has listened.
+    drift = fitted.agg(F.avg("coefficient")).scalar()
+    return fitted.select(
+        F.col("feature").cast("long").alias("player_id"),
+        (F.col("coefficient") - drift).alias("rating"),
     )
-    return fit_ridge(observations, ["game_id", "start_tenths"], penalty).toDF("player_id", "rating")
 
 
 def adjusted_plus_minus(matchups: DataFrame, penalty: float = PLAYER_PENALTY) -> DataFrame:
     """``player_ratings`` beside the number and length of the matchups that each one rests on."""
-    matchups = checkpointed(matchups)
-    on_court = F.array_union(split_ids(F.col("lineup_a")), split_ids(F.col("lineup_b")))
+    matchups = checkpointed(
+        matchups.select("length_tenths", "points_a", "points_b", "players_a", "players_b")
+    )
     return (
-        matchups.select(F.explode(on_court).alias("player_id"), "length_tenths")
+        matchups.withColumn("player_id", F.explode(F.array_union("players_a", "players_b")))
         .groupBy("player_id")
         .agg(F.count("*").alias("matchups"), F.sum("length_tenths").alias("total_tenths"))
         .join(player_ratings(matchups, penalty), "player_id")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stintwise import rules
 from stintwise.functions.aggregates import sums
-from stintwise.functions.ids import joined_ids, slots_of, split_ids
+from stintwise.functions.ids import joined_ids, slots_of
 from stintwise.functions.ratios import ratio
 from stintwise.models.adjusted import both_sides, games_worth, player_ratings
 from stintwise.plans.games import in_season, scheduled_games
@@ -70,7 +70,7 @@ def recommend_lineups(
             lineup_label(),
             "shape",
             F.round(F.col("value") - F.col("opposing_value"), 2).alias("expected_margin"),
-            ratio(F.col("length_tenths"), 60 * rules.TENTHS_PER_SECOND).alias("minutes_together"),
+            ratio("length_tenths", 60 * rules.TENTHS_PER_SECOND).alias("minutes_together"),
             (F.col("length_tenths") == 0).alias("is_new_five"),
         )
     )
@@ -100,17 +100,17 @@ def fixtures(schedule_feed: DataFrame, season: str) -> DataFrame:
 def opponent_edges(sides: DataFrame, ratings: DataFrame) -> DataFrame:
     """Each player's ``edge`` against each opponent: a share of what the ratings do not explain."""
     strengths = (
-        _per_member(sides.select("lineup_hash").distinct())
+        _per_member(sides.select("lineup_hash", "players").distinct())
         .join(ratings, "player_id")
         .groupBy("lineup_hash")
         .agg(F.sum("rating").alias("strength"))
     )
-    expected = games_worth(F.col("length_tenths")) * (F.col("strength") - F.col("opposing_strength"))
+    expected = games_worth(F.col("length_tenths")) * F.expr("strength - opposing_strength")
     games = games_worth(F.sum("length_tenths")) + EDGE_PRIOR_GAMES
     by_lineup = (
         sides.join(strengths, "lineup_hash")
         .join(strengths.toDF("opponent_lineup", "opposing_strength"), "opponent_lineup")
-        .groupBy("lineup_hash", "opponent_id")
+        .groupBy("players", "opponent_id")
         .agg(F.sum(F.col("margin") - expected).alias("surprise"), *sums("length_tenths"))
     )
     return (
@@ -124,7 +124,7 @@ def team_strengths(sides: DataFrame, ratings: DataFrame) -> DataFrame:
     """Each team's ``strength``: the summed ratings of its lineups, averaged over playing time."""
     mean_rating = F.sum(F.col("rating") * F.col("length_tenths")) / F.sum("length_tenths")
     return (
-        _per_member(sides.groupBy("team_id", "lineup_hash").agg(*sums("length_tenths")))
+        _per_member(sides.groupBy("team_id", "players").agg(*sums("length_tenths")))
         .join(ratings, "player_id")
         .groupBy("team_id")
         .agg((rules.LINEUP_SIZE * mean_rating).alias("strength"))
@@ -139,6 +139,7 @@ def best_fives(candidates: DataFrame, count: int) -> DataFrame:
     # Whole thousandths keep ties stable against floating-point noise.
     thousandths = F.rint(F.col("value") * 1000).cast("long")
     depth_chart = Window.partitionBy(*FIXTURE, "role").orderBy(F.desc("thousandths"), "player_id")
+    shape_name = F.format_string("%dG-%dF-%dC", *(F.get("shape", role) for role in range(3)))
     best_first = Window.partitionBy(*FIXTURE).orderBy(F.desc("thousandths"), "members")
     return (
         candidates.withColumns({"role": _role(), "thousandths": thousandths})
@@ -153,7 +154,7 @@ def best_fives(candidates: DataFrame, count: int) -> DataFrame:
             F.row_number().over(best_first).alias("rank_no"),
             joined_ids(F.col("members")).alias("lineup_hash"),
             *slots_of(F.col("members")),
-            F.format_string("%dG-%dF-%dC", *(F.get("shape", role) for role in range(3))).alias("shape"),
+            shape_name.alias("shape"),
             (F.col("thousandths") / 1000).alias("value"),
         )
         .where(F.col("rank_no") <= count)
@@ -167,4 +168,4 @@ def _role() -> Column:
 
 
 def _per_member(lineups: DataFrame) -> DataFrame:
-    return lineups.withColumn("player_id", F.explode(split_ids(F.col("lineup_hash"))))
+    return lineups.withColumn("player_id", F.explode("players"))

@@ -28,9 +28,8 @@ def lineup_style_clusters(
     lineup_stats: DataFrame, min_minutes: float = QUALIFYING_MINUTES
 ) -> DataFrame:
     """Every rated lineup with enough minutes, with its cluster's number and center."""
-    lineups = checkpointed(
-        lineup_stats.where(F.col("total_minutes") >= min_minutes).select(*LINEUP_KEY, *AXES).dropna()
-    )
+    qualified = lineup_stats.where(F.col("total_minutes") >= min_minutes)
+    lineups = checkpointed(qualified.select(*LINEUP_KEY, *AXES).dropna())
     centers = _find_centers(lineups) or [(0.0, 0.0)]
     center = F.element_at(F.lit([list(point) for point in centers]), F.col("cluster_no"))
     return lineups.withColumn("cluster_no", _nearest(centers)).withColumns(

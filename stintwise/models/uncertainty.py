@@ -36,7 +36,7 @@ def lineup_margin_uncertainty(
             (F.sum(F.col("margin") * games) / F.sum(games)).alias("mean_margin"),
             F.sort_array(F.collect_list(F.struct("margin", "games"))).alias("histogram"),
         )
-        .where(minutes(F.col("duration_secs")) >= min_minutes)
+        .where(minutes("duration_secs") >= min_minutes)
         .withColumn("bounds", mean_interval(F.col("histogram.margin"), F.col("histogram.games")))
         .select(
             *LINEUP_KEY,

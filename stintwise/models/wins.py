@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stintwise import rules
+from stintwise.functions.aggregates import sum_where
 from stintwise.functions.ids import joined_ids
-from stintwise.operators.ridge import fit_ridge, signed_terms
+from stintwise.operators.ridge import fit_ridge
 from stintwise.sources.scratch import checkpointed
 
 # Final margins scatter by about 14 points around what is expected, and starters differ by about
@@ -56,21 +57,26 @@ def forecast_season(examples: DataFrame, season: str) -> Forecast:
     The model is a ridge regression of the final margin, which says more than the result alone, on
     home court, the teams and the starters. Whatever it has not seen counts as average.
     """
-    home = F.array_append(_features_of("home"), "home court")
-    examples = checkpointed(examples.withColumn("terms", signed_terms(home, _features_of("away"))))
+    features = {
+        "plus": F.array_append(_features_of("home"), "home court"),
+        "minus": _features_of("away"),
+    }
+    examples = checkpointed(examples.withColumns(features))
     home_won = F.col("margin") > 0
 
     training = examples.where(F.col("season") < season)
     training_games, home_wins = training.agg(F.count("*"), F.count_if(home_won)).first()
-    effects = fit_ridge(
-        training.withColumns({"target": F.col("margin"), "weight": F.lit(1.0)}), ["game_id"], PENALTY
-    )
+    observations = training.withColumns({"target": F.col("margin"), "weight": F.lit(1.0)})
+    effects = fit_ridge(observations, PENALTY)
+
+    def effect_of(side: str) -> Column:
+        return sum_where(F.array_contains(side, F.col("feature")), "coefficient")
 
-    expected_margin = F.coalesce(F.sum(F.col("value") * F.col("coefficient")), F.lit(0.0))
+    expected_margin = effect_of("plus") - effect_of("minus")
     probability = 1 / (1 + F.exp(-LOGISTIC_SLOPE * expected_margin / MARGIN_NOISE))
     predictions = (
         examples.where(F.col("season") == season)
-        .select("*", F.inline("terms"))
+        .withColumn("feature", F.explode(F.array_union("plus", "minus")))
         .join(effects, "feature", "left")
         .groupBy(
             "game_id",

@@ -1,19 +1,25 @@
-"""Reduce repeated and corrected deliveries to the newest version of each record."""
+"""Reduce repeated and corrected deliveries to the newest version of each record.
+
+Rows equal in key and version must be copies. Both operators reduce within each task before the
+shuffle, so a record delivered millions of times reaches its last task as one row per task.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def latest_rows(rows: DataFrame, key: Sequence[str], version: str = "fetched_at") -> DataFrame:
-    """One row per key: the one with the greatest version, nulls included.
+    """One row per key: the one with the greatest version, taken whole.
 
-    Rows equal in key and version must be copies. This is an aggregate, so a record delivered
-    millions of times shrinks to one row per task before the shuffle. Each column has an aggregate
-    of its own, which lets Spark prune those that nobody reads, down to the scan.
+    Spark turns the filter on the row number into a limit per key on both sides of the shuffle.
     """
+    newest_first = Window.partitionBy(*key).orderBy(F.desc(version))
+    return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+
+
+def latest_numbers(rows: DataFrame, key: Sequence[str], version: str = "fetched_at") -> DataFrame:
+    """``latest_rows`` less the version, faster for numbers and flags: a hash aggregate, no sort."""
     values = [name for name in rows.columns if name not in (*key, version)]
-    return rows.groupBy(*key).agg(
-        *(F.max_by(name, version).alias(name) for name in values), F.max(version).alias(version)
-    )
+    return rows.groupBy(*key).agg(*(F.max_by(name, version).alias(name) for name in values))

@@ -34,13 +34,9 @@ def attach_nearest(
         for side in ("lag", "lead")
         for name in ("_id", "_time")
     }
-    behind = F.col("_lag_time") - F.col(probe_time)
-    ahead = F.col("_lead_time") - F.col(probe_time)
-    ahead_wins = (
-        behind.isNull()
-        | (ahead < -behind)
-        | ((ahead == -behind) & (F.col("_lead_id") < F.col("_lag_id")))
-    )
+    behind, ahead = F.expr(f"_lag_time - {probe_time}"), F.expr(f"_lead_time - {probe_time}")
+    breaks_tie = (ahead == -behind) & F.expr("_lead_id < _lag_id")
+    ahead_wins = behind.isNull() | (ahead < -behind) | breaks_tie
     return (
         probes.unionByName(instants, allowMissingColumns=True)
         .withColumns(neighbours)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 LANES = 64
@@ -30,25 +30,25 @@ def join_ranges(
     ``how="left"`` is for aggregates that must keep every range: it adds a row with null point
     columns for each lane in which a range holds nothing.
     """
-    first_block = F.shiftright(first, block_bits)
-    last_block = F.least(F.shiftright(last, block_bits), first_block + (LANES - 1))
-    blocks = F.sequence(first_block, F.greatest(first_block, last_block))
-    laned_ranges = ranges.withColumn("_block", F.explode_outer(blocks))
-    laned_points = points.withColumnsRenamed({name: f"_{name}" for name in key})
+    first_block = f"({first} >> {block_bits})"
+    last_block = f"least({last} >> {block_bits}, {first_block} + {LANES - 1})"
+    blocks = F.expr(f"sequence({first_block}, greatest({first_block}, {last_block}))")
+    point_key = {name: f"_{name}" for name in key}
     conditions = [
-        *(F.col(name) == F.col(f"_{name}") for name in key),
-        _lane(F.col("_block")) == _lane(F.shiftright(point, block_bits)),
-        F.col(point).between(F.col(first), F.col(last)),
+        *(f"{name} = {renamed}" for name, renamed in point_key.items()),
+        f"pmod(_block, {LANES}) = pmod({point} >> {block_bits}, {LANES})",
+        f"{point} >= {first} AND {point} <= {last}",
     ]
-    return laned_ranges.join(laned_points, conditions, how).drop(
-        "_block", *(f"_{name}" for name in key)
+    # Both sides grow with the data, and compressed files make them look smaller than they are.
+    # The hint keeps Spark from broadcasting either.
+    return (
+        ranges.withColumn("_block", F.explode_outer(blocks))
+        .hint("merge")
+        .join(points.withColumnsRenamed(point_key), F.expr(" AND ".join(conditions)), how)
+        .drop("_block", *point_key.values())
     )
 
 
-def _lane(block: Column) -> Column:
-    return F.pmod(block, F.lit(LANES))
-
-
 def merge_ranges(ranges: DataFrame, key: Sequence[str], *, first: str, last: str) -> DataFrame:
     """Fuse each key's overlapping and adjacent inclusive ranges, so that no point lies in two.
 

@@ -1,94 +1,101 @@
-"""Weighted ridge regression on sparse, named features."""
-
-from collections.abc import Sequence
+"""Weighted ridge regression on named features that count for or against an outcome."""
 
 import pyarrow as pa
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from stintwise.operators.ranking import with_global_rank
 from stintwise.operators.stacking import stack
 from stintwise.sources.scratch import checkpointed
 
-# Every task gets a copy of the coefficients, eight bytes each.
-MAX_FEATURES = 5_000_000
+# Every executor gets a copy of the feature names and their coefficients.
+MAX_FEATURES = 2_000_000
 MAX_ITERATIONS = 2000
-TOLERANCE = 1e-12
+TOLERANCE = 1e-7
 
 
-def signed_terms(plus: Column, minus: Column) -> Column:
-    """Terms of value +1 for one array of features and -1 for another. One in both cancels out."""
+def fit_ridge(observations: DataFrame, penalty: float) -> DataFrame:
+    """The ``coefficient`` of each ``feature``, in a linear model without an intercept.
 
-    def valued(features: Column, value: float) -> Column:
-        return F.transform(
-            features, lambda feature: F.struct(feature.alias("feature"), F.lit(value).alias("value"))
-        )
+    An observation has a ``weight``, a ``target`` and two arrays of feature names. Its prediction
+    is the sum of the coefficients of ``plus`` less those of ``minus``. The coefficients minimise
+    the weighted squared error plus ``penalty`` times their sum of squares.
 
-    return F.concat(
-        valued(F.array_except(plus, minus), 1.0), valued(F.array_except(minus, plus), -1.0)
+    Observations are read twice, so checkpoint them if they are costly. They stay on the
+    executors; only coefficients and gradients travel.
+    """
+    spark = observations.sparkSession
+    encoder = CountVectorizer(inputCol="names", vocabSize=MAX_FEATURES + 1).fit(
+        observations.select(F.concat("plus", "minus").alias("names"))
     )
+    features, coefficients = encoder.vocabulary, []
+    if len(features) > MAX_FEATURES:
+        raise ValueError(f"The model may have {MAX_FEATURES} features at most.")
+    if features:
+        rows = stack(_encoded(observations, encoder), _penalty_rows(spark, len(features), penalty))
+        coefficients = _least_squares(rows, len(features))
+    fitted = {
+        "feature": pa.array(features, pa.string()),
+        "coefficient": pa.array(coefficients, pa.float64()),
+    }
+    return spark.createDataFrame(pa.table(fitted))
+
+
+def _encoded(observations: DataFrame, encoder: CountVectorizerModel) -> DataFrame:
+    """Replace the feature names in ``plus`` and ``minus`` by their places in the vocabulary."""
+    for side in ("plus", "minus"):
+        bagged = encoder.transform(observations, {encoder.inputCol: side, encoder.outputCol: "bag"})
+        observations = bagged.withColumn(side, F.unwrap_udt("bag")["indices"]).drop("bag")
+    return observations
+
+
+def _penalty_rows(spark: SparkSession, feature_count: int, penalty: float) -> DataFrame:
+    """The penalty as observations that pull each coefficient to zero.
 
-
-def fit_ridge(observations: DataFrame, key: Sequence[str], penalty: float) -> DataFrame:
-    """The ``coefficient`` of each ``feature``, in a linear model without an intercept.
-
-    An observation has a unique key, a ``weight``, a ``target`` and ``terms``: a short array of
-    distinct features with their values. The coefficients minimise the weighted squared error plus
-    ``penalty`` times their sum of squares. Observations are read twice, so checkpoint them if they
-    are costly. They stay on the executors; only coefficients and gradients travel.
+    This states it exactly, whereas ``regParam`` is rescaled by the spread of the data. Using both
+    signs keeps every feature from being constant, which would make the solver ignore it.
     """
-    terms = observations.select(*key, "weight", "target", F.inline("terms"))
-    index = with_global_rank(terms.select("feature").distinct(), [F.col("feature")], "place")
-    index = index.withColumn("place", F.col("place") - 1)
-    feature_count = index.count()
-    if feature_count == 0:
-        return index.select("feature", F.lit(0.0).alias("coefficient"))
-    if feature_count > MAX_FEATURES:
-        raise ValueError(f"{feature_count} features exceed the limit of {MAX_FEATURES}.")
-
-    measured = (
-        terms.join(index, "feature")
-        .groupBy(*key, "weight", "target")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "value"))).alias("entries"))
-    )
-    training = stack(measured, _penalty_rows(index, penalty)).select(
-        "weight", "target", _sparse_vector(feature_count, F.col("entries")).alias("features")
+    pulls = spark.range(feature_count, numPartitions=1).select(
+        F.lit(penalty / 2).alias("weight"),
+        F.lit(0.0).alias("target"),
+        F.array(F.col("id").cast("int")).alias("plus"),
+        F.array().cast("array<int>").alias("minus"),
     )
-    model = LinearRegression(
+    return stack(pulls, pulls.toDF("weight", "target", "minus", "plus"))
+
+
+def _least_squares(rows: DataFrame, feature_count: int) -> list[float]:
+    training = rows.select("weight", "target", _signed_vector(feature_count).alias("features"))
+    regression = LinearRegression(
         labelCol="target",
         weightCol="weight",
         fitIntercept=False,
         solver="l-bfgs",
         maxIter=MAX_ITERATIONS,
         tol=TOLERANCE,
-    ).fit(checkpointed(training))
-    fitted = pa.table({"place": range(feature_count), "coefficient": model.coefficients.toArray()})
-    return index.join(observations.sparkSession.createDataFrame(fitted), "place").drop("place")
+    )
+    return regression.fit(checkpointed(training)).coefficients.toArray().tolist()
 
 
-def _penalty_rows(index: DataFrame, penalty: float) -> DataFrame:
-    """The penalty as observations that pull each coefficient to zero.
+def _signed_vector(size: int) -> Column:
+    """A sparse vector with 1 at ``plus`` and -1 at ``minus``. A place in both cancels out.
 
-    This states it exactly, whereas ``regParam`` is rescaled by the spread of the data. Using both
-    signs keeps every feature from being constant, which would make the solver ignore it.
+    Going through JSON builds an ML vector without leaving the JVM.
     """
-    return index.withColumn("value", F.explode(F.lit([1.0, -1.0]))).select(
-        F.lit(penalty / 2).alias("weight"),
-        F.lit(0.0).alias("target"),
-        F.array(F.struct("place", "value")).alias("entries"),
-    )
 
+    def value_at(place: Column) -> Column:
+        plus, minus = (F.array_contains(side, place).cast("double") for side in ("plus", "minus"))
+        return plus - minus
 
-def _sparse_vector(size: int, entries: Column) -> Column:
-    """Sorted entries as an ML vector. Going through JSON builds one without leaving the JVM."""
-    parts = F.struct(
+    places = F.sort_array(F.array_union("plus", "minus"))
+    sparse = F.struct(
         F.lit(0).alias("type"),
         F.lit(size).alias("size"),
-        entries["place"].alias("indices"),
-        entries["value"].alias("values"),
+        places.alias("indices"),
+        F.transform(places, value_at).alias("values"),
     )
-    as_json = F.to_json(F.struct(parts.alias("vector")))
+    as_json = F.to_json(F.struct(sparse.alias("vector")))
     return F.from_json(as_json, StructType([StructField("vector", VectorUDT())]))["vector"]

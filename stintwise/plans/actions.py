@@ -7,7 +7,7 @@ from stintwise import rules
 from stintwise.functions import clock
 from stintwise.functions.ids import game_number, is_team
 from stintwise.operators.filters import where_at_least, where_equal
-from stintwise.operators.latest import latest_rows
+from stintwise.operators.latest import latest_numbers, latest_rows
 from stintwise.plans.games import in_season
 
 ACTION_KEY = ("game_id", "action_id")
@@ -30,6 +30,21 @@ CLOCK_COLUMNS = (
     "seconds_into_game",
     "seconds_left_in_game",
 )
+FACT_COLUMNS = (
+    "period",
+    "tenths_left_in_period",
+    "tenths_into_game",
+    "team_id",
+    "player_id",
+    "points",
+    "is_field_goal",
+    "is_free_throw",
+    "is_rebound",
+    "is_turnover",
+    "is_substitution",
+)
+
+_LEFT_IN_PERIOD = "tenths_left_in_period"
 
 
 def action_deliveries(action_feed: DataFrame) -> DataFrame:
@@ -57,14 +72,22 @@ def current_actions(action_feed: DataFrame) -> DataFrame:
     """The latest version of every action, with its values unchanged.
 
     Besides ``ACTION_COLUMNS`` a row has ``surname``, ``fetched_at`` and everything that
-    ``with_derived_columns`` adds. Text is boiled down to numbers and flags before the versions
-    are resolved, so a plan that needs only times or points shuffles no text.
+    ``with_derived_columns`` adds. Spark prunes whatever a plan does not read.
     """
     return _with_seconds(latest_rows(action_deliveries(action_feed), ACTION_KEY))
 
 
+def action_facts(action_feed: DataFrame) -> DataFrame:
+    """The key and ``FACT_COLUMNS`` of ``current_actions``, which is all that most plans need.
+
+    Text is boiled down to numbers and flags before the versions are resolved, so none is shuffled.
+    """
+    deliveries = action_deliveries(action_feed).select(*ACTION_KEY, *FACT_COLUMNS, "fetched_at")
+    return latest_numbers(deliveries, ACTION_KEY)
+
+
 def with_derived_columns(actions: DataFrame) -> DataFrame:
-    """Add ``CLOCK_COLUMNS``, ``points`` and the ``is_*`` type flags to stored actions.
+    """Add the ``CLOCK_COLUMNS``, ``FACT_COLUMNS`` and ``substitution_text`` to stored actions.
 
     An action with a malformed clock or period is untimed: its times are null.
     """
@@ -72,14 +95,13 @@ def with_derived_columns(actions: DataFrame) -> DataFrame:
 
 
 def _with_facts(actions: DataFrame) -> DataFrame:
-    period, action_type = F.col("period"), F.col("action_type")
+    action_type = F.col("action_type")
     made_value = F.when(F.col("shot_result") == rules.MADE_RESULT, F.col("shot_value"))
     is_substitution = action_type == rules.SUBSTITUTION_TYPE
-    return actions.withColumn(
-        "tenths_left_in_period", clock.tenths_left_in_period(period, F.col("clock"))
-    ).withColumns(
+    timed = actions.withColumn(_LEFT_IN_PERIOD, clock.tenths_left_in_period("period", "clock"))
+    return timed.withColumns(
         {
-            "tenths_into_game": clock.period_end_tenths(period) - F.col("tenths_left_in_period"),
+            "tenths_into_game": clock.tenths_into_game("period", _LEFT_IN_PERIOD),
             "points": F.coalesce(made_value, F.lit(0)).cast("long"),
             "is_field_goal": action_type.isin(*rules.FIELD_GOAL_TYPES),
             "is_free_throw": action_type == rules.FREE_THROW_TYPE,
@@ -92,13 +114,12 @@ def _with_facts(actions: DataFrame) -> DataFrame:
 
 
 def _with_seconds(actions: DataFrame) -> DataFrame:
-    left_in_period = F.col("tenths_left_in_period")
-    left_in_game = clock.tenths_left_in_game(F.col("period"), left_in_period)
-    return actions.withColumns(
+    left_in_game = clock.tenths_left_in_game("period", _LEFT_IN_PERIOD)
+    return actions.withColumn("tenths_left_in_game", left_in_game).withColumns(
         {
-            "seconds_left_in_period": left_in_period / rules.TENTHS_PER_SECOND,
-            "seconds_into_game": clock.whole_seconds(F.col("tenths_into_game")),
-            "seconds_left_in_game": clock.whole_seconds(left_in_game),
+            "seconds_left_in_period": F.col(_LEFT_IN_PERIOD) / rules.TENTHS_PER_SECOND,
+            "seconds_into_game": clock.whole_seconds("tenths_into_game"),
+            "seconds_left_in_game": clock.whole_seconds("tenths_left_in_game"),
         }
     )
 

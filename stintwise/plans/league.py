@@ -36,7 +36,13 @@ class League:
         league.players = store.players.read()
         league.games = store.games.read()
         league.actions = actions.with_derived_columns(store.play_by_play.read())
-        league.stints = store.lineup_stints.read().select(*stints.STINT_COLUMNS)
+        league.action_facts = league.actions
+        # A stopped load may have written a game's stints but not its actions.
+        league.stints = (
+            store.lineup_stints.read()
+            .join(store.loaded_games(), "game_id", "left_semi")
+            .select(*stints.STINT_COLUMNS)
+        )
         return league
 
     @cached_property
@@ -64,6 +70,11 @@ class League:
         """One row per action, in its latest version."""
         return actions.current_actions(self.feeds["action_feed"])
 
+    @cached_property
+    def action_facts(self) -> DataFrame:
+        """The numbers and flags of ``actions``, which are cheaper to work out on their own."""
+        return actions.action_facts(self.feeds["action_feed"])
+
     @cached_property
     def changes(self) -> DataFrame:
         """One row per instant at which a team's lineup changes."""
@@ -77,17 +88,22 @@ class League:
     @cached_property
     def stints(self) -> DataFrame:
         """One row per segment of a sound game, with its range of actions."""
-        return stints.lineup_stints(self.changes, self.actions)
+        return stints.lineup_stints(self.changes, self.action_facts)
 
     @cached_property
     def stint_stats(self) -> DataFrame:
         """The view ``lineup_stint_stats``."""
-        return views.lineup_stint_stats(self.stints, self.actions)
+        return views.lineup_stint_stats(self.stints, self.action_facts)
+
+    @cached_property
+    def stint_scores(self) -> DataFrame:
+        """``stint_stats`` without its event counts, which nothing above the stint level needs."""
+        return views.stint_scores(self.stints, self.action_facts)
 
     @cached_property
     def game_totals(self) -> DataFrame:
         """One row of sums per game and lineup."""
-        return views.lineup_game_totals(self.stint_stats)
+        return views.lineup_game_totals(self.stint_scores)
 
     @cached_property
     def lineup_stats(self) -> DataFrame:
@@ -97,7 +113,7 @@ class League:
     @cached_property
     def player_stats(self) -> DataFrame:
         """The view ``player_impact_stats``."""
-        return views.player_impact_stats(self.stint_stats, self.players)
+        return views.player_impact_stats(self.stint_scores, self.players)
 
     @cached_property
     def game_summary(self) -> DataFrame:
@@ -107,4 +123,4 @@ class League:
     @cached_property
     def matchups(self) -> DataFrame:
         """One row per stretch in which one five faced another."""
-        return matchups.lineup_matchups(self.stints, self.actions)
+        return matchups.lineup_matchups(self.stints, self.action_facts)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stintwise.functions.aggregates import sum_where
-from stintwise.functions.ids import SLOT_COLUMNS, lineup_key
+from stintwise.functions.ids import SLOT_COLUMNS, joined_ids, lineup_key, slot_array
 from stintwise.operators.ranges import UNBOUNDED
 from stintwise.plans.rotations import TEAM_GAME
 from stintwise.plans.stints import STINT_KEY, join_actions, on_offense, with_opponent
@@ -35,7 +35,10 @@ def half_open_stint_scoring(stints: DataFrame, actions: DataFrame) -> DataFrame:
 
 
 def lineup_matchups(stints: DataFrame, actions: DataFrame) -> DataFrame:
-    """Every stretch in which one five faced another. Team A is the one with the lower id."""
+    """Every stretch in which one five faced another, with its length and half-open score.
+
+    Team A is the one with the lower id. Each five is given both as a key and as an array of ids.
+    """
 
     def points_of(team: str) -> Column:
         return sum_where(F.col("event_team_id") == F.col(team), "points")
@@ -45,6 +48,19 @@ def lineup_matchups(stints: DataFrame, actions: DataFrame) -> DataFrame:
         join_actions(stretches, actions.where(F.col("points") != 0), "left")
         .groupBy(*stretches.drop("start_num", "end_num").columns)
         .agg(points_of("team_a_id").alias("points_a"), points_of("team_b_id").alias("points_b"))
+        .select(
+            "game_id",
+            "start_tenths",
+            "length_tenths",
+            "team_a_id",
+            joined_ids(F.col("players_a")).alias("lineup_a"),
+            "team_b_id",
+            joined_ids(F.col("players_b")).alias("lineup_b"),
+            "points_a",
+            "points_b",
+            "players_a",
+            "players_b",
+        )
     )
 
 
@@ -59,7 +75,7 @@ def _overlaps(stints: DataFrame) -> DataFrame:
         .orderBy("start_tenths", "team_id")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    stint = F.struct("team_id", "lineup_hash", "end_tenths", "start_num", "end_num")
+    stint = F.struct("team_id", slot_array().alias("players"), "end_tenths", "start_num", "end_num")
     is_team_a = F.col("team_id") < F.col("opponent_id")
     end_tenths = F.least("a.end_tenths", "b.end_tenths")
     return (
@@ -77,9 +93,9 @@ def _overlaps(stints: DataFrame) -> DataFrame:
             "start_tenths",
             (end_tenths - F.col("start_tenths")).alias("length_tenths"),
             F.col("a.team_id").alias("team_a_id"),
-            F.col("a.lineup_hash").alias("lineup_a"),
+            F.col("a.players").alias("players_a"),
             F.col("b.team_id").alias("team_b_id"),
-            F.col("b.lineup_hash").alias("lineup_b"),
+            F.col("b.players").alias("players_b"),
             F.greatest("a.start_num", "b.start_num").alias("start_num"),
             F.least("a.end_num", "b.end_num").alias("end_num"),
         )

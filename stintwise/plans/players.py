@@ -66,8 +66,9 @@ def find_players(short_names: DataFrame, player_list: DataFrame) -> DataFrame:
         .distinct()
         .where((F.substring(name, 2, 2) == ". ") & (F.length(name) > 3))
     )
+    parts = {"initial": F.substring(name, 1, 1), "surname": F.substr(name, F.lit(4))}
     matches = join_contained(
-        terms.withColumns({"initial": F.substring(name, 1, 1), "surname": F.substr(name, F.lit(4))}),
+        terms.withColumns(parts),
         player_list.select("id", "last_name", F.substring("first_name", 1, 1).alias("initial")),
         ["initial"],
         needle="surname",
@@ -76,5 +77,7 @@ def find_players(short_names: DataFrame, player_list: DataFrame) -> DataFrame:
     return (
         terms.unionByName(matches.select("search_name", "id"), allowMissingColumns=True)
         .groupBy("search_name")
-        .agg(F.count("id").alias("candidates"), joined_ids(F.collect_list("id")).alias("player_ids"))
+        .agg(
+            F.count("id").alias("candidates"), joined_ids(F.collect_list("id")).alias("player_ids")
+        )
     )

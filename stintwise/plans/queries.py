@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stintwise.defaults import CURRENT_SEASON, LAST_LOAD_AT
 from stintwise.plans import actions, games, matchups, players, rotations, stints, validation, views
@@ -34,9 +35,8 @@ def slice_actions(spark: SparkSession, feed_dir: str, *, season: str = CURRENT_S
     late_actions = actions.slice_actions(
         league.actions, league.schedule, season=season, from_period=REGULATION_PERIODS
     )
-    return late_actions.join(actions.busiest_team(league.actions), "team_id", "left_semi").select(
-        *actions.ACTION_COLUMNS
-    )
+    by_busiest_team = F.col("team_id") == actions.busiest_team(league.action_facts).scalar()
+    return late_actions.where(by_busiest_team).select(*actions.ACTION_COLUMNS)
 
 
 def scheduled_games(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -64,7 +64,9 @@ def games_from_box_scores(spark: SparkSession, feed_dir: str) -> DataFrame:
 def validate_games(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Whether each scheduled or played game can be loaded, and why not."""
     league = League.from_folder(spark, feed_dir)
-    return validation.validate_games(league.schedule, league.actions, league.segments, league.games)
+    return validation.validate_games(
+        league.schedule, league.action_facts, league.segments, league.games
+    )
 
 
 def clean_profiles(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -75,7 +77,7 @@ def clean_profiles(spark: SparkSession, feed_dir: str) -> DataFrame:
 def active_players(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The active players, with whether each has a profile and in how many games each acts."""
     league = League.from_folder(spark, feed_dir)
-    return players.active_players(league.feeds["player_list"], league.players, league.actions)
+    return players.active_players(league.feeds["player_list"], league.players, league.action_facts)
 
 
 def find_players(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -102,7 +104,7 @@ def lineup_segments(spark: SparkSession, feed_dir: str) -> DataFrame:
 def nearest_actions(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The action nearest in game time to every lineup change."""
     league = League.from_folder(spark, feed_dir)
-    return stints.nearest_actions(league.changes, league.actions)
+    return stints.nearest_actions(league.changes, league.action_facts)
 
 
 def lineup_stints(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -123,8 +125,8 @@ def lineup_stint_stats(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def player_stints(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Every stint's time, points and possessions, once for each of its five players."""
-    stint_stats = League.from_folder(spark, feed_dir).stint_stats
-    return stints.per_player(stint_stats).select(
+    scores = League.from_folder(spark, feed_dir).stint_scores
+    return stints.per_player(scores).select(
         *stints.STINT_KEY, "player_id", *views.ADDITIVE_COLUMNS
     )
 
@@ -147,9 +149,9 @@ def game_lineup_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
 def half_open_stint_scoring(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Stint scores in which an action on a boundary counts for one lineup only."""
     league = League.from_folder(spark, feed_dir)
-    return matchups.half_open_stint_scoring(league.stints, league.actions)
+    return matchups.half_open_stint_scoring(league.stints, league.action_facts)
 
 
 def lineup_matchups(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Every stretch in which one five faced another, with its length and score."""
-    return League.from_folder(spark, feed_dir).matchups
+    return League.from_folder(spark, feed_dir).matchups.drop("players_a", "players_b")

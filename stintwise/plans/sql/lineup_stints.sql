@@ -1,17 +1,15 @@
 WITH sound_games AS (
     SELECT game_id FROM lineup_segments GROUP BY game_id
     HAVING count(DISTINCT team_id) = 2 AND bool_and(player_count = 5)
-), sound_segments AS (
-    SELECT *, string_split(lineup_hash, '-') AS members
-    FROM lineup_segments JOIN sound_games USING (game_id)
 )
 SELECT s.game_id, team_id, start_tenths, end_tenths,
        opening.action_id AS start_num, closing.action_id AS end_num,
        (end_tenths - start_tenths + 5) // 10 AS duration_secs,
-       try_cast(members[1] AS BIGINT) AS player1_id, try_cast(members[2] AS BIGINT) AS player2_id,
-       try_cast(members[3] AS BIGINT) AS player3_id, try_cast(members[4] AS BIGINT) AS player4_id,
-       try_cast(members[5] AS BIGINT) AS player5_id, lineup_hash
-FROM sound_segments s
+       members[1] AS player1_id, members[2] AS player2_id, members[3] AS player3_id,
+       members[4] AS player4_id, members[5] AS player5_id,
+       array_to_string(members, '-') AS lineup_hash
+FROM segment_members s
+JOIN sound_games USING (game_id)
 JOIN nearest_actions opening
     ON opening.game_id = s.game_id AND opening.boundary_tenths = start_tenths
 JOIN nearest_actions closing

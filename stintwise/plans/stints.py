@@ -73,7 +73,7 @@ def lineup_stints(changes: DataFrame, actions: DataFrame) -> DataFrame:
             "end_tenths",
             F.col("nearest_id").alias("start_num"),
             "end_num",
-            whole_seconds(F.col("end_tenths") - F.col("start_tenths")).alias("duration_secs"),
+            whole_seconds("end_tenths - start_tenths").alias("duration_secs"),
             *slots_of(F.col("players")),
             joined_ids(F.col("players")).alias("lineup_hash"),
         )

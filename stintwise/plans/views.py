@@ -34,27 +34,42 @@ _POINTS_BY_RATING = {
 
 
 def lineup_stint_stats(stints: DataFrame, actions: DataFrame) -> DataFrame:
-    """Points, possessions, rates and ratings of every stint that has an action.
+    """Points, possessions, event counts, rates and ratings of every stint that has an action.
 
     A stint is rated only with at least one possession per shot clock of playing time; with fewer,
     a single basket would swing its rating wildly. Columns that a caller added to the stints are
     carried along.
     """
+    return _rate(stints, join_actions(stints, actions))
+
+
+def stint_scores(stints: DataFrame, actions: DataFrame) -> DataFrame:
+    """``lineup_stint_stats`` without the event counts, for which only the shots have to be joined.
+
+    The stints must come from these actions. Their bounds are then actions themselves, so a stint
+    has an action exactly if its bounds are in order.
+    """
+    shots = actions.where("is_field_goal OR points != 0")
+    events = join_actions(stints.where("start_num <= end_num"), shots, "left")
+    return _rate(stints, events).drop("offensive_events", "defensive_events")
+
+
+def _rate(stints: DataFrame, events: DataFrame) -> DataFrame:
     carried = [name for name in stints.columns if name not in STINT_COLUMNS]
-    seconds, possessions = F.col("duration_secs"), F.col("possessions")
-    is_rated = possessions * rules.SHOT_CLOCK_SECONDS >= seconds
+    is_rated = F.expr(f"possessions * {rules.SHOT_CLOCK_SECONDS} >= duration_secs")
     offense = on_offense()
+    defense = ~offense
+    scored, allowed = sum_where(offense, "points"), sum_where(defense, "points")
     return (
-        join_actions(stints, actions)
-        .groupBy(*STINT_KEY, *SLOT_COLUMNS, "duration_secs", *carried)
+        events.groupBy(*STINT_KEY, *SLOT_COLUMNS, "duration_secs", *carried)
         .agg(
-            sum_where(offense, "points").alias("points_scored"),
-            sum_where(~offense, "points").alias("points_allowed"),
+            scored.alias("points_scored"),
+            allowed.alias("points_allowed"),
+            (scored - allowed).alias("plus_minus"),
             F.count_if(offense & F.col("is_field_goal")).alias("possessions"),
             F.count_if(offense).alias("offensive_events"),
-            F.count_if(~offense).alias("defensive_events"),
+            F.count_if(defense).alias("defensive_events"),
         )
-        .withColumn("plus_minus", F.col("points_scored") - F.col("points_allowed"))
         .select(
             *STINT_KEY,
             lineup_key(),
@@ -62,10 +77,9 @@ def lineup_stint_stats(stints: DataFrame, actions: DataFrame) -> DataFrame:
             *ADDITIVE_COLUMNS,
             "offensive_events",
             "defensive_events",
-            per_minute(F.col("points_scored"), seconds).alias("points_per_minute"),
-            per_minute(F.col("points_allowed"), seconds).alias("points_allowed_per_minute"),
+            *_scoring_rates(),
             *(
-                F.when(is_rated, rating(F.col(points), possessions)).alias(name)
+                F.when(is_rated, rating(points, "possessions")).alias(name)
                 for name, points in _POINTS_BY_RATING.items()
             ),
             *carried,
@@ -81,7 +95,7 @@ def lineup_game_totals(stint_stats: DataFrame) -> DataFrame:
             F.count("*").alias("stints"),
             *sums(*ADDITIVE_COLUMNS),
             F.count("net_rating").alias("rated_stints"),
-            F.sum(hundredths(F.col("net_rating"))).alias("net_rating_hundredths"),
+            F.sum(hundredths("net_rating")).alias("net_rating_hundredths"),
         )
         .select("*", lineup_key())
     )
@@ -89,8 +103,6 @@ def lineup_game_totals(stint_stats: DataFrame) -> DataFrame:
 
 def lineup_aggregated_stats(game_totals: DataFrame) -> DataFrame:
     """Totals, means and ratings of every lineup over all its rows of ``lineup_game_totals``."""
-    stints, seconds = F.col("stints"), F.col("duration_secs")
-    scored, allowed, net = F.col("points_scored"), F.col("points_allowed"), F.col("plus_minus")
     return (
         game_totals.groupBy("team_id", *SLOT_COLUMNS)
         .agg(F.count("*").alias("games_played"), *sums("stints", *ADDITIVE_COLUMNS))
@@ -99,18 +111,17 @@ def lineup_aggregated_stats(game_totals: DataFrame) -> DataFrame:
             "team_id",
             *SLOT_COLUMNS,
             "games_played",
-            stints.alias("total_stints"),
-            seconds.alias("total_seconds"),
-            minutes(seconds).alias("total_minutes"),
-            scored.alias("total_points_scored"),
-            allowed.alias("total_points_allowed"),
-            net.alias("total_plus_minus"),
-            ratio(scored, stints).alias("avg_points_per_stint"),
-            ratio(allowed, stints).alias("avg_points_allowed_per_stint"),
-            ratio(net, stints).alias("avg_plus_minus_per_stint"),
+            F.col("stints").alias("total_stints"),
+            F.col("duration_secs").alias("total_seconds"),
+            minutes("duration_secs").alias("total_minutes"),
+            F.col("points_scored").alias("total_points_scored"),
+            F.col("points_allowed").alias("total_points_allowed"),
+            F.col("plus_minus").alias("total_plus_minus"),
+            ratio("points_scored", "stints").alias("avg_points_per_stint"),
+            ratio("points_allowed", "stints").alias("avg_points_allowed_per_stint"),
+            ratio("plus_minus", "stints").alias("avg_plus_minus_per_stint"),
             *_average_ratings(),
-            per_minute(scored, seconds).alias("overall_points_per_minute"),
-            per_minute(allowed, seconds).alias("overall_points_allowed_per_minute"),
+            *_scoring_rates("overall_"),
         )
     )
 
@@ -135,7 +146,7 @@ def player_game_totals(stint_stats: DataFrame) -> DataFrame:
 
 def player_impact_stats(stint_stats: DataFrame, players: DataFrame) -> DataFrame:
     """How each team does with each of its players on court. Unknown players are left out."""
-    stints, seconds, net = F.col("stints"), F.col("duration_secs"), F.col("plus_minus")
+    per_game_length = ratio("plus_minus", "duration_secs", per=rules.REGULATION_SECONDS)
     return (
         player_game_totals(stint_stats)
         .groupBy("player_id", "team_id")
@@ -147,22 +158,29 @@ def player_impact_stats(stint_stats: DataFrame, players: DataFrame) -> DataFrame
             "player_name",
             "position",
             "games_played",
-            stints.alias("stints_played"),
-            seconds.alias("total_seconds"),
-            minutes(seconds).alias("total_minutes"),
+            F.col("stints").alias("stints_played"),
+            F.col("duration_secs").alias("total_seconds"),
+            minutes("duration_secs").alias("total_minutes"),
             F.col("points_scored").alias("on_court_points_scored"),
             F.col("points_allowed").alias("on_court_points_allowed"),
-            net.alias("on_court_plus_minus"),
-            ratio(net, stints).alias("avg_plus_minus_per_stint"),
+            F.col("plus_minus").alias("on_court_plus_minus"),
+            ratio("plus_minus", "stints").alias("avg_plus_minus_per_stint"),
             *_average_ratings(),
-            ratio(net, seconds, per=rules.REGULATION_SECONDS).alias("plus_minus_per_48min"),
+            per_game_length.alias("plus_minus_per_48min"),
         )
     )
 
 
+def _scoring_rates(prefix: str = "") -> list[Column]:
+    return [
+        per_minute("points_scored", "duration_secs").alias(f"{prefix}points_per_minute"),
+        per_minute("points_allowed", "duration_secs").alias(f"{prefix}points_allowed_per_minute"),
+    ]
+
+
 def _average_ratings() -> list[Column]:
     return [
-        rating(F.col(points), F.col("possessions")).alias(f"avg_{name}")
+        rating(points, "possessions").alias(f"avg_{name}")
         for name, points in _POINTS_BY_RATING.items()
     ]
 
@@ -173,7 +191,7 @@ def game_lineup_summary(game_totals: DataFrame, games: DataFrame) -> DataFrame:
     ``minutes_played_in_game`` holds seconds, despite the name that dashboards know it by.
     ``avg_net_rating_in_game`` is the plain mean over the lineup's rated stints.
     """
-    mean_hundredths = rounded_quotient(F.col("net_rating_hundredths"), F.col("rated_stints"))
+    mean_hundredths = rounded_quotient("net_rating_hundredths", "rated_stints")
     return game_totals.join(games, "game_id").select(
         *TEAM_GAME,
         "lineup_hash",

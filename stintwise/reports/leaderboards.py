@@ -52,7 +52,9 @@ def best_lineups_by_team(
     )
 
 
-def most_used_lineups(lineup_stats: DataFrame, over_minutes: float = 5, count: int = 10) -> DataFrame:
+def most_used_lineups(
+    lineup_stats: DataFrame, over_minutes: float = 5, count: int = 10
+) -> DataFrame:
     """The lineups that played the most minutes, with their ratings."""
     qualified = lineup_stats.where(F.col("total_minutes") > over_minutes)
     return top_ranked(qualified, _highest("total_minutes", LINEUP_KEY), count).select(
@@ -66,7 +68,9 @@ def most_used_lineups(lineup_stats: DataFrame, over_minutes: float = 5, count: i
     )
 
 
-def most_used_lineup_names(lineup_stats: DataFrame, players: DataFrame, count: int = 15) -> DataFrame:
+def most_used_lineup_names(
+    lineup_stats: DataFrame, players: DataFrame, count: int = 15
+) -> DataFrame:
     """The lineups that played the most minutes, with their players' names."""
     most_used = top_ranked(lineup_stats, _highest("total_minutes", LINEUP_KEY), count)
     return with_player_names(most_used, players).select(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stintwise import rules
 from stintwise.functions.aggregates import pooled_net_rating, sum_where, sums
 from stintwise.functions.ids import SLOT_COLUMNS
-from stintwise.functions.ratios import exact_difference, rating, whole_quotient
+from stintwise.functions.ratios import exact_difference, rating
 from stintwise.operators.ranges import join_ranges, merge_ranges
 from stintwise.plans.actions import untyped_actions
 from stintwise.plans.matchups import half_open
@@ -39,30 +39,31 @@ def player_game_trend(stint_stats: DataFrame, schedule: DataFrame) -> DataFrame:
 def player_on_off(stint_stats: DataFrame, schedule: DataFrame) -> DataFrame:
     """How a team does in a season with each player on court and off it, missed games included."""
     squad = Window.partitionBy("season", "team_id")
+    measures = {"seconds": "duration_secs", "plus_minus": "plus_minus", "shots": "possessions"}
 
-    def off_court(name: str) -> Column:
+    def off_court(measure: str) -> Column:
         # Every stint counts for five players, so the players' sums give the team's total.
-        return whole_quotient(F.sum(name).over(squad), rules.LINEUP_SIZE) - F.col(name)
+        team_total = F.sum(f"on_{measure}").over(squad) / rules.LINEUP_SIZE
+        return team_total.cast("long") - F.col(f"on_{measure}")
 
     return (
         player_game_totals(stint_stats)
         .join(schedule, "game_id")
         .groupBy("season", "team_id", "player_id")
-        .agg(*sums("duration_secs", "plus_minus", "possessions"))
+        .agg(*(F.sum(column).alias(f"on_{measure}") for measure, column in measures.items()))
+        .withColumns({f"off_{measure}": off_court(measure) for measure in measures})
         .select(
             "season",
             "team_id",
             "player_id",
-            F.col("duration_secs").alias("on_seconds"),
-            off_court("duration_secs").alias("off_seconds"),
-            F.col("plus_minus").alias("on_plus_minus"),
-            off_court("plus_minus").alias("off_plus_minus"),
-            rating(F.col("plus_minus"), F.col("possessions")).alias("on_net_rating"),
-            rating(off_court("plus_minus"), off_court("possessions")).alias("off_net_rating"),
-        )
-        .withColumn(
-            "on_off_difference", exact_difference(F.col("on_net_rating"), F.col("off_net_rating"))
+            "on_seconds",
+            "off_seconds",
+            "on_plus_minus",
+            "off_plus_minus",
+            rating("on_plus_minus", "on_shots").alias("on_net_rating"),
+            rating("off_plus_minus", "off_shots").alias("off_net_rating"),
         )
+        .withColumn("on_off_difference", exact_difference("on_net_rating", "off_net_rating"))
     )
 
 

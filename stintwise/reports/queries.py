@@ -127,24 +127,24 @@ def close_game_lineups(spark: SparkSession, feed_dir: str) -> DataFrame:
 def player_game_trend(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Each player's plus-minus by game date, with a running total over the season."""
     league = League.from_folder(spark, feed_dir)
-    return players.player_game_trend(league.stint_stats, league.schedule)
+    return players.player_game_trend(league.stint_scores, league.schedule)
 
 
 def player_on_off(spark: SparkSession, feed_dir: str) -> DataFrame:
     """How much better or worse a team is with each player on court than off it, per season."""
     league = League.from_folder(spark, feed_dir)
-    return players.player_on_off(league.stint_stats, league.schedule)
+    return players.player_on_off(league.stint_scores, league.schedule)
 
 
 def player_pair_stats(spark: SparkSession, feed_dir: str) -> DataFrame:
     """How much each pair of teammates plays together, and how the team does when they do."""
-    return players.player_pair_stats(League.from_folder(spark, feed_dir).stint_stats)
+    return players.player_pair_stats(League.from_folder(spark, feed_dir).stint_scores)
 
 
 def shooting_and_usage(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Each player's true shooting percentage and share of the team's plays while on court."""
     league = League.from_folder(spark, feed_dir)
-    return players.shooting_and_usage(league.stints, league.actions)
+    return players.shooting_and_usage(league.stints, league.action_facts)
 
 
 def blocks_and_steals(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -155,44 +155,44 @@ def blocks_and_steals(spark: SparkSession, feed_dir: str) -> DataFrame:
 def season_comparison(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Each team's lineup use and net rating from season to season."""
     league = League.from_folder(spark, feed_dir)
-    return splits.season_comparison(league.stint_stats, league.schedule)
+    return splits.season_comparison(league.stint_scores, league.schedule)
 
 
 def playoff_splits(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Each lineup's playoff performance beside its regular-season performance."""
     league = League.from_folder(spark, feed_dir)
-    return splits.playoff_splits(league.stint_stats, league.schedule)
+    return splits.playoff_splits(league.stint_scores, league.schedule)
 
 
 def rest_day_splits(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Each team's net rating by days of rest, back-to-back games included."""
     league = League.from_folder(spark, feed_dir)
-    return splits.rest_day_splits(league.stint_stats, league.games, league.schedule)
+    return splits.rest_day_splits(league.stint_scores, league.games, league.schedule)
 
 
 def lineup_vs_opponent(spark: SparkSession, feed_dir: str) -> DataFrame:
     """How each lineup performs against each opposing team."""
     league = League.from_folder(spark, feed_dir)
-    return splits.lineup_vs_opponent(league.stints, league.actions)
+    return splits.lineup_vs_opponent(league.stints, league.action_facts)
 
 
 def starters_vs_bench(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Each team's starting, mixed and bench lineups, by the number of starters on court."""
     league = League.from_folder(spark, feed_dir)
     starters = rotation_starters(league.feeds["rotation_feed"])
-    return splits.starters_vs_bench(league.stint_stats, starters)
+    return splits.starters_vs_bench(league.stint_scores, starters)
 
 
 def clutch_time_lineups(spark: SparkSession, feed_dir: str) -> DataFrame:
     """How each lineup scores late in games while the score is close."""
     league = League.from_folder(spark, feed_dir)
-    return situations.clutch_time_lineups(league.stints, league.actions)
+    return situations.clutch_time_lineups(league.stints, league.action_facts)
 
 
 def possession_ratings(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Each lineup's offense on possessions that include free throws, rebounds and turnovers."""
     league = League.from_folder(spark, feed_dir)
-    return situations.possession_ratings(league.stints, league.actions)
+    return situations.possession_ratings(league.stints, league.action_facts)
 
 
 def approx_lineup_counts(spark: SparkSession, feed_dir: str) -> DataFrame:

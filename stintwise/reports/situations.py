@@ -38,7 +38,7 @@ def clutch_time_lineups(
     )
     sides = holders.groupBy("game_id").agg(F.min(team_id).alias("a"), F.max(team_id).alias("b"))
     is_late = (F.col("period") >= rules.REGULATION_PERIODS) & (
-        F.col("seconds_left_in_period") <= last_seconds
+        F.col("tenths_left_in_period") <= last_seconds * rules.TENTHS_PER_SECOND
     )
     telling = (
         actions.select(*ACTION_KEY, team_id, points, is_late.alias("is_late"))
@@ -98,11 +98,12 @@ def possession_ratings(stints: DataFrame, actions: DataFrame) -> DataFrame:
             *(F.count_if(offense & kind).alias(name) for name, kind in counts.items()),
             sum_where(offense, "points").alias("points_scored"),
         )
+        .withColumn("tenths", tenths)
         .select(
             *LINEUP_KEY,
             *counts,
-            (tenths / 10).alias("possessions"),
+            (F.col("tenths") / 10).alias("possessions"),
             "points_scored",
-            F.when(tenths > 0, rating(10 * F.col("points_scored"), tenths)).alias("offensive_rating"),
+            rating("10 * points_scored", "greatest(tenths, 0)").alias("offensive_rating"),
         )
     )

@@ -1,6 +1,6 @@
 """Performance split by season, season type, rest, opponent and the number of starters."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stintwise import rules
@@ -9,7 +9,7 @@ from stintwise.functions.ids import slot_array
 from stintwise.functions.ratios import exact_difference, rating
 from stintwise.plans.rotations import TEAM_GAME
 from stintwise.plans.stints import with_opponent
-from stintwise.plans.views import LINEUP_KEY, lineup_stint_stats
+from stintwise.plans.views import LINEUP_KEY, stint_scores
 from stintwise.sources.scratch import checkpointed
 
 LONG_REST_DAYS = 3
@@ -24,12 +24,11 @@ def season_comparison(stint_stats: DataFrame, schedule: DataFrame) -> DataFrame:
         )
     )
     team_history = Window.partitionBy("team_id").orderBy("season")
-    previous_rating = F.lag("net_rating").over(team_history)
     seasons = (
         stints.groupBy(team_season)
         .agg(F.count_distinct("game_id").alias("games"), pooled_net_rating().alias("net_rating"))
         .withColumn("previous_season", F.lag("season").over(team_history))
-        .withColumn("net_rating_change", exact_difference(F.col("net_rating"), previous_rating))
+        .withColumn("previous_rating", F.lag("net_rating").over(team_history))
     )
     lineup_history = Window.partitionBy(*LINEUP_KEY).orderBy("season")
     lineups_by_last_use = (
@@ -51,28 +50,34 @@ def season_comparison(stint_stats: DataFrame, schedule: DataFrame) -> DataFrame:
             "net_rating",
             "previous_season",
             "returning_lineups",
-            "net_rating_change",
+            exact_difference("net_rating", "previous_rating").alias("net_rating_change"),
         )
     )
 
 
 def playoff_splits(stint_stats: DataFrame, schedule: DataFrame) -> DataFrame:
     """Each lineup's playoff performance beside its regular-season one, over all seasons."""
-    regular = F.col("season_type") == rules.REGULAR_SEASON
-    playoff = F.col("season_type") == rules.PLAYOFFS
-
-    def net_rating(of_type: Column) -> Column:
-        return rating(sum_where(of_type, "plus_minus"), sum_where(of_type, "possessions"))
-
-    difference = exact_difference(F.col("playoff_net_rating"), F.col("regular_net_rating"))
+    season_type = F.col("season_type")
+    phase = F.when(season_type == rules.REGULAR_SEASON, "regular").when(
+        season_type == rules.PLAYOFFS, "playoff"
+    )
+    phase_sums = (
+        sum_where(F.col("phase") == name, column).alias(f"{name}_{column}")
+        for name in ("regular", "playoff")
+        for column in ("seconds", "plus_minus", "possessions")
+    )
+    difference = exact_difference("playoff_net_rating", "regular_net_rating")
     return (
-        stint_stats.join(schedule.where(regular | playoff), "game_id")
+        stint_stats.withColumnRenamed("duration_secs", "seconds")
+        .join(schedule.select("game_id", phase.alias("phase")).dropna(), "game_id")
         .groupBy(*LINEUP_KEY)
-        .agg(
-            sum_where(regular, "duration_secs").alias("regular_seconds"),
-            sum_where(playoff, "duration_secs").alias("playoff_seconds"),
-            net_rating(regular).alias("regular_net_rating"),
-            net_rating(playoff).alias("playoff_net_rating"),
+        .agg(*phase_sums)
+        .select(
+            *LINEUP_KEY,
+            "regular_seconds",
+            "playoff_seconds",
+            rating("regular_plus_minus", "regular_possessions").alias("regular_net_rating"),
+            rating("playoff_plus_minus", "playoff_possessions").alias("playoff_net_rating"),
         )
         .withColumn("playoff_difference", difference)
     )
@@ -102,14 +107,18 @@ def rest_day_splits(stint_stats: DataFrame, games: DataFrame, schedule: DataFram
         .join(schedule, "game_id")
         .join(rest_days(games, schedule), ["team_id", "season", "game_date"])
         .groupBy("team_id", "rest_days")
-        .agg(F.count("*").alias("games"), *sums("plus_minus"), pooled_net_rating().alias("net_rating"))
+        .agg(
+            F.count("*").alias("games"),
+            *sums("plus_minus"),
+            pooled_net_rating().alias("net_rating"),
+        )
     )
 
 
 def lineup_vs_opponent(stints: DataFrame, actions: DataFrame) -> DataFrame:
     """How each lineup performs against each opposing team."""
     return (
-        lineup_stint_stats(with_opponent(stints), actions)
+        stint_scores(with_opponent(stints), actions)
         .groupBy(*LINEUP_KEY, "opponent_id")
         .agg(
             F.count_distinct("game_id").alias("games"),

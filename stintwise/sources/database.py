@@ -4,6 +4,7 @@ import logging
 from collections.abc import Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
+from itertools import pairwise
 from typing import Self
 
 from py4j.java_gateway import JavaObject, JavaPackage
@@ -49,8 +50,8 @@ class Database:
         columns = [f"{_quoted(column.name)} {self._sql_type(column)}" for column in spec.schema]
         primary_key = f"PRIMARY KEY ({', '.join(map(_quoted, spec.key))})"
         with closing(self._connect()) as connection:
-            found = connection.getMetaData().getTables(None, connection.getSchema(), spec.name, None)
-            if not found.next():
+            catalog = connection.getMetaData()
+            if not catalog.getTables(None, connection.getSchema(), spec.name, None).next():
                 connection.createStatement().execute(
                     f"CREATE TABLE {_quoted(spec.name)} ({', '.join([*columns, primary_key])})"
                 )
@@ -64,7 +65,8 @@ class Database:
         """
         for attempt in range(1, INSERT_ATTEMPTS + 1):
             try:
-                self._insert(spec, rows.join(self.read(spec), list(spec.key), "left_anti"))
+                stored = self.read(spec).hint("merge")
+                self._insert(spec, rows.join(stored, list(spec.key), "left_anti"))
                 return
             except Py4JJavaError:
                 if attempt == INSERT_ATTEMPTS:
@@ -72,29 +74,26 @@ class Database:
                 logger.warning("Insert into %s failed; trying its absent keys again", spec.name)
 
     def read(self, spec: TableSpec) -> DataFrame:
-        """The whole table, scanned in parallel over ranges of its first key column."""
-        column = spec.key[0]
-        bounds = (
-            f"(SELECT MIN({_quoted(column)}) AS low, MAX({_quoted(column)}) AS high"
-            f" FROM {_quoted(spec.name)}) bounds"
-        )
-        low, high = self._scan(bounds).first()
-        if low is None:
-            return self._scan(_quoted(spec.name)).limit(0)
-        return self._scan(
-            _quoted(spec.name),
-            column=column,
-            lowerBound=low,
-            upperBound=high,
-            numPartitions=self.connections,
-        )
+        """The whole table, scanned in parallel over ranges of its first key column.
+
+        Ids come in clumps, so the ranges are cut at quantiles instead of being equally wide.
+        """
+        table, column = _quoted(spec.name), _quoted(spec.key[0])
+        levels = [part / self.connections for part in range(self.connections)]
+        ids = self._scan(f"(SELECT DISTINCT {column} FROM {table}) ids")
+        cuts = sorted(set(ids.agg(F.percentile_approx(spec.key[0], levels)).first()[0] or []))[1:]
+        if not cuts:
+            return self._scan(table)
+        inner = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
+        return self._scan(table, [f"{column} < {cuts[0]}", *inner, f"{column} >= {cuts[-1]}"])
 
     def read_game(self, spec: TableSpec, game_id: int) -> DataFrame:
         """One game's rows. The database does the filtering."""
         return self._scan(_quoted(spec.name)).where(F.col("game_id") == game_id)
 
-    def _scan(self, table: str, **partitioning: object) -> DataFrame:
-        return self.spark.read.jdbc(self.url, table, properties=dict(self.properties), **partitioning)
+    def _scan(self, table: str, ranges: list[str] | None = None) -> DataFrame:
+        properties = {"fetchsize": str(self.batch_size), **self.properties}
+        return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=properties)
 
     def _insert(self, spec: TableSpec, rows: DataFrame) -> None:
         # Each connection gets a sorted range of keys, so they fill different parts of the index.

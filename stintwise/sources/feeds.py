@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from datetime import datetime
 from functools import cache
 
@@ -42,10 +42,9 @@ class Feeds:
     def __getitem__(self, name: str) -> DataFrame:
         return self._open_feed(name)
 
-    def write(self, names: Iterable[str], folder: str, file_format: str) -> None:
-        """Land these feeds in a folder, as ``from_folder`` reads them. None may be there yet."""
-        for name in names:
-            write_files(self[name], feed_path(folder, name, file_format), file_format)
+    def write(self, name: str, folder: str, file_format: str) -> None:
+        """Add a feed's rows to its files in a folder, where ``from_folder`` reads them."""
+        write_files(self[name], feed_path(folder, name, file_format), file_format)
 
     def fetched_before(self, instant: datetime) -> Feeds:
         """The feeds as they stood just before an instant."""

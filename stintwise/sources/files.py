@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from stintwise.sources import filesystem
-from stintwise.sources.schemas import TEXT, typed_null
+from stintwise.sources.schemas import TEXT
 from stintwise.sources.scratch import Workspace
 
 FILE_FORMATS = ("parquet", "json", "csv")
@@ -34,10 +34,9 @@ READ_OPTIONS = {
 }
 
 
-def write_files(rows: DataFrame, folder: str, file_format: str, append: bool = False) -> None:
-    """Write the rows to a new folder, or add files to an existing one if ``append`` is set."""
-    mode = "append" if append else "errorifexists"
-    rows.write.save(folder, format=file_format, mode=mode, **WRITE_OPTIONS[file_format])
+def write_files(rows: DataFrame, folder: str, file_format: str) -> None:
+    """Add the rows to a folder as new files."""
+    rows.write.save(folder, format=file_format, mode="append", **WRITE_OPTIONS[file_format])
 
 
 def read_files(spark: SparkSession, path: str, schema: StructType, file_format: str) -> DataFrame:
@@ -50,8 +49,7 @@ def read_files(spark: SparkSession, path: str, schema: StructType, file_format:
     header = reader.load(path).columns or schema.names
     declared = {field.name: field for field in schema}
     layout = StructType([declared.get(name, StructField(name, TEXT)) for name in header])
-    rows = reader.schema(layout).option("enforceSchema", "false").load(path)
-    return rows.select(*(field.name if field.name in header else typed_null(field) for field in schema))
+    return reader.load(path, schema=layout, enforceSchema=False).to(schema.toNullable())
 
 
 def export_csv(report: DataFrame, file_path: str, order: str) -> None:

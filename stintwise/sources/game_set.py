@@ -1,5 +1,7 @@
 """A set of games that narrows feeds and tables to their rows."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,12 +22,15 @@ class GameSet:
 
     def __init__(self, rows: DataFrame):
         self.ids = rows.select(game_number()).distinct()
-        head = self.ids.take(MAX_LISTED_GAMES + 1)
-        self._listed = [row.game_id for row in head] if len(head) <= MAX_LISTED_GAMES else None
 
     def __bool__(self) -> bool:
         return self._listed != []
 
+    @cached_property
+    def _listed(self) -> list[int] | None:
+        head = self.ids.take(MAX_LISTED_GAMES + 1)
+        return [row.game_id for row in head] if len(head) <= MAX_LISTED_GAMES else None
+
     def restrict(self, rows: DataFrame) -> DataFrame:
         """The rows of these games, whether their ``game_id`` is a number or padded text."""
         game_id = F.col("game_id")

@@ -1,7 +1,6 @@
 """Declared schemas of the raw feeds. Nothing is ever inferred from the files."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -29,9 +28,9 @@ def schema_of(**columns: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])
 
 
-def typed_null(field: StructField) -> Column:
-    """A column of nulls with the field's name and type."""
-    return F.lit(None).cast(field.dataType).alias(field.name)
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A DataFrame that the optimiser knows to be empty, so that it drops joins with it."""
+    return spark.range(1).select().to(schema).limit(0)
 
 
 FEED_SCHEMAS = {

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stintwise import rules
 from stintwise.functions.ids import SLOT_COLUMNS, joined_ids, slots_of
 from stintwise.sources.schemas import DOUBLE, LONG, TEXT, schema_of
+from stintwise.sources.scratch import checkpointed
 
 STINT_CSV_SCHEMA = schema_of(
     game_id=LONG,
@@ -27,11 +28,13 @@ _LINE_PATTERN = ",".join(_FIELD_PATTERNS[field.dataType] for field in STINT_CSV_
 
 def read_stint_lines(spark: SparkSession, path: str) -> DataFrame:
     """The unparsed lines of stint files, as ``line_id``, ``file_name`` and ``csv_line``."""
-    return spark.read.text(path).select(
+    lines = spark.read.text(path).select(
         F.monotonically_increasing_id().alias("line_id"),
         F.col("_metadata.file_name"),
         F.col("value").alias("csv_line"),
     )
+    # The checkpoint pins the generated ids, which later steps join on.
+    return checkpointed(lines)
 
 
 def parse_stint_lines(lines: DataFrame) -> DataFrame:

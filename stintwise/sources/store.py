@@ -63,7 +63,9 @@ PLAY_BY_PLAY = TableSpec(
     serial="event_id",
     replaced_by=("game_id",),
 )
-LOAD_LOG = TableSpec("load_log", schema_of(game_id=LONG, status=TEXT, reason=TEXT), key=("game_id",))
+LOAD_LOG = TableSpec(
+    "load_log", schema_of(game_id=LONG, status=TEXT, reason=TEXT), key=("game_id",)
+)
 
 
 class Store:

@@ -17,7 +17,8 @@ from pyspark.sql.types import StructType
 
 from stintwise.operators.stacking import stack
 from stintwise.sources import filesystem
-from stintwise.sources.schemas import BOOLEAN, INT, schema_of, typed_null
+from stintwise.sources.game_set import GameSet
+from stintwise.sources.schemas import BOOLEAN, INT, no_rows, schema_of
 
 # Stored with every row: the number of the write that added it, and whether it only marks a removal.
 _BOOKKEEPING = schema_of(load_no=INT, removed=BOOLEAN)
@@ -64,28 +65,31 @@ class Table:
         self.folder = f"{parent}/{spec.name}"
         self._stored_schema = StructType([*spec.schema, *_BOOKKEEPING])
 
-    def read(self, with_load_no: bool = False) -> DataFrame:
-        """The current rows, optionally with the number of the write that added each."""
+    def read(self, games: GameSet | None = None, with_load_no: bool = False) -> DataFrame:
+        """The current rows of some games or of all, optionally with the write that added each."""
         loads = self._live_loads()
-        rows = self._scan(loads).where(~F.col("removed"))
+        rows = self._scan(loads, games).where("NOT removed")
         if merges := [load for load in loads[1:] if load.mode is _Mode.MERGE]:
             unit = self.spec.unit
-            newest = self._scan(merges).groupBy(unit).agg(F.max("load_no").alias("merge_no"))
-            is_current = F.col("merge_no").isNull() | (F.col("load_no") >= F.col("merge_no"))
-            rows = rows.join(newest, unit, "left").where(is_current)
+            newest = self._scan(merges, games).groupBy(unit).agg(F.max("load_no").alias("merge_no"))
+            rows = rows.join(newest, unit, "left").where("merge_no IS NULL OR load_no >= merge_no")
         return rows.select(self.spec.schema.names + (["load_no"] if with_load_no else []))
 
-    def history(self) -> DataFrame:
+    def history(self, games: GameSet | None = None) -> DataFrame:
         """The current rows and all that were replaced since the last overwrite or compaction."""
-        return self._rows_of(self._live_loads())
+        return self._rows_of(self._live_loads(), games)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add the rows, and return them as stored."""
         return self._rows_of([self._write(_Mode.APPEND, self._stamp(rows))])
 
-    def insert_absent(self, rows: DataFrame) -> DataFrame:
-        """Add the rows whose keys are not stored yet, and return those. Keys must be distinct."""
-        return self.append(rows.join(self.read(), list(self.spec.key), "left_anti"))
+    def insert_absent(self, rows: DataFrame, games: GameSet | None = None) -> DataFrame:
+        """Add the rows whose distinct keys are not stored yet, and return those.
+
+        Naming the rows' ``games`` keeps the stored keys of all other games out of the shuffle.
+        """
+        stored = self.read(games).hint("merge")
+        return self.append(rows.join(stored, list(self.spec.key), "left_anti"))
 
     def upsert(self, rows: DataFrame) -> None:
         """Store the rows in place of any stored rows of the same units."""
@@ -130,13 +134,14 @@ class Table:
             loads.append(_Load(int(number), _Mode(mode), folder))
         return loads
 
-    def _scan(self, loads: list[_Load]) -> DataFrame:
+    def _scan(self, loads: list[_Load], games: GameSet | None = None) -> DataFrame:
         if not loads:
-            return self.spark.range(1).select(*map(typed_null, self._stored_schema)).limit(0)
-        return self.spark.read.schema(self._stored_schema).parquet(*(load.folder for load in loads))
+            return no_rows(self.spark, self._stored_schema)
+        rows = self.spark.read.schema(self._stored_schema).parquet(*(load.folder for load in loads))
+        return rows if games is None else games.restrict(rows)
 
-    def _rows_of(self, loads: list[_Load]) -> DataFrame:
-        return self._scan(loads).where(~F.col("removed")).select(self.spec.schema.names)
+    def _rows_of(self, loads: list[_Load], games: GameSet | None = None) -> DataFrame:
+        return self._scan(loads, games).where("NOT removed").drop(*_BOOKKEEPING.names)
 
     def _stamp(self, rows: DataFrame) -> DataFrame:
         """Mark rows as new, and give them ids above all that are in use."""

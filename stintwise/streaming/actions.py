@@ -34,7 +34,12 @@ ACTION_POINTS = TableSpec(
 GAME_SCORES = TableSpec(
     "game_scores",
     schema_of(
-        game_id=LONG, team_id=LONG, actions=LONG, shot_attempts=LONG, points=LONG, last_action_id=LONG
+        game_id=LONG,
+        team_id=LONG,
+        actions=LONG,
+        shot_attempts=LONG,
+        points=LONG,
+        last_action_id=LONG,
     ),
     key=("game_id", "team_id"),
     replaced_by=("game_id",),
@@ -64,7 +69,7 @@ def track_game_scores(action_stream: DataFrame, store: Store) -> DataFrame:
     def update(batch: DataFrame, _: int) -> None:
         touched = GameSet(batch)
         _keep_newest(newest, batch, touched)
-        scores.replace(touched.ids, team_scores(touched.restrict(newest.read())))
+        scores.replace(touched.ids, team_scores(newest.read(touched)))
 
     deliveries = action_deliveries(action_stream).select(ACTION_POINTS.schema.names)
     process_arrivals(deliveries, store, GAME_SCORES.name, update)
@@ -87,8 +92,7 @@ def team_scores(actions: DataFrame) -> DataFrame:
 
 def _keep_newest(table: Table, deliveries: DataFrame, games: GameSet) -> None:
     """Store each delivered action that is unknown, or was fetched later than its stored version."""
-    stored = games.restrict(table.read()).select(*ACTION_KEY, F.col("fetched_at").alias("stored_at"))
+    stored = table.read(games).select(*ACTION_KEY, F.col("fetched_at").alias("stored_at"))
     is_newer = F.col("stored_at").isNull() | (F.col("fetched_at") > F.col("stored_at"))
-    table.upsert(
-        latest_rows(deliveries, ACTION_KEY).join(stored, list(ACTION_KEY), "left").where(is_newer)
-    )
+    newest = latest_rows(deliveries, ACTION_KEY)
+    table.upsert(newest.join(stored.hint("merge"), list(ACTION_KEY), "left").where(is_newer))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stintwise.jobs.ingest import prepare_batch
+from stintwise.concurrency import run_together
+from stintwise.jobs.ingest import Batch
 from stintwise.operators.stacking import stack
 from stintwise.plans.league import League
 from stintwise.sources.feeds import Feeds
@@ -19,7 +20,7 @@ GAME_STATUS = TableSpec("game_status", LOAD_LOG.schema, key=("game_id",))
 
 
 def ingest_arrivals(streams: Feeds, store: Store) -> DataFrame:
-    """Take in what has arrived, and return the ``status`` and ``reason`` of every game with actions.
+    """Take in what has arrived, and return the outcome of every game that has actions.
 
     Raw rows are kept in ``arrived_rows``, and every game that a batch touches is judged again on
     all its rows so far. So a game is held back until its feeds are complete, replaced when they
@@ -27,16 +28,20 @@ def ingest_arrivals(streams: Feeds, store: Store) -> DataFrame:
     raw rows, and repeats count for nothing.
     """
     arrivals = stack(*(streams[name].withColumn("feed", F.lit(name)) for name in GAME_FEEDS))
-    arrived = store.table(TableSpec("arrived_rows", arrivals.schema.toNullable(), ("feed", "game_id")))
+    raw_schema = arrivals.schema.toNullable()
+    arrived = store.table(TableSpec("arrived_rows", raw_schema, key=("feed", "game_id")))
     statuses = store.table(GAME_STATUS)
 
     def take_in(rows: DataFrame, _: int) -> None:
         touched = GameSet(arrived.append(rows))
-        league = League(_split_by_feed(touched.restrict(arrived.read())))
+        league = League(_split_by_feed(arrived.read(touched)))
         with Workspace(store.spark) as workspace:
-            batch = prepare_batch(league, touched.ids.limit(0), workspace)
-            store.games.replace(touched.ids, batch.games)
-            store.lineup_stints.replace(touched.ids, batch.stints)
+            batch = Batch(league, touched.ids.limit(0), workspace)
+            run_together(
+                store.spark,
+                lambda: store.games.replace(touched.ids, batch.games),
+                lambda: store.lineup_stints.replace(touched.ids, batch.stints),
+            )
             store.play_by_play.replace(touched.ids, batch.actions)
             statuses.upsert(batch.outcomes)
 

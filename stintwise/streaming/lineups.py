@@ -38,7 +38,7 @@ def track_lineup_minutes(rotation_stream: DataFrame, store: Store) -> DataFrame:
 
     def update(batch: DataFrame, _: int) -> None:
         touched = GameSet(spells.append(batch))
-        rollup.refresh(store, touched, _per_game(touched.restrict(spells.read())))
+        rollup.refresh(store, touched, _per_game(spells.read(touched)))
 
     process_arrivals(rotation_stream, store, LINEUP_MINUTES.name, update)
     return store.table(LINEUP_MINUTES).read()

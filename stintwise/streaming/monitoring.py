@@ -65,11 +65,12 @@ def track_game_readiness(streams: Feeds, store: Store) -> DataFrame:
     states = (
         sightings.groupBy("game_id")
         .agg(*(F.min(column).alias(column) for column in columns))
+        .withColumn("first_seen_at", F.least(*columns))
         .withColumn("ready_at", F.when(has_all_feeds, F.greatest(*columns)))
-        .withColumn("wait_seconds", seconds_between(F.least(*columns), F.col("ready_at")))
+        .withColumn("wait_seconds", seconds_between("first_seen_at", "ready_at"))
     )
     readiness = store.table(GAME_READINESS)
-    process_arrivals(states, store, GAME_READINESS.name, lambda changed, _: readiness.upsert(changed))
+    process_arrivals(states, store, GAME_READINESS.name, lambda batch, _: readiness.upsert(batch))
     return readiness.read()
 
 
@@ -84,7 +85,7 @@ def track_daily_volume(action_stream: DataFrame, store: Store) -> DataFrame:
     def update(batch: DataFrame, batch_id: int) -> None:
         counted = batch.groupBy(batch.columns).agg(F.count("*").alias("copies"))
         touched = GameSet(arrived.append(counted.withColumn("batch_id", F.lit(batch_id))))
-        rollup.refresh(store, touched, _volume_per_game(touched.restrict(arrived.read())))
+        rollup.refresh(store, touched, _volume_per_game(arrived.read(touched)))
 
     deliveries = action_stream.select(game_number(), "action_id", "fetched_at")
     process_arrivals(deliveries, store, DAILY_VOLUME.name, update)
@@ -95,7 +96,7 @@ def _volume_per_game(arrived: DataFrame) -> DataFrame:
     # A replayed batch repeats its rows with the same batch id, unlike a true repeat of a delivery.
     return (
         arrived.distinct()
-        .groupBy("game_id", utc_date(F.col("fetched_at")).alias("fetch_date"))
+        .groupBy("game_id", utc_date("fetched_at").alias("fetch_date"))
         .agg(
             F.sum("copies").alias("raw_rows"),
             F.count_distinct("action_id", "fetched_at").alias("deliveries"),

@@ -18,7 +18,8 @@ def stream_daily_ingest(
     """Keep the stored games, actions and stints current, and report what each game has stored."""
     store = Store(spark, store_dir)
     statuses = ingest.ingest_arrivals(feed_streams(spark, feed_dir), store)
-    return with_game_contents(statuses, store.play_by_play.read(), store.lineup_stints.read()).select(
+    report = with_game_contents(statuses, store.play_by_play.read(), store.lineup_stints.read())
+    return report.select(
         *statuses.columns, "action_rows", "stint_rows", "stint_seconds", "made_points"
     )
 

@@ -35,7 +35,7 @@ def starting_lineups(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def period_starters(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Who began each period, inferred from who acted before the first substitution."""
-    return starters.period_starters(League.from_folder(spark, feed_dir).actions)
+    return starters.period_starters(League.from_folder(spark, feed_dir).action_facts)
 
 
 def replay_substitutions(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ WITH RECURSIVE steps AS MATERIALIZED (
     FROM parse_substitutions p JOIN resolve_substitutes USING (game_id, action_id)
 ), states AS (
     SELECT game_id, team_id, 0::BIGINT AS step, NULL::BIGINT AS action_id, false AS applied,
-           string_split(box_starters, '-')::BIGINT[] AS lineup
-    FROM starting_lineups WHERE box_count > 0
+           starters AS lineup
+    FROM box_score_starters
     UNION ALL
     SELECT game_id, team_id, step, action_id, place IS NOT NULL,
            if(place IS NULL, lineup, lineup[:place - 1] || [next_id] || lineup[place + 1:])

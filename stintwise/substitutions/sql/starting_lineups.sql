@@ -1,10 +1,6 @@
 WITH sides AS (
     SELECT game_id::BIGINT AS game_id, team_id FROM player_box_feed
     UNION SELECT game_id::BIGINT, team_id FROM rotation_feed
-), by_box AS (
-    SELECT game_id::BIGINT AS game_id, team_id,
-           list(DISTINCT person_id ORDER BY person_id) AS starters
-    FROM player_box_feed WHERE start_position <> '' GROUP BY ALL
 )
 SELECT game_id, team_id,
        coalesce(array_to_string(b.starters, '-'), '') AS box_starters,
@@ -13,5 +9,5 @@ SELECT game_id, team_id,
        coalesce(len(r.starters), 0)::INT AS rotation_count,
        coalesce(b.starters = r.starters, false) AS agree
 FROM sides
-LEFT JOIN by_box b USING (game_id, team_id)
+LEFT JOIN box_score_starters b USING (game_id, team_id)
 LEFT JOIN rotation_starters r USING (game_id, team_id)

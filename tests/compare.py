@@ -1,11 +1,12 @@
 """Compare Spark's results with the SQL statements, which run on DuckDB."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from stintwise.sources.schemas import FEED_SCHEMAS
 from stintwise.sql_specs import load_specs, prerequisites
@@ -31,9 +32,21 @@ class Expected:
         return self._connection.sql(statement).to_arrow_table()
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
+def run_all(
+    spark: SparkSession, queries: Mapping[str, Callable], feed_dir: str
+) -> dict[str, Future]:
+    """Run queries side by side, which is much faster on small data. Each keeps its own failure."""
+
+    def run(query: Callable) -> pa.Table:
+        return query(spark, feed_dir).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, query) for name, query in queries.items()}
+
+
+def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Same column names and types, and the same rows in any order, up to floating-point noise."""
-    table = actual.toArrow()
+    table = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert _shape(table) == _shape(expected)
     assert table.num_rows == expected.num_rows
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
