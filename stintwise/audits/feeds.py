@@ -5,8 +5,11 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stintwise import rules
 from stintwise.functions.ids import game_number, is_player, is_team, joined_ids
+from stintwise.operators.running import with_preceding
 from stintwise.operators.stacking import stack
+from stintwise.plans.actions import ACTION_KEY
 from stintwise.plans.rotations import TEAM_GAME, spells
 
 # The widths of text columns in a strictly typed copy of the store.
@@ -67,6 +70,35 @@ def game_teams(actions: DataFrame) -> DataFrame:
     )
 
 
+def rotation_faults(segments: DataFrame) -> DataFrame:
+    """For each team that does not always have five on court in a game: when and for how long."""
+    return (
+        segments.where(F.col("player_count") != rules.LINEUP_SIZE)
+        .groupBy(*TEAM_GAME)
+        .agg(
+            F.min("start_tenths").alias("first_fault_tenths"),
+            F.sum(F.col("end_tenths") - F.col("start_tenths")).alias("faulty_tenths"),
+            F.min("player_count").alias("fewest_players"),
+            F.max("player_count").alias("most_players"),
+        )
+    )
+
+
+def clock_faults(actions: DataFrame) -> DataFrame:
+    """The actions that are ``untimed``, or whose time runs ``backwards`` from the last timed one.
+
+    A wrong clock can draw a lineup change to the wrong action, and so reverse or stretch a stint.
+    """
+    time, previous_time = F.col("tenths_into_game"), F.col("last_timed.tenths_into_game")
+    timed = F.when(time.isNotNull(), F.struct("action_id", time))
+    fault = F.when(time.isNull(), "untimed").when(time < previous_time, "backwards")
+    return (
+        with_preceding(actions, "last_timed", F.max, timed, key="game_id", order="action_id")
+        .select(*ACTION_KEY, fault.alias("fault"), time, previous_time.alias("previous_tenths"))
+        .dropna(subset="fault")
+    )
+
+
 def score_reconciliation(games: DataFrame, actions: DataFrame, stint_stats: DataFrame) -> DataFrame:
     """Each team's box score beside the points in its actions and in its stints.
 

@@ -67,6 +67,16 @@ def game_teams(spark: SparkSession, feed_dir: str) -> DataFrame:
     return feeds.game_teams(League.from_folder(spark, feed_dir).action_facts)
 
 
+def rotation_faults(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """When and for how long a team has other than five on court, for each game where it does."""
+    return feeds.rotation_faults(League.from_folder(spark, feed_dir).segments)
+
+
+def clock_faults(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The actions whose clock is unreadable or contradicts the order of play."""
+    return feeds.clock_faults(League.from_folder(spark, feed_dir).action_facts)
+
+
 def score_reconciliation(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Each team's box score beside the points in its actions and in its stints."""
     league = League.from_folder(spark, feed_dir)

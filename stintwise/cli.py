@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stintwise.catalog import QUERIES
+from stintwise.catalog import QUERIES, TABLES
 from stintwise.jobs import imports, ingest, loads, publish, repairs, totals
 from stintwise.plans.league import League
 from stintwise.session import build_session
@@ -99,10 +99,11 @@ def _copy_to_database(call: _Call) -> None:
 
 
 def _compact(call: _Call) -> None:
-    """Rewrite each of the five tables as one load, and print the folders no longer in use."""
-    for table in call.store.base_tables:
+    """Once all jobs have finished, rewrite each table as one load and list the unused folders."""
+    for table in map(call.store.table, TABLES.values()):
         table.compact()
-        print(*table.unused_folders(), sep="\n")
+        for folder in table.unused_folders():
+            print(folder)
 
 
 def _sql(call: _Call) -> None:

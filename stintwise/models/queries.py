@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stintwise.defaults import CURRENT_SEASON
 from stintwise.models import adjusted, recommend, styles, uncertainty, wins
+from stintwise.operators.filters import where_equal
 from stintwise.plans.league import League
 from stintwise.plans.rotations import rotation_starters
 
@@ -49,17 +50,18 @@ def lineup_margin_uncertainty(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def recommend_lineups(
-    spark: SparkSession, feed_dir: str, *, season: str = CURRENT_SEASON
+    spark: SparkSession,
+    feed_dir: str,
+    *,
+    season: str = CURRENT_SEASON,
+    team_id: int | None = None,
+    opponent_id: int | None = None,
 ) -> DataFrame:
-    """The three best fives of each team's roster against each opponent of a season."""
+    """The three best fives of a team's roster against an opponent; by default, for all fixtures."""
     league = League.from_folder(spark, feed_dir)
-    return recommend.recommend_lineups(
-        league.matchups,
-        league.feeds["schedule_feed"],
-        league.feeds["roster_feed"],
-        league.players,
-        season,
-    )
+    fixtures = recommend.scheduled_fixtures(league.feeds["schedule_feed"], season)
+    chosen = where_equal(fixtures, team_id=team_id, opponent_id=opponent_id)
+    return recommend.recommend_lineups(chosen, league, season)
 
 
 def _forecast(league: League, season: str) -> wins.Forecast:

@@ -13,7 +13,9 @@ from stintwise.functions.aggregates import sums
 from stintwise.functions.ids import joined_ids, slots_of
 from stintwise.functions.ratios import ratio
 from stintwise.models.adjusted import both_sides, games_worth, player_ratings
-from stintwise.plans.games import in_season, scheduled_games
+from stintwise.operators.filters import where_equal
+from stintwise.plans.games import in_season
+from stintwise.plans.league import League
 from stintwise.reports.labels import lineup_label, with_player_names
 from stintwise.sources.scratch import checkpointed
 
@@ -31,34 +33,30 @@ EDGE_PRIOR_GAMES = 20
 
 
 def recommend_lineups(
-    matchups: DataFrame,
-    schedule_feed: DataFrame,
-    roster_feed: DataFrame,
-    players: DataFrame,
-    season: str,
-    count: int = 3,
+    fixtures: DataFrame, league: League, season: str, count: int = 3
 ) -> DataFrame:
-    """For each team and scheduled opponent, the best five of each of the best ``count`` shapes.
+    """For each ``team_id`` and ``opponent_id``, the best five in each of its best ``count`` shapes.
 
+    Players come from the season's roster and are rated on all the league's games.
     ``expected_margin`` is in points per 48 minutes, against the mix of lineups that the opponent
     has used that season. ``minutes_together`` is 0 for a five that has never played.
     """
-    matchups = checkpointed(matchups)
+    matchups = checkpointed(league.matchups)
     sides = both_sides(matchups)
     ratings = checkpointed(player_ratings(matchups))
-    roster = roster_feed.where(F.col("season") == season).select("team_id", "player_id").distinct()
+    roster = where_equal(league.feeds["roster_feed"], season=season)
+    squads = roster.select("team_id", "player_id").distinct()
     candidates = (
-        fixtures(schedule_feed, season)
-        .join(roster.join(players, "player_id", "left"), "team_id")
+        fixtures.join(squads.join(league.players, "player_id", "left"), "team_id")
         .join(ratings, "player_id", "left")
         .join(opponent_edges(sides, ratings), ["player_id", "opponent_id"], "left")
         .fillna(0.0, ["rating", "edge"])
         .withColumn("value", F.col("rating") + F.col("edge"))
     )
-    opposition = team_strengths(in_season(sides, scheduled_games(schedule_feed), season), ratings)
+    opposition = team_strengths(in_season(sides, league.schedule, season), ratings)
     together = sides.groupBy("team_id", "lineup_hash").agg(*sums("length_tenths"))
     return (
-        with_player_names(best_fives(candidates, count), players)
+        with_player_names(best_fives(candidates, count), league.players)
         .join(opposition.toDF("opponent_id", "opposing_value"), "opponent_id", "left")
         .join(together, ["team_id", "lineup_hash"], "left")
         .fillna(0, ["opposing_value", "length_tenths"])
@@ -76,7 +74,7 @@ def recommend_lineups(
     )
 
 
-def fixtures(schedule_feed: DataFrame, season: str) -> DataFrame:
+def scheduled_fixtures(schedule_feed: DataFrame, season: str) -> DataFrame:
     """The distinct teams and opponents, both ways, of the season's games with two listed teams."""
     lower, higher = F.col("lower_id"), F.col("higher_id")
     both_ways = F.array(

@@ -61,7 +61,7 @@ def _means(points: DataFrame, cluster: Column) -> list[Point]:
 def _topped_up(points: DataFrame, centers: list[Point]) -> list[Point]:
     """Make the farthest points into centers until there are enough, or every point is one."""
     while len(centers) < STYLES:
-        gap = F.array_min(_squared_distances(centers))
+        gap = F.array_min(_distances(centers))
         widest_gap, *farthest = points.agg(F.max(F.struct(gap, *AXES))).first()[0]
         if widest_gap == 0:
             break
@@ -70,10 +70,10 @@ def _topped_up(points: DataFrame, centers: list[Point]) -> list[Point]:
 
 
 def _nearest(centers: list[Point]) -> Column:
-    distances = _squared_distances(centers)
+    distances = _distances(centers)
     return F.array_position(distances, F.array_min(distances)).cast("int")
 
 
-def _squared_distances(centers: list[Point]) -> Column:
-    offense, defense = map(F.col, AXES)
-    return F.array(*((offense - x) ** 2 + (defense - y) ** 2 for x, y in centers))
+def _distances(centers: list[Point]) -> Column:
+    offense, defense = AXES
+    return F.array(*(F.expr(f"hypot({offense} - {x}D, {defense} - {y}D)") for x, y in centers))

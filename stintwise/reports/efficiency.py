@@ -1,12 +1,15 @@
-"""Data for the efficiency scatter charts."""
+"""Lineup efficiency against usage, against the league average and against the rest of the team."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stintwise.functions.aggregates import sums
+from stintwise.functions.ratios import exact_difference, minutes, rating
 from stintwise.operators.filters import where_at_least, where_equal
 from stintwise.plans.games import in_season
 from stintwise.plans.views import LINEUP_KEY, lineup_aggregated_stats
 from stintwise.reports.labels import with_team_names
+from stintwise.sources.scratch import checkpointed
 
 LEAGUE_AVERAGE_RATING = 110
 
@@ -50,3 +53,28 @@ def rating_quadrants(
         "avg_defensive_rating",
         quadrant.alias("quadrant"),
     )
+
+
+def lineup_defense_gain(stint_stats: DataFrame, min_minutes: float | None = None) -> DataFrame:
+    """How many fewer points per 100 possessions each lineup allows than its team's other ones."""
+    lineups = checkpointed(
+        stint_stats.groupBy(*LINEUP_KEY).agg(
+            minutes("sum(duration_secs)").alias("total_minutes"),
+            *sums("points_allowed", "possessions"),
+        )
+    )
+    teams = lineups.groupBy("team_id").agg(
+        F.sum("points_allowed").alias("team_allowed"), F.sum("possessions").alias("team_shots")
+    )
+    of_others = rating("team_allowed - points_allowed", "team_shots - possessions")
+    return (
+        where_at_least(lineups, total_minutes=min_minutes)
+        .join(teams, "team_id")
+        .select(
+            *LINEUP_KEY,
+            "total_minutes",
+            rating("points_allowed", "possessions").alias("defensive_rating"),
+            of_others.alias("other_lineups_rating"),
+        )
+        .withColumn("defense_gain", exact_difference("other_lineups_rating", "defensive_rating"))
+    )

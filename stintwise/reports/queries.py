@@ -109,6 +109,12 @@ def rating_quadrants(spark: SparkSession, feed_dir: str) -> DataFrame:
     return efficiency.rating_quadrants(league.lineup_stats, league.teams)
 
 
+def lineup_defense_gain(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """How much each lineup with at least 10 minutes improves its team's defense."""
+    scores = League.from_folder(spark, feed_dir).stint_scores
+    return efficiency.lineup_defense_gain(scores, QUALIFYING_MINUTES)
+
+
 def win_loss_record(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Each team's wins and losses, and the dashboard's win percentage."""
     return results.win_loss_record(League.from_folder(spark, feed_dir).game_summary)

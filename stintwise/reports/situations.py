@@ -43,7 +43,7 @@ def clutch_time_lineups(
     telling = (
         actions.select(*ACTION_KEY, team_id, points, is_late.alias("is_late"))
         .where(F.col("is_late") | (points != 0))
-        .join(sides, "game_id")
+        .join(sides.hint("merge"), "game_id")
     )
     swing = F.when(team_id == F.col("a"), points).when(team_id == F.col("b"), -points)
     clutch = with_preceding(telling, "lead", F.sum, swing, key="game_id", order="action_id").where(

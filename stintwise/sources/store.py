@@ -1,6 +1,7 @@
 """The five stored tables of a league, and the log of what each run did with each game."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stintwise.functions.ids import SLOT_COLUMNS
 from stintwise.sources.schemas import INT, LONG, TEXT, schema_of
@@ -94,6 +95,10 @@ class Store:
         """The ids of the games with stored actions, which is what makes a game count as loaded."""
         return self.play_by_play.read().select("game_id").distinct()
 
+    def has_game(self, game_id: int) -> bool:
+        """Whether one game is loaded."""
+        return not self.play_by_play.read().where(F.col("game_id") == game_id).isEmpty()
+
     def reset(self) -> None:
         """Empty the five tables, actions first, so that no half-cleared game counts as loaded."""
         for table in reversed(self.base_tables):

@@ -28,8 +28,9 @@ _BOOKKEEPING = schema_of(load_no=INT, removed=BOOLEAN)
 class TableSpec:
     """A table's name and shape.
 
-    ``serial`` names a column that the table fills with lasting unique ids. ``replaced_by`` names
-    the leading key columns by which rows are replaced together, if that is not the whole key.
+    Files are sorted by ``key``, and ``insert_absent`` keeps it unique. ``serial`` names a column
+    that the table fills with lasting unique ids. ``replaced_by`` names the leading key columns by
+    which rows are replaced together, if that is not the whole key.
     """
 
     name: str
@@ -114,8 +115,9 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the current rows as one load, clustered by key, so that reads need no join."""
-        current = self.read(with_load_no=True).withColumn("removed", F.lit(False))
-        self._write(_Mode.OVERWRITE, current.repartitionByRange(*self.spec.key))
+        if self._live_loads():
+            current = self.read(with_load_no=True).withColumn("removed", F.lit(False))
+            self._write(_Mode.OVERWRITE, current.repartitionByRange(*self.spec.key))
 
     def unused_folders(self) -> list[str]:
         """The folders of overwritten and unfinished writes, which a retention job may expire."""

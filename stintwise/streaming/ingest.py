@@ -9,13 +9,21 @@ from stintwise.operators.stacking import stack
 from stintwise.plans.league import League
 from stintwise.sources.feeds import Feeds
 from stintwise.sources.game_set import GameSet
-from stintwise.sources.schemas import FEED_SCHEMAS
+from stintwise.sources.schemas import FEED_SCHEMAS, TEXT, schema_of
 from stintwise.sources.scratch import Workspace
 from stintwise.sources.store import LOAD_LOG, Store
 from stintwise.sources.table import TableSpec
 from stintwise.streaming.runner import process_arrivals
 
 GAME_FEEDS = ("action_feed", "rotation_feed", "team_box_feed")
+ARRIVED_ROWS = TableSpec(
+    "arrived_rows",
+    schema_of(
+        feed=TEXT,
+        **{field.name: field.dataType for name in GAME_FEEDS for field in FEED_SCHEMAS[name]},
+    ),
+    key=("feed", "game_id"),
+)
 GAME_STATUS = TableSpec("game_status", LOAD_LOG.schema, key=("game_id",))
 
 
@@ -28,9 +36,7 @@ def ingest_arrivals(streams: Feeds, store: Store) -> DataFrame:
     raw rows, and repeats count for nothing.
     """
     arrivals = stack(*(streams[name].withColumn("feed", F.lit(name)) for name in GAME_FEEDS))
-    raw_schema = arrivals.schema.toNullable()
-    arrived = store.table(TableSpec("arrived_rows", raw_schema, key=("feed", "game_id")))
-    statuses = store.table(GAME_STATUS)
+    arrived, statuses = store.table(ARRIVED_ROWS), store.table(GAME_STATUS)
 
     def take_in(rows: DataFrame, _: int) -> None:
         touched = GameSet(arrived.append(rows))

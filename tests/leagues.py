@@ -112,6 +112,7 @@ def add_tied_game(rows: FeedRows, game: int, box_score: bool = True, **more) ->
     return rows
 
 
+# Made up for the tests: texts that file formats and parsers tend to mangle.
 ODD_TEXTS = (
     None,
     "",

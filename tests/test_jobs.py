@@ -58,6 +58,8 @@ def test_single_game_that_is_not_loaded_changes_nothing(spark, rows, store):
     assert not any(contents(store).values())
     assert rows_of(ingest.ingest(feeds, store, game_id="0000000001")) == [(1, "loaded", None)]
     assert rows_of(store.loaded_games()) == [(1,)]
+    assert store.has_game(1)
+    assert not store.has_game(3)
 
 
 @pytest.mark.parametrize("target", [{}, {"season": SEASON, "game_id": "0" * 10}, {"game_id": "1"}])
