@@ -25,7 +25,17 @@ FIXTURE = ("team_id", "opponent_id")
 ROLES = ("Guard", "Forward", "Center")
 
 # Playable mixes of guards, forwards and centers.
-SHAPES = ((1, 2, 2), (1, 3, 1), (1, 4, 0), (2, 1, 2), (2, 2, 1), (2, 3, 0), (3, 1, 1), (3, 2, 0))
+SHAPES = {
+    "1G-2F-2C": (1, 2, 2),
+    "1G-3F-1C": (1, 3, 1),
+    "1G-4F": (1, 4, 0),
+    "2G-1F-2C": (2, 1, 2),
+    "2G-2F-1C": (2, 2, 1),
+    "2G-3F": (2, 3, 0),
+    "3G-1F-1C": (3, 1, 1),
+    "3G-2F": (3, 2, 0),
+}
+ANY_SHAPE = "any"
 
 # A player's edge against one opponent is mostly luck. It is shrunk as if the player had also
 # played this many games against them with no edge at all.
@@ -132,18 +142,28 @@ def team_strengths(sides: DataFrame, ratings: DataFrame) -> DataFrame:
 def best_fives(candidates: DataFrame, count: int) -> DataFrame:
     """Rank the shapes of each fixture by the ``value`` of the best five that fills them.
 
-    ``candidates`` has a row per fixture and player, with a ``position`` and a ``value``.
+    ``candidates`` has a row per fixture and player, with a ``position`` and a ``value``. A squad
+    that can fill no shape gets its five best players, under the shape ``any``.
     """
     # Whole thousandths keep ties stable against floating-point noise.
     thousandths = F.rint(F.col("value") * 1000).cast("long")
-    depth_chart = Window.partitionBy(*FIXTURE, "role").orderBy(F.desc("thousandths"), "player_id")
-    shape_name = F.format_string("%dG-%dF-%dC", *(F.get("shape", role) for role in range(3)))
-    best_first = Window.partitionBy(*FIXTURE).orderBy(F.desc("thousandths"), "members")
+    by_value = (F.desc("thousandths"), "player_id")
+    in_role = F.row_number().over(Window.partitionBy(*FIXTURE, "role").orderBy(*by_value))
+    in_squad = F.row_number().over(Window.partitionBy(*FIXTURE).orderBy(*by_value))
+    shapes_joined = F.array(
+        *(
+            F.when(F.col("in_role") <= F.get(F.lit(list(places)), "role"), shape)
+            for shape, places in SHAPES.items()
+        ),
+        F.when(F.col("in_squad") <= rules.LINEUP_SIZE, ANY_SHAPE),
+    )
+    is_last_resort = F.col("shape") == ANY_SHAPE
+    best_first = Window.partitionBy(*FIXTURE).orderBy(is_last_resort, by_value[0], "members")
     return (
         candidates.withColumns({"role": _role(), "thousandths": thousandths})
-        .withColumn("depth", F.row_number().over(depth_chart))
-        .withColumn("shape", F.explode(F.lit([list(shape) for shape in SHAPES])))
-        .where(F.col("depth") <= F.get("shape", "role"))
+        .withColumn("in_squad", in_squad)
+        .withColumn("in_role", in_role)
+        .withColumn("shape", F.explode(F.array_compact(shapes_joined)))
         .groupBy(*FIXTURE, "shape")
         .agg(F.sort_array(F.collect_list("player_id")).alias("members"), *sums("thousandths"))
         .where(F.size("members") == rules.LINEUP_SIZE)
@@ -152,10 +172,10 @@ def best_fives(candidates: DataFrame, count: int) -> DataFrame:
             F.row_number().over(best_first).alias("rank_no"),
             joined_ids(F.col("members")).alias("lineup_hash"),
             *slots_of(F.col("members")),
-            shape_name.alias("shape"),
+            "shape",
             (F.col("thousandths") / 1000).alias("value"),
         )
-        .where(F.col("rank_no") <= count)
+        .where(F.col("rank_no") <= F.when(is_last_resort, 1).otherwise(count))
     )
 
 

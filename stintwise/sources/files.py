@@ -15,7 +15,7 @@ from stintwise.sources.scratch import Workspace
 
 FILE_FORMATS = ("parquet", "json", "csv")
 
-_TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"}
+_TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", "timeZone": "UTC"}
 _CSV_DIALECT = {
     "header": "true",
     "encoding": "UTF-8",

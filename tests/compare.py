@@ -63,9 +63,10 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
             )
 
 
-def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+def rows_of(frame: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first, optionally of some columns only."""
-    rows = (frame.select(*columns) if columns else frame).collect()
+    frame = frame.select(list(columns)) if columns else frame
+    rows = frame.collect() if isinstance(frame, DataFrame) else map(dict.values, frame.to_pylist())
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -14,9 +15,16 @@ from stintwise.plans.league import League
 from stintwise.plans.rotations import rotation_starters
 from stintwise.reports.estimates import QUANTILES
 from stintwise.reports.queries import approx_lineup_counts, approx_stint_quantiles
-from tests.compare import Expected, assert_same_rows, rows_of
+from tests.compare import Expected, assert_same_rows, rows_of, run_all
 from tests.leagues import AWAY, HOME, FeedRows, add_tied_game
 
+MODELS = (
+    "adjusted_plus_minus",
+    "lineup_win_model",
+    "lineup_style_clusters",
+    "lineup_margin_uncertainty",
+    "recommend_lineups",
+)
 MATCHUP_PLAYERS = """
     WITH fives AS (
         SELECT DISTINCT members, array_to_string(members, '-') AS lineup FROM segment_members
@@ -26,12 +34,17 @@ MATCHUP_PLAYERS = """
 """
 
 
-@pytest.fixture(params=["odd", "sample", "empty"])
+@pytest.fixture(scope="module", params=["odd", "sample", "empty"])
 def expected(request):
     return request.getfixturevalue(request.param)
 
 
-def test_adjusted_plus_minus_solves_the_ridge_problem(spark, expected):
+@pytest.fixture(scope="module")
+def results(spark, expected):
+    return run_all(spark, {name: getattr(queries, name) for name in MODELS}, expected.feed_dir)
+
+
+def test_adjusted_plus_minus_solves_the_ridge_problem(results, expected):
     matchups = expected.sql(MATCHUP_PLAYERS).to_pylist()
     players = sorted({player for row in matchups for player in row["a"] + row["b"]})
     gram, moments = 20 * np.eye(len(players)), np.zeros(len(players))
@@ -44,16 +57,16 @@ def test_adjusted_plus_minus_solves_the_ridge_problem(spark, expected):
         counts.update({*row["a"], *row["b"]})
         tenths.update(dict.fromkeys(row["a"] + row["b"], row["length_tenths"]))
 
-    result = rows_of(queries.adjusted_plus_minus(spark, expected.feed_dir))
+    result = rows_of(results["adjusted_plus_minus"].result())
     assert [row[:3] for row in result] == [(id_, counts[id_], tenths[id_]) for id_ in players]
     exact = list(np.linalg.solve(gram, moments))
     assert [row[3] for row in result] == pytest.approx(exact, abs=1e-3)
 
 
-def test_win_model_predicts_every_decided_game_of_the_season(spark, expected):
-    predictions = queries.lineup_win_model(spark, expected.feed_dir)
+def test_win_model_predicts_every_decided_game_of_the_season(results, expected):
+    predictions = results["lineup_win_model"].result()
     games = expected.sql("SELECT * EXCLUDE (season) FROM decided_games WHERE season = '2024-25'")
-    assert_same_rows(predictions.drop("win_probability"), games)
+    assert_same_rows(predictions.drop_columns("win_probability"), games)
     assert all(0 < chance < 1 for (chance,) in rows_of(predictions, "win_probability"))
 
 
@@ -94,8 +107,8 @@ def assert_sound_clusters(rows):
         assert sum(gap**2 for gap in gaps) <= baseline + 1e-6
 
 
-def test_style_clusters_are_settled_and_beat_the_quadrants(spark, expected):
-    clusters = queries.lineup_style_clusters(spark, expected.feed_dir)
+def test_style_clusters_are_settled_and_beat_the_quadrants(results, expected):
+    clusters = results["lineup_style_clusters"].result()
     lineups = expected.sql(
         "SELECT lineup_hash, team_id, avg_offensive_rating, avg_defensive_rating"
         " FROM lineup_aggregated_stats WHERE total_minutes >= 10 AND avg_net_rating IS NOT NULL"
@@ -133,7 +146,7 @@ def resampled_mean_percentiles(margins, levels):
     return [totals[np.searchsorted(cumulative, level)] / len(margins) for level in levels]
 
 
-def test_margin_intervals_are_the_exact_bootstrap_percentiles(spark, expected):
+def test_margin_intervals_are_the_exact_bootstrap_percentiles(results, expected):
     lineups = expected.sql(
         """SELECT lineup_hash, team_id, list(margin) AS margins
            FROM (SELECT lineup_hash, team_id, sum(plus_minus)::BIGINT AS margin
@@ -141,7 +154,7 @@ def test_margin_intervals_are_the_exact_bootstrap_percentiles(spark, expected):
            JOIN lineup_aggregated_stats USING (lineup_hash, team_id)
            WHERE total_minutes >= 10 GROUP BY ALL ORDER BY ALL"""
     ).to_pylist()
-    result = rows_of(queries.lineup_margin_uncertainty(spark, expected.feed_dir))
+    result = rows_of(results["lineup_margin_uncertainty"].result())
     for row, lineup in zip(result, lineups, strict=True):
         margins = lineup["margins"]
         bounds = resampled_mean_percentiles(margins, (0.05, 0.95))
@@ -171,14 +184,16 @@ def test_best_fives_equal_a_search_of_all_combinations(spark):
         team: [(id_, rng.choice(list(roles)), rng.randrange(-9000, 9000)) for id_ in range(size)]
         for team, size in enumerate([4, 7, 12, 13])
     }
+    squads[4] = [(id_, "Center", 100 * id_) for id_ in range(7)]
     wanted = []
     for team, squad in squads.items():
         best = defaultdict(lambda: -math.inf)
         for five in combinations(squad, 5):
             shape = tuple(sum(roles[row[1]] == role for row in five) for role in range(3))
-            if shape in recommend.SHAPES:
+            if shape in recommend.SHAPES.values():
                 best[shape] = max(best[shape], sum(row[2] for row in five))
-        values = sorted(best.values(), reverse=True)[:3]
+        any_five = [sum(row[2] for row in five) for five in combinations(squad, 5)]
+        values = sorted(best.values(), reverse=True)[:3] or sorted(any_five)[-1:]
         wanted += [(team, rank, value / 1000) for rank, value in enumerate(values, start=1)]
 
     candidates = spark.createDataFrame(
@@ -205,19 +220,20 @@ def test_recommendation_unites_two_stars_who_never_played_together(spark, tmp_pa
     assert best.first().expected_margin > 0
 
 
-def test_recommendations_cover_every_fixture_from_the_roster(spark, sample):
-    fixtures = sample.sql(
-        """SELECT own.team_id, other.team_id AS opponent_id,
-                  list(DISTINCT player_id::TEXT) AS roster
+def test_recommendations_cover_every_fixture_from_the_roster(results, expected):
+    fixtures = expected.sql(
+        """SELECT own.team_id, other.team_id AS opponent_id, list(DISTINCT player_id) AS roster
            FROM schedule_feed own JOIN roster_feed USING (team_id, season)
            JOIN schedule_feed other ON other.game_id = own.game_id AND other.team_id <> own.team_id
-           WHERE own.season = '2024-25' GROUP BY ALL"""
+           WHERE own.season = '2024-25' GROUP BY ALL HAVING len(roster) >= 5"""
     ).to_pylist()
     rosters = {(row["team_id"], row["opponent_id"]): set(row["roster"]) for row in fixtures}
     margins = defaultdict(list)
-    for row in queries.recommend_lineups(spark, sample.feed_dir).orderBy("rank_no").collect():
-        assert len(rosters[row.team_id, row.opponent_id] & set(row.lineup_hash.split("-"))) == 5
-        margins[row.team_id, row.opponent_id].append(row.expected_margin)
+    for row in results["recommend_lineups"].result().sort_by("rank_no").to_pylist():
+        fixture = row["team_id"], row["opponent_id"]
+        five = set(map(int, re.split(r"(?<=\d)-", row["lineup_hash"])))
+        assert len(five & rosters[fixture]) == 5
+        margins[fixture].append(row["expected_margin"])
     assert margins.keys() == rosters.keys()
     assert all(values == sorted(values, reverse=True) for values in margins.values())
 
