@@ -53,7 +53,7 @@ def _ingest(call: _Call) -> int:
 
 def _ingest_arrivals(call: _Call) -> None:
     """Take in the feed files that have arrived since the last call, corrections included."""
-    streams = feed_streams(call.spark, call.feed_dir, call.file_format)
+    streams = feed_streams(call.spark, call.feed_dir, call.file_format, call.files_per_batch)
     _show_counts(ingest_arrivals(streams, call.store), "status", "reason")
 
 
@@ -157,8 +157,11 @@ def _parser() -> argparse.ArgumentParser:
     loading = (feed_dir, file_format, store)
     target = command(_ingest, *loading).add_mutually_exclusive_group(required=True)
     target.add_argument("--season", help="such as 2024-25")
-    target.add_argument("--game-id", help="ten digits")
-    for run in (_ingest_arrivals, _reload, _rebuild_stints, _repair_stints, _backfill_players):
+    target.add_argument("--game-id", type=ingest.ten_digit_id, help="such as 0022410098")
+    command(_ingest_arrivals, *loading).add_argument(
+        "--files-per-batch", type=int, help="work off a backlog in batches of this many files"
+    )
+    for run in (_reload, _rebuild_stints, _repair_stints, _backfill_players):
         command(run, *loading)
     command(_refresh_totals, *loading).add_argument("--since", type=_instant, help="ISO time, UTC")
     command(_import_stints, store).add_argument("files", help="a file, a folder or a glob")

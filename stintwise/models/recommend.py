@@ -56,6 +56,7 @@ def recommend_lineups(
     ratings = checkpointed(player_ratings(matchups))
     roster = where_equal(league.feeds["roster_feed"], season=season)
     squads = roster.select("team_id", "player_id").distinct()
+    # One row per fixture and roster place: this grows with the league's size, not with its games.
     candidates = (
         fixtures.join(squads.join(league.players, "player_id", "left"), "team_id")
         .join(ratings, "player_id", "left")

@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.sources.scratch import checkpointed
@@ -11,10 +12,11 @@ from stintwise.sources.scratch import checkpointed
 def top_ranked(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
     """The first ``count`` rows of the order, numbered from 1 in ``rank_no``.
 
-    Each task keeps only its own best rows, so the window sees ``count`` rows at most.
+    Each task keeps only its own best rows, so no more than ``count`` reach the one partition in
+    which they are numbered.
     """
-    best = rows.orderBy(*order).limit(count)
-    return best.withColumn("rank_no", F.row_number().over(Window.orderBy(*order)))
+    best = rows.orderBy(*order).limit(count).coalesce(1).sortWithinPartitions(*order)
+    return best.withColumn("rank_no", (F.monotonically_increasing_id() + 1).cast("int"))
 
 
 def with_global_rank(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
@@ -29,13 +31,14 @@ def with_global_rank(rows: DataFrame, order: Sequence[Column], name: str) -> Dat
             {"_partition": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
         )
     )
-    # One row per partition: that bounds both the window and the broadcast.
-    rows_so_far = F.sum("size").over(Window.orderBy("_partition"))
-    shifts = (
+    # One row per partition: that bounds what is collected and broadcast.
+    partitions = (
         placed.groupBy("_partition")
-        .agg(F.count("*").alias("size"), F.max("_place").alias("last_place"))
-        .select("_partition", (rows_so_far - F.col("last_place")).alias("_shift"))
+        .agg(F.count("*").alias("_size"), F.max("_place").alias("_last_place"))
+        .toArrow()
+        .sort_by("_partition")
     )
-    return placed.join(F.broadcast(shifts), "_partition").select(
-        *rows.columns, (F.col("_place") + F.col("_shift")).alias(name)
+    ends = partitions.append_column("_last_rank", pc.cumulative_sum(partitions["_size"]))
+    return placed.join(F.broadcast(rows.sparkSession.createDataFrame(ends)), "_partition").select(
+        *rows.columns, F.expr("_last_rank - (_last_place - _place)").alias(name)
     )

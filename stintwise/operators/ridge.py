@@ -77,7 +77,10 @@ def _least_squares(rows: DataFrame, feature_count: int) -> list[float]:
         maxIter=MAX_ITERATIONS,
         tol=TOLERANCE,
     )
-    return regression.fit(checkpointed(training)).coefficients.toArray().tolist()
+    model = regression.fit(checkpointed(training))
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"The fit did not settle within {MAX_ITERATIONS} iterations.")
+    return model.coefficients.toArray().tolist()
 
 
 def _signed_vector(size: int) -> Column:

@@ -43,6 +43,8 @@ class League:
             .join(store.loaded_games(), "game_id", "left_semi")
             .select(*stints.STINT_COLUMNS)
         )
+        # Stored stints may be newer than the stored actions, which rules out the shortcut.
+        league.stint_scores = league.stint_stats
         return league
 
     @cached_property

@@ -23,8 +23,10 @@ def test_one_game_succeeds_only_if_this_call_loads_it(places):
     assert [main(["ingest", *places, "--game-id", game_id]) for game_id in calls] == [0, 1, 1]
 
 
-@pytest.mark.parametrize("target", [[], ["--season", "2024-25", "--game-id", "0000000001"]])
-def test_ingest_takes_exactly_one_target(places, target):
+@pytest.mark.parametrize(
+    "target", [[], ["--game-id", "1"], ["--season", "2024-25", "--game-id", "0000000001"]]
+)
+def test_ingest_takes_exactly_one_well_formed_target(places, target):
     with pytest.raises(SystemExit, match="2"):
         main(["ingest", *places, *target])
 

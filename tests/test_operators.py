@@ -179,6 +179,13 @@ def test_ridge_refuses_more_features_than_it_may_broadcast(spark, monkeypatch):
         ridge.fit_ridge(spark.createDataFrame([(["a", "b"], ["c"], 1.0, 1.0)], OBSERVATION), 1)
 
 
+def test_ridge_refuses_to_return_an_unsettled_fit(spark, monkeypatch):
+    monkeypatch.setattr(ridge, "MAX_ITERATIONS", 1)
+    rows = [(["a", "b"], ["c"], 1.0, 1.0), (["a"], ["b"], 3.0, 7.0)]
+    with pytest.raises(RuntimeError, match="did not settle"):
+        ridge.fit_ridge(spark.createDataFrame(rows, OBSERVATION), 1)
+
+
 def test_a_failing_step_does_not_cut_the_others_short(spark):
     counts = []
     with pytest.raises(ZeroDivisionError):
