@@ -71,14 +71,20 @@ def rotation_starters(rotation_feed: DataFrame) -> DataFrame:
 
 
 def ordered_rotations(rotation_feed: DataFrame) -> DataFrame:
-    """Each team's distinct spells, numbered in order of entry, with times in seconds."""
-    by_entry = Window.partitionBy(*TEAM_GAME).orderBy("in_tenths", "player_id", "out_tenths")
+    """Each team's distinct spells, numbered in order of entry, with times in seconds.
+
+    A number is the count of spells that began earlier plus a place among those of its instant, so
+    no task has to sort all spells of a game.
+    """
+    distinct_spells, instant = spells(rotation_feed).distinct(), [*TEAM_GAME, "in_tenths"]
+    so_far = F.sum("count").over(Window.partitionBy(*TEAM_GAME).orderBy("in_tenths"))
+    counts = distinct_spells.groupBy(instant).count().withColumn("earlier", so_far - F.col("count"))
+    place = F.row_number().over(Window.partitionBy(instant).orderBy("player_id", "out_tenths"))
     return (
-        spells(rotation_feed)
-        .distinct()
+        distinct_spells.join(counts.hint("merge"), instant)
         .select(
             *TEAM_GAME,
-            F.row_number().over(by_entry).alias("entry_no"),
+            (F.col("earlier") + place).cast("int").alias("entry_no"),
             "player_id",
             (F.col("in_tenths") / rules.TENTHS_PER_SECOND).alias("in_secs"),
             (F.col("out_tenths") / rules.TENTHS_PER_SECOND).alias("out_secs"),

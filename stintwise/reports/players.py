@@ -114,17 +114,18 @@ def shooting_and_usage(stints: DataFrame, actions: DataFrame) -> DataFrame:
     bounds = {"first": "start_num", "last": "end_num"}
     on_court = merge_ranges(per_player(half_open(stints)), (*TEAM_GAME, "player_id"), **bounds)
     own = F.col("actor_id") == F.col("player_id")
-    own_shots = sum_where(own, "shot_hundredths") / 100
+    own_points = sum_where(own, "points")
+    true_shooting = F.try_divide(50 * 100 * own_points, sum_where(own, "shot_hundredths"))
     usage = F.try_divide(100 * sum_where(own, "play_hundredths"), F.sum("play_hundredths"))
     return (
         join_ranges(on_court, team_plays, TEAM_GAME, **bounds, point="action_id", how="left")
         .groupBy("player_id", "team_id")
         .agg(
-            sum_where(own, "points").alias("points"),
+            own_points.alias("points"),
             F.count_if(own & F.col("is_field_goal")).alias("field_goal_attempts"),
             F.count_if(own & F.col("is_free_throw")).alias("free_throw_attempts"),
             F.count_if(own & F.col("is_turnover")).alias("turnovers"),
-            F.try_divide(50 * sum_where(own, "points"), own_shots).alias("true_shooting_pct"),
+            true_shooting.alias("true_shooting_pct"),
             usage.alias("usage_pct"),
         )
     )

@@ -7,6 +7,7 @@ from stintwise import rules
 from stintwise.functions.aggregates import sum_where
 from stintwise.functions.ratios import rating
 from stintwise.operators.running import with_preceding
+from stintwise.operators.salting import salted_join
 from stintwise.plans.actions import ACTION_KEY
 from stintwise.plans.matchups import half_open
 from stintwise.plans.stints import join_actions, on_offense, with_opponent
@@ -40,11 +41,10 @@ def clutch_time_lineups(
     is_late = (F.col("period") >= rules.REGULATION_PERIODS) & (
         F.col("tenths_left_in_period") <= last_seconds * rules.TENTHS_PER_SECOND
     )
-    telling = (
-        actions.select(*ACTION_KEY, team_id, points, is_late.alias("is_late"))
-        .where(F.col("is_late") | (points != 0))
-        .join(sides.hint("merge"), "game_id")
+    late_or_scoring = actions.where(is_late | (points != 0)).select(
+        *ACTION_KEY, team_id, points, is_late.alias("is_late")
     )
+    telling = salted_join(late_or_scoring, sides, "game_id", spread_by="action_id")
     swing = F.when(team_id == F.col("a"), points).when(team_id == F.col("b"), -points)
     clutch = with_preceding(telling, "lead", F.sum, swing, key="game_id", order="action_id").where(
         F.col("is_late") & (F.abs(F.coalesce("lead", F.lit(0))) <= max_margin)

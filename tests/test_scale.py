@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stintwise.operators.ranges import LANES, UNBOUNDED, join_ranges
 from stintwise.operators.running import with_preceding
+from stintwise.operators.salting import salted_join
 from stintwise.plans.league import League
 from stintwise.sources.feeds import Feeds
 from stintwise.sources.game_set import GameSet
@@ -75,6 +76,13 @@ def test_range_join_spreads_one_key_over_the_tasks(spark, hot_key):
     assert unmatched.count() == LANES
 
 
+def test_salted_join_spreads_one_key_over_the_tasks(spark, hot_key):
+    names = spark.createDataFrame([(0, "hot"), (1, "unused")], "key long, name string")
+    joined = salted_join(hot_key, names, "key", spread_by="at")
+    assert rows_of(joined.groupBy("name").count()) == [("hot", HOT_ROWS)]
+    assert largest_share(joined) < 1 / 3
+
+
 def test_running_sum_spreads_one_key_over_the_tasks(hot_key):
     running = with_preceding(hot_key, "rows", F.sum, F.lit(1), key="key", order="at", block_bits=10)
     counted_right = running.where("coalesce(rows, 0) = at")
