@@ -1,6 +1,7 @@
 """A set of games that narrows feeds and tables to their rows."""
 
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,14 +11,18 @@ from stintwise.functions.ids import game_number
 from stintwise.sources.schemas import TEXT
 
 MAX_LISTED_GAMES = 100
+MAX_SPANS = 12
+
+# The last five digits of an id count the games of one season and season type.
+IDS_PER_SERIES = 100_000
 
 
 class GameSet:
     """The distinct games of some rows.
 
-    A few games, as in a daily load, become a filter that reaches the scan, so that Parquet skips
-    the row groups and pages of all other games. Any larger number stays distributed and becomes a
-    semi join.
+    They become a filter that reaches the scan, so that Parquet skips the files and pages of other
+    games. A few games, as in a daily load, are listed in it. Any larger number stays distributed:
+    the filter then has only their spans of ids, and a semi join does the rest.
     """
 
     def __init__(self, rows: DataFrame):
@@ -26,18 +31,35 @@ class GameSet:
     def __bool__(self) -> bool:
         return self._listed != []
 
+    def restrict(self, rows: DataFrame) -> DataFrame:
+        """The rows of these games, whether their ``game_id`` is a number or padded text."""
+        candidates = self.prefilter(rows)
+        if self._listed is not None:
+            return candidates
+        is_wanted = F.col("game_id").cast("long") == F.col("wanted_id")
+        return candidates.join(self.ids.toDF("wanted_id"), is_wanted, "left_semi")
+
+    def prefilter(self, rows: DataFrame) -> DataFrame:
+        """The filter alone: all rows of these games, and perhaps some of others."""
+        game_id, is_padded = F.col("game_id"), rows.schema["game_id"].dataType == TEXT
+
+        def as_stored(number: int) -> int | str:
+            return str(number).zfill(rules.GAME_ID_DIGITS) if is_padded else number
+
+        if self._listed is not None:
+            return rows.where(game_id.isin([as_stored(number) for number in self._listed]))
+        spans = (game_id.between(as_stored(low), as_stored(high)) for low, high in self._spans)
+        return rows.where(reduce(or_, spans))
+
     @cached_property
     def _listed(self) -> list[int] | None:
         head = self.ids.take(MAX_LISTED_GAMES + 1)
         return [row.game_id for row in head] if len(head) <= MAX_LISTED_GAMES else None
 
-    def restrict(self, rows: DataFrame) -> DataFrame:
-        """The rows of these games, whether their ``game_id`` is a number or padded text."""
-        game_id = F.col("game_id")
-        if self._listed is None:
-            wanted = self.ids.select(game_id.alias("wanted_id"))
-            return rows.join(wanted, game_id.cast("long") == F.col("wanted_id"), "left_semi")
-        if rows.schema["game_id"].dataType == TEXT:
-            padded = [str(number).zfill(rules.GAME_ID_DIGITS) for number in self._listed]
-            return rows.where(game_id.isin(padded))
-        return rows.where(game_id.isin(self._listed))
+    @cached_property
+    def _spans(self) -> list[tuple[int, int]]:
+        """The lowest and highest id of each series, or of all games if there are many series."""
+        bounds = (F.min("game_id"), F.max("game_id"))
+        series = self.ids.groupBy(F.expr(f"game_id div {IDS_PER_SERIES}")).agg(*bounds)
+        head = [(low, high) for _, low, high in series.take(MAX_SPANS + 1)]
+        return head if len(head) <= MAX_SPANS else [tuple(self.ids.agg(*bounds).first())]

@@ -64,6 +64,12 @@ def test_few_games_are_filtered_in_the_scan(league, plan_of):
     assert len(re.findall(r"PushedFilters: \[[^\]]*In\(game_id", plan)) == 2
 
 
+def test_many_games_still_give_the_scan_their_span(spark, league, plan_of):
+    games = GameSet(spark.range(22_400_001, 22_401_001).toDF("game_id"))
+    plan = plan_of(League(league.feeds.for_games(games)).actions)
+    assert "GreaterThanOrEqual(game_id,0022400001), LessThanOrEqual(game_id,0022401000)" in plan
+
+
 def test_range_join_spreads_one_key_over_the_tasks(spark, hot_key):
     everything = spark.createDataFrame([(0, 0, UNBOUNDED)], "key long, low long, high long")
     joined = join_ranges(everything, hot_key, ["key"], first="low", last="high", point="at")

@@ -91,9 +91,10 @@ def test_compaction_changes_no_row_and_clearing_deletes_no_file(table, notes):
     assert files <= set(Path(table.folder).rglob("*.parquet"))
 
 
-@pytest.mark.parametrize("most_listed", [1, 100])
-def test_game_set_narrows_alike_by_filter_and_by_join(spark, notes, monkeypatch, most_listed):
-    monkeypatch.setattr(game_set, "MAX_LISTED_GAMES", most_listed)
+@pytest.mark.parametrize(("listed", "spans"), [(2, 2), (1, 2), (1, 1)])
+def test_game_set_narrows_alike_whatever_its_size(spark, notes, monkeypatch, listed, spans):
+    monkeypatch.setattr(game_set, "MAX_LISTED_GAMES", listed)
+    monkeypatch.setattr(game_set, "MAX_SPANS", spans)
     games = GameSet(notes((1, 1, ""), (1, 2, ""), (9_999_999_999, 1, "")))
     padded = spark.createDataFrame([("0000000001",), ("0000000002",), ("9999999999",)], ["game_id"])
     assert rows_of(games.restrict(padded)) == [("0000000001",), ("9999999999",)]
