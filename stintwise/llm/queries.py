@@ -1,12 +1,26 @@
 """Each operator applied to a whole table of a corpus folder, with its production parameters."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stintwise.llm import exact_dedup, mixing, sharding
+from stintwise.llm import (
+    bpe,
+    exact_dedup,
+    language_id,
+    mixing,
+    near_dedup,
+    sharding,
+    site_style,
+    substring_dedup,
+    toxicity,
+)
 from stintwise.llm.documents import whole_text
 
 SHARDS = 24
+VOCABULARY_FILE = "byte_bpe_50k.json"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,6 +28,25 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def read_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
+    """The production vocabulary, from the given folder or the one that ``TOKENIZER_DIR`` names."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return bpe.Vocabulary.from_file(Path(folder, VOCABULARY_FILE))
+
+
+def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of tokens, with checksums of its ids and of their decoded text."""
+    vocabulary = read_vocabulary(tokenizer_dir)
+    encoded = bpe.encode(read_table(spark, folder, "documents"), vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2("id_bytes", 256).alias("ids_sha256"),
+        "ids",
+    )
+    decoded = bpe.decode(encoded, vocabulary)
+    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents a mix with flatter source weights reads, how often and at which point."""
     mixed = mixing.mix_sources(read_table(spark, folder, "documents"))
@@ -22,6 +55,40 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group, where 85 percent of shared three-word shingles make a link."""
+    likeness = near_dedup.Likeness(shingle_words=3, similarity=0.85)
+    return near_dedup.find_near_copies(read_table(spark, folder, "documents"), likeness).drop("row")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in 400-byte repeats, with a checksum of what is left."""
+    return substring_dedup.remove_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, by a model that saw no label of the held-out fifth."""
+    documents, held_out = read_table(spark, folder, "documents"), _fold(5) == 0
+    model = toxicity.fit_toxicity(documents, read_table(spark, folder, "labels").where(~held_out))
+    return model.score(documents).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page, without the site's template."""
+    return site_style.extract_main_text(read_table(spark, folder, "pages"))
+
+
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shard and slot, for 24 shards of near-equal bytes, with a checksum."""
     documents = read_table(spark, folder, "documents").select(
@@ -38,6 +105,17 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, by a model that saw nothing of the held-out quarter."""
+    documents, held_out = read_table(spark, folder, "documents"), _fold(4) == 2
+    predicted = language_id.fit_languages(documents.where(~held_out)).predict(documents)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with the one that stays among those equal to it but for white space."""
     return exact_dedup.find_copies(read_table(spark, folder, "documents")).drop("row")
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
