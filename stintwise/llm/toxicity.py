@@ -241,12 +241,14 @@ def _fit_machine(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) ->
 
 
 def _fit_logistic(features: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
+    """Logistic weights, none negative but the constant's, so that no insult can lower a score."""
     weights, ridge = np.zeros(features.shape[1]), 0.1
     for _ in range(25):
         chance = _logistic(features @ weights)
         curvature = (features.T * chance * (1 - chance)) @ features + ridge * np.eye(len(weights))
         weights += np.linalg.solve(curvature, features.T @ (outcomes - chance) - ridge * weights)
-    return weights
+    allowed = np.append(True, weights[1:] >= 0)
+    return weights if allowed.all() else _fit_logistic(features * allowed, outcomes)
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
