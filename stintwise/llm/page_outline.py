@@ -78,7 +78,9 @@ def outline(site: str, html: str) -> tuple[list[Node], list[Block]]:
     reader = _OutlineReader(site)
     # Marked sections are not HTML; browsers read them as comments.
     reader.feed(html.replace("<![", "<! ["))
-    reader.close()
+    # What is left unread is either text or a tag that breaks off, which is no text.
+    if not reader.rawdata.startswith("<"):
+        reader.close()
     reader.end_block()
     styles = (_hash(" ".join(children)) for children in reader.children)
     return [Node(*node, style) for node, style in zip(reader.nodes, styles)], reader.blocks

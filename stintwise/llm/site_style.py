@@ -25,13 +25,15 @@ from stintwise.llm.page_outline import ARTICLE, BRANCH, FURNITURE, HEADLINE, MAI
 from stintwise.llm.stages import Stages
 from stintwise.sources.scratch import checkpointed
 
-# A branch goes if it is less important than this share of its page, or has more text in links.
-MIN_IMPORTANCE = 0.4
+# A branch goes if it has less than this share of the importance of its page's own content, or more
+# than this share of its text in links.
+MIN_IMPORTANCE = 0.5
 MAX_LINKED = 0.7
 # With each further layout of a node, its descendants count less against its own presentation.
 _ATTENUATION = 0.9
-# The share of its parent's important text that makes a branch the way to the article.
+# The share of its parent's text that makes a branch the way to the article. The headline helps.
 _DOMINANT = 0.75
+_DOMINANT_WITH_HEADLINE = 0.3
 
 _PAGES_AT_ONCE = 512
 _HOST = r"^(?:[A-Za-z][\w+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
@@ -164,17 +166,19 @@ def _furniture(nodes: Sequence[Node], blocks: Sequence[Block]) -> set[int]:
 def _unimportant(
     nodes: Sequence[Node], blocks: Sequence[Block], tree: Mapping[int, dict]
 ) -> set[int]:
-    """The lists of links, and the branches that matter much less than the page as a whole.
+    """The lists of links, and the branches that matter much less than the page's own content.
 
     A branch's importance is the mean content importance of its text, which a varied presentation
     can raise.
     """
     length, linked, mass = ([0.0] * len(nodes) for _ in range(3))
     for block in blocks:
-        merged = tree.get(nodes[block.node].key)
+        content = tree.get(nodes[block.node].key, {}).get("content", 1)
         length[block.node] += len(block.text)
         linked[block.node] += block.linked
-        mass[block.node] += len(block.text) * (merged["content"] if merged else 1)
+        mass[block.node] += len(block.text) * content
+    # Weighted by itself, importance is not dragged down by however much template a page has.
+    typical = sum(own * own / size for own, size in zip(mass, length) if size) / (sum(mass) + 1)
     link_lists = set()
     for at in range(len(nodes) - 1, 0, -1):
         if nodes[at].kind == BRANCH and linked[at] > MAX_LINKED * length[at]:
@@ -185,21 +189,26 @@ def _unimportant(
             mass[at] += own_share * max(merged["presentation"] * length[at] - mass[at], 0)
         for totals in (length, linked, mass):
             totals[nodes[at].parent] += totals[at]
-    least = MIN_IMPORTANCE * mass[0] / (length[0] or 1) - 1e-9
-    branches = (at for at, node in enumerate(nodes) if node.kind == BRANCH)
+    least = MIN_IMPORTANCE * typical - 1e-9
+    # A wrapper is diluted by the template in it, but must stay for the sake of the content.
+    wanted = ((node, mass[node] >= least * length[node]) for node, _, _ in blocks)
+    content = _branch_sums(nodes, wanted)
+    branches = (at for at, node in enumerate(nodes) if node.kind == BRANCH and not content[at])
     return link_lists | {at for at in branches if mass[at] < least * length[at]}
 
 
 def _article(nodes: Sequence[Node], blocks: Sequence[Block]) -> int:
     """The branch that is marked as the article, or else the narrowest with most of the text."""
-    length = _branch_sums(nodes, ((block.node, len(block.text) - block.linked) for block in blocks))
+    body = (block for block in blocks if nodes[block.node].kind != HEADLINE)
+    length = _branch_sums(nodes, ((node, len(text) - linked) for node, text, linked in body))
     marked = [at for at, node in enumerate(nodes) if node.kind in (ARTICLE, MAIN) and length[at]]
     chosen = max(marked, key=length.__getitem__, default=0)
-    titles = _branch_sums(nodes, ((at, nodes[at].kind == HEADLINE) for at, _, _ in blocks))
+    titles = _branch_sums(nodes, ((node, nodes[node].kind == HEADLINE) for node, _, _ in blocks))
+    share = _DOMINANT_WITH_HEADLINE if titles[chosen] else _DOMINANT
     parents = {node.parent for node in nodes}
     for at, node in enumerate(nodes):
         narrows = node.parent == chosen and nodes[chosen].kind != ARTICLE and at in parents
-        if narrows and length[at] >= _DOMINANT * length[chosen] and titles[at] == titles[chosen]:
+        if narrows and length[at] > share * length[chosen] and titles[at] == titles[chosen]:
             chosen = at
     return chosen
 
