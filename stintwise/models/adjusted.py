@@ -91,17 +91,10 @@ def player_ratings(matchups: DataFrame, penalty: float = PLAYER_PENALTY) -> Data
     observations = matchups.select(
         weight.alias("weight"),
         ((F.col("points_a") - F.col("points_b")) / weight).alias("target"),
-        F.col("players_a").cast("array<string>").alias("plus"),
-        F.col("players_b").cast("array<string>").alias("minus"),
-    )
-    fitted = fit_ridge(observations, penalty)
-    # Adding a constant to all ratings changes no prediction, so the best ratings average zero.
-    # Only the penalty tells the solver so, and with much data it stops before it has listened.
-    drift = fitted.agg(F.avg("coefficient")).scalar()
-    return fitted.select(
-        F.col("feature").cast("long").alias("player_id"),
-        (F.col("coefficient") - drift).alias("rating"),
+        F.col("players_a").alias("plus"),
+        F.col("players_b").alias("minus"),
     )
+    return fit_ridge(observations, penalty).toDF("player_id", "rating")
 
 
 def adjusted_plus_minus(matchups: DataFrame, penalty: float = PLAYER_PENALTY) -> DataFrame:

@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stintwise.defaults import CURRENT_SEASON
 from stintwise.models import adjusted, recommend, styles, uncertainty, wins
@@ -57,11 +58,19 @@ def recommend_lineups(
     team_id: int | None = None,
     opponent_id: int | None = None,
 ) -> DataFrame:
-    """The three best fives of a team's roster against an opponent; by default, for all fixtures."""
+    """A team's best five against an opponent, in each of its three best mixes of positions.
+
+    Given both teams, it answers for them whether they are due to meet or not. Otherwise it covers
+    the season's scheduled fixtures.
+    """
     league = League.from_folder(spark, feed_dir)
-    fixtures = recommend.scheduled_fixtures(league.feeds["schedule_feed"], season)
-    chosen = where_equal(fixtures, team_id=team_id, opponent_id=opponent_id)
-    return recommend.recommend_lineups(chosen, league, season)
+    if team_id is None or opponent_id is None:
+        scheduled = recommend.scheduled_fixtures(league, season)
+        fixtures = where_equal(scheduled, team_id=team_id, opponent_id=opponent_id)
+    else:
+        pair = (F.lit(team).cast("long") for team in (team_id, opponent_id))
+        fixtures = spark.range(1, numPartitions=1).select(*pair).toDF(*recommend.FIXTURE)
+    return recommend.recommend_lineups(fixtures, league, season)
 
 
 def _forecast(league: League, season: str) -> wins.Forecast:

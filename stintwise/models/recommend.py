@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stintwise import rules
 from stintwise.functions.aggregates import sums
-from stintwise.functions.ids import joined_ids, slots_of
+from stintwise.functions.ids import game_number, joined_ids, slots_of
 from stintwise.functions.ratios import ratio
 from stintwise.models.adjusted import both_sides, games_worth, player_ratings
 from stintwise.operators.filters import where_equal
@@ -47,11 +47,12 @@ def recommend_lineups(
 ) -> DataFrame:
     """For each ``team_id`` and ``opponent_id``, the best five in each of its best ``count`` shapes.
 
-    Players come from the season's roster and are rated on all the league's games.
+    Players come from the season's roster and are rated on all games but those of later seasons.
     ``expected_margin`` is in points per 48 minutes, against the mix of lineups that the opponent
     has used that season. ``minutes_together`` is 0 for a five that has never played.
     """
-    matchups = checkpointed(league.matchups)
+    later_games = league.schedule.where(F.col("season") > season)
+    matchups = checkpointed(league.matchups.join(later_games, "game_id", "left_anti"))
     sides = both_sides(matchups)
     ratings = checkpointed(player_ratings(matchups))
     roster = where_equal(league.feeds["roster_feed"], season=season)
@@ -85,29 +86,19 @@ def recommend_lineups(
     )
 
 
-def scheduled_fixtures(schedule_feed: DataFrame, season: str) -> DataFrame:
-    """The distinct teams and opponents, both ways, of the season's games with two listed teams."""
-    lower, higher = F.col("lower_id"), F.col("higher_id")
-    both_ways = F.array(
-        F.struct(lower.alias("team_id"), higher.alias("opponent_id")),
-        F.struct(higher.alias("team_id"), lower.alias("opponent_id")),
-    )
-    return (
-        schedule_feed.groupBy("game_id")
-        .agg(
-            F.max("season").alias("season"),
-            F.count_distinct("team_id").alias("teams"),
-            F.min("team_id").alias("lower_id"),
-            F.max("team_id").alias("higher_id"),
-        )
-        .where((F.col("season") == season) & (F.col("teams") == 2))
-        .select(F.inline(both_ways))
-        .distinct()
-    )
+def scheduled_fixtures(league: League, season: str) -> DataFrame:
+    """Each ``team_id`` with every ``opponent_id`` that shares a listed game of the season."""
+    listed = league.feeds["schedule_feed"].select(game_number(), "team_id").distinct()
+    teams = in_season(listed, league.schedule, season)
+    pairs = teams.join(teams.toDF("game_id", "opponent_id"), "game_id")
+    return pairs.where("team_id != opponent_id").select(*FIXTURE).distinct()
 
 
 def opponent_edges(sides: DataFrame, ratings: DataFrame) -> DataFrame:
     """Each player's ``edge`` against each opponent: a share of what the ratings do not explain."""
+    faced = sides.groupBy("lineup_hash", "players", "opponent_id", "opponent_lineup").agg(
+        *sums("margin", "length_tenths")
+    )
     strengths = (
         _per_member(sides.select("lineup_hash", "players").distinct())
         .join(ratings, "player_id")
@@ -117,7 +108,7 @@ def opponent_edges(sides: DataFrame, ratings: DataFrame) -> DataFrame:
     expected = games_worth(F.col("length_tenths")) * F.expr("strength - opposing_strength")
     games = games_worth(F.sum("length_tenths")) + EDGE_PRIOR_GAMES
     by_lineup = (
-        sides.join(strengths, "lineup_hash")
+        faced.join(strengths, "lineup_hash")
         .join(strengths.toDF("opponent_lineup", "opposing_strength"), "opponent_lineup")
         .groupBy("players", "opponent_id")
         .agg(F.sum(F.col("margin") - expected).alias("surprise"), *sums("length_tenths"))

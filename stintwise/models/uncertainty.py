@@ -12,8 +12,7 @@ from stintwise.plans.views import LINEUP_KEY
 
 LEVELS = (0.05, 0.95)
 
-# The distribution of a resampled sum is worked out exactly if it has at most this many values.
-MAX_EXACT_SUMS = 2**16
+# With this many, the level of an estimated percentile has a standard error of a third of a point.
 RESAMPLES = 4000
 SEED = 0
 
@@ -51,23 +50,15 @@ def lineup_margin_uncertainty(
 def mean_interval(values: Column, counts: Column) -> Column:
     """The bootstrap percentiles ``LEVELS`` of the mean, for ascending whole values with counts.
 
-    The sum of n draws follows the n-fold convolution of the histogram, which a Fourier transform
-    gives exactly. Where that would be too long, seeded multinomial draws stand in for it; their
-    cost does not depend on n.
+    A resample is one seeded multinomial draw from the histogram, so its cost does not depend on the
+    number of games, and equal histograms always get equal bounds.
     """
 
     # Defined here so that they travel with the task, and executors need not install this package.
     def interval(value: np.ndarray, count: np.ndarray) -> np.ndarray:
         draws = int(count.sum())
-        shares = count / draws
-        possible_sums = draws * int(value[-1] - value[0]) + 1
-        if possible_sums > MAX_EXACT_SUMS:
-            resampled = np.random.default_rng(SEED).multinomial(draws, shares, RESAMPLES)
-            return np.quantile(resampled @ value, LEVELS, method="inverted_cdf") / draws
-        size = 1 << possible_sums.bit_length()
-        spectrum = np.fft.rfft(np.bincount(value - value[0], shares), size)
-        cumulative = np.fft.irfft(spectrum**draws, size).cumsum()
-        return (np.searchsorted(cumulative, LEVELS) + draws * value[0]) / draws
+        resampled = np.random.default_rng(SEED).multinomial(draws, count / draws, RESAMPLES)
+        return np.quantile(resampled @ value, LEVELS, method="inverted_cdf") / draws
 
     @F.pandas_udf("array<double>")
     def intervals(value_lists: pd.Series, count_lists: pd.Series) -> pd.Series:

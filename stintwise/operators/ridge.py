@@ -1,104 +1,108 @@
 """Weighted ridge regression on named features that count for or against an outcome."""
 
-import pyarrow as pa
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
-from pyspark.ml.linalg import VectorUDT
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
+from stintwise.functions.aggregates import sums
 from stintwise.operators.stacking import stack
-from stintwise.sources.scratch import checkpointed
+from stintwise.sources.scratch import Workspace, checkpointed
 
-# Every executor gets a copy of the feature names and their coefficients.
-MAX_FEATURES = 2_000_000
-MAX_ITERATIONS = 2000
-TOLERANCE = 1e-7
+TOLERANCE = 1e-3
+MAX_ITERATIONS = 10_000
 
 
-def fit_ridge(observations: DataFrame, penalty: float) -> DataFrame:
-    """The ``coefficient`` of each ``feature``, in a linear model without an intercept.
+class _Step(NamedTuple):
+    """The solver's vectors, a row for each feature, and the inner products that steer it."""
 
-    An observation has a ``weight``, a ``target`` and two arrays of feature names. Its prediction
-    is the sum of the coefficients of ``plus`` less those of ``minus``. The coefficients minimise
-    the weighted squared error plus ``penalty`` times their sum of squares.
+    vectors: DataFrame
+    squared_residual: float
+    alignment: float
+    curvature: float
 
-    Observations are read twice, so checkpoint them if they are costly. They stay on the
-    executors; only coefficients and gradients travel.
-    """
-    spark = observations.sparkSession
-    encoder = CountVectorizer(inputCol="names", vocabSize=MAX_FEATURES + 1).fit(
-        observations.select(F.concat("plus", "minus").alias("names"))
-    )
-    features, coefficients = encoder.vocabulary, []
-    if len(features) > MAX_FEATURES:
-        raise ValueError(f"The model may have {MAX_FEATURES} features at most.")
-    if features:
-        rows = stack(_encoded(observations, encoder), _penalty_rows(spark, len(features), penalty))
-        coefficients = _least_squares(rows, len(features))
-    fitted = {
-        "feature": pa.array(features, pa.string()),
-        "coefficient": pa.array(coefficients, pa.float64()),
-    }
-    return spark.createDataFrame(pa.table(fitted))
-
-
-def _encoded(observations: DataFrame, encoder: CountVectorizerModel) -> DataFrame:
-    """Replace the feature names in ``plus`` and ``minus`` by their places in the vocabulary."""
-    for side in ("plus", "minus"):
-        bagged = encoder.transform(observations, {encoder.inputCol: side, encoder.outputCol: "bag"})
-        observations = bagged.withColumn(side, F.unwrap_udt("bag")["indices"]).drop("bag")
-    return observations
 
+def fit_ridge(observations: DataFrame, penalty: float, tolerance: float = TOLERANCE) -> DataFrame:
+    """The ``coefficient`` of each ``feature``, in a linear model without an intercept.
 
-def _penalty_rows(spark: SparkSession, feature_count: int, penalty: float) -> DataFrame:
-    """The penalty as observations that pull each coefficient to zero.
+    An observation has a ``weight``, a ``target`` and two arrays of features. Its prediction is the
+    sum of the coefficients of ``plus`` less those of ``minus``. The coefficients minimise the
+    weighted squared error plus ``penalty`` times their sum of squares.
 
-    This states it exactly, whereas ``regParam`` is rescaled by the spread of the data. Using both
-    signs keeps every feature from being constant, which would make the solver ignore it.
+    One pass reduces the observations to the normal equations, which have a row for each pair of
+    features that occur together. Conjugate gradients solve them, one join a step, with every vector
+    in a table. No eigenvalue is below the penalty, so once the residual is shorter than
+    ``penalty * tolerance``, every coefficient is provably within ``tolerance`` of the exact one.
     """
-    pulls = spark.range(feature_count, numPartitions=1).select(
-        F.lit(penalty / 2).alias("weight"),
-        F.lit(0.0).alias("target"),
-        F.array(F.col("id").cast("int")).alias("plus"),
-        F.array().cast("array<int>").alias("minus"),
+    with Workspace(observations.sparkSession) as workspace:
+        equations = workspace.keep(_normal_equations(observations))
+        start = equations.where("feature = other").select(
+            "feature",
+            (F.col("entry") + penalty).alias("diagonal"),
+            F.col("moment").alias("residual"),
+            *(F.lit(0.0).alias(name) for name in ("coefficient", "direction", "image")),
+        )
+        if start.isEmpty():
+            return start.select("feature", "coefficient").limit(0)
+        step, previous, length = _multiply(start, equations, penalty, workspace), None, 1.0
+        for _ in range(MAX_ITERATIONS):
+            if math.sqrt(step.squared_residual) <= penalty * tolerance:
+                return checkpointed(step.vectors.select("feature", "coefficient"))
+            carry = step.alignment / previous.alignment if previous else 0.0
+            length = step.alignment / (step.curvature - carry * step.alignment / length)
+            direction = F.col("residual") / F.col("diagonal") + carry * F.col("direction")
+            image = F.col("product") + carry * F.col("image")
+            moved = step.vectors.select(
+                "feature",
+                "diagonal",
+                (F.col("residual") - length * image).alias("residual"),
+                (F.col("coefficient") + length * direction).alias("coefficient"),
+                direction.alias("direction"),
+                image.alias("image"),
+            )
+            step, previous = _multiply(moved, equations, penalty, workspace), step
+    raise RuntimeError(f"The fit did not settle within {MAX_ITERATIONS} iterations.")
+
+
+def _normal_equations(observations: DataFrame) -> DataFrame:
+    """The matrix ``entry`` of each ``feature`` and ``other``. The diagonal has the right side."""
+    signed = F.expr(
+        "transform(plus, name -> struct(name, 1)) || transform(minus, name -> struct(name, -1))"
     )
-    return stack(pulls, pulls.toDF("weight", "target", "minus", "plus"))
-
-
-def _least_squares(rows: DataFrame, feature_count: int) -> list[float]:
-    training = rows.select("weight", "target", _signed_vector(feature_count).alias("features"))
-    regression = LinearRegression(
-        labelCol="target",
-        weightCol="weight",
-        fitIntercept=False,
-        solver="l-bfgs",
-        maxIter=MAX_ITERATIONS,
-        tol=TOLERANCE,
+    return (
+        observations.groupBy("plus", "minus")
+        .agg(*sums("weight"), F.sum(F.col("weight") * F.col("target")).alias("moment"))
+        .select("weight", "moment", signed.alias("terms"))
+        .select("*", F.inline("terms").alias("feature", "sign"))
+        .select("*", F.inline("terms").alias("other", "other_sign"))
+        .groupBy("feature", "other")
+        .agg(
+            F.expr("sum(sign * other_sign * weight)").alias("entry"),
+            F.expr("sum(sign * moment)").alias("moment"),
+        )
     )
-    model = regression.fit(checkpointed(training))
-    if model.summary.totalIterations >= MAX_ITERATIONS:
-        raise RuntimeError(f"The fit did not settle within {MAX_ITERATIONS} iterations.")
-    return model.coefficients.toArray().tolist()
 
 
-def _signed_vector(size: int) -> Column:
-    """A sparse vector with 1 at ``plus`` and -1 at ``minus``. A place in both cancels out.
-
-    Going through JSON builds an ML vector without leaving the JVM.
-    """
-
-    def value_at(place: Column) -> Column:
-        plus, minus = (F.array_contains(side, place).cast("double") for side in ("plus", "minus"))
-        return plus - minus
-
-    places = F.sort_array(F.array_union("plus", "minus"))
-    sparse = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(size).alias("size"),
-        places.alias("indices"),
-        F.transform(places, value_at).alias("values"),
+def _multiply(
+    vectors: DataFrame, equations: DataFrame, penalty: float, workspace: Workspace
+) -> _Step:
+    """Add the matrix's ``product`` with the preconditioned residual, in a single Spark job."""
+    scaled = F.col("residual") / F.col("diagonal")
+    terms = equations.join(vectors.withColumnRenamed("feature", "other"), "other").select(
+        "feature", (F.col("entry") * scaled).alias("product")
+    )
+    inner_products = Observation()
+    multiplied = (
+        stack(vectors.withColumn("product", penalty * scaled), terms)
+        .groupBy("feature")
+        .agg(*sums(*vectors.columns[1:], "product"))
+        .observe(
+            inner_products,
+            F.sum(F.col("residual") ** 2).alias("squared_residual"),
+            F.sum(F.col("residual") * scaled).alias("alignment"),
+            F.sum(F.col("product") * scaled).alias("curvature"),
+        )
     )
-    as_json = F.to_json(F.struct(sparse.alias("vector")))
-    return F.from_json(as_json, StructType([StructField("vector", VectorUDT())]))["vector"]
+    stored = workspace.keep(multiplied)
+    return _Step(stored, **inner_products.get)

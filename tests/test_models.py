@@ -146,7 +146,7 @@ def resampled_mean_percentiles(margins, levels):
     return [totals[np.searchsorted(cumulative, level)] / len(margins) for level in levels]
 
 
-def test_margin_intervals_are_the_exact_bootstrap_percentiles(results, expected):
+def test_margin_intervals_are_close_to_the_exact_bootstrap_percentiles(results, expected):
     lineups = expected.sql(
         """SELECT lineup_hash, team_id, list(margin) AS margins
            FROM (SELECT lineup_hash, team_id, sum(plus_minus)::BIGINT AS margin
@@ -157,12 +157,13 @@ def test_margin_intervals_are_the_exact_bootstrap_percentiles(results, expected)
     result = rows_of(results["lineup_margin_uncertainty"].result())
     for row, lineup in zip(result, lineups, strict=True):
         margins = lineup["margins"]
-        bounds = resampled_mean_percentiles(margins, (0.05, 0.95))
+        bounds = resampled_mean_percentiles(margins, (0.035, 0.065, 0.935, 0.965))
         assert row[:3] == (lineup["lineup_hash"], lineup["team_id"], len(margins))
-        assert row[3:] == pytest.approx((np.mean(margins), *bounds))
+        assert row[3] == pytest.approx(np.mean(margins))
+        assert bounds[0] <= row[4] <= bounds[1] <= bounds[2] <= row[5] <= bounds[3]
 
 
-def test_margin_interval_resamples_where_the_exact_sum_is_too_wide(spark):
+def test_margin_interval_copes_with_wild_scores_and_countless_games(spark):
     wild = [-3, 0, 2, 5, 9, 10**9]
     histograms = [(1, wild, [1] * 6), (2, [-10, 10], [10**8, 10**8]), (3, [7], [10**8])]
     frame = spark.createDataFrame(histograms, "id int, margins array<long>, games array<long>")
@@ -238,6 +239,21 @@ def test_recommendations_cover_every_fixture_from_the_roster(results, expected):
     assert all(values == sorted(values, reverse=True) for values in margins.values())
 
 
+def test_any_opponent_gets_an_answer_that_ignores_later_seasons(spark, tmp_path):
+    rows = add_tied_game(FeedRows(), 1)
+    rows.schedule(2, "2023-24", teams=(HOME, AWAY, AWAY + 1))
+    for player in range(9, 16):
+        rows.add("roster_feed", team_id=HOME, season="2023-24", player_id=player)
+    rows.action(1, 9, 2880, HOME, "Made Shot", 50)
+    asked = {"feed_dir": rows.write(tmp_path), "season": "2023-24"}
+    stranger = queries.recommend_lineups(spark, **asked, team_id=HOME, opponent_id=7)
+    assert rows_of(stranger, "opponent_id", "lineup_hash", "expected_margin") == [
+        (7, "9-10-11-12-13", 0)
+    ]
+    listed = queries.recommend_lineups(spark, **asked)
+    assert rows_of(listed, "opponent_id") == [(AWAY,), (AWAY + 1,)]
+
+
 def test_team_without_a_roster_gets_no_recommendation(spark, tmp_path):
     feed_dir = add_tied_game(FeedRows(), 1).write(tmp_path)
     assert queries.recommend_lineups(spark, feed_dir).isEmpty()

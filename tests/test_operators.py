@@ -173,10 +173,15 @@ def test_ridge_matches_the_normal_equations(spark, rng):
     assert dict(fitted.collect()) == pytest.approx(dict(zip(names, exact, strict=True)), abs=1e-4)
 
 
-def test_ridge_refuses_more_features_than_it_may_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(ridge, "MAX_FEATURES", 2)
-    with pytest.raises(ValueError, match="features at most"):
-        ridge.fit_ridge(spark.createDataFrame([(["a", "b"], ["c"], 1.0, 1.0)], OBSERVATION), 1)
+def test_ridge_is_accurate_on_unconnected_groups_with_heavy_weights(spark, rng):
+    leagues = [[f"{league}{number}" for number in range(14)] for league in "ab"]
+    names, tens = [*leagues[0], *leagues[1]], [rng.sample(leagues[n % 2], 10) for n in range(400)]
+    rows = [(ten[:5], ten[5:], 1000 * rng.random(), rng.gauss(5, 30)) for ten in tens]
+    design = np.array([[(n in plus) - (n in minus) for n in names] for plus, minus, _, _ in rows])
+    weight, target = np.array([row[2:] for row in rows]).T
+    exact = np.linalg.solve(design.T * weight @ design + 20 * np.eye(28), design.T * weight @ target)
+    fitted = ridge.fit_ridge(spark.createDataFrame(rows, OBSERVATION), penalty=20)
+    assert dict(fitted.collect()) == pytest.approx(dict(zip(names, exact, strict=True)), abs=1e-3)
 
 
 def test_ridge_refuses_to_return_an_unsettled_fit(spark, monkeypatch):
