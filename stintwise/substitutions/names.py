@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stintwise.operators.stacking import stack
+from stintwise.operators.substrings import join_contained
 from stintwise.plans.actions import ACTION_KEY
 from stintwise.plans.rotations import TEAM_GAME
+from stintwise.sources.scratch import checkpointed
 
 # What separates the pieces of "SUB: <enters> FOR <leaves>".
 SEPARATOR_PATTERN = ": | FOR"
@@ -33,35 +36,34 @@ def resolve_substitutes(
     ``roster``: failing that, the lowest id on the season's roster whose name contains it.
     ``none``: neither, and the id is null. All matching is literal.
     """
-    name = F.col("next_name")
     first_actors = (
         actions.where(F.col("player_id").isNotNull() & (F.col("surname") != ""))
         .groupBy(*TEAM_GAME, F.col("surname").alias("next_name"))
         .agg(F.min_by("player_id", "action_id").alias("actor_id"))
     )
-    roster = roster_feed.groupBy(
-        F.col("team_id").alias("roster_team_id"), F.col("season").alias("roster_season"), "player"
-    ).agg(F.min("player_id").alias("roster_id"))
-    is_on_roster = [
-        F.col("team_id") == F.col("roster_team_id"),
-        F.col("season") == F.col("roster_season"),
-        F.col("actor_id").isNull() & (name != "") & F.col("player").contains(name),
-    ]
-    return (
-        substitutions.join(first_actors, [*TEAM_GAME, "next_name"], "left")
-        .join(schedule.select("game_id", "season"), "game_id", "left")
-        .join(roster, is_on_roster, "left")
-        .groupBy(*substitutions.columns, "actor_id")
-        .agg(F.min("roster_id").alias("roster_id"))
-        .select(
-            *substitutions.columns,
-            F.coalesce("actor_id", "roster_id").alias("next_id"),
-            F.when(F.col("actor_id").isNotNull(), "actions")
-            .when(F.col("roster_id").isNotNull(), "roster")
-            .otherwise("none")
-            .alias("resolved_by"),
+    named = checkpointed(
+        substitutions.join(first_actors, [*TEAM_GAME, "next_name"], "left").join(
+            schedule.select("game_id", "season"), "game_id", "left"
         )
     )
+    squad = ["team_id", "season"]
+    unknown = named.where(F.col("actor_id").isNull())
+    roster = roster_feed.groupBy(*squad, "player").agg(F.min("player_id").alias("roster_id"))
+    names = unknown.select(*squad, "next_name").distinct()
+    on_roster = (
+        join_contained(names, roster, squad, needle="next_name", haystack="player")
+        .groupBy(names.columns)
+        .agg(F.min("roster_id").alias("roster_id"))
+    )
+    known = named.where(F.col("actor_id").isNotNull())
+    return stack(known, unknown.join(on_roster, names.columns, "left")).select(
+        *substitutions.columns,
+        F.coalesce("actor_id", "roster_id").alias("next_id"),
+        F.when(F.col("actor_id").isNotNull(), "actions")
+        .when(F.col("roster_id").isNotNull(), "roster")
+        .otherwise("none")
+        .alias("resolved_by"),
+    )
 
 
 def substitution_name_sets(substitutions: DataFrame) -> DataFrame:

@@ -1,62 +1,94 @@
 """Replay the logged substitutions from the starters on, and measure how well that works."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
 from stintwise.functions.ids import joined_ids
 from stintwise.operators.ranges import join_ranges
+from stintwise.operators.stacking import stack
 from stintwise.plans.rotations import TEAM_GAME
-from stintwise.sources.schemas import BOOLEAN, LONG, schema_of
+from stintwise.sources.scratch import checkpointed
 
 # Blocks of 1,024 tenths of a second, about the length of a usual segment.
 _TIME_BLOCK_BITS = 10
 
+# A fold copies its results at each step, so it takes only this many steps. Two nested folds cover
+# a block of its square.
+FOLD_LENGTH = 256
+
 
-def replay_substitutions(resolved: DataFrame, starters: DataFrame) -> DataFrame:
+def replay_substitutions(
+    resolved: DataFrame, starters: DataFrame, fold_length: int = FOLD_LENGTH
+) -> DataFrame:
     """The lineup after each substitution of every team that has starters.
 
     A substitution is ``applied`` if its leaving player is on court and its entering player is
     known; otherwise the lineup stays. Nothing resets between periods.
 
-    Each step depends on the one before, which no window can express. Spark sorts the
-    substitutions, and they stream past in batches with one lineup as the only state.
+    Each step depends on the one before, so a team's substitutions are folded as an array. Those of
+    a huge game are cut into blocks, each of which begins with the lineup that the last one left.
     """
-
-    # Defined here so that it travels with the task, and executors need not install this package.
-    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        team_game, lineup = None, []
-        for batch in batches:
-            applied, lineups = [], []
-            inputs = batch.select(["game_id", "team_id", "starters", "prev_id", "next_id"])
-            for game, team, first_five, leaves, enters in zip(*inputs.to_pydict().values()):
-                if team_game != (game, team):
-                    team_game, lineup = (game, team), first_five
-                applies = leaves in lineup and enters is not None
-                if applies:
-                    lineup[lineup.index(leaves)] = enters
-                applied.append(applies)
-                lineups.append(lineup.copy())
-            yield batch.append_column("applied", pa.array(applied, pa.bool_())).append_column(
-                "lineup", pa.array(lineups, pa.list_(pa.int64()))
-            )
-
-    carried = ("game_id", "action_id", "team_id", "period", "tenths_into_game")
-    in_order = (
-        resolved.join(starters.where(F.size("starters") > 0), list(TEAM_GAME))
-        .select(*carried, "prev_id", "next_id", F.col("starters").cast(ArrayType(LONG)))
-        .repartition(*TEAM_GAME)
-        .sortWithinPartitions(*TEAM_GAME, "action_id")
+    carried = ("action_id", "period", "tenths_into_game")
+    place = F.row_number().over(Window.partitionBy(*TEAM_GAME).orderBy("action_id")) - 1
+    steps = F.sort_array(F.collect_list(F.struct(*carried, "prev_id", "next_id")))
+    blocks = checkpointed(
+        resolved.withColumn("block", F.floor(place / fold_length**2))
+        .groupBy(*TEAM_GAME, "block")
+        .agg(steps.alias("steps"))
     )
-    added = schema_of(applied=BOOLEAN, lineup=ArrayType(LONG))
-    return in_order.mapInArrow(replay, StructType([*in_order.schema, *added])).select(
-        *carried, "applied", joined_ids(F.col("lineup")).alias("lineup_after")
+    last_block = blocks.agg(F.max("block")).first()[0] or 0
+    lineups = starters.where(F.size("starters") > 0).withColumnRenamed("starters", "lineup")
+    played = []
+    for block in range(last_block + 1):
+        folded = blocks.where(F.col("block") == block).join(lineups, list(TEAM_GAME))
+        played.append(folded.withColumn("outcomes", _outcomes(fold_length)))
+        if block < last_block:
+            ending = F.element_at("outcomes", -1)["lineup"].alias("lineup")
+            lineups = checkpointed(played[-1].select(*TEAM_GAME, ending))
+    return (
+        stack(*played)
+        .select(*TEAM_GAME, F.inline(F.arrays_zip("steps", "outcomes")))
+        .select(
+            "game_id",
+            "steps.action_id",
+            "team_id",
+            "steps.period",
+            "steps.tenths_into_game",
+            "outcomes.applied",
+            joined_ids(F.col("outcomes.lineup")).alias("lineup_after"),
+        )
     )
 
 
+def _outcomes(fold_length: int) -> Column:
+    """For each of ``steps``, whether it was ``applied`` and the ``lineup`` after it."""
+
+    def outcome(applied: Column, lineup: Column) -> Column:
+        return F.array(F.struct(applied, lineup)).cast(
+            "array<struct<applied boolean, lineup array<long>>>"
+        )
+
+    def take_step(so_far: Column, step: Column) -> Column:
+        lineup = F.element_at(so_far, -1)["lineup"]
+        slot = F.array_position(lineup, step["prev_id"]).cast("int")
+        after = F.concat(
+            F.slice(lineup, 1, slot - 1),
+            F.array(step["next_id"]),
+            F.slice(lineup, slot + 1, F.size(lineup)),
+        )
+        applies = (slot > 0) & step["next_id"].isNotNull()
+        changed, skipped = outcome(F.lit(True), after), outcome(F.lit(False), lineup)
+        return F.concat(so_far, F.when(applies, changed).otherwise(skipped))
+
+    def take_steps(so_far: Column, first: Column) -> Column:
+        taken = F.aggregate(F.slice("steps", first, fold_length), F.slice(so_far, -1, 1), take_step)
+        return F.concat(so_far, F.slice(taken, 2, fold_length))
+
+    firsts = F.sequence(F.lit(1), F.size("steps"), F.lit(fold_length))
+    all_taken = F.aggregate(firsts, outcome(F.lit(False), F.col("lineup")), take_steps)
+    return F.slice(all_taken, 2, F.size("steps"))
+
+
 def replay_accuracy(replayed: DataFrame, segments: DataFrame) -> DataFrame:
     """Per team and period, how often the replayed lineup equals that of the rotation feed.
 
