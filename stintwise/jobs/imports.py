@@ -1,10 +1,10 @@
 """Import the stint CSV files of an older tracker."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stintwise.sources.schemas import FEED_SCHEMAS
+from stintwise.sources.schemas import FEED_SCHEMAS, INT, TEXT, schema_of
 from stintwise.sources.scratch import checkpointed
 from stintwise.sources.stint_csv import BAD, OK, STINT_CSV_SCHEMA, parse_stint_lines
 from stintwise.sources.store import Store
@@ -15,7 +15,11 @@ _LINE_SCHEMA = FEED_SCHEMAS["stint_csv_lines"]
 IMPORTED_STINTS = TableSpec(
     "imported_stints", StructType([*STINT_CSV_SCHEMA, *_LINE_SCHEMA]), key=("csv_line",)
 )
-QUARANTINED_LINES = TableSpec("quarantined_lines", _LINE_SCHEMA, key=("file_name", "line_id"))
+QUARANTINED_LINES = TableSpec(
+    "quarantined_lines",
+    StructType([*_LINE_SCHEMA, *schema_of(file_path=TEXT, text_digest=TEXT, occurrence=INT)]),
+    key=("file_path", "text_digest", "occurrence"),
+)
 
 
 def import_stint_lines(lines: DataFrame, store: Store) -> DataFrame:
@@ -25,5 +29,18 @@ def import_stint_lines(lines: DataFrame, store: Store) -> DataFrame:
     """
     parsed = checkpointed(parse_stint_lines(lines))
     store.table(IMPORTED_STINTS).insert_absent(parsed.where(F.col("status") == OK))
-    store.table(QUARANTINED_LINES).insert_absent(parsed.where(F.col("status") == BAD))
+    store.table(QUARANTINED_LINES).insert_absent(_keyed(parsed.where(F.col("status") == BAD)))
     return parsed.drop("file_name", "csv_line")
+
+
+def _keyed(lines: DataFrame) -> DataFrame:
+    """Give lines a key that every import agrees on, which line ids are not.
+
+    It is the file, the text, and how often the file has had that text so far.
+    """
+    identity = {
+        "file_path": F.col("file_path" if "file_path" in lines.columns else "file_name"),
+        "text_digest": F.coalesce(F.sha2("csv_line", 256), F.lit("null")),
+    }
+    occurrence = F.row_number().over(Window.partitionBy(*identity).orderBy("line_id"))
+    return lines.withColumns(identity).withColumn("occurrence", occurrence)

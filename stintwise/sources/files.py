@@ -4,17 +4,30 @@ In CSV an unquoted empty field is null and a quoted one is empty text. A malform
 the read instead of turning into nulls.
 """
 
+import re
 import uuid
+from collections.abc import Iterator
+from itertools import starmap
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyarrow import csv
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
+from stintwise.operators.stacking import stack
 from stintwise.sources import filesystem
-from stintwise.sources.schemas import TEXT
+from stintwise.sources.schemas import TEXT, no_rows
 from stintwise.sources.scratch import Workspace
 
 FILE_FORMATS = ("parquet", "json", "csv")
 
+# Values may hold line breaks, so a CSV file cannot be split and must fit one task.
+ROWS_PER_CSV_FILE = 250_000
+
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 _TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", "timeZone": "UTC"}
 _CSV_DIALECT = {
     "header": "true",
@@ -36,20 +49,72 @@ READ_OPTIONS = {
 
 def write_files(rows: DataFrame, folder: str, file_format: str) -> None:
     """Add the rows to a folder as new files."""
-    rows.write.save(folder, format=file_format, mode="append", **WRITE_OPTIONS[file_format])
+    size_limit = {"maxRecordsPerFile": ROWS_PER_CSV_FILE} if file_format == "csv" else {}
+    rows.write.save(folder, file_format, "append", **WRITE_OPTIONS[file_format], **size_limit)
 
 
 def read_files(spark: SparkSession, path: str, schema: StructType, file_format: str) -> DataFrame:
-    """Read a file or folder with a declared schema. Absent columns read as typed nulls."""
-    reader = spark.read.format(file_format).options(**READ_OPTIONS[file_format])
+    """Read a file or folder with a declared schema. Columns that a file lacks are typed nulls."""
+
+    def reader() -> DataFrameReader:
+        return spark.read.format(file_format).options(**READ_OPTIONS[file_format])
+
     if file_format != "csv":
-        return reader.schema(schema).load(path)
+        return reader().load(path, schema=schema)
+
+    def read_alike(first_line: str, files: list[str]) -> DataFrame:
+        # CSV fields bind by position, so the declared columns are laid out in the header's order.
+        declared = {field.name: field for field in schema}
+        header = csv.read_csv(pa.py_buffer(f"{first_line}\n".encode())).column_names
+        layout = StructType([declared.get(name, StructField(name, TEXT)) for name in header])
+        return reader().load(files, schema=layout, enforceSchema=False).to(schema.toNullable())
+
+    alike = starmap(read_alike, _files_by_header(spark, path).items())
+    return stack(no_rows(spark, schema.toNullable()), *alike)
+
+
+def stream_files(
+    spark: SparkSession, path: str, schema: StructType, file_format: str, per_batch: int | None
+) -> DataFrame:
+    """``read_files`` for files as they arrive, at most ``per_batch`` at a time."""
+    reader = spark.readStream.options(**({"maxFilesPerTrigger": per_batch} if per_batch else {}))
+    if file_format != "csv":
+        return reader.load(path, file_format, schema, **READ_OPTIONS[file_format])
+    columns = to_arrow_schema(schema)
+
+    # Spark's CSV stream has one layout for all files, so Arrow binds each by its own header.
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        dialect = csv.ParseOptions(newlines_in_values=True)
+        binding = csv.ConvertOptions(
+            column_types=columns,
+            include_columns=columns.names,
+            include_missing_columns=True,
+            null_values=[""],
+            strings_can_be_null=True,
+            quoted_strings_can_be_null=False,
+        )
+        for content in (content for batch in batches for content in batch["content"]):
+            yield from csv.open_csv(content.as_buffer(), None, dialect, binding)
+
+    files = reader.load(path, "binaryFile", _BINARY_FILE).where("length > 0")
+    return files.select("content").mapInArrow(parse, schema)
+
 
-    # CSV fields bind by position, so the declared columns are laid out in the header's order.
-    header = reader.load(path).columns or schema.names
-    declared = {field.name: field for field in schema}
-    layout = StructType([declared.get(name, StructField(name, TEXT)) for name in header])
-    return reader.load(path, schema=layout, enforceSchema=False).to(schema.toNullable())
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files that have any text, grouped by their first line. Only their starts are read."""
+    lines = spark.read.text(path).where("_metadata.file_block_start = 0 AND value != ''")
+    headers = (
+        lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
+        .groupBy("file_path")
+        .agg(F.min_by("value", "place").alias("header"))
+        .groupBy("header")
+        .agg(F.collect_list("file_path").alias("files"))
+    )
+    # Spark reads paths as glob patterns, so their special characters are escaped.
+    return {
+        header: [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in files]
+        for header, files in headers.collect()
+    }
 
 
 def export_csv(report: DataFrame, file_path: str, order: str) -> None:

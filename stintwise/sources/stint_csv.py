@@ -27,10 +27,11 @@ _LINE_PATTERN = ",".join(_FIELD_PATTERNS[field.dataType] for field in STINT_CSV_
 
 
 def read_stint_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The unparsed lines of stint files, as ``line_id``, ``file_name`` and ``csv_line``."""
+    """The unparsed lines of stint files, with ``line_id``, ``file_name`` and ``file_path``."""
     lines = spark.read.text(path).select(
         F.monotonically_increasing_id().alias("line_id"),
         F.col("_metadata.file_name"),
+        F.col("_metadata.file_path"),
         F.col("value").alias("csv_line"),
     )
     # The checkpoint pins the generated ids, which later steps join on.

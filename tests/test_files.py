@@ -33,6 +33,14 @@ def test_columns_bind_by_name_and_absent_ones_are_null(spark, tmp_path, file_for
     assert rows_of(read) == [(7, None, "Lee", None)]
 
 
+def test_each_csv_file_is_bound_by_its_own_header(spark, tmp_path):
+    (tmp_path / "a [1] 100%.csv").write_text("id,last_name\n1,Lee\n")
+    (tmp_path / "b.csv").write_text("first_name,is_active,id\nKai,true,2\n")
+    (tmp_path / "empty.csv").touch()
+    read = read_files(spark, str(tmp_path), FEED_SCHEMAS["player_list"], "csv")
+    assert rows_of(read) == [(1, None, "Lee", None), (2, "Kai", None, True)]
+
+
 @pytest.mark.parametrize("file_format", FILE_FORMATS)
 def test_feed_without_rows_can_be_landed(spark, empty, tmp_path, file_format):
     Feeds.from_folder(spark, empty.feed_dir).write("action_feed", str(tmp_path), file_format)
