@@ -1,6 +1,6 @@
 """The play-by-play: one conformed, timed row per action."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stintwise import rules
@@ -8,7 +8,6 @@ from stintwise.functions import clock
 from stintwise.functions.ids import game_number, is_team
 from stintwise.operators.filters import where_at_least, where_equal
 from stintwise.operators.latest import latest_numbers, latest_rows
-from stintwise.plans.games import in_season
 
 ACTION_KEY = ("game_id", "action_id")
 ACTION_COLUMNS = (
@@ -137,17 +136,15 @@ def busiest_team(actions: DataFrame) -> DataFrame:
 
 def slice_actions(
     actions: DataFrame,
-    schedule: DataFrame,
     *,
-    season: str | None = None,
-    game_id: int | None = None,
     period: int | None = None,
     from_period: int | None = None,
-    team_id: int | None = None,
+    team_id: int | Column | None = None,
     action_id: int | None = None,
 ) -> DataFrame:
-    """The actions that pass every filter that is given, judged by their latest version."""
-    chosen = where_equal(
-        actions, game_id=game_id, period=period, team_id=team_id, action_id=action_id
-    )
-    return in_season(where_at_least(chosen, period=from_period), schedule, season)
+    """The actions that pass every filter that is given, judged by their latest version.
+
+    Seasons and games are chosen when the ``League`` is made, before any action is read.
+    """
+    chosen = where_equal(actions, period=period, team_id=team_id, action_id=action_id)
+    return where_at_least(chosen, period=from_period)

@@ -5,8 +5,10 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stintwise.operators.filters import where_equal
 from stintwise.plans import actions, games, matchups, players, rotations, stints, views
 from stintwise.sources.feeds import Feeds
+from stintwise.sources.game_set import GameSet
 from stintwise.sources.store import Store
 
 
@@ -17,30 +19,50 @@ class League:
     optimises each question from the scans up.
     """
 
-    def __init__(self, feeds: Feeds):
+    def __init__(self, feeds: Feeds, *, season: str | None = None, game_id: int | None = None):
+        """A ``season`` or ``game_id`` narrows the raw feeds, so that scans skip the other games."""
+        if game_id is not None:
+            feeds = feeds.for_game(game_id)
+        if season is not None:
+            schedule = games.scheduled_games(feeds["schedule_feed"])
+            feeds = feeds.for_games(GameSet(where_equal(schedule, season=season)))
         self.feeds = feeds
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, file_format: str = "parquet") -> Self:
-        """The league whose feed files lie in a folder."""
-        return cls(Feeds.from_folder(spark, folder, file_format))
+    def from_folder(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        file_format: str = "parquet",
+        *,
+        season: str | None = None,
+        game_id: int | None = None,
+    ) -> Self:
+        """The league whose feed files lie in a folder, or one season or game of it."""
+        return cls(Feeds.from_folder(spark, folder, file_format), season=season, game_id=game_id)
 
     @classmethod
-    def from_store(cls, store: Store, feeds: Feeds | None = None) -> Self:
-        """The league as a store holds it now, which spares every report the stint build.
+    def from_store(
+        cls, store: Store, feeds: Feeds | None = None, season: str | None = None
+    ) -> Self:
+        """The league, or one season, as a store holds it now. That spares reports the stint build.
 
-        The store keeps no schedule, rosters or rotations; plans that read those need ``feeds``.
+        The store keeps no rosters or rotations, and the schedule only of its own games; plans that
+        read more need ``feeds``.
         """
         league = cls(feeds or Feeds.of())
+        if feeds is None:
+            league.schedule = store.game_schedule.read()
+        chosen = None if season is None else GameSet(where_equal(league.schedule, season=season))
         league.teams = store.teams.read()
         league.players = store.players.read()
-        league.games = store.games.read()
-        league.actions = actions.with_derived_columns(store.play_by_play.read())
+        league.games = store.games.read(chosen)
+        league.actions = actions.with_derived_columns(store.play_by_play.read(chosen))
         league.action_facts = league.actions
         # A stopped load may have written a game's stints but not its actions.
         league.stints = (
-            store.lineup_stints.read()
-            .join(store.loaded_games(), "game_id", "left_semi")
+            store.lineup_stints.read(chosen)
+            .join(games.games_in(league.actions), "game_id", "left_semi")
             .select(*stints.STINT_COLUMNS)
         )
         # Stored stints may be newer than the stored actions, which rules out the shortcut.

@@ -5,32 +5,17 @@ from pyspark.sql import functions as F
 
 from stintwise.functions.aggregates import sums
 from stintwise.functions.ratios import exact_difference, minutes, rating
-from stintwise.operators.filters import where_at_least, where_equal
-from stintwise.plans.games import in_season
-from stintwise.plans.views import LINEUP_KEY, lineup_aggregated_stats
+from stintwise.operators.filters import where_at_least
+from stintwise.plans.views import LINEUP_KEY
 from stintwise.reports.labels import with_team_names
 from stintwise.sources.scratch import checkpointed
 
 LEAGUE_AVERAGE_RATING = 110
 
 
-def efficiency_vs_usage(
-    game_totals: DataFrame,
-    schedule: DataFrame,
-    *,
-    season: str | None = None,
-    team_id: int | None = None,
-    min_minutes: float | None = None,
-    min_games: int | None = None,
-) -> DataFrame:
-    """Games, minutes and net rating per lineup.
-
-    The season and team act before the totals are taken, the minimums after.
-    """
-    chosen = in_season(where_equal(game_totals, team_id=team_id), schedule, season)
-    return where_at_least(
-        lineup_aggregated_stats(chosen), total_minutes=min_minutes, games_played=min_games
-    ).select(*LINEUP_KEY, "games_played", "total_minutes", "avg_net_rating")
+def efficiency_vs_usage(lineup_stats: DataFrame) -> DataFrame:
+    """Games, minutes and net rating per lineup."""
+    return lineup_stats.select(*LINEUP_KEY, "games_played", "total_minutes", "avg_net_rating")
 
 
 def rating_quadrants(

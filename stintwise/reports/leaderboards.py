@@ -10,13 +10,16 @@ from stintwise.plans.views import LINEUP_KEY
 from stintwise.reports.labels import NAME_COLUMNS, with_player_names, with_team_names
 
 PLAYER_KEY = ("player_id", "team_id")
+BEST_LINEUP_MINUTES = 20
 
 
 def _highest(measure: str, key: tuple[str, ...]) -> list[Column]:
     return [F.desc_nulls_last(measure), *map(F.asc, key)]
 
 
-def best_lineups(lineup_stats: DataFrame, min_minutes: float = 20, count: int = 10) -> DataFrame:
+def best_lineups(
+    lineup_stats: DataFrame, min_minutes: float = BEST_LINEUP_MINUTES, count: int = 10
+) -> DataFrame:
     """The lineups with the best net rating among those with enough minutes."""
     qualified = where_at_least(lineup_stats, total_minutes=min_minutes)
     return top_ranked(qualified, _highest("avg_net_rating", LINEUP_KEY), count).select(

@@ -1,5 +1,7 @@
 """The reports as ready-made queries over a folder of feeds."""
 
+from typing import Unpack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stintwise.defaults import CURRENT_SEASON, QUALIFYING_MINUTES, RANKED_PLAYER_MINUTES
@@ -16,28 +18,36 @@ from stintwise.reports import (
     situations,
     splits,
 )
+from stintwise.reports.slicers import Slicers, sliced_lineups
 
 
-def best_lineups(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """The ten lineups with the best net rating among those with at least 20 minutes."""
-    return leaderboards.best_lineups(League.from_folder(spark, feed_dir).lineup_stats)
+def best_lineups(spark: SparkSession, feed_dir: str, **slicers: Unpack[Slicers]) -> DataFrame:
+    """The ten lineups with the best net rating, by default among those with 20 minutes or more."""
+    min_minutes = slicers.pop("min_minutes", leaderboards.BEST_LINEUP_MINUTES)
+    lineups = sliced_lineups(League.from_folder(spark, feed_dir), **slicers)
+    return leaderboards.best_lineups(lineups, min_minutes)
 
 
-def best_lineups_by_team(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Each team's ten best lineups with at least 10 minutes, with names and league-wide rank."""
+def best_lineups_by_team(
+    spark: SparkSession, feed_dir: str, **slicers: Unpack[Slicers]
+) -> DataFrame:
+    """Each team's ten best lineups, by default with 10 minutes or more, with names and ranks."""
     league = League.from_folder(spark, feed_dir)
-    return leaderboards.best_lineups_by_team(league.lineup_stats, league.players)
+    min_minutes = slicers.pop("min_minutes", QUALIFYING_MINUTES)
+    lineups = sliced_lineups(league, **slicers)
+    return leaderboards.best_lineups_by_team(lineups, league.players, min_minutes)
 
 
-def most_used_lineups(spark: SparkSession, feed_dir: str) -> DataFrame:
+def most_used_lineups(spark: SparkSession, feed_dir: str, **slicers: Unpack[Slicers]) -> DataFrame:
     """The ten lineups that played the most minutes, with their ratings."""
-    return leaderboards.most_used_lineups(League.from_folder(spark, feed_dir).lineup_stats)
+    lineups = sliced_lineups(League.from_folder(spark, feed_dir), **slicers)
+    return leaderboards.most_used_lineups(lineups)
 
 
-def top_plus_minus(spark: SparkSession, feed_dir: str) -> DataFrame:
+def top_plus_minus(spark: SparkSession, feed_dir: str, **slicers: Unpack[Slicers]) -> DataFrame:
     """The 15 lineups with the highest total plus-minus, with their team's name."""
     league = League.from_folder(spark, feed_dir)
-    return leaderboards.top_plus_minus(league.lineup_stats, league.teams)
+    return leaderboards.top_plus_minus(sliced_lineups(league, **slicers), league.teams)
 
 
 def player_rankings(
@@ -83,24 +93,12 @@ def summary_cards(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def efficiency_vs_usage(
-    spark: SparkSession,
-    feed_dir: str,
-    *,
-    season: str | None = CURRENT_SEASON,
-    team_id: int | None = None,
-    min_minutes: float | None = QUALIFYING_MINUTES,
-    min_games: int | None = None,
+    spark: SparkSession, feed_dir: str, **slicers: Unpack[Slicers]
 ) -> DataFrame:
-    """Games, minutes and net rating per lineup, under the dashboard's filters."""
-    league = League.from_folder(spark, feed_dir)
-    return efficiency.efficiency_vs_usage(
-        league.game_totals,
-        league.schedule,
-        season=season,
-        team_id=team_id,
-        min_minutes=min_minutes,
-        min_games=min_games,
-    )
+    """Games, minutes and net rating per lineup; by default this season's, from 10 minutes on."""
+    slicers = {"season": CURRENT_SEASON, "min_minutes": QUALIFYING_MINUTES, **slicers}
+    lineups = sliced_lineups(League.from_folder(spark, feed_dir), **slicers)
+    return efficiency.efficiency_vs_usage(lineups)
 
 
 def rating_quadrants(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -9,9 +9,11 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stintwise import rules
+from stintwise.sources import filesystem
 from stintwise.sources.files import read_files, write_files
 from stintwise.sources.game_set import GameSet
-from stintwise.sources.schemas import FEED_SCHEMAS
+from stintwise.sources.schemas import FEED_SCHEMAS, no_rows
 
 
 def feed_path(folder: str, name: str, file_format: str) -> str:
@@ -34,6 +36,17 @@ class Feeds:
             )
         )
 
+    @classmethod
+    def arrived_in(cls, spark: SparkSession, folder: str, file_format: str = "parquet") -> Feeds:
+        """Like ``from_folder``, but a feed that is not there yet is empty."""
+        present = cls.from_folder(spark, folder, file_format)
+
+        def open_feed(name: str) -> DataFrame:
+            is_there = filesystem.find(spark, feed_path(folder, name, file_format))
+            return present[name] if is_there else no_rows(spark, FEED_SCHEMAS[name])
+
+        return cls(open_feed)
+
     @classmethod
     def of(cls, **feeds: DataFrame) -> Feeds:
         """Feeds that are DataFrames already, such as catalog tables."""
@@ -54,6 +67,11 @@ class Feeds:
         """The deliveries from an instant on."""
         return self._narrow("fetched_at", lambda rows: rows.where(F.col("fetched_at") >= instant))
 
+    def for_game(self, game_id: int) -> Feeds:
+        """The rows of one game."""
+        is_wanted = F.col("game_id") == str(game_id).zfill(rules.GAME_ID_DIGITS)
+        return self._narrow("game_id", lambda rows: rows.where(is_wanted))
+
     def for_games(self, games: GameSet) -> Feeds:
         """The rows of some games."""
         return self._narrow("game_id", games.restrict)

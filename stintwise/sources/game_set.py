@@ -1,65 +1,65 @@
 """A set of games that narrows feeds and tables to their rows."""
 
-from functools import cached_property, reduce
-from operator import or_
+from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stintwise import rules
 from stintwise.functions.ids import game_number
+from stintwise.operators.running import with_preceding
 from stintwise.sources.schemas import TEXT
 
-MAX_LISTED_GAMES = 100
-MAX_SPANS = 12
+# How many ranges of ids make up the filter for the scan. The rows returned never depend on it.
+SCAN_RANGES = 32
 
-# The last five digits of an id count the games of one season and season type.
-IDS_PER_SERIES = 100_000
+_ABOVE_ALL_IDS = 2**62
 
 
 class GameSet:
     """The distinct games of some rows.
 
-    They become a filter that reaches the scan, so that Parquet skips the files and pages of other
-    games. A few games, as in a daily load, are listed in it. Any larger number stays distributed:
-    the filter then has only their spans of ids, and a semi join does the rest.
+    The ids stay distributed, and a semi join picks their rows. Before that, a filter that reaches
+    the scan leaves out the widest gaps between them, so that Parquet skips most other games.
     """
 
     def __init__(self, rows: DataFrame):
         self.ids = rows.select(game_number()).distinct()
 
     def __bool__(self) -> bool:
-        return self._listed != []
+        return bool(self._ranges)
 
     def restrict(self, rows: DataFrame) -> DataFrame:
         """The rows of these games, whether their ``game_id`` is a number or padded text."""
-        candidates = self.prefilter(rows)
-        if self._listed is not None:
-            return candidates
         is_wanted = F.col("game_id").cast("long") == F.col("wanted_id")
-        return candidates.join(self.ids.toDF("wanted_id"), is_wanted, "left_semi")
+        return self.prefilter(rows).join(self.ids.toDF("wanted_id"), is_wanted, "left_semi")
 
     def prefilter(self, rows: DataFrame) -> DataFrame:
         """The filter alone: all rows of these games, and perhaps some of others."""
         game_id, is_padded = F.col("game_id"), rows.schema["game_id"].dataType == TEXT
 
-        def as_stored(number: int) -> int | str:
-            return str(number).zfill(rules.GAME_ID_DIGITS) if is_padded else number
+        def within(*bounds: int) -> Column:
+            low, high = (str(n).zfill(rules.GAME_ID_DIGITS) if is_padded else n for n in bounds)
+            return game_id == low if low == high else game_id.between(low, high)
 
-        if self._listed is not None:
-            return rows.where(game_id.isin([as_stored(number) for number in self._listed]))
-        spans = (game_id.between(as_stored(low), as_stored(high)) for low, high in self._spans)
-        return rows.where(reduce(or_, spans))
+        return rows.where(_any_of([within(*bounds) for bounds in self._ranges]))
 
     @cached_property
-    def _listed(self) -> list[int] | None:
-        head = self.ids.take(MAX_LISTED_GAMES + 1)
-        return [row.game_id for row in head] if len(head) <= MAX_LISTED_GAMES else None
-
-    @cached_property
-    def _spans(self) -> list[tuple[int, int]]:
-        """The lowest and highest id of each series, or of all games if there are many series."""
-        bounds = (F.min("game_id"), F.max("game_id"))
-        series = self.ids.groupBy(F.expr(f"game_id div {IDS_PER_SERIES}")).agg(*bounds)
-        head = [(low, high) for _, low, high in series.take(MAX_SPANS + 1)]
-        return head if len(head) <= MAX_SPANS else [tuple(self.ids.agg(*bounds).first())]
+    def _ranges(self) -> list[tuple[int, int]]:
+        """The first and last id of each stretch between the widest gaps."""
+        end = self.ids.sparkSession.range(_ABOVE_ALL_IDS, _ABOVE_ALL_IDS + 1, numPartitions=1)
+        ids = self.ids.union(end).withColumn("all", F.col("game_id").isNotNull())
+        gaps = with_preceding(ids, "previous", F.max, F.col("game_id"), key="all", order="game_id")
+        width = F.coalesce(F.col("game_id") - F.col("previous"), F.lit(_ABOVE_ALL_IDS))
+        widest = gaps.where(width > 1).orderBy(width.desc(), "game_id").take(SCAN_RANGES + 1)
+        widest.sort(key=lambda gap: gap.game_id)
+        return [(gap.game_id, following.previous) for gap, following in zip(widest, widest[1:])]
+
+
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """Their disjunction as a balanced tree, which Parquet handles far better than a chain."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    half = len(conditions) // 2
+    return _any_of(conditions[:half]) | _any_of(conditions[half:])

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from stintwise.catalog import QUERIES
 from stintwise.operators.ranges import LANES, UNBOUNDED, join_ranges
 from stintwise.operators.running import with_preceding
 from stintwise.operators.salting import salted_join
@@ -33,7 +34,7 @@ def hot_key(spark):
 @pytest.fixture
 def plan_of(spark, capsys):
     def explained(frame):
-        with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        with session_settings(spark, {"spark.sql.maxMetadataStringLength": "9000"}):
             frame.explain()
         return capsys.readouterr().out
 
@@ -61,7 +62,7 @@ def test_repeated_deliveries_are_reduced_before_the_first_shuffle(league, plan_o
 def test_few_games_are_filtered_in_the_scan(league, plan_of):
     games = GameSet(league.schedule.orderBy("game_id").limit(3))
     plan = plan_of(League(league.feeds.for_games(games)).stints)
-    assert len(re.findall(r"PushedFilters: \[[^\]]*In\(game_id", plan)) == 2
+    assert len(re.findall(r"PushedFilters: \[[^\]]*Equal\w*\(game_id", plan)) == 2
 
 
 def test_many_games_still_give_the_scan_their_span(spark, league, plan_of):
@@ -70,6 +71,30 @@ def test_many_games_still_give_the_scan_their_span(spark, league, plan_of):
     assert "GreaterThanOrEqual(game_id,0022400001), LessThanOrEqual(game_id,0022401000)" in plan
 
 
+def test_games_of_many_series_each_get_their_own_range(spark, league, plan_of):
+    games = GameSet(spark.range(300).selectExpr("id % 20 * 100000 + id div 20 AS game_id"))
+    pushed = plan_of(games.prefilter(league.feeds["action_feed"])).partition("PushedFilters")[2]
+    assert len(re.findall(r"LessThanOrEqual\(game_id,\d+00014\)", pushed)) == 20
+
+
+def test_one_game_is_picked_in_the_scan(spark, sample, plan_of):
+    plan = plan_of(QUERIES["slice_actions"](spark, sample.feed_dir, game_id=22_400_001))
+    assert "EqualTo(game_id,0022400001)" in plan
+
+
+@pytest.mark.parametrize("name", ["slice_actions", "efficiency_vs_usage", "best_lineups"])
+def test_a_season_is_picked_in_every_scan_of_a_large_feed(spark, sample, plan_of, name):
+    plan = plan_of(QUERIES[name](spark, sample.feed_dir, season="2023-24"))
+    scans = re.findall(r"(?:action|rotation)_feed.parquet.*PushedFilters: (.*)", plan)
+    assert scans
+    assert all("GreaterThanOrEqual(game_id" in filters for filters in scans)
+
+
+def test_replay_stays_in_the_jvm(spark, sample, plan_of):
+    plan = plan_of(QUERIES["replay_substitutions"](spark, sample.feed_dir))
+    assert not re.search("Python|Arrow|Pandas", plan)
+
+
 def test_range_join_spreads_one_key_over_the_tasks(spark, hot_key):
     everything = spark.createDataFrame([(0, 0, UNBOUNDED)], "key long, low long, high long")
     joined = join_ranges(everything, hot_key, ["key"], first="low", last="high", point="at")

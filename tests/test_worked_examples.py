@@ -5,7 +5,7 @@ import pytest
 from stintwise.audits.lineups import shared_lineups_by_game
 from stintwise.plans import actions, matchups, stints
 from stintwise.plans.league import League
-from stintwise.reports import efficiency, labels, leaderboards, situations
+from stintwise.reports import efficiency, labels, leaderboards, situations, slicers
 from stintwise.substitutions import names, replay, starters
 from tests.compare import rows_of
 from tests.leagues import AWAY, HOME, LATE, FeedRows, add_tied_game
@@ -124,12 +124,12 @@ def test_optional_filters_narrow_slices_and_reports(spark, game):
         game.add("profile_feed", person_id=player, player_position=position)
     league = League(game.feeds(spark))
 
-    def sliced(**filters):
-        chosen = actions.slice_actions(league.actions, league.schedule, **filters)
-        return rows_of(chosen, "game_id", "action_id")
+    def sliced(season=None, game_id=None, **filters):
+        narrowed = League(league.feeds, season=season, game_id=game_id)
+        return rows_of(actions.slice_actions(narrowed.actions, **filters), "game_id", "action_id")
 
     def lineups(**filters):
-        chosen = efficiency.efficiency_vs_usage(league.game_totals, league.schedule, **filters)
+        chosen = efficiency.efficiency_vs_usage(slicers.sliced_lineups(league, **filters))
         return rows_of(chosen, "lineup_hash", "games_played")
 
     assert len(sliced()) == 16
@@ -173,6 +173,25 @@ def test_substitutes_are_resolved_within_their_team_and_replayed_in_order(spark)
     ]
 
 
+@pytest.mark.parametrize(("count", "fold_length"), [(30, 3), (70_000, replay.FOLD_LENGTH)])
+def test_replay_carries_the_lineup_through_a_game_of_several_blocks(spark, count, fold_length):
+    def drawn(salt):
+        return f"nullif(pmod(xxhash64(id, {salt}), 9), 8)"
+
+    resolved = spark.range(count).selectExpr(
+        *("1L AS game_id", "2L AS team_id", "id AS action_id", "1 AS period"),
+        *("id AS tenths_into_game", f"{drawn(1)} AS prev_id", f"{drawn(2)} AS next_id"),
+    )
+    lineup, expected = [0, 1, 2, 3, 4], []
+    first = spark.createDataFrame([(1, 2, lineup)], ["game_id", "team_id", "starters"])
+    for action_id, leaves, enters in rows_of(resolved, "action_id", "prev_id", "next_id"):
+        if applies := leaves in lineup and enters is not None:
+            lineup[lineup.index(leaves)] = enters
+        expected.append((action_id, applies, "-".join(map(str, sorted(lineup)))))
+    replayed = replay.replay_substitutions(resolved, first, fold_length)
+    assert rows_of(replayed, "action_id", "applied", "lineup_after") == expected
+
+
 def test_period_starters_are_topped_up_by_one_player_at_most(spark):
     rows = FeedRows()
     rows.action(1, 1, 10, HOME, "Foul", person_id=9)
