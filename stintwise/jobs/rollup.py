@@ -1,39 +1,61 @@
-"""Keep stored totals current by recomputing only what some games touch."""
+"""Keep stored totals current at the cost of only what some games touch."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stintwise.sources.game_set import GameSet
+from stintwise.functions.aggregates import sums
+from stintwise.operators.stacking import stack
+from stintwise.sources.buckets import BucketSpec
+from stintwise.sources.scratch import checkpointed
 from stintwise.sources.store import Store
-from stintwise.sources.table import TableSpec
 
 
 @dataclass(frozen=True)
 class Rollup:
-    """A table of ``totals``, the per-game ``parts`` behind it, and how the parts add up."""
+    """A table of ``totals`` and the per-game ``parts`` behind it.
 
-    parts: TableSpec
-    totals: TableSpec
-    add_up: Callable[[DataFrame], DataFrame]
+    A total counts the ``games`` among its parts and sums their ``additive`` columns. ``derive``
+    adds whatever else the table of totals shows.
+    """
+
+    parts: BucketSpec
+    totals: BucketSpec
+    additive: tuple[str, ...]
+    derive: Callable[[DataFrame], DataFrame] = lambda totals: totals
 
     def rebuild(self, store: Store, all_parts: DataFrame) -> None:
-        """Replace both tables."""
+        """Replace all parts, and with them the totals."""
         parts = store.table(self.parts)
-        parts.overwrite(all_parts)
-        store.table(self.totals).overwrite(self.add_up(parts.read()))
+        parts.rewrite(parts.buckets_after(0), all_parts)
+        self._catch_up(store)
+
+    def refresh(self, store: Store, game_ids: DataFrame, fresh_parts: DataFrame) -> None:
+        """Replace the parts of some games, and insert, update or delete the totals they bear on."""
+        store.table(self.parts).replace(game_ids, fresh_parts)
+        self._catch_up(store)
 
-    def refresh(self, store: Store, games: GameSet, fresh_parts: DataFrame) -> None:
-        """Replace the parts of some games, then insert, update or delete the totals they bear on.
+    def _catch_up(self, store: Store) -> None:
+        """Add to the totals what has changed in the parts since the version that they reflect.
 
-        Totals are added up anew instead of being adjusted, so a repeated refresh counts no game
-        twice. The replaced parts tell which totals a game no longer bears on, even if an earlier
-        attempt stopped between the two writes.
+        Totals are written under the version of their parts. So a repeated refresh finds no change,
+        and one that stopped between its two writes is made up for by the next.
         """
-        parts, key = store.table(self.parts), list(self.totals.key)
-        parts.replace(games.ids, fresh_parts)
-        touched = parts.history(games).select(key).distinct()
-        store.table(self.totals).replace(
-            touched, self.add_up(parts.read().join(touched, key, "left_semi"))
+        parts, totals = store.table(self.parts), store.table(self.totals)
+        key, amounts = self.totals.key, ("games", *self.additive)
+        changed = parts.buckets_after(totals.version)
+        now, before = (
+            parts.read(changed, version).withColumn("games", F.lit(1))
+            for version in (None, totals.version)
+        )
+        change = checkpointed(
+            stack(now, before.withColumns({name: -F.col(name) for name in amounts}))
+            .groupBy(*key)
+            .agg(*sums(*amounts))
+            .where(" OR ".join(f"{name} != 0" for name in amounts))
         )
+        touched = totals.buckets_of(change)
+        summed = stack(totals.read(touched), change).groupBy(*key).agg(*sums(*amounts))
+        totals.rewrite(touched, self.derive(summed.where("games > 0")), parts.version)

@@ -1,23 +1,26 @@
 """A stored copy of the lineup view, for dashboards, that is refreshed game by game."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from stintwise.functions.ids import lineup_key
 from stintwise.jobs.rollup import Rollup
 from stintwise.operators.stacking import stack
 from stintwise.plans.games import games_in
 from stintwise.plans.league import League
-from stintwise.plans.views import ADDITIVE_COLUMNS, LINEUP_KEY, lineup_aggregated_stats
+from stintwise.plans.views import ADDITIVE_COLUMNS, LINEUP_KEY, lineup_figures
+from stintwise.sources.buckets import BY_GAME, BucketSpec
 from stintwise.sources.feeds import Feeds
 from stintwise.sources.game_set import GameSet
 from stintwise.sources.schemas import DOUBLE, LONG, TEXT, schema_of
 from stintwise.sources.scratch import Workspace
 from stintwise.sources.store import SLOT_FIELDS, Store
-from stintwise.sources.table import TableSpec
 
-LINEUP_GAME_TOTALS = TableSpec(
+LINEUP_GAME_TOTALS = BucketSpec(
     "lineup_game_totals",
     schema_of(
         game_id=LONG,
@@ -28,9 +31,9 @@ LINEUP_GAME_TOTALS = TableSpec(
         **dict.fromkeys(ADDITIVE_COLUMNS, LONG),
     ),
     key=("game_id", "team_id", "lineup_hash"),
-    replaced_by=("game_id",),
+    bucket=BY_GAME,
 )
-LINEUP_TOTALS = TableSpec(
+LINEUP_TOTALS = BucketSpec(
     "lineup_totals",
     schema_of(
         lineup_hash=TEXT,
@@ -52,9 +55,17 @@ LINEUP_TOTALS = TableSpec(
         overall_points_per_minute=DOUBLE,
         overall_points_allowed_per_minute=DOUBLE,
     ),
-    key=LINEUP_KEY,
+    key=("team_id", *SLOT_FIELDS),
+    bucket="team_id",
+)
+# The files of the totals also hold the plain sums, to which a refresh adds its changes.
+_SUMS = schema_of(games=LONG, stints=LONG, **dict.fromkeys(ADDITIVE_COLUMNS, LONG))
+_ROLLUP = Rollup(
+    LINEUP_GAME_TOTALS,
+    replace(LINEUP_TOTALS, schema=StructType([*LINEUP_TOTALS.schema, *_SUMS])),
+    additive=("stints", *ADDITIVE_COLUMNS),
+    derive=lambda totals: totals.select("*", lineup_key(), *lineup_figures()),
 )
-_ROLLUP = Rollup(LINEUP_GAME_TOTALS, LINEUP_TOTALS, lineup_aggregated_stats)
 
 
 def build_lineup_totals(feeds: Feeds, store: Store) -> None:
@@ -75,7 +86,7 @@ def refresh_lineup_totals(feeds: Feeds, store: Store, since: datetime) -> DataFr
         touched = GameSet(
             workspace.keep(games_in(stack(recent["action_feed"], recent["rotation_feed"])))
         )
-        _ROLLUP.refresh(store, touched, League(feeds.for_games(touched)).game_totals)
+        _ROLLUP.refresh(store, touched.ids, League(feeds.for_games(touched)).game_totals)
     return _changes(before, totals.read())
 
 

@@ -105,27 +105,29 @@ def lineup_aggregated_stats(game_totals: DataFrame) -> DataFrame:
     """Totals, means and ratings of every lineup over all its rows of ``lineup_game_totals``."""
     return (
         game_totals.groupBy("team_id", *SLOT_COLUMNS)
-        .agg(F.count("*").alias("games_played"), *sums("stints", *ADDITIVE_COLUMNS))
-        .select(
-            lineup_key(),
-            "team_id",
-            *SLOT_COLUMNS,
-            "games_played",
-            F.col("stints").alias("total_stints"),
-            F.col("duration_secs").alias("total_seconds"),
-            minutes("duration_secs").alias("total_minutes"),
-            F.col("points_scored").alias("total_points_scored"),
-            F.col("points_allowed").alias("total_points_allowed"),
-            F.col("plus_minus").alias("total_plus_minus"),
-            ratio("points_scored", "stints").alias("avg_points_per_stint"),
-            ratio("points_allowed", "stints").alias("avg_points_allowed_per_stint"),
-            ratio("plus_minus", "stints").alias("avg_plus_minus_per_stint"),
-            *_average_ratings(),
-            *_scoring_rates("overall_"),
-        )
+        .agg(F.count("*").alias("games"), *sums("stints", *ADDITIVE_COLUMNS))
+        .select(lineup_key(), "team_id", *SLOT_COLUMNS, *lineup_figures())
     )
 
 
+def lineup_figures() -> list[Column]:
+    """The figures of the lineup view, from a lineup's ``games``, ``stints`` and additive sums."""
+    return [
+        F.col("games").alias("games_played"),
+        F.col("stints").alias("total_stints"),
+        F.col("duration_secs").alias("total_seconds"),
+        minutes("duration_secs").alias("total_minutes"),
+        F.col("points_scored").alias("total_points_scored"),
+        F.col("points_allowed").alias("total_points_allowed"),
+        F.col("plus_minus").alias("total_plus_minus"),
+        ratio("points_scored", "stints").alias("avg_points_per_stint"),
+        ratio("points_allowed", "stints").alias("avg_points_allowed_per_stint"),
+        ratio("plus_minus", "stints").alias("avg_plus_minus_per_stint"),
+        *_average_ratings(),
+        *_scoring_rates("overall_"),
+    ]
+
+
 def by_team_game(stint_stats: DataFrame) -> DataFrame:
     """Bring each team's stints of a game together; the game clock bounds their number.
 

@@ -1,0 +1,108 @@
+"""A Parquet table that is partitioned into buckets and rewritten a few buckets at a time.
+
+This suits tables that every batch changes a little. A write puts whole buckets into a new numbered
+folder, and counts once Spark has marked it ``_SUCCESS``. A bucket's rows are those of its newest
+folder, so a read needs no join and opens only the buckets it asks for, however many writes there
+have been. Files are never changed or deleted. One writer at a time is assumed.
+"""
+
+import re
+import uuid
+from collections.abc import Collection
+from dataclasses import dataclass
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from stintwise.operators.stacking import stack
+from stintwise.sources import filesystem
+from stintwise.sources.schemas import BOOLEAN, no_rows, schema_of
+
+_BUCKET_FOLDER = re.compile(r"(.*/version-(\d+)-\w+)/bucket=(-?\d+)")
+
+
+@dataclass(frozen=True)
+class BucketSpec:
+    """A table's name, shape and sort ``key``, and the SQL for the number of a row's ``bucket``."""
+
+    name: str
+    schema: StructType
+    key: tuple[str, ...]
+    bucket: str
+
+
+# Games of the same weeks have neighbouring ids, so a day's games share a few buckets of 4,096.
+BY_GAME = "shiftright(bigint(game_id), 12)"
+
+
+class BucketedTable:
+    """The table of a spec, in the folder of its name under ``parent``."""
+
+    def __init__(self, spark: SparkSession, parent: str, spec: BucketSpec):
+        self.spark = spark
+        self.spec = spec
+        self.folder = f"{parent}/{spec.name}"
+
+    @property
+    def version(self) -> int:
+        """The number of the newest finished write, or 0."""
+        markers = filesystem.find(self.spark, f"{self.folder}/version-*/_SUCCESS")
+        return int(markers[-1].split("-")[-2]) if markers else 0
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets that these rows belong in."""
+        return [row[0] for row in rows.selectExpr(self.spec.bucket).distinct().collect()]
+
+    def buckets_after(self, version: int) -> list[int]:
+        """The buckets that have been written since that version."""
+        return [bucket for bucket, (written, _) in self._newest().items() if written > version]
+
+    def read(self, buckets: Collection[int] | None = None, version: int | None = None) -> DataFrame:
+        """The rows of some buckets or of all, as they are now or were at a version."""
+        newest = self._newest(version)
+        wanted = newest.keys() if buckets is None else newest.keys() & buckets
+        if not wanted:
+            return no_rows(self.spark, self.spec.schema)
+        reader = self.spark.read.schema(StructType([*self.spec.schema, *schema_of(blank=BOOLEAN)]))
+        rows = reader.parquet(*(newest[bucket][1] for bucket in wanted))
+        return rows.where("blank IS NULL").drop("blank")
+
+    def rewrite(
+        self, buckets: Collection[int], rows: DataFrame, version: int | None = None
+    ) -> None:
+        """Make ``rows`` the only rows of their buckets, and empty those of ``buckets`` without."""
+        # A blank row gives a bucket its folder even if it has no rows left.
+        blanks = self.spark.createDataFrame(pa.table({"bucket": pa.array(buckets, pa.int64())}))
+        filled = rows.to(self.spec.schema).withColumn("bucket", F.expr(self.spec.bucket))
+        (
+            stack(filled, blanks.withColumn("blank", F.lit(True)))
+            .hint("rebalance", "bucket")
+            .sortWithinPartitions("bucket", *self.spec.key)
+            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            .partitionBy("bucket")
+            .parquet(f"{self.folder}/version-{version or self.version + 1:09d}-{uuid.uuid4().hex}")
+        )
+
+    def replace(self, units: DataFrame, rows: DataFrame) -> None:
+        """Store ``rows`` in place of all that agree with one of ``units`` in its columns."""
+        buckets = self.buckets_of(units)
+        others = self.read(buckets).join(units, units.columns, "left_anti")
+        self.rewrite(buckets, stack(others, rows))
+
+    def unused_folders(self) -> list[str]:
+        """The folders of rewritten buckets and unfinished writes, for a retention job to expire."""
+        in_use = {folder for _, folder in self._newest().values()}
+        folders = filesystem.find(self.spark, f"{self.folder}/version-*/{{bucket=*,_temporary}}")
+        return [folder for folder in folders if folder not in in_use]
+
+    def _newest(self, version: int | None = None) -> dict[int, tuple[int, str]]:
+        """For each bucket, the number and folder of its newest finished write up to a version."""
+        finished = set(filesystem.find(self.spark, f"{self.folder}/version-*/_SUCCESS"))
+        newest = {}
+        for folder in filesystem.find(self.spark, f"{self.folder}/version-*/bucket=*"):
+            parent, written, bucket = _BUCKET_FOLDER.fullmatch(folder).groups()
+            if f"{parent}/_SUCCESS" in finished and (version is None or int(written) <= version):
+                newest[int(bucket)] = int(written), folder
+        return newest

@@ -1,10 +1,11 @@
-"""The five stored tables of a league, and the log of what each run did with each game."""
+"""The five stored tables of a league, its games' seasons and dates, and records of its loads."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintwise.functions.ids import SLOT_COLUMNS
-from stintwise.sources.schemas import INT, LONG, TEXT, schema_of
+from stintwise.sources.buckets import BucketedTable, BucketSpec
+from stintwise.sources.schemas import DATE, INT, LONG, TEXT, schema_of
 from stintwise.sources.scratch import fresh_folder
 from stintwise.sources.table import Table, TableSpec
 
@@ -64,6 +65,12 @@ PLAY_BY_PLAY = TableSpec(
     serial="event_id",
     replaced_by=("game_id",),
 )
+GAME_SCHEDULE = TableSpec(
+    "game_schedule",
+    schema_of(game_id=LONG, season=TEXT, season_type=TEXT, game_date=DATE),
+    key=("game_id",),
+)
+UNFINISHED = TableSpec("unfinished", schema_of(game_id=LONG, table_name=TEXT), key=("game_id",))
 LOAD_LOG = TableSpec(
     "load_log", schema_of(game_id=LONG, status=TEXT, reason=TEXT), key=("game_id",)
 )
@@ -80,11 +87,14 @@ class Store:
         self.games = self.table(GAMES)
         self.lineup_stints = self.table(LINEUP_STINTS)
         self.play_by_play = self.table(PLAY_BY_PLAY)
+        self.game_schedule = self.table(GAME_SCHEDULE)
+        self.unfinished = self.table(UNFINISHED)
         self.load_log = self.table(LOAD_LOG)
 
-    def table(self, spec: TableSpec) -> Table:
+    def table(self, spec: TableSpec | BucketSpec) -> Table | BucketedTable:
         """A table in this store. Jobs keep their own tables beside the five."""
-        return Table(self.spark, self.folder, spec)
+        kind = BucketedTable if isinstance(spec, BucketSpec) else Table
+        return kind(self.spark, self.folder, spec)
 
     @property
     def base_tables(self) -> tuple[Table, ...]:
@@ -101,5 +111,5 @@ class Store:
 
     def reset(self) -> None:
         """Empty the five tables, actions first, so that no half-cleared game counts as loaded."""
-        for table in reversed(self.base_tables):
+        for table in (*reversed(self.base_tables), self.game_schedule, self.unfinished):
             table.clear()

@@ -76,10 +76,6 @@ class Table:
             rows = rows.join(newest, unit, "left").where("merge_no IS NULL OR load_no >= merge_no")
         return rows.select(self.spec.schema.names + (["load_no"] if with_load_no else []))
 
-    def history(self, games: GameSet | None = None) -> DataFrame:
-        """The current rows and all that were replaced since the last overwrite or compaction."""
-        return self._rows_of(self._live_loads(), games)
-
     def append(self, rows: DataFrame) -> DataFrame:
         """Add the rows, and return them as stored."""
         return self._rows_of([self._write(_Mode.APPEND, self._stamp(rows))])
@@ -142,8 +138,8 @@ class Table:
         rows = self.spark.read.schema(self._stored_schema).parquet(*(load.folder for load in loads))
         return rows if games is None else games.restrict(rows)
 
-    def _rows_of(self, loads: list[_Load], games: GameSet | None = None) -> DataFrame:
-        return self._scan(loads, games).where("NOT removed").drop(*_BOOKKEEPING.names)
+    def _rows_of(self, loads: list[_Load]) -> DataFrame:
+        return self._scan(loads).where("NOT removed").drop(*_BOOKKEEPING.names)
 
     def _stamp(self, rows: DataFrame) -> DataFrame:
         """Mark rows as new, and give them ids above all that are in use."""

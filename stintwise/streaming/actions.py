@@ -7,19 +7,20 @@ from pyspark.sql.types import StructType
 from stintwise.functions.aggregates import sums
 from stintwise.functions.ids import is_team
 from stintwise.operators.latest import latest_rows
+from stintwise.operators.stacking import stack
 from stintwise.plans.actions import ACTION_COLUMNS, ACTION_KEY, action_deliveries
-from stintwise.sources.game_set import GameSet
+from stintwise.sources.buckets import BY_GAME, BucketedTable, BucketSpec
 from stintwise.sources.schemas import BOOLEAN, LONG, TIMESTAMP, schema_of
 from stintwise.sources.store import PLAY_BY_PLAY, Store
-from stintwise.sources.table import Table, TableSpec
 from stintwise.streaming.runner import process_arrivals
 
-NEWEST_ACTIONS = TableSpec(
+NEWEST_ACTIONS = BucketSpec(
     "newest_actions",
     StructType([PLAY_BY_PLAY.schema[name] for name in ACTION_COLUMNS]).add("fetched_at", TIMESTAMP),
     key=ACTION_KEY,
+    bucket=BY_GAME,
 )
-ACTION_POINTS = TableSpec(
+ACTION_POINTS = BucketSpec(
     "action_points",
     schema_of(
         game_id=LONG,
@@ -30,8 +31,9 @@ ACTION_POINTS = TableSpec(
         fetched_at=TIMESTAMP,
     ),
     key=ACTION_KEY,
+    bucket=BY_GAME,
 )
-GAME_SCORES = TableSpec(
+GAME_SCORES = BucketSpec(
     "game_scores",
     schema_of(
         game_id=LONG,
@@ -42,7 +44,7 @@ GAME_SCORES = TableSpec(
         last_action_id=LONG,
     ),
     key=("game_id", "team_id"),
-    replaced_by=("game_id",),
+    bucket=BY_GAME,
 )
 
 
@@ -51,7 +53,7 @@ def merge_actions(action_stream: DataFrame, store: Store) -> DataFrame:
     newest = store.table(NEWEST_ACTIONS)
 
     def merge(batch: DataFrame, _: int) -> None:
-        _keep_newest(newest, batch, GameSet(batch))
+        _keep_newest(newest, batch)
 
     deliveries = action_deliveries(action_stream).select(NEWEST_ACTIONS.schema.names)
     process_arrivals(deliveries, store, NEWEST_ACTIONS.name, merge)
@@ -67,9 +69,8 @@ def track_game_scores(action_stream: DataFrame, store: Store) -> DataFrame:
     newest, scores = store.table(ACTION_POINTS), store.table(GAME_SCORES)
 
     def update(batch: DataFrame, _: int) -> None:
-        touched = GameSet(batch)
-        _keep_newest(newest, batch, touched)
-        scores.replace(touched.ids, team_scores(newest.read(touched)))
+        touched = _keep_newest(newest, batch)
+        scores.rewrite(touched, team_scores(newest.read(touched)))
 
     deliveries = action_deliveries(action_stream).select(ACTION_POINTS.schema.names)
     process_arrivals(deliveries, store, GAME_SCORES.name, update)
@@ -90,9 +91,8 @@ def team_scores(actions: DataFrame) -> DataFrame:
     )
 
 
-def _keep_newest(table: Table, deliveries: DataFrame, games: GameSet) -> None:
-    """Store each delivered action that is unknown, or was fetched later than its stored version."""
-    stored = table.read(games).select(*ACTION_KEY, F.col("fetched_at").alias("stored_at"))
-    is_newer = F.col("stored_at").isNull() | (F.col("fetched_at") > F.col("stored_at"))
-    newest = latest_rows(deliveries, ACTION_KEY)
-    table.upsert(newest.join(stored.hint("merge"), list(ACTION_KEY), "left").where(is_newer))
+def _keep_newest(table: BucketedTable, deliveries: DataFrame) -> list[int]:
+    """Merge deliveries into their buckets, in which the latest fetch wins. Returns the buckets."""
+    touched = table.buckets_of(deliveries)
+    table.rewrite(touched, latest_rows(stack(table.read(touched), deliveries), ACTION_KEY))
+    return touched

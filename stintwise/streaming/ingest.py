@@ -27,22 +27,32 @@ ARRIVED_ROWS = TableSpec(
 GAME_STATUS = TableSpec("game_status", LOAD_LOG.schema, key=("game_id",))
 
 
-def ingest_arrivals(streams: Feeds, store: Store) -> DataFrame:
+def ingest_arrivals(streams: Feeds, store: Store, lists: Feeds | None = None) -> DataFrame:
     """Take in what has arrived, and return the outcome of every game that has actions.
 
     Raw rows are kept in ``arrived_rows``, and every game that a batch touches is judged again on
     all its rows so far. So a game is held back until its feeds are complete, replaced when they
     are corrected, and removed if later rows spoil it. A replayed batch only adds repeats to the
     raw rows, and repeats count for nothing.
+
+    With ``lists``, the batch feeds of teams, profiles and the schedule, accepted games also bring
+    their teams, players, season and date into the store.
     """
     arrivals = stack(*(streams[name].withColumn("feed", F.lit(name)) for name in GAME_FEEDS))
     arrived, statuses = store.table(ARRIVED_ROWS), store.table(GAME_STATUS)
 
     def take_in(rows: DataFrame, _: int) -> None:
         touched = GameSet(arrived.append(rows))
-        league = League(_split_by_feed(arrived.read(touched)))
+        league = League(_split_by_feed(arrived.read(touched), lists))
         with Workspace(store.spark) as workspace:
             batch = Batch(league, touched.ids.limit(0), workspace)
+            if lists is not None:
+                run_together(
+                    store.spark,
+                    lambda: store.teams.insert_absent(league.teams),
+                    lambda: store.players.insert_absent(batch.players),
+                    lambda: store.game_schedule.replace(touched.ids, batch.schedule),
+                )
             run_together(
                 store.spark,
                 lambda: store.games.replace(touched.ids, batch.games),
@@ -55,5 +65,10 @@ def ingest_arrivals(streams: Feeds, store: Store) -> DataFrame:
     return statuses.read()
 
 
-def _split_by_feed(rows: DataFrame) -> Feeds:
-    return Feeds(lambda name: rows.where(F.col("feed") == name).select(FEED_SCHEMAS[name].names))
+def _split_by_feed(rows: DataFrame, lists: Feeds | None) -> Feeds:
+    def open_feed(name: str) -> DataFrame:
+        if name not in GAME_FEEDS:
+            return lists[name]
+        return rows.where(F.col("feed") == name).select(FEED_SCHEMAS[name].names)
+
+    return Feeds(open_feed)

@@ -3,27 +3,27 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stintwise.functions.aggregates import sums
 from stintwise.jobs.rollup import Rollup
+from stintwise.plans.games import games_in
 from stintwise.plans.rotations import full_segments, lineup_changes, lineup_segments
 from stintwise.plans.views import LINEUP_KEY
-from stintwise.sources.game_set import GameSet
+from stintwise.sources.buckets import BY_GAME, BucketSpec
 from stintwise.sources.schemas import FEED_SCHEMAS, LONG, TEXT, schema_of
 from stintwise.sources.store import Store
-from stintwise.sources.table import TableSpec
-from stintwise.streaming.runner import process_arrivals
+from stintwise.streaming.runner import process_arrivals, with_earlier_arrivals
 
-ARRIVED_SPELLS = TableSpec("arrived_spells", FEED_SCHEMAS["rotation_feed"], key=("game_id",))
-GAME_LINEUP_MINUTES = TableSpec(
+ARRIVED_SPELLS = BucketSpec("arrived_spells", FEED_SCHEMAS["rotation_feed"], ("game_id",), BY_GAME)
+GAME_LINEUP_MINUTES = BucketSpec(
     "game_lineup_minutes",
     schema_of(game_id=LONG, lineup_hash=TEXT, team_id=LONG, segments=LONG, total_tenths=LONG),
     key=("game_id", *LINEUP_KEY),
-    replaced_by=("game_id",),
+    bucket=BY_GAME,
 )
-LINEUP_MINUTES = TableSpec(
+LINEUP_MINUTES = BucketSpec(
     "lineup_minutes",
     schema_of(lineup_hash=TEXT, team_id=LONG, games=LONG, segments=LONG, total_tenths=LONG),
     key=LINEUP_KEY,
+    bucket="team_id",
 )
 
 
@@ -34,11 +34,10 @@ def track_lineup_minutes(rotation_stream: DataFrame, store: Store) -> DataFrame:
     seemed to exist while the game was incomplete goes away again.
     """
     spells = store.table(ARRIVED_SPELLS)
-    rollup = Rollup(GAME_LINEUP_MINUTES, LINEUP_MINUTES, _over_all_games)
+    rollup = Rollup(GAME_LINEUP_MINUTES, LINEUP_MINUTES, additive=("segments", "total_tenths"))
 
     def update(batch: DataFrame, _: int) -> None:
-        touched = GameSet(spells.append(batch))
-        rollup.refresh(store, touched, _per_game(spells.read(touched)))
+        rollup.refresh(store, games_in(batch), _per_game(with_earlier_arrivals(batch, spells)))
 
     process_arrivals(rotation_stream, store, LINEUP_MINUTES.name, update)
     return store.table(LINEUP_MINUTES).read()
@@ -50,9 +49,3 @@ def _per_game(rotation_feed: DataFrame) -> DataFrame:
         .groupBy("game_id", *LINEUP_KEY)
         .agg(F.count("*").alias("segments"), F.sum("length_tenths").alias("total_tenths"))
     )
-
-
-def _over_all_games(per_game: DataFrame) -> DataFrame:
-    return per_game.groupBy(*LINEUP_KEY).agg(
-        F.count("*").alias("games"), *sums("segments", "total_tenths")
-    )

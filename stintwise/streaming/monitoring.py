@@ -3,24 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stintwise.functions.aggregates import sums
 from stintwise.functions.clock import seconds_between, utc_date
 from stintwise.functions.ids import game_number
 from stintwise.jobs.rollup import Rollup
 from stintwise.operators.stacking import stack
+from stintwise.plans.games import games_in
+from stintwise.sources.buckets import BY_GAME, BucketSpec
 from stintwise.sources.feeds import Feeds
-from stintwise.sources.game_set import GameSet
 from stintwise.sources.schemas import DATE, LONG, TIMESTAMP, schema_of
 from stintwise.sources.store import Store
-from stintwise.sources.table import TableSpec
-from stintwise.streaming.runner import process_arrivals
+from stintwise.streaming.runner import process_arrivals, with_earlier_arrivals
 
 FIRST_SEEN_COLUMNS = {
     "action_feed": "actions_at",
     "rotation_feed": "rotations_at",
     "team_box_feed": "box_at",
 }
-GAME_READINESS = TableSpec(
+GAME_READINESS = BucketSpec(
     "game_readiness",
     schema_of(
         game_id=LONG,
@@ -29,22 +28,25 @@ GAME_READINESS = TableSpec(
         wait_seconds=LONG,
     ),
     key=("game_id",),
+    bucket=BY_GAME,
 )
-ARRIVED_DELIVERIES = TableSpec(
+ARRIVED_DELIVERIES = BucketSpec(
     "arrived_deliveries",
     schema_of(batch_id=LONG, game_id=LONG, action_id=LONG, fetched_at=TIMESTAMP, copies=LONG),
-    key=("batch_id", "game_id", "action_id", "fetched_at"),
+    key=("game_id", "action_id"),
+    bucket=BY_GAME,
 )
-GAME_DAILY_VOLUME = TableSpec(
+GAME_DAILY_VOLUME = BucketSpec(
     "game_daily_volume",
     schema_of(game_id=LONG, fetch_date=DATE, raw_rows=LONG, deliveries=LONG),
     key=("game_id", "fetch_date"),
-    replaced_by=("game_id",),
+    bucket=BY_GAME,
 )
-DAILY_VOLUME = TableSpec(
+DAILY_VOLUME = BucketSpec(
     "daily_volume",
     schema_of(fetch_date=DATE, raw_rows=LONG, deliveries=LONG, repeats=LONG, games=LONG),
     key=("fetch_date",),
+    bucket="year(fetch_date)",
 )
 
 
@@ -70,7 +72,11 @@ def track_game_readiness(streams: Feeds, store: Store) -> DataFrame:
         .withColumn("wait_seconds", seconds_between("first_seen_at", "ready_at"))
     )
     readiness = store.table(GAME_READINESS)
-    process_arrivals(states, store, GAME_READINESS.name, lambda batch, _: readiness.upsert(batch))
+
+    def update(batch: DataFrame, _: int) -> None:
+        readiness.replace(batch.select("game_id"), batch)
+
+    process_arrivals(states, store, GAME_READINESS.name, update)
     return readiness.read()
 
 
@@ -80,12 +86,13 @@ def track_daily_volume(action_stream: DataFrame, store: Store) -> DataFrame:
     A row counts on the day it was fetched, whenever it arrives.
     """
     arrived = store.table(ARRIVED_DELIVERIES)
-    rollup = Rollup(GAME_DAILY_VOLUME, DAILY_VOLUME, _volume_per_day)
+    rollup = Rollup(GAME_DAILY_VOLUME, DAILY_VOLUME, ("raw_rows", "deliveries"), _with_repeats)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         counted = batch.groupBy(batch.columns).agg(F.count("*").alias("copies"))
-        touched = GameSet(arrived.append(counted.withColumn("batch_id", F.lit(batch_id))))
-        rollup.refresh(store, touched, _volume_per_game(arrived.read(touched)))
+        # A replayed batch repeats its rows under the same batch id, unlike a repeated delivery.
+        so_far = with_earlier_arrivals(counted.withColumn("batch_id", F.lit(batch_id)), arrived)
+        rollup.refresh(store, games_in(batch), _volume_per_game(so_far))
 
     deliveries = action_stream.select(game_number(), "action_id", "fetched_at")
     process_arrivals(deliveries, store, DAILY_VOLUME.name, update)
@@ -93,20 +100,11 @@ def track_daily_volume(action_stream: DataFrame, store: Store) -> DataFrame:
 
 
 def _volume_per_game(arrived: DataFrame) -> DataFrame:
-    # A replayed batch repeats its rows with the same batch id, unlike a true repeat of a delivery.
-    return (
-        arrived.distinct()
-        .groupBy("game_id", utc_date("fetched_at").alias("fetch_date"))
-        .agg(
-            F.sum("copies").alias("raw_rows"),
-            F.count_distinct("action_id", "fetched_at").alias("deliveries"),
-        )
+    return arrived.groupBy("game_id", utc_date("fetched_at").alias("fetch_date")).agg(
+        F.sum("copies").alias("raw_rows"),
+        F.count_distinct("action_id", "fetched_at").alias("deliveries"),
     )
 
 
-def _volume_per_day(per_game: DataFrame) -> DataFrame:
-    return (
-        per_game.groupBy("fetch_date")
-        .agg(*sums("raw_rows", "deliveries"), F.count("*").alias("games"))
-        .withColumn("repeats", F.col("raw_rows") - F.col("deliveries"))
-    )
+def _with_repeats(per_day: DataFrame) -> DataFrame:
+    return per_day.withColumn("repeats", F.col("raw_rows") - F.col("deliveries"))

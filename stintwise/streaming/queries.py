@@ -7,6 +7,7 @@ with the same ``store_dir``, it goes on from where it stopped.
 from pyspark.sql import DataFrame, SparkSession
 
 from stintwise.audits.store import with_game_contents
+from stintwise.sources.feeds import Feeds
 from stintwise.sources.store import Store
 from stintwise.streaming import actions, ingest, lineups, monitoring
 from stintwise.streaming.runner import feed_streams
@@ -17,7 +18,8 @@ def stream_daily_ingest(
 ) -> DataFrame:
     """Keep the stored games, actions and stints current, and report what each game has stored."""
     store = Store(spark, store_dir)
-    statuses = ingest.ingest_arrivals(feed_streams(spark, feed_dir), store)
+    lists = Feeds.arrived_in(spark, feed_dir)
+    statuses = ingest.ingest_arrivals(feed_streams(spark, feed_dir), store, lists)
     report = with_game_contents(statuses, store.play_by_play.read(), store.lineup_stints.read())
     return report.select(
         *statuses.columns, "action_rows", "stint_rows", "stint_seconds", "made_points"

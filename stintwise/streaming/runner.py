@@ -4,8 +4,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stintwise.operators.stacking import stack
+from stintwise.sources.buckets import BucketedTable
 from stintwise.sources.feeds import Feeds, feed_path
-from stintwise.sources.files import READ_OPTIONS
+from stintwise.sources.files import stream_files
 from stintwise.sources.schemas import FEED_SCHEMAS
 from stintwise.sources.store import Store
 
@@ -19,12 +21,9 @@ def feed_streams(
     """The feeds in a folder as streams of arriving files, read with their declared schemas."""
 
     def open_stream(name: str) -> DataFrame:
-        options = {**READ_OPTIONS[file_format], "enforceSchema": "false"}
-        if files_per_batch is not None:
-            options["maxFilesPerTrigger"] = str(files_per_batch)
         # As a glob, the path may be a single file, a folder, or not there yet.
         pattern = feed_path(folder, f"{{{name}}}", file_format)
-        return spark.readStream.load(pattern, file_format, FEED_SCHEMAS[name], **options)
+        return stream_files(spark, pattern, FEED_SCHEMAS[name], file_format, files_per_batch)
 
     return Feeds(open_stream)
 
@@ -36,11 +35,25 @@ def process_arrivals(
 
     The stream's progress is kept under ``name`` in the store, beside the tables it fills.
     """
+
+    def handle_once_read(batch: DataFrame, batch_id: int) -> None:
+        try:
+            handle(batch.persist(), batch_id)
+        finally:
+            batch.unpersist()
+
     (
         stream.writeStream.outputMode("update")
-        .foreachBatch(handle)
+        .foreachBatch(handle_once_read)
         .option("checkpointLocation", f"{store.folder}/progress/{name}")
         .trigger(availableNow=True)
         .start()
         .awaitTermination()
     )
+
+
+def with_earlier_arrivals(batch: DataFrame, arrived: BucketedTable) -> DataFrame:
+    """Add a batch to the distinct rows that have arrived, and return all of its games' rows."""
+    touched = arrived.buckets_of(batch)
+    arrived.rewrite(touched, stack(arrived.read(touched), batch).distinct())
+    return arrived.read(touched).join(batch.select("game_id").distinct(), "game_id", "left_semi")

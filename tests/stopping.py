@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 import pytest
 
+from stintwise.sources.buckets import BucketedTable
 from stintwise.sources.table import Table
 
 MESSAGE = "stopped by the test"
@@ -13,13 +14,16 @@ MESSAGE = "stopped by the test"
 @contextmanager
 def stopped_at(table_name: str) -> Iterator[None]:
     """The block must get as far as writing this table, and fails just before it does."""
-    write = Table._write
 
-    def write_unless_stopped(table, *arguments):
-        if table.spec.name == table_name:
-            raise RuntimeError(MESSAGE)
-        return write(table, *arguments)
+    def unless_stopped(write):
+        def guarded(table, *arguments):
+            if table.spec.name == table_name:
+                raise RuntimeError(MESSAGE)
+            return write(table, *arguments)
+
+        return guarded
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=MESSAGE):
-        patch.setattr(Table, "_write", write_unless_stopped)
+        patch.setattr(Table, "_write", unless_stopped(Table._write))
+        patch.setattr(BucketedTable, "rewrite", unless_stopped(BucketedTable.rewrite))
         yield

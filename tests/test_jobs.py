@@ -2,13 +2,13 @@
 
 import pytest
 
-from stintwise.defaults import LAST_LOAD_AT
 from stintwise.jobs import imports, ingest, loads, publish, repairs, totals
 from stintwise.plans.actions import ACTION_COLUMNS
 from stintwise.plans.league import League
 from stintwise.sources.feeds import Feeds
+from stintwise.sources.stint_csv import read_stint_lines
 from tests.compare import assert_same_rows, rows_of
-from tests.leagues import AWAY, HOME, LATE, FeedRows, add_tied_game
+from tests.leagues import AWAY, HOME, LAST_LOAD_AT, LATE, FeedRows, add_tied_game
 from tests.stopping import stopped_at
 
 SEASON = "2024-25"
@@ -62,6 +62,32 @@ def test_single_game_that_is_not_loaded_changes_nothing(spark, rows, store):
     assert not store.has_game(3)
 
 
+def test_rejected_game_keeps_the_rows_that_another_job_stored(spark, rows, store):
+    feeds = rows.feeds(spark)
+    early = feeds.fetched_before(LAST_LOAD_AT)
+    loads.load_stints(League(early).stints, store)
+    before = contents(store)
+    assert rows_of(ingest.ingest(early, store, game_id="0000000003"), "status") == [("rejected",)]
+    assert contents(store) == before
+
+    with stopped_at("play_by_play"):
+        ingest.ingest(feeds, store, game_id="0000000003")
+    ingest.ingest(early, store, game_id="0000000003")
+    assert rows_of(store.lineup_stints.read()) == before["lineup_stints"] != []
+    assert store.games.read().isEmpty()
+
+
+def test_store_knows_the_seasons_of_its_games_and_what_is_pending(spark, rows, store):
+    rows.schedule(3, "2025-26")
+    feeds = rows.feeds(spark)
+    ingest.ingest_schedule(feeds, store)
+    publish.publish_views(store)
+    by_season = "SELECT season, count(*) FROM lineup_stints NATURAL JOIN game_schedule GROUP BY 1"
+    assert rows_of(spark.sql(by_season)) == [(SEASON, 3), ("2025-26", 3)]
+    assert rows_of(League.from_store(store, season=SEASON).game_summary, "game_id") == [(1,)] * 3
+    assert rows_of(ingest.pending_games(feeds, store), "game_id", "has_actions_now") == [(2, True)]
+
+
 @pytest.mark.parametrize("target", [{}, {"season": SEASON, "game_id": "0" * 10}, {"game_id": "1"}])
 def test_entry_point_takes_a_season_or_a_padded_game_id(spark, rows, store, target):
     with pytest.raises(ValueError, match="game id"):
@@ -163,6 +189,20 @@ def test_import_stores_sound_lines_and_quarantines_bad_ones_once(spark, odd, sto
         assert_same_rows(store.table(spec).read().select(lines.columns), wanted)
 
 
+def test_quarantine_tells_files_and_occurrences_apart_across_imports(spark, store, tmp_path):
+    def import_after_adding(folder, name, text):
+        (tmp_path / folder).mkdir(exist_ok=True)
+        (tmp_path / folder / name).write_text(text)
+        imports.import_stint_lines(read_stint_lines(spark, str(tmp_path / folder)), store)
+
+    # The bad lines are made up for the test.
+    import_after_adding("old", "a.csv", "bad\nbad\n")
+    import_after_adding("old", "b.csv", "a longer bad line, so that its file is read first\n")
+    import_after_adding("new", "a.csv", "worse\nbad\n")
+    kept = store.table(imports.QUARANTINED_LINES).read().where("file_name = 'a.csv'")
+    assert rows_of(kept, "csv_line") == [("bad",)] * 3 + [("worse",)]
+
+
 def test_published_views_answer_sql_and_replace_earlier_ones(spark, odd, store):
     assert set(rows_of(publish.publish_views(store), "row_count")) == {(0,)}
     publish.store_unvalidated(Feeds.from_folder(spark, odd.feed_dir), store)

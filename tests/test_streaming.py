@@ -3,6 +3,8 @@
 import pytest
 
 from stintwise.catalog import QUERIES
+from stintwise.plans.league import League
+from stintwise.sources.buckets import BucketedTable
 from stintwise.sources.feeds import Feeds
 from stintwise.streaming import actions, ingest
 from stintwise.streaming.runner import feed_streams
@@ -69,5 +71,48 @@ def test_text_files_stream_one_batch_each(spark, odd, store, tmp_path, file_form
     Feeds.of(action_feed=action_feed).write("action_feed", str(tmp_path), file_format)
     stream = feed_streams(spark, str(tmp_path), file_format, files_per_batch=1)["action_feed"]
     assert_same_rows(actions.merge_actions(stream, store), odd["stream_action_upserts"])
-    loads = store.table(actions.NEWEST_ACTIONS).read(with_load_no=True).select("load_no").distinct()
-    assert loads.count() == 3
+    assert store.table(actions.NEWEST_ACTIONS).version == 3
+
+
+def test_csv_files_stream_by_their_own_headers(spark, store, tmp_path):
+    folder, fetched = tmp_path / "action_feed.csv", "2025-01-01T00:00:00Z"
+    folder.mkdir()
+    (folder / "a").write_text(f"game_id,action_id,fetched_at\n0000000001,1,{fetched}\n")
+    (folder / "b").write_text(f'fetched_at,clock,x,action_id,game_id\n{fetched},"",,2,0000000001\n')
+    (folder / "empty").touch()
+    merged = actions.merge_actions(feed_streams(spark, str(tmp_path), "csv")["action_feed"], store)
+    assert rows_of(merged, "game_id", "action_id", "clock") == [(1, 1, None), (1, 2, "")]
+
+
+def test_streamed_store_has_teams_players_and_seasons(spark, store, tmp_path):
+    rows = add_tied_game(FeedRows(), 1)
+    rows.add("team_list", id=HOME, full_name="Home", abbreviation="HOM")
+    rows.add("profile_feed", person_id=9, player_slug="nine")
+    QUERIES["stream_daily_ingest"](spark, rows.deliver(tmp_path / "feeds"), store_dir=store.folder)
+    league = League.from_store(store, season="2024-25")
+    assert rows_of(league.teams, "team_name") == [("Home",)]
+    assert rows_of(league.player_stats, "player_name", "total_minutes") == [("nine", 48)]
+
+
+def test_small_batch_touches_only_its_own_buckets(spark, store, tmp_path, monkeypatch):
+    def deliver(*games):
+        rows = FeedRows()
+        for game in games:
+            rows.spells(10_000 * game, HOME + game % 5, range(5), 0, 10)
+        feed_dir = rows.deliver(tmp_path / "feeds")
+        return QUERIES["stream_lineup_minutes"](spark, feed_dir, store_dir=store.folder)
+
+    deliver(*range(50))
+    read, opened = BucketedTable.read, set()
+
+    def watched_read(table, *arguments):
+        rows = read(table, *arguments)
+        if arguments or table.spec.name != "lineup_minutes":
+            opened.update(file.split("/")[-2] for file in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(BucketedTable, "read", watched_read)
+    minutes = deliver(50)
+    assert opened == {f"bucket={500_000 >> 12}", f"bucket={HOME}"}
+    assert rows_of(minutes, "games", "total_tenths") == [(10, 1000)] * 4 + [(11, 1100)]
+    assert "Join" not in minutes._jdf.queryExecution().optimizedPlan().toString()

@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from stintwise.sources import game_set
+from stintwise.sources.buckets import BY_GAME, BucketSpec
 from stintwise.sources.game_set import GameSet
 from stintwise.sources.schemas import LONG, TEXT, schema_of
 from stintwise.sources.table import TableSpec
@@ -58,7 +59,6 @@ def test_replace_swaps_and_removes_whole_games(table, notes):
     table.insert_absent(notes((2, 1, "back")))
     assert rows_of(table.read(), "text") == [("back",), ("new",), ("stays",)]
     assert before.count() == 4
-    assert table.history().count() == 6
 
 
 def test_failed_write_leaves_no_trace(table, notes):
@@ -91,10 +91,26 @@ def test_compaction_changes_no_row_and_clearing_deletes_no_file(table, notes):
     assert files <= set(Path(table.folder).rglob("*.parquet"))
 
 
-@pytest.mark.parametrize(("listed", "spans"), [(2, 2), (1, 2), (1, 1)])
-def test_game_set_narrows_alike_whatever_its_size(spark, notes, monkeypatch, listed, spans):
-    monkeypatch.setattr(game_set, "MAX_LISTED_GAMES", listed)
-    monkeypatch.setattr(game_set, "MAX_SPANS", spans)
+def test_buckets_are_rewritten_alone_and_only_by_finished_writes(store, notes):
+    table = store.table(BucketSpec("bucketed", notes().schema, ("game_id",), BY_GAME))
+    assert table.read().isEmpty()
+    table.rewrite([], notes((1, 1, "old"), (2, 1, "stays"), (5000, 1, "goes"), (9000, 1, "far")))
+    untouched = table.read([2]).inputFiles()
+    table.replace(notes((1, 0, ""), (5000, 0, "")).select("game_id"), notes((1, 2, "new")))
+    assert rows_of(table.read(), "text") == [("far",), ("new",), ("stays",)]
+    assert table.read([2]).inputFiles() == untouched
+    assert sorted(table.buckets_after(1)) == [0, 1]
+    assert len(table.unused_folders()) == 2
+
+    first_version = rows_of(table.read(version=1))
+    max(Path(table.folder).glob("*/_SUCCESS")).unlink()
+    assert rows_of(table.read()) == first_version
+    assert (table.version, len(first_version)) == (1, 4)
+
+
+@pytest.mark.parametrize("ranges", [1, 2, 32])
+def test_game_set_narrows_alike_whatever_its_size(spark, notes, monkeypatch, ranges):
+    monkeypatch.setattr(game_set, "SCAN_RANGES", ranges)
     games = GameSet(notes((1, 1, ""), (1, 2, ""), (9_999_999_999, 1, "")))
     padded = spark.createDataFrame([("0000000001",), ("0000000002",), ("9999999999",)], ["game_id"])
     assert rows_of(games.restrict(padded)) == [("0000000001",), ("9999999999",)]
