@@ -1,6 +1,7 @@
 """Run the jobs and queries from a shell or a scheduler."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
@@ -10,15 +11,29 @@ from pyspark.sql import DataFrame, SparkSession
 from stintwise.catalog import QUERIES, TABLES
 from stintwise.jobs import imports, ingest, loads, publish, repairs, totals
 from stintwise.plans.league import League
+from stintwise.reports.slicers import Slicers
 from stintwise.session import build_session
 from stintwise.sources.database import Database
 from stintwise.sources.feeds import Feeds
 from stintwise.sources.files import FILE_FORMATS, write_files
 from stintwise.sources.stint_csv import read_stint_lines
 from stintwise.sources.store import Store
+from stintwise.sources.table import Table
 from stintwise.streaming.ingest import ingest_arrivals
 from stintwise.streaming.runner import feed_streams
 
+_QUERY_OPTIONS = {
+    "season": str,
+    "game_id": int,
+    "team_id": int,
+    "opponent_id": int,
+    "period": int,
+    "action_id": int,
+    "position": str,
+    "min_minutes": float,
+    "min_games": int,
+}
+
 
 class _Call(argparse.Namespace):
     """The parsed arguments of a command, and the session, feeds and store that they name."""
@@ -54,7 +69,13 @@ def _ingest(call: _Call) -> int:
 def _ingest_arrivals(call: _Call) -> None:
     """Take in the feed files that have arrived since the last call, corrections included."""
     streams = feed_streams(call.spark, call.feed_dir, call.file_format, call.files_per_batch)
-    _show_counts(ingest_arrivals(streams, call.store), "status", "reason")
+    lists = Feeds.arrived_in(call.spark, call.feed_dir, call.file_format)
+    _show_counts(ingest_arrivals(streams, call.store, lists), "status", "reason")
+
+
+def _pending(call: _Call) -> None:
+    """List the scheduled games that the store does not have yet."""
+    _deliver(ingest.pending_games(call.feeds, call.store), call)
 
 
 def _reload(call: _Call) -> None:
@@ -98,10 +119,16 @@ def _copy_to_database(call: _Call) -> None:
     publish.copy_to_database(call.store, Database.from_session(call.spark))
 
 
+def _mirror_to_database(call: _Call) -> None:
+    """Make that database equal to the store and its four views, corrections included."""
+    publish.mirror_to_database(call.store, Database.from_session(call.spark))
+
+
 def _compact(call: _Call) -> None:
     """Once all jobs have finished, rewrite each table as one load and list the unused folders."""
     for table in map(call.store.table, TABLES.values()):
-        table.compact()
+        if isinstance(table, Table):
+            table.compact()
         for folder in table.unused_folders():
             print(folder)
 
@@ -114,7 +141,13 @@ def _sql(call: _Call) -> None:
 
 def _query(call: _Call) -> None:
     """Run a ready-made query over a folder of Parquet feeds."""
-    _deliver(QUERIES[call.name](call.spark, call.feed_dir), call)
+    query = QUERIES[call.name]
+    options = {name: getattr(call, name) for name in _QUERY_OPTIONS if name in call}
+    parameters = inspect.signature(query).parameters
+    accepted = Slicers.__annotations__ if "slicers" in parameters else parameters
+    if refused := options.keys() - accepted.keys():
+        raise SystemExit(f"{call.name} has no filter on {', '.join(sorted(refused))}.")
+    _deliver(query(call.spark, call.feed_dir, **options), call)
 
 
 def _show_counts(rows: DataFrame, *columns: str) -> None:
@@ -165,8 +198,13 @@ def _parser() -> argparse.ArgumentParser:
         command(run, *loading)
     command(_refresh_totals, *loading).add_argument("--since", type=_instant, help="ISO time, UTC")
     command(_import_stints, store).add_argument("files", help="a file, a folder or a glob")
+    command(_pending, *loading, output)
     command(_copy_to_database, store)
+    command(_mirror_to_database, store)
     command(_compact, store)
     command(_sql, store, output).add_argument("statement")
-    command(_query, feed_dir, output).add_argument("name", choices=sorted(QUERIES), metavar="NAME")
+    query = command(_query, feed_dir, output)
+    query.add_argument("name", choices=sorted(QUERIES), metavar="NAME")
+    for name, kind in _QUERY_OPTIONS.items():
+        query.add_argument(f"--{name.replace('_', '-')}", type=kind, default=argparse.SUPPRESS)
     return parser

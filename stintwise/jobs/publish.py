@@ -9,7 +9,16 @@ from stintwise.reports.leaderboards import most_used_lineup_names
 from stintwise.sources.database import Database
 from stintwise.sources.feeds import Feeds
 from stintwise.sources.files import export_csv, read_files
+from stintwise.sources.scratch import Workspace
 from stintwise.sources.store import Store
+from stintwise.sources.table import TableSpec
+
+VIEW_KEYS = {
+    "lineup_stint_stats": ("game_id", "team_id", "start_tenths"),
+    "lineup_aggregated_stats": ("team_id", "lineup_hash"),
+    "player_impact_stats": ("player_id", "team_id"),
+    "game_lineup_summary": ("game_id", "team_id", "lineup_hash"),
+}
 
 
 def store_unvalidated(feeds: Feeds, store: Store) -> None:
@@ -25,19 +34,13 @@ def store_unvalidated(feeds: Feeds, store: Store) -> None:
 
 
 def publish_views(store: Store) -> DataFrame:
-    """Make the five tables and the four analysis views answer ``spark.sql`` by name.
+    """Make the five tables, ``game_schedule`` and the four analysis views answer ``spark.sql``.
 
     They replace earlier views of those names, and show the store as it is now: publish again after
     a load. Returns the row counts of the views and of ``games``, as read through SQL.
     """
-    league = League.from_store(store)
-    views = {
-        "lineup_stint_stats": league.stint_stats,
-        "lineup_aggregated_stats": league.lineup_stats,
-        "player_impact_stats": league.player_stats,
-        "game_lineup_summary": league.game_summary,
-    }
-    tables = {table.spec.name: table.read() for table in store.base_tables}
+    views = _views(League.from_store(store))
+    tables = {table.spec.name: table.read() for table in (*store.base_tables, store.game_schedule)}
     for name, rows in {**tables, **views}.items():
         rows.createOrReplaceTempView(name)
     counted = [*views, "games"]
@@ -54,6 +57,25 @@ def copy_to_database(store: Store, database: Database) -> None:
         database.insert_absent(table.spec, table.read())
 
 
+def mirror_to_database(store: Store, database: Database) -> None:
+    """Make the database equal to the store: its tables, its schedule and the four views' rows.
+
+    Unlike ``copy_to_database``, this also carries over corrections, rebuilds and removals.
+    """
+    for table in (*store.base_tables, store.game_schedule):
+        database.mirror(table.spec, table.read())
+    league = League.from_store(store)
+    with Workspace(store.spark) as workspace:
+        league.stint_stats = league.stint_scores = workspace.keep(league.stint_stats)
+        for name, rows in _views(league).items():
+            database.mirror(TableSpec(name, rows.schema, VIEW_KEYS[name]), workspace.keep(rows))
+
+
+def _views(league: League) -> dict[str, DataFrame]:
+    views = (league.stint_stats, league.lineup_stats, league.player_stats, league.game_summary)
+    return dict(zip(VIEW_KEYS, views, strict=True))
+
+
 def export_lineup_names(league: League, file_path: str) -> DataFrame:
     """Write the most used lineups with their players' names as CSV, and read the file back."""
     report = most_used_lineup_names(league.lineup_stats, league.players)

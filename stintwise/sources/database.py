@@ -1,6 +1,7 @@
 """Keyed tables in a relational database, such as the PostgreSQL that a dashboard reads."""
 
 import logging
+import math
 from collections.abc import Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from stintwise.sources.schemas import LONG, TEXT, schema_of
+from stintwise.sources.scratch import checkpointed
 from stintwise.sources.table import TableSpec
 
 logger = logging.getLogger(__name__)
@@ -21,6 +24,10 @@ URL_SETTING = "spark.stintwise.jdbc.url"
 PROPERTY_SETTINGS = {name: f"spark.stintwise.jdbc.{name}" for name in ("user", "password")}
 INSERT_ATTEMPTS = 3
 
+_IDS_PER_BAR = 64
+_CHECKSUMS = schema_of(unit=LONG, checksum=LONG)
+_STALE_UNITS = TableSpec("stale_units", schema_of(unit=LONG), key=("unit",))
+
 
 @dataclass(frozen=True)
 class Database:
@@ -35,6 +42,7 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     batch_size: int = 1000
+    rows_per_transaction: int = 250_000
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> Self:
@@ -47,7 +55,7 @@ class Database:
 
     def create_if_absent(self, spec: TableSpec) -> None:
         """Create the spec's table with its primary key, which Spark's writer cannot declare."""
-        columns = [f"{_quoted(column.name)} {self._sql_type(column)}" for column in spec.schema]
+        columns = [f"{_quoted(each.name)} {self._sql_type(each, spec)}" for each in spec.schema]
         primary_key = f"PRIMARY KEY ({', '.join(map(_quoted, spec.key))})"
         with closing(self._connect()) as connection:
             catalog = connection.getMetaData()
@@ -57,40 +65,96 @@ class Database:
                 )
 
     def insert_absent(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Insert the rows whose keys the table lacks.
+        """Insert the rows whose keys the table lacks, one range of keys to a transaction.
 
-        Each task commits its rows in one transaction. If its executor is lost after the commit,
-        the rerun breaks the primary key instead of doubling rows, and the insert starts over with
-        the keys that are still absent.
+        The ranges are cut from the rows, and only stored keys within them are fetched. If an
+        executor is lost after a commit, the rerun breaks the primary key instead of doubling rows,
+        and those ranges start over with the keys that are still absent.
+        """
+        ranges = self._ranges(rows.select(spec.key[0]).withColumn("rows", F.lit(1)))
+        for first in range(0, len(ranges), self.connections):
+            wave = ranges[first : first + self.connections]
+            offered = rows.where(F.col(spec.key[0]).between(wave[0][0], wave[-1][1]))
+            stored = self._scan(_quoted(spec.name), _conditions(spec.key[0], wave)).hint("merge")
+            for attempt in range(1, INSERT_ATTEMPTS + 1):
+                try:
+                    self._insert(spec, offered.join(stored, list(spec.key), "left_anti"))
+                    break
+                except Py4JJavaError:
+                    if attempt == INSERT_ATTEMPTS:
+                        raise
+                    logger.warning("Insert into %s failed; trying its absent keys again", spec.name)
+
+    def mirror(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Make the table equal to the rows, by rewriting the units in which the two differ.
+
+        A unit is a value of the first key column, such as a game. A checksum of each is kept in a
+        table beside the copy. It goes first and comes back last, so a stopped run is made up for.
         """
-        for attempt in range(1, INSERT_ATTEMPTS + 1):
-            try:
-                stored = self.read(spec).hint("merge")
-                self._insert(spec, rows.join(stored, list(spec.key), "left_anti"))
-                return
-            except Py4JJavaError:
-                if attempt == INSERT_ATTEMPTS:
-                    raise
-                logger.warning("Insert into %s failed; trying its absent keys again", spec.name)
+        unit = spec.key[0]
+        mirrored = TableSpec(f"{spec.name}_checksums", _CHECKSUMS, key=("unit",))
+        for table in (spec, mirrored, _STALE_UNITS):
+            self.create_if_absent(table)
+        checksum = F.bit_xor(F.xxhash64(F.to_json(F.struct(spec.schema.names))))
+        wanted = rows.groupBy(F.col(unit).alias("unit")).agg(checksum.alias("checksum"))
+        # Units that only ``insert_absent`` brought in get a checksum that matches nothing.
+        self._execute(
+            f'INSERT INTO {_quoted(mirrored.name)} ("unit") SELECT DISTINCT {_quoted(unit)} '
+            f"FROM {_quoted(spec.name)} WHERE NOT EXISTS "
+            f'(SELECT 1 FROM {_quoted(mirrored.name)} WHERE "unit" = {_quoted(unit)})'
+        )
+        stored = self.read(mirrored).toDF("unit", "stored")
+        compared = wanted.join(stored, "unit", "full")
+        stale = checkpointed(compared.where("(checksum = stored) IS NOT TRUE"))
+        if stale.isEmpty():
+            return
+        self._execute(f"DELETE FROM {_quoted(_STALE_UNITS.name)}")
+        self.insert_absent(_STALE_UNITS, stale.select("unit"))
+        listed = f'SELECT "unit" FROM {_quoted(_STALE_UNITS.name)}'
+        for table in (mirrored, spec):
+            is_stale = f"{_quoted(table.key[0])} IN ({listed})"
+            for within in _conditions(table.key[0], self._stored_ranges(table)):
+                self._execute(f"DELETE FROM {_quoted(table.name)} WHERE {within} AND {is_stale}")
+        self.insert_absent(spec, rows.join(stale, F.col(unit) == F.col("unit"), "left_semi"))
+        self.insert_absent(mirrored, stale.drop("stored").dropna())
 
     def read(self, spec: TableSpec) -> DataFrame:
-        """The whole table, scanned in parallel over ranges of its first key column.
-
-        Ids come in clumps, so the ranges are cut at quantiles instead of being equally wide.
-        """
-        table, column = _quoted(spec.name), _quoted(spec.key[0])
-        levels = [part / self.connections for part in range(self.connections)]
-        ids = self._scan(f"(SELECT DISTINCT {column} FROM {table}) ids")
-        cuts = sorted(set(ids.agg(F.percentile_approx(spec.key[0], levels)).first()[0] or []))[1:]
-        if not cuts:
-            return self._scan(table)
-        inner = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
-        return self._scan(table, [f"{column} < {cuts[0]}", *inner, f"{column} >= {cuts[-1]}"])
+        """The table as it is now, scanned in parallel over ranges of its first key column."""
+        ranges = _conditions(spec.key[0], self._stored_ranges(spec))
+        return self._scan(_quoted(spec.name), ranges or None).coalesce(self.connections)
 
     def read_game(self, spec: TableSpec, game_id: int) -> DataFrame:
         """One game's rows. The database does the filtering."""
         return self._scan(_quoted(spec.name)).where(F.col("game_id") == game_id)
 
+    def _stored_ranges(self, spec: TableSpec) -> list[tuple[int, int]]:
+        """The ranges of a stored table, from a coarse histogram that the database works out."""
+        column = _quoted(spec.key[0])
+        histogram = self._scan(
+            f'(SELECT MIN({column}) AS "low", MAX({column}) AS "high", COUNT(*) AS "rows" '
+            f"FROM {_quoted(spec.name)} GROUP BY {column} / {_IDS_PER_BAR}) histogram"
+        )
+        lows, highs = histogram.select("low", "rows"), histogram.selectExpr("high", "0")
+        return self._ranges(checkpointed(lows.union(highs)))
+
+    def _ranges(self, ids: DataFrame) -> list[tuple[int, int]]:
+        """Cut ids, each with its number of rows, into inclusive ranges of a transaction's size.
+
+        Ids come in clumps, so the ranges are cut at quantiles instead of being equally wide.
+        """
+        id_, rows = map(F.col, ids.columns)
+        total, lowest, highest = ids.agg(F.sum(rows), F.min(id_), F.max(id_)).first()
+        if total is None:
+            return []
+        count = max(self.connections, math.ceil(total / self.rows_per_transaction))
+        levels = [part / count for part in range(count)]
+        lows = sorted({lowest, *ids.agg(F.percentile_approx(id_, levels)).first()[0]})
+        return [(low, following - 1) for low, following in pairwise([*lows, highest + 1])]
+
+    def _execute(self, statement: str) -> None:
+        with closing(self._connect()) as connection:
+            connection.createStatement().execute(statement)
+
     def _scan(self, table: str, ranges: list[str] | None = None) -> DataFrame:
         properties = {"fetchsize": str(self.batch_size), **self.properties}
         return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=properties)
@@ -112,8 +176,10 @@ class Database:
     def _dialect(self) -> JavaObject:
         return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
 
-    def _sql_type(self, column: StructField) -> str:
-        """The type that Spark's writer would give the column in this database."""
+    def _sql_type(self, column: StructField, spec: TableSpec) -> str:
+        """The type that Spark's writer would give the column, unless a key cannot have it."""
+        if column.dataType == TEXT and column.name in spec.key:
+            return "VARCHAR(255)"
         data_type = self.spark._jsparkSession.parseDataType(column.dataType.json())
         return self._jdbc.JdbcUtils.getJdbcType(data_type, self._dialect).databaseTypeDefinition()
 
@@ -124,5 +190,9 @@ class Database:
         return self._dialect.createConnectionFactory(options).apply(-1)
 
 
+def _conditions(column: str, ranges: list[tuple[int, int]]) -> list[str]:
+    return [f"{_quoted(column)} BETWEEN {low} AND {high}" for low, high in ranges]
+
+
 def _quoted(identifier: str) -> str:
     return f'"{identifier}"'

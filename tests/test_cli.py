@@ -5,7 +5,7 @@ import pytest
 from stintwise.cli import main
 from stintwise.jobs.totals import LINEUP_TOTALS
 from tests.compare import rows_of
-from tests.leagues import FeedRows, add_tied_game
+from tests.leagues import HOME, FeedRows, add_tied_game
 
 
 @pytest.fixture
@@ -61,3 +61,17 @@ def test_query_writes_its_result(spark, feed_dir, tmp_path):
     output = str(tmp_path / "result")
     assert main(["query", "validate_games", "--feeds", feed_dir, "--output", output]) == 0
     assert rows_of(spark.read.parquet(output), "accepted") == [(False,), (True,)]
+
+
+def test_query_takes_the_filters_that_it_has_and_refuses_others(spark, feed_dir, tmp_path):
+    call = ["--feeds", feed_dir, "--output", str(tmp_path / "result"), "--season", "2024-25"]
+    filters = ["--team-id", str(HOME), "--min-minutes", "1", "--min-games", "2"]
+    assert main(["query", "best_lineups", *call, *filters]) == 0
+    assert rows_of(spark.read.parquet(call[3]), "team_id") == [(HOME,)] * 2
+    with pytest.raises(SystemExit, match="no filter on season"):
+        main(["query", "game_clock", *call])
+
+
+def test_pending_lists_what_the_store_lacks(places, capsys):
+    assert main(["pending", *places]) == 0
+    assert "0000000002" in capsys.readouterr().out

@@ -1,16 +1,20 @@
 """The JDBC copy, against the Derby library inside Spark's own process. No server is started."""
 
 import uuid
+from dataclasses import replace
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from stintwise.jobs.ingest import ingest_schedule
-from stintwise.jobs.publish import copy_to_database
+from stintwise.jobs.publish import VIEW_KEYS, copy_to_database, mirror_to_database, publish_views
+from stintwise.jobs.repairs import rebuild_stints
 from stintwise.sources.database import Database
 from stintwise.sources.feeds import Feeds
 from stintwise.sources.store import PLAY_BY_PLAY, TEAMS
+from stintwise.sources.table import TableSpec
 from tests.compare import rows_of
+from tests.leagues import HOME, FeedRows, add_tied_game
 
 
 @pytest.fixture
@@ -31,6 +35,41 @@ def test_copying_twice_stores_every_row_once_and_unchanged(spark, odd, store, da
     assert rows_of(database.read_game(PLAY_BY_PLAY, game_id)) == rows_of(one_game)
 
 
+def test_mirror_carries_over_a_rebuild_a_removal_and_the_views(spark, store, database):
+    rows = add_tied_game(add_tied_game(FeedRows(), 1), 2)
+    rows.add("profile_feed", person_id=9, player_slug="nine")
+    ingest_schedule(rows.feeds(spark), store)
+    copy_to_database(store, database)
+    rows.spells(1, HOME, [9], 100, 200)
+    rebuild_stints(rows.feeds(spark)["rotation_feed"], store)
+    store.games.delete(store.games.read().where("game_id = 2"))
+
+    mirror_to_database(store, database)
+    publish_views(store)
+    views = [TableSpec(name, spark.table(name).schema, key) for name, key in VIEW_KEYS.items()]
+    for spec in (store.games.spec, store.lineup_stints.spec, store.game_schedule.spec, *views):
+        assert rows_of(database.read(spec)) == rows_of(spark.table(spec.name)) != []
+
+
+def test_mirror_rewrites_only_what_changed_in_bounded_transactions(spark, database, monkeypatch):
+    database = replace(database, connections=2, rows_per_transaction=5)
+    teams = spark.createDataFrame([(n * n, "Team", None) for n in range(20)], TEAMS.schema)
+    renamed = teams.where("team_id > 0").selectExpr(
+        "team_id", "if(team_id = 4, 'New', team_name) AS team_name", "abbreviation"
+    )
+    insert, inserted = Database._insert, []
+
+    def counted_insert(self, spec, rows):
+        inserted.extend([rows.count()] * (spec == TEAMS))
+        insert(self, spec, rows)
+
+    monkeypatch.setattr(Database, "_insert", counted_insert)
+    for rows in (teams, renamed, renamed):
+        database.mirror(TEAMS, rows)
+    assert rows_of(database.read(TEAMS)) == rows_of(renamed)
+    assert inserted == [9, 11, 1]
+
+
 def test_task_that_runs_again_after_its_commit_doubles_nothing(spark, database, monkeypatch):
     teams = spark.createDataFrame([(n, "Team", None) for n in range(9)], TEAMS.schema)
     insert, attempts = Database._insert, []
