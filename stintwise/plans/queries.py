@@ -1,12 +1,9 @@
 """The core relations as ready-made queries over a folder of feeds."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stintwise.defaults import CURRENT_SEASON, LAST_LOAD_AT
-from stintwise.plans import actions, games, matchups, players, rotations, stints, validation, views
+from stintwise.defaults import CURRENT_SEASON
+from stintwise.plans import actions, matchups, players, rotations, stints, validation, views
 from stintwise.plans.league import League
 from stintwise.rules import REGULATION_PERIODS
 from stintwise.sources.feeds import Feeds
@@ -29,14 +26,27 @@ def untyped_actions(spark: SparkSession, feed_dir: str) -> DataFrame:
     return actions.untyped_actions(league.actions).select(*actions.ACTION_COLUMNS)
 
 
-def slice_actions(spark: SparkSession, feed_dir: str, *, season: str = CURRENT_SEASON) -> DataFrame:
-    """What the busiest team did in the last periods and overtimes of a season."""
-    league = League.from_folder(spark, feed_dir)
-    late_actions = actions.slice_actions(
-        league.actions, league.schedule, season=season, from_period=REGULATION_PERIODS
-    )
-    by_busiest_team = F.col("team_id") == actions.busiest_team(league.action_facts).scalar()
-    return late_actions.where(by_busiest_team).select(*actions.ACTION_COLUMNS)
+def slice_actions(
+    spark: SparkSession,
+    feed_dir: str,
+    *,
+    season: str | None = None,
+    game_id: int | None = None,
+    period: int | None = None,
+    team_id: int | None = None,
+    action_id: int | None = None,
+) -> DataFrame:
+    """The actions that pass every filter that is given.
+
+    Without any, what the busiest team did in the last periods and overtimes of the current season.
+    """
+    filters = {"period": period, "team_id": team_id, "action_id": action_id}
+    if {season, game_id, *filters.values()} == {None}:
+        busiest = actions.busiest_team(League.from_folder(spark, feed_dir).action_facts)
+        season = CURRENT_SEASON
+        filters = {"from_period": REGULATION_PERIODS, "team_id": busiest.scalar()}
+    league = League.from_folder(spark, feed_dir, season=season, game_id=game_id)
+    return actions.slice_actions(league.actions, **filters).select(*actions.ACTION_COLUMNS)
 
 
 def scheduled_games(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -44,18 +54,6 @@ def scheduled_games(spark: SparkSession, feed_dir: str) -> DataFrame:
     return League.from_folder(spark, feed_dir).schedule
 
 
-def pending_games(
-    spark: SparkSession, feed_dir: str, *, last_load_at: datetime = LAST_LOAD_AT
-) -> DataFrame:
-    """The scheduled games of which the last load saw no action."""
-    league = League.from_folder(spark, feed_dir)
-    return games.pending_games(
-        league.schedule,
-        loaded=games.games_in(league.feeds.fetched_before(last_load_at)["action_feed"]),
-        delivered=games.games_in(league.feeds["action_feed"]),
-    )
-
-
 def games_from_box_scores(spark: SparkSession, feed_dir: str) -> DataFrame:
     """One row per game with its home and away teams and scores."""
     return League.from_folder(spark, feed_dir).games
