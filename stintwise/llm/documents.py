@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_ASIDE = "aside_"
+
 
 def whole_text() -> Column:
     """The ``text`` column, with null as the empty text."""
@@ -17,6 +19,33 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
 
 
+def aside(name: str) -> str:
+    """The name under which ``set_aside`` keeps a column."""
+    return _ASIDE + name.encode().hex()
+
+
+def set_aside(documents: DataFrame) -> list[Column]:
+    """All of the caller's columns, under names that no working column can have."""
+    quoted = {name: "`" + name.replace("`", "``") + "`" for name in documents.columns}
+    return [F.col(quoted[name]).alias(aside(name)) for name in documents.columns]
+
+
+def restored(rows: DataFrame, *added: str) -> DataFrame:
+    """The columns that were set aside, then the ``added`` ones, which replace their namesakes."""
+    aside = (column for column in rows.columns if column.startswith(_ASIDE))
+    names = {column: bytes.fromhex(column.removeprefix(_ASIDE)).decode() for column in aside}
+    own = (F.col(column).alias(name) for column, name in names.items() if name.lower() not in added)
+    return rows.select(*own, *added)
+
+
+def keep_rows(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents whose ``row_key`` is in ``wanted.row``, once each, with all their columns."""
+    rows = documents.select(F.struct("*").alias("document"), row_key().alias("row"))
+    other_columns = F.to_json(F.col("document").dropFields("text"))
+    once = rows.groupBy("row").agg(F.min_by("document", other_columns).alias("document"))
+    return once.join(wanted.select("row"), "row", "left_semi").select("document.*")
+
+
 def packed() -> Column:
     """All of the caller's columns as one, ``document``, so that none meets a working column."""
     return F.struct("*").alias("document")
@@ -27,11 +56,3 @@ def unpacked(rows: DataFrame, *added: str) -> DataFrame:
     own = rows.schema["document"].dataType.names
     kept = [F.col("document")[name].alias(name) for name in own if name.lower() not in added]
     return rows.select(*kept, *added)
-
-
-def keep_rows(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The documents whose ``row_key`` is in ``wanted.row``, once each, with all their columns."""
-    rows = documents.select(packed(), row_key().alias("row"))
-    other_columns = F.to_json(F.col("document").dropFields("text"))
-    once = rows.groupBy("row").agg(F.min_by("document", other_columns).alias("document"))
-    return unpacked(once.join(wanted.select("row"), "row", "left_semi"))
