@@ -28,10 +28,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import pre_tokenizers
 
 from stintwise.llm.batches import run_starts, runs, stretches, tuples
-from stintwise.llm.documents import packed, unpacked, whole_text
+from stintwise.llm.documents import restored, set_aside, whole_text
 from stintwise.llm.stages import shuffle_partitions
 
 BLOCK_WORDS = 1_500_000
+# Decoding looks up several tokens in each row, because a row costs far more than a lookup.
+_TOKENS_PER_ROW = 8
 
 # The split pattern of byte-level BPE. A character that the JVM does not know yet (\p{Cn}) stays
 # with its neighbours, and that word is split further when it is encoded.
@@ -120,19 +122,23 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, keep_ids: bool = False) -> D
     Null or no ids give the empty text, null and unknown ids are skipped, and bytes that are not
     UTF-8 become U+FFFD. Each row is decoded on its own, whatever its length.
     """
-    pieces = vocabulary.pieces()
-    table = pa.table({"id": pa.array(pieces.keys(), pa.int32()), "piece": list(pieces.values())})
-    carried = packed() if keep_ids else packed().withField("ids", F.lit(None).cast("int"))
-    # The vocabulary bounds the broadcast. The join streams, so a row's pieces stay in order.
-    tokens = (
-        rows.select(carried.alias("document"), "ids")
-        .select("document", F.posexplode_outer("ids").alias("position", "id"))
-        .join(F.broadcast(rows.sparkSession.createDataFrame(table)), "id", "left")
-        .select(F.when(F.zeroifnull("position") == 0, F.col("document")).alias("document"), "piece")
+    known = vocabulary.pieces()
+    table = pa.table({"id": pa.array(known.keys(), pa.int32()), "piece": list(known.values())})
+    pieces = rows.sparkSession.createDataFrame(table)
+    carried = F.struct(F.lit(True), *set_aside(rows if keep_ids else rows.drop("ids")))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("ids") - 1, F.lit(0)), F.lit(_TOKENS_PER_ROW))
+    tokens = rows.select(carried.alias("document"), "ids").withColumn("start", F.explode(starts))
+    # The vocabulary bounds the broadcast. The joins stream, so a text's pieces stay in order.
+    for slot in range(_TOKENS_PER_ROW):
+        is_next = F.get("ids", F.col("start") + slot) == F.col(f"id{slot}")
+        tokens = tokens.join(F.broadcast(pieces.toDF(f"id{slot}", f"piece{slot}")), is_next, "left")
+    found = (F.coalesce(f"piece{slot}", F.lit(b"")) for slot in range(_TOKENS_PER_ROW))
+    tokens = tokens.select(
+        F.when(F.col("start") == 0, F.col("document")).alias("document"),
+        F.concat(*found).alias("piece"),
     )
     schema = StructType([tokens.schema["document"], StructField("text", StringType())])
-    decoded = unpacked(tokens.mapInArrow(_join_pieces, schema), "text")
-    return decoded if keep_ids else decoded.drop("ids")
+    return restored(tokens.mapInArrow(_join_pieces, schema).select("document.*", "text"), "text")
 
 
 def split_words(text: Column, vocabulary: Vocabulary) -> Column:
