@@ -85,6 +85,17 @@ def action_facts(action_feed: DataFrame) -> DataFrame:
     return latest_numbers(deliveries, ACTION_KEY)
 
 
+def scoring_facts(facts: DataFrame) -> DataFrame:
+    """The times and shots of ``action_facts``, in a form whose one shuffle all readers can share.
+
+    Spark reuses a shuffle only between identical plans. These filters drop no row, but they keep
+    it from pruning the columns and null keys differently for each reader.
+    """
+    shared = ["tenths_into_game", "team_id", "points", "is_field_goal"]
+    keyed = facts.where("game_id IS NOT NULL AND action_id IS NOT NULL")
+    return keyed.select(*ACTION_KEY, *shared).dropna(how="all", subset=shared)
+
+
 def with_derived_columns(actions: DataFrame) -> DataFrame:
     """Add the ``CLOCK_COLUMNS``, ``FACT_COLUMNS`` and ``substitution_text`` to stored actions.
 

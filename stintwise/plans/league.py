@@ -65,6 +65,7 @@ class League:
             .join(games.games_in(league.actions), "game_id", "left_semi")
             .select(*stints.STINT_COLUMNS)
         )
+        league._stints_and_shots = league.stints, league.actions
         # Stored stints may be newer than the stored actions, which rules out the shortcut.
         league.stint_scores = league.stint_stats
         return league
@@ -117,12 +118,12 @@ class League:
     @cached_property
     def stint_stats(self) -> DataFrame:
         """The view ``lineup_stint_stats``."""
-        return views.lineup_stint_stats(self.stints, self.action_facts)
+        return views.lineup_stint_stats(*self._stints_and_shots)
 
     @cached_property
     def stint_scores(self) -> DataFrame:
         """``stint_stats`` without its event counts, which nothing above the stint level needs."""
-        return views.stint_scores(self.stints, self.action_facts)
+        return views.stint_scores(*self._stints_and_shots)
 
     @cached_property
     def game_totals(self) -> DataFrame:
@@ -147,4 +148,10 @@ class League:
     @cached_property
     def matchups(self) -> DataFrame:
         """One row per stretch in which one five faced another."""
-        return matchups.lineup_matchups(self.stints, self.action_facts)
+        return matchups.lineup_matchups(*self._stints_and_shots)
+
+    @cached_property
+    def _stints_and_shots(self) -> tuple[DataFrame, DataFrame]:
+        """The stints and the actions that score them, from a single pass over the action feed."""
+        facts = actions.scoring_facts(self.action_facts)
+        return stints.lineup_stints(self.changes, facts), facts

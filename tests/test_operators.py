@@ -179,7 +179,8 @@ def test_ridge_is_accurate_on_unconnected_groups_with_heavy_weights(spark, rng):
     rows = [(ten[:5], ten[5:], 1000 * rng.random(), rng.gauss(5, 30)) for ten in tens]
     design = np.array([[(n in plus) - (n in minus) for n in names] for plus, minus, _, _ in rows])
     weight, target = np.array([row[2:] for row in rows]).T
-    exact = np.linalg.solve(design.T * weight @ design + 20 * np.eye(28), design.T * weight @ target)
+    weighted = design.T * weight
+    exact = np.linalg.solve(weighted @ design + 20 * np.eye(28), weighted @ target)
     fitted = ridge.fit_ridge(spark.createDataFrame(rows, OBSERVATION), penalty=20)
     assert dict(fitted.collect()) == pytest.approx(dict(zip(names, exact, strict=True)), abs=1e-3)
 

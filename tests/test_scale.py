@@ -59,6 +59,13 @@ def test_repeated_deliveries_are_reduced_before_the_first_shuffle(league, plan_o
     assert "partial_sum" in plan_of(league.segments).rpartition("Exchange")[2]
 
 
+@pytest.mark.parametrize("view", ["stint_stats", "lineup_stats", "matchups"])
+def test_views_read_the_action_feed_once(league, plan_of, view):
+    rows = getattr(league, view)
+    rows.collect()
+    assert plan_of(rows).partition("Initial Plan")[0].count("action_feed.parquet") == 1
+
+
 def test_few_games_are_filtered_in_the_scan(league, plan_of):
     games = GameSet(league.schedule.orderBy("game_id").limit(3))
     plan = plan_of(League(league.feeds.for_games(games)).stints)
