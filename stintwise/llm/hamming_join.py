@@ -51,7 +51,7 @@ def hamming_links(
     """
     entries = _entries(signatures, index)
     shared = stages.keep(entries.groupBy("group").count().where("count > 1").select("group"))
-    entries = stages.keep(entries.join(shared.hint("shuffle_hash"), "group", "left_semi"))
+    entries = stages.keep(entries.join(shared, "group", "left_semi"))
     # Close signatures meet in many buckets. Of buckets with the same members, one is enough.
     roll = F.struct(F.bit_xor(F.xxhash64("node")), F.min("node"), F.max("node"), F.count("*"))
     distinct = (

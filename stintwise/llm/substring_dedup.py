@@ -70,7 +70,7 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_BYTES) -> DataFram
             .agg(F.sort_array(F.collect_set(covered)).alias("covered"))
         )
     cut = (
-        rows.join(repeats.hint("shuffle_hash"), "row", "left")
+        rows.join(repeats, "row", "left")
         .withColumn("data", F.coalesce("document.text", F.lit("")).cast("binary"))
         .withColumn("n_bytes", F.length("data").cast("long"))
         .withColumn("removed", _merged(F.coalesce("covered", F.array())))
@@ -93,7 +93,7 @@ def _repeated_windows(
     recurring = stages.keep(
         pieces.groupBy("anchor").agg(occurrences.alias("count")).where("count > 1").select("anchor")
     )
-    pieces = stages.keep(pieces.join(recurring.hint("shuffle_hash"), "anchor", "left_semi"))
+    pieces = stages.keep(pieces.join(recurring, "anchor", "left_semi"))
     distinct = stages.keep(_distinct_pieces(pieces, texts, stages))
 
     crowded = (F.col("crowd") > _PIECES_PER_ARRAY) & F.lit(bool(longer))
