@@ -85,8 +85,10 @@ class Vocabulary:
         }
 
 
-def encode(documents: DataFrame, vocabulary: Vocabulary, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """For each row, ``doc_id``, its token ``ids``, and ``id_bytes``: the ids as 32-bit little-endian.
+def encode(
+    documents: DataFrame, vocabulary: Vocabulary, block_words: int = BLOCK_WORDS
+) -> DataFrame:
+    """Each row's ``doc_id``, its token ``ids``, and those as 32-bit little-endian ``id_bytes``.
 
     Special tokens in a text become their ids; none are added, and no text is ever cut short. Null
     and empty texts have no tokens. Null ids and repeated rows come back as they went in, other
@@ -106,7 +108,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, block_words: int = BLOC
         blocks.mapInArrow(partial(_deal_words, buckets), "bucket long, asker binary, words binary")
         .repartition("bucket")
         .sortWithinPartitions("bucket")
-        .mapInArrow(partial(_encode_buckets, model), "bucket long, asker binary, ids binary")
+        .mapInArrow(partial(_encode_words, model), "bucket long, asker binary, ids binary")
     )
 
     def place(block: pa.Table, answers: pa.Table) -> pa.Table:
@@ -220,7 +222,7 @@ def _deal_words(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         )
 
 
-def _encode_buckets(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode_words(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Answer each list of words with their numbers of ids, followed by the ids."""
     ids, ranks, special = model.value
     splitter = pre_tokenizers.ByteLevel(add_prefix_space=False)

@@ -141,9 +141,10 @@ def find_near_copies(
     Other columns are ignored, and an empty table gives no rows.
     """
     first_row = F.min(F.struct(F.col("row.doc_id").isNull(), "row"))["row"]
+    texts = documents.select(row_key().alias("row"), whole_text().alias("text"))
     with Stages(documents.sparkSession) as stages:
-        sketch = likeness.sketch(F.col("text")).alias("sketch")
-        rows = stages.keep(documents.select(row_key().alias("row"), sketch).select("row", "sketch.*"))
+        sketched = texts.withColumn("sketch", likeness.sketch(F.col("text")))
+        rows = stages.keep(sketched.select("row", "sketch.*"))
         sets = stages.keep(
             rows.where(F.col("n_shingles") > 0)
             .groupBy("digest", "signature")
@@ -152,11 +153,11 @@ def find_near_copies(
         )
         close = hamming_links(sets, likeness.index, stages, block_rows)
         nearby = connected_components(close, stages)
-        texts = documents.select(row_key().alias("row"), whole_text().cast("binary").alias("payload"))
         members = stages.keep(
             nearby.join(sets, "node")
             .join(texts.dropDuplicates(["row"]), "row")
-            .select(F.col("component").alias("group"), "node", "payload")
+            .select("component", "node", F.col("text").cast("binary"))
+            .toDF("group", "node", "payload")
         )
         confirmed = spanning_links(members, likeness.comparer, stages, block_rows)
         linked_sets = stages.keep(connected_components(confirmed, stages).join(sets, "node"))

@@ -118,4 +118,5 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _fold(folds: int) -> Column:
+    """A row's fold. A null id has none: it is not trained on, and its ``held_out`` is null."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds

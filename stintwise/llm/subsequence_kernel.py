@@ -56,7 +56,8 @@ class SubsequenceKernel:
             counts = np.searchsorted(features, some.features, side="right") - firsts
             hits = ranges(firsts, counts)
             cells = some.words.repeat(counts) * len(landmarks) + owners[hits]
-            np.add.at(kernel.ravel(), cells, (some.values.repeat(counts) * values[hits]).astype(float))
+            terms = some.values.repeat(counts) * values[hits]
+            np.add.at(kernel.ravel(), cells, terms.astype(float))
         return kernel
 
     def combination(self, landmarks: Sequence[str], coefficients: np.ndarray) -> np.ndarray:
@@ -71,7 +72,8 @@ class SubsequenceKernel:
         products = np.zeros(len(words))
         for some in self.entries(words):
             firsts, _ = runs(run_starts(some.words))
-            products[some.words[firsts]] = np.add.reduceat(some.values * weights[some.features], firsts)
+            terms = some.values * weights[some.features]
+            products[some.words[firsts]] = np.add.reduceat(terms, firsts)
         return products
 
     def _vectors(self, numbers: np.ndarray, codes: np.ndarray) -> Entries:

@@ -47,7 +47,7 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_BYTES) -> DataFram
     ``removed`` (the maximal runs, as ``start`` and ``end`` offsets into the UTF-8 text) and
     ``kept_bytes``, which is binary because a run may end inside a character.
 
-    Null texts are empty, texts shorter than a window lose nothing, and long ones are searched whole.
+    Null texts are empty, those shorter than a window lose nothing, and long ones are read whole.
     Repeated rows repeat each other, and ids may be null. Other columns are kept, unless they have
     one of the new names. An empty table gives no rows.
     """

@@ -17,7 +17,7 @@ from stintwise.llm.batches import ranges, run_starts, runs
 def suffix_arrays(data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Sort the suffixes of each of several byte strings, which lie end to end in ``data``.
 
-    Returns positions in ``data``: those of the first string in order, then of the second, and so on.
+    Returns positions in ``data``: the first string's in order, then the second's, and so on.
     """
     # A sentinel below all bytes stands before each string, and so also ends the one before it.
     roots = lengths.cumsum() - lengths + np.arange(len(lengths))
@@ -32,7 +32,7 @@ def suffix_arrays(data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 def _group_by_lyndon_prefix(
     symbols: np.ndarray, string: np.ndarray, roots: np.ndarray, lengths: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each suffix's group, named by its first slot in the array, and its previous smaller suffix."""
+    """Each suffix's group, named by its first slot, and its previous smaller suffix."""
     size = len(symbols)
     by_symbol = symbols.argsort(kind="stable")
     key = (string.astype(np.int64) << 9 | symbols)[by_symbol]

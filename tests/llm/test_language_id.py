@@ -17,12 +17,14 @@ ACCENTS = {
 }
 
 
+def example(seed, words, lang):
+    return seed, prose(seed, words).translate(ACCENTS[lang]), lang
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     sizes = {"plain": 300, "round": 30, "greek": 3}
-    rows = [
-        (n, prose(n, 40).translate(ACCENTS[lang]), lang) for lang in sizes for n in range(sizes[lang])
-    ]
+    rows = [example(n, 40, lang) for lang in sizes for n in range(sizes[lang])]
     rows += [(None, None, "empty"), (1, "123", "digits"), (2, prose(0, 9), None), *rows[:5]]
     return fit_languages(table(spark, rows, LABELLED), sample_rows=50, landmarks=30)
 
@@ -37,7 +39,7 @@ def test_presence_vectors_give_the_blended_spectrum_kernel():
 
 
 def test_rare_languages_are_learned_too(spark, model):
-    rows = [(n, prose(n, n).translate(ACCENTS[lang]), lang) for lang in ACCENTS for n in (5, 50_000)]
+    rows = [example(n, n, lang) for lang in ACCENTS for n in (5, 50_000)]
     assert model.languages == sorted(ACCENTS)
     assert model.predict(table(spark, rows, LABELLED)).where("lang = lang_pred").count() == 6
 
@@ -51,8 +53,8 @@ def test_texts_without_letters_are_undetermined(spark, model):
 
 def test_empty_tables(spark, model):
     assert model.predict(table(spark, [])).count() == 0
-    untrained = fit_languages(table(spark, [], LABELLED))
-    assert rows_of(untrained.predict(table(spark, [(1, "a")])), "lang_pred", "score") == [("und", 0)]
+    guessed = fit_languages(table(spark, [], LABELLED)).predict(table(spark, [(1, "a")]))
+    assert rows_of(guessed, "lang_pred", "score") == [("und", 0)]
 
 
 def test_held_out_accuracy_on_the_sample(spark, data_dir):

@@ -28,7 +28,8 @@ def weights_of_mix(spark, target):
     for source, power in powers.items():
         assert weights[source] == pytest.approx(power / sum(powers.values()))
         budget, spent = weights[source] * TOKENS.total() * target.budget, 0
-        for progress, tokens in sorted((r.progress, r.n_tokens) for r in rows if r.source == source):
+        stream = sorted((row.progress, row.n_tokens) for row in rows if row.source == source)
+        for progress, tokens in stream:
             assert progress == pytest.approx(spent / budget)
             spent += tokens
         assert abs(spent - budget) <= 7.5

@@ -36,8 +36,8 @@ def least_largest_shard(rows, shards):
     ends = np.array([0, *accumulate(size for _, size in sorted(groups.items()))])
     best = ends
     for _ in range(shards - 1):
-        best = [np.maximum(best[: at + 1], end - ends[: at + 1]).min() for at, end in enumerate(ends)]
-        best = np.array(best)
+        options = (np.maximum(best[: at + 1], end - ends[: at + 1]) for at, end in enumerate(ends))
+        best = np.array([largest.min() for largest in options])
     return best[-1]
 
 

@@ -20,7 +20,8 @@ few_bytes = strategies.lists(strategies.sampled_from(b"\x00ab\xff"), max_size=50
 def test_suffix_arrays_equal_a_plain_sort(strings):
     expected, offset = [], 0
     for string in strings:
-        expected += [offset + at for _, at in sorted((string[at:], at) for at in range(len(string)))]
+        suffixes = sorted((string[at:], at) for at in range(len(string)))
+        expected += [offset + at for _, at in suffixes]
         offset += len(string)
     data, lengths = np.frombuffer(b"".join(strings), np.uint8), np.array([*map(len, strings)])
     assert suffix_arrays(data, lengths).tolist() == expected

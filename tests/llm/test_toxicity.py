@@ -35,7 +35,8 @@ def test_the_kernel_equals_a_sum_over_all_subsequences():
             for picks in combinations(range(len(marked)), length):
                 if (skipped := picks[-1] - picks[0] + 1 - length) <= subsequence_kernel.MAX_SKIPPED:
                     weights[tuple(marked[at] for at in picks)] += subsequence_kernel.DECAY**skipped
-        return Counter({key: value / math.hypot(*weights.values()) for key, value in weights.items()})
+        norm = math.hypot(*weights.values())
+        return Counter({key: value / norm for key, value in weights.items()})
 
     words = ["a", "ab", "aaaaaa", "banana", "bandana", "dimwit", "dimxwit", "漢字漢"]
     vectors = [vector(word) for word in words]
