@@ -153,11 +153,18 @@ def _ngrams(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     padded = [f" {text.lower()} " for text in texts]
     codes = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
     owners = np.arange(len(texts), dtype=np.uint32).repeat([len(text) for text in padded])
-    hashes, keys = np.zeros(len(codes) + 1, np.uint32), []
+    keys = np.zeros(0, np.uint32)
+    # Repeats are dropped stretch by stretch, so that a very long text never has all its n-grams.
+    for start in range(0, len(codes), 2 * _CHARS_AT_ONCE):
+        stretch = slice(start, start + 2 * _CHARS_AT_ONCE + _LONGEST_NGRAM - 1)
+        keys = np.sort(np.concatenate([keys, *_ngram_keys(codes[stretch], owners[stretch])]))
+        keys = keys[run_starts(keys)]
+    return keys >> _FEATURE_BITS, keys & ((1 << _FEATURE_BITS) - 1)
+
+
+def _ngram_keys(codes: np.ndarray, owners: np.ndarray) -> Iterator[np.ndarray]:
+    hashes = np.zeros(len(codes) + 1, np.uint32)
     for last in range(_LONGEST_NGRAM):
         hashes = (hashes[:-1] ^ hashes[:-1] >> 15 ^ codes[last:]) * np.uint32(0x9E3779B1)
         key = owners[last:] << _FEATURE_BITS | hashes >> (32 - _FEATURE_BITS)
-        keys.append(key[owners[last:] == owners[: len(key)]])
-    keys = np.sort(np.concatenate(keys))
-    keys = keys[run_starts(keys)]
-    return keys >> _FEATURE_BITS, keys & ((1 << _FEATURE_BITS) - 1)
+        yield key[owners[last:] == owners[: len(key)]]
