@@ -1,6 +1,8 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from typing import Self
@@ -19,7 +21,10 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that ``spark.checkpoint.dir`` names. Only local mode may go without one."""
+    """The folder that ``spark.checkpoint.dir`` names.
+
+    Only local mode may go without one. It gets a folder that lasts as long as the process.
+    """
     context = spark.sparkContext
     in_use = context.getCheckpointDir() or ""
     folder = spark.conf.get(CHECKPOINT_SETTING, "").rstrip("/") or in_use
@@ -27,6 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not runs_in_one_process(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="stintwise-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if urlparse(folder).path not in in_use:
         context.setCheckpointDir(folder)
     return folder
