@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.llm.batches import run_starts, stretches, text_lists, tuples
-from stintwise.llm.documents import packed, unpacked
+from stintwise.llm.documents import restored, set_aside
 from stintwise.llm.stages import Stages
 from stintwise.llm.training import first_of_each_label, nystrom_map, within_bytes
 
@@ -59,8 +59,8 @@ class LanguageModel:
             model = LanguageModel(*shared.value)
             return map(model._predict, text_lists(columns, 16 * _CHARS_AT_ONCE))
 
-        predicted = documents.select(packed(), predictions("text").alias("prediction"))
-        return unpacked(predicted.select("document", "prediction.*"), "lang_pred", "score")
+        predicted = documents.select(*set_aside(documents), predictions("text").alias("prediction"))
+        return restored(predicted.select("*", "prediction.*"), "lang_pred", "score")
 
     def _predict(self, texts: list[str]) -> pa.StructArray:
         names = np.array([*self.languages, UNDETERMINED], object)

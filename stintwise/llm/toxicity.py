@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.llm.batches import mixed, run_starts, runs, text_lists
-from stintwise.llm.documents import packed, unpacked, whole_text
+from stintwise.llm.documents import restored, set_aside, whole_text
 from stintwise.llm.subsequence_kernel import SubsequenceKernel
 from stintwise.llm.training import first_of_each_label, nystrom_map, within_bytes
 
@@ -114,8 +114,8 @@ class ToxicityModel:
 
     def drop_toxic(self, documents: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The documents that score below the threshold, with their columns unchanged."""
-        scored = self.score(documents.select(packed(), "text"))
-        return unpacked(scored.where(F.col("score") < threshold))
+        scored = self.score(documents.select(*set_aside(documents), "text"))
+        return restored(scored.where(F.col("score") < threshold))
 
     def _scores(self, columns: Iterator[pa.Array]) -> Iterator[np.ndarray]:
         kernel, known = SubsequenceKernel(), {}
