@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintwise.llm import bpe, exact_dedup, mixing, near_dedup, toxicity
-from stintwise.llm.documents import packed, unpacked
+from stintwise.llm.documents import restored, set_aside
 from stintwise.llm.queries import read_table, read_vocabulary
 from stintwise.sources.scratch import Workspace, fresh_folder
 
@@ -31,7 +31,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out large sources and repeat small ones. A repeated document is a repeated row."""
-    return unpacked(mixing.mix_sources(docs.select(packed(), "doc_id", "text", "source")))
+    return restored(mixing.mix_sources(docs.select(*set_aside(docs), "doc_id", "text", "source")))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
