@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from stintwise.llm.documents import packed, unpacked, whole_text
+from stintwise.llm.documents import restored, set_aside, whole_text
 from stintwise.llm.groups import count_at_most, salt
 from stintwise.llm.stages import Stages
 from stintwise.sources.scratch import checkpointed
@@ -51,7 +51,7 @@ def assign_shards(documents: DataFrame, shards: int, row_overhead: int = ROW_OVE
     if shards < 1 or row_overhead < 1:
         raise ValueError("shards and row_overhead must be at least 1.")
     rows = documents.select(
-        packed(),
+        *set_aside(documents),
         "doc_id",
         F.sha2(whole_text(), 256).alias("digest"),
         salt("doc_id").alias("part"),
@@ -75,7 +75,7 @@ def assign_shards(documents: DataFrame, shards: int, row_overhead: int = ROW_OVE
         .withColumn("shard", count_at_most(starts, shards, F.col("position")) - 1)
         .withColumn("slot", F.col("position") - F.get(starts, F.col("shard")))
     )
-    return unpacked(placed, "size", "shard", "slot")
+    return restored(placed, "size", "shard", "slot")
 
 
 def write_shards(documents: DataFrame, shards: int, path: str) -> None:
