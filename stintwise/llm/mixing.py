@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from stintwise.llm.documents import packed, unpacked, whole_text
+from stintwise.llm.documents import restored, set_aside, whole_text
 from stintwise.llm.stages import Stages
 from stintwise.sources.scratch import checkpointed
 
@@ -62,32 +62,33 @@ def mix_sources(
     columns are kept, unless they have one of the new names. An empty table gives no rows.
     """
     rows = documents.select(
-        packed(),
-        F.struct("source").alias("origin"),
+        *set_aside(documents),
+        F.to_json(F.struct("source")).alias("origin"),
         F.xxhash64(F.lit(target.seed), "doc_id", "text").alias("draw"),
         F.greatest(word_tokens() if tokens is None else tokens, F.lit(1)).alias("n_tokens"),
     )
     total = F.sum("n_tokens").alias("tokens")
     with Stages(documents.sparkSession) as stages:
-        lengths = stages.keep(rows.drop("document"))
+        lengths = stages.keep(rows.select("origin", "draw", "n_tokens"))
         sources = stages.keep(lengths.groupBy("origin").agg(total, F.count("*").alias("rows")))
         # As many blocks as a block has rows keeps the windows over both small.
         block_count = math.isqrt(sources.agg(F.max("rows")).first()[0] or 1)
-        block = F.struct("origin", F.pmod("draw", F.lit(block_count)).alias("number"))
-        blocks = lengths.groupBy(block.alias("block")).agg(total)
+        block = F.pmod("draw", F.lit(block_count))
+        blocks = lengths.groupBy("origin", block.alias("block")).agg(total)
         schedule = checkpointed(_schedule(blocks, source_weights(sources, target), target.seed))
 
-    so_far = Window.partitionBy("block").orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy("origin", "block").orderBy("draw")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     start = F.col("block_start") + F.col("in_block")
     mixed = (
         rows.withColumn("block", block)
-        .join(schedule, "block")
+        .join(schedule, ["origin", "block"])
         .withColumn("in_block", F.sum("n_tokens").over(so_far) - F.col("n_tokens"))
         .select("*", F.inline("visits"))
         .where(start + F.col("n_tokens") / 2 < F.col("budget"))
         .withColumn("progress", start / F.col("budget"))
     )
-    return unpacked(mixed, "n_tokens", "epoch", "source_weight", "exponent", "progress")
+    return restored(mixed, "n_tokens", "epoch", "source_weight", "exponent", "progress")
 
 
 def source_weights(sources: DataFrame, target: MixTarget) -> DataFrame:
@@ -146,15 +147,14 @@ def _schedule(blocks: DataFrame, weights: DataFrame, seed: int) -> DataFrame:
     per_source = weights.withColumnRenamed("tokens", "epoch_tokens")
     last_epoch = F.floor(F.col("budget") / F.col("epoch_tokens")).cast("int")
     permuted = Window.partitionBy("origin", "epoch").orderBy(
-        F.xxhash64(F.lit(seed), "epoch", "block"), "block"
+        F.xxhash64(F.lit(seed), "origin", "epoch", "block"), "block"
     )
     in_epoch = F.sum("tokens").over(permuted) - F.col("tokens")
     return (
-        blocks.withColumn("origin", F.col("block.origin"))
-        .join(per_source, "origin")
+        blocks.join(per_source, "origin")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
         .withColumn("block_start", F.col("epoch") * F.col("epoch_tokens") + in_epoch)
         .where(F.col("block_start") < F.col("budget"))
-        .groupBy("block", "source_weight", "exponent", "budget")
+        .groupBy("origin", "block", "source_weight", "exponent", "budget")
         .agg(F.collect_list(F.struct("epoch", "block_start")).alias("visits"))
     )
