@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from stintwise.llm.batches import tuples
 from stintwise.llm.groups import with_group_totals
 from stintwise.llm.stages import Stages
+from stintwise.sources.schemas import LONG, schema_of
 
 # Takes the payloads of a tile. Its result tells which of some members are linked to a given one.
 Comparer = Callable[[Sequence[bytes]], Callable[[int, np.ndarray], np.ndarray]]
@@ -26,6 +27,7 @@ Comparer = Callable[[Sequence[bytes]], Callable[[int, np.ndarray], np.ndarray]]
 BLOCK_ROWS = 512
 BLOCK_BYTES = 2 << 20
 _PIVOTS = 8
+_LINK = ["group", "tile", "room", "node", "other"]
 
 
 def spanning_links(
@@ -36,61 +38,71 @@ def spanning_links(
     ``members`` has ``group`` and ``node``, both long, and the node's binary ``payload``.
     """
     room = F.greatest(F.length("payload"), F.lit(BLOCK_BYTES // block_rows))
-
-    def blocks_for(chosen: Column) -> Column:
-        return F.ceil(F.sum(F.when(chosen, room).otherwise(0)) / BLOCK_BYTES)
-
-    def one_of(count: str) -> Column:
-        return F.pmod(F.xxhash64("node", F.lit(count)), F.col(count))
-
-    def each_of(count: Column) -> Column:
-        return F.sequence(F.lit(0).cast("long"), count - 1)
-
-    totals = {"size": F.count("*"), "blocks": blocks_for(F.lit(True))}
-    homes = F.when(F.col("pivot"), each_of(F.col("blocks"))).otherwise(F.array(one_of("blocks")))
+    members = members.withColumn("room", room)
+    totals = {"size": F.count("*"), "blocks": _blocks_for(F.sum("room"))}
+    homes = F.when(F.col("pivot"), _each_of(F.col("blocks"))).otherwise(F.array(_one_of("blocks")))
     blocks = (
         with_group_totals(members, ["group"], totals, spread_by=["node"])
-        .withColumn("pivot", one_of("size") < _PIVOTS)
+        .withColumn("pivot", _one_of("size") < _PIVOTS)
         .withColumn("tile", F.explode(homes))
     )
     within = stages.keep(_link_tiles(blocks, comparer))
     if within.where(F.col("tile") > 0).isEmpty():
         return within.select("node", "other")
 
-    tied = F.col("tied")
-    totals = {"loose_blocks": blocks_for(~tied), "tied_blocks": blocks_for(tied)}
-    sides = stages.keep(_largest_families(within).join(members, ["group", "node"]))
-    loose = F.col("loose_blocks")
-    own = F.when(tied, loose + one_of("tied_blocks")).otherwise(one_of("loose_blocks"))
-    partners = each_of(F.when(tied, loose).otherwise(loose + F.col("tied_blocks")))
+    tied, loose = F.col("tied"), F.col("loose_blocks")
+    own = F.when(tied, loose + _one_of("tied_blocks")).otherwise(_one_of("loose_blocks"))
+    partners = _each_of(F.when(tied, loose).otherwise(loose + F.col("tied_blocks")))
     block_pairs = (
-        with_group_totals(sides, ["group"], totals, spread_by=["node"], having=loose > 0)
-        .withColumns({"own": own, "pivot": F.lit(False)})
+        _sides(within)
+        .join(members, ["group", "node"])
         .withColumn("partner", F.explode(partners))
-        .withColumn("tile", F.shiftleft(F.least("own", "partner"), 32) + F.greatest("own", "partner"))
+        .withColumn("tile", F.shiftleft(F.least(own, "partner"), 32) + F.greatest(own, "partner"))
+        .withColumn("pivot", F.lit(False))
     )
     return within.union(_link_tiles(block_pairs, comparer)).select("node", "other")
 
 
-def _largest_families(within: DataFrame) -> DataFrame:
-    """For the groups of several blocks, whether each member is ``tied`` to the commonest root."""
-    largest = (
+def _sides(within: DataFrame) -> DataFrame:
+    """For the groups that their blocks left unsettled, who is ``tied`` to the largest family."""
+    largest = F.max(F.struct("room", "other"))
+    unsettled = (
         within.groupBy("group", "other")
-        .agg(F.count("*").alias("size"), F.max("tile").alias("tile"))
+        .agg(F.sum("room").alias("room"), F.max("tile").alias("tile"))
         .groupBy("group")
-        .agg(F.max(F.struct("size", "other"))["other"].alias("root"), F.max("tile").alias("last"))
-        .where(F.col("last") > 0)
+        .agg(
+            largest["other"].alias("root"),
+            _blocks_for(largest["room"]).alias("tied_blocks"),
+            _blocks_for(F.sum("room") - largest["room"]).alias("loose_blocks"),
+            F.max("tile").alias("last_tile"),
+        )
+        .where("last_tile > 0 AND loose_blocks > 0")
+    )
+    return (
+        within.join(unsettled, "group")
+        .groupBy("group", "node", "tied_blocks", "loose_blocks")
+        .agg(F.max(F.col("other") == F.col("root")).alias("tied"))
     )
-    tied = F.max(F.col("other") == F.col("root")).alias("tied")
-    return within.join(largest, "group").groupBy("group", "node").agg(tied)
+
+
+def _blocks_for(room: Column) -> Column:
+    return F.ceil(room / BLOCK_BYTES)
+
+
+def _one_of(count: str) -> Column:
+    return F.pmod(F.xxhash64("node", F.lit(count)), F.col(count))
+
+
+def _each_of(count: Column) -> Column:
+    return F.sequence(F.lit(0).cast("long"), count - 1)
 
 
 def _link_tiles(placed: DataFrame, comparer: Comparer) -> DataFrame:
     return (
         placed.repartition("group", "tile")
         .sortWithinPartitions("group", "tile", F.desc("pivot"), "node")
-        .select("group", "tile", "node", "payload")
-        .mapInArrow(partial(_forests, comparer), "group long, tile long, node long, other long")
+        .select("group", "tile", "room", "node", "payload")
+        .mapInArrow(partial(_forests, comparer), schema_of(**dict.fromkeys(_LINK, LONG)))
     )
 
 
@@ -99,12 +111,12 @@ def _forests(comparer: Comparer, batches: Iterator[pa.RecordBatch]) -> Iterator[
 
     def links() -> Iterator[np.ndarray]:
         for _, members in groupby(tuples(batches), itemgetter(0, 1)):
-            groups, tiles, nodes, payloads = zip(*members)
+            *place, nodes, payloads = zip(*members)
             roots = _roots(len(nodes), comparer(payloads))
-            yield np.array([groups, tiles, nodes, np.array(nodes)[roots]])
+            yield np.array([*place, nodes, np.array(nodes)[roots]])
 
     for some in batched(links(), 256):
-        yield pa.record_batch(list(np.hstack(some)), ["group", "tile", "node", "other"])
+        yield pa.record_batch(list(np.hstack(some)), _LINK)
 
 
 def _roots(size: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
