@@ -1,6 +1,9 @@
 """Small helpers for the Arrow batches and NumPy arrays inside a task."""
 
-from collections.abc import Iterable, Iterator
+import ctypes
+import platform
+from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 from itertools import pairwise
 
 import numpy as np
@@ -8,6 +11,24 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. An idle worker would otherwise keep its peak."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
+def releasing_memory(task: Callable[..., Iterator]) -> Callable[..., Iterator]:
+    """Make a generator function ``release_memory`` when it is done."""
+
+    @wraps(task)
+    def tidy(*arguments: object) -> Iterator:
+        yield from task(*arguments)
+        release_memory()
+
+    return tidy
+
+
 def stretches(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose sizes add up to at most ``limit`` plus one element."""
     starts = (np.cumsum(sizes, dtype=np.int64) - sizes) // limit

@@ -13,7 +13,7 @@ import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import cache, partial
-from itertools import count, groupby
+from itertools import groupby
 from operator import itemgetter
 from pathlib import Path
 from typing import Self
@@ -21,19 +21,28 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import pre_tokenizers
 
-from stintwise.llm.batches import run_starts, runs, stretches, tuples
+from stintwise.llm.batches import (
+    release_memory,
+    releasing_memory,
+    run_starts,
+    runs,
+    stretches,
+    tuples,
+)
 from stintwise.llm.documents import restored, set_aside, whole_text
-from stintwise.llm.stages import shuffle_partitions
+from stintwise.llm.stages import limit_arrow_batches, shuffle_partitions
 
 BLOCK_WORDS = 1_500_000
 # Decoding looks up several tokens in each row, because a row costs far more than a lookup.
 _TOKENS_PER_ROW = 8
+_ROWS_PER_BATCH = 256
 
 # The split pattern of byte-level BPE. A character that the JVM does not know yet (\p{Cn}) stays
 # with its neighbours, and that word is split further when it is encoded.
@@ -95,6 +104,7 @@ def encode(
     columns are ignored, and an empty table gives no rows.
     """
     spark = documents.sparkSession
+    limit_arrow_batches(spark)
     buckets = 4 * shuffle_partitions(spark)
     model = spark.sparkContext.broadcast((vocabulary.ids, vocabulary.ranks, vocabulary.special))
     # Both sides of the final join read this one shuffle, so the texts are split only once.
@@ -112,7 +122,9 @@ def encode(
     )
 
     def place(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return _place_ids(buckets, block, answers)
+        placed = _place_ids(buckets, block, answers)
+        release_memory()
+        return pa.Table.from_batches(placed.to_batches(_ROWS_PER_BATCH))
 
     joined = blocks.groupBy("block").cogroup(encoded.groupBy("asker"))
     return joined.applyInArrow(place, "doc_id long, ids array<int>, id_bytes binary")
@@ -179,25 +191,40 @@ def merge_symbols(word: str, ranks: Mapping[tuple[str, str], int]) -> list[str]:
     return [symbol for symbol in symbols if symbol]
 
 
-def _pack_blocks(block_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    serial = count(TaskContext.get().partitionId() << 32)
+def _blocks(block_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup the documents so that each block but the last has ``block_words`` or a few more."""
+    pending, size = [], 0
     for batch in batches:
         lengths = batch["words"].value_lengths().to_numpy()
-        for stretch in stretches(lengths, block_words):
-            numbered = batch["words"][stretch].flatten().cast(pa.binary()).dictionary_encode()
-            words = _BETWEEN_WORDS.join(numbered.dictionary.to_numpy(zero_copy_only=False))
-            # A retried task may cut other blocks. Their names then differ too, so no block can
-            # ever be given the ids of another's words.
-            name = next(serial).to_bytes(8) + hashlib.sha256(words).digest()[:8]
-            yield pa.record_batch(
-                {
-                    "block": [name],
-                    "doc_ids": pa.array([batch["doc_id"][stretch]], pa.list_(pa.int64())),
-                    "lengths": [_pack_numbers(lengths[stretch])],
-                    "words": [_compress(words)],
-                    "positions": [_pack_numbers(numbered.indices.to_numpy())],
-                }
-            )
+        for stretch in stretches(lengths, block_words // 8 + 1):
+            pending.append(batch[stretch])
+            size += lengths[stretch].sum() + len(pending[-1])
+            if size >= block_words:
+                yield pa.Table.from_batches(pending)
+                pending, size = [], 0
+    if pending:
+        yield pa.Table.from_batches(pending)
+
+
+@releasing_memory
+def _pack_blocks(block_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    first_serial = TaskContext.get().partitionId() << 32
+    for serial, block in enumerate(_blocks(block_words, batches), first_serial):
+        running = pc.list_flatten(block["words"]).cast(pa.binary())
+        numbered = running.dictionary_encode().combine_chunks()
+        words = _BETWEEN_WORDS.join(numbered.dictionary.to_numpy(zero_copy_only=False))
+        # A retried task may cut other blocks. Their names then differ too, so no block can ever be
+        # given the ids of another's words.
+        name = serial.to_bytes(8) + hashlib.sha256(words).digest()[:8]
+        yield pa.record_batch(
+            {
+                "block": [name],
+                "doc_ids": pa.array([block["doc_id"].to_pylist()], pa.list_(pa.int64())),
+                "lengths": [_pack_numbers(pc.list_value_length(block["words"]).to_numpy())],
+                "words": [_compress(words)],
+                "positions": [_pack_numbers(numbered.indices.to_numpy())],
+            }
+        )
 
 
 def _by_bucket(words: list[bytes], buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -207,6 +234,7 @@ def _by_bucket(words: list[bytes], buckets: int) -> tuple[np.ndarray, np.ndarray
     return order, homes[order]
 
 
+@releasing_memory
 def _deal_words(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block, listed in tuples(batch.select(["block", "words"]) for batch in batches):
         words = _decompress(listed).split(_BETWEEN_WORDS)
@@ -222,6 +250,7 @@ def _deal_words(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         )
 
 
+@releasing_memory
 def _encode_words(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Answer each list of words with their numbers of ids, followed by the ids."""
     ids, ranks, special = model.value
@@ -265,6 +294,7 @@ def _place_ids(buckets: int, block: pa.Table, answers: pa.Table) -> pa.Table:
     )
 
 
+@releasing_memory
 def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Concatenate pieces. A row with a ``document`` begins a new text, which may span batches."""
 

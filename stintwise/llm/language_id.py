@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stintwise.llm.batches import run_starts, stretches, text_lists, tuples
 from stintwise.llm.documents import restored, set_aside
-from stintwise.llm.stages import Stages
+from stintwise.llm.stages import Stages, limit_arrow_batches
 from stintwise.llm.training import first_of_each_label, nystrom_map, within_bytes
 
 UNDETERMINED = "und"
@@ -52,6 +52,7 @@ class LanguageModel:
         if the model has learned no language. A tie goes to the language that sorts first. Rows are
         independent, and an empty table gives no rows.
         """
+        limit_arrow_batches(documents.sparkSession)
         shared = documents.sparkSession.sparkContext.broadcast(astuple(self))
 
         @F.arrow_udf("lang_pred string, score double")

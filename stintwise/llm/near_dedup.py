@@ -25,7 +25,7 @@ from stintwise.llm.components import connected_components
 from stintwise.llm.documents import keep_rows, row_key, whole_text
 from stintwise.llm.groups import with_group_totals
 from stintwise.llm.hamming_join import MAX_CHUNK_SYMBOLS, MAX_SYMBOLS, HammingIndex, hamming_links
-from stintwise.llm.stages import Stages
+from stintwise.llm.stages import Stages, limit_arrow_batches
 from stintwise.llm.tiles import BLOCK_ROWS, spanning_links
 from stintwise.sources.scratch import checkpointed
 
@@ -142,6 +142,7 @@ def find_near_copies(
     """
     first_row = F.min(F.struct(F.col("row.doc_id").isNull(), "row"))["row"]
     texts = documents.select(row_key().alias("row"), whole_text().alias("text"))
+    limit_arrow_batches(documents.sparkSession)
     with Stages(documents.sparkSession) as stages:
         sketched = texts.withColumn("sketch", likeness.sketch(F.col("text")))
         rows = stages.keep(sketched.select("row", "sketch.*"))

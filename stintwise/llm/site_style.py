@@ -22,7 +22,7 @@ from stintwise.llm import page_outline
 from stintwise.llm.batches import tuples
 from stintwise.llm.groups import salt
 from stintwise.llm.page_outline import ARTICLE, BRANCH, FURNITURE, HEADLINE, MAIN, Block, Node
-from stintwise.llm.stages import Stages
+from stintwise.llm.stages import Stages, limit_arrow_batches
 from stintwise.sources.scratch import checkpointed
 
 # A branch goes if it has less than this share of the importance of its page's own content, or more
@@ -63,6 +63,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         .mapInArrow(_outline_pages, from_arrow_schema(_OUTLINE))
         .withColumn("layout", F.struct(F.xxhash64("nodes.key"), salt("page_id")))
     )
+    limit_arrow_batches(pages.sparkSession)
     # Reading the pages twice is cheaper than keeping their text in between.
     with Stages(pages.sparkSession) as stages:
         features = F.array_distinct(F.transform("blocks", _feature)).alias("features")

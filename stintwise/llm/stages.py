@@ -35,6 +35,17 @@ class Stages(Workspace):
             self._spark.conf.set(name, value)
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batch size to suit whole texts, unless the user has set it.
+
+    A batch is copied several times on its way to Python, all outside the heap. Plans read the
+    setting only when they run, so it stays lowered.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, "4m")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Over how many tasks the session deals a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from stintwise.llm.batches import mixed, ranges, run_starts, runs, tuples
 from stintwise.llm.documents import packed, row_key, unpacked, whole_text
 from stintwise.llm.groups import with_group_totals
-from stintwise.llm.stages import Stages
+from stintwise.llm.stages import Stages, limit_arrow_batches
 from stintwise.llm.suffix_array import suffix_arrays
 from stintwise.sources.scratch import checkpointed
 
@@ -61,6 +61,7 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_BYTES) -> DataFram
         F.lit(1).cast("long").alias("copies"),
     )
     anchor_lengths = sorted({max(round(share * window), 1) for share in _ANCHOR_SHARES})
+    limit_arrow_batches(documents.sparkSession)
     with Stages(documents.sparkSession) as stages:
         start = F.col("source.offset") + F.col("first")
         covered = F.struct(start.alias("start"), (start + F.col("count") + window - 1).alias("end"))

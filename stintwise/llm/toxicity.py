@@ -20,8 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stintwise.llm.batches import mixed, run_starts, runs, text_lists
+from stintwise.llm.batches import mixed, releasing_memory, run_starts, runs, text_lists
 from stintwise.llm.documents import restored, set_aside, whole_text
+from stintwise.llm.stages import limit_arrow_batches
 from stintwise.llm.subsequence_kernel import SubsequenceKernel
 from stintwise.llm.training import first_of_each_label, nystrom_map, within_bytes
 
@@ -39,7 +40,7 @@ _MINED_PER_ROUND = 800
 _MARGIN_COST = 10.0
 
 _WORD_CHARS = 24
-_BYTES_AT_ONCE = 4 << 20
+_BYTES_AT_ONCE = 1 << 20
 _REMEMBERED_WORDS = 300_000
 
 # Letters that are spaced out, and runs too long to be one word.
@@ -104,6 +105,7 @@ class ToxicityModel:
         Null and empty texts get the lowest score. Rows are independent, so repeated rows score the
         same, other columns may hold anything, and an empty table gives no rows.
         """
+        limit_arrow_batches(documents.sparkSession)
         shared = documents.sparkSession.sparkContext.broadcast(astuple(self))
 
         @F.arrow_udf("double")
@@ -117,6 +119,7 @@ class ToxicityModel:
         scored = self.score(documents.select(*set_aside(documents), "text"))
         return restored(scored.where(F.col("score") < threshold))
 
+    @releasing_memory
     def _scores(self, columns: Iterator[pa.Array]) -> Iterator[np.ndarray]:
         kernel, known = SubsequenceKernel(), {}
         weights = kernel.combination(self.landmarks, self.coefficients)
