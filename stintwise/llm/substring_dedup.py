@@ -10,7 +10,6 @@ Identical pieces enter an array once, with their number. Where too many differen
 an anchor, they are cut again by longer anchors, in the end by whole windows. Nothing is left out.
 """
 
-import hashlib
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import groupby
@@ -21,9 +20,10 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
-from stintwise.llm.batches import mixed, ranges, run_starts, runs, tuples
-from stintwise.llm.documents import packed, row_key, unpacked, whole_text
+from stintwise.llm.batches import mixed, ranges, run_starts, runs, text_lists, tuples
+from stintwise.llm.documents import aside, restored, row_key, set_aside
 from stintwise.llm.groups import with_group_totals
 from stintwise.llm.stages import Stages, limit_arrow_batches
 from stintwise.llm.suffix_array import suffix_arrays
@@ -36,8 +36,10 @@ _ANCHOR_SHARES = (0.4, 0.9, 1.0)
 _PIECES_PER_ARRAY = 16
 
 _SEGMENT_BYTES = 1 << 17
+_HASHED_AT_ONCE = 1 << 16
 _SORTED_AT_ONCE = 1 << 20
 _COMPARED_AT_ONCE = 1 << 22
+_PIECE = "anchor long, start long, length long, digest binary, periodic boolean"
 
 
 def remove_repeats(documents: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
@@ -53,12 +55,17 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_BYTES) -> DataFram
     """
     if window < 1:
         raise ValueError("window must be at least 1.")
-    rows = documents.select(packed(), row_key().alias("row"), whole_text().cast("binary").alias("data"))
+    rows = documents.select(*set_aside(documents), row_key().alias("row"))
+    data = F.coalesce(aside("text"), F.lit("")).cast("binary")
     offsets = F.sequence(F.lit(0), F.length("data") - window, F.lit(_SEGMENT_BYTES))
-    segments = rows.withColumn("offset", F.explode(F.when(F.length("data") >= window, offsets))).select(
-        F.struct("row", "offset").alias("source"),
-        F.substring("data", F.col("offset") + 1, _SEGMENT_BYTES + window - 1).alias("data"),
-        F.lit(1).cast("long").alias("copies"),
+    segments = (
+        rows.withColumn("data", data)
+        .withColumn("offset", F.explode(F.when(F.length("data") >= window, offsets)))
+        .select(
+            F.struct("row", "offset").alias("source"),
+            F.substring("data", F.col("offset") + 1, _SEGMENT_BYTES + window - 1).alias("data"),
+            F.lit(1).cast("long").alias("copies"),
+        )
     )
     anchor_lengths = sorted({max(round(share * window), 1) for share in _ANCHOR_SHARES})
     limit_arrow_batches(documents.sparkSession)
@@ -72,12 +79,12 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_BYTES) -> DataFram
         )
     cut = (
         rows.join(repeats, "row", "left")
-        .withColumn("data", F.coalesce("document.text", F.lit("")).cast("binary"))
+        .withColumn("data", data)
         .withColumn("n_bytes", F.length("data").cast("long"))
         .withColumn("removed", _merged(F.coalesce("covered", F.array())))
         .withColumn("kept_bytes", _without(F.col("data"), F.col("removed")))
     )
-    return unpacked(cut, "n_bytes", "removed", "kept_bytes")
+    return restored(cut, "n_bytes", "removed", "kept_bytes")
 
 
 def _repeated_windows(
@@ -88,8 +95,7 @@ def _repeated_windows(
     ``texts`` has a ``source`` of any type, its ``data``, and the ``copies`` that it stands for.
     """
     anchor_length, *longer = anchor_lengths
-    cut = _cut_into_pieces(window, anchor_length)("data").alias("pieces")
-    pieces = stages.keep(texts.select("source", "copies", cut).select("source", "copies", F.inline("pieces")))
+    pieces = stages.keep(_pieces(texts, window, anchor_length))
     occurrences = F.sum(F.col("copies") + F.col("periodic").cast("long"))
     recurring = stages.keep(
         pieces.groupBy("anchor").agg(occurrences.alias("count")).where("count > 1").select("anchor")
@@ -135,41 +141,57 @@ def _distinct_pieces(pieces: DataFrame, texts: DataFrame, stages: Stages) -> Dat
     )
 
 
-def _sliding(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
-    """Combine every run of ``width`` values, doubling the width covered at each step."""
-    covered = 1
+def _sliding(values: np.ndarray, width: int, combine: Callable, covered: int = 1) -> np.ndarray:
+    """Widen values that each stand for ``covered`` places to ``width``, doubling at each step."""
     while covered < width:
         step = min(covered, width - covered)
         values, covered = combine(values[:-step], values[step:]), covered + step
     return values
 
 
-def _cut_into_pieces(window: int, anchor_length: int) -> Callable[[str], Column]:
-    reach = window - anchor_length + 1
+def _anchors(data: bytes, window: int, anchor_length: int) -> np.ndarray:
+    """The anchor of the window at each offset."""
+    unit = 8 if anchor_length >= 8 else 1
+    words = np.ndarray(len(data) - unit + 1, f"<u{unit}", data, strides=1).astype(np.uint64)
+    hashes = _sliding(words, anchor_length, mixed, covered=unit)
+    return _sliding(hashes.view(np.int64), window - anchor_length + 1, np.minimum)
 
-    def pieces_of(data: bytes) -> pa.StructArray:
-        hashes = _sliding(np.frombuffer(data, np.uint8).astype(np.uint64), anchor_length, mixed)
-        anchors = _sliding(mixed(hashes, hashes).view(np.int64), reach, np.minimum)
-        firsts, counts = runs(run_starts(anchors))
-        # Only periodic text keeps an anchor for more than ``reach`` windows; cut those runs up.
-        parts = -(-counts // reach)
-        starts = firsts.repeat(parts) + reach * ranges(np.zeros_like(parts), parts)
-        ends = np.append(starts[1:], len(anchors)) + window - 1
-        pieces = [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
-        # Two windows of one piece can be equal only if the bytes common to all its windows recur.
-        periodic = [piece.find(piece[-window:window], len(piece) - window + 1) > 0 for piece in pieces]
-        digests = [hashlib.sha256(piece).digest()[:16] for piece in pieces]
-        return pa.StructArray.from_arrays(
-            [anchors[starts], starts, ends - starts, pa.array(digests, pa.binary()), np.array(periodic)],
-            ["anchor", "start", "length", "digest", "periodic"],
-        )
 
-    @F.arrow_udf("array<struct<anchor long, start long, length long, digest binary, periodic boolean>>")
-    def cut(texts: pa.Array) -> pa.Array:
-        pieces = [pieces_of(text.as_py()) for text in texts]
-        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, pieces)]), pa.concat_arrays(pieces))
-
-    return cut
+def _cut_into_pieces(texts: list[bytes], window: int, anchor_length: int) -> pa.ListArray:
+    """The pieces of each text. No text may be shorter than a window."""
+    data, lengths = b"".join(texts), np.array([len(text) for text in texts])
+    anchors, begins = _anchors(data, window, anchor_length), lengths.cumsum() - lengths
+    straddling = begins + lengths - window + 1
+    changes = run_starts(anchors)
+    changes[begins] = changes[straddling[:-1]] = True
+    firsts, counts = runs(changes)
+    # Only periodic text keeps an anchor for more than ``reach`` windows; such runs are cut up.
+    reach = window - anchor_length + 1
+    owners = begins.searchsorted(firsts, side="right") - 1
+    parts = -(-counts // reach) * (firsts < straddling[owners])
+    starts = firsts.repeat(parts) + reach * ranges(np.zeros_like(parts), parts)
+    ends = np.minimum(starts + reach, (firsts + counts).repeat(parts)) + window - 1
+    pieces = [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+    # Two windows of one piece can be equal only if the bytes common to all its windows recur.
+    recurs = [piece.find(piece[-window:window], len(piece) - window + 1) for piece in pieces]
+    columns = {
+        "anchor": anchors[starts],
+        "start": starts - begins[owners].repeat(parts),
+        "length": ends - starts,
+        "digest": pa.array(list(map(xxh3_128_digest, pieces)), pa.binary()),
+        "periodic": np.array(recurs) > 0,
+    }
+    bounds = np.append(starts.searchsorted(begins), len(starts))
+    return pa.ListArray.from_arrays(bounds, pa.record_batch(columns).to_struct_array())
+
+
+def _pieces(texts: DataFrame, window: int, anchor_length: int) -> DataFrame:
+    @F.arrow_udf(f"array<struct<{_PIECE}>>")
+    def cut(column: pa.Array) -> pa.Array:
+        lists = text_lists([column], _HASHED_AT_ONCE)
+        return pa.concat_arrays([_cut_into_pieces(some, window, anchor_length) for some in lists])
+
+    return texts.select("source", "copies", F.inline(cut("data")))
 
 
 def _search_arrays(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
