@@ -44,15 +44,3 @@ def keep_rows(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     other_columns = F.to_json(F.col("document").dropFields("text"))
     once = rows.groupBy("row").agg(F.min_by("document", other_columns).alias("document"))
     return once.join(wanted.select("row"), "row", "left_semi").select("document.*")
-
-
-def packed() -> Column:
-    """All of the caller's columns as one, ``document``, so that none meets a working column."""
-    return F.struct("*").alias("document")
-
-
-def unpacked(rows: DataFrame, *added: str) -> DataFrame:
-    """The caller's columns again, then the ``added`` ones, which replace any of the same name."""
-    own = rows.schema["document"].dataType.names
-    kept = [F.col("document")[name].alias(name) for name in own if name.lower() not in added]
-    return rows.select(*kept, *added)
