@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from stintwise.llm.batches import run_starts, stretches, text_lists, tuples
 from stintwise.llm.documents import restored, set_aside
 from stintwise.llm.stages import Stages, limit_arrow_batches
-from stintwise.llm.training import first_of_each_label, nystrom_map, within_bytes
+from stintwise.llm.training import nystrom_map, sample_each_label, within_bytes
 
 UNDETERMINED = "und"
 SAMPLE_ROWS = 1000
@@ -97,7 +97,7 @@ def fit_languages(
         if not languages:
             return LanguageModel([], np.zeros(0, np.uint32), np.zeros((0, 0), np.float32))
         start = F.pmod("draw", F.greatest(F.length("text") - _LANDMARK_CHARS, F.lit(1))) + 1
-        chosen = first_of_each_label(sample, max(landmarks // len(languages), 1))
+        chosen = sample_each_label(sample, max(landmarks // len(languages), 1))
         excerpts = chosen.select(F.substring("text", start.cast("int"), _LANDMARK_CHARS)).collect()
         marks = sorted(excerpt for (excerpt,) in excerpts)
         features = np.unique(np.concatenate([_ngrams([mark])[1] for mark in marks]))

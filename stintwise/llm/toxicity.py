@@ -24,7 +24,7 @@ from stintwise.llm.batches import mixed, releasing_memory, run_starts, runs, tex
 from stintwise.llm.documents import restored, set_aside, whole_text
 from stintwise.llm.stages import limit_arrow_batches
 from stintwise.llm.subsequence_kernel import SubsequenceKernel
-from stintwise.llm.training import first_of_each_label, nystrom_map, within_bytes
+from stintwise.llm.training import nystrom_map, sample_each_label, within_bytes
 
 SAMPLE_ROWS = 1000
 SAMPLE_BYTES = 12 << 20
@@ -149,7 +149,7 @@ def fit_toxicity(
     label = F.max((F.col("toxic").cast("int") > 0).cast("int")).alias("label")
     classes = labels.groupBy("doc_id").agg(label).dropna().withColumn("draw", F.xxhash64("doc_id"))
     labelled = documents.select("doc_id", whole_text().alias("text")).join(
-        F.broadcast(first_of_each_label(classes, sample_rows)), "doc_id"
+        F.broadcast(sample_each_label(classes, sample_rows)), "doc_id"
     )
     sample = within_bytes(labelled, sample_rows, sample_bytes).toArrow().sort_by("draw")
     words, toxic = Words.of(sample["text"].to_pylist()), sample["label"].to_numpy() == 1

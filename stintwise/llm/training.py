@@ -1,5 +1,6 @@
 """What the kernel classifiers share: bounded samples and the Nyström feature map."""
 
+import math
 from collections.abc import Iterator
 from itertools import accumulate, groupby
 from operator import itemgetter
@@ -9,10 +10,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def first_of_each_label(rows: DataFrame, count: int) -> DataFrame:
-    """For each ``label``, the rows with the smallest ``draw``. Each task sends only its own best."""
-    rank = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= count).drop("rank")
+def sample_each_label(rows: DataFrame, count: int) -> DataFrame:
+    """At most ``count`` rows of each ``label``, chosen by their ``draw``.
+
+    A label's rows are dealt into strata that each give their share, so no task sees them all.
+    """
+    strata = math.isqrt(count)
+    stratum = Window.partitionBy("label", F.pmod("draw", F.lit(strata))).orderBy("draw")
+    ranked = rows.withColumn("rank", F.row_number().over(stratum))
+    return ranked.where(F.col("rank") <= count // strata).drop("rank")
 
 
 def within_bytes(rows: DataFrame, per_label: int, total_bytes: int) -> DataFrame:
@@ -23,7 +29,7 @@ def within_bytes(rows: DataFrame, per_label: int, total_bytes: int) -> DataFrame
     """
     drawn = rows.select("label", "text", F.xxhash64("label", "text").alias("draw"))
     sizes = drawn.select("label", "draw", F.octet_length("text")).distinct()
-    listed = sorted(first_of_each_label(sizes, per_label).collect())
+    listed = sorted(sample_each_label(sizes, per_label).collect())
     part = total_bytes // max(len({row.label for row in listed}), 1)
 
     def chosen() -> Iterator[int]:
