@@ -13,6 +13,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ Comparer = Callable[[Sequence[bytes]], Callable[[int, np.ndarray], np.ndarray]]
 BLOCK_ROWS = 512
 BLOCK_BYTES = 2 << 20
 _PIVOTS = 8
-_LINK = ["group", "tile", "room", "node", "other"]
+_LINK = ["group", "tile", "room", "ahead", "node", "other"]
 
 
 def spanning_links(
@@ -46,7 +47,10 @@ def spanning_links(
         .withColumn("pivot", _one_of("size") < _PIVOTS)
         .withColumn("tile", F.explode(homes))
     )
-    within = stages.keep(_link_tiles(blocks, comparer))
+    link_schema = schema_of(**dict.fromkeys(_LINK, LONG))
+    within = stages.keep(
+        _in_tiles(blocks, "pivot").mapInArrow(partial(_forests, comparer), link_schema)
+    )
     if within.where(F.col("tile") > 0).isEmpty():
         return within.select("node", "other")
 
@@ -58,9 +62,11 @@ def spanning_links(
         .join(members, ["group", "node"])
         .withColumn("partner", F.explode(partners))
         .withColumn("tile", F.shiftleft(F.least(own, "partner"), 32) + F.greatest(own, "partner"))
-        .withColumn("pivot", F.lit(False))
     )
-    return within.union(_link_tiles(block_pairs, comparer)).select("node", "other")
+    across = _in_tiles(block_pairs, "tied").mapInArrow(
+        partial(_loose_links, comparer), "node long, other long"
+    )
+    return within.select("node", "other").union(across)
 
 
 def _sides(within: DataFrame) -> DataFrame:
@@ -97,12 +103,12 @@ def _each_of(count: Column) -> Column:
     return F.sequence(F.lit(0).cast("long"), count - 1)
 
 
-def _link_tiles(placed: DataFrame, comparer: Comparer) -> DataFrame:
+def _in_tiles(placed: DataFrame, ahead: str) -> DataFrame:
+    """Each tile's rows together. Those that are ``ahead`` come first, and so become the roots."""
     return (
         placed.repartition("group", "tile")
-        .sortWithinPartitions("group", "tile", F.desc("pivot"), "node")
-        .select("group", "tile", "room", "node", "payload")
-        .mapInArrow(partial(_forests, comparer), schema_of(**dict.fromkeys(_LINK, LONG)))
+        .sortWithinPartitions("group", "tile", F.desc(ahead), "node")
+        .select("group", "tile", "room", ahead, "node", "payload")
     )
 
 
@@ -119,6 +125,13 @@ def _forests(comparer: Comparer, batches: Iterator[pa.RecordBatch]) -> Iterator[
         yield pa.record_batch(list(np.hstack(some)), _LINK)
 
 
+def _loose_links(comparer: Comparer, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The links that tell something new: tied members are connected with each other already."""
+    is_new = (pc.field("ahead") == 0) & (pc.field("node") != pc.field("other"))
+    for links in _forests(comparer, batches):
+        yield from pa.table(links).filter(is_new).select(["node", "other"]).to_batches()
+
+
 def _roots(size: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
     """A graph search that compares a member only with those not reached yet."""
     roots, unreached = np.arange(size), np.arange(size)
