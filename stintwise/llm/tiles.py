@@ -44,7 +44,7 @@ def spanning_links(
     homes = F.when(F.col("pivot"), _each_of(F.col("blocks"))).otherwise(F.array(_one_of("blocks")))
     blocks = (
         with_group_totals(members, ["group"], totals, spread_by=["node"])
-        .withColumn("pivot", _one_of("size") < _PIVOTS)
+        .withColumn("pivot", _draw() * F.col("size") < _PIVOTS)
         .withColumn("tile", F.explode(homes))
     )
     link_schema = schema_of(**dict.fromkeys(_LINK, LONG))
@@ -95,6 +95,11 @@ def _blocks_for(room: Column) -> Column:
     return F.ceil(room / BLOCK_BYTES)
 
 
+def _draw() -> Column:
+    """A node's number from 0 to 1. Overlapping groups agree on it, and so on pivots and roots."""
+    return F.xxhash64("node") / 2.0**64 + 0.5
+
+
 def _one_of(count: str) -> Column:
     return F.pmod(F.xxhash64("node", F.lit(count)), F.col(count))
 
@@ -107,7 +112,7 @@ def _in_tiles(placed: DataFrame, ahead: str) -> DataFrame:
     """Each tile's rows together. Those that are ``ahead`` come first, and so become the roots."""
     return (
         placed.repartition("group", "tile")
-        .sortWithinPartitions("group", "tile", F.desc(ahead), "node")
+        .sortWithinPartitions("group", "tile", F.desc(ahead), _draw(), "node")
         .select("group", "tile", "room", ahead, "node", "payload")
     )
 
