@@ -1,8 +1,9 @@
 """Reduce one HTML page to a tree of its block elements and the blocks of text in them."""
 
 import re
-from collections import Counter
-from html.parser import HTMLParser
+from collections import defaultdict
+from html import unescape
+from itertools import batched
 from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
@@ -17,9 +18,9 @@ def _names(listed: str) -> frozenset[str]:
 
 # HTML elements, by what they mean for extraction.
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
+_NO_NODE = _VOID | _names("body head html")
 _UNSEEN = _names(
-    "audio button canvas datalist iframe label noscript object script select style svg template "
-    "textarea title video"
+    "audio button canvas datalist iframe label noscript object select svg template video"
 )
 _FURNITURE = _names("aside dialog footer form header menu nav")
 _BRANCHES = _names("article center details dl div fieldset figure main ol section table td ul")
@@ -45,6 +46,15 @@ _FURNITURE_WORDS = _names(
     "signup social sponsor sponsored subscribe toolbar topbar widget"
 )
 
+# Comments, elements whose content is not markup, tags, and declarations. Any may break off.
+_MARKUP = re.compile(
+    r"<(?:!--.*?(?:-->|\Z)"
+    r"|(script|style|textarea|title)(?=[\s>]).*?(?:</\1\s*>|\Z)"
+    r"""|(/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?"""
+    r"|[!?/][^>]*>?)",
+    re.DOTALL | re.IGNORECASE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -76,11 +86,15 @@ class _Open(NamedTuple):
 def outline(site: str, html: str) -> tuple[list[Node], list[Block]]:
     """A page's nodes, each after its parent, and its blocks in page order."""
     reader = _OutlineReader(site)
-    # Marked sections are not HTML; browsers read them as comments.
-    reader.feed(html.replace("<![", "<! ["))
-    # What is left unread is either text or a tag that breaks off, which is no text.
-    if not reader.rawdata.startswith("<"):
-        reader.close()
+    text, *parts = _MARKUP.split(html)
+    reader.add_text(text)
+    for _, closing, tag, attributes, text in batched(parts, 5):
+        if closing:
+            reader.end_element(tag.lower())
+        elif tag:
+            reader.start_element(tag.lower(), attributes)
+        if text:
+            reader.add_text(text)
     reader.end_block()
     styles = (_hash(" ".join(children)) for children in reader.children)
     return [Node(*node, style) for node, style in zip(reader.nodes, styles)], reader.blocks
@@ -90,26 +104,31 @@ def _hash(text: str) -> int:
     return xxh3_64_intdigest(text.encode()) >> 1
 
 
-class _OutlineReader(HTMLParser):
+def _read_attributes(attributes: str) -> tuple[list[str], bool]:
+    """The words of an element's class, id and role, and whether it is hidden."""
+    given = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
+    named = " ".join([given[name] for name in ("class", "id", "role") if name in given])
+    hidden = "hidden" in given or _HIDING_STYLE.search(given.get("style", "")) is not None
+    return [word.lower() for word in _NAME_PART.findall(named)], hidden
+
+
+class _OutlineReader:
     def __init__(self, site: str):
-        super().__init__()
         self.nodes = [(_hash(site), -1, BRANCH)]
         self.children: list[dict[str, int]] = [{}]
         self.blocks: list[Block] = []
         self._stack = [_Open("", 0, 0, False)]
-        self._open_tags = Counter()
+        self._open_tags = defaultdict(int)
         self._text: list[str] = []
         self._linked = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _VOID or tag in ("html", "head", "body"):
+    def start_element(self, tag: str, attributes: str) -> None:
+        if tag in _NO_NODE or (tag in _UNSEEN and attributes.endswith("/")):
             if tag in ("br", "hr") and not self._stack[-1].unseen:
                 self.end_block()
             return
-        given = {name: value or "" for name, value in attrs}
-        named = " ".join([given[name] for name in ("class", "id", "role") if name in given])
-        words = [word.lower() for word in _NAME_PART.findall(named)]
-        unseen = tag in _UNSEEN or "hidden" in given or _HIDING_STYLE.search(given.get("style", ""))
+        words, hidden = _read_attributes(attributes) if attributes else ([], False)
+        unseen = hidden or tag in _UNSEEN
         if tag in _BLOCKS:
             self._end_implied(tag)
         _, node, block_depth, in_unseen = self._stack[-1]
@@ -120,19 +139,22 @@ class _OutlineReader(HTMLParser):
             block_depth = len(self._stack)
         else:
             unseen = not _FURNITURE_WORDS.isdisjoint(words)
-        self._stack.append(_Open(tag, node, block_depth, bool(unseen or in_unseen)))
+        self._stack.append(_Open(tag, node, block_depth, unseen or in_unseen))
         self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_element(self, tag: str) -> None:
         while self._open_tags[tag] and self._pop() != tag:
             pass
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, text: str) -> None:
         if not self._stack[-1].unseen:
-            self._text.append(data)
-            self._linked += len(data.strip()) if self._open_tags["a"] else 0
+            self._text.append(text := unescape(text))
+            if self._open_tags["a"]:
+                self._linked += len(text.strip())
 
     def end_block(self) -> None:
+        if not self._text:
+            return
         if text := " ".join("".join(self._text).split()):
             self.blocks.append(Block(self._stack[-1].node, text, min(self._linked, len(text))))
         self._text, self._linked = [], 0
