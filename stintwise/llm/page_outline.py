@@ -4,12 +4,13 @@ import re
 from collections import defaultdict
 from html import unescape
 from itertools import batched
+from string import digits
 from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
-# What a node of the outline is.
-TEXT, HEADLINE, BRANCH, ARTICLE, MAIN, FURNITURE = range(6)
+# What a node of the outline is. A suspect looks like furniture, but may wrap the whole page.
+TEXT, HEADLINE, BRANCH, ARTICLE, MAIN, SUSPECT, FURNITURE = range(7)
 
 
 def _names(listed: str) -> frozenset[str]:
@@ -45,6 +46,8 @@ _FURNITURE_WORDS = _names(
     "pagination popup promo recommended related replies reply respond search share sharing sidebar "
     "signup social sponsor sponsored subscribe toolbar topbar widget"
 )
+# Words that make a header the article's and not the site's.
+_ARTICLE_WORDS = _names("article entry post story")
 
 # Comments, elements whose content is not markup, tags, and declarations. Any may break off.
 _MARKUP = re.compile(
@@ -54,8 +57,10 @@ _MARKUP = re.compile(
     r"|[!?/][^>]*>?)",
     re.DOTALL | re.IGNORECASE,
 )
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,}")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_NAME_PART = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
+_SERIAL_NUMBER = re.compile(r"[-_]\d{3,}")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -86,7 +91,7 @@ class _Open(NamedTuple):
 def outline(site: str, html: str) -> tuple[list[Node], list[Block]]:
     """A page's nodes, each after its parent, and its blocks in page order."""
     reader = _OutlineReader(site)
-    text, *parts = _MARKUP.split(html)
+    text, *parts = _MARKUP.split(_ENDLESS_REFERENCE.sub("&#0", html))
     reader.add_text(text)
     for _, closing, tag, attributes, text in batched(parts, 5):
         if closing:
@@ -104,12 +109,13 @@ def _hash(text: str) -> int:
     return xxh3_64_intdigest(text.encode()) >> 1
 
 
-def _read_attributes(attributes: str) -> tuple[list[str], bool]:
-    """The words of an element's class, id and role, and whether it is hidden."""
+def _read_attributes(attributes: str) -> tuple[str, list[str], bool]:
+    """The text and the words of an element's class, id and role, and whether it is hidden."""
     given = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
     named = " ".join([given[name] for name in ("class", "id", "role") if name in given])
     hidden = "hidden" in given or _HIDING_STYLE.search(given.get("style", "")) is not None
-    return [word.lower() for word in _NAME_PART.findall(named)], hidden
+    words = [word.lower().rstrip(digits) for word in _NAME_PART.findall(named)]
+    return _SERIAL_NUMBER.sub("", named), words, hidden
 
 
 class _OutlineReader:
@@ -119,6 +125,7 @@ class _OutlineReader:
         self.blocks: list[Block] = []
         self._stack = [_Open("", 0, 0, False)]
         self._open_tags = defaultdict(int)
+        self._branches_so_far = defaultdict(int)
         self._text: list[str] = []
         self._linked = 0
 
@@ -127,14 +134,14 @@ class _OutlineReader:
             if tag in ("br", "hr") and not self._stack[-1].unseen:
                 self.end_block()
             return
-        words, hidden = _read_attributes(attributes) if attributes else ([], False)
+        named, words, hidden = _read_attributes(attributes) if attributes else ("", [], False)
         unseen = hidden or tag in _UNSEEN
         if tag in _BLOCKS:
             self._end_implied(tag)
         _, node, block_depth, in_unseen = self._stack[-1]
         if tag in _BLOCKS:
             self.end_block()
-            node, block_depth = self._child(node, tag, words), len(self._stack)
+            node, block_depth = self._child(node, tag, named, words), len(self._stack)
         elif unseen:
             block_depth = len(self._stack)
         else:
@@ -171,11 +178,12 @@ class _OutlineReader:
         self._open_tags[tag] -= 1
         return tag
 
-    def _child(self, parent: int, tag: str, words: list[str]) -> int:
-        """The node of an element. Siblings of one tag and class share it, unless they are bare."""
-        siblings = self.children[parent]
-        bare_branch = tag in _BRANCHES and not words
-        label = f"{tag}:{len(siblings)}" if bare_branch else ".".join([tag, *words])
+    def _child(self, parent: int, tag: str, named: str, words: list[str]) -> int:
+        """The node of an element. Like paragraphs share one; like branches are told apart."""
+        siblings, label = self.children[parent], f"{tag}{named}"
+        if tag in _BRANCHES:
+            self._branches_so_far[parent, label] += 1
+            label += f":{self._branches_so_far[parent, label]}"
         if label not in siblings:
             siblings[label] = len(self.nodes)
             key = _hash(f"{self.nodes[parent][0]}/{label}")
@@ -184,11 +192,17 @@ class _OutlineReader:
         return siblings[label]
 
     def _kind(self, tag: str, words: list[str]) -> int:
-        in_article = self._open_tags["article"] or self._open_tags["main"]
-        if tag == "header" or words in (["header"], ["site", "header"]):
-            return BRANCH if in_article else FURNITURE
-        if tag in _FURNITURE or not _FURNITURE_WORDS.isdisjoint(words):
-            return FURNITURE
-        if tag in ("article", "main", "h1"):
-            return {"article": ARTICLE, "main": MAIN, "h1": HEADLINE}[tag]
+        if tag[1:].isdigit():
+            return HEADLINE if tag == "h1" else TEXT
+        if tag == "header" or words[-1:] == ["header"]:
+            in_article = self._open_tags["article"] or self._open_tags["main"]
+            if in_article or not _ARTICLE_WORDS.isdisjoint(words):
+                return BRANCH
+            return FURNITURE if tag == "header" else SUSPECT
+        if tag in _FURNITURE:
+            return SUSPECT if tag == "form" else FURNITURE
+        if not _FURNITURE_WORDS.isdisjoint(words):
+            return SUSPECT
+        if tag in ("article", "main"):
+            return ARTICLE if tag == "article" else MAIN
         return BRANCH if tag in _BRANCHES or words else TEXT

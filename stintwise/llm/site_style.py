@@ -18,10 +18,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from stintwise.llm import page_outline
 from stintwise.llm.batches import tuples
-from stintwise.llm.groups import salt
-from stintwise.llm.page_outline import ARTICLE, BRANCH, FURNITURE, HEADLINE, MAIN, Block, Node
+from stintwise.llm.groups import salt, with_group_totals
+from stintwise.llm.page_outline import (
+    ARTICLE,
+    BRANCH,
+    FURNITURE,
+    HEADLINE,
+    MAIN,
+    SUSPECT,
+    TEXT,
+    Block,
+    Node,
+    outline,
+)
 from stintwise.llm.stages import Stages, limit_arrow_batches
 from stintwise.sources.scratch import checkpointed
 
@@ -34,6 +44,7 @@ _ATTENUATION = 0.9
 # The share of its parent's text that makes a branch the way to the article. The headline helps.
 _DOMINANT = 0.75
 _DOMINANT_WITH_HEADLINE = 0.3
+_SHORT_CELL_CHARS = 20
 
 _PAGES_AT_ONCE = 512
 _HOST = r"^(?:[A-Za-z][\w+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
@@ -42,7 +53,7 @@ _OUTLINE = pa.schema(
         "page_id": pa.int64(),
         "url": pa.string(),
         "nodes": pa.list_(pa.struct(dict.fromkeys(Node._fields, pa.int64()))),
-        "blocks": pa.list_(pa.struct({"node": pa.int32(), "text": pa.string(), "linked": pa.int64()})),
+        "blocks": pa.list_(pa.struct(zip(Block._fields, [pa.int32(), pa.string(), pa.int64()]))),
     }
 )
 
@@ -90,10 +101,10 @@ def style_tree(shapes: DataFrame) -> DataFrame:
     pages = shapes.select("nodes", "features").distinct()
     count = F.col("count")
     presentation = (
-        pages.select(F.inline("nodes"))
-        .groupBy("key", "style")
+        pages.select(F.col("nodes")[0]["key"].alias("root"), F.inline("nodes"))
+        .groupBy("root", "key", "style")
         .count()
-        .groupBy("key")
+        .groupBy("root", "key")
         .agg(
             F.sum(count).alias("pages"),
             F.count("*").alias("layouts"),
@@ -109,11 +120,13 @@ def style_tree(shapes: DataFrame) -> DataFrame:
         .groupBy("key")
         .agg((F.sum(weight * F.log(count)) / F.sum(weight)).alias("text_repeats"))
     )
-    return presentation.join(content, "key", "left").select(
+    # Text spreads relative to the whole site, or a few copies of one article would be a template.
+    sized = with_group_totals(presentation, ["root"], {"site": F.max("pages")}, spread_by=["key"])
+    return sized.join(content, "key", "left").select(
         "key",
         "layouts",
         (1 - F.try_divide("style_repeats", F.log("pages"))).alias("presentation"),
-        (1 - F.try_divide("text_repeats", F.log("pages"))).alias("content"),
+        (1 - F.try_divide("text_repeats", F.log("site"))).alias("content"),
     )
 
 
@@ -129,19 +142,20 @@ def _feature(block: Column) -> Column:
 def _outline_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for pages in batched(tuples(batches), _PAGES_AT_ONCE):
         ids, urls, sites, sources = zip(*pages)
-        nodes, blocks = zip(*map(page_outline.outline, sites, sources))
+        nodes, blocks = zip(*map(outline, sites, sources))
         yield pa.record_batch([ids, urls, nodes, blocks], schema=_OUTLINE)
 
 
 def _prune_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        pages = zip(batch["nodes"], batch["blocks"], batch["importance"])
         texts = [
             _main_text(
                 [Node(**node) for node in nodes.as_py()],
                 [Block(**block) for block in blocks.as_py()],
                 {row["key"]: row for row in importance.as_py() or ()},
             )
-            for nodes, blocks, importance in zip(batch["nodes"], batch["blocks"], batch["importance"])
+            for nodes, blocks, importance in pages
         ]
         yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
@@ -156,12 +170,13 @@ def _main_text(nodes: Sequence[Node], blocks: Sequence[Block], tree: Mapping[int
 
 
 def _furniture(nodes: Sequence[Node], blocks: Sequence[Block]) -> set[int]:
-    """The nodes that the markup calls furniture, except wrappers such as ``class="has-sidebar"``."""
-    length = _branch_sums(nodes, ((block.node, len(block.text)) for block in blocks))
+    """The nodes that the markup calls furniture, but for wrappers such as ``has-sidebar``."""
+    prose = _prose_lengths(nodes, blocks)
     marks = (HEADLINE, MAIN)
     titles = _branch_sums(nodes, ((at, node.kind in marks) for at, node in enumerate(nodes)))
-    named = {at for at, node in enumerate(nodes) if node.kind == FURNITURE}
-    return named - {at for at in named if titles[at] == titles[0] > 0 and 2 * length[at] > length[0]}
+    suspects = {at for at, node in enumerate(nodes) if node.kind == SUSPECT}
+    wrappers = {at for at in suspects if titles[at] and 2 * prose[at] > prose[0]}
+    return (suspects - wrappers) | {at for at, node in enumerate(nodes) if node.kind == FURNITURE}
 
 
 def _unimportant(
@@ -195,16 +210,19 @@ def _unimportant(
     wanted = ((node, mass[node] >= least * length[node]) for node, _, _ in blocks)
     content = _branch_sums(nodes, wanted)
     branches = (at for at, node in enumerate(nodes) if node.kind == BRANCH and not content[at])
-    return link_lists | {at for at in branches if mass[at] < least * length[at]}
+    # Short cells of a data table are often alike on many pages, and still belong to their table.
+    cells = {at for at, node in enumerate(nodes) if at and nodes[node.parent].kind == TEXT}
+    dull = {at for at in branches if mass[at] < least * length[at]}
+    return (link_lists | dull) - {at for at in cells if length[at] < _SHORT_CELL_CHARS}
 
 
 def _article(nodes: Sequence[Node], blocks: Sequence[Block]) -> int:
     """The branch that is marked as the article, or else the narrowest with most of the text."""
-    body = (block for block in blocks if nodes[block.node].kind != HEADLINE)
-    length = _branch_sums(nodes, ((node, len(text) - linked) for node, text, linked in body))
-    marked = [at for at, node in enumerate(nodes) if node.kind in (ARTICLE, MAIN) and length[at]]
-    chosen = max(marked, key=length.__getitem__, default=0)
+    length = _prose_lengths(nodes, blocks)
     titles = _branch_sums(nodes, ((node, nodes[node].kind == HEADLINE) for node, _, _ in blocks))
+    marked = (at for at, node in enumerate(nodes) if node.kind in (ARTICLE, MAIN))
+    no_teasers = (at for at in marked if titles[at] or length[at] > (1 - _DOMINANT) * length[0])
+    chosen = max(no_teasers, key=lambda at: (titles[at] > 0, length[at]), default=0)
     share = _DOMINANT_WITH_HEADLINE if titles[chosen] else _DOMINANT
     parents = {node.parent for node in nodes}
     for at, node in enumerate(nodes):
@@ -214,6 +232,12 @@ def _article(nodes: Sequence[Node], blocks: Sequence[Block]) -> int:
     return chosen
 
 
+def _prose_lengths(nodes: Sequence[Node], blocks: Sequence[Block]) -> list[int]:
+    """The characters of each branch that are neither in a link nor in the headline."""
+    body = (block for block in blocks if nodes[block.node].kind != HEADLINE)
+    return _branch_sums(nodes, ((node, len(text) - linked) for node, text, linked in body))
+
+
 def _branch_sums(nodes: Sequence[Node], amounts: Iterable[tuple[int, int]]) -> list[int]:
     """For each node, the sum of the amounts given for it and for all nodes below it."""
     sums = [0] * len(nodes)

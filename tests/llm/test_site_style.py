@@ -19,31 +19,47 @@ def test_a_template_that_no_markup_gives_away_is_learned_from_its_host(spark):
 
     def page(n):
         return (
-            f"<div id=all><div class=a1><p>{blurb}</p><p>Visitor {n}</p></div>"
-            f"<div class=b2><h1>{prose(100 + n, 5)}</h1><p>{prose(200 + n, 40)}</p>"
+            f"<div id=all><div class=c1><p>{blurb}</p><p>Visitor {n}</p></div>"
+            f"<div class=c2><h1>{prose(100 + n, 5)}</h1><p>{prose(200 + n, 40)}</p>"
             f"<div class=c3>{appeal}</div><p>Said twice.<p>Said twice.</div>"
             f"<div><p>{prose(3 + n % 2, 60)}</div>"
         )
 
     rows = [(n, f"https://News.example:80/{n}", page(n)) for n in range(12)]
-    expected = [
-        (n, f"{prose(100 + n, 5)}\n{prose(200 + n, 40)}\nSaid twice.\nSaid twice.") for n in range(12)
-    ]
-    elsewhere = (50, "http://other.example/", f"<div class=a1><p>{blurb}</p></div>")
+    ending = "Said twice.\nSaid twice."
+    expected = [(n, f"{prose(100 + n, 5)}\n{prose(200 + n, 40)}\n{ending}") for n in range(12)]
+    elsewhere = (50, "http://other.example/", f"<div class=c1><p>{blurb}</p></div>")
     assert extracted(spark, [*rows, elsewhere]) == in_order([*expected, (50, blurb)])
 
 
+def test_copies_of_one_article_and_the_cells_of_its_table_are_no_template(spark):
+    def lines(n):
+        return [prose(n, 30), prose(100 + n, 9), "1", *[prose(200, 30)] * (n == 0)]
+
+    def page(n, advert):
+        first, name, rank, *more = lines(n)
+        start = f"<aside>{prose(advert, 5)}</aside><article><div>{first}</div>"
+        return "<div>".join([f"{start}<table><tr><td>{name}<td>{rank}</table>", *more])
+
+    articles = list(enumerate([0, 0, *range(20)]))
+    rows = [(at, "http://copies.example/", page(n, at)) for at, n in articles]
+    assert extracted(spark, rows) == in_order((at, "\n".join(lines(n))) for at, n in articles)
+
+
 def test_single_pages_are_cleaned_by_their_markup(spark):
     story, chatter = prose(1, 60), prose(2, 200)
     links = "<ul><li><a href=/a>One story</a><li><a href=/b>Another story</a></ul>"
     cases = {
-        f"<header><h1>Site</h1></header><nav>{links}</nav><main><article><header><h1>Title</h1>"
+        f"<header><h1>Site</h1></header><nav>{links}</nav><main><article><header><h1>T</h1>"
         f"</header><p>{story}</p><div class='adSlot'>Buy</div>{links}</article><section "
-        f"id=comments><article><p>{chatter}</article></section></main><footer>Bye": f"Title\n{story}",
-        f"<form><div class='has-sidebar'><h1>T</h1><p>{story}<aside>No</aside></div>": f"T\n{story}",
+        f"id=comments><article><p>{chatter}</article></section></main><footer>Bye": f"T\n{story}",
+        f"<form><div class='has-sidebar'><h1>T</h1><p>{story}<aside>No</aside>": f"T\n{story}",
         f"<table><tr><td>{links}<td><p>{story}<p>End.<td>Weather</table>": f"{story}\nEnd.",
-        "<title>No</title><script>'</p>'</script><p> a\n b&nbsp;&lt;<b>c</b>&#233;<br>d": "a b <cé\nd",
+        "<title>No</title><script>'</p>'</script><p title='>'>Yes": "Yes",
+        f"<div><p>{story}</div><div><article><p>A teaser.</article></div>": story,
+        "<p> a\n b&nbsp;&lt;<b>c</b>&#233;<br>d": "a b <cé\nd",
         "<p>Seen<span hidden>no</span><p style='display: none'>no<p>too<!-- no -->": "Seen\ntoo",
+        "<div class=x7ad9>A generated name</div><div class=ad2>Buy</div>": "A generated name",
         "<div class=cookie-notice>Accept</div><form><label>Name</label>Send</form>": "",
     }
     rows = [(n, f"http://host{n}.example/", source) for n, source in enumerate(cases)]
@@ -57,6 +73,7 @@ def test_odd_pages(spark):
         (2, None, "", ""),
         (None, None, "bare text", "bare text"),
         (3, "not a url", "</div><![x]><p>broken <b", "broken"),
+        (7, None, f"&#{'9' * 5000};", "\ufffd"),
         (4, "http://deep.example/", "<div>" * 5000 + long_text, long_text),
         *[(5, "http://copies.example/", "<div><p>Same.</div><aside>1</aside>", "Same.")] * 2,
         (6, "http://copies.example/", "<div><p>Same.</div><aside>other</aside>", "Same."),
