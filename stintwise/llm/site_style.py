@@ -4,7 +4,7 @@ The outlines of a host's pages are merged into one tree, which lives in a table
 node. A node's *presentation* importance is the entropy of its layouts over the pages, and its
 *content* importance is one minus the entropy with which its blocks of text spread over the pages. A
 template looks and reads the same everywhere, so it scores low on both. Each page then loses its
-branches of low importance, and the one that holds most of what is left is the article.
+branches of low importance, and the narrowest one that holds all important text is the article.
 
 Rotating adverts and reader comments vary as much as articles do, and a host with one page shows no
 template at all. So elements that the markup itself declares to be furniture have no importance.
@@ -41,9 +41,8 @@ MIN_IMPORTANCE = 0.5
 MAX_LINKED = 0.7
 # With each further layout of a node, its descendants count less against its own presentation.
 _ATTENUATION = 0.9
-# The share of its parent's text that makes a branch the way to the article. The headline helps.
-_DOMINANT = 0.75
-_DOMINANT_WITH_HEADLINE = 0.3
+# Without the headline, an element marked as content is a teaser up to this share of a page's text.
+_TEASER = 0.25
 _SHORT_CELL_CHARS = 20
 
 _PAGES_AT_ONCE = 512
@@ -163,9 +162,10 @@ def _prune_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _main_text(nodes: Sequence[Node], blocks: Sequence[Block], tree: Mapping[int, dict]) -> str:
     furniture = _below(nodes, _furniture(nodes, blocks))
     blocks = [block for block in blocks if block.node not in furniture]
-    noise = _below(nodes, _unimportant(nodes, blocks, tree))
+    important, unimportant = _rate(nodes, blocks, tree)
+    noise = _below(nodes, unimportant)
     blocks = [block for block in blocks if block.node not in noise]
-    article = _below(nodes, {_article(nodes, blocks)})
+    article = _below(nodes, {_article(nodes, blocks, important - _trimmings(nodes, blocks, tree))})
     return "\n".join(block.text for block in blocks if block.node in article)
 
 
@@ -179,11 +179,12 @@ def _furniture(nodes: Sequence[Node], blocks: Sequence[Block]) -> set[int]:
     return (suspects - wrappers) | {at for at, node in enumerate(nodes) if node.kind == FURNITURE}
 
 
-def _unimportant(
+def _rate(
     nodes: Sequence[Node], blocks: Sequence[Block], tree: Mapping[int, dict]
-) -> set[int]:
-    """The lists of links, and the branches that matter much less than the page's own content.
+) -> tuple[set[int], set[int]]:
+    """The nodes that hold important text, and the branches to prune.
 
+    Those are the lists of links, and the branches that matter much less than the page's content.
     A branch's importance is the mean content importance of its text, which a varied presentation
     can raise.
     """
@@ -195,6 +196,7 @@ def _unimportant(
         mass[block.node] += len(block.text) * content
     # Weighted by itself, importance is not dragged down by however much template a page has.
     typical = sum(own * own / size for own, size in zip(mass, length) if size) / (sum(mass) + 1)
+    own_text = {node: mass[node] / length[node] for node, _, _ in blocks}
     link_lists = set()
     for at in range(len(nodes) - 1, 0, -1):
         if nodes[at].kind == BRANCH and linked[at] > MAX_LINKED * length[at]:
@@ -207,31 +209,62 @@ def _unimportant(
             totals[nodes[at].parent] += totals[at]
     least = MIN_IMPORTANCE * typical - 1e-9
     # A wrapper is diluted by the template in it, but must stay for the sake of the content.
-    wanted = ((node, mass[node] >= least * length[node]) for node, _, _ in blocks)
-    content = _branch_sums(nodes, wanted)
+    wanted = {at for at, own in own_text.items() if own >= least or mass[at] >= least * length[at]}
+    content = _branch_sums(nodes, ((at, 1) for at in wanted))
     branches = (at for at, node in enumerate(nodes) if node.kind == BRANCH and not content[at])
     # Short cells of a data table are often alike on many pages, and still belong to their table.
     cells = {at for at, node in enumerate(nodes) if at and nodes[node.parent].kind == TEXT}
     dull = {at for at in branches if mass[at] < least * length[at]}
-    return (link_lists | dull) - {at for at in cells if length[at] < _SHORT_CELL_CHARS}
+    return wanted, (link_lists | dull) - {at for at in cells if length[at] < _SHORT_CELL_CHARS}
 
 
-def _article(nodes: Sequence[Node], blocks: Sequence[Block]) -> int:
-    """The branch that is marked as the article, or else the narrowest with most of the text."""
+def _trimmings(
+    nodes: Sequence[Node], blocks: Sequence[Block], tree: Mapping[int, dict]
+) -> set[int]:
+    """The teasers and short cells that the tree cannot rate. They stay only inside the article."""
     length = _prose_lengths(nodes, blocks)
+    articles = {at for at, node in enumerate(nodes) if node.kind == ARTICLE}
+    teasers = articles if sum(length[at] for at in articles) <= _TEASER * length[0] else set()
+    cells = (
+        at
+        for at, node in enumerate(nodes)
+        if at and node.kind == BRANCH and nodes[node.parent].kind == TEXT
+    )
+    short_cells = {at for at in cells if length[at] < _SHORT_CELL_CHARS}
+    return {at for at in _below(nodes, teasers | short_cells) if nodes[at].key not in tree}
+
+
+def _article(nodes: Sequence[Node], blocks: Sequence[Block], important: set[int]) -> int:
+    """The branch that is marked as the article, or else the narrowest with all important text."""
     titles = _branch_sums(nodes, ((node, nodes[node].kind == HEADLINE) for node, _, _ in blocks))
-    marked = (at for at, node in enumerate(nodes) if node.kind in (ARTICLE, MAIN))
-    no_teasers = (at for at in marked if titles[at] or length[at] > (1 - _DOMINANT) * length[0])
-    chosen = max(no_teasers, key=lambda at: (titles[at] > 0, length[at]), default=0)
-    share = _DOMINANT_WITH_HEADLINE if titles[chosen] else _DOMINANT
+    prose = (node for node, text, linked in blocks if linked <= MAX_LINKED * len(text))
+    wanted = _branch_sums(nodes, ((node, node in important) for node in prose))
+    chosen = _marked(nodes, _prose_lengths(nodes, blocks), titles)
     parents = {node.parent for node in nodes}
     for at, node in enumerate(nodes):
         narrows = node.parent == chosen and nodes[chosen].kind != ARTICLE and at in parents
-        if narrows and length[at] > share * length[chosen] and titles[at] == titles[chosen]:
+        if narrows and wanted[at] == wanted[chosen] > 0 and titles[at] == titles[chosen]:
             chosen = at
     return chosen
 
 
+def _marked(nodes: Sequence[Node], length: Sequence[int], titles: Sequence[int]) -> int:
+    """The element that the markup declares to be the content, or else the whole page."""
+    articles = [at for at, node in enumerate(nodes) if node.kind == ARTICLE]
+    # A main element that leaves the headline out is only a part of the article.
+    mains = (at for at, node in enumerate(nodes) if node.kind == MAIN)
+    marked = [*articles, *(at for at in mains if titles[at] or not titles[0])]
+    no_teasers = (at for at in marked if titles[at] or length[at] > _TEASER * length[0])
+    widest = max(no_teasers, key=lambda at: (titles[at] > 0, length[at]), default=0)
+    if nodes[widest].kind != MAIN:
+        return widest
+    # An article element stands for the main element around it, unless it may be just the opening.
+    inside = _below(nodes, {widest})
+    least = length[widest] / 2 if titles[widest] else (1 - _TEASER) * length[widest]
+    headed = (at for at in articles if at in inside and titles[at] == titles[widest])
+    return next((at for at in headed if length[at] > least), widest)
+
+
 def _prose_lengths(nodes: Sequence[Node], blocks: Sequence[Block]) -> list[int]:
     """The characters of each branch that are neither in a link nor in the headline."""
     body = (block for block in blocks if nodes[block.node].kind != HEADLINE)

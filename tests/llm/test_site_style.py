@@ -3,6 +3,8 @@
 import html
 import re
 
+import pytest
+
 from stintwise.llm import queries
 from stintwise.llm.site_style import extract_main_text
 from tests.llm.corpora import in_order, prose, rows_of, table
@@ -66,6 +68,43 @@ def test_single_pages_are_cleaned_by_their_markup(spark):
     assert extracted(spark, rows) == list(enumerate(cases.values()))
 
 
+@pytest.mark.parametrize("pages_of_host", [1, 8])
+def test_an_article_spread_over_sibling_branches_is_kept_whole(spark, pages_of_host):
+    # Each layout comes with the number of words in each of its blocks.
+    layouts = {
+        "<main><section><h1>{}</h1><p>{}</section><section><p>{}</section><section><p>{}</main>": (
+            [4, 40, 40, 40]
+        ),
+        "<div><h1>{}</h1><p>{}</div><div><p>{}<p>{}</div>": [4, 50, 40, 40],
+        "<div><div><h1>{}</h1><p>{}</div><div><p>{}</div></div><div>{}</div>": [4, 300, 20, 2],
+        "<div><h1>{}</h1><p>{}</div><main><p>{}</main>": [4, 20, 80],
+        "<div><p>{}</p><ul><li>{}<li>{}</ul><p>{}</div>": [8, 90, 90, 8],
+        "<p>{}</p><table><tr><td>{}<td>{}</table><p>{}": [8, 90, 90, 8],
+        "<div><p>{}</div><div><p>{}</div>": [200, 10],
+    }
+    rows, expected = [], []
+    for host, (layout, sizes) in enumerate(layouts.items()):
+        for n in range(host * pages_of_host, (host + 1) * pages_of_host):
+            lines = [prose(10 * n + at, size) for at, size in enumerate(sizes)]
+            rows.append((n, f"http://host{host}.example/{n}", layout.format(*lines)))
+            expected.append((n, "\n".join(lines)))
+    assert extracted(spark, rows) == in_order(expected)
+
+
+def test_what_surrounds_a_spread_article_still_goes(spark):
+    def sections(n):
+        return f"<section><h1>T{n}</h1><p>{prose(n, 40)}</section><section><p>{prose(50 + n, 40)}"
+
+    def page(n):
+        if n % 2:
+            return f"<p>{prose(100, 30)}</p><div>{sections(n)}</div><p>{prose(101, 30)}"
+        return f"<main><article>{sections(n)}</article><div><p>{prose(200 + n, 20)}</main>"
+
+    rows = [(n, f"http://host{n % 2}.example/{n}", page(n)) for n in range(12)]
+    expected = [(n, f"T{n}\n{prose(n, 40)}\n{prose(50 + n, 40)}") for n in range(12)]
+    assert extracted(spark, rows) == in_order(expected)
+
+
 def test_odd_pages(spark):
     long_text, url = prose(5, 50_000), "http://odd.example/"
     cases = [
