@@ -22,7 +22,7 @@ class Sketcher:
     """Keeps one in ``scale`` of a text's distinct runs of ``shingle_bytes`` UTF-8 bytes."""
 
     shingle_bytes: int = 16
-    scale: int = 16
+    scale: int = 4
 
     def __post_init__(self) -> None:
         if self.shingle_bytes < 1 or self.scale < 2:

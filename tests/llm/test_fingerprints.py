@@ -1,3 +1,5 @@
+from itertools import pairwise
+
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -14,9 +16,9 @@ def shingles(text):
     return {data[at : at + 16] for at in range(max(len(data) - 15, 1))}
 
 
-def kept_hashes(text):
+def kept_hashes(text, scale=4):
     hashes = (xxh64_intdigest(shingle, SPARK_HASH_SEED) for shingle in shingles(text))
-    return sorted(value for value in hashes if value < 2**64 // 16)
+    return sorted(value for value in hashes if value < 2**64 // scale)
 
 
 def compared(spark, first, second):
@@ -34,6 +36,20 @@ def test_every_hash_below_the_threshold_is_kept(spark, rows):
     assert rows_of(sketched, "doc_id", "sketch.hashes") == expected
 
 
+def test_a_sparser_sketch_can_be_asked_for(spark):
+    sketched = with_sketches(table(spark, ODD_ROWS), Sketcher(scale=16))
+    expected = in_order((doc_id, kept_hashes(text, 16)) for doc_id, text in ODD_ROWS)
+    assert rows_of(sketched, "doc_id", "sketch.hashes") == expected
+
+
+def test_short_texts_resemble_their_edited_copies(spark):
+    texts = [prose(n, 30)[:60] for n in range(100)]
+    pairs = [(text, text[:40] + other[:20]) for text, other in pairwise(texts)]
+    a, b = (Sketcher().sketch(F.col(name)) for name in "ab")
+    unlike = table(spark, pairs, "a string, b string").where(fingerprints.resemblance(a, b) == 0)
+    assert rows_of(unlike, "a") == []
+
+
 def test_estimates_are_close_to_the_true_overlap(spark):
     first, second = prose(1, 2000) + prose(2, 1000), prose(1, 2000) + prose(3, 3000)
     a, b = shingles(first), shingles(second)
