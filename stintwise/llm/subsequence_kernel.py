@@ -1,4 +1,4 @@
-"""The gap-weighted subsequence kernel (Lodhi and others, 2002) on words.
+"""The gap-weighted subsequence kernel (Lodhi and others, 2002) on words and windows of text.
 
 Two words are alike if they share subsequences of three and four characters, counting a mark for
 either end of the word. A subsequence weighs less for every character that it skips, so ``idxiot``
@@ -19,6 +19,15 @@ MAX_SKIPPED = 3
 FEATURE_BITS = 22
 
 _WORDS_AT_ONCE = 512
+_MULTIPLIER = np.uint32(0x9E3779B1)
+# The places that a subsequence can pick, counted from its first, and the farthest of them.
+_SHAPES = [
+    (0, *rest)
+    for length in LENGTHS
+    for rest in combinations(range(1, length + MAX_SKIPPED), length - 1)
+]
+_REACH = max(LENGTHS) + MAX_SKIPPED - 1
+_ROUNDING = 1e-3
 
 
 class Entries(NamedTuple):
@@ -76,12 +85,31 @@ class SubsequenceKernel:
             products[some.words[firsts]] = np.add.reduceat(terms, firsts)
         return products
 
+    def may_exceed(
+        self, text: str, edges: np.ndarray, windows: np.ndarray, weights: np.ndarray, floor: float
+    ) -> np.ndarray:
+        """False for the windows of a text whose ``products`` are sure not to exceed the floor.
+
+        ``windows`` has two rows: at which of the ``edges`` each starts, and at which it ends.
+        Running sums give a product but for its norm, which is least if no subsequence repeats.
+        """
+        firsts, afters = windows
+        if floor <= 0 or not len(firsts):
+            return np.ones(len(firsts), bool)
+        lengths = edges[afters] - edges[firsts]
+        skips = (self._subsequences(length + 2)[1] for length in range(1, lengths.max() + 1))
+        least_norms = np.array([0, *(np.linalg.norm(DECAY**skipped) for skipped in skips)])
+        opening, closing = _edge_sums(text, edges, weights)
+        high = opening[firsts] + closing[afters] > (floor - _ROUNDING) * least_norms[lengths]
+        # The sums do not hold for a window so short that one subsequence reaches both its ends.
+        return high | (lengths < _REACH)
+
     def _vectors(self, numbers: np.ndarray, codes: np.ndarray) -> Entries:
         picks, skipped = self._subsequences(codes.shape[1])
         padded = np.pad(codes, ((0, 0), (0, 1)))
         keys = np.zeros((len(codes), len(skipped)), np.uint32)
         for places in picks:
-            keys = (keys ^ keys >> 15 ^ padded[:, places]) * np.uint32(0x9E3779B1)
+            keys = (keys ^ keys >> 15 ^ padded[:, places]) * _MULTIPLIER
         # With the skip count in the low byte, one sort brings a word's equal subsequences together.
         keys = np.sort(keys >> (32 - FEATURE_BITS) << 8 | skipped, axis=1).ravel()
         starts = run_starts(keys >> 8)
@@ -108,3 +136,35 @@ class SubsequenceKernel:
             padded = [pick + (size,) * (max(LENGTHS) - len(pick)) for pick in picks]
             self._picks[size] = np.array(padded).T, skipped
         return self._picks[size]
+
+
+def _edge_sums(text: str, edges: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each edge adds to the unnormalised product of a window that starts, or ends, there."""
+    codes = np.pad(np.frombuffer(text.encode("utf-32-le"), "<u4"), _REACH)
+    shifted = [codes[_REACH + at :][: len(text)] for at in range(_REACH + 1)]
+    by_first, by_last = np.zeros((2, len(text) + _REACH + 1), np.float32)
+    for shape, terms in zip(_SHAPES, _terms(shifted, _SHAPES, weights)):
+        by_first[1:][: len(text)] += terms
+        by_last[1 + shape[-1] :][: len(text)] += terms
+    around = [codes[edges + at] for at in range(2 * _REACH)]
+    start, end = (np.full(len(edges), ord(mark), np.uint32) for mark in "^$")
+    to_end = [tuple(at + _REACH - shape[-1] for at in shape) for shape in _SHAPES]
+    with_start = sum(_terms([start, *around[_REACH:]], _SHAPES, weights))
+    with_end = sum(_terms([*around[:_REACH], end], to_end, weights))
+    begun, ended = (sums.cumsum(dtype=float)[edges] for sums in (by_first, by_last))
+    return with_start - begun, with_end + ended
+
+
+def _terms(
+    columns: Sequence[np.ndarray], shapes: Sequence[tuple[int, ...]], weights: np.ndarray
+) -> Iterator[np.ndarray]:
+    """For each shape, the decayed weights of the subsequences that it picks from the columns."""
+    prefixes = {(): np.uint32(0)}
+    for shape in shapes:
+        for size in range(1, max(LENGTHS)):
+            if (prefix := shape[:size]) not in prefixes:
+                keys = (prefixes[prefix[:-1]] ^ columns[prefix[-1]]) * _MULTIPLIER
+                prefixes[prefix] = keys ^ keys >> 15
+        keys = prefixes[prefix] if prefix == shape else prefixes[prefix] ^ columns[shape[-1]]
+        decay = np.float32(DECAY ** (shape[-1] - shape[0] + 1 - len(shape)))
+        yield decay * weights.take(keys * _MULTIPLIER >> (32 - FEATURE_BITS))

@@ -1,17 +1,20 @@
 """Toxicity scoring with a subsequence-kernel support vector machine.
 
-The machine judges sentences. A sentence's margin is that of its worst word, so one insult is not
-drowned by the words around it, and the kernel still knows an insult with letters inserted, dropped
-or spaced out. Nyström landmarks make the machine linear, so a word costs one sparse product. A
-small logistic model then turns a text's margins into one score.
-
-Labels may be those of sentences or of whole documents. All sentences of a clean text are clean. Of
-a toxic text, those count as toxic that hold a stem which toxic texts use far more than clean ones.
+The machine judges every word, and every window of neighbouring words with up to 24 letters, read
+without the spaces and punctuation between them. So one insult is not drowned by the words around
+it, a phrase can offend though its words do not, and the kernel still knows an insult with letters
+inserted, dropped or split apart. Nyström landmarks make the machine linear, so a word costs one
+sparse product. A small logistic model then turns a text's margins into one score.
+
+Labels may be those of sentences or of whole documents. All of a clean text is clean. Of a toxic
+text, the stems and phrases count as toxic that toxic texts use far more than clean ones.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Container, Iterator, Sequence
 from dataclasses import astuple, dataclass
+from itertools import islice
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -20,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stintwise.llm.batches import mixed, releasing_memory, run_starts, runs, text_lists
+from stintwise.llm.batches import mixed, ranges, releasing_memory, run_starts, runs, text_lists
 from stintwise.llm.documents import restored, set_aside, whole_text
 from stintwise.llm.stages import limit_arrow_batches
 from stintwise.llm.subsequence_kernel import SubsequenceKernel
@@ -37,16 +40,36 @@ _STEM_RATE_RATIO = 12.0
 
 _MINING_ROUNDS = 4
 _MINED_PER_ROUND = 800
+_MINED_WINDOW_MARGIN = -0.5
 _MARGIN_COST = 10.0
 
 _WORD_CHARS = 24
 _BYTES_AT_ONCE = 1 << 20
+_WINDOW_STARTS_AT_ONCE = 1 << 13
 _REMEMBERED_WORDS = 300_000
 
 # Letters that are spaced out, and runs too long to be one word.
 _RESPELLED = re.compile(rf"\s(?:((?:\w ){{3,}}\w\b)|\S{{{_WORD_CHARS + 1},}})")
 
 
+class Windows(NamedTuple):
+    """Runs of words: where each starts, how many words it has, its letters and its margin."""
+
+    firsts: np.ndarray
+    counts: np.ndarray
+    spellings: np.ndarray
+    margins: np.ndarray
+
+    def peaks(self, running: np.ndarray) -> Self:
+        """The worst of overlapping windows. One with a toxic word would count that word twice."""
+        places, starts = ranges(self.firsts, self.counts), self.counts.cumsum() - self.counts
+        kept = np.maximum.reduceat(running[places], starts) < np.minimum(self.margins, 0)
+        highest = np.full(len(running), -np.inf)
+        np.maximum.at(highest, places, np.where(kept, self.margins, -np.inf).repeat(self.counts))
+        kept &= self.margins == np.maximum.reduceat(highest[places], starts)
+        return self._make(column[kept] for column in self)
+
+
 class Words(NamedTuple):
     """Some texts as a ``vocabulary`` and, for each running word, its number, sentence and text."""
 
@@ -79,11 +102,45 @@ class Words(NamedTuple):
         highest = np.maximum.reduceat(margins[numbers], firsts).repeat(counts)
         return np.unique(numbers[margins[numbers] == highest])
 
-    def evidence(self, margins: np.ndarray, text_count: int) -> np.ndarray:
+    def windows(
+        self, kernel: SubsequenceKernel, weights: np.ndarray, bias: float, floor: float
+    ) -> Windows:
+        """All windows of several words whose margin is above the floor."""
+        vocabulary, sizes = np.array(self.vocabulary, object), self.sizes()
+        found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0, object), np.zeros(0))]
+        for start in range(0, len(self.numbers), _WINDOW_STARTS_AT_ONCE):
+            part = slice(start, start + _WINDOW_STARTS_AT_ONCE + _WORD_CHARS)
+            letters = "".join(vocabulary[self.numbers[part]].tolist())
+            edges = np.append(0, sizes[self.numbers[part]].cumsum())
+            windows = _window_edges(edges, self.texts[part])
+            windows = windows[:, kernel.may_exceed(letters, edges, windows, weights, floor - bias)]
+            distinct = {}
+            spelled = (letters[first:after] for first, after in zip(*edges[windows].tolist()))
+            at = np.fromiter((distinct.setdefault(one, len(distinct)) for one in spelled), int)
+            spellings = np.array(list(distinct), object)
+            margins = (kernel.products(spellings, weights) + bias)[at]
+            columns = (start + windows[0], windows[1] - windows[0], spellings[at], margins)
+            found.append([column[margins > floor] for column in columns])
+        return Windows(*map(np.concatenate, zip(*found)))
+
+    def running_margins(
+        self, margins: np.ndarray, kernel: SubsequenceKernel, weights: np.ndarray, bias: float
+    ) -> np.ndarray:
+        """Each running word's margin. A toxic window counts once, in place of its first word."""
+        running = margins[self.numbers]
+        toxic = self.windows(kernel, weights, bias, 0.0).peaks(running)
+        running[toxic.firsts] = toxic.margins
+        return running
+
+    def sizes(self) -> np.ndarray:
+        """The length of each word of the vocabulary."""
+        return np.fromiter(map(len, self.vocabulary), int, len(self.vocabulary))
+
+    def evidence(self, running: np.ndarray, text_count: int) -> np.ndarray:
         """For each text: a constant, its worst margin, how much of it offends, and how densely."""
         worst = np.full(text_count, -1.0)
-        np.maximum.at(worst, self.texts, np.minimum(margins, 1)[self.numbers])
-        offence = np.bincount(self.texts, np.clip(margins + 0.5, 0, 1)[self.numbers], text_count)
+        np.maximum.at(worst, self.texts, np.minimum(running, 1))
+        offence = np.bincount(self.texts, np.clip(running + 0.5, 0, 1), text_count)
         per_hundred = 100 * offence / np.maximum(np.bincount(self.texts, minlength=text_count), 1)
         return np.column_stack(
             [np.ones(text_count), worst, np.tanh(offence / 2), np.tanh(per_hundred * 2)]
@@ -130,7 +187,8 @@ class ToxicityModel:
             new = [word for word in words.vocabulary if word not in known]
             known.update(zip(new, (kernel.products(new, weights) + self.bias).tolist()))
             margins = np.fromiter(map(known.get, words.vocabulary), float)
-            yield _logistic(words.evidence(margins, len(texts)) @ self.calibration)
+            running = words.running_margins(margins, kernel, weights, self.bias)
+            yield _logistic(words.evidence(running, len(texts)) @ self.calibration)
 
 
 def fit_toxicity(
@@ -152,33 +210,69 @@ def fit_toxicity(
         F.broadcast(sample_each_label(classes, sample_rows)), "doc_id"
     )
     sample = within_bytes(labelled, sample_rows, sample_bytes).toArrow().sort_by("draw")
-    words, toxic = Words.of(sample["text"].to_pylist()), sample["label"].to_numpy() == 1
+    return _fit(Words.of(sample["text"].to_pylist()), sample["label"].to_numpy() == 1, landmarks)
+
+
+def _fit(words: Words, toxic: np.ndarray, landmarks: int) -> ToxicityModel:
     in_toxic = toxic[words.texts]
     uses = np.array([_independent_uses(words, chosen) for chosen in (~in_toxic, in_toxic)])
-    insults = _words_with_toxic_stems(words.vocabulary, uses) if uses.any(axis=1).all() else []
-    if not len(insults):
+    vocabulary, insult_uses = np.array(words.vocabulary, object), Counter()
+    if uses.any(axis=1).all():
+        single = _words_with_toxic_stems(words.vocabulary, uses)
+        insult_uses.update(dict(zip(vocabulary[single], uses[1, single])))
+        insult_uses.update(_toxic_phrases(words, in_toxic, single, uses.sum(axis=1, keepdims=True)))
+    if not insult_uses:
         return ToxicityModel([], np.zeros(0), -1.0, np.array([-10.0, 0, 0, 0]))
 
-    kernel, vocabulary = SubsequenceKernel(), np.array(words.vocabulary, object)
-    insults = insults[np.argsort(-uses[1, insults], kind="stable")]
-    marks, coefficients, bias = vocabulary[insults], np.ones(len(insults)), 0.0
-    harmless = np.zeros(0, int)
-    for _ in range(_MINING_ROUNDS):
+    kernel = SubsequenceKernel()
+    clean = Words(words.vocabulary, *(column[~in_toxic] for column in words[1:]))
+    insults, insult_costs = map(list, zip(*insult_uses.most_common()))
+    weights, bias = kernel.combination(insults, np.ones(len(insults))), 0.0
+    harmless = {}
+    for remaining in reversed(range(_MINING_ROUNDS)):
         # A clean sentence constrains the machine through its worst word. Add the most violated.
-        margins = kernel.products(vocabulary, kernel.combination(marks, coefficients)) + bias
-        worst = np.setdiff1d(words.worst_of_sentences(margins, ~in_toxic), harmless)
-        harmless = np.append(harmless, worst[np.argsort(-margins[worst])[:_MINED_PER_ROUND]])
-        hardest = harmless[np.argsort(-margins[harmless])]
-        marks = vocabulary[np.append(insults[: landmarks // 2], hardest)[:landmarks]]
+        margins = kernel.products(vocabulary, weights) + bias
+        worst = words.worst_of_sentences(margins, ~in_toxic)
+        harmless |= _most_violated(vocabulary[worst], margins[worst], uses[0, worst], harmless)
+        # Its windows do so too. They come last, when the words have left few of them violated.
+        if not remaining:
+            near = clean.windows(kernel, weights, bias, _MINED_WINDOW_MARGIN)
+            near = near.peaks(margins[clean.numbers])
+            spellings, at, counts = np.unique(near.spellings, return_index=True, return_counts=True)
+            harmless |= _most_violated(spellings, near.margins[at], counts, harmless)
+        listed = np.array(list(harmless), object)
+        hardest = listed[np.argsort(-kernel.products(listed, weights))]
+        marks = [*insults[: landmarks // 2], *hardest][:landmarks]
         to_features = nystrom_map(kernel.matrix(marks, marks))
-        features = kernel.matrix(vocabulary[np.append(insults, harmless)], marks) @ to_features
+        features = kernel.matrix([*insults, *harmless], marks) @ to_features
         signs = np.repeat([1.0, -1.0], [len(insults), len(harmless)])
-        costs = _MARGIN_COST * np.append(uses[1, insults], np.sqrt(uses[0, harmless]))
+        costs = _MARGIN_COST * np.append(insult_costs, np.sqrt(list(harmless.values())))
         bias, *normal = _fit_machine(features, signs, costs)
         coefficients = to_features @ normal
-    margins = kernel.products(vocabulary, kernel.combination(marks, coefficients)) + bias
-    calibration = _fit_logistic(words.evidence(margins, len(toxic)), toxic)
-    return ToxicityModel(marks.tolist(), coefficients, bias, calibration)
+        weights = kernel.combination(marks, coefficients)
+    margins = kernel.products(vocabulary, weights) + bias
+    running = words.running_margins(margins, kernel, weights, bias)
+    calibration = _fit_logistic(words.evidence(running, len(toxic)), toxic)
+    return ToxicityModel(marks, coefficients, bias, calibration)
+
+
+def _most_violated(
+    spellings: np.ndarray, margins: np.ndarray, uses: np.ndarray, known: Container[str]
+) -> dict[str, int]:
+    """The uses of the clean spellings with the highest margins, but for those already known."""
+    new = (at for at in np.argsort(-margins, kind="stable") if spellings[at] not in known)
+    return {spellings[at]: uses[at] for at in islice(new, _MINED_PER_ROUND)}
+
+
+def _window_edges(edges: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """The first word of each window and the one after its last. No window leaves its text."""
+    firsts = np.arange(min(len(texts), _WINDOW_STARTS_AT_ONCE))
+    farthest = np.minimum(
+        np.searchsorted(edges, edges[firsts] + _WORD_CHARS, side="right") - 1,
+        np.searchsorted(texts, texts[firsts], side="right"),
+    )
+    counts = np.maximum(farthest - firsts - 1, 0)
+    return np.array([firsts.repeat(counts), ranges(firsts + 2, counts)])
 
 
 def _respell(match: re.Match) -> str:
@@ -204,10 +298,7 @@ def _words_with_toxic_stems(vocabulary: list[str], uses: np.ndarray) -> np.ndarr
 
     def evidence(stems: np.ndarray, owners: np.ndarray) -> np.ndarray:
         counts = np.array([np.bincount(stems, of_class[owners], 1) for of_class in uses])
-        expected = counts.sum(axis=0) * totals / totals.sum()
-        ratio = (counts * np.log(np.maximum(counts, 1e-9) / np.maximum(expected, 1e-9))).sum(axis=0)
-        clean_rate, toxic_rate = counts / totals
-        return ratio * (toxic_rate >= _STEM_RATE_RATIO * clean_rate)
+        return _toxic_evidence(counts, totals)
 
     hashes, candidates = codes, []
     for length in range(2, max(_STEM_LENGTHS) + 1):
@@ -225,6 +316,41 @@ def _words_with_toxic_stems(vocabulary: list[str], uses: np.ndarray) -> np.ndarr
     return np.flatnonzero(found & (uses[1] > 0))
 
 
+def _toxic_phrases(
+    words: Words, in_toxic: np.ndarray, insults: np.ndarray, totals: np.ndarray
+) -> Counter[str]:
+    """The shortest windows of harmless words that have enough evidence, with their toxic uses."""
+    edges = np.append(0, words.sizes()[words.numbers].cumsum())
+    free, previous = ~np.isin(words.numbers, insults), np.roll(words.numbers, 1).astype(np.int64)
+    firsts, found = np.flatnonzero(free), Counter()
+    phrases = words.numbers[firsts].astype(np.int64)
+    for count in range(2, _WORD_CHARS + 1):
+        lasts = np.minimum(firsts + count, len(free)) - 1
+        fits = (lasts - firsts == count - 1) & (words.texts[lasts] == words.texts[firsts])
+        fits &= free[lasts] & (edges[lasts + 1] - edges[firsts] <= _WORD_CHARS)
+        firsts, longer = firsts[fits], (phrases << 32 | words.numbers[lasts])[fits]
+        _, examples, phrases = np.unique(longer, return_index=True, return_inverse=True)
+        contexts, toxic = previous[firsts] << 32 | phrases, in_toxic[firsts]
+        distinct = (np.unique(contexts[chosen]) & 0xFFFFFFFF for chosen in (~toxic, toxic))
+        uses = np.array([np.bincount(used, minlength=len(examples)) for used in distinct])
+        strong = _toxic_evidence(uses, totals) >= _STEM_EVIDENCE
+        for first, used in zip(firsts[examples[strong]], uses[1, strong]):
+            found["".join(words.vocabulary[n] for n in words.numbers[first:][:count])] += used
+        # A phrase is worth a further word only if losing all its clean uses would be enough.
+        hopeful = uses[1] * np.log(totals.sum() / totals[1]) >= _STEM_EVIDENCE
+        grows = (hopeful & ~strong)[phrases]
+        firsts, phrases = firsts[grows], phrases[grows]
+    return found
+
+
+def _toxic_evidence(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """The log-likelihood ratio of clean and toxic counts, or 0 where the toxic rate is too low."""
+    expected = counts.sum(axis=0) * totals / totals.sum()
+    ratio = (counts * np.log(np.maximum(counts, 1e-9) / np.maximum(expected, 1e-9))).sum(axis=0)
+    clean_rate, toxic_rate = counts / totals
+    return ratio * (toxic_rate >= _STEM_RATE_RATIO * clean_rate)
+
+
 def _fit_machine(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """Bias and normal of a linear machine with squared hinge loss, by damped Newton steps."""
     rows = np.column_stack([np.ones(len(signs)), features]) * signs[:, None]

@@ -3,11 +3,12 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from stintwise.llm import queries, subsequence_kernel
-from stintwise.llm.toxicity import fit_toxicity
+from stintwise.llm.toxicity import Words, fit_toxicity
 from tests.llm.corpora import ODD_ROWS, in_order, prose, rows_of, table
 
 # Mild insults, put into made-up prose for the test.
@@ -51,6 +52,41 @@ def test_disguised_insults_are_caught(spark, model):
     assert rows_of(model.drop_toxic(table(spark, rows)), "text") == []
 
 
+def test_insults_split_by_spaces_are_caught(spark, model):
+    # The broken spellings are made up for the test.
+    gaps = ["d. i. m. w. i. t", "di m wi t", "b  u  f  f  o  o  n", "sc ou nx dr el", "bu\nff oon"]
+    rows = [(n, insulting(6000 + 2 * n, word, word)) for n, word in enumerate(gaps)]
+    assert rows_of(model.drop_toxic(table(spark, rows)), "text") == []
+
+
+def test_an_insulting_phrase_of_harmless_words_is_learned(spark):
+    # The taunt and its harmless neighbours are made up for the test.
+    taunt, harmless = "go eat dirt", ("go eat lunch", "worms eat dirt")
+    rows = [(n, insulting(3 * n, *([taunt] * 2 if n % 2 else harmless))) for n in range(220)]
+    labels = table(spark, [(n, n % 2) for n in range(200)], LABELS)
+    kept = fit_toxicity(table(spark, rows), labels).drop_toxic(table(spark, rows[200:]))
+    assert rows_of(kept, "doc_id", "text") == rows[200::2]
+
+
+@pytest.mark.parametrize("floor", [-1.2, -0.8, 0.0])
+def test_no_window_above_the_floor_is_missed(floor):
+    texts = [prose(1, 9000), "", "ba", "ke b a ke d i", "ba ba ba ba ba ba", "漢 字漢 é"]
+    kernel = subsequence_kernel.SubsequenceKernel()
+    marks = ["bake", "bakedi", "babababa", "漢字漢", "morusate", "linofu"]
+    weights = kernel.combination(marks, np.array([1.5, 2, 2, 2, 3, -2]))
+    windows, start = [], 0
+    for words in map(str.split, texts):
+        for first in range(len(words)):
+            for count in range(2, min(len(words) - first, 24) + 1):
+                if len(letters := "".join(words[first : first + count])) <= 24:
+                    windows.append((start + first, count, letters))
+        start += len(words)
+    margins = kernel.products([letters for _, _, letters in windows], weights) - 1
+    expected = [window for window, margin in zip(windows, margins) if margin > floor]
+    assert expected
+    assert list(zip(*Words.of(texts).windows(kernel, weights, -1.0, floor)[:3])) == expected
+
+
 def test_an_insult_at_the_end_of_a_long_text_counts(spark, model):
     rows = [(1, prose(7, 30_000)), (2, f"{prose(7, 30_000)} {' '.join(INSULTS)}")]
     (_, clean), (_, toxic) = rows_of(model.score(table(spark, rows)), "doc_id", "score")
