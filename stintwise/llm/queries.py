@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from stintwise.llm import (
     bpe,
+    clustering,
+    decontamination,
     exact_dedup,
     language_id,
     mixing,
@@ -117,6 +119,38 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.find_copies(read_table(spark, folder, "documents")).drop("row")
 
 
+def centroid_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's cluster after five rounds of k-means with 40 centroids."""
+    vectors = clustering.whole_vectors(read_table(spark, folder, "embeddings"), 64, scale=256)
+    found = clustering.k_means(vectors, clustering.drawn_centroids(vectors, 40, seed=2), rounds=5)
+    listed = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    clusters = found.clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        found.clusters.agg(F.sum("inertia")).scalar().alias("inertia"),
+        F.sha2(listed, 256).alias("centroid_sha256"),
+    )
+    return found.assignments.join(F.broadcast(clusters), "cluster").select(
+        *found.assignments.columns, *clusters.columns[1:]
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in ten-word passages of the benchmark, and whose."""
+    found = decontamination.decontaminate(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    )
+    n_hit = F.expr("aggregate(spans, 0L, (total, span) -> total + span.end - span.start)")
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )
+
+
 def _fold(folds: int) -> Column:
     """A row's fold. A null id has none: it is not trained on, and its ``held_out`` is null."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
