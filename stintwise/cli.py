@@ -5,20 +5,21 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stintwise.catalog import QUERIES, TABLES
-from stintwise.jobs import imports, ingest, loads, publish, repairs, totals
+from stintwise.jobs import dashboard, derived, imports, ingest, loads, publish, repairs, totals
 from stintwise.plans.league import League
 from stintwise.reports.slicers import Slicers
 from stintwise.session import build_session
 from stintwise.sources.database import Database
 from stintwise.sources.feeds import Feeds
 from stintwise.sources.files import FILE_FORMATS, write_files
+from stintwise.sources.game_set import GameSet
 from stintwise.sources.stint_csv import read_stint_lines
 from stintwise.sources.store import Store
-from stintwise.sources.table import Table
 from stintwise.streaming.ingest import ingest_arrivals
 from stintwise.streaming.runner import feed_streams
 
@@ -46,9 +47,13 @@ class _Call(argparse.Namespace):
     def feeds(self) -> Feeds:
         return Feeds.from_folder(self.spark, self.feed_dir, self.file_format)
 
-    @property
+    @cached_property
     def store(self) -> Store:
-        return Store(self.spark, self.store_dir)
+        return Store(self.spark, self.store_dir, self.database)
+
+    @property
+    def games(self) -> GameSet | None:
+        return self.season and GameSet(League(self.feeds, season=self.season).schedule)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -108,6 +113,16 @@ def _refresh_totals(call: _Call) -> None:
         _show_counts(changes, "change_kind")
 
 
+def _store_possessions(call: _Call) -> None:
+    """Split the games of one season or of all into possessions, and store those."""
+    _show_counts(derived.store_possessions(call.feeds, call.store, call.games), "period")
+
+
+def _infer_stints(call: _Call) -> None:
+    """Infer the stints of one season or of all without the rotation feed, and store them."""
+    _show_counts(derived.store_inferred_stints(call.feeds, call.store, call.games), "period")
+
+
 def _import_stints(call: _Call) -> None:
     """Import stint CSV files, setting bad lines aside."""
     lines = read_stint_lines(call.spark, call.files)
@@ -116,26 +131,31 @@ def _import_stints(call: _Call) -> None:
 
 def _copy_to_database(call: _Call) -> None:
     """Copy absent rows to the database that the spark.stintwise.jdbc.* settings name."""
-    publish.copy_to_database(call.store, Database.from_session(call.spark))
+    dashboard.copy_to_database(call.store, Database.from_session(call.spark))
 
 
 def _mirror_to_database(call: _Call) -> None:
-    """Make that database equal to the store and its four views, corrections included."""
-    publish.mirror_to_database(call.store, Database.from_session(call.spark))
+    """Make that database equal to the store, corrections included, and check its views."""
+    dashboard.mirror_to_database(call.store, Database.from_session(call.spark))
+
+
+def _reset_database(call: _Call) -> None:
+    """Drop and recreate that database's five tables, four views and four indexes."""
+    dashboard.reset_database(Database.from_session(call.spark)).show(truncate=False)
 
 
 def _compact(call: _Call) -> None:
-    """Once all jobs have finished, rewrite each table as one load and list the unused folders."""
+    """Once all jobs have finished, merge each bucket's files and list the unused folders."""
     for table in map(call.store.table, TABLES.values()):
-        if isinstance(table, Table):
-            table.compact()
+        table.compact()
         for folder in table.unused_folders():
             print(folder)
 
 
 def _sql(call: _Call) -> None:
     """Run a SQL statement over the stored tables and the four analysis views."""
-    publish.publish_views(call.store)
+    written = [name for name, spec in TABLES.items() if call.store.table(spec).version]
+    publish.use_plain_names(call.store, *{*publish.define_views(call.store), *written})
     _deliver(call.spark.sql(call.statement), call)
 
 
@@ -175,6 +195,7 @@ def _parser() -> argparse.ArgumentParser:
         "--format", dest="file_format", choices=FILE_FORMATS, default="parquet"
     )
     store.add_argument("--store", dest="store_dir", required=True, help="folder of stored tables")
+    store.add_argument("--database", help="the store's name in Spark's catalog or metastore")
     output.add_argument("--output", help="folder to add the result to, instead of showing it")
     output.add_argument("--output-format", choices=FILE_FORMATS, default="parquet")
 
@@ -197,10 +218,13 @@ def _parser() -> argparse.ArgumentParser:
     for run in (_reload, _rebuild_stints, _repair_stints, _backfill_players):
         command(run, *loading)
     command(_refresh_totals, *loading).add_argument("--since", type=_instant, help="ISO time, UTC")
+    for run in (_store_possessions, _infer_stints):
+        command(run, *loading).add_argument("--season", help="replace only this season's rows")
     command(_import_stints, store).add_argument("files", help="a file, a folder or a glob")
     command(_pending, *loading, output)
     command(_copy_to_database, store)
     command(_mirror_to_database, store)
+    command(_reset_database)
     command(_compact, store)
     command(_sql, store, output).add_argument("statement")
     query = command(_query, feed_dir, output)

@@ -29,6 +29,20 @@ def tenths_into_game(period: str, left_in_period: str) -> Column:
     return F.expr(f"{rules.REGULATION_TENTHS} + {overtimes} * {length} - {left_in_period}")
 
 
+def period_end(period: str) -> Column:
+    """The time since the tip at which a period ends."""
+    return tenths_into_game(period, "0")
+
+
+def period_at(tenths: str) -> Column:
+    """The period that runs, or begins, at a time since the tip."""
+    in_overtime = f"({tenths} - {rules.REGULATION_TENTHS}) div {rules.OVERTIME_TENTHS}"
+    return F.expr(
+        f"try_cast(1 + if({tenths} < {rules.REGULATION_TENTHS}, {tenths} div {rules.PERIOD_TENTHS},"
+        f" {rules.REGULATION_PERIODS} + {in_overtime}) AS INT)"
+    )
+
+
 def tenths_left_in_game(period: str, left_in_period: str) -> Column:
     """Time left in regulation, or in the current overtime once regulation is over."""
     periods_to_come = f"greatest({rules.REGULATION_PERIODS}L - {period}, 0)"

@@ -1,23 +1,21 @@
-"""Hand results to their readers: as SQL views, in a relational database, or as a CSV file."""
+"""Hand results to their readers: as SQL views over a store, or as a CSV file."""
 
 from pyspark.sql import DataFrame
 
 from stintwise.audits.store import row_counts
 from stintwise.concurrency import run_together
 from stintwise.plans.league import League
+from stintwise.plans.view_sql import VIEW_NAMES, SparkViews
 from stintwise.reports.leaderboards import most_used_lineup_names
-from stintwise.sources.database import Database
 from stintwise.sources.feeds import Feeds
 from stintwise.sources.files import export_csv, read_files
-from stintwise.sources.scratch import Workspace
 from stintwise.sources.store import Store
-from stintwise.sources.table import TableSpec
+from stintwise.sources.table import CALENDAR
 
-VIEW_KEYS = {
-    "lineup_stint_stats": ("game_id", "team_id", "start_tenths"),
-    "lineup_aggregated_stats": ("team_id", "lineup_hash"),
-    "player_impact_stats": ("player_id", "team_id"),
-    "game_lineup_summary": ("game_id", "team_id", "lineup_hash"),
+# The per-stint and per-game views once more, with each game's season, season type and date.
+DATED_VIEWS = {
+    "lineup_stint_stats": "dated_stint_stats",
+    "game_lineup_summary": "dated_game_summary",
 }
 
 
@@ -33,47 +31,37 @@ def store_unvalidated(feeds: Feeds, store: Store) -> None:
     )
 
 
-def publish_views(store: Store) -> DataFrame:
-    """Make the five tables, ``game_schedule`` and the four analysis views answer ``spark.sql``.
+def define_views(store: Store) -> list[str]:
+    """Define the four views and the ``DATED_VIEWS`` in the store's database, beside its tables.
 
-    They replace earlier views of those names, and show the store as it is now: publish again after
-    a load. Returns the row counts of the views and of ``games``, as read through SQL.
+    The catalog keeps only their SQL, so they show every later load without being defined again.
+    Returns the names of the tables and views.
     """
-    views = _views(League.from_store(store))
-    tables = {table.spec.name: table.read() for table in (*store.base_tables, store.game_schedule)}
-    for name, rows in {**tables, **views}.items():
-        rows.createOrReplaceTempView(name)
-    counted = [*views, "games"]
-    return row_counts({name: store.spark.sql(f"SELECT * FROM {name}") for name in counted})
-
+    tables, qualified = (*store.base_tables, store.game_schedule), store.namespace.qualified
+    run_together(store.spark, *(table.declare for table in tables))
+    dated = SparkViews(lambda name: qualified(DATED_VIEWS.get(name, name)), CALENDAR.names)
+    views = SparkViews(qualified).definitions()
+    views |= {DATED_VIEWS[n]: query for n, query in dated.definitions().items() if n in DATED_VIEWS}
+    for name, query in views.items():
+        store.spark.sql(f"CREATE OR REPLACE VIEW {qualified(name)} AS {query}")
+    return [*(table.spec.name for table in tables), *views]
 
-def copy_to_database(store: Store, database: Database) -> None:
-    """Insert the rows of the five tables that the database lacks, creating its tables if need be.
 
-    Teams, players and games go first, so that no reader sees an action or stint before its game.
-    """
-    for table in store.base_tables:
-        database.create_if_absent(table.spec)
-        database.insert_absent(table.spec, table.read())
+def use_plain_names(store: Store, *names: str) -> None:
+    """Let this session's SQL reach some of the store's tables or views without their database."""
+    for name in names:
+        source = store.namespace.qualified(name)
+        store.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM {source}")
 
 
-def mirror_to_database(store: Store, database: Database) -> None:
-    """Make the database equal to the store: its tables, its schedule and the four views' rows.
+def publish_views(store: Store) -> DataFrame:
+    """Define the views, and make them and the tables answer ``spark.sql`` under their plain names.
 
-    Unlike ``copy_to_database``, this also carries over corrections, rebuilds and removals.
+    They replace earlier views of those names. Returns the row counts of the four views and of
+    ``games``, as read through SQL.
     """
-    for table in (*store.base_tables, store.game_schedule):
-        database.mirror(table.spec, table.read())
-    league = League.from_store(store)
-    with Workspace(store.spark) as workspace:
-        league.stint_stats = league.stint_scores = workspace.keep(league.stint_stats)
-        for name, rows in _views(league).items():
-            database.mirror(TableSpec(name, rows.schema, VIEW_KEYS[name]), workspace.keep(rows))
-
-
-def _views(league: League) -> dict[str, DataFrame]:
-    views = (league.stint_stats, league.lineup_stats, league.player_stats, league.game_summary)
-    return dict(zip(VIEW_KEYS, views, strict=True))
+    use_plain_names(store, *define_views(store))
+    return row_counts({name: store.relation(name) for name in (*VIEW_NAMES, "games")})
 
 
 def export_lineup_names(league: League, file_path: str) -> DataFrame:

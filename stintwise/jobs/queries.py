@@ -5,9 +5,9 @@ Without a place to write to, a job takes a new one in the cluster's checkpoint f
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stintwise.audits.store import with_game_contents
+from stintwise.audits.store import game_calendar, with_game_contents
 from stintwise.defaults import CURRENT_SEASON
-from stintwise.jobs import imports, ingest, publish, repairs
+from stintwise.jobs import derived, imports, ingest, publish, repairs
 from stintwise.plans.league import League
 from stintwise.sources.feeds import Feeds
 from stintwise.sources.scratch import fresh_folder
@@ -42,6 +42,31 @@ def publish_views(spark: SparkSession, feed_dir: str, *, store_dir: str | None =
     return publish.publish_views(store)
 
 
+def store_game_calendar(
+    spark: SparkSession, feed_dir: str, *, store_dir: str | None = None
+) -> DataFrame:
+    """Load every scheduled game, and report from the store alone how much play each date has."""
+    store = Store(spark, store_dir)
+    ingest.ingest_schedule(Feeds.from_folder(spark, feed_dir), store)
+    publish.use_plain_names(store, *publish.define_views(store))
+    return game_calendar(store)
+
+
+def possession_stats(
+    spark: SparkSession, feed_dir: str, *, store_dir: str | None = None
+) -> DataFrame:
+    """Store every sound game's possessions, each with its points and the ten players on court."""
+    return derived.store_possessions(Feeds.from_folder(spark, feed_dir), Store(spark, store_dir))
+
+
+def stints_from_actions(
+    spark: SparkSession, feed_dir: str, *, store_dir: str | None = None
+) -> DataFrame:
+    """Store stints that are inferred from play-by-play, box scores and rosters alone."""
+    feeds = Feeds.from_folder(spark, feed_dir)
+    return derived.store_inferred_stints(feeds, Store(spark, store_dir))
+
+
 def import_stint_csv(
     spark: SparkSession, feed_dir: str, *, store_dir: str | None = None
 ) -> DataFrame:

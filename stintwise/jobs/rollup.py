@@ -1,6 +1,6 @@
 """Keep stored totals current at the cost of only what some games touch."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,54 +8,48 @@ from pyspark.sql import functions as F
 
 from stintwise.functions.aggregates import sums
 from stintwise.operators.stacking import stack
-from stintwise.sources.buckets import BucketSpec
+from stintwise.sources.game_set import GameSet
 from stintwise.sources.scratch import checkpointed
 from stintwise.sources.store import Store
+from stintwise.sources.table import TableSpec
 
 
 @dataclass(frozen=True)
 class Rollup:
-    """A table of ``totals`` and the per-game ``parts`` behind it.
+    """A table of ``totals``, and the ``ledger`` of what each game has added to or taken from them.
 
     A total counts the ``games`` among its parts and sums their ``additive`` columns. ``derive``
     adds whatever else the table of totals shows.
     """
 
-    parts: BucketSpec
-    totals: BucketSpec
+    ledger: TableSpec
+    totals: TableSpec
     additive: tuple[str, ...]
     derive: Callable[[DataFrame], DataFrame] = lambda totals: totals
 
-    def rebuild(self, store: Store, all_parts: DataFrame) -> None:
-        """Replace all parts, and with them the totals."""
-        parts = store.table(self.parts)
-        parts.rewrite(parts.buckets_after(0), all_parts)
-        self._catch_up(store)
+    def refresh(self, store: Store, games: GameSet | None, parts: DataFrame) -> None:
+        """Make these the parts of some games or of all, and change the totals they bear on.
 
-    def refresh(self, store: Store, game_ids: DataFrame, fresh_parts: DataFrame) -> None:
-        """Replace the parts of some games, and insert, update or delete the totals they bear on."""
-        store.table(self.parts).replace(game_ids, fresh_parts)
+        The ledger gains the difference to what it has for those games, so a repeat adds nothing.
+        """
+        ledger = store.table(self.ledger)
+        taken_back = ledger.read(games).withColumns({name: -F.col(name) for name in self._amounts})
+        key = [name for name in self.ledger.schema.names if name not in self._amounts]
+        ledger.append(self._net(stack(parts.withColumn("games", F.lit(1)), taken_back), key))
         self._catch_up(store)
 
     def _catch_up(self, store: Store) -> None:
-        """Add to the totals what has changed in the parts since the version that they reflect.
-
-        Totals are written under the version of their parts. So a repeated refresh finds no change,
-        and one that stopped between its two writes is made up for by the next.
-        """
-        parts, totals = store.table(self.parts), store.table(self.totals)
-        key, amounts = self.totals.key, ("games", *self.additive)
-        changed = parts.buckets_after(totals.version)
-        now, before = (
-            parts.read(changed, version).withColumn("games", F.lit(1))
-            for version in (None, totals.version)
-        )
-        change = checkpointed(
-            stack(now, before.withColumns({name: -F.col(name) for name in amounts}))
-            .groupBy(*key)
-            .agg(*sums(*amounts))
-            .where(" OR ".join(f"{name} != 0" for name in amounts))
-        )
+        """Add the entries that the totals do not reflect yet, those of a stopped run included."""
+        ledger, totals = store.table(self.ledger), store.table(self.totals)
+        change = checkpointed(self._net(ledger.added_after(totals.reflects), self.totals.key))
         touched = totals.buckets_of(change)
-        summed = stack(totals.read(touched), change).groupBy(*key).agg(*sums(*amounts))
-        totals.rewrite(touched, self.derive(summed.where("games > 0")), parts.version)
+        summed = self._net(stack(totals.read_buckets(touched), change), self.totals.key)
+        totals.rewrite(touched, self.derive(summed), reflects=ledger.version)
+
+    def _net(self, entries: DataFrame, key: Sequence[str]) -> DataFrame:
+        summed = entries.groupBy(*key).agg(*sums(*self._amounts))
+        return summed.where(" OR ".join(f"{name} != 0" for name in self._amounts))
+
+    @property
+    def _amounts(self) -> tuple[str, ...]:
+        return "games", *self.additive

@@ -1,11 +1,9 @@
 """A stored copy of the lineup view, for dashboards, that is refreshed game by game."""
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from stintwise.functions.ids import lineup_key
 from stintwise.jobs.rollup import Rollup
@@ -13,27 +11,23 @@ from stintwise.operators.stacking import stack
 from stintwise.plans.games import games_in
 from stintwise.plans.league import League
 from stintwise.plans.views import ADDITIVE_COLUMNS, LINEUP_KEY, lineup_figures
-from stintwise.sources.buckets import BY_GAME, BucketSpec
 from stintwise.sources.feeds import Feeds
 from stintwise.sources.game_set import GameSet
 from stintwise.sources.schemas import DOUBLE, LONG, TEXT, schema_of
-from stintwise.sources.scratch import Workspace
-from stintwise.sources.store import SLOT_FIELDS, Store
+from stintwise.sources.scratch import Workspace, checkpointed
+from stintwise.sources.store import GAMES_OF_STINTS, SLOT_FIELDS, Store
+from stintwise.sources.table import TableSpec
 
-LINEUP_GAME_TOTALS = BucketSpec(
+# The plain sums, to which a refresh adds its changes.
+_SUMS = dict.fromkeys(("games", "stints", *ADDITIVE_COLUMNS), LONG)
+
+LINEUP_GAME_TOTALS = TableSpec(
     "lineup_game_totals",
-    schema_of(
-        game_id=LONG,
-        team_id=LONG,
-        lineup_hash=TEXT,
-        **SLOT_FIELDS,
-        stints=LONG,
-        **dict.fromkeys(ADDITIVE_COLUMNS, LONG),
-    ),
-    key=("game_id", "team_id", "lineup_hash"),
-    bucket=BY_GAME,
+    schema_of(game_id=LONG, team_id=LONG, **SLOT_FIELDS, **_SUMS),
+    key=("game_id", "team_id", *SLOT_FIELDS),
+    games_per_bucket=GAMES_OF_STINTS,
 )
-LINEUP_TOTALS = BucketSpec(
+LINEUP_TOTALS = TableSpec(
     "lineup_totals",
     schema_of(
         lineup_hash=TEXT,
@@ -54,23 +48,27 @@ LINEUP_TOTALS = BucketSpec(
         avg_net_rating=DOUBLE,
         overall_points_per_minute=DOUBLE,
         overall_points_allowed_per_minute=DOUBLE,
+        **_SUMS,
     ),
     key=("team_id", *SLOT_FIELDS),
-    bucket="team_id",
+    bucket_by="team_id",
 )
-# The files of the totals also hold the plain sums, to which a refresh adds its changes.
-_SUMS = schema_of(games=LONG, stints=LONG, **dict.fromkeys(ADDITIVE_COLUMNS, LONG))
 _ROLLUP = Rollup(
     LINEUP_GAME_TOTALS,
-    replace(LINEUP_TOTALS, schema=StructType([*LINEUP_TOTALS.schema, *_SUMS])),
+    LINEUP_TOTALS,
     additive=("stints", *ADDITIVE_COLUMNS),
     derive=lambda totals: totals.select("*", lineup_key(), *lineup_figures()),
 )
 
 
+def lineup_totals(store: Store) -> DataFrame:
+    """The stored copy, with the columns of the lineup view."""
+    return store.table(LINEUP_TOTALS).read().drop(*_SUMS)
+
+
 def build_lineup_totals(feeds: Feeds, store: Store) -> None:
     """Store the totals of all lineups, in place of any earlier copy."""
-    _ROLLUP.rebuild(store, League(feeds).game_totals)
+    _ROLLUP.refresh(store, None, League(feeds).game_totals)
 
 
 def refresh_lineup_totals(feeds: Feeds, store: Store, since: datetime) -> DataFrame:
@@ -79,15 +77,14 @@ def refresh_lineup_totals(feeds: Feeds, store: Store, since: datetime) -> DataFr
     They may add, correct, complete or spoil games; only those games are worked out again. Returns
     every lineup stored before or after, with its ``change_kind`` and its new values.
     """
-    totals = store.table(LINEUP_TOTALS)
-    before = totals.read()
+    before = checkpointed(lineup_totals(store))
     recent = feeds.fetched_since(since)
     with Workspace(store.spark) as workspace:
         touched = GameSet(
             workspace.keep(games_in(stack(recent["action_feed"], recent["rotation_feed"])))
         )
-        _ROLLUP.refresh(store, touched.ids, League(feeds.for_games(touched)).game_totals)
-    return _changes(before, totals.read())
+        _ROLLUP.refresh(store, touched, League(feeds.for_games(touched)).game_totals)
+    return _changes(before, lineup_totals(store))
 
 
 def _changes(before: DataFrame, after: DataFrame) -> DataFrame:

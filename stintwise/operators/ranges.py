@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 LANES = 64
+BLOCK_BITS = 5
 UNBOUNDED = 2**63 - 1
 
 
@@ -18,7 +19,7 @@ def join_ranges(
     last: str,
     point: str,
     how: str = "inner",
-    block_bits: int = 5,
+    block_bits: int = BLOCK_BITS,
 ) -> DataFrame:
     """Pair each range with the points of its key for which ``first <= point <= last``.
 
@@ -30,13 +31,11 @@ def join_ranges(
     ``how="left"`` is for aggregates that must keep every range: it adds a row with null point
     columns for each lane in which a range holds nothing.
     """
-    first_block = f"({first} >> {block_bits})"
-    last_block = f"least({last} >> {block_bits}, {first_block} + {LANES - 1})"
-    blocks = F.expr(f"sequence({first_block}, greatest({first_block}, {last_block}))")
+    blocks = F.expr(blocks_of(first, last, block_bits))
     point_key = {name: f"_{name}" for name in key}
     conditions = [
         *(f"{name} = {renamed}" for name, renamed in point_key.items()),
-        f"pmod(_block, {LANES}) = pmod({point} >> {block_bits}, {LANES})",
+        in_lane("_block", point, block_bits),
         f"{point} >= {first} AND {point} <= {last}",
     ]
     # Both sides grow with the data, and compressed files make them look smaller than they are.
@@ -49,6 +48,18 @@ def join_ranges(
     )
 
 
+def blocks_of(first: str, last: str, block_bits: int = BLOCK_BITS) -> str:
+    """SQL for an array with one block of each lane that a range touches."""
+    first_block = f"({first} >> {block_bits})"
+    last_block = f"least({last} >> {block_bits}, {first_block} + {LANES - 1})"
+    return f"sequence({first_block}, greatest({first_block}, {last_block}))"
+
+
+def in_lane(block: str, point: str, block_bits: int = BLOCK_BITS) -> str:
+    """SQL for whether a point lies in the lane of a block."""
+    return f"pmod({block}, {LANES}) = pmod({point} >> {block_bits}, {LANES})"
+
+
 def merge_ranges(ranges: DataFrame, key: Sequence[str], *, first: str, last: str) -> DataFrame:
     """Fuse each key's overlapping and adjacent inclusive ranges, so that no point lies in two.
 

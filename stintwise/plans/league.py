@@ -41,34 +41,18 @@ class League:
         """The league whose feed files lie in a folder, or one season or game of it."""
         return cls(Feeds.from_folder(spark, folder, file_format), season=season, game_id=game_id)
 
-    @classmethod
-    def from_store(
-        cls, store: Store, feeds: Feeds | None = None, season: str | None = None
-    ) -> Self:
-        """The league, or one season, as a store holds it now. That spares reports the stint build.
+    @staticmethod
+    def from_store(store: Store, feeds: Feeds | None = None, season: str | None = None) -> "League":
+        """The league, or one season, as a store holds it. That spares reports the stint build.
 
         The store keeps no rosters or rotations, and the schedule only of its own games; plans that
         read more need ``feeds``.
         """
-        league = cls(feeds or Feeds.of())
-        if feeds is None:
-            league.schedule = store.game_schedule.read()
-        chosen = None if season is None else GameSet(where_equal(league.schedule, season=season))
-        league.teams = store.teams.read()
-        league.players = store.players.read()
-        league.games = store.games.read(chosen)
-        league.actions = actions.with_derived_columns(store.play_by_play.read(chosen))
-        league.action_facts = league.actions
-        # A stopped load may have written a game's stints but not its actions.
-        league.stints = (
-            store.lineup_stints.read(chosen)
-            .join(games.games_in(league.actions), "game_id", "left_semi")
-            .select(*stints.STINT_COLUMNS)
-        )
-        league._stints_and_shots = league.stints, league.actions
-        # Stored stints may be newer than the stored actions, which rules out the shortcut.
-        league.stint_scores = league.stint_stats
-        return league
+        return _StoredLeague(store, feeds).in_season(season)
+
+    def in_season(self, season: str | None) -> "League":
+        """This league's games of one season, or all of them for ``None``."""
+        return self if season is None else League(self.feeds, season=season)
 
     @cached_property
     def teams(self) -> DataFrame:
@@ -155,3 +139,37 @@ class League:
         """The stints and the actions that score them, from a single pass over the action feed."""
         facts = actions.scoring_facts(self.action_facts)
         return stints.lineup_stints(self.changes, facts), facts
+
+
+class _StoredLeague(League):
+    """The ``chosen`` games of a store, or all."""
+
+    def __init__(self, store: Store, feeds: Feeds | None, chosen: GameSet | None = None):
+        given = feeds or Feeds.of()
+        super().__init__(given if chosen is None else given.for_games(chosen))
+        self._store, self._given_feeds = store, feeds
+        if feeds is None:
+            self.schedule = store.game_schedule.read(chosen)
+        self.teams = store.teams.read()
+        self.players = store.players.read()
+        self.games = store.games.read(chosen)
+        self.actions = actions.with_derived_columns(store.play_by_play.read(chosen))
+        self.action_facts = self.actions
+        # A stopped load may have written a game's stints but not its actions.
+        self.stints = (
+            store.lineup_stints.read(chosen)
+            .join(store.loaded_games(), "game_id", "left_semi")
+            .select(*stints.STINT_COLUMNS)
+        )
+        self._stints_and_shots = self.stints, self.actions
+
+    def in_season(self, season: str | None) -> League:
+        if season is None:
+            return self
+        chosen = GameSet(where_equal(self.schedule, season=season))
+        return _StoredLeague(self._store, self._given_feeds, chosen)
+
+    @cached_property
+    def stint_scores(self) -> DataFrame:
+        """Stored stints may be newer than the stored actions, which rules out the shortcut."""
+        return self.stint_stats

@@ -25,7 +25,7 @@ STINT_COLUMNS = (
 def nearest_actions(changes: DataFrame, actions: DataFrame) -> DataFrame:
     """For each instant of a game at which a lineup changes, the action nearest in game time."""
     boundaries = changes.select("game_id", "start_tenths").distinct()
-    return _with_nearest_action(boundaries, actions).withColumnsRenamed(
+    return with_nearest_action(boundaries, actions).withColumnsRenamed(
         {
             "start_tenths": "boundary_tenths",
             "nearest_id": "action_id",
@@ -34,7 +34,8 @@ def nearest_actions(changes: DataFrame, actions: DataFrame) -> DataFrame:
     )
 
 
-def _with_nearest_action(changes: DataFrame, actions: DataFrame) -> DataFrame:
+def with_nearest_action(changes: DataFrame, actions: DataFrame) -> DataFrame:
+    """Add the ``nearest_id`` and ``nearest_offset`` of the action nearest to ``start_tenths``."""
     return attach_nearest(
         changes,
         actions,
@@ -59,7 +60,7 @@ def lineup_stints(changes: DataFrame, actions: DataFrame) -> DataFrame:
     has_two_teams = F.count_if(is_final_exit).over(whole_game) == 2
     is_always_full = F.bool_and(is_final_exit | (F.size("players") == rules.LINEUP_SIZE))
     return (
-        _with_nearest_action(changes, actions)
+        with_nearest_action(changes, actions)
         .withColumns(
             {
                 "end_tenths": F.lead("start_tenths").over(in_time_order),

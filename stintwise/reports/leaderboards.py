@@ -1,16 +1,37 @@
 """Rankings of lineups and players. Unrated rows come last, and keys break every tie."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stintwise.defaults import QUALIFYING_MINUTES
+from stintwise.functions.aggregates import sums
+from stintwise.functions.ids import SLOT_COLUMNS, lineup_key
 from stintwise.operators.filters import where_at_least, where_equal
 from stintwise.operators.ranking import top_ranked, with_global_rank
-from stintwise.plans.views import LINEUP_KEY
+from stintwise.plans.views import ADDITIVE_COLUMNS, LINEUP_KEY, lineup_figures
 from stintwise.reports.labels import NAME_COLUMNS, with_player_names, with_team_names
 
 PLAYER_KEY = ("player_id", "team_id")
 BEST_LINEUP_MINUTES = 20
+USED_LINEUP_MINUTES = 5
+BOARD_GAMES = 2
+
+
+class Board(NamedTuple):
+    """The first ``length`` lineups by a ``measure``, among those that meet a SQL ``condition``."""
+
+    measure: str
+    length: int
+    condition: str = "true"
+
+
+BOARDS = {
+    "best_lineups": Board("avg_net_rating", 10, f"total_minutes >= {BEST_LINEUP_MINUTES}"),
+    "most_used_lineups": Board("total_minutes", 10, f"total_minutes > {USED_LINEUP_MINUTES}"),
+    "top_plus_minus": Board("total_plus_minus", 15),
+}
 
 
 def _highest(measure: str, key: tuple[str, ...]) -> list[Column]:
@@ -56,7 +77,7 @@ def best_lineups_by_team(
 
 
 def most_used_lineups(
-    lineup_stats: DataFrame, over_minutes: float = 5, count: int = 10
+    lineup_stats: DataFrame, over_minutes: float = USED_LINEUP_MINUTES, count: int = 10
 ) -> DataFrame:
     """The lineups that played the most minutes, with their ratings."""
     qualified = lineup_stats.where(F.col("total_minutes") > over_minutes)
@@ -89,6 +110,65 @@ def top_plus_minus(lineup_stats: DataFrame, teams: DataFrame, count: int = 15) -
     )
 
 
+def sliced_boards(
+    game_totals: DataFrame,
+    schedule: DataFrame,
+    *,
+    min_games: int | None = BOARD_GAMES,
+    min_minutes: float | None = None,
+) -> DataFrame:
+    """All ``BOARDS`` for every season or all games, combined with every team or all teams.
+
+    A null ``filter_season`` or ``filter_team_id`` stands for all, and unscheduled games count only
+    there. Season and team act before the totals are taken, the minimums after, and the cut comes
+    last. ``min_minutes`` takes the place of each board's own condition.
+    """
+    lineup = ["team_id", *SLOT_COLUMNS]
+    # A lineup belongs to one team, so only the seasons need totals of their own.
+    totals = (
+        game_totals.join(schedule.select("game_id", "season"), "game_id", "left")
+        .groupingSets([[*lineup, "season"], lineup], *lineup, "season")
+        .agg(
+            F.grouping("season").alias("all_games"),
+            F.count("*").alias("games"),
+            *sums("stints", *ADDITIVE_COLUMNS),
+        )
+        .where("all_games = 1 OR season IS NOT NULL")
+        .select(F.col("season").alias("filter_season"), lineup_key(), "team_id", *lineup_figures())
+    )
+    entries = [
+        F.struct(
+            F.lit(name).alias("board"),
+            team.cast("long").alias("filter_team_id"),
+            F.col(board.measure).cast("double").alias("measure"),
+            F.lit(board.length).alias("length"),
+            (F.expr(board.condition) if min_minutes is None else F.lit(True)).alias("qualifies"),
+        )
+        for name, board in BOARDS.items()
+        for team in (F.col("team_id"), F.lit(None))
+    ]
+    board_key = ("board", "filter_season", "filter_team_id")
+    order = Window.partitionBy(*board_key).orderBy(*_highest("measure", LINEUP_KEY))
+    # Spark applies a constant limit before the shuffle too, so a league's board swamps no task.
+    longest = max(board.length for board in BOARDS.values())
+    return (
+        where_at_least(totals, games_played=min_games, total_minutes=min_minutes)
+        .select("*", F.inline(F.array(*entries)))
+        .where("qualifies")
+        .withColumn("rank_no", F.row_number().over(order))
+        .where(f"rank_no <= {longest} AND rank_no <= length")
+        .select(
+            *board_key,
+            "rank_no",
+            *LINEUP_KEY,
+            "games_played",
+            "total_minutes",
+            "total_plus_minus",
+            "avg_net_rating",
+        )
+    )
+
+
 def player_rankings(
     player_stats: DataFrame,
     *,

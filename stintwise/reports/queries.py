@@ -18,6 +18,7 @@ from stintwise.reports import (
     situations,
     splits,
 )
+from stintwise.reports import slicers as slicing
 from stintwise.reports.slicers import Slicers, sliced_lineups
 
 
@@ -50,6 +51,13 @@ def top_plus_minus(spark: SparkSession, feed_dir: str, **slicers: Unpack[Slicers
     return leaderboards.top_plus_minus(sliced_lineups(league, **slicers), league.teams)
 
 
+def filtered_leaderboards(
+    spark: SparkSession, feed_dir: str, **slicers: Unpack[Slicers]
+) -> DataFrame:
+    """The three lineup leaderboards for every season and team, by default from two games on."""
+    return slicing.filtered_leaderboards(League.from_folder(spark, feed_dir), **slicers)
+
+
 def player_rankings(
     spark: SparkSession,
     feed_dir: str,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from stintwise.operators.filters import where_at_least, where_equal
 from stintwise.plans.league import League
+from stintwise.reports.leaderboards import BOARD_GAMES, sliced_boards
 
 
 class Slicers(TypedDict, total=False):
@@ -25,6 +26,21 @@ def sliced_lineups(
     min_minutes: float | None = None,
     min_games: int | None = None,
 ) -> DataFrame:
-    """The lineup view of a league's feeds under the ``Slicers``."""
-    lineups = where_equal(League(league.feeds, season=season).lineup_stats, team_id=team_id)
+    """The lineup view of a league, from feeds or from a store, under the ``Slicers``."""
+    lineups = where_equal(league.in_season(season).lineup_stats, team_id=team_id)
     return where_at_least(lineups, total_minutes=min_minutes, games_played=min_games)
+
+
+def filtered_leaderboards(
+    league: League,
+    *,
+    season: str | None = None,
+    team_id: int | None = None,
+    min_minutes: float | None = None,
+    min_games: int | None = BOARD_GAMES,
+) -> DataFrame:
+    """The lineup leaderboards of every slice, or only of those with the given season or team."""
+    chosen = league.in_season(season)
+    game_totals = where_equal(chosen.game_totals, team_id=team_id)
+    boards = sliced_boards(game_totals, chosen.schedule, min_games=min_games, min_minutes=min_minutes)
+    return where_equal(boards, filter_season=season, filter_team_id=team_id)

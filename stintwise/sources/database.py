@@ -1,8 +1,12 @@
-"""Keyed tables in a relational database, such as the PostgreSQL that a dashboard reads."""
+"""Keyed tables in a relational database, such as the PostgreSQL that a dashboard reads.
+
+Names are never quoted, so that any client finds them as written, whichever case the database
+folds them to.
+"""
 
 import logging
 import math
-from collections.abc import Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
 from itertools import pairwise
@@ -14,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from stintwise.sources.schemas import LONG, TEXT, schema_of
+from stintwise.sources.schemas import TEXT
 from stintwise.sources.scratch import checkpointed
 from stintwise.sources.table import TableSpec
 
@@ -24,9 +28,9 @@ URL_SETTING = "spark.stintwise.jdbc.url"
 PROPERTY_SETTINGS = {name: f"spark.stintwise.jdbc.{name}" for name in ("user", "password")}
 INSERT_ATTEMPTS = 3
 
+# Large objects cannot be keys, indexed or grouped by. This is the longest text that Derby can.
+_SEARCHABLE_TEXT = "VARCHAR(32672)"
 _IDS_PER_BAR = 64
-_CHECKSUMS = schema_of(unit=LONG, checksum=LONG)
-_STALE_UNITS = TableSpec("stale_units", schema_of(unit=LONG), key=("unit",))
 
 
 @dataclass(frozen=True)
@@ -45,37 +49,89 @@ class Database:
     rows_per_transaction: int = 250_000
 
     @classmethod
-    def from_session(cls, spark: SparkSession) -> Self:
-        """The database that the session's ``spark.stintwise.jdbc.*`` settings name."""
-        url = spark.conf.get(URL_SETTING, None)
+    def from_session(
+        cls,
+        spark: SparkSession,
+        url: str | None = None,
+        user: str | None = None,
+        password: str | None = None,
+    ) -> Self:
+        """A database by its address and login, which default to ``spark.stintwise.jdbc.*``."""
+        url = url or spark.conf.get(URL_SETTING, None)
         if url is None:
             raise RuntimeError(f"Set {URL_SETTING} to a database that every executor can reach.")
-        settings = {name: spark.conf.get(key, None) for name, key in PROPERTY_SETTINGS.items()}
-        return cls(spark, url, {name: value for name, value in settings.items() if value})
+        login = {
+            name: value or spark.conf.get(PROPERTY_SETTINGS[name], None)
+            for name, value in {"user": user, "password": password}.items()
+        }
+        return cls(spark, url, {name: value for name, value in login.items() if value})
+
+    def execute(self, *statements: str) -> None:
+        """Run the statements as one transaction: other connections see all of them or none."""
+        with closing(self._connect()) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def relations(self) -> dict[str, str]:
+        """Whether each name of the connection's schema is a ``table`` or a ``view``."""
+        listed = self._catalog("getTables", ["%", None], "TABLE_NAME", "TABLE_TYPE")
+        return {name: kind for name, kind in listed if kind in ("table", "view")}
+
+    def primary_key(self, table: str) -> list[str]:
+        """The columns of a table's primary key, in order."""
+        listed = self._catalog("getPrimaryKeys", [table], "KEY_SEQ", "COLUMN_NAME")
+        return [column for _, column in sorted(listed, key=lambda entry: int(entry[0]))]
+
+    def indexes(self, table: str) -> dict[str, list[str]]:
+        """The columns of each of a table's indexes, in order."""
+        listed = self._catalog("getIndexInfo", [table, False, True], "INDEX_NAME", "COLUMN_NAME")
+        return {name: [column for of, column in listed if of == name] for name, _ in listed}
+
+    def table_definition(
+        self, spec: TableSpec, searchable: Collection[str] = (), constraints: Sequence[str] = ()
+    ) -> str:
+        """The statement that creates a spec's table, with the keys that Spark cannot declare.
+
+        A table with a serial id has that as its primary key, and its own key as a unique one.
+        """
+        primary_key = [spec.serial] if spec.serial else spec.key
+        elements = [
+            *(f"{c.name} {self.sql_type(c, c.name in {*searchable, *spec.key})}" for c in spec.schema),
+            f"PRIMARY KEY ({', '.join(primary_key)})",
+            *([f"UNIQUE ({', '.join(spec.key)})"] if spec.serial else []),
+            *constraints,
+        ]
+        return f"CREATE TABLE {spec.name} ({', '.join(elements)})"
 
     def create_if_absent(self, spec: TableSpec) -> None:
-        """Create the spec's table with its primary key, which Spark's writer cannot declare."""
-        columns = [f"{_quoted(each.name)} {self._sql_type(each, spec)}" for each in spec.schema]
-        primary_key = f"PRIMARY KEY ({', '.join(map(_quoted, spec.key))})"
-        with closing(self._connect()) as connection:
-            catalog = connection.getMetaData()
-            if not catalog.getTables(None, connection.getSchema(), spec.name, None).next():
-                connection.createStatement().execute(
-                    f"CREATE TABLE {_quoted(spec.name)} ({', '.join([*columns, primary_key])})"
-                )
+        """Create the spec's table, unless there is one of its name."""
+        if spec.name not in self.relations():
+            self.execute(self.table_definition(spec))
+
+    def sql_type(self, column: StructField, searchable: bool = False) -> str:
+        """The type that Spark's writer would give the column, unless that cannot be searched."""
+        data_type = self.spark._jsparkSession.parseDataType(column.dataType.json())
+        usual = self._jdbc.JdbcUtils.getJdbcType(data_type, self._dialect).databaseTypeDefinition()
+        is_large_text = column.dataType == TEXT and usual == "CLOB"
+        return _SEARCHABLE_TEXT if searchable and is_large_text else usual
 
     def insert_absent(self, spec: TableSpec, rows: DataFrame) -> None:
         """Insert the rows whose keys the table lacks, one range of keys to a transaction.
 
         The ranges are cut from the rows, and only stored keys within them are fetched. If an
-        executor is lost after a commit, the rerun breaks the primary key instead of doubling rows,
+        executor is lost after a commit, the rerun breaks the table's key instead of doubling rows,
         and those ranges start over with the keys that are still absent.
         """
-        ranges = self._ranges(rows.select(spec.key[0]).withColumn("rows", F.lit(1)))
+        ranges = self.ranges(rows.select(spec.key[0]).withColumn("weight", F.lit(1)))
         for first in range(0, len(ranges), self.connections):
             wave = ranges[first : first + self.connections]
             offered = rows.where(F.col(spec.key[0]).between(wave[0][0], wave[-1][1]))
-            stored = self._scan(_quoted(spec.name), _conditions(spec.key[0], wave)).hint("merge")
+            stored = self.scan(spec.name, conditions(spec.key[0], wave)).hint("merge")
             for attempt in range(1, INSERT_ATTEMPTS + 1):
                 try:
                     self._insert(spec, offered.join(stored, list(spec.key), "left_anti"))
@@ -85,79 +141,49 @@ class Database:
                         raise
                     logger.warning("Insert into %s failed; trying its absent keys again", spec.name)
 
-    def mirror(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Make the table equal to the rows, by rewriting the units in which the two differ.
-
-        A unit is a value of the first key column, such as a game. A checksum of each is kept in a
-        table beside the copy. It goes first and comes back last, so a stopped run is made up for.
-        """
-        unit = spec.key[0]
-        mirrored = TableSpec(f"{spec.name}_checksums", _CHECKSUMS, key=("unit",))
-        for table in (spec, mirrored, _STALE_UNITS):
-            self.create_if_absent(table)
-        checksum = F.bit_xor(F.xxhash64(F.to_json(F.struct(spec.schema.names))))
-        wanted = rows.groupBy(F.col(unit).alias("unit")).agg(checksum.alias("checksum"))
-        # Units that only ``insert_absent`` brought in get a checksum that matches nothing.
-        self._execute(
-            f'INSERT INTO {_quoted(mirrored.name)} ("unit") SELECT DISTINCT {_quoted(unit)} '
-            f"FROM {_quoted(spec.name)} WHERE NOT EXISTS "
-            f'(SELECT 1 FROM {_quoted(mirrored.name)} WHERE "unit" = {_quoted(unit)})'
-        )
-        stored = self.read(mirrored).toDF("unit", "stored")
-        compared = wanted.join(stored, "unit", "full")
-        stale = checkpointed(compared.where("(checksum = stored) IS NOT TRUE"))
-        if stale.isEmpty():
-            return
-        self._execute(f"DELETE FROM {_quoted(_STALE_UNITS.name)}")
-        self.insert_absent(_STALE_UNITS, stale.select("unit"))
-        listed = f'SELECT "unit" FROM {_quoted(_STALE_UNITS.name)}'
-        for table in (mirrored, spec):
-            is_stale = f"{_quoted(table.key[0])} IN ({listed})"
-            for within in _conditions(table.key[0], self._stored_ranges(table)):
-                self._execute(f"DELETE FROM {_quoted(table.name)} WHERE {within} AND {is_stale}")
-        self.insert_absent(spec, rows.join(stale, F.col(unit) == F.col("unit"), "left_semi"))
-        self.insert_absent(mirrored, stale.drop("stored").dropna())
-
     def read(self, spec: TableSpec) -> DataFrame:
         """The table as it is now, scanned in parallel over ranges of its first key column."""
-        ranges = _conditions(spec.key[0], self._stored_ranges(spec))
-        return self._scan(_quoted(spec.name), ranges or None).coalesce(self.connections)
+        ranges = conditions(spec.key[0], self._stored_ranges(spec))
+        return self.scan(spec.name, ranges or None).coalesce(self.connections)
 
     def read_game(self, spec: TableSpec, game_id: int) -> DataFrame:
         """One game's rows. The database does the filtering."""
-        return self._scan(_quoted(spec.name)).where(F.col("game_id") == game_id)
+        return self.scan(spec.name).where(F.col("game_id") == game_id)
 
-    def _stored_ranges(self, spec: TableSpec) -> list[tuple[int, int]]:
-        """The ranges of a stored table, from a coarse histogram that the database works out."""
-        column = _quoted(spec.key[0])
-        histogram = self._scan(
-            f'(SELECT MIN({column}) AS "low", MAX({column}) AS "high", COUNT(*) AS "rows" '
-            f"FROM {_quoted(spec.name)} GROUP BY {column} / {_IDS_PER_BAR}) histogram"
-        )
-        lows, highs = histogram.select("low", "rows"), histogram.selectExpr("high", "0")
-        return self._ranges(checkpointed(lows.union(highs)))
+    def query(self, statement: str) -> DataFrame:
+        """The result of a query that the database works out, read over one connection."""
+        return self.scan(f"({statement}) answer")
+
+    def scan(self, relation: str, parts: list[str] | None = None) -> DataFrame:
+        """A table or view with lower-case columns, read by one task for each condition or by one."""
+        properties = {"fetchsize": str(self.batch_size), **self.properties}
+        rows = self.spark.read.jdbc(self.url, relation, predicates=parts, properties=properties)
+        return rows.toDF(*map(str.lower, rows.columns))
 
-    def _ranges(self, ids: DataFrame) -> list[tuple[int, int]]:
+    def ranges(self, ids: DataFrame, at_least: int | None = None) -> list[tuple[int, int]]:
         """Cut ids, each with its number of rows, into inclusive ranges of a transaction's size.
 
-        Ids come in clumps, so the ranges are cut at quantiles instead of being equally wide.
+        By default there is at least one for each connection. Ids come in clumps, so the ranges are
+        cut at quantiles instead of being equally wide.
         """
         id_, rows = map(F.col, ids.columns)
         total, lowest, highest = ids.agg(F.sum(rows), F.min(id_), F.max(id_)).first()
         if total is None:
             return []
-        count = max(self.connections, math.ceil(total / self.rows_per_transaction))
+        count = max(at_least or self.connections, math.ceil(total / self.rows_per_transaction))
         levels = [part / count for part in range(count)]
         lows = sorted({lowest, *ids.agg(F.percentile_approx(id_, levels)).first()[0]})
         return [(low, following - 1) for low, following in pairwise([*lows, highest + 1])]
 
-    def _execute(self, statement: str) -> None:
-        with closing(self._connect()) as connection:
-            connection.createStatement().execute(statement)
-
-    def _scan(self, table: str, ranges: list[str] | None = None) -> DataFrame:
-        properties = {"fetchsize": str(self.batch_size), **self.properties}
-        return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=properties)
+    def _stored_ranges(self, spec: TableSpec) -> list[tuple[int, int]]:
+        """The ranges of a stored table, from a coarse histogram that the database works out."""
+        column = spec.key[0]
+        histogram = self.query(
+            f"SELECT MIN({column}) AS low, MAX({column}) AS high, COUNT(*) AS weight "
+            f"FROM {spec.name} GROUP BY {column} / {_IDS_PER_BAR}"
+        )
+        lows, highs = histogram.select("low", "weight"), histogram.selectExpr("high", "0")
+        return self.ranges(checkpointed(lows.union(highs)))
 
     def _insert(self, spec: TableSpec, rows: DataFrame) -> None:
         # Each connection gets a sorted range of keys, so they fill different parts of the index.
@@ -165,9 +191,21 @@ class Database:
             rows.repartitionByRange(self.connections, *spec.key)
             .sortWithinPartitions(*spec.key)
             .write.option("batchsize", self.batch_size)
-            .jdbc(self.url, _quoted(spec.name), "append", dict(self.properties))
+            .jdbc(self.url, spec.name, "append", dict(self.properties))
         )
 
+    def _catalog(self, lookup: str, arguments: list, *fields: str) -> list[tuple[str, ...]]:
+        """Some fields, in lower case, of a JDBC catalog lookup by table name."""
+
+        def entries(found: JavaObject) -> Iterator[tuple[str, ...]]:
+            while found.next():
+                yield tuple((found.getString(name) or "").lower() for name in fields)
+
+        with closing(self._connect()) as connection:
+            catalog, (table, *more) = connection.getMetaData(), arguments
+            folded = table.upper() if catalog.storesUpperCaseIdentifiers() else table
+            return list(entries(getattr(catalog, lookup)(None, connection.getSchema(), folded, *more)))
+
     @property
     def _jdbc(self) -> JavaPackage:
         return self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
@@ -176,13 +214,6 @@ class Database:
     def _dialect(self) -> JavaObject:
         return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
 
-    def _sql_type(self, column: StructField, spec: TableSpec) -> str:
-        """The type that Spark's writer would give the column, unless a key cannot have it."""
-        if column.dataType == TEXT and column.name in spec.key:
-            return "VARCHAR(255)"
-        data_type = self.spark._jsparkSession.parseDataType(column.dataType.json())
-        return self._jdbc.JdbcUtils.getJdbcType(data_type, self._dialect).databaseTypeDefinition()
-
     def _connect(self) -> JavaObject:
         """A connection made the way Spark makes its own, so that it finds the same JDBC jars."""
         properties = self.spark._jvm.PythonUtils.toScalaMap(dict(self.properties))
@@ -190,9 +221,6 @@ class Database:
         return self._dialect.createConnectionFactory(options).apply(-1)
 
 
-def _conditions(column: str, ranges: list[tuple[int, int]]) -> list[str]:
-    return [f"{_quoted(column)} BETWEEN {low} AND {high}" for low, high in ranges]
-
-
-def _quoted(identifier: str) -> str:
-    return f'"{identifier}"'
+def conditions(column: str, ranges: list[tuple[int, int]]) -> list[str]:
+    """SQL for each inclusive range of a column."""
+    return [f"{column} BETWEEN {low} AND {high}" for low, high in ranges]

@@ -6,15 +6,14 @@ the read instead of turning into nulls.
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Sequence
 from itertools import starmap
 from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import csv
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from stintwise.operators.stacking import stack
@@ -27,6 +26,10 @@ FILE_FORMATS = ("parquet", "json", "csv")
 # Values may hold line breaks, so a CSV file cannot be split and must fit one task.
 ROWS_PER_CSV_FILE = 250_000
 
+# A stream of CSV files has this one column, and by default this many files in a batch.
+CSV_PATH = "csv_path"
+CSV_FILES_PER_BATCH = 1000
+
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 _TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", "timeZone": "UTC"}
 _CSV_DIALECT = {
@@ -55,68 +58,68 @@ def write_files(rows: DataFrame, folder: str, file_format: str) -> None:
 
 def read_files(spark: SparkSession, path: str, schema: StructType, file_format: str) -> DataFrame:
     """Read a file or folder with a declared schema. Columns that a file lacks are typed nulls."""
+    if file_format == "csv":
+        return _read_csv(spark, [path], schema)
+    return spark.read.load(path, file_format, schema, **READ_OPTIONS[file_format])
+
+
+def read_csv_files(spark: SparkSession, files: Sequence[str], schema: StructType) -> DataFrame:
+    """``read_files`` for exactly these CSV files, whatever characters their names have."""
+    return _read_csv(spark, list(map(_as_pattern, files)), schema)
 
-    def reader() -> DataFrameReader:
-        return spark.read.format(file_format).options(**READ_OPTIONS[file_format])
 
-    if file_format != "csv":
-        return reader().load(path, schema=schema)
+def stream_files(
+    spark: SparkSession, path: str, schema: StructType, file_format: str, per_batch: int | None
+) -> DataFrame:
+    """``read_files`` for files as they arrive, at most ``per_batch`` at a time.
+
+    Spark's CSV stream has one layout for all files. So CSV files are streamed as their
+    ``CSV_PATH`` alone, without being opened, and each batch passes those to ``read_csv_files``.
+    """
+    if file_format == "csv":
+        reader = spark.readStream.option("maxFilesPerTrigger", per_batch or CSV_FILES_PER_BATCH)
+        return reader.load(path, "binaryFile", _BINARY_FILE).select(F.col("path").alias(CSV_PATH))
+    reader = spark.readStream.options(**({"maxFilesPerTrigger": per_batch} if per_batch else {}))
+    return reader.load(path, file_format, schema, **READ_OPTIONS[file_format])
+
 
+def _read_csv(spark: SparkSession, patterns: list[str], schema: StructType) -> DataFrame:
     def read_alike(first_line: str, files: list[str]) -> DataFrame:
         # CSV fields bind by position, so the declared columns are laid out in the header's order.
         declared = {field.name: field for field in schema}
         header = csv.read_csv(pa.py_buffer(f"{first_line}\n".encode())).column_names
         layout = StructType([declared.get(name, StructField(name, TEXT)) for name in header])
-        return reader().load(files, schema=layout, enforceSchema=False).to(schema.toNullable())
+        rows = spark.read.load(files, "csv", layout, enforceSchema=False, **READ_OPTIONS["csv"])
+        return rows.to(schema.toNullable())
 
-    alike = starmap(read_alike, _files_by_header(spark, path).items())
-    return stack(no_rows(spark, schema.toNullable()), *alike)
+    alike = _files_by_header(spark, patterns) if patterns else {}
+    return stack(no_rows(spark, schema.toNullable()), *starmap(read_alike, alike.items()))
 
 
-def stream_files(
-    spark: SparkSession, path: str, schema: StructType, file_format: str, per_batch: int | None
-) -> DataFrame:
-    """``read_files`` for files as they arrive, at most ``per_batch`` at a time."""
-    reader = spark.readStream.options(**({"maxFilesPerTrigger": per_batch} if per_batch else {}))
-    if file_format != "csv":
-        return reader.load(path, file_format, schema, **READ_OPTIONS[file_format])
-    columns = to_arrow_schema(schema)
-
-    # Spark's CSV stream has one layout for all files, so Arrow binds each by its own header.
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        dialect = csv.ParseOptions(newlines_in_values=True)
-        binding = csv.ConvertOptions(
-            column_types=columns,
-            include_columns=columns.names,
-            include_missing_columns=True,
-            null_values=[""],
-            strings_can_be_null=True,
-            quoted_strings_can_be_null=False,
-        )
-        for content in (content for batch in batches for content in batch["content"]):
-            yield from csv.open_csv(content.as_buffer(), None, dialect, binding)
-
-    files = reader.load(path, "binaryFile", _BINARY_FILE).where("length > 0")
-    return files.select("content").mapInArrow(parse, schema)
-
-
-def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """The files that have any text, grouped by their first line. Only their starts are read."""
-    lines = spark.read.text(path).where("_metadata.file_block_start = 0 AND value != ''")
-    headers = (
+def _files_by_header(spark: SparkSession, patterns: list[str]) -> dict[str, list[str]]:
+    """Patterns for the files with each first line, found by a pass over their first splits.
+
+    Single files are named only if the first lines differ.
+    """
+    lines = spark.read.text(patterns).where("_metadata.file_block_start = 0 AND value != ''")
+    files = (
         lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
         .groupBy("file_path")
         .agg(F.min_by("value", "place").alias("header"))
-        .groupBy("header")
-        .agg(F.collect_list("file_path").alias("files"))
     )
-    # Spark reads paths as glob patterns, so their special characters are escaped.
+    if len(headers := files.select("header").distinct().take(2)) < 2:
+        return {row.header: patterns for row in headers}
     return {
-        header: [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in files]
-        for header, files in headers.collect()
+        header: [_as_pattern(unquote(uri)) for uri in uris]
+        for header, uris in files.groupBy("header").agg(F.collect_list("file_path")).collect()
     }
 
 
+def _as_pattern(file: str) -> str:
+    """Spark reads paths as glob patterns, so their special characters are escaped."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", file)
+
+
 def export_csv(report: DataFrame, file_path: str, order: str) -> None:
     """Write a short report as one sorted CSV file, in place of an earlier one at that path.
 

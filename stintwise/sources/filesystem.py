@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -24,3 +26,23 @@ def copy_file(spark: SparkSession, source: str, target: str) -> None:
     spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(
         source_system.open(source_path), target_system.create(target_path), target_system.getConf()
     )
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and from its root, as ``find`` reports it."""
+    filesystem, hadoop_path = locate(spark, path)
+    return filesystem.makeQualified(hadoop_path).toString()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file."""
+    filesystem, hadoop_path = locate(spark, path)
+    with closing(filesystem.create(hadoop_path)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small UTF-8 file."""
+    filesystem, hadoop_path = locate(spark, path)
+    with closing(filesystem.open(hadoop_path)) as stream:
+        return stream.readAllBytes().decode()

@@ -30,6 +30,10 @@ class GameSet:
     def __bool__(self) -> bool:
         return bool(self._ranges)
 
+    def may_have(self, start: int, end: int) -> bool:
+        """False if none of the ids from ``start`` up to, but without, ``end`` is in the set."""
+        return any(low < end and start <= high for low, high in self._ranges)
+
     def restrict(self, rows: DataFrame) -> DataFrame:
         """The rows of these games, whether their ``game_id`` is a number or padded text."""
         is_wanted = F.col("game_id").cast("long") == F.col("wanted_id")

@@ -2,15 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stintwise.functions.ids import SLOT_COLUMNS
-from stintwise.sources.buckets import BucketedTable, BucketSpec
-from stintwise.sources.schemas import DATE, INT, LONG, TEXT, schema_of
+from stintwise.sources.namespace import Namespace
+from stintwise.sources.schemas import INT, LONG, TEXT, schema_of
 from stintwise.sources.scratch import fresh_folder
-from stintwise.sources.table import Table, TableSpec
+from stintwise.sources.table import CALENDAR, GameListingTable, Table, TableSpec
 
 SLOT_FIELDS = dict.fromkeys(SLOT_COLUMNS, LONG)
 
+# How many games share a bucket, by the rows that a table has for each: some 8,000 rows in all.
+GAMES_OF_ACTIONS, GAMES_OF_STINTS, GAMES_OF_TOTALS = 16, 128, 4096
+
 TEAMS = TableSpec(
     "teams", schema_of(team_id=LONG, team_name=TEXT, abbreviation=TEXT), key=("team_id",)
 )
@@ -23,6 +27,8 @@ GAMES = TableSpec(
     "games",
     schema_of(game_id=LONG, home_team_id=LONG, away_team_id=LONG, home_score=INT, away_score=INT),
     key=("game_id",),
+    games_per_bucket=GAMES_OF_TOTALS,
+    dated=True,
 )
 LINEUP_STINTS = TableSpec(
     "lineup_stints",
@@ -41,6 +47,8 @@ LINEUP_STINTS = TableSpec(
     key=("game_id", "team_id", "start_tenths"),
     serial="stint_id",
     replaced_by=("game_id",),
+    games_per_bucket=GAMES_OF_STINTS,
+    dated=True,
 )
 PLAY_BY_PLAY = TableSpec(
     "play_by_play",
@@ -64,11 +72,14 @@ PLAY_BY_PLAY = TableSpec(
     key=("game_id", "action_id"),
     serial="event_id",
     replaced_by=("game_id",),
+    games_per_bucket=GAMES_OF_ACTIONS,
+    dated=True,
 )
 GAME_SCHEDULE = TableSpec(
     "game_schedule",
-    schema_of(game_id=LONG, season=TEXT, season_type=TEXT, game_date=DATE),
+    StructType([*schema_of(game_id=LONG), *CALENDAR]),
     key=("game_id",),
+    games_per_bucket=GAMES_OF_TOTALS,
 )
 UNFINISHED = TableSpec("unfinished", schema_of(game_id=LONG, table_name=TEXT), key=("game_id",))
 LOAD_LOG = TableSpec(
@@ -77,24 +88,32 @@ LOAD_LOG = TableSpec(
 
 
 class Store:
-    """The tables in one folder on shared storage. Without a folder, a new one is taken."""
+    """The tables in one folder on shared storage, which are one ``database`` of Spark's catalog.
+
+    Without a folder, a new one is taken. Without a name, the database is named after the folder.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str | None = None, database: str | None = None):
         self.spark = spark
         self.folder = folder or fresh_folder(spark, "store")
+        self.namespace = Namespace(spark, self.folder, database)
+        self.game_schedule = Table(self.namespace, GAME_SCHEDULE)
+        self.play_by_play = GameListingTable(self.namespace, PLAY_BY_PLAY, self.game_schedule)
+        self._tables = {table.spec: table for table in (self.game_schedule, self.play_by_play)}
         self.teams = self.table(TEAMS)
         self.players = self.table(PLAYERS)
         self.games = self.table(GAMES)
         self.lineup_stints = self.table(LINEUP_STINTS)
-        self.play_by_play = self.table(PLAY_BY_PLAY)
-        self.game_schedule = self.table(GAME_SCHEDULE)
         self.unfinished = self.table(UNFINISHED)
         self.load_log = self.table(LOAD_LOG)
 
-    def table(self, spec: TableSpec | BucketSpec) -> Table | BucketedTable:
+    def table(self, spec: TableSpec) -> Table:
         """A table in this store. Jobs keep their own tables beside the five."""
-        kind = BucketedTable if isinstance(spec, BucketSpec) else Table
-        return kind(self.spark, self.folder, spec)
+        return self._tables.setdefault(spec, Table(self.namespace, spec, self.game_schedule))
+
+    def relation(self, name: str) -> DataFrame:
+        """A table or view of this store as SQL sees it, calendar and partition columns included."""
+        return self.spark.table(self.namespace.qualified(name))
 
     @property
     def base_tables(self) -> tuple[Table, ...]:
@@ -103,11 +122,11 @@ class Store:
 
     def loaded_games(self) -> DataFrame:
         """The ids of the games with stored actions, which is what makes a game count as loaded."""
-        return self.play_by_play.read().select("game_id").distinct()
+        return self.play_by_play.games()
 
     def has_game(self, game_id: int) -> bool:
         """Whether one game is loaded."""
-        return not self.play_by_play.read().where(F.col("game_id") == game_id).isEmpty()
+        return not self.loaded_games().where(F.col("game_id") == game_id).isEmpty()
 
     def reset(self) -> None:
         """Empty the five tables, actions first, so that no half-cleared game counts as loaded."""

@@ -1,36 +1,50 @@
-"""A keyed Parquet table in which every write is all or nothing.
+"""A partitioned Parquet table in Spark's catalog, in which every write is all or nothing.
 
-Each write is one Spark job into a new numbered folder, and counts only once Spark has marked that
-folder ``_SUCCESS``. Files are never changed or deleted, so a stopped job leaves the table as it
-was, and a DataFrame read earlier keeps showing what it saw. A write costs as much as its own rows,
-whatever the size of the table. One writer at a time is assumed.
+Rows are partitioned by ``bucket``, such as a few neighbouring games, and dated tables by ``season``
+too. A write adds partitions, and may take the place of all earlier ones of some buckets. So it
+costs as much as the buckets it changes, and a read is a plain scan that Spark prunes.
+
+Spark's own partition overwrite deletes the old files first, which loses them if the job stops
+there. Here a write is one job into a new folder, and only when Spark has marked that ``_SUCCESS``
+are the partitions exchanged in the catalog. No file is ever changed or deleted, and a session with
+a new catalog finds the partitions again from the folders. One writer at a time is assumed.
 """
 
+import json
+import threading
 import uuid
+from collections import Counter
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
-from enum import StrEnum
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stintwise.operators.stacking import stack
 from stintwise.sources import filesystem
 from stintwise.sources.game_set import GameSet
-from stintwise.sources.schemas import BOOLEAN, INT, no_rows, schema_of
+from stintwise.sources.namespace import Namespace
+from stintwise.sources.schemas import DATE, INT, LONG, TEXT, no_rows, schema_of
+
+CALENDAR = schema_of(season=TEXT, season_type=TEXT, game_date=DATE)
 
-# Stored with every row: the number of the write that added it, and whether it only marks a removal.
-_BOOKKEEPING = schema_of(load_no=INT, removed=BOOLEAN)
+# Where a dated table keeps games without a season, or with one that is no fit name for a folder.
+UNKNOWN_SEASON = "unknown"
+_PLAIN_SEASON = r"\A[\w ./-]{1,64}\z"
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name and shape.
+    """A table's name, shape and layout.
 
     Files are sorted by ``key``, and ``insert_absent`` keeps it unique. ``serial`` names a column
-    that the table fills with lasting unique ids. ``replaced_by`` names the leading key columns by
-    which rows are replaced together, if that is not the whole key.
+    that the table fills with ids that it never uses again. ``replaced_by`` names the leading key
+    columns by which rows are replaced together, if that is not the whole key.
+
+    A bucket holds ``games_per_bucket`` neighbouring game ids, or one value of the SQL expression
+    ``bucket_by``, or else all rows. A ``dated`` table also stores its games' ``CALENDAR``.
     """
 
     name: str
@@ -38,6 +52,9 @@ class TableSpec:
     key: tuple[str, ...]
     serial: str | None = None
     replaced_by: tuple[str, ...] | None = None
+    games_per_bucket: int | None = None
+    bucket_by: str | None = None
+    dated: bool = False
 
     @property
     def unit(self) -> list[str]:
@@ -45,125 +62,284 @@ class TableSpec:
         return list(self.replaced_by or self.key)
 
 
-class _Mode(StrEnum):
-    APPEND = "append"
-    MERGE = "merge"
-    OVERWRITE = "overwrite"
+class _Write(NamedTuple):
+    """What a write notes beside its files. It ``replaces`` some buckets, or all for ``None``."""
+
+    number: int = 0
+    replaces: list[int] | None = None
+    reflects: int = 0
+    ids_before: int = 0
+
 
+class Partition(NamedTuple):
+    """The ``bucket`` of a partition, the write that made it, and its ``path`` in that folder."""
 
-class _Load(NamedTuple):
-    number: int
-    mode: _Mode
-    folder: str
+    bucket: int
+    write_id: str
+    path: str
 
 
 class Table:
-    """The table of a spec, in the folder of its name under ``parent``."""
+    """The table of a spec. A dated one looks its games up in the ``calendar`` table."""
 
-    def __init__(self, spark: SparkSession, parent: str, spec: TableSpec):
-        self.spark = spark
+    def __init__(self, namespace: Namespace, spec: TableSpec, calendar: "Table | None" = None):
+        self.spark = namespace.spark
         self.spec = spec
-        self.folder = f"{parent}/{spec.name}"
-        self._stored_schema = StructType([*spec.schema, *_BOOKKEEPING])
+        self.folder = f"{namespace.folder}/{spec.name}"
+        self._namespace, self._calendar = namespace, calendar
+        dates = CALENDAR if spec.dated else ()
+        self._columns = StructType([*spec.schema, *dates, *schema_of(load_no=INT)])
+        self._folder_levels = ["season", "bucket"] if spec.dated else ["bucket"]
+        self._width = (spec.games_per_bucket or 0) * namespace.bucket_scale
+        self._bucket = f"bigint(game_id) div {self._width}" if self._width else spec.bucket_by
+        self._newest, self._partitions, self._lock = _Write(), [], threading.RLock()
+
+    @property
+    def version(self) -> int:
+        """The number of finished writes."""
+        return self._catch_up().number
+
+    @property
+    def reflects(self) -> int:
+        """For a table that is derived from another: the version of that one which it shows."""
+        return self._catch_up().reflects
+
+    def partitions(self) -> list[Partition]:
+        """The partitions that hold the current rows."""
+        self._catch_up()
+        return self._partitions
+
+    def declare(self) -> str:
+        """Enter the table in the catalog even if it was never written, and return its name there."""
+        if not self.version:
+            self._publish()
+        return self._namespace.qualified(self.spec.name)
 
     def read(self, games: GameSet | None = None, with_load_no: bool = False) -> DataFrame:
-        """The current rows of some games or of all, optionally with the write that added each."""
-        loads = self._live_loads()
-        rows = self._scan(loads, games).where("NOT removed")
-        if merges := [load for load in loads[1:] if load.mode is _Mode.MERGE]:
-            unit = self.spec.unit
-            newest = self._scan(merges, games).groupBy(unit).agg(F.max("load_no").alias("merge_no"))
-            rows = rows.join(newest, unit, "left").where("merge_no IS NULL OR load_no >= merge_no")
-        return rows.select(self.spec.schema.names + (["load_no"] if with_load_no else []))
-
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add the rows, and return them as stored."""
-        return self._rows_of([self._write(_Mode.APPEND, self._stamp(rows))])
+        """The rows of some games or of all, optionally with the write that added each.
 
-    def insert_absent(self, rows: DataFrame, games: GameSet | None = None) -> DataFrame:
-        """Add the rows whose distinct keys are not stored yet, and return those.
+        Spark looks the partitions up when it runs the plan, so this is no snapshot.
+        """
+        return self._scan_games(games).select(self.spec.schema.names + ["load_no"] * with_load_no)
+
+    def read_buckets(self, buckets: Collection[int]) -> DataFrame:
+        """The rows of some buckets."""
+        return self._scan_buckets(buckets).select(self.spec.schema.names)
+
+    def added_after(self, version: int) -> DataFrame:
+        """The rows that later writes added, as far as they are still stored."""
+        return self._added(version + 1, self.version)
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets that these rows belong in."""
+        return [row[0] for row in rows.selectExpr(self._bucket or "0").distinct().collect()]
+
+    def append(self, rows: DataFrame, games: GameSet | None = None) -> DataFrame:
+        """Add the rows, and return them as stored.
 
-        Naming the rows' ``games`` keeps the stored keys of all other games out of the shuffle.
+        Naming the rows' ``games``, here and below, keeps all other games out of the lookups.
         """
+        return self._write(self._dated(rows, games), replaces=[])
+
+    def insert_absent(self, rows: DataFrame, games: GameSet | None = None) -> DataFrame:
+        """Add the rows whose distinct keys are not stored yet, and return those."""
         stored = self.read(games).hint("merge")
-        return self.append(rows.join(stored, list(self.spec.key), "left_anti"))
+        return self.append(rows.join(stored, list(self.spec.key), "left_anti"), games)
+
+    def replace(self, units: DataFrame | GameSet, rows: DataFrame) -> DataFrame:
+        """Store the rows in place of all that some units or games have, and return them as stored.
+
+        Only the buckets that hold such old rows are rewritten.
+        """
+        if isinstance(units, GameSet):
+            games, units, nearby = units, units.ids, self._scan_games(units)
+        else:
+            games, units = None, units.select(self.spec.unit)
+            nearby = self._scan_buckets(self.buckets_of(units) if self.partitions() else [])
+            nearby = nearby.join(units, units.columns, "left_semi")
+        touched = self.buckets_of(nearby) if self.partitions() else []
+        others = self._scan_buckets(touched).join(units, units.columns, "left_anti")
+        return self._write(stack(others, self._dated(rows, games)), touched)
 
     def upsert(self, rows: DataFrame) -> None:
         """Store the rows in place of any stored rows of the same units."""
-        self._write(_Mode.MERGE, self._stamp(rows))
+        self.replace(rows, rows)
 
-    def replace(self, units: DataFrame, rows: DataFrame) -> None:
-        """Like ``upsert``, but those of ``units`` that have no new rows are removed."""
-        removals = units.select(self.spec.unit).withColumn("removed", F.lit(True))
-        self._write(_Mode.MERGE, stack(self._stamp(rows), removals))
+    def delete(self, units: DataFrame | GameSet) -> None:
+        """Remove the rows of these units or games."""
+        self.replace(units, no_rows(self.spark, self.spec.schema))
 
-    def delete(self, units: DataFrame) -> None:
-        """Remove the rows of these units."""
-        self.replace(units, self._rows_of([]))
+    def rewrite(
+        self, buckets: Collection[int], rows: DataFrame, reflects: int | None = None
+    ) -> None:
+        """Store the rows in place of all that the buckets hold, and note what they reflect."""
+        self._write(self._dated(rows), list(buckets), reflects)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make these the table's only rows."""
-        self._write(_Mode.OVERWRITE, self._stamp(rows))
+        self._write(self._dated(rows), replaces=None)
 
     def clear(self) -> None:
         """Leave the table empty, with its schema."""
-        self.overwrite(self._rows_of([]))
+        if self.partitions():
+            self.overwrite(no_rows(self.spark, self.spec.schema))
+
+    def redate(self, games: GameSet) -> None:
+        """Move the stored rows of some games to where the calendar has them now."""
+        if not self.partitions():
+            return
+        stored = self._scan_games(games).select("game_id", *CALENDAR.names).distinct()
+        if moved := self.buckets_of(stored.subtract(self._with_calendar(stored, games))):
+            self._write(self._with_calendar(self._scan_buckets(moved)), moved)
 
     def compact(self) -> None:
-        """Rewrite the current rows as one load, clustered by key, so that reads need no join."""
-        if self._live_loads():
-            current = self.read(with_load_no=True).withColumn("removed", F.lit(False))
-            self._write(_Mode.OVERWRITE, current.repartitionByRange(*self.spec.key))
+        """Merge the partitions of each bucket that several writes have added to."""
+        writes = Counter(bucket for bucket, _ in {each[:2] for each in self.partitions()})
+        if scattered := [bucket for bucket, count in writes.items() if count > 1]:
+            self._write(self._scan_buckets(scattered), scattered)
 
     def unused_folders(self) -> list[str]:
-        """The folders of overwritten and unfinished writes, which a retention job may expire."""
-        in_use = {load.folder for load in self._live_loads()}
-        folders = filesystem.find(self.spark, f"{self.folder}/load-*")
+        """The folders of replaced partitions and unfinished writes, for a retention job."""
+        in_use = {self._location(each) for each in self.partitions()}
+        partitions = "/".join(f"{level}=*" for level in self._folder_levels)
+        folders = filesystem.find(self.spark, f"{self.folder}/load-*/{{{partitions},_temporary}}")
         return [folder for folder in folders if folder not in in_use]
 
-    def _live_loads(self) -> list[_Load]:
-        """The finished writes from the last overwrite on, oldest first."""
-        loads = []
-        for marker in filesystem.find(self.spark, f"{self.folder}/load-*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
-            number, mode = folder.split("-")[-3:-1]
-            if mode == _Mode.OVERWRITE:
-                loads.clear()
-            loads.append(_Load(int(number), _Mode(mode), folder))
-        return loads
-
-    def _scan(self, loads: list[_Load], games: GameSet | None = None) -> DataFrame:
-        if not loads:
-            return no_rows(self.spark, self._stored_schema)
-        rows = self.spark.read.schema(self._stored_schema).parquet(*(load.folder for load in loads))
-        return rows if games is None else games.restrict(rows)
-
-    def _rows_of(self, loads: list[_Load]) -> DataFrame:
-        return self._scan(loads).where("NOT removed").drop(*_BOOKKEEPING.names)
-
-    def _stamp(self, rows: DataFrame) -> DataFrame:
-        """Mark rows as new, and give them ids above all that are in use."""
-        stamps = {"load_no": F.lit(None).cast(INT), "removed": F.lit(False)}
-        if self.spec.serial:
-            stamps[self.spec.serial] = F.monotonically_increasing_id() + self._highest_id() + 1
-        return rows.withColumns(stamps)
-
-    def _highest_id(self) -> int:
-        """Ids rise from write to write, so only the newest one with rows has to be read."""
-        for load in reversed(self._live_loads()):
-            highest = self._scan([load]).agg(F.max(self.spec.serial)).first()[0]
-            if highest is not None:
-                return highest
-        return 0
-
-    def _write(self, mode: _Mode, rows: DataFrame) -> _Load:
-        number = max((load.number for load in self._live_loads()), default=0) + 1
-        folder = f"{self.folder}/load-{number:09d}-{mode}-{uuid.uuid4().hex}"
+    def _scan(self, condition: str) -> DataFrame:
+        return self.spark.table(self._namespace.qualified(self.spec.name)).where(condition)
+
+    def _scan_buckets(self, buckets: Iterable[int]) -> DataFrame:
+        if stored := sorted({each.bucket for each in self.partitions()}.intersection(buckets)):
+            return self._scan(f"bucket IN ({', '.join(map(str, stored))})").to(self._columns)
+        return no_rows(self.spark, self._columns)
+
+    def _scan_games(self, games: GameSet | None) -> DataFrame:
+        if not self.partitions():
+            return no_rows(self.spark, self._columns)
+        if games is not None and self._width:
+            stored = {each.bucket for each in self.partitions()}
+            spans = {bucket: (bucket * self._width, (bucket + 1) * self._width) for bucket in stored}
+            return games.restrict(self._scan_buckets(b for b in stored if games.may_have(*spans[b])))
+        # Only under a partition filter does Spark learn the size that decides on broadcasts.
+        everything = self._scan("write_id != ''").to(self._columns)
+        return everything if games is None else games.restrict(everything)
+
+    def _scan_writes(self, first: int) -> DataFrame:
+        return self._scan(f"write_id > '{first:09d}'")
+
+    def _added(self, first: int, last: int) -> DataFrame:
+        if first > last:
+            return no_rows(self.spark, self.spec.schema)
+        added = self._scan_writes(first).where(F.col("load_no").between(first, last))
+        return added.select(self.spec.schema.names)
+
+    def _dated(self, rows: DataFrame, games: GameSet | None = None) -> DataFrame:
+        """New rows in the stored shape. They get their ids and load number as they are written."""
+        shaped = (rows.drop(self.spec.serial) if self.spec.serial else rows).to(self.spec.schema)
+        return self._with_calendar(shaped, games) if self.spec.dated else shaped
+
+    def _with_calendar(self, rows: DataFrame, games: GameSet | None = None) -> DataFrame:
+        dated = rows.drop(*CALENDAR.names).join(self._calendar.read(games), "game_id", "left")
+        season = F.when(F.col("season").rlike(_PLAIN_SEASON), F.col("season"))
+        return dated.withColumn("season", season.otherwise(UNKNOWN_SEASON))
+
+    def _write(
+        self, rows: DataFrame, replaces: list[int] | None, reflects: int | None = None
+    ) -> DataFrame:
+        reflects = self.reflects if reflects is None else reflects
+        write = _Write(self.version + 1, replaces, reflects, self._highest_id())
+        placed = rows.to(self._columns).withColumn("bucket", F.expr(self._bucket or "0"))
+        if self._bucket:
+            # Unlike a repartition, this splits a bucket that is too large for one task.
+            placed = placed.hint("rebalance", *self._folder_levels)
+        if serial := self.spec.serial:
+            # Ids are drawn after the shuffle, where a task that runs again replaces its own files.
+            new_id = F.monotonically_increasing_id() + write.ids_before + 1
+            placed = placed.withColumn(serial, F.coalesce(serial, new_id))
+        folder = f"{self.folder}/load-{write.number:09d}-{uuid.uuid4().hex[:12]}"
+        self._namespace.record_layout()
+        filesystem.write_text(self.spark, f"{folder}/_write.json", json.dumps(write._asdict()))
         (
-            rows.fillna({"load_no": number})
-            .to(self._stored_schema)
-            .sortWithinPartitions(*self.spec.key)
+            placed.fillna({"load_no": write.number})
+            .sortWithinPartitions(*self._folder_levels, *self.spec.key)
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(folder)
+            .parquet(folder, "append", self._folder_levels)
+        )
+        self._catch_up()
+        return self._added(write.number, write.number)
+
+    def _highest_id(self) -> int:
+        """Ids rise from write to write, so only the newest one has to be read."""
+        if not self.spec.serial or not self.version:
+            return 0
+        highest = self._scan_writes(self.version).agg(F.max(self.spec.serial)).first()[0]
+        return max(highest or 0, self._newest.ids_before)
+
+    def _catch_up(self) -> _Write:
+        """Take in the writes that have finished since the last look, and return the newest."""
+        with self._lock:
+            known = self._newest
+            number = f"{known.number + 1:09d}" if known.number else "*"
+            while markers := filesystem.find(self.spark, f"{self.folder}/load-{number}-*/_SUCCESS"):
+                for marker in markers:
+                    self._take_in(marker.removesuffix("/_SUCCESS"))
+                number = f"{self._newest.number + 1:09d}"
+            if self._newest is not known:
+                self._publish()
+            return self._newest
+
+    def _take_in(self, folder: str) -> None:
+        write = _Write(**json.loads(filesystem.read_text(self.spark, f"{folder}/_write.json")))
+        replaced = set(write.replaces or ())
+        earlier = [] if write.replaces is None else self._partitions
+        pattern = "/".join([folder, *(f"{level}=*" for level in self._folder_levels)])
+        write_id = folder.rpartition("/load-")[2]
+        self._partitions = [each for each in earlier if each.bucket not in replaced] + [
+            Partition(int(path.rpartition("=")[2]), write_id, path.removeprefix(f"{folder}/"))
+            for path in filesystem.find(self.spark, pattern)
+        ]
+        self._newest = write
+
+    def _publish(self) -> None:
+        self._namespace.publish(
+            self.spec.name,
+            StructType([*self._columns, *schema_of(bucket=LONG, write_id=TEXT)]),
+            [*self._folder_levels, "write_id"],
+            {f"{p.path}/write_id={p.write_id}": self._location(p) for p in self._partitions},
+        )
+
+    def _location(self, partition: Partition) -> str:
+        return f"{self.folder}/load-{partition.write_id}/{partition.path}"
+
+
+class GameListingTable(Table):
+    """A table that notes which games each partition holds, so that naming them reads no row."""
+
+    def __init__(self, namespace: Namespace, spec: TableSpec, calendar: Table | None = None):
+        super().__init__(namespace, spec, calendar)
+        columns = schema_of(game_id=LONG, in_bucket=LONG, in_write=TEXT)
+        self._listing = Table(namespace, TableSpec(f"{spec.name}_games", columns, ("game_id",)))
+
+    def games(self) -> DataFrame:
+        """The distinct ``game_id`` values of the current partitions."""
+        if not self.partitions():
+            return no_rows(self.spark, schema_of(game_id=LONG))
+        current = self._namespace.partitions(self.spec.name).selectExpr(
+            "bigint(spec.bucket) AS in_bucket", "spec.write_id AS in_write"
         )
-        return _Load(number, mode, folder)
+        listed = self._listing.read().join(current, current.columns, "left_semi")
+        # A job that stopped between its two writes has left partitions that are not listed yet.
+        if self._listing.reflects < self.version:
+            listed = stack(listed, self._unlisted())
+        return listed.select("game_id").distinct()
+
+    def _write(
+        self, rows: DataFrame, replaces: list[int] | None, reflects: int | None = None
+    ) -> DataFrame:
+        added = super()._write(rows, replaces, reflects)
+        self._listing._write(self._unlisted(), None if replaces is None else [], self.version)
+        return added
+
+    def _unlisted(self) -> DataFrame:
+        rows = self._scan_writes(self._listing.reflects + 1).select("game_id", "bucket", "write_id")
+        return rows.toDF(*self._listing.spec.schema.names).distinct()

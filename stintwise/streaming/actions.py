@@ -1,5 +1,7 @@
 """The newest version of every action, and the live scores that follow from them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,18 +11,19 @@ from stintwise.functions.ids import is_team
 from stintwise.operators.latest import latest_rows
 from stintwise.operators.stacking import stack
 from stintwise.plans.actions import ACTION_COLUMNS, ACTION_KEY, action_deliveries
-from stintwise.sources.buckets import BY_GAME, BucketedTable, BucketSpec
+from stintwise.sources.game_set import GameSet
 from stintwise.sources.schemas import BOOLEAN, LONG, TIMESTAMP, schema_of
-from stintwise.sources.store import PLAY_BY_PLAY, Store
-from stintwise.streaming.runner import process_arrivals
+from stintwise.sources.store import GAMES_OF_ACTIONS, GAMES_OF_TOTALS, PLAY_BY_PLAY, Store
+from stintwise.sources.table import Table, TableSpec
+from stintwise.streaming.runner import FeedRows, process_arrivals
 
-NEWEST_ACTIONS = BucketSpec(
+NEWEST_ACTIONS = TableSpec(
     "newest_actions",
     StructType([PLAY_BY_PLAY.schema[name] for name in ACTION_COLUMNS]).add("fetched_at", TIMESTAMP),
     key=ACTION_KEY,
-    bucket=BY_GAME,
+    games_per_bucket=GAMES_OF_ACTIONS,
 )
-ACTION_POINTS = BucketSpec(
+ACTION_POINTS = TableSpec(
     "action_points",
     schema_of(
         game_id=LONG,
@@ -31,9 +34,9 @@ ACTION_POINTS = BucketSpec(
         fetched_at=TIMESTAMP,
     ),
     key=ACTION_KEY,
-    bucket=BY_GAME,
+    games_per_bucket=GAMES_OF_ACTIONS,
 )
-GAME_SCORES = BucketSpec(
+GAME_SCORES = TableSpec(
     "game_scores",
     schema_of(
         game_id=LONG,
@@ -44,7 +47,7 @@ GAME_SCORES = BucketSpec(
         last_action_id=LONG,
     ),
     key=("game_id", "team_id"),
-    bucket=BY_GAME,
+    games_per_bucket=GAMES_OF_TOTALS,
 )
 
 
@@ -53,10 +56,10 @@ def merge_actions(action_stream: DataFrame, store: Store) -> DataFrame:
     newest = store.table(NEWEST_ACTIONS)
 
     def merge(batch: DataFrame, _: int) -> None:
-        _keep_newest(newest, batch)
+        _keep_newest(newest, GameSet(batch), batch)
 
-    deliveries = action_deliveries(action_stream).select(NEWEST_ACTIONS.schema.names)
-    process_arrivals(deliveries, store, NEWEST_ACTIONS.name, merge)
+    shape = partial(_deliveries, NEWEST_ACTIONS)
+    process_arrivals({"action_feed": action_stream}, shape, store, NEWEST_ACTIONS.name, merge)
     return newest.read()
 
 
@@ -69,11 +72,11 @@ def track_game_scores(action_stream: DataFrame, store: Store) -> DataFrame:
     newest, scores = store.table(ACTION_POINTS), store.table(GAME_SCORES)
 
     def update(batch: DataFrame, _: int) -> None:
-        touched = _keep_newest(newest, batch)
-        scores.rewrite(touched, team_scores(newest.read(touched)))
+        touched = GameSet(batch)
+        scores.replace(touched, team_scores(_keep_newest(newest, touched, batch)))
 
-    deliveries = action_deliveries(action_stream).select(ACTION_POINTS.schema.names)
-    process_arrivals(deliveries, store, GAME_SCORES.name, update)
+    shape = partial(_deliveries, ACTION_POINTS)
+    process_arrivals({"action_feed": action_stream}, shape, store, GAME_SCORES.name, update)
     return scores.read()
 
 
@@ -91,8 +94,10 @@ def team_scores(actions: DataFrame) -> DataFrame:
     )
 
 
-def _keep_newest(table: BucketedTable, deliveries: DataFrame) -> list[int]:
-    """Merge deliveries into their buckets, in which the latest fetch wins. Returns the buckets."""
-    touched = table.buckets_of(deliveries)
-    table.rewrite(touched, latest_rows(stack(table.read(touched), deliveries), ACTION_KEY))
-    return touched
+def _deliveries(spec: TableSpec, feeds: FeedRows) -> DataFrame:
+    return action_deliveries(feeds["action_feed"]).select(spec.schema.names)
+
+
+def _keep_newest(table: Table, games: GameSet, deliveries: DataFrame) -> DataFrame:
+    """Merge the deliveries of some games, so that the latest fetch wins. Returns their actions."""
+    return table.replace(games, latest_rows(stack(table.read(games), deliveries), ACTION_KEY))

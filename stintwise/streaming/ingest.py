@@ -1,19 +1,18 @@
-"""Keep the stored games, actions and stints current as their feeds arrive."""
+"""Keep the five stored tables, and with them the four views, current as their feeds arrive."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.concurrency import run_together
 from stintwise.jobs.ingest import Batch
-from stintwise.operators.stacking import stack
+from stintwise.jobs.publish import define_views
 from stintwise.plans.league import League
 from stintwise.sources.feeds import Feeds
-from stintwise.sources.game_set import GameSet
 from stintwise.sources.schemas import FEED_SCHEMAS, TEXT, schema_of
 from stintwise.sources.scratch import Workspace
-from stintwise.sources.store import LOAD_LOG, Store
+from stintwise.sources.store import GAMES_OF_ACTIONS, GAMES_OF_TOTALS, LOAD_LOG, Store
 from stintwise.sources.table import TableSpec
-from stintwise.streaming.runner import process_arrivals
+from stintwise.streaming.runner import process_arrivals, tagged, with_earlier_arrivals
 
 GAME_FEEDS = ("action_feed", "rotation_feed", "team_box_feed")
 ARRIVED_ROWS = TableSpec(
@@ -23,8 +22,11 @@ ARRIVED_ROWS = TableSpec(
         **{field.name: field.dataType for name in GAME_FEEDS for field in FEED_SCHEMAS[name]},
     ),
     key=("feed", "game_id"),
+    games_per_bucket=GAMES_OF_ACTIONS,
+)
+GAME_STATUS = TableSpec(
+    "game_status", LOAD_LOG.schema, key=("game_id",), games_per_bucket=GAMES_OF_TOTALS
 )
-GAME_STATUS = TableSpec("game_status", LOAD_LOG.schema, key=("game_id",))
 
 
 def ingest_arrivals(streams: Feeds, store: Store, lists: Feeds | None = None) -> DataFrame:
@@ -36,32 +38,34 @@ def ingest_arrivals(streams: Feeds, store: Store, lists: Feeds | None = None) ->
     raw rows, and repeats count for nothing.
 
     With ``lists``, the batch feeds of teams, profiles and the schedule, accepted games also bring
-    their teams, players, season and date into the store.
+    their teams, actors, lineup members, season and date into the store. The store's views are
+    defined before the first batch, and show each batch's games as soon as their actions are written.
     """
-    arrivals = stack(*(streams[name].withColumn("feed", F.lit(name)) for name in GAME_FEEDS))
     arrived, statuses = store.table(ARRIVED_ROWS), store.table(GAME_STATUS)
 
     def take_in(rows: DataFrame, _: int) -> None:
-        touched = GameSet(arrived.append(rows))
-        league = League(_split_by_feed(arrived.read(touched), lists))
+        touched, so_far = with_earlier_arrivals(rows, arrived)
+        league = League(_split_by_feed(so_far, lists))
         with Workspace(store.spark) as workspace:
             batch = Batch(league, touched.ids.limit(0), workspace)
             if lists is not None:
                 run_together(
                     store.spark,
                     lambda: store.teams.insert_absent(league.teams),
-                    lambda: store.players.insert_absent(batch.players),
-                    lambda: store.game_schedule.replace(touched.ids, batch.schedule),
+                    lambda: store.players.insert_absent(batch.players_and_members),
+                    lambda: store.game_schedule.replace(touched, batch.schedule),
                 )
             run_together(
                 store.spark,
-                lambda: store.games.replace(touched.ids, batch.games),
-                lambda: store.lineup_stints.replace(touched.ids, batch.stints),
+                lambda: store.games.replace(touched, batch.games),
+                lambda: store.lineup_stints.replace(touched, batch.stints),
             )
-            store.play_by_play.replace(touched.ids, batch.actions)
-            statuses.upsert(batch.outcomes)
+            store.play_by_play.replace(touched, batch.actions)
+            statuses.replace(touched, batch.outcomes)
 
-    process_arrivals(arrivals, store, GAME_STATUS.name, take_in)
+    define_views(store)
+    feeds = {name: streams[name] for name in GAME_FEEDS}
+    process_arrivals(feeds, tagged, store, GAME_STATUS.name, take_in)
     return statuses.read()
 
 

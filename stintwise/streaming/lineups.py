@@ -1,29 +1,34 @@
 """Every lineup's playing time, kept current as rotation spells arrive."""
 
+from operator import itemgetter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.jobs.rollup import Rollup
-from stintwise.plans.games import games_in
 from stintwise.plans.rotations import full_segments, lineup_changes, lineup_segments
 from stintwise.plans.views import LINEUP_KEY
-from stintwise.sources.buckets import BY_GAME, BucketSpec
 from stintwise.sources.schemas import FEED_SCHEMAS, LONG, TEXT, schema_of
-from stintwise.sources.store import Store
+from stintwise.sources.store import GAMES_OF_STINTS, Store
+from stintwise.sources.table import TableSpec
 from stintwise.streaming.runner import process_arrivals, with_earlier_arrivals
 
-ARRIVED_SPELLS = BucketSpec("arrived_spells", FEED_SCHEMAS["rotation_feed"], ("game_id",), BY_GAME)
-GAME_LINEUP_MINUTES = BucketSpec(
+_AMOUNTS = dict.fromkeys(("games", "segments", "total_tenths"), LONG)
+
+ARRIVED_SPELLS = TableSpec(
+    "arrived_spells", FEED_SCHEMAS["rotation_feed"], ("game_id",), games_per_bucket=GAMES_OF_STINTS
+)
+GAME_LINEUP_MINUTES = TableSpec(
     "game_lineup_minutes",
-    schema_of(game_id=LONG, lineup_hash=TEXT, team_id=LONG, segments=LONG, total_tenths=LONG),
+    schema_of(game_id=LONG, lineup_hash=TEXT, team_id=LONG, **_AMOUNTS),
     key=("game_id", *LINEUP_KEY),
-    bucket=BY_GAME,
+    games_per_bucket=GAMES_OF_STINTS,
 )
-LINEUP_MINUTES = BucketSpec(
+LINEUP_MINUTES = TableSpec(
     "lineup_minutes",
-    schema_of(lineup_hash=TEXT, team_id=LONG, games=LONG, segments=LONG, total_tenths=LONG),
+    schema_of(lineup_hash=TEXT, team_id=LONG, **_AMOUNTS),
     key=LINEUP_KEY,
-    bucket="team_id",
+    bucket_by="team_id",
 )
 
 
@@ -37,9 +42,11 @@ def track_lineup_minutes(rotation_stream: DataFrame, store: Store) -> DataFrame:
     rollup = Rollup(GAME_LINEUP_MINUTES, LINEUP_MINUTES, additive=("segments", "total_tenths"))
 
     def update(batch: DataFrame, _: int) -> None:
-        rollup.refresh(store, games_in(batch), _per_game(with_earlier_arrivals(batch, spells)))
+        touched, so_far = with_earlier_arrivals(batch, spells)
+        rollup.refresh(store, touched, _per_game(so_far))
 
-    process_arrivals(rotation_stream, store, LINEUP_MINUTES.name, update)
+    streams = {"rotation_feed": rotation_stream}
+    process_arrivals(streams, itemgetter("rotation_feed"), store, LINEUP_MINUTES.name, update)
     return store.table(LINEUP_MINUTES).read()
 
 

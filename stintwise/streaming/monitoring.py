@@ -7,19 +7,19 @@ from stintwise.functions.clock import seconds_between, utc_date
 from stintwise.functions.ids import game_number
 from stintwise.jobs.rollup import Rollup
 from stintwise.operators.stacking import stack
-from stintwise.plans.games import games_in
-from stintwise.sources.buckets import BY_GAME, BucketSpec
 from stintwise.sources.feeds import Feeds
+from stintwise.sources.game_set import GameSet
 from stintwise.sources.schemas import DATE, LONG, TIMESTAMP, schema_of
-from stintwise.sources.store import Store
-from stintwise.streaming.runner import process_arrivals, with_earlier_arrivals
+from stintwise.sources.store import GAMES_OF_ACTIONS, GAMES_OF_TOTALS, Store
+from stintwise.sources.table import TableSpec
+from stintwise.streaming.runner import FeedRows, process_arrivals, with_earlier_arrivals
 
 FIRST_SEEN_COLUMNS = {
     "action_feed": "actions_at",
     "rotation_feed": "rotations_at",
     "team_box_feed": "box_at",
 }
-GAME_READINESS = BucketSpec(
+GAME_READINESS = TableSpec(
     "game_readiness",
     schema_of(
         game_id=LONG,
@@ -28,55 +28,59 @@ GAME_READINESS = BucketSpec(
         wait_seconds=LONG,
     ),
     key=("game_id",),
-    bucket=BY_GAME,
+    games_per_bucket=GAMES_OF_TOTALS,
 )
-ARRIVED_DELIVERIES = BucketSpec(
+ARRIVED_DELIVERIES = TableSpec(
     "arrived_deliveries",
     schema_of(batch_id=LONG, game_id=LONG, action_id=LONG, fetched_at=TIMESTAMP, copies=LONG),
     key=("game_id", "action_id"),
-    bucket=BY_GAME,
+    games_per_bucket=GAMES_OF_ACTIONS,
 )
-GAME_DAILY_VOLUME = BucketSpec(
+GAME_DAILY_VOLUME = TableSpec(
     "game_daily_volume",
-    schema_of(game_id=LONG, fetch_date=DATE, raw_rows=LONG, deliveries=LONG),
+    schema_of(game_id=LONG, fetch_date=DATE, games=LONG, raw_rows=LONG, deliveries=LONG),
     key=("game_id", "fetch_date"),
-    bucket=BY_GAME,
+    games_per_bucket=GAMES_OF_TOTALS,
 )
-DAILY_VOLUME = BucketSpec(
+DAILY_VOLUME = TableSpec(
     "daily_volume",
     schema_of(fetch_date=DATE, raw_rows=LONG, deliveries=LONG, repeats=LONG, games=LONG),
     key=("fetch_date",),
-    bucket="year(fetch_date)",
+    bucket_by="year(fetch_date)",
 )
 
 
 def track_game_readiness(streams: Feeds, store: Store) -> DataFrame:
     """Keep in ``game_readiness`` when each feed first had each game, and return that table.
 
-    A null time shows the feed that a game waits for. The streams are matched by one stateful
-    aggregate instead of joins, so the state is three timestamps per game.
+    A null time shows the feed that a game waits for. The streams are matched by an aggregate instead
+    of joins, so the only state is the table's own three timestamps per game.
     """
-    sightings = stack(
-        *(
-            streams[feed].select(game_number(), F.col("fetched_at").alias(column))
-            for feed, column in FIRST_SEEN_COLUMNS.items()
-        )
-    )
-    columns = list(FIRST_SEEN_COLUMNS.values())
+    columns, readiness = list(FIRST_SEEN_COLUMNS.values()), store.table(GAME_READINESS)
     has_all_feeds = F.forall(F.array(*columns), F.isnotnull)
-    states = (
-        sightings.groupBy("game_id")
-        .agg(*(F.min(column).alias(column) for column in columns))
-        .withColumn("first_seen_at", F.least(*columns))
-        .withColumn("ready_at", F.when(has_all_feeds, F.greatest(*columns)))
-        .withColumn("wait_seconds", seconds_between("first_seen_at", "ready_at"))
-    )
-    readiness = store.table(GAME_READINESS)
+
+    def sightings(feeds: FeedRows) -> DataFrame:
+        return stack(
+            *(
+                feeds[feed].select(game_number(), F.col("fetched_at").alias(column))
+                for feed, column in FIRST_SEEN_COLUMNS.items()
+            )
+        )
 
     def update(batch: DataFrame, _: int) -> None:
-        readiness.replace(batch.select("game_id"), batch)
+        touched = GameSet(batch)
+        states = (
+            stack(readiness.read(touched), batch)
+            .groupBy("game_id")
+            .agg(*(F.min(column).alias(column) for column in columns))
+            .withColumn("first_seen_at", F.least(*columns))
+            .withColumn("ready_at", F.when(has_all_feeds, F.greatest(*columns)))
+            .withColumn("wait_seconds", seconds_between("first_seen_at", "ready_at"))
+        )
+        readiness.replace(touched, states)
 
-    process_arrivals(states, store, GAME_READINESS.name, update)
+    feeds = {feed: streams[feed] for feed in FIRST_SEEN_COLUMNS}
+    process_arrivals(feeds, sightings, store, GAME_READINESS.name, update)
     return readiness.read()
 
 
@@ -91,11 +95,14 @@ def track_daily_volume(action_stream: DataFrame, store: Store) -> DataFrame:
     def update(batch: DataFrame, batch_id: int) -> None:
         counted = batch.groupBy(batch.columns).agg(F.count("*").alias("copies"))
         # A replayed batch repeats its rows under the same batch id, unlike a repeated delivery.
-        so_far = with_earlier_arrivals(counted.withColumn("batch_id", F.lit(batch_id)), arrived)
-        rollup.refresh(store, games_in(batch), _volume_per_game(so_far))
+        numbered = counted.withColumn("batch_id", F.lit(batch_id))
+        touched, so_far = with_earlier_arrivals(numbered, arrived)
+        rollup.refresh(store, touched, _volume_per_game(so_far.distinct()))
+
+    def deliveries(feeds: FeedRows) -> DataFrame:
+        return feeds["action_feed"].select(game_number(), "action_id", "fetched_at")
 
-    deliveries = action_stream.select(game_number(), "action_id", "fetched_at")
-    process_arrivals(deliveries, store, DAILY_VOLUME.name, update)
+    process_arrivals({"action_feed": action_stream}, deliveries, store, DAILY_VOLUME.name, update)
     return store.table(DAILY_VOLUME).read()
 
 

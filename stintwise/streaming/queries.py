@@ -7,6 +7,9 @@ with the same ``store_dir``, it goes on from where it stopped.
 from pyspark.sql import DataFrame, SparkSession
 
 from stintwise.audits.store import with_game_contents
+from stintwise.jobs.publish import use_plain_names
+from stintwise.plans.view_sql import VIEW_NAMES
+from stintwise.reports.labels import with_team_names
 from stintwise.sources.feeds import Feeds
 from stintwise.sources.store import Store
 from stintwise.streaming import actions, ingest, lineups, monitoring
@@ -26,6 +29,19 @@ def stream_daily_ingest(
     )
 
 
+def stream_player_impact(
+    spark: SparkSession, feed_dir: str, *, store_dir: str | None = None
+) -> DataFrame:
+    """Keep all five stored tables current, and read the player view over them, with team names."""
+    store = Store(spark, store_dir)
+    ingest.ingest_arrivals(feed_streams(spark, feed_dir), store, Feeds.arrived_in(spark, feed_dir))
+    use_plain_names(store, *VIEW_NAMES)
+    view = store.relation("player_impact_stats")
+    return with_team_names(view, store.teams.read()).select(
+        "player_id", "team_id", "team_name", *view.drop("player_id", "team_id").columns
+    )
+
+
 def stream_action_upserts(
     spark: SparkSession, feed_dir: str, *, store_dir: str | None = None
 ) -> DataFrame:

@@ -1,15 +1,19 @@
 """Read feeds as streams, and run a stream over what has arrived."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stintwise.operators.stacking import stack
-from stintwise.sources.buckets import BucketedTable
 from stintwise.sources.feeds import Feeds, feed_path
-from stintwise.sources.files import stream_files
+from stintwise.sources.files import CSV_PATH, read_csv_files, stream_files
+from stintwise.sources.game_set import GameSet
 from stintwise.sources.schemas import FEED_SCHEMAS
 from stintwise.sources.store import Store
+from stintwise.sources.table import Table
+
+FeedRows = Mapping[str, DataFrame]
 
 
 def feed_streams(
@@ -18,7 +22,7 @@ def feed_streams(
     file_format: str = "parquet",
     files_per_batch: int | None = None,
 ) -> Feeds:
-    """The feeds in a folder as streams of arriving files, read with their declared schemas."""
+    """The feeds in a folder as streams of what arrives: their rows, or the paths of CSV files."""
 
     def open_stream(name: str) -> DataFrame:
         # As a glob, the path may be a single file, a folder, or not there yet.
@@ -29,22 +33,30 @@ def feed_streams(
 
 
 def process_arrivals(
-    stream: DataFrame, store: Store, name: str, handle: Callable[[DataFrame, int], None]
+    streams: FeedRows,
+    shape: Callable[[FeedRows], DataFrame],
+    store: Store,
+    name: str,
+    handle: Callable[[DataFrame, int], None],
 ) -> None:
     """Pass each batch that has arrived since the last run to ``handle``, then stop.
 
-    The stream's progress is kept under ``name`` in the store, beside the tables it fills.
+    ``shape`` turns the rows of the named feeds, one by one, into those of a batch. Where the streams
+    list CSV files, Spark's batch reader parses each batch's files by their own headers first. The
+    progress is kept under ``name`` in the store, beside the tables it fills.
     """
+    lists_files = all(stream.columns == [CSV_PATH] for stream in streams.values())
 
     def handle_once_read(batch: DataFrame, batch_id: int) -> None:
+        rows = shape(_read_listed(batch, streams)) if lists_files else batch
         try:
-            handle(batch.persist(), batch_id)
+            handle(rows.persist(), batch_id)
         finally:
-            batch.unpersist()
+            rows.unpersist()
 
     (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(handle_once_read)
+        (tagged if lists_files else shape)(streams)
+        .writeStream.foreachBatch(handle_once_read)
         .option("checkpointLocation", f"{store.folder}/progress/{name}")
         .trigger(availableNow=True)
         .start()
@@ -52,8 +64,25 @@ def process_arrivals(
     )
 
 
-def with_earlier_arrivals(batch: DataFrame, arrived: BucketedTable) -> DataFrame:
-    """Add a batch to the distinct rows that have arrived, and return all of its games' rows."""
-    touched = arrived.buckets_of(batch)
-    arrived.rewrite(touched, stack(arrived.read(touched), batch).distinct())
-    return arrived.read(touched).join(batch.select("game_id").distinct(), "game_id", "left_semi")
+def tagged(feeds: FeedRows) -> DataFrame:
+    """The rows of several feeds together, each with the name of its ``feed``."""
+    return stack(*(rows.withColumn("feed", F.lit(name)) for name, rows in feeds.items()))
+
+
+def with_earlier_arrivals(batch: DataFrame, arrived: Table) -> tuple[GameSet, DataFrame]:
+    """Add a batch to the rows that have arrived, and return its games with all their rows.
+
+    A batch that is replayed after a stop repeats its rows.
+    """
+    touched = GameSet(arrived.append(batch))
+    return touched, arrived.read(touched)
+
+
+def _read_listed(batch: DataFrame, feeds: FeedRows) -> FeedRows:
+    listed = batch.collect()
+    return {
+        name: read_csv_files(
+            batch.sparkSession, [path for path, feed in listed if feed == name], FEED_SCHEMAS[name]
+        )
+        for name in feeds
+    }

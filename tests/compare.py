@@ -25,6 +25,10 @@ class Expected:
     def __getitem__(self, name: str) -> pa.Table:
         return self.sql(f"SELECT * FROM {name}")
 
+    def register(self, name: str, rows: pa.Table) -> None:
+        """Let statements read these rows by name."""
+        self._connection.register(name, rows)
+
     def sql(self, statement: str) -> pa.Table:
         """The result of a statement that may read the feeds and the other statements by name."""
         for step in prerequisites("statement", {**self._specs, "statement": statement}):

@@ -5,7 +5,6 @@ from contextlib import contextmanager
 
 import pytest
 
-from stintwise.sources.buckets import BucketedTable
 from stintwise.sources.table import Table
 
 MESSAGE = "stopped by the test"
@@ -16,14 +15,13 @@ def stopped_at(table_name: str) -> Iterator[None]:
     """The block must get as far as writing this table, and fails just before it does."""
 
     def unless_stopped(write):
-        def guarded(table, *arguments):
+        def guarded(table, *arguments, **options):
             if table.spec.name == table_name:
                 raise RuntimeError(MESSAGE)
-            return write(table, *arguments)
+            return write(table, *arguments, **options)
 
         return guarded
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=MESSAGE):
         patch.setattr(Table, "_write", unless_stopped(Table._write))
-        patch.setattr(BucketedTable, "rewrite", unless_stopped(BucketedTable.rewrite))
         yield

@@ -51,6 +51,12 @@ def test_maintenance_commands_leave_a_sound_store(places, store, tmp_path):
         assert rows_of(store.table(LINEUP_TOTALS).read(), "games_played") == [(2,)] * 3
 
 
+def test_stored_possessions_answer_sql(places, store, capsys):
+    assert main(["store-possessions", *places, "--season", "2024-25"]) == 0
+    assert main(["sql", "--store", store.folder, "SELECT offense_lineup FROM possession_stats"]) == 0
+    assert "9-10-11-12-13" in capsys.readouterr().out
+
+
 def test_stint_files_are_imported(store, tmp_path, capsys):
     (tmp_path / "a.csv").write_text("1,2,1,3,9,12.5,30,4,100,2,10,any\n")
     assert main(["import-stints", "--store", store.folder, str(tmp_path / "a.csv")]) == 0

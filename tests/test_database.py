@@ -1,4 +1,4 @@
-"""The JDBC copy, against the Derby library inside Spark's own process. No server is started."""
+"""The dashboard's database, on the Derby library in Spark's own process. No server is started."""
 
 import uuid
 from dataclasses import replace
@@ -6,14 +6,16 @@ from dataclasses import replace
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from stintwise.jobs.dashboard import copy_to_database, describe, mirror_to_database, reset_database
 from stintwise.jobs.ingest import ingest_schedule
-from stintwise.jobs.publish import VIEW_KEYS, copy_to_database, mirror_to_database, publish_views
+from stintwise.jobs.publish import publish_views, store_unvalidated
 from stintwise.jobs.repairs import rebuild_stints
+from stintwise.plans.view_sql import VIEW_NAMES
 from stintwise.sources.database import Database
 from stintwise.sources.feeds import Feeds
-from stintwise.sources.store import PLAY_BY_PLAY, TEAMS
-from stintwise.sources.table import TableSpec
-from tests.compare import rows_of
+from stintwise.sources.mirror import Mirror
+from stintwise.sources.store import GAMES, LINEUP_STINTS, PLAY_BY_PLAY, TEAMS
+from tests.compare import assert_same_rows, rows_of
 from tests.leagues import HOME, FeedRows, add_tied_game
 
 
@@ -46,9 +48,100 @@ def test_mirror_carries_over_a_rebuild_a_removal_and_the_views(spark, store, dat
 
     mirror_to_database(store, database)
     publish_views(store)
-    views = [TableSpec(name, spark.table(name).schema, key) for name, key in VIEW_KEYS.items()]
-    for spec in (store.games.spec, store.lineup_stints.spec, store.game_schedule.spec, *views):
-        assert rows_of(database.read(spec)) == rows_of(spark.table(spec.name)) != []
+    for table in (store.games, store.lineup_stints, store.game_schedule):
+        assert rows_of(database.read(table.spec)) == rows_of(table.read()) != []
+    for view in VIEW_NAMES:
+        assert rows_of(database.scan(view)) == rows_of(spark.table(view)) != []
+
+
+def test_the_database_works_out_every_column_of_the_views_itself(spark, odd, store, database):
+    store_unvalidated(Feeds.from_folder(spark, odd.feed_dir), store)
+    assert mirror_to_database(store, database) == {view: odd[view].num_rows for view in VIEW_NAMES}
+    for view in VIEW_NAMES:
+        assert database.relations()[view] == "view"
+        assert_same_rows(database.scan(view), odd[view])
+
+
+def test_reset_leaves_empty_keyed_tables_and_spares_other_objects(database):
+    reset_database(database)
+    database.execute(
+        "CREATE TABLE notes (note INT)",
+        "INSERT INTO notes VALUES (7)",
+        "INSERT INTO games (game_id) VALUES (1)",
+        "INSERT INTO play_by_play (event_id, game_id, team_id) VALUES (1, 1, 404)",
+        "DROP VIEW game_lineup_summary",
+        "DROP INDEX idx_stints_lineup",
+    )
+    assert describe(database).count() == 11
+    assert set(rows_of(reset_database(database))) == {
+        ("teams", "table", 0, "team_id"),
+        ("players", "table", 0, "player_id"),
+        ("games", "table", 0, "game_id"),
+        ("play_by_play", "table", 0, "event_id"),
+        ("lineup_stints", "table", 0, "stint_id"),
+        ("idx_pbp_game_time", "index", None, "game_id,seconds_into_game"),
+        ("idx_pbp_scoring", "index", None, "game_id,team_id,shot_result"),
+        ("idx_stints_game_team", "index", None, "game_id,team_id"),
+        ("idx_stints_lineup", "index", None, "lineup_hash"),
+        *((view, "view", 0, None) for view in VIEW_NAMES),
+    }
+    assert rows_of(database.scan("notes")) == [(7,)]
+    for orphan in ("play_by_play (event_id, game_id)", "lineup_stints (stint_id, game_id)"):
+        with pytest.raises(Py4JJavaError, match="foreign key"):
+            database.execute(f"INSERT INTO {orphan} VALUES (1, 1)")
+
+
+def test_reset_that_would_break_another_view_changes_nothing(database):
+    reset_database(database)
+    database.execute("INSERT INTO teams (team_id) VALUES (1)", "CREATE VIEW v AS SELECT * FROM teams")
+    before = rows_of(describe(database))
+    with pytest.raises(Py4JJavaError, match="dependent"):
+        reset_database(database)
+    assert rows_of(describe(database)) == before
+
+
+def games_with_stints(spark, seconds, first_id):
+    """Six games with two stints each, of the given length and with ids from ``first_id`` on."""
+    stints = spark.range(12).selectExpr(
+        f"id + {first_id} AS stint_id",
+        "id div 2 AS game_id",
+        "id % 2 AS team_id",
+        "0L AS start_tenths",
+        f"{seconds}L AS duration_secs",
+    )
+    games = spark.range(6).selectExpr("id AS game_id", f"{seconds} AS home_score")
+    return {GAMES: games.to(GAMES.schema), LINEUP_STINTS: stints.to(LINEUP_STINTS.schema)}
+
+
+def test_other_connections_see_each_game_whole_even_if_the_update_stops(spark, database, monkeypatch):
+    reset_database(database)
+    mirror = Mirror(replace(database, rows_per_transaction=6), ["lineup_hash"])
+    mirror.update(games_with_stints(spark, seconds=10, first_id=1))
+    execute, seen = Database.execute, []
+
+    def scores_and_seconds():
+        seconds = "SELECT SUM(duration_secs) FROM lineup_stints s WHERE s.game_id = g.game_id"
+        return rows_of(database.query(f"SELECT home_score, ({seconds}) AS played FROM games g"))
+
+    def watched(self, *statements):
+        is_exchange = statements[0].startswith("DELETE FROM lineup_stints")
+        fault = ["no SQL"] * (is_exchange and len(seen) == 2)
+        execute(self, *statements[:3], *fault, *statements[3:])
+        seen.extend([scores_and_seconds()] * is_exchange)
+
+    old, new = (10, 20), (30, 60)
+    with monkeypatch.context() as patch, pytest.raises(Py4JJavaError, match="Syntax"):
+        patch.setattr(Database, "execute", watched)
+        mirror.update(games_with_stints(spark, seconds=30, first_id=101))
+    assert [(len(games), set(games)) for games in seen] == [(6, {old, new})] * 2
+    assert scores_and_seconds() == seen[-1]
+
+    mirror.update(games_with_stints(spark, seconds=30, first_id=101))
+    assert scores_and_seconds() == [new] * 6
+    # A new store hands out the same ids to other games.
+    mirror.update(games_with_stints(spark, seconds=10, first_id=103))
+    assert scores_and_seconds() == [old] * 6
+    assert not any("staging" in name for name in database.relations())
 
 
 def test_mirror_rewrites_only_what_changed_in_bounded_transactions(spark, database, monkeypatch):
@@ -60,12 +153,13 @@ def test_mirror_rewrites_only_what_changed_in_bounded_transactions(spark, databa
     insert, inserted = Database._insert, []
 
     def counted_insert(self, spec, rows):
-        inserted.extend([rows.count()] * (spec == TEAMS))
+        inserted.extend([rows.count()] * spec.name.endswith(TEAMS.name))
         insert(self, spec, rows)
 
     monkeypatch.setattr(Database, "_insert", counted_insert)
+    database.create_if_absent(TEAMS)
     for rows in (teams, renamed, renamed):
-        database.mirror(TEAMS, rows)
+        Mirror(database).update({TEAMS: rows})
     assert rows_of(database.read(TEAMS)) == rows_of(renamed)
     assert inserted == [9, 11, 1]
 

@@ -82,7 +82,7 @@ def test_store_knows_the_seasons_of_its_games_and_what_is_pending(spark, rows, s
     feeds = rows.feeds(spark)
     ingest.ingest_schedule(feeds, store)
     publish.publish_views(store)
-    by_season = "SELECT season, count(*) FROM lineup_stints NATURAL JOIN game_schedule GROUP BY 1"
+    by_season = "SELECT season, count(*) FROM lineup_stints GROUP BY 1"
     assert rows_of(spark.sql(by_season)) == [(SEASON, 3), ("2025-26", 3)]
     assert rows_of(League.from_store(store, season=SEASON).game_summary, "game_id") == [(1,)] * 3
     assert rows_of(ingest.pending_games(feeds, store), "game_id", "has_actions_now") == [(2, True)]
@@ -221,4 +221,4 @@ def test_refreshed_totals_equal_a_full_build_even_after_a_stop(spark, odd, store
     for kinds in [{"inserted", "updated", "deleted", "unchanged"}, {"unchanged"}]:
         changes = totals.refresh_lineup_totals(feeds, store, LAST_LOAD_AT)
         assert {row.change_kind for row in changes.collect()} == kinds
-        assert_same_rows(store.table(totals.LINEUP_TOTALS).read(), odd["lineup_aggregated_stats"])
+        assert_same_rows(totals.lineup_totals(store), odd["lineup_aggregated_stats"])

@@ -1,20 +1,25 @@
 """Streams end with the same tables for any split and order of batches, and after a stop."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from stintwise.catalog import QUERIES
 from stintwise.plans.league import League
-from stintwise.sources.buckets import BucketedTable
 from stintwise.sources.feeds import Feeds
+from stintwise.sources.table import Table
 from stintwise.streaming import actions, ingest
 from stintwise.streaming.runner import feed_streams
 from tests.compare import assert_same_rows, rows_of
 from tests.leagues import AWAY, HOME, LATE, FeedRows, add_tied_game, odd_league
+from tests.settings import session_settings
 from tests.stopping import stopped_at
 
 # Each stream, and a table that it writes late in a batch.
 STREAMS = {
     "stream_daily_ingest": "play_by_play",
+    "stream_player_impact": "play_by_play_games",
     "stream_action_upserts": "newest_actions",
     "stream_game_scores": "game_scores",
     "stream_lineup_minutes": "lineup_minutes",
@@ -77,10 +82,13 @@ def test_text_files_stream_one_batch_each(spark, odd, store, tmp_path, file_form
 def test_csv_files_stream_by_their_own_headers(spark, store, tmp_path):
     folder, fetched = tmp_path / "action_feed.csv", "2025-01-01T00:00:00Z"
     folder.mkdir()
-    (folder / "a").write_text(f"game_id,action_id,fetched_at\n0000000001,1,{fetched}\n")
+    (folder / "a [1] 100%").write_text(f"game_id,action_id,fetched_at\n0000000001,1,{fetched}\n")
     (folder / "b").write_text(f'fetched_at,clock,x,action_id,game_id\n{fetched},"",,2,0000000001\n')
     (folder / "empty").touch()
-    merged = actions.merge_actions(feed_streams(spark, str(tmp_path), "csv")["action_feed"], store)
+    stream = feed_streams(spark, str(tmp_path), "csv")["action_feed"]
+    # No file may have to fit into one cell.
+    with session_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "1"}):
+        merged = actions.merge_actions(stream, store)
     assert rows_of(merged, "game_id", "action_id", "clock") == [(1, 1, None), (1, 2, "")]
 
 
@@ -94,7 +102,60 @@ def test_streamed_store_has_teams_players_and_seasons(spark, store, tmp_path):
     assert rows_of(league.player_stats, "player_name", "total_minutes") == [("nine", 48)]
 
 
-def test_small_batch_touches_only_its_own_buckets(spark, store, tmp_path, monkeypatch):
+def test_three_feeds_stream_together_as_csv(spark, odd, store, tmp_path):
+    for name in ingest.GAME_FEEDS:
+        Feeds.from_folder(spark, odd.feed_dir).write(name, str(tmp_path), "csv")
+    statuses = ingest.ingest_arrivals(feed_streams(spark, str(tmp_path), "csv"), store)
+    assert_same_rows(statuses, odd["stream_daily_ingest"].select(statuses.columns))
+
+
+def test_views_follow_each_update_and_know_members_who_never_act(spark, store, tmp_path):
+    first = add_tied_game(FeedRows(), 1)
+    first.add("profile_feed", person_id=11, player_slug="never-acts")
+    feed_dir = first.deliver(tmp_path / "feeds")
+    QUERIES["stream_player_impact"](spark, feed_dir, store_dir=store.folder)
+    games = "SELECT player_name, games_played FROM player_impact_stats"
+    assert rows_of(spark.sql(games)) == [("never-acts", 1)]
+
+    add_tied_game(FeedRows(), 2).deliver(tmp_path / "feeds")
+    ingest.ingest_arrivals(feed_streams(spark, feed_dir), store)
+    assert rows_of(spark.sql(games)) == [("never-acts", 2)]
+
+
+@pytest.fixture
+def opened(monkeypatch):
+    """The table and number of each stored bucket that is read for some games or totals."""
+    scan, buckets = Table._scan_buckets, set()
+
+    def watched_scan(table, wanted):
+        wanted = {each.bucket for each in table.partitions()}.intersection(wanted)
+        buckets.update((table.spec.name, bucket) for bucket in wanted)
+        return scan(table, wanted)
+
+    monkeypatch.setattr(Table, "_scan_buckets", watched_scan)
+    return buckets
+
+
+def test_one_game_costs_its_own_rows_or_its_bucket_and_not_its_season(spark, store, tmp_path, opened):
+    def rows_written_for(*games, **more):
+        rows, table_folder = FeedRows(), Path(store.folder, "newest_actions")
+        for game in games:
+            add_tied_game(rows, 22_400_000 + game, **more)
+        earlier = set(table_folder.rglob("*.parquet"))
+        opened.clear()
+        feed_dir = rows.deliver(tmp_path / "feeds")
+        QUERIES["stream_action_upserts"](spark, feed_dir, store_dir=store.folder)
+        files = set(table_folder.rglob("*.parquet")) - earlier
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    per_game = 8
+    assert rows_written_for(*range(200)) == 200 * per_game
+    assert (rows_written_for(200), len(opened)) == (per_game, 1)
+    assert (rows_written_for(100, fetched_at=LATE), len(opened)) == (16 * per_game, 1)
+    assert store.table(actions.NEWEST_ACTIONS).read().count() == 201 * per_game
+
+
+def test_small_batch_touches_only_its_own_buckets(spark, store, tmp_path, opened):
     def deliver(*games):
         rows = FeedRows()
         for game in games:
@@ -103,16 +164,8 @@ def test_small_batch_touches_only_its_own_buckets(spark, store, tmp_path, monkey
         return QUERIES["stream_lineup_minutes"](spark, feed_dir, store_dir=store.folder)
 
     deliver(*range(50))
-    read, opened = BucketedTable.read, set()
-
-    def watched_read(table, *arguments):
-        rows = read(table, *arguments)
-        if arguments or table.spec.name != "lineup_minutes":
-            opened.update(file.split("/")[-2] for file in rows.inputFiles())
-        return rows
-
-    monkeypatch.setattr(BucketedTable, "read", watched_read)
+    opened.clear()
     minutes = deliver(50)
-    assert opened == {f"bucket={500_000 >> 12}", f"bucket={HOME}"}
+    assert opened == {("arrived_spells", 500_000 // 128), ("lineup_minutes", HOME)}
     assert rows_of(minutes, "games", "total_tenths") == [(10, 1000)] * 4 + [(11, 1100)]
     assert "Join" not in minutes._jdf.queryExecution().optimizedPlan().toString()

@@ -1,5 +1,6 @@
 """Stored tables: writes are all or nothing, and ids last."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -7,11 +8,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from stintwise.sources import game_set
-from stintwise.sources.buckets import BY_GAME, BucketSpec
 from stintwise.sources.game_set import GameSet
+from stintwise.sources.namespace import BUCKET_SCALE_SETTING, Namespace
 from stintwise.sources.schemas import LONG, TEXT, schema_of
+from stintwise.sources.store import Store
 from stintwise.sources.table import TableSpec
 from tests.compare import rows_of
+from tests.settings import session_settings
 
 NOTES = TableSpec(
     "notes",
@@ -20,6 +23,7 @@ NOTES = TableSpec(
     serial="note_id",
     replaced_by=("game_id",),
 )
+BUCKETED_NOTES = replace(NOTES, games_per_bucket=10)
 VALUES = ("game_id", "place", "text")
 
 
@@ -58,7 +62,7 @@ def test_replace_swaps_and_removes_whole_games(table, notes):
 
     table.insert_absent(notes((2, 1, "back")))
     assert rows_of(table.read(), "text") == [("back",), ("new",), ("stays",)]
-    assert before.count() == 4
+    assert rows_of(before) == rows_of(table.read())
 
 
 def test_failed_write_leaves_no_trace(table, notes):
@@ -69,43 +73,72 @@ def test_failed_write_leaves_no_trace(table, notes):
     assert rows_of(table.read(), "text") == [("kept",)]
 
 
-def test_write_that_stopped_before_its_marker_is_ignored(table, notes):
+def test_write_that_stopped_before_its_marker_is_ignored(spark, store, table, notes):
     table.append(notes((1, 1, "unfinished")))
-    next(Path(table.folder).glob("*/_SUCCESS")).unlink()
+    next(Path(store.folder).glob("notes/*/_SUCCESS")).unlink()
+    table = Store(spark, store.folder).table(NOTES)
     table.insert_absent(notes((1, 1, "again")))
     assert rows_of(table.read(with_load_no=True), "text", "load_no") == [("again", 1)]
     assert len(table.unused_folders()) == 1
 
 
-def test_compaction_changes_no_row_and_clearing_deletes_no_file(table, notes):
+def test_compaction_changes_no_row_and_clearing_deletes_no_file(store, table, notes):
     table.append(notes((1, 1, "a"), (2, 1, "b")))
     table.upsert(notes((1, 2, "c")))
+    table.append(notes((3, 1, "d")))
     before = rows_of(table.read(with_load_no=True))
     table.compact()
     assert rows_of(table.read(with_load_no=True)) == before
-    assert len(table.unused_folders()) == 2
+    assert (len(table.partitions()), len(table.unused_folders())) == (1, 3)
 
-    files = set(Path(table.folder).rglob("*.parquet"))
+    files = set(Path(store.folder).rglob("*.parquet"))
     table.clear()
     assert table.read().isEmpty()
-    assert files <= set(Path(table.folder).rglob("*.parquet"))
+    assert set() < files <= set(Path(store.folder).rglob("*.parquet"))
 
 
-def test_buckets_are_rewritten_alone_and_only_by_finished_writes(store, notes):
-    table = store.table(BucketSpec("bucketed", notes().schema, ("game_id",), BY_GAME))
-    assert table.read().isEmpty()
-    table.rewrite([], notes((1, 1, "old"), (2, 1, "stays"), (5000, 1, "goes"), (9000, 1, "far")))
-    untouched = table.read([2]).inputFiles()
-    table.replace(notes((1, 0, ""), (5000, 0, "")).select("game_id"), notes((1, 2, "new")))
-    assert rows_of(table.read(), "text") == [("far",), ("new",), ("stays",)]
-    assert table.read([2]).inputFiles() == untouched
-    assert sorted(table.buckets_after(1)) == [0, 1]
+def test_ids_are_never_used_again(table, notes):
+    first = table.append(notes((1, 1, "a"))).first().note_id
+    table.clear()
+    assert table.append(notes((1, 1, "a"))).first().note_id > first
+
+
+def test_buckets_are_rewritten_alone_and_only_by_finished_writes(spark, store, notes):
+    table = store.table(BUCKETED_NOTES)
+    table.append(notes((1, 1, "old"), (2, 1, "stays"), (15, 1, "goes"), (25, 1, "far")))
+    first_version, untouched = rows_of(table.read()), table.partitions()[-1]
+    changed = GameSet(notes((1, 0, ""), (15, 0, ""), (26, 0, "")))
+    added = table.replace(changed, notes((1, 2, "new"), (26, 1, "beside")))
+    assert rows_of(added, "text") == [("beside",), ("new",)]
+    assert rows_of(table.read(), "text") == [("beside",), ("far",), ("new",), ("stays",)]
+    assert untouched in table.partitions()
     assert len(table.unused_folders()) == 2
-
-    first_version = rows_of(table.read(version=1))
-    max(Path(table.folder).glob("*/_SUCCESS")).unlink()
-    assert rows_of(table.read()) == first_version
-    assert (table.version, len(first_version)) == (1, 4)
+    assert "Join" not in table.read()._jdf.queryExecution().optimizedPlan().toString()
+
+    max(Path(store.folder).glob("notes/*/_SUCCESS")).unlink()
+    table = Store(spark, store.folder).table(BUCKETED_NOTES)
+    assert (table.version, rows_of(table.read())) == (1, first_version)
+
+
+def test_write_that_stopped_before_the_catalog_knew_is_taken_up(spark, store, notes, monkeypatch):
+    table = store.table(NOTES)
+    table.append(notes((1, 1, "old"), (2, 1, "stays")))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Namespace, "publish", lambda *_: 1 / 0)
+        table.upsert(notes((1, 1, "new")))
+    assert rows_of(store.relation("notes"), "text") == [("old",), ("stays",)]
+    assert rows_of(Store(spark, store.folder).table(NOTES).read(), "text") == [("new",), ("stays",)]
+
+
+def test_new_catalog_finds_the_rows_and_the_bucket_width_in_the_folder(spark, tmp_path, notes):
+    folder = str(tmp_path / "it's 100% ours")
+    with session_settings(spark, {BUCKET_SCALE_SETTING: "3"}):
+        written = Store(spark, folder).table(BUCKETED_NOTES)
+    written.append(notes((1, 1, "a"), (29, 1, "b"), (30, 1, "c")))
+    written.delete(notes((1, 0, "")))
+    found = Store(spark, folder, database="elsewhere").table(BUCKETED_NOTES)
+    assert rows_of(found.read(GameSet(notes((29, 0, "")))), "text") == [("b",)]
+    assert rows_of(spark.sql("SELECT bucket, text FROM elsewhere.notes")) == [(0, "b"), (1, "c")]
 
 
 @pytest.mark.parametrize("ranges", [1, 2, 32])
