@@ -136,13 +136,15 @@ class _Search(NamedTuple):
                 np.add.at(change, _nearest(vectors, batch["now"], centroids)[0], amounts)
                 if previous is not None:
                     np.subtract.at(change, _nearest(vectors, batch["before"], previous)[0], amounts)
-            entries = np.flatnonzero(change)
-            yield pa.record_batch({"entry": entries, "amount": change.ravel()[entries]})
+            changed = np.flatnonzero(change.any(axis=1))
+            sums = pa.array(list(change[changed]), pa.list_(pa.int64()))
+            yield pa.record_batch({"cluster": changed, "sums": sums})
 
-        parts = self._fetched(previous, centroids).mapInArrow(tally, "entry long, amount long")
-        summed = parts.groupBy("entry").agg(F.sum("amount").alias("amount")).toArrow()
+        parts = self._fetched(previous, centroids).mapInArrow(tally, "cluster long, sums array<long>")
+        added = F.expr(f"array({', '.join(f'sum(sums[{place}])' for place in range(shape[1]))})")
         change = np.zeros(shape, np.int64)
-        change.put(summed["entry"].to_numpy(), summed["amount"].to_numpy())
+        for cluster, sums in parts.groupBy("cluster").agg(added).collect():
+            change[cluster] = sums
         return change
 
     def assignments(self, centroids: np.ndarray) -> DataFrame:
