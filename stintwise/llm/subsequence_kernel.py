@@ -2,7 +2,8 @@
 
 Two words are alike if they share subsequences of three and four characters, counting a mark for
 either end of the word. A subsequence weighs less for every character that it skips, so ``idxiot``
-and ``idiiot`` stay close to ``idiot``. Subsequences are hashed into a fixed number of features.
+and ``idiiot`` stay close to ``idiot``. Subsequences are hashed into a fixed number of features,
+by the exclusive or of one hash for each character and place.
 """
 
 from collections.abc import Iterator, Sequence
@@ -11,21 +12,22 @@ from typing import NamedTuple
 
 import numpy as np
 
-from stintwise.llm.batches import ranges, run_starts, runs
+from stintwise.llm.batches import mixed, ranges, run_starts, runs
 
 LENGTHS = (3, 4)
 DECAY = 0.6
 MAX_SKIPPED = 3
-FEATURE_BITS = 22
+# The weights of all features should fit the processor's cache, as they are read at random.
+FEATURE_BITS = 19
 
 _WORDS_AT_ONCE = 512
-_MULTIPLIER = np.uint32(0x9E3779B1)
+_MULTIPLIERS = np.random.default_rng(0).integers(1 << 63, size=max(LENGTHS), dtype=np.uint64) | 1
 # The places that a subsequence can pick, counted from its first, and the farthest of them.
-_SHAPES = [
+_SHAPES = sorted(
     (0, *rest)
     for length in LENGTHS
     for rest in combinations(range(1, length + MAX_SKIPPED), length - 1)
-]
+)
 _REACH = max(LENGTHS) + MAX_SKIPPED - 1
 _ROUNDING = 1e-3
 
@@ -81,7 +83,7 @@ class SubsequenceKernel:
         products = np.zeros(len(words))
         for some in self.entries(words):
             firsts, _ = runs(run_starts(some.words))
-            terms = some.values * weights[some.features]
+            terms = some.values * weights.take(some.features)
             products[some.words[firsts]] = np.add.reduceat(terms, firsts)
         return products
 
@@ -106,18 +108,18 @@ class SubsequenceKernel:
 
     def _vectors(self, numbers: np.ndarray, codes: np.ndarray) -> Entries:
         picks, skipped = self._subsequences(codes.shape[1])
-        padded = np.pad(codes, ((0, 0), (0, 1)))
-        keys = np.zeros((len(codes), len(skipped)), np.uint32)
-        for places in picks:
-            keys = (keys ^ keys >> 15 ^ padded[:, places]) * _MULTIPLIER
+        padded = np.column_stack([codes, np.zeros(len(codes), np.uint32)])
         # With the skip count in the low byte, one sort brings a word's equal subsequences together.
-        keys = np.sort(keys >> (32 - FEATURE_BITS) << 8 | skipped, axis=1).ravel()
+        keys = np.tile(skipped, (len(codes), 1))
+        for hashes, places in zip(_hashes(padded), picks):
+            keys ^= (hashes.astype(np.uint32) << 8).take(places, axis=1)
+        keys = np.sort(keys, axis=1).ravel()
         starts = run_starts(keys >> 8)
         starts[:: len(skipped)] = True
         firsts = starts.nonzero()[0]
         decays = np.float32(DECAY) ** np.arange(MAX_SKIPPED + 1, dtype=np.float32)
-        values = np.add.reduceat(decays[keys & 0xFF], firsts)
-        counts = starts.reshape(len(codes), -1).sum(axis=1)
+        values = np.add.reduceat(decays.take(keys & 0xFF), firsts)
+        counts = np.diff(firsts.searchsorted(np.arange(len(codes) + 1) * len(skipped)))
         norms = np.sqrt(np.add.reduceat(values * values, counts.cumsum() - counts))
         return Entries(numbers.repeat(counts), keys[firsts] >> 8, values / norms.repeat(counts))
 
@@ -140,31 +142,43 @@ class SubsequenceKernel:
 
 def _edge_sums(text: str, edges: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """What each edge adds to the unnormalised product of a window that starts, or ends, there."""
-    codes = np.pad(np.frombuffer(text.encode("utf-32-le"), "<u4"), _REACH)
-    shifted = [codes[_REACH + at :][: len(text)] for at in range(_REACH + 1)]
+    hashes = _hashes(np.pad(np.frombuffer(text.encode("utf-32-le"), "<u4"), _REACH))
+    shifted = [hashes[:, _REACH + at :][:, : len(text)] for at in range(_REACH + 1)]
     by_first, by_last = np.zeros((2, len(text) + _REACH + 1), np.float32)
-    for shape, terms in zip(_SHAPES, _terms(shifted, _SHAPES, weights)):
+    for span, terms in _terms(shifted, _SHAPES, weights):
         by_first[1:][: len(text)] += terms
-        by_last[1 + shape[-1] :][: len(text)] += terms
-    around = [codes[edges + at] for at in range(2 * _REACH)]
-    start, end = (np.full(len(edges), ord(mark), np.uint32) for mark in "^$")
-    to_end = [tuple(at + _REACH - shape[-1] for at in shape) for shape in _SHAPES]
-    with_start = sum(_terms([start, *around[_REACH:]], _SHAPES, weights))
-    with_end = sum(_terms([*around[:_REACH], end], to_end, weights))
+        by_last[1 + span :][: len(text)] += terms
+    around = [hashes.take(edges + at, axis=1) for at in range(2 * _REACH)]
+    start, end = (_hashes(np.array([ord(mark)])) for mark in "^$")
+    to_end = sorted(tuple(at + _REACH - shape[-1] for at in shape) for shape in _SHAPES)
+    with_start = sum(terms for _, terms in _terms([start, *around[_REACH:]], _SHAPES, weights))
+    with_end = sum(terms for _, terms in _terms([*around[:_REACH], end], to_end, weights))
     begun, ended = (sums.cumsum(dtype=float)[edges] for sums in (by_first, by_last))
     return with_start - begun, with_end + ended
 
 
 def _terms(
     columns: Sequence[np.ndarray], shapes: Sequence[tuple[int, ...]], weights: np.ndarray
-) -> Iterator[np.ndarray]:
-    """For each shape, the decayed weights of the subsequences that it picks from the columns."""
-    prefixes = {(): np.uint32(0)}
+) -> Iterator[tuple[int, np.ndarray]]:
+    """The decayed weights of the subsequences that sorted shapes pick, with the span of each sum.
+
+    The columns hold ``_hashes``. Neighbouring shapes share the keys of their common beginning.
+    """
+    sums, keys, previous = {}, [], ()
     for shape in shapes:
-        for size in range(1, max(LENGTHS)):
-            if (prefix := shape[:size]) not in prefixes:
-                keys = (prefixes[prefix[:-1]] ^ columns[prefix[-1]]) * _MULTIPLIER
-                prefixes[prefix] = keys ^ keys >> 15
-        keys = prefixes[prefix] if prefix == shape else prefixes[prefix] ^ columns[shape[-1]]
-        decay = np.float32(DECAY ** (shape[-1] - shape[0] + 1 - len(shape)))
-        yield decay * weights.take(keys * _MULTIPLIER >> (32 - FEATURE_BITS))
+        while previous[: len(keys)] != shape[: len(keys)]:
+            keys.pop()
+        for place in range(len(keys), len(shape)):
+            own = columns[shape[place]][place]
+            keys.append(keys[-1] ^ own if keys else own)
+        previous, kind = shape, (shape[-1] - shape[0], len(shape))
+        found = weights.take(keys[-1], mode="wrap")
+        sums[kind] = np.add(sums[kind], found, out=found) if kind in sums else found
+    for (span, length), total in sums.items():
+        yield span, np.float32(DECAY ** (span + 1 - length)) * total
+
+
+def _hashes(codes: np.ndarray) -> np.ndarray:
+    """For each place of a subsequence, what each character adds to its feature. Zero adds nothing."""
+    spread = mixed(codes.astype(np.uint64), np.uint64(0))
+    return (np.multiply.outer(_MULTIPLIERS, spread) >> np.uint64(64 - FEATURE_BITS)).view(np.int64)

@@ -45,7 +45,7 @@ _MARGIN_COST = 10.0
 
 _WORD_CHARS = 24
 _BYTES_AT_ONCE = 1 << 20
-_WINDOW_STARTS_AT_ONCE = 1 << 13
+_WINDOW_STARTS_AT_ONCE = 1 << 12
 _REMEMBERED_WORDS = 300_000
 
 # Letters that are spaced out, and runs too long to be one word.
@@ -107,21 +107,21 @@ class Words(NamedTuple):
     ) -> Windows:
         """All windows of several words whose margin is above the floor."""
         vocabulary, sizes = np.array(self.vocabulary, object), self.sizes()
-        found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0, object), np.zeros(0))]
+        distinct, found = {}, [np.zeros((3, 0), int)]
         for start in range(0, len(self.numbers), _WINDOW_STARTS_AT_ONCE):
             part = slice(start, start + _WINDOW_STARTS_AT_ONCE + _WORD_CHARS)
             letters = "".join(vocabulary[self.numbers[part]].tolist())
             edges = np.append(0, sizes[self.numbers[part]].cumsum())
             windows = _window_edges(edges, self.texts[part])
             windows = windows[:, kernel.may_exceed(letters, edges, windows, weights, floor - bias)]
-            distinct = {}
             spelled = (letters[first:after] for first, after in zip(*edges[windows].tolist()))
             at = np.fromiter((distinct.setdefault(one, len(distinct)) for one in spelled), int)
-            spellings = np.array(list(distinct), object)
-            margins = (kernel.products(spellings, weights) + bias)[at]
-            columns = (start + windows[0], windows[1] - windows[0], spellings[at], margins)
-            found.append([column[margins > floor] for column in columns])
-        return Windows(*map(np.concatenate, zip(*found)))
+            found.append([start + windows[0], windows[1] - windows[0], at])
+        firsts, counts, at = np.hstack(found)
+        spellings = np.array(list(distinct), object)
+        margins = (kernel.products(spellings, weights) + bias)[at]
+        columns = (firsts, counts, spellings[at], margins)
+        return Windows(*(column[margins > floor] for column in columns))
 
     def running_margins(
         self, margins: np.ndarray, kernel: SubsequenceKernel, weights: np.ndarray, bias: float
@@ -276,10 +276,11 @@ def _window_edges(edges: np.ndarray, texts: np.ndarray) -> np.ndarray:
 
 
 def _respell(match: re.Match) -> str:
-    if match[1]:
-        return f"{match[0][0]}{match[1].replace(' ', '')}"
+    joined = f"{match[0][0]}{match[1].replace(' ', '')}" if match[1] else match[0]
+    if len(joined) <= _WORD_CHARS + 1:
+        return joined
     step = _WORD_CHARS // 4
-    return " ".join(match[0][at : at + 2 * step] for at in range(0, len(match[0]) - step, step))
+    return " ".join(joined[at : at + 2 * step] for at in range(0, len(joined) - step, step))
 
 
 def _independent_uses(words: Words, chosen: np.ndarray) -> np.ndarray:
