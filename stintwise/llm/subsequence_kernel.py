@@ -18,7 +18,7 @@ LENGTHS = (3, 4)
 DECAY = 0.6
 MAX_SKIPPED = 3
 # The weights of all features should fit the processor's cache, as they are read at random.
-FEATURE_BITS = 19
+FEATURE_BITS = 20
 
 _WORDS_AT_ONCE = 512
 _MULTIPLIERS = np.random.default_rng(0).integers(1 << 63, size=max(LENGTHS), dtype=np.uint64) | 1

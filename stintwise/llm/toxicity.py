@@ -6,13 +6,16 @@ it, a phrase can offend though its words do not, and the kernel still knows an i
 inserted, dropped or split apart. Nyström landmarks make the machine linear, so a word costs one
 sparse product. A small logistic model then turns a text's margins into one score.
 
-Labels may be those of sentences or of whole documents. All of a clean text is clean. Of a toxic
-text, the stems and phrases count as toxic that toxic texts use far more than clean ones.
+The machine is trained on sentences, each represented by its word or window with the highest margin.
+Labels may be those of sentences or of whole documents, so training follows Andrews and others
+(2002). Every sentence of a clean text is a negative. The positives are the worst sentence of each
+toxic text, and its others that the machine finds toxic. Fitting and labelling take turns. Before
+there is a machine, sentences are rated by how much more often toxic texts use their stems and phrases.
 """
 
 import re
 from collections import Counter
-from collections.abc import Container, Iterator, Sequence
+from collections.abc import Container, Iterator, Mapping, Sequence
 from dataclasses import astuple, dataclass
 from itertools import islice
 from typing import NamedTuple, Self
@@ -32,14 +35,15 @@ from stintwise.llm.training import nystrom_map, sample_each_label, within_bytes
 SAMPLE_ROWS = 1000
 SAMPLE_BYTES = 12 << 20
 LANDMARKS = 768
+ROUNDS = 3
+NEGATIVES_PER_FIT = 800
 
-# A stem is evidence if its log-likelihood ratio and its rate ratio reach these.
+# At first, a stem or phrase counts as toxic if its log-likelihood ratio and rate ratio reach these.
 _STEM_LENGTHS = range(4, 9)
 _STEM_EVIDENCE = 10.0
 _STEM_RATE_RATIO = 12.0
 
-_MINING_ROUNDS = 4
-_MINED_PER_ROUND = 800
+_WORD_PASSES = 3
 _MINED_WINDOW_MARGIN = -0.5
 _MARGIN_COST = 10.0
 
@@ -67,7 +71,14 @@ class Windows(NamedTuple):
         highest = np.full(len(running), -np.inf)
         np.maximum.at(highest, places, np.where(kept, self.margins, -np.inf).repeat(self.counts))
         kept &= self.margins == np.maximum.reduceat(highest[places], starts)
-        return self._make(column[kept] for column in self)
+        return self.where(kept)
+
+    def where(self, chosen: np.ndarray) -> Self:
+        """Only the chosen ones."""
+        return self._make(column[chosen] for column in self)
+
+
+_NO_WINDOWS = Windows(np.zeros(0, int), np.zeros(0, int), np.zeros(0, object), np.zeros(0))
 
 
 class Words(NamedTuple):
@@ -95,12 +106,24 @@ class Words(NamedTuple):
         vocabulary = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         return cls(vocabulary, *(column[numbers >= 0] for column in columns))
 
-    def worst_of_sentences(self, margins: np.ndarray, among: np.ndarray) -> np.ndarray:
-        """The distinct words that have the highest margin of a sentence, ``among`` some places."""
-        numbers = self.numbers[among]
-        firsts, counts = runs(run_starts(self.sentences[among]))
-        highest = np.maximum.reduceat(margins[numbers], firsts).repeat(counts)
-        return np.unique(numbers[margins[numbers] == highest])
+    def among(self, chosen: np.ndarray) -> Self:
+        """Only the chosen running words."""
+        return self._make([self.vocabulary, *(column[chosen] for column in self[1:])])
+
+    def worst_of_sentences(self, margins: np.ndarray, windows: Windows = _NO_WINDOWS) -> Windows:
+        """For each sentence, its word or window with the highest margin; the first on a tie."""
+        places = np.append(np.arange(len(self.numbers)), windows.firsts)
+        rated = np.append(margins[self.numbers], windows.margins)
+        order = np.lexsort((-rated, self.sentences[places]))
+        worst = order[run_starts(self.sentences[places[order]])]
+        counts = np.append(np.ones(len(self.numbers), int), windows.counts)
+        spellings = np.append(np.array(self.vocabulary, object)[self.numbers], windows.spellings)
+        return Windows(places[worst], counts[worst], spellings[worst], rated[worst])
+
+    def uses(self, windows: Windows) -> Counter[str]:
+        """After how many different words each spelling stands, so that copies count once."""
+        contexts = dict.fromkeys(zip(windows.spellings, self.numbers[windows.firsts - 1].tolist()))
+        return Counter(spelling for spelling, _ in contexts)
 
     def windows(
         self, kernel: SubsequenceKernel, weights: np.ndarray, bias: float, floor: float
@@ -120,8 +143,7 @@ class Words(NamedTuple):
         firsts, counts, at = np.hstack(found)
         spellings = np.array(list(distinct), object)
         margins = (kernel.products(spellings, weights) + bias)[at]
-        columns = (firsts, counts, spellings[at], margins)
-        return Windows(*(column[margins > floor] for column in columns))
+        return Windows(firsts, counts, spellings[at], margins).where(margins > floor)
 
     def running_margins(
         self, margins: np.ndarray, kernel: SubsequenceKernel, weights: np.ndarray, bias: float
@@ -197,12 +219,18 @@ def fit_toxicity(
     sample_rows: int = SAMPLE_ROWS,
     sample_bytes: int = SAMPLE_BYTES,
     landmarks: int = LANDMARKS,
+    rounds: int = ROUNDS,
+    negatives_per_fit: int = NEGATIVES_PER_FIT,
 ) -> ToxicityModel:
     """Train on at most ``sample_rows`` whole texts of each class, and ``sample_bytes`` in all.
 
+    The machine is fitted several times, and each time the training rows gain the ``negatives_per_fit``
+    clean sentences that it gets most wrong. It labels the toxic texts' sentences anew up to
+    ``rounds`` times, or until they stay the same.
+
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Null ids and labels are ignored, and an id
-    with both labels is toxic. If the labels show no insult, as when a class or the whole table is
-    empty, the model finds nothing toxic.
+    with both labels is toxic. Only if a class has no words at all, as when the table is empty, is
+    there no machine: that model finds nothing toxic.
     """
     label = F.max((F.col("toxic").cast("int") > 0).cast("int")).alias("label")
     classes = labels.groupBy("doc_id").agg(label).dropna().withColumn("draw", F.xxhash64("doc_id"))
@@ -210,58 +238,82 @@ def fit_toxicity(
         F.broadcast(sample_each_label(classes, sample_rows)), "doc_id"
     )
     sample = within_bytes(labelled, sample_rows, sample_bytes).toArrow().sort_by("draw")
-    return _fit(Words.of(sample["text"].to_pylist()), sample["label"].to_numpy() == 1, landmarks)
+    words, toxic = Words.of(sample["text"].to_pylist()), sample["label"].to_numpy() == 1
+    return _fit(words, toxic, landmarks, rounds, negatives_per_fit)
 
 
-def _fit(words: Words, toxic: np.ndarray, landmarks: int) -> ToxicityModel:
+def _fit(
+    words: Words, toxic: np.ndarray, landmarks: int, rounds: int, negatives_per_fit: int
+) -> ToxicityModel:
     in_toxic = toxic[words.texts]
-    uses = np.array([_independent_uses(words, chosen) for chosen in (~in_toxic, in_toxic)])
-    vocabulary, insult_uses = np.array(words.vocabulary, object), Counter()
-    if uses.any(axis=1).all():
-        single = _words_with_toxic_stems(words.vocabulary, uses)
-        insult_uses.update(dict(zip(vocabulary[single], uses[1, single])))
-        insult_uses.update(_toxic_phrases(words, in_toxic, single, uses.sum(axis=1, keepdims=True)))
-    if not insult_uses:
+    if in_toxic.all() or not in_toxic.any():
         return ToxicityModel([], np.zeros(0), -1.0, np.array([-10.0, 0, 0, 0]))
-
-    kernel = SubsequenceKernel()
-    clean = Words(words.vocabulary, *(column[~in_toxic] for column in words[1:]))
-    insults, insult_costs = map(list, zip(*insult_uses.most_common()))
-    weights, bias = kernel.combination(insults, np.ones(len(insults))), 0.0
-    harmless = {}
-    for remaining in reversed(range(_MINING_ROUNDS)):
-        # A clean sentence constrains the machine through its worst word. Add the most violated.
-        margins = kernel.products(vocabulary, weights) + bias
-        worst = words.worst_of_sentences(margins, ~in_toxic)
-        harmless |= _most_violated(vocabulary[worst], margins[worst], uses[0, worst], harmless)
-        # Its windows do so too. They come last, when the words have left few of them violated.
-        if not remaining:
-            near = clean.windows(kernel, weights, bias, _MINED_WINDOW_MARGIN)
-            near = near.peaks(margins[clean.numbers])
-            spellings, at, counts = np.unique(near.spellings, return_index=True, return_counts=True)
-            harmless |= _most_violated(spellings, near.margins[at], counts, harmless)
-        listed = np.array(list(harmless), object)
+    kernel, suspect, clean = SubsequenceKernel(), words.among(in_toxic), words.among(~in_toxic)
+    positives, negatives = _positives(suspect, *_first_margins(words, in_toxic)), {}
+    weights, bias = kernel.combination(list(positives), np.ones(len(positives))), 0.0
+    margins = kernel.products(words.vocabulary, weights)
+    for fit in range(-_WORD_PASSES, rounds + 1):
+        # Until the clean words have tamed the machine, it would take harmless sentences for toxic.
+        if fit > 0:
+            phrases = suspect.windows(kernel, weights, bias, 0.0).peaks(margins[suspect.numbers])
+            earlier, positives = positives, _positives(suspect, margins, phrases)
+            if positives.keys() == earlier.keys():
+                break
+        near = _NO_WINDOWS if fit < 0 else clean.windows(kernel, weights, bias, _MINED_WINDOW_MARGIN)
+        worst = clean.worst_of_sentences(margins, near.peaks(margins[clean.numbers]))
+        negatives |= _most_violated(worst, clean.uses(worst), negatives, negatives_per_fit)
+        listed = np.array(list(negatives), object)
         hardest = listed[np.argsort(-kernel.products(listed, weights))]
-        marks = [*insults[: landmarks // 2], *hardest][:landmarks]
-        to_features = nystrom_map(kernel.matrix(marks, marks))
-        features = kernel.matrix([*insults, *harmless], marks) @ to_features
-        signs = np.repeat([1.0, -1.0], [len(insults), len(harmless)])
-        costs = _MARGIN_COST * np.append(insult_costs, np.sqrt(list(harmless.values())))
-        bias, *normal = _fit_machine(features, signs, costs)
-        coefficients = to_features @ normal
+        marks = [*islice(positives, max(landmarks // 2, 1)), *hardest][:landmarks]
+        bias, coefficients = fit_machine(kernel, marks, positives, negatives)
         weights = kernel.combination(marks, coefficients)
-    margins = kernel.products(vocabulary, weights) + bias
+        margins = kernel.products(words.vocabulary, weights) + bias
+    # A word that was learned from one sentence alone would flatter the calibration on that text.
+    if max(positives.values()) > 1:
+        margins[[positives.get(word) == 1 for word in words.vocabulary]] = -1
     running = words.running_margins(margins, kernel, weights, bias)
     calibration = _fit_logistic(words.evidence(running, len(toxic)), toxic)
     return ToxicityModel(marks, coefficients, bias, calibration)
 
 
+def fit_machine(
+    kernel: SubsequenceKernel,
+    landmarks: Sequence[str],
+    positives: Mapping[str, int],
+    negatives: Mapping[str, int],
+) -> tuple[float, np.ndarray]:
+    """The bias and the landmarks' coefficients, for spellings that each stand for some sentences."""
+    to_features = nystrom_map(kernel.matrix(landmarks, landmarks))
+    features = kernel.matrix([*positives, *negatives], landmarks) @ to_features
+    signs = np.repeat([1.0, -1.0], [len(positives), len(negatives)])
+    costs = _MARGIN_COST * np.append(list(positives.values()), np.sqrt(list(negatives.values())))
+    bias, *normal = _fit_linear(features, signs, costs)
+    return bias, to_features @ normal
+
+
+def _positives(suspect: Words, margins: np.ndarray, windows: Windows) -> dict[str, int]:
+    """What represents the toxic sentences of the toxic texts, the most used first."""
+    worst = suspect.worst_of_sentences(margins, windows)
+    texts, is_positive = suspect.texts[worst.firsts], worst.margins > 0
+    order = np.lexsort((-worst.margins, texts))
+    is_positive[order[run_starts(texts[order])]] = True
+    return dict(suspect.uses(worst.where(is_positive)).most_common())
+
+
 def _most_violated(
-    spellings: np.ndarray, margins: np.ndarray, uses: np.ndarray, known: Container[str]
+    worst: Windows, uses: Mapping[str, int], known: Container[str], count: int
 ) -> dict[str, int]:
     """The uses of the clean spellings with the highest margins, but for those already known."""
-    new = (at for at in np.argsort(-margins, kind="stable") if spellings[at] not in known)
-    return {spellings[at]: uses[at] for at in islice(new, _MINED_PER_ROUND)}
+    ranked = dict.fromkeys(worst.spellings[np.argsort(-worst.margins, kind="stable")])
+    return {new: uses[new] for new in islice((each for each in ranked if each not in known), count)}
+
+
+def _first_margins(words: Words, in_toxic: np.ndarray) -> tuple[np.ndarray, Windows]:
+    """Stand-ins for the margins of all words, and of phrases among the toxic texts' words."""
+    uses = np.array([_independent_uses(words, chosen) for chosen in (~in_toxic, in_toxic)])
+    margins = _stem_evidence(words.vocabulary, uses) - _STEM_EVIDENCE
+    phrases = _telling_phrases(words, in_toxic, margins < 0, uses.sum(axis=1, keepdims=True))
+    return margins, phrases._replace(firsts=in_toxic.cumsum()[phrases.firsts] - 1)
 
 
 def _window_edges(edges: np.ndarray, texts: np.ndarray) -> np.ndarray:
@@ -290,8 +342,8 @@ def _independent_uses(words: Words, chosen: np.ndarray) -> np.ndarray:
     return np.bincount(contexts & 0xFFFFFFFF, minlength=len(words.vocabulary))
 
 
-def _words_with_toxic_stems(vocabulary: list[str], uses: np.ndarray) -> np.ndarray:
-    """Pick the stem with the most evidence, set its words aside, and so on while any has enough."""
+def _stem_evidence(vocabulary: list[str], uses: np.ndarray) -> np.ndarray:
+    """Each word's evidence. The strongest stem lends its own to its words, which then drop out."""
     marked = "".join(f"^{word}$" for word in vocabulary)
     codes = np.frombuffer(marked.encode("utf-32-le"), "<u4").astype(np.uint64)
     owner_at = np.arange(len(vocabulary), dtype=np.int32).repeat([len(w) + 2 for w in vocabulary])
@@ -310,20 +362,21 @@ def _words_with_toxic_stems(vocabulary: list[str], uses: np.ndarray) -> np.ndarr
             strong = inside[evidence(stems, owner_at[inside])[stems] >= _STEM_EVIDENCE]
             candidates.append((hashes[strong], owner_at[strong]))
     hashes, owners = map(np.concatenate, zip(*candidates))
-    stems, found = np.unique(hashes, return_inverse=True)[1], np.zeros(len(vocabulary), bool)
+    stems, found = np.unique(hashes, return_inverse=True)[1], _toxic_evidence(uses, totals)
     while (strength := evidence(stems, owners)).max() >= _STEM_EVIDENCE:
-        found[owners[stems == strength.argmax()]] = True
-        stems, owners = stems[~found[owners]], owners[~found[owners]]
-    return np.flatnonzero(found & (uses[1] > 0))
+        settled = np.isin(owners, owners[stems == strength.argmax()])
+        found[owners[settled]] = strength.max()
+        stems, owners = stems[~settled], owners[~settled]
+    return found
 
 
-def _toxic_phrases(
-    words: Words, in_toxic: np.ndarray, insults: np.ndarray, totals: np.ndarray
-) -> Counter[str]:
-    """The shortest windows of harmless words that have enough evidence, with their toxic uses."""
+def _telling_phrases(
+    words: Words, in_toxic: np.ndarray, harmless: np.ndarray, totals: np.ndarray
+) -> Windows:
+    """Where toxic texts have the shortest windows of harmless words that have enough evidence."""
     edges = np.append(0, words.sizes()[words.numbers].cumsum())
-    free, previous = ~np.isin(words.numbers, insults), np.roll(words.numbers, 1).astype(np.int64)
-    firsts, found = np.flatnonzero(free), Counter()
+    free, previous = harmless[words.numbers], np.roll(words.numbers, 1).astype(np.int64)
+    firsts, found = np.flatnonzero(free), [_NO_WINDOWS]
     phrases = words.numbers[firsts].astype(np.int64)
     for count in range(2, _WORD_CHARS + 1):
         lasts = np.minimum(firsts + count, len(free)) - 1
@@ -334,14 +387,17 @@ def _toxic_phrases(
         contexts, toxic = previous[firsts] << 32 | phrases, in_toxic[firsts]
         distinct = (np.unique(contexts[chosen]) & 0xFFFFFFFF for chosen in (~toxic, toxic))
         uses = np.array([np.bincount(used, minlength=len(examples)) for used in distinct])
-        strong = _toxic_evidence(uses, totals) >= _STEM_EVIDENCE
-        for first, used in zip(firsts[examples[strong]], uses[1, strong]):
-            found["".join(words.vocabulary[n] for n in words.numbers[first:][:count])] += used
+        margins = _toxic_evidence(uses, totals) - _STEM_EVIDENCE
+        telling = (strong := margins >= 0)[phrases] & toxic
+        spelled = (map(words.vocabulary.__getitem__, words.numbers[at:][:count]) for at in firsts[telling])
+        spellings = np.array(list(map("".join, spelled)), object)
+        counts = np.full(len(spellings), count)
+        found.append(Windows(firsts[telling], counts, spellings, margins[phrases[telling]]))
         # A phrase is worth a further word only if losing all its clean uses would be enough.
         hopeful = uses[1] * np.log(totals.sum() / totals[1]) >= _STEM_EVIDENCE
         grows = (hopeful & ~strong)[phrases]
         firsts, phrases = firsts[grows], phrases[grows]
-    return found
+    return Windows(*map(np.concatenate, zip(*found)))
 
 
 def _toxic_evidence(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
@@ -352,7 +408,7 @@ def _toxic_evidence(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
     return ratio * (toxic_rate >= _STEM_RATE_RATIO * clean_rate)
 
 
-def _fit_machine(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
+def _fit_linear(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """Bias and normal of a linear machine with squared hinge loss, by damped Newton steps."""
     rows = np.column_stack([np.ones(len(signs)), features]) * signs[:, None]
 

@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stintwise.llm import queries, subsequence_kernel
-from stintwise.llm.toxicity import Words, fit_toxicity
+from stintwise.llm.toxicity import Words, fit_machine, fit_toxicity
 from tests.llm.corpora import ODD_ROWS, in_order, prose, rows_of, table
 
 # Mild insults, put into made-up prose for the test.
@@ -29,21 +30,51 @@ def model(spark):
     return fit_toxicity(table(spark, [*rows, *ODD_ROWS]), table(spark, labels, LABELS))
 
 
-def test_the_kernel_equals_a_sum_over_all_subsequences():
-    def vector(word):
-        marked, weights = f"^{word}$", Counter()
-        for length in subsequence_kernel.LENGTHS:
-            for picks in combinations(range(len(marked)), length):
-                if (skipped := picks[-1] - picks[0] + 1 - length) <= subsequence_kernel.MAX_SKIPPED:
-                    weights[tuple(marked[at] for at in picks)] += subsequence_kernel.DECAY**skipped
-        norm = math.hypot(*weights.values())
-        return Counter({key: value / norm for key, value in weights.items()})
+@cache
+def vector(word):
+    marked, weights = f"^{word}$", Counter()
+    for length in subsequence_kernel.LENGTHS:
+        for picks in combinations(range(len(marked)), length):
+            if (skipped := picks[-1] - picks[0] + 1 - length) <= subsequence_kernel.MAX_SKIPPED:
+                weights[tuple(marked[at] for at in picks)] += subsequence_kernel.DECAY**skipped
+    norm = math.hypot(*weights.values())
+    return Counter({key: value / norm for key, value in weights.items()})
+
+
+def dense_kernel(words, others):
+    """The kernel as a sum over all subsequences, without hashing."""
+    pairs = [(vector(a), vector(b)) for a in words for b in others]
+    products = [sum(a[key] * b[key] for key in a.keys() & b.keys()) for a, b in pairs]
+    return np.reshape(products, (len(words), len(others)))
 
+
+def test_the_kernel_equals_a_sum_over_all_subsequences():
     words = ["a", "ab", "aaaaaa", "banana", "bandana", "dimwit", "dimxwit", "漢字漢"]
-    vectors = [vector(word) for word in words]
-    expected = [sum(a[key] * b[key] for key in a) for a in vectors for b in vectors]
     kernel = subsequence_kernel.SubsequenceKernel().matrix(words, words)
-    assert kernel.ravel().tolist() == pytest.approx(expected, abs=1e-5)
+    assert kernel == pytest.approx(dense_kernel(words, words), abs=1e-5)
+
+
+def test_with_every_row_as_a_landmark_the_machine_equals_the_dense_dual_one():
+    positives, negatives = {"dimwit": 3, "dimwits": 1}, {"dim": 4, "wit": 1, "timid": 1, "twit": 9}
+    words, signs = [*positives, *negatives], np.array([1, 1, -1, -1, -1, -1])
+    costs = 10 * np.array([3, 1, 2, 1, 1, 3])
+    curvature = (dense_kernel(words, words) + 1) * np.outer(signs, signs) + np.diag(1 / costs)
+    dual = np.zeros(len(words))
+    for at in list(range(len(words))) * 2000:
+        dual[at] = max(dual[at] + (1 - curvature[at] @ dual) / curvature[at, at], 0)
+    kernel = subsequence_kernel.SubsequenceKernel()
+    bias, coefficients = fit_machine(kernel, words, positives, negatives)
+    assert [bias, *coefficients] == pytest.approx([signs @ dual, *(signs * dual)], abs=1e-3)
+
+
+def test_scores_equal_those_of_the_dense_kernel(spark, model):
+    words = ["dimwit", "dimxwit", "bakedi", "buff"]
+    margins = dense_kernel(words, model.landmarks) @ model.coefficients + model.bias
+    offence = np.clip(margins + 0.5, 0, 1)
+    evidence = [np.ones(4), np.clip(margins, -1, 1), np.tanh(offence / 2), np.tanh(200 * offence)]
+    scores = rows_of(model.score(table(spark, list(enumerate(words)))), "doc_id", "score")
+    expected = 1 / (1 + np.exp(-model.calibration @ evidence))
+    assert [score for _, score in scores] == pytest.approx(expected, abs=0.01)
 
 
 def test_disguised_insults_are_caught(spark, model):
@@ -105,12 +136,18 @@ def test_tables_without_words(spark, model, rows):
     assert rows_of(model.drop_toxic(table(spark, rows)), "doc_id", "text") == rows
 
 
-@pytest.mark.parametrize("labels", [[], [(4, 1)], [(1, 1), (4, 0)], [(5, 1), (4, 0)]])
-def test_labels_that_show_no_insult_reject_nothing(spark, labels):
+@pytest.mark.parametrize("labels", [[], [(4, 1)], [(1, 1), (4, 0)]])
+def test_labels_without_words_of_both_classes_reject_nothing(spark, labels):
     documents = table(spark, ODD_ROWS[:8])
     assert fit_toxicity(documents, table(spark, labels, LABELS)).drop_toxic(documents).count() == 8
 
 
+def test_one_labelled_sentence_of_each_class_is_enough_for_a_machine(spark):
+    documents = table(spark, [(1, "You dimwit."), (2, "You darling."), (3, "What a dimwit.")])
+    model = fit_toxicity(documents, table(spark, [(1, 1), (2, 0)], LABELS))
+    assert rows_of(model.drop_toxic(documents), "doc_id") == [(2,)]
+
+
 def test_held_out_accuracy_on_the_sample(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     scores = queries.toxicity_scores(spark, folder).where("held_out")
