@@ -179,6 +179,6 @@ def _terms(
 
 
 def _hashes(codes: np.ndarray) -> np.ndarray:
-    """For each place of a subsequence, what each character adds to its feature. Zero adds nothing."""
+    """By place in a subsequence, what each character adds to its feature. Zero adds nothing."""
     spread = mixed(codes.astype(np.uint64), np.uint64(0))
     return (np.multiply.outer(_MULTIPLIERS, spread) >> np.uint64(64 - FEATURE_BITS)).view(np.int64)

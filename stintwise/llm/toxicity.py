@@ -8,9 +8,9 @@ sparse product. A small logistic model then turns a text's margins into one scor
 
 The machine is trained on sentences, each represented by its word or window with the highest margin.
 Labels may be those of sentences or of whole documents, so training follows Andrews and others
-(2002). Every sentence of a clean text is a negative. The positives are the worst sentence of each
-toxic text, and its others that the machine finds toxic. Fitting and labelling take turns. Before
-there is a machine, sentences are rated by how much more often toxic texts use their stems and phrases.
+(2002). Every sentence of a clean text is a negative. The positives are those sentences of toxic
+texts that the machine finds toxic, so fitting and labelling take turns until they agree. Before
+there is a machine, sentences are rated by how much more toxic texts use their stems and phrases.
 """
 
 import re
@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stintwise.llm.batches import mixed, ranges, releasing_memory, run_starts, runs, text_lists
+from stintwise.llm.batches import mixed, ranges, releasing_memory, run_starts, text_lists
 from stintwise.llm.documents import restored, set_aside, whole_text
 from stintwise.llm.stages import limit_arrow_batches
 from stintwise.llm.subsequence_kernel import SubsequenceKernel
@@ -224,9 +224,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Train on at most ``sample_rows`` whole texts of each class, and ``sample_bytes`` in all.
 
-    The machine is fitted several times, and each time the training rows gain the ``negatives_per_fit``
-    clean sentences that it gets most wrong. It labels the toxic texts' sentences anew up to
-    ``rounds`` times, or until they stay the same.
+    The machine is fitted several times, and each time the training rows gain the
+    ``negatives_per_fit`` clean sentences that it gets most wrong. It labels the toxic texts'
+    sentences anew up to ``rounds`` times, or until they stay the same.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Null ids and labels are ignored, and an id
     with both labels is toxic. Only if a class has no words at all, as when the table is empty, is
@@ -259,7 +259,9 @@ def _fit(
             earlier, positives = positives, _positives(suspect, margins, phrases)
             if positives.keys() == earlier.keys():
                 break
-        near = _NO_WINDOWS if fit < 0 else clean.windows(kernel, weights, bias, _MINED_WINDOW_MARGIN)
+        near = _NO_WINDOWS
+        if fit >= 0:
+            near = clean.windows(kernel, weights, bias, _MINED_WINDOW_MARGIN)
         worst = clean.worst_of_sentences(margins, near.peaks(margins[clean.numbers]))
         negatives |= _most_violated(worst, clean.uses(worst), negatives, negatives_per_fit)
         listed = np.array(list(negatives), object)
@@ -268,9 +270,6 @@ def _fit(
         bias, coefficients = fit_machine(kernel, marks, positives, negatives)
         weights = kernel.combination(marks, coefficients)
         margins = kernel.products(words.vocabulary, weights) + bias
-    # A word that was learned from one sentence alone would flatter the calibration on that text.
-    if max(positives.values()) > 1:
-        margins[[positives.get(word) == 1 for word in words.vocabulary]] = -1
     running = words.running_margins(margins, kernel, weights, bias)
     calibration = _fit_logistic(words.evidence(running, len(toxic)), toxic)
     return ToxicityModel(marks, coefficients, bias, calibration)
@@ -282,7 +281,7 @@ def fit_machine(
     positives: Mapping[str, int],
     negatives: Mapping[str, int],
 ) -> tuple[float, np.ndarray]:
-    """The bias and the landmarks' coefficients, for spellings that each stand for some sentences."""
+    """The bias and the landmarks' coefficients, for spellings with their numbers of sentences."""
     to_features = nystrom_map(kernel.matrix(landmarks, landmarks))
     features = kernel.matrix([*positives, *negatives], landmarks) @ to_features
     signs = np.repeat([1.0, -1.0], [len(positives), len(negatives)])
@@ -292,11 +291,15 @@ def fit_machine(
 
 
 def _positives(suspect: Words, margins: np.ndarray, windows: Windows) -> dict[str, int]:
-    """What represents the toxic sentences of the toxic texts, the most used first."""
+    """What represents the toxic sentences of the toxic texts, the most used first.
+
+    A text without any is likely mislabelled. But if none has any, each text's worst one counts.
+    """
     worst = suspect.worst_of_sentences(margins, windows)
     texts, is_positive = suspect.texts[worst.firsts], worst.margins > 0
-    order = np.lexsort((-worst.margins, texts))
-    is_positive[order[run_starts(texts[order])]] = True
+    if not is_positive.any():
+        order = np.lexsort((-worst.margins, texts))
+        is_positive[order[run_starts(texts[order])]] = True
     return dict(suspect.uses(worst.where(is_positive)).most_common())
 
 
@@ -377,6 +380,7 @@ def _telling_phrases(
     edges = np.append(0, words.sizes()[words.numbers].cumsum())
     free, previous = harmless[words.numbers], np.roll(words.numbers, 1).astype(np.int64)
     firsts, found = np.flatnonzero(free), [_NO_WINDOWS]
+    vocabulary = np.array(words.vocabulary, object)
     phrases = words.numbers[firsts].astype(np.int64)
     for count in range(2, _WORD_CHARS + 1):
         lasts = np.minimum(firsts + count, len(free)) - 1
@@ -389,7 +393,7 @@ def _telling_phrases(
         uses = np.array([np.bincount(used, minlength=len(examples)) for used in distinct])
         margins = _toxic_evidence(uses, totals) - _STEM_EVIDENCE
         telling = (strong := margins >= 0)[phrases] & toxic
-        spelled = (map(words.vocabulary.__getitem__, words.numbers[at:][:count]) for at in firsts[telling])
+        spelled = vocabulary[words.numbers[firsts[telling][:, None] + np.arange(count)]]
         spellings = np.array(list(map("".join, spelled)), object)
         counts = np.full(len(spellings), count)
         found.append(Windows(firsts[telling], counts, spellings, margins[phrases[telling]]))
