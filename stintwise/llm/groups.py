@@ -28,16 +28,36 @@ def with_group_totals(
     joined back under a salt taken from ``spread_by``. A group's totals are copied only to the
     salts that its rows have, so small groups cost nothing extra. Keys must not be null.
     """
-    salted = rows.withColumn("_salt", salt(*spread_by))
-    groups = salted.groupBy(*keys).agg(
-        *(total.alias(name) for name, total in totals.items()),
-        F.expr("bit_or(shiftleft(1L, _salt))").alias("_salts"),
-    )
-    if having is not None:
-        groups = groups.where(having)
+    named = (total.alias(name) for name, total in totals.items())
+    groups = rows.groupBy(*keys).agg(*named, used_salts(*spread_by).alias("_salts"))
+    return join_salted(rows, groups if having is None else groups.where(having), keys, spread_by)
+
+
+def used_salts(*spread_by: str) -> Column:
+    """Aggregate: the salts that a group's rows have, as the bits of a long."""
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), salt(*spread_by)))
+
+
+def join_salted(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """An inner join with one row for each group, which has its ``used_salts`` as ``_salts``."""
     in_use = F.filter(F.sequence(F.lit(0), F.lit(SALTS - 1)), lambda n: F.getbit("_salts", n) == 1)
-    copies = groups.select(*keys, *totals, F.explode(in_use).alias("_salt"))
-    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
+    copies = groups.withColumn("_salt", F.explode(in_use)).drop("_salts")
+    return rows.withColumn("_salt", salt(*spread_by)).join(copies, [*keys, "_salt"]).drop("_salt")
+
+
+def distinct_groups(members: DataFrame) -> DataFrame:
+    """The rows of ``group`` and ``node`` for one of all groups with the same several nodes."""
+    roll = F.struct(F.bit_xor(F.xxhash64("node")), F.min("node"), F.max("node"))
+    distinct = (
+        members.groupBy("group")
+        .agg(roll.alias("roll"), F.count("*").alias("size"), used_salts("node").alias("_salts"))
+        .where("size > 1")
+        .groupBy("roll", "size", "_salts")
+        .agg(F.min("group").alias("group"))
+    )
+    return join_salted(members, distinct.select("group", "_salts"), ["group"], ["node"])
 
 
 def count_at_most(ascending: Column, length: int, value: Column) -> Column:

@@ -8,12 +8,13 @@ every such pair meets in at least one bucket.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stintwise.llm.groups import distinct_groups, with_group_totals
 from stintwise.llm.stages import Stages
 from stintwise.llm.tiles import BLOCK_ROWS, spanning_links
 
@@ -21,6 +22,9 @@ from stintwise.llm.tiles import BLOCK_ROWS, spanning_links
 MAX_CHUNK_SYMBOLS = 7
 MAX_SYMBOLS = 256
 
+# The chunks are filed a part at a time, which bounds the shuffle files and the tasks' hash tables.
+_PASSES = 4
+
 
 @dataclass(frozen=True)
 class HammingIndex:
@@ -49,29 +53,28 @@ def hamming_links(
 
     ``signatures`` has one row for each long ``node``, with its binary ``signature``.
     """
-    entries = _entries(signatures, index)
-    shared = stages.keep(entries.groupBy("group").count().where("count > 1").select("group"))
-    entries = stages.keep(entries.join(shared, "group", "left_semi"))
+
+    def shared(firsts: range) -> DataFrame:
+        entries, totals = _entries(signatures, index, firsts), {"size": F.count("*")}
+        is_shared = F.col("size") > 1
+        met = with_group_totals(entries, ["group"], totals, spread_by=["node"], having=is_shared)
+        return stages.keep(met.select("group", "node"))
+
+    firsts = range(0, index.symbols, index.chunk_symbols)
+    passes = [shared(firsts[part::_PASSES]) for part in range(min(_PASSES, index.chunks))]
     # Close signatures meet in many buckets. Of buckets with the same members, one is enough.
-    roll = F.struct(F.bit_xor(F.xxhash64("node")), F.min("node"), F.max("node"), F.count("*"))
-    distinct = (
-        entries.groupBy("group")
-        .agg(roll.alias("roll"))
-        .groupBy("roll")
-        .agg(F.min("group").alias("group"))
-    )
     payloads = signatures.select("node", F.col("signature").alias("payload"))
-    members = stages.keep(entries.join(distinct, "group", "left_semi").join(payloads, "node"))
+    members = stages.keep(distinct_groups(reduce(DataFrame.union, passes)).join(payloads, "node"))
     return spanning_links(members, partial(_within, index.max_distance), stages, block_rows)
 
 
-def _entries(signatures: DataFrame, index: HammingIndex) -> DataFrame:
-    """One row for each node and symbol, whose ``group`` is the rest of that symbol's chunk."""
+def _entries(signatures: DataFrame, index: HammingIndex, firsts: range) -> DataFrame:
+    """One row for each node and symbol of some chunks, whose ``group`` is the rest of the chunk."""
     width = index.chunk_symbols
     chunk = F.conv(F.hex(F.substring("signature", F.col("first") + 1, width)), 16, 10)
     key = "shiftleft(bigint(first + blank), 56) | chunk & ~shiftleft(255L, 8 * blank)"
     return (
-        signatures.withColumn("first", F.explode(F.lit(list(range(0, index.symbols, width)))))
+        signatures.withColumn("first", F.explode(F.lit(list(firsts))))
         .select("node", "first", chunk.cast("long").alias("chunk"))
         .withColumn("blank", F.explode(F.lit(list(range(width)))))
         .select(F.expr(key).alias("group"), "node")

@@ -3,7 +3,8 @@
 Documents with the same shingle set are first reduced to one. The Hamming join then gathers sets
 with close signatures into neighbourhoods, and inside those every link is confirmed on the full
 sets. So no link is ever false, and a true one is missed only if its signatures stray beyond the
-distance that the join covers, which ``MISS_RATE`` bounds.
+distance that the join covers, which ``MISS_RATE`` bounds. A large neighbourhood of texts that are
+alike but not linked is cut up by an exact filter on their rarest shingles.
 """
 
 import hashlib
@@ -11,7 +12,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import count
 
 import numpy as np
@@ -25,6 +26,7 @@ from stintwise.llm.components import connected_components
 from stintwise.llm.documents import keep_rows, row_key, whole_text
 from stintwise.llm.groups import with_group_totals
 from stintwise.llm.hamming_join import MAX_CHUNK_SYMBOLS, MAX_SYMBOLS, HammingIndex, hamming_links
+from stintwise.llm.prefix_filter import candidate_groups
 from stintwise.llm.stages import Stages, limit_arrow_batches
 from stintwise.llm.tiles import BLOCK_ROWS, spanning_links
 from stintwise.sources.scratch import checkpointed
@@ -114,6 +116,18 @@ class Likeness:
 
         return linked
 
+    def narrower_groups(self, members: DataFrame, stages: Stages) -> DataFrame:
+        """A ``Narrowing`` for texts, by the prefixes of their sets of shingles."""
+
+        @F.arrow_udf("array<long>")
+        def tokens(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in text_lists(columns, _BYTES_AT_ONCE):
+                yield pa.array([self._shingle_hashes(text).view(np.int64) for text in texts])
+
+        sets = members.withColumn("tokens", tokens(F.col("payload").cast("string"))).drop("payload")
+        groups = candidate_groups(sets, self.similarity, stages)
+        return groups.join(members.select("node", "payload"), "node")
+
     def _shifted(self, words: Sequence) -> list[Sequence]:
         """The first words of all shingles, their second words, and so on."""
         width = min(self.shingle_words, len(words)) or 1
@@ -160,7 +174,8 @@ def find_near_copies(
             .select("component", "node", F.col("text").cast("binary"))
             .toDF("group", "node", "payload")
         )
-        confirmed = spanning_links(members, likeness.comparer, stages, block_rows)
+        narrowing = partial(likeness.narrower_groups, stages=stages)
+        confirmed = spanning_links(members, likeness.comparer, stages, block_rows, narrowing)
         linked_sets = stages.keep(connected_components(confirmed, stages).join(sets, "node"))
         keepers = with_group_totals(
             linked_sets, ["component"], {"keeper": first_row}, spread_by=["node"]
@@ -188,5 +203,8 @@ def find_near_copies(
 
 
 def drop_near_copies(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """Exactly one row of each group that ``find_near_copies`` finds, with its columns unchanged."""
+    """Exactly one row of each group that ``find_near_copies`` finds, with its columns unchanged.
+
+    Of rows that agree in id and text, the one stays whose other columns sort first as JSON.
+    """
     return keep_rows(documents, find_near_copies(documents, likeness).where("kept"))

@@ -4,6 +4,7 @@ A task sees one *tile* of bounded size and reports a spanning forest of it. A sm
 tile. A large one is cut into blocks that share a few pivots, which in one linear pass ties together
 the bulk of a family of near copies. Only members left outside that family are then compared, block
 against block, with all the rest. So no link is lost, and yet a huge family costs linear work.
+Where many members are left over, an exact filter may first cut their group into narrower ones.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -18,21 +19,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.llm.batches import tuples
-from stintwise.llm.groups import with_group_totals
+from stintwise.llm.groups import join_salted, used_salts, with_group_totals
 from stintwise.llm.stages import Stages
 from stintwise.sources.schemas import LONG, schema_of
 
 # Takes the payloads of a tile. Its result tells which of some members are linked to a given one.
 Comparer = Callable[[Sequence[bytes]], Callable[[int, np.ndarray], np.ndarray]]
+# Takes members with the ``family`` that each is connected with so far. Returns members of narrower
+# groups, in which every linked pair of different families meets.
+Narrowing = Callable[[DataFrame], DataFrame]
 
 BLOCK_ROWS = 512
 BLOCK_BYTES = 2 << 20
 _PIVOTS = 8
+# With no more left over than this, comparing blocks is cheaper than narrowing. Both find all links.
+_FEW_BLOCKS = 2
 _LINK = ["group", "tile", "room", "ahead", "node", "other"]
 
 
 def spanning_links(
-    members: DataFrame, comparer: Comparer, stages: Stages, block_rows: int = BLOCK_ROWS
+    members: DataFrame,
+    comparer: Comparer,
+    stages: Stages,
+    block_rows: int = BLOCK_ROWS,
+    narrowing: Narrowing | None = None,
 ) -> DataFrame:
     """Links of ``node`` and ``other`` that connect the same nodes as all linked pairs would.
 
@@ -51,22 +61,31 @@ def spanning_links(
     within = stages.keep(
         _in_tiles(blocks, "pivot").mapInArrow(partial(_forests, comparer), link_schema)
     )
+    links = within.select("node", "other")
     if within.where(F.col("tile") > 0).isEmpty():
-        return within.select("node", "other")
+        return links
 
+    sides = stages.keep(_sides(within))
+    scattered = sides.where(F.col("loose_blocks") > _FEW_BLOCKS)
+    if narrowing and not scattered.isEmpty():
+        narrower = stages.keep(narrowing(scattered.join(members, ["group", "node"])))
+        links = links.union(spanning_links(narrower, comparer, stages, block_rows))
+        sides = sides.where(F.col("loose_blocks") <= _FEW_BLOCKS)
+    return links.union(_across_blocks(sides.join(members, ["group", "node"]), comparer))
+
+
+def _across_blocks(members: DataFrame, comparer: Comparer) -> DataFrame:
+    """Compare each block of loose members with every other block of its group."""
     tied, loose = F.col("tied"), F.col("loose_blocks")
     own = F.when(tied, loose + _one_of("tied_blocks")).otherwise(_one_of("loose_blocks"))
     partners = _each_of(F.when(tied, loose).otherwise(loose + F.col("tied_blocks")))
     block_pairs = (
-        _sides(within)
-        .join(members, ["group", "node"])
-        .withColumn("partner", F.explode(partners))
+        members.withColumn("partner", F.explode(partners))
         .withColumn("tile", F.shiftleft(F.least(own, "partner"), 32) + F.greatest(own, "partner"))
     )
-    across = _in_tiles(block_pairs, "tied").mapInArrow(
+    return _in_tiles(block_pairs, "tied").mapInArrow(
         partial(_loose_links, comparer), "node long, other long"
     )
-    return within.select("node", "other").union(across)
 
 
 def _sides(within: DataFrame) -> DataFrame:
@@ -74,20 +93,25 @@ def _sides(within: DataFrame) -> DataFrame:
     largest = F.max(F.struct("room", "other"))
     unsettled = (
         within.groupBy("group", "other")
-        .agg(F.sum("room").alias("room"), F.max("tile").alias("tile"))
+        .agg(
+            F.sum("room").alias("room"),
+            F.max("tile").alias("tile"),
+            used_salts("node").alias("_salts"),
+        )
         .groupBy("group")
         .agg(
             largest["other"].alias("root"),
             _blocks_for(largest["room"]).alias("tied_blocks"),
             _blocks_for(F.sum("room") - largest["room"]).alias("loose_blocks"),
             F.max("tile").alias("last_tile"),
+            F.bit_or("_salts").alias("_salts"),
         )
         .where("last_tile > 0 AND loose_blocks > 0")
     )
     return (
-        within.join(unsettled, "group")
+        join_salted(within, unsettled, ["group"], ["node"])
         .groupBy("group", "node", "tied_blocks", "loose_blocks")
-        .agg(F.max(F.col("other") == F.col("root")).alias("tied"))
+        .agg(F.max(F.col("other") == F.col("root")).alias("tied"), F.min("other").alias("family"))
     )
 
 

@@ -4,7 +4,7 @@ from itertools import combinations
 
 import pytest
 
-from stintwise.llm import queries
+from stintwise.llm import queries, tiles
 from stintwise.llm.components import connected_components
 from stintwise.llm.hamming_join import HammingIndex, hamming_links
 from stintwise.llm.near_dedup import Likeness, drop_near_copies, find_near_copies
@@ -59,6 +59,22 @@ def test_groups_equal_brute_force_even_when_cut_into_tiles(spark):
     assert rows_of(found, *COLUMNS) == brute_force(rows, 3, 85)
 
 
+def test_pages_that_only_share_a_template_are_not_compared_with_each_other(spark, monkeypatch):
+    texts = [f"{prose(0, 170)} {prose(n, 22 + n % 5)}" for n in range(1, 201)]
+    rows = list(enumerate([*texts, *(edited(text, 0, 2) for text in texts[:20])]))
+    in_tiles, moved = tiles._in_tiles, []
+
+    def counted(placed, ahead):
+        moved.append(placed.where("length(payload) > 256").count())
+        return in_tiles(placed, ahead)
+
+    monkeypatch.setattr(tiles, "_in_tiles", counted)
+    found = find_near_copies(table(spark, rows), Likeness(3, 0.85), block_rows=16)
+    assert rows_of(found, *COLUMNS) == brute_force(rows, 3, 85)
+    assert found.where("kept").count() == len(texts)
+    assert len(rows) < sum(moved) < 3 * len(rows)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     documents = table(spark, [*ODD_ROWS, (9, edited(prose(3, 120), 0, 1))])
     kept = drop_near_copies(documents)
