@@ -9,8 +9,9 @@ from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
-# What a node of the outline is. A suspect looks like furniture, but may wrap the whole page.
-TEXT, HEADLINE, BRANCH, ARTICLE, MAIN, SUSPECT, FURNITURE = range(7)
+# What the markup says that a node is. The name of a suspect is partly that of furniture, and the
+# name of a named node wholly. Either may still wrap the page's content.
+TEXT, HEADLINE, BRANCH, CELL, ARTICLE, MAIN, SUSPECT, NAMED, FURNITURE = range(9)
 
 
 def _names(listed: str) -> frozenset[str]:
@@ -46,6 +47,12 @@ _FURNITURE_WORDS = _names(
     "pagination popup promo recommended related replies reply respond search share sharing sidebar "
     "signup social sponsor sponsored subscribe toolbar topbar widget"
 )
+# Words in such names that say nothing about what an element is for.
+_NEUTRAL_WORDS = _names(
+    "area bar block body bottom box buttons container content global inner item items left links "
+    "list main outer page panel post posts primary reader right section site slot top user wrap "
+    "wrapper"
+)
 # Words that make a header the article's and not the site's.
 _ARTICLE_WORDS = _names("article entry post story")
 
@@ -109,13 +116,16 @@ def _hash(text: str) -> int:
     return xxh3_64_intdigest(text.encode()) >> 1
 
 
-def _read_attributes(attributes: str) -> tuple[str, list[str], bool]:
-    """The text and the words of an element's class, id and role, and whether it is hidden."""
+def _words(name: str) -> list[str]:
+    return [word.lower().rstrip(digits) for word in _NAME_PART.findall(name)]
+
+
+def _read_attributes(attributes: str) -> tuple[str, bool]:
+    """The text of an element's class, id and role, and whether it is hidden."""
     given = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
     named = " ".join([given[name] for name in ("class", "id", "role") if name in given])
     hidden = "hidden" in given or _HIDING_STYLE.search(given.get("style", "")) is not None
-    words = [word.lower().rstrip(digits) for word in _NAME_PART.findall(named)]
-    return _SERIAL_NUMBER.sub("", named), words, hidden
+    return _SERIAL_NUMBER.sub("", named), hidden
 
 
 class _OutlineReader:
@@ -134,18 +144,16 @@ class _OutlineReader:
             if tag in ("br", "hr") and not self._stack[-1].unseen:
                 self.end_block()
             return
-        named, words, hidden = _read_attributes(attributes) if attributes else ("", [], False)
+        named, hidden = _read_attributes(attributes) if attributes else ("", False)
         unseen = hidden or tag in _UNSEEN
         if tag in _BLOCKS:
             self._end_implied(tag)
         _, node, block_depth, in_unseen = self._stack[-1]
         if tag in _BLOCKS:
             self.end_block()
-            node, block_depth = self._child(node, tag, named, words), len(self._stack)
+            node, block_depth = self._child(node, tag, named), len(self._stack)
         elif unseen:
             block_depth = len(self._stack)
-        else:
-            unseen = not _FURNITURE_WORDS.isdisjoint(words)
         self._stack.append(_Open(tag, node, block_depth, unseen or in_unseen))
         self._open_tags[tag] += 1
 
@@ -178,7 +186,7 @@ class _OutlineReader:
         self._open_tags[tag] -= 1
         return tag
 
-    def _child(self, parent: int, tag: str, named: str, words: list[str]) -> int:
+    def _child(self, parent: int, tag: str, named: str) -> int:
         """The node of an element. Like paragraphs share one; like branches are told apart."""
         siblings, label = self.children[parent], f"{tag}{named}"
         if tag in _BRANCHES:
@@ -187,22 +195,28 @@ class _OutlineReader:
         if label not in siblings:
             siblings[label] = len(self.nodes)
             key = _hash(f"{self.nodes[parent][0]}/{label}")
-            self.nodes.append((key, parent, self._kind(tag, words)))
+            self.nodes.append((key, parent, self._kind(tag, named)))
             self.children.append({})
         return siblings[label]
 
-    def _kind(self, tag: str, words: list[str]) -> int:
+    def _kind(self, tag: str, named: str) -> int:
+        words = _words(named)
         if tag[1:].isdigit():
             return HEADLINE if tag == "h1" else TEXT
         if tag == "header" or words[-1:] == ["header"]:
             in_article = self._open_tags["article"] or self._open_tags["main"]
             if in_article or not _ARTICLE_WORDS.isdisjoint(words):
                 return BRANCH
-            return FURNITURE if tag == "header" else SUSPECT
+            return FURNITURE if tag == "header" else NAMED
         if tag in _FURNITURE:
-            return SUSPECT if tag == "form" else FURNITURE
-        if not _FURNITURE_WORDS.isdisjoint(words):
-            return SUSPECT
+            return NAMED if tag == "form" else FURNITURE
+        telling = (set(_words(name)) - _NEUTRAL_WORDS - {""} for name in named.split())
+        if any(name and name <= _FURNITURE_WORDS for name in telling):
+            return NAMED
         if tag in ("article", "main"):
             return ARTICLE if tag == "article" else MAIN
+        if not _FURNITURE_WORDS.isdisjoint(words):
+            return SUSPECT
+        if tag in ("td", "th"):
+            return CELL
         return BRANCH if tag in _BRANCHES or words else TEXT

@@ -6,12 +6,16 @@ node. A node's *presentation* importance is the entropy of its layouts over the
 template looks and reads the same everywhere, so it scores low on both. Each page then loses its
 branches of low importance, and the narrowest one that holds all important text is the article.
 
-Rotating adverts and reader comments vary as much as articles do, and a host with one page shows no
-template at all. So elements that the markup itself declares to be furniture have no importance.
+Reader comments vary as much as articles do, and a host with one page shows no template at all. So
+the markup has a say too: it lowers the importance of what it calls furniture, and of what lies
+outside the element that it calls the content. It never raises one, and it can be switched off.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import batched
+from functools import partial
+from itertools import batched, chain
+from statistics import fmean
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,9 +27,11 @@ from stintwise.llm.groups import salt, with_group_totals
 from stintwise.llm.page_outline import (
     ARTICLE,
     BRANCH,
+    CELL,
     FURNITURE,
     HEADLINE,
     MAIN,
+    NAMED,
     SUSPECT,
     TEXT,
     Block,
@@ -37,13 +43,15 @@ from stintwise.sources.scratch import checkpointed
 
 # A branch goes if it has less than this share of the importance of its page's own content, or more
 # than this share of its text in links.
-MIN_IMPORTANCE = 0.5
+MIN_IMPORTANCE = 0.6
 MAX_LINKED = 0.7
 # With each further layout of a node, its descendants count less against its own presentation.
 _ATTENUATION = 0.9
-# Without the headline, an element marked as content is a teaser up to this share of a page's text.
-_TEASER = 0.25
-_SHORT_CELL_CHARS = 20
+# What is left of the importance of a branch that the markup calls furniture, or not the content.
+_MARKUP_WEIGHTS = {FURNITURE: 0.1, NAMED: 0.1, SUSPECT: 0.7}
+_OUTSIDE_WEIGHT = 0.2
+# Even the text of a template has this much importance, so that a site of copies keeps its article.
+_FAINT = 0.3
 
 _PAGES_AT_ONCE = 512
 _HOST = r"^(?:[A-Za-z][\w+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
@@ -57,13 +65,18 @@ _OUTLINE = pa.schema(
 )
 
 
-def extract_main_text(pages: DataFrame) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, min_importance: float = MIN_IMPORTANCE, use_markup: bool = True
+) -> DataFrame:
     """For each row of ``page_id``, ``url`` and ``html``: the first two, ``text`` and ``n_chars``.
 
     The text is the article's blocks, single-spaced and one to a line. Null or empty HTML and pages
     without an article give the empty text. Broken markup is read as far as it goes, and long pages
     whole. A page without a host is judged alone. Repeated pages all get a row, but count once in
     the tree. Other columns are ignored, and an empty table gives no rows.
+
+    Without ``use_markup``, tags and names such as ``article`` or ``sidebar`` count for nothing.
+    Boilerplate that rotates through many wordings then needs a higher ``min_importance``.
     """
     html = F.coalesce("html", F.lit(""))
     host = F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
@@ -82,15 +95,16 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         by_layout = (
             shapes.select("layout", F.explode("nodes.key").alias("key"))
             .distinct()
-            .join(style_tree(shapes), "key")
+            .join(style_tree(shapes).hint("merge"), "key")
             .groupBy("layout")
             .agg(F.collect_list(importance).alias("importance"))
         )
         by_layout = checkpointed(stages.keep(by_layout))
+    prune = partial(_prune_pages, min_importance, use_markup)
     return (
-        outlines.join(by_layout, "layout", "left")
+        outlines.join(by_layout.hint("merge"), "layout", "left")
         .select("page_id", "url", "nodes", "blocks", "importance")
-        .mapInArrow(_prune_pages, "page_id long, url string, text string")
+        .mapInArrow(prune, "page_id long, url string, text string")
         .withColumn("n_chars", F.length("text").cast("long"))
     )
 
@@ -121,7 +135,7 @@ def style_tree(shapes: DataFrame) -> DataFrame:
     )
     # Text spreads relative to the whole site, or a few copies of one article would be a template.
     sized = with_group_totals(presentation, ["root"], {"site": F.max("pages")}, spread_by=["key"])
-    return sized.join(content, "key", "left").select(
+    return sized.join(content.hint("merge"), "key", "left").select(
         "key",
         "layouts",
         (1 - F.try_divide("style_repeats", F.log("pages"))).alias("presentation"),
@@ -145,133 +159,166 @@ def _outline_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch([ids, urls, nodes, blocks], schema=_OUTLINE)
 
 
-def _prune_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _prune_pages(
+    min_importance: float, use_markup: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         pages = zip(batch["nodes"], batch["blocks"], batch["importance"])
         texts = [
             _main_text(
-                [Node(**node) for node in nodes.as_py()],
+                [Node(**node) if use_markup else _plain(Node(**node)) for node in nodes.as_py()],
                 [Block(**block) for block in blocks.as_py()],
                 {row["key"]: row for row in importance.as_py() or ()},
+                min_importance,
             )
             for nodes, blocks, importance in pages
         ]
         yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 
-def _main_text(nodes: Sequence[Node], blocks: Sequence[Block], tree: Mapping[int, dict]) -> str:
-    furniture = _below(nodes, _furniture(nodes, blocks))
-    blocks = [block for block in blocks if block.node not in furniture]
-    important, unimportant = _rate(nodes, blocks, tree)
-    noise = _below(nodes, unimportant)
-    blocks = [block for block in blocks if block.node not in noise]
-    article = _below(nodes, {_article(nodes, blocks, important - _trimmings(nodes, blocks, tree))})
-    return "\n".join(block.text for block in blocks if block.node in article)
+def _plain(node: Node) -> Node:
+    return node if node.kind in (TEXT, HEADLINE, CELL) else node._replace(kind=BRANCH)
 
 
-def _furniture(nodes: Sequence[Node], blocks: Sequence[Block]) -> set[int]:
-    """The nodes that the markup calls furniture, but for wrappers such as ``has-sidebar``."""
-    prose = _prose_lengths(nodes, blocks)
-    marks = (HEADLINE, MAIN)
-    titles = _branch_sums(nodes, ((at, node.kind in marks) for at, node in enumerate(nodes)))
-    suspects = {at for at, node in enumerate(nodes) if node.kind == SUSPECT}
-    wrappers = {at for at in suspects if titles[at] and 2 * prose[at] > prose[0]}
-    return (suspects - wrappers) | {at for at, node in enumerate(nodes) if node.kind == FURNITURE}
+def _main_text(
+    nodes: Sequence[Node], blocks: Sequence[Block], tree: Mapping[int, dict], min_importance: float
+) -> str:
+    # What the tree has not seen on several pages counts as the page's own.
+    content = {node: tree.get(nodes[node].key, {}).get("content", 1) for node, _, _ in blocks}
+    weights = _markup_weights(nodes, blocks, content)
+    important, unimportant = _rate(nodes, blocks, tree, content, weights, min_importance)
+    noise = _below(nodes, unimportant)
+    blocks = [block for block in blocks if block.node not in noise]
+    plainly_important = {at for at in important if weights[at] == 1}
+    article = _below(nodes, {_narrowest(nodes, blocks, plainly_important or important)})
+    stays = (important | {at for at in article if weights[at] > _OUTSIDE_WEIGHT}) & article
+    return "\n".join(block.text for block in blocks if block.node in stays)
 
 
 def _rate(
-    nodes: Sequence[Node], blocks: Sequence[Block], tree: Mapping[int, dict]
+    nodes: Sequence[Node],
+    blocks: Sequence[Block],
+    tree: Mapping[int, dict],
+    content: Mapping[int, float],
+    weights: Sequence[float],
+    min_importance: float,
 ) -> tuple[set[int], set[int]]:
     """The nodes that hold important text, and the branches to prune.
 
     Those are the lists of links, and the branches that matter much less than the page's content.
-    A branch's importance is the mean content importance of its text, which a varied presentation
-    can raise.
+    A branch's composite importance is the mean weighted content importance of its text, which a
+    varied presentation can raise.
     """
-    length, linked, mass = ([0.0] * len(nodes) for _ in range(3))
+    length, linked = [0] * len(nodes), [0] * len(nodes)
     for block in blocks:
-        content = tree.get(nodes[block.node].key, {}).get("content", 1)
         length[block.node] += len(block.text)
         linked[block.node] += block.linked
-        mass[block.node] += len(block.text) * content
+    own_text = {at: (value + _FAINT) * weights[at] for at, value in content.items()}
+    mass = [own_text.get(at, 0) * size for at, size in enumerate(length)]
     # Weighted by itself, importance is not dragged down by however much template a page has.
-    typical = sum(own * own / size for own, size in zip(mass, length) if size) / (sum(mass) + 1)
-    own_text = {node: mass[node] / length[node] for node, _, _ in blocks}
-    link_lists = set()
+    say = {at: length[at] * (content[at] + 1e-6) for at in content if weights[at] == 1}
+    least = min_importance * (fmean([own_text[at] for at in say], say.values()) if say else 1)
+    is_branch, link_lists = _branches(nodes), set()
     for at in range(len(nodes) - 1, 0, -1):
-        if nodes[at].kind == BRANCH and linked[at] > MAX_LINKED * length[at]:
+        if is_branch[at] and linked[at] > MAX_LINKED * length[at]:
             link_lists.add(at)
             continue
         if merged := tree.get(nodes[at].key):
-            own_share = 1 - _ATTENUATION ** merged["layouts"]
-            mass[at] += own_share * max(merged["presentation"] * length[at] - mass[at], 0)
+            varied = merged["presentation"] * weights[at] * length[at]
+            mass[at] += (1 - _ATTENUATION ** merged["layouts"]) * max(varied - mass[at], 0)
         for totals in (length, linked, mass):
             totals[nodes[at].parent] += totals[at]
-    least = MIN_IMPORTANCE * typical - 1e-9
     # A wrapper is diluted by the template in it, but must stay for the sake of the content.
-    wanted = {at for at, own in own_text.items() if own >= least or mass[at] >= least * length[at]}
-    content = _branch_sums(nodes, ((at, 1) for at in wanted))
-    branches = (at for at, node in enumerate(nodes) if node.kind == BRANCH and not content[at])
-    # Short cells of a data table are often alike on many pages, and still belong to their table.
-    cells = {at for at, node in enumerate(nodes) if at and nodes[node.parent].kind == TEXT}
-    dull = {at for at in branches if mass[at] < least * length[at]}
-    return wanted, (link_lists | dull) - {at for at in cells if length[at] < _SHORT_CELL_CHARS}
+    wanted = {at for at, own in own_text.items() if own >= least}
+    holds = _branch_sums(nodes, ((at, 1) for at in wanted))
+    dull = (at for at, size in enumerate(length) if mass[at] < least * size and not holds[at])
+    return wanted, link_lists | {at for at in dull if is_branch[at]}
+
+
+def _branches(nodes: Sequence[Node]) -> list[bool]:
+    """Which nodes are judged on their own.
+
+    Paragraphs stay or go with the branch around them. So do the cells of a data table, which are
+    often alike on many pages. Unlike those of a layout, they hold no blocks.
+    """
+    parents = {node.parent for node in nodes}
+    layout_rows = {node.parent for at, node in enumerate(nodes) if at in parents}
+    return [
+        node.parent in layout_rows if node.kind == CELL else node.kind not in (TEXT, HEADLINE)
+        for node in nodes
+    ]
+
+
+def _markup_weights(
+    nodes: Sequence[Node], blocks: Sequence[Block], content: Mapping[int, float]
+) -> list[float]:
+    """The share of its importance that the markup leaves each node."""
+    prose = _prose(nodes, blocks, dict.fromkeys(content, 1))
+    is_title = ((at, node.kind in (HEADLINE, MAIN)) for at, node in enumerate(nodes))
+    titles = _branch_sums(nodes, is_title)
+    weights = [1.0] * len(nodes)
+    for at, node in enumerate(nodes):
+        wraps_page = node.kind != FURNITURE and titles[at] and 2 * prose[at] > prose[0]
+        own = 1 if wraps_page else _MARKUP_WEIGHTS.get(node.kind, 1)
+        weights[at] = min(weights[node.parent], own)
+    plain = [block for block in blocks if weights[block.node] > _OUTSIDE_WEIGHT]
+    inside = _below(nodes, _marked(nodes, plain, content))
+    return [own * (1 if at in inside else _OUTSIDE_WEIGHT) for at, own in enumerate(weights)]
 
 
-def _trimmings(
-    nodes: Sequence[Node], blocks: Sequence[Block], tree: Mapping[int, dict]
+def _marked(
+    nodes: Sequence[Node], blocks: Sequence[Block], content: Mapping[int, float]
 ) -> set[int]:
-    """The teasers and short cells that the tree cannot rate. They stay only inside the article."""
-    length = _prose_lengths(nodes, blocks)
-    articles = {at for at, node in enumerate(nodes) if node.kind == ARTICLE}
-    teasers = articles if sum(length[at] for at in articles) <= _TEASER * length[0] else set()
-    cells = (
-        at
-        for at, node in enumerate(nodes)
-        if at and node.kind == BRANCH and nodes[node.parent].kind == TEXT
-    )
-    short_cells = {at for at in cells if length[at] < _SHORT_CELL_CHARS}
-    return {at for at in _below(nodes, teasers | short_cells) if nodes[at].key not in tree}
+    """The elements that the markup declares to be the content, or else the whole page.
 
+    Articles side by side are parts of one. A mark is believed if it covers most of the prose that
+    the tree finds important, or if it has the headline and no main element says more.
+    """
+    headlines = {node for node, _, _ in blocks if nodes[node].kind == HEADLINE}
+    titles = _branch_sums(nodes, ((at, 1) for at in headlines))
+    prose = _prose(nodes, blocks, content)
+    marks = {ARTICLE: defaultdict(set), MAIN: defaultdict(set)}
+    for at, node in enumerate(nodes):
+        if node.kind in marks:
+            marks[node.kind][node.parent].add(at)
 
-def _article(nodes: Sequence[Node], blocks: Sequence[Block], important: set[int]) -> int:
-    """The branch that is marked as the article, or else the narrowest with all important text."""
-    titles = _branch_sums(nodes, ((node, nodes[node].kind == HEADLINE) for node, _, _ in blocks))
+    def standing(parts: set[int]) -> tuple[bool, float]:
+        return any(titles[at] for at in parts), sum(prose[at] for at in parts)
+
+    article, main = (max(marks[kind].values(), key=standing, default=set()) for kind in marks)
+    (article_is_headed, in_article), (main_is_headed, in_main) = standing(article), standing(main)
+    if article_is_headed:
+        return main if main_is_headed and 2 * in_article <= in_main else article
+    if main_is_headed:
+        return main
+    if 2 * in_article > prose[0]:
+        return article | headlines
+    return main if in_main and not headlines else {0}
+
+
+def _narrowest(nodes: Sequence[Node], blocks: Sequence[Block], important: set[int]) -> int:
+    """The narrowest branch that holds all important text."""
     prose = (node for node, text, linked in blocks if linked <= MAX_LINKED * len(text))
-    wanted = _branch_sums(nodes, ((node, node in important) for node in prose))
-    chosen = _marked(nodes, _prose_lengths(nodes, blocks), titles)
-    parents = {node.parent for node in nodes}
+    headlines = (node for node, _, _ in blocks if nodes[node].kind == HEADLINE)
+    wanted = _branch_sums(nodes, ((node, node in important) for node in chain(prose, headlines)))
+    chosen, parents = 0, {node.parent for node in nodes}
     for at, node in enumerate(nodes):
         narrows = node.parent == chosen and nodes[chosen].kind != ARTICLE and at in parents
-        if narrows and wanted[at] == wanted[chosen] > 0 and titles[at] == titles[chosen]:
+        if narrows and wanted[at] == wanted[chosen] > 0:
             chosen = at
     return chosen
 
 
-def _marked(nodes: Sequence[Node], length: Sequence[int], titles: Sequence[int]) -> int:
-    """The element that the markup declares to be the content, or else the whole page."""
-    articles = [at for at, node in enumerate(nodes) if node.kind == ARTICLE]
-    # A main element that leaves the headline out is only a part of the article.
-    mains = (at for at, node in enumerate(nodes) if node.kind == MAIN)
-    marked = [*articles, *(at for at in mains if titles[at] or not titles[0])]
-    no_teasers = (at for at in marked if titles[at] or length[at] > _TEASER * length[0])
-    widest = max(no_teasers, key=lambda at: (titles[at] > 0, length[at]), default=0)
-    if nodes[widest].kind != MAIN:
-        return widest
-    # An article element stands for the main element around it, unless it may be just the opening.
-    inside = _below(nodes, {widest})
-    least = length[widest] / 2 if titles[widest] else (1 - _TEASER) * length[widest]
-    headed = (at for at in articles if at in inside and titles[at] == titles[widest])
-    return next((at for at in headed if length[at] > least), widest)
-
-
-def _prose_lengths(nodes: Sequence[Node], blocks: Sequence[Block]) -> list[int]:
-    """The characters of each branch that are neither in a link nor in the headline."""
+def _prose(
+    nodes: Sequence[Node], blocks: Sequence[Block], content: Mapping[int, float]
+) -> list[float]:
+    """The characters of each branch outside links and the headline, weighted by importance."""
     body = (block for block in blocks if nodes[block.node].kind != HEADLINE)
-    return _branch_sums(nodes, ((node, len(text) - linked) for node, text, linked in body))
+    amounts = ((at, (len(text) - linked) * (content[at] + _FAINT)) for at, text, linked in body)
+    return _branch_sums(nodes, amounts)
 
 
-def _branch_sums(nodes: Sequence[Node], amounts: Iterable[tuple[int, int]]) -> list[int]:
+def _branch_sums(nodes: Sequence[Node], amounts: Iterable[tuple[int, float]]) -> list[float]:
     """For each node, the sum of the amounts given for it and for all nodes below it."""
     sums = [0] * len(nodes)
     for at, amount in amounts:

@@ -1,12 +1,15 @@
 """All pages and hosts here are made up."""
 
 import html
+import math
 import re
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from stintwise.llm import queries
-from stintwise.llm.site_style import extract_main_text
+from stintwise.llm.site_style import extract_main_text, style_tree
 from tests.llm.corpora import in_order, prose, rows_of, table
 
 PAGES = "page_id long, url string, html string"
@@ -56,9 +59,9 @@ def test_single_pages_are_cleaned_by_their_markup(spark):
         f"</header><p>{story}</p><div class='adSlot'>Buy</div>{links}</article><section "
         f"id=comments><article><p>{chatter}</article></section></main><footer>Bye": f"T\n{story}",
         f"<form><div class='has-sidebar'><h1>T</h1><p>{story}<aside>No</aside>": f"T\n{story}",
-        f"<table><tr><td>{links}<td><p>{story}<p>End.<td>Weather</table>": f"{story}\nEnd.",
+        f"<table><tr><td>{links}<td><p>{story}<p>End.<td>Sun</table>": f"{story}\nEnd.\nSun",
         "<title>No</title><script>'</p>'</script><p title='>'>Yes": "Yes",
-        f"<div><p>{story}</div><div><article><p>A teaser.</article></div>": story,
+        f"<div><p>{story}</div><div><article><p>Short.</article></div>": f"{story}\nShort.",
         "<p> a\n b&nbsp;&lt;<b>c</b>&#233;<br>d": "a b <cé\nd",
         "<p>Seen<span hidden>no</span><p style='display: none'>no<p>too<!-- no -->": "Seen\ntoo",
         "<div class=x7ad9>A generated name</div><div class=ad2>Buy</div>": "A generated name",
@@ -125,10 +128,70 @@ def test_empty_table(spark):
     assert extracted(spark, []) == []
 
 
+@pytest.mark.parametrize("pages_of_host", [1, 12])
+def test_neither_a_name_nor_a_size_costs_the_article_any_text(spark, pages_of_host):
+    layouts = {
+        "<article><h1>{0}</h1><p>{1}<section id='binary-search'><p>{2}": "{0}\n{1}\n{2}",
+        "<article class='post tag-cookies'><h2>{0}</h2><p>{1}": "{0}\n{1}",
+        "<h1>{0}</h1><article class='post category-social'><p>{1}": "{0}\n{1}",
+        "<p>{1} <a class='search-term'>{0}</a> here": "{1} {0} here",
+        "<pre>{1} <span class='hljs-comment'># {0}</span></pre>": "{1} # {0}",
+        "<main><article><h1>{0}</h1><p>{1}</article><article><p>{2}</main>": "{0}\n{1}\n{2}",
+        "<p>{1}</p><table><tr><td>{2}<td>7</table>": "{1}\n{2}\n7",
+    }
+    rows, expected = [], []
+    for host, (layout, text) in enumerate(layouts.items()):
+        for n in range(host * pages_of_host, (host + 1) * pages_of_host):
+            parts = prose(n, 3), prose(1000 + n, 90), prose(2000 + n, 5)
+            rows.append((n, f"http://host{host}.example/{n}", layout.format(*parts)))
+            expected.append((n, text.format(*parts)))
+    assert extracted(spark, rows) == in_order(expected)
+
+
+def test_importances_equal_the_entropies(spark):
+    # Each page has a root, and below it one node with a style and some wordings of given lengths.
+    pages = [(1, {7: 10, 8: 30}), (1, {7: 10, 9: 5}), (2, {7: 10}), (3, {8: 30})]
+    rows = [
+        ([(0, 0), (1, style)], [(1, wording, size) for wording, size in wordings.items()])
+        for style, wordings in pages
+    ]
+    nodes, features = "key long, style long", "key long, wording long, length int"
+    schema = f"nodes array<struct<{nodes}>>, features array<struct<{features}>>"
+
+    def entropy(counts):
+        return -sum(n / sum(counts) * math.log(n / sum(counts), len(pages)) for n in counts)
+
+    spread = defaultdict(list)
+    for wording, size in (item for _, wordings in pages for item in wordings.items()):
+        spread[wording].append(size)
+    mean_spread = sum(sum(sizes) * entropy(sizes) for sizes in spread.values()) / 95
+    presentation = entropy(Counter(style for style, _ in pages).values())
+    root, node = rows_of(style_tree(spark.createDataFrame(rows + rows[:1], schema)), "*")
+    assert root == (0, 1, pytest.approx(0), None)
+    assert node == pytest.approx((1, 3, presentation, 1 - mean_spread))
+
+
+def article_of(source):
+    parts = re.split("<[^>]*>", re.search("<article>(.*)</article>", source, re.DOTALL)[1])
+    return "\n".join(" ".join(html.unescape(part).split()) for part in parts if part.strip())
+
+
 def test_the_sample_gives_exactly_its_articles(spark, data_dir):
-    folder, expected = str(data_dir / "sf0.1"), []
-    for page_id, url, source in queries.read_table(spark, folder, "pages").collect():
-        parts = re.split("<[^>]*>", re.search("<article>(.*)</article>", source, re.DOTALL)[1])
-        text = "\n".join(" ".join(html.unescape(part).split()) for part in parts if part.strip())
-        expected.append((page_id, url, text, len(text)))
+    folder = str(data_dir / "sf0.1")
+    pages = queries.read_table(spark, folder, "pages").collect()
+    expected = [(*page[:2], text := article_of(page.html), len(text)) for page in pages]
     assert rows_of(queries.main_texts(spark, folder), "*") == in_order(expected)
+
+
+def test_the_tree_alone_cleans_the_samples_largest_host(spark, data_dir):
+    pages = queries.read_table(spark, str(data_dir / "sf0.1"), "pages")
+    host = F.split_part("url", F.lit("/"), F.lit(3))
+    pages = pages.where(host == pages.agg(F.mode(host)).first()[0])
+    expected = {(page_id, article_of(source)) for page_id, _, source in pages.collect()}
+
+    def accuracy(rows):
+        found = rows_of(extract_main_text(rows, 0.85, use_markup=False), "page_id", "text")
+        return len(expected.intersection(found)) / len(expected)
+
+    assert accuracy(pages) > 0.95
+    assert accuracy(pages.withColumn("url", F.lit(""))) < 0.05
