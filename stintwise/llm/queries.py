@@ -65,12 +65,15 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document lies in 400-byte repeats, with a checksum of what is left."""
+    n_removed = F.col("n_bytes") - F.length("kept_bytes")
     return substring_dedup.remove_repeats(read_table(spark, folder, "documents")).select(
         "doc_id",
         "n_bytes",
-        (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
+        n_removed.alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        (n_removed > 0).alias("has_repeat"),
+        (n_removed / F.greatest("n_bytes", F.lit(1))).alias("removed_share"),
     )
 
 

@@ -80,5 +80,6 @@ def test_the_sample_equals_brute_force(spark, data_dir):
     rows = rows_of(queries.read_table(spark, folder, "documents"), "doc_id", "text")
     assert rows_of(queries.repeated_passages(spark, folder), "*") == in_order(
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        + (bool(spans), (size - len(kept)) / max(size, 1))
         for doc_id, size, spans, kept in brute_force(rows, 400)
     )
