@@ -23,6 +23,7 @@ from stintwise.llm.stages import Stages
 from stintwise.sources.scratch import checkpointed
 
 ROW_OVERHEAD = 8
+ROWS_PER_FILE = 100_000
 
 # Hex digits of a top cell (4,096 cells), and those added by opening a cell (256 parts).
 _TOP_DIGITS = 3
@@ -78,10 +79,20 @@ def assign_shards(documents: DataFrame, shards: int, row_overhead: int = ROW_OVE
     return restored(placed, "size", "shard", "slot")
 
 
-def write_shards(documents: DataFrame, shards: int, path: str) -> None:
-    """Write one Parquet folder ``shard=N`` for each shard, in slot order. ``path`` must be new."""
-    placed = assign_shards(documents, shards).repartitionById(shards, "shard")
-    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+def write_shards(
+    documents: DataFrame, shards: int, path: str, rows_per_file: int = ROWS_PER_FILE
+) -> None:
+    """Write the rows of ``assign_shards`` to a new ``path``, with a folder ``shard=N`` for each.
+
+    A shard is cut into ranges of slots, ``slot_range=0`` and so on, so that many tasks can write
+    it. Each is one Parquet file in slot order. Null texts stay null, and an empty table gives no
+    shard.
+    """
+    placed = assign_shards(documents, shards)
+    ranged = placed.withColumn("slot_range", F.expr(f"slot div {rows_per_file}"))
+    folders = ["shard", "slot_range"]
+    in_order = ranged.repartition(*folders).sortWithinPartitions(*folders, "slot")
+    in_order.write.partitionBy(folders).parquet(path)
 
 
 def _oversize_groups(groups: DataFrame, shards: int) -> list[Row]:

@@ -28,11 +28,11 @@ def shard_sizes(spark, rows, shards):
     return sorted(sizes.values())
 
 
-def least_largest_shard(rows, shards):
+def least_largest_shard(rows, shards, in_front=()):
     """By dynamic programming over all contiguous partitions."""
     groups = Counter()
     for _, text in rows:
-        groups[hashlib.sha256(text.encode()).digest()] += len(text) + 8
+        groups[text not in in_front, hashlib.sha256(text.encode()).digest()] += len(text) + 8
     ends = np.array([0, *accumulate(size for _, size in sorted(groups.items()))])
     best = ends
     for _ in range(shards - 1):
@@ -48,6 +48,13 @@ def test_the_largest_shard_is_as_small_as_possible(spark, count, shards):
     assert shard_sizes(spark, rows, shards)[-1] == least_largest_shard(rows, shards)
 
 
+@pytest.mark.parametrize("copies", [20, 40])
+def test_the_cuts_are_optimal_with_a_group_below_or_above_an_even_share(spark, copies):
+    rows = [(n, "same" if n < copies else f"{n:04d}") for n in range(120 + copies)]
+    in_front = ["same"] * (5 * copies >= len(rows))
+    assert shard_sizes(spark, rows, 5)[-1] == least_largest_shard(rows, 5, in_front)
+
+
 def test_a_huge_group_leaves_the_other_shards_even(spark):
     rows = [(n, "same" if n % 3 == 0 else f"{n:04d}") for n in range(1500)]
     assert shard_sizes(spark, rows, 11) == [1200] * 10 + [6000]
@@ -62,11 +69,13 @@ def test_odd_rows_and_fewer_groups_than_shards(spark, rows):
     assert len(shard_sizes(spark, rows, 24)) == len({text or "" for _, text in rows})
 
 
-def test_each_shard_is_written_as_one_file_in_slot_order(spark, tmp_path):
-    write_shards(table(spark, [(n, f"{n:02d}") for n in range(30)]), 3, str(tmp_path / "shards"))
-    files = sorted(tmp_path.glob("shards/shard=*/*.parquet"))
+@pytest.mark.parametrize("count", [30, 0])
+def test_each_range_of_a_shard_is_written_as_one_file_in_slot_order(spark, tmp_path, count):
+    documents = table(spark, [(n, f"{n:02d}") for n in range(count)])
+    write_shards(documents, 3, str(tmp_path / "shards"), rows_per_file=6)
+    files = sorted(tmp_path.glob("shards/shard=*/slot_range=*/*.parquet"))
     slots = [[row.slot for row in spark.read.parquet(str(file)).collect()] for file in files]
-    assert slots == [list(range(10))] * 3
+    assert slots == [list(range(6)), list(range(6, 10))] * (count // 10)
 
 
 def test_the_sample_is_even_and_checksummed(spark, data_dir):
