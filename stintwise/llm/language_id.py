@@ -24,10 +24,10 @@ UNDETERMINED = "und"
 SAMPLE_ROWS = 1000
 SAMPLE_BYTES = 64 << 20
 LANDMARKS = 512
+LANDMARK_CHARS = 300
 
 _LONGEST_NGRAM = 4
 _FEATURE_BITS = 22
-_LANDMARK_CHARS = 300
 # Each example is also cut into excerpts of these lengths, as short texts are the hard ones.
 _EXCERPT_CHARS = (12, 30, 80)
 _RIDGE = 0.01
@@ -82,11 +82,16 @@ def fit_languages(
     sample_rows: int = SAMPLE_ROWS,
     sample_bytes: int = SAMPLE_BYTES,
     landmarks: int = LANDMARKS,
+    landmark_chars: int = LANDMARK_CHARS,
 ) -> LanguageModel:
     """Train on at most ``sample_rows`` whole texts for each ``lang``, and ``sample_bytes`` in all.
 
-    Rows with a null language or without a letter are ignored, and repeated texts count once. Tasks
-    compute the normal equations, and only their sum and the landmarks are collected.
+    The ``landmarks`` are excerpts of ``landmark_chars`` characters from those texts, which bounds
+    the model. Examples are read whole, in training as in prediction.
+
+    Rows with a null language or without a letter are ignored, and repeated texts count once. With
+    no row left, as from an empty table, the model knows no language. Tasks compute the normal
+    equations, and only their sum and the landmarks are collected.
     """
     labelled = documents.select(F.col("lang").alias("label"), "text").dropna()
     with Stages(documents.sparkSession) as stages:
@@ -96,9 +101,9 @@ def fit_languages(
         languages = sorted(row.label for row in sample.select("label").distinct().collect())
         if not languages:
             return LanguageModel([], np.zeros(0, np.uint32), np.zeros((0, 0), np.float32))
-        start = F.pmod("draw", F.greatest(F.length("text") - _LANDMARK_CHARS, F.lit(1))) + 1
+        start = F.pmod("draw", F.greatest(F.length("text") - landmark_chars, F.lit(1))) + 1
         chosen = sample_each_label(sample, max(landmarks // len(languages), 1))
-        excerpts = chosen.select(F.substring("text", start.cast("int"), _LANDMARK_CHARS)).collect()
+        excerpts = chosen.select(F.substring("text", start.cast("int"), landmark_chars)).collect()
         marks = sorted(excerpt for (excerpt,) in excerpts)
         features = np.unique(np.concatenate([_ngrams([mark])[1] for mark in marks]))
         equations = partial(_normal_equations, marks, features, languages)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stintwise.llm import language_id, queries
-from stintwise.llm.language_id import fit_languages
+from stintwise.llm.language_id import LanguageModel, fit_languages
 from tests.llm.corpora import ODD_ROWS, prose, rows_of, table
 
 LABELLED = "doc_id long, text string, lang string"
@@ -29,13 +29,45 @@ def model(spark):
     return fit_languages(table(spark, rows, LABELLED), sample_rows=50, landmarks=30)
 
 
+def dense_kernel(texts, others):
+    def ngrams(text):
+        padded = f" {text.lower()} "
+        return {padded[at : at + n] for n in range(1, 5) for at in range(len(padded) - n + 1)}
+
+    pairs = [(a, b) for a in map(ngrams, texts) for b in map(ngrams, others)]
+    return np.reshape([len(a & b) / math.sqrt(len(a) * len(b)) for a, b in pairs], (len(texts), -1))
+
+
 def test_presence_vectors_give_the_blended_spectrum_kernel():
     texts = ["a", "Banana banana", "bandana", "漢字"]
-    padded = [f" {text.lower()} " for text in texts]
-    sets = [{p[at : at + n] for n in range(1, 5) for at in range(len(p) - n + 1)} for p in padded]
     (vectors,) = language_id._presence(texts, np.unique(language_id._ngrams(texts)[1]))
-    expected = [len(a & b) / math.sqrt(len(a) * len(b)) for a in sets for b in sets]
-    assert (vectors @ vectors.T).ravel().tolist() == pytest.approx(expected, abs=1e-5)
+    assert vectors @ vectors.T == pytest.approx(dense_kernel(texts, texts), abs=1e-5)
+
+
+def test_with_every_text_as_a_landmark_the_scores_are_those_of_kernel_ridge_regression(spark):
+    rows = [example(n, 1, lang) for lang in sorted(ACCENTS) for n in (1, 2, 3)]
+    texts, targets = [text for _, text, _ in rows], np.eye(3).repeat(3, axis=0)
+    model = fit_languages(table(spark, rows, LABELLED), sample_rows=3, landmarks=9)
+    # A text that is shorter than all its excerpts counts once for each of them, and once whole.
+    ridge = language_id._RIDGE / (1 + len(language_id._EXCERPT_CHARS))
+    dual = np.linalg.solve(dense_kernel(texts, texts) + ridge * np.eye(9), targets)
+    unseen = [example(n, 5, lang) for n, lang in enumerate(ACCENTS, 4)]
+    odds = np.exp(language_id._SHARPNESS * dense_kernel([row[1] for row in unseen], texts) @ dual)
+    guesses = model.predict(table(spark, unseen, LABELLED))
+    predicted = rows_of(guesses, "doc_id", "lang_pred", "score")
+    assert [row[1] for row in predicted] == [sorted(ACCENTS)[best] for best in odds.argmax(axis=1)]
+    assert [row[2] for row in predicted] == pytest.approx(odds.max(1) / odds.sum(1), abs=1e-3)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark):
+    model = LanguageModel(["a", "b"], np.zeros(1, np.uint32), np.ones((1, 2), np.float32))
+    assert rows_of(model.predict(table(spark, [(1, "x")])), "lang_pred", "score") == [("a", 0.5)]
+
+
+def test_longer_landmarks_know_more_ngrams(spark):
+    documents = table(spark, [example(1, 400, "plain")], LABELLED)
+    short, long = (fit_languages(documents, landmark_chars=n).features for n in (300, 3000))
+    assert len(short) < len(long)
 
 
 def test_rare_languages_are_learned_too(spark, model):
