@@ -27,6 +27,7 @@ CELL_BITS = 6
 _COMPONENTS_AT_ONCE = 1 << 20
 _GREATEST_DISTANCE = 2**61
 _ASSIGNMENT = "vec_id long, cluster int, distance long"
+_PARTIAL_SUMS = "cluster long, sums array<long>"
 
 
 class Clustering(NamedTuple):
@@ -140,7 +141,7 @@ class _Search(NamedTuple):
             sums = pa.array(list(change[changed]), pa.list_(pa.int64()))
             yield pa.record_batch({"cluster": changed, "sums": sums})
 
-        parts = self._fetched(previous, centroids).mapInArrow(tally, "cluster long, sums array<long>")
+        parts = self._fetched(previous, centroids).mapInArrow(tally, _PARTIAL_SUMS)
         added = F.expr(f"array({', '.join(f'sum(sums[{place}])' for place in range(shape[1]))})")
         change = np.zeros(shape, np.int64)
         for cluster, sums in parts.groupBy("cluster").agg(added).collect():
@@ -152,8 +153,9 @@ class _Search(NamedTuple):
 
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                nearest = _nearest(_matrix(batch["vector"]), batch["now"], centroids)
-                yield pa.record_batch([batch["vec_id"], *nearest], ["vec_id", "cluster", "distance"])
+                clusters, distances = _nearest(_matrix(batch["vector"]), batch["now"], centroids)
+                columns = {"vec_id": batch["vec_id"], "cluster": clusters, "distance": distances}
+                yield pa.record_batch(columns)
 
         return self._fetched(None, centroids).mapInArrow(assign, _ASSIGNMENT)
 
@@ -190,7 +192,8 @@ def _nearest(
     counts = pc.list_value_length(candidates).to_numpy()
     clusters, distances = np.zeros(len(vectors), np.int32), np.zeros(len(vectors), np.int64)
     for some in stretches(counts.astype(np.int64) * vectors.shape[1], _COMPONENTS_AT_ONCE):
-        numbers, firsts = candidates[some].flatten().to_numpy(), counts[some].cumsum() - counts[some]
+        numbers = candidates[some].flatten().to_numpy()
+        firsts = counts[some].cumsum() - counts[some]
         gaps = vectors[some].repeat(counts[some], axis=0) - centroids[numbers]
         measured = np.einsum("ij,ij->i", gaps, gaps)
         distances[some] = np.minimum.reduceat(measured, firsts)

@@ -75,7 +75,10 @@ def find_copies(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
 
 
 def drop_copies(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Exactly one row of each group that ``find_copies`` finds, with its columns unchanged."""
+    """Exactly one row of each group that ``find_copies`` finds, with its columns unchanged.
+
+    Of rows that agree in id and text, the one stays whose other columns sort first as JSON.
+    """
     return keep_rows(documents, find_copies(documents, block_bytes).where("kept"))
 
 

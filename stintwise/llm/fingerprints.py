@@ -94,14 +94,18 @@ def merge_sketches(sketched: DataFrame, key: str) -> DataFrame:
     """The union of the sketches of each ``key``, as rows of ``collection`` and ``hash``.
 
     Rows, because the sketch of a large collection does not fit one array. Merged sketches merge
-    again by ``union`` and ``distinct``.
+    again by ``union`` and ``distinct``. A null key is a collection of its own. Null sketches,
+    repeated rows and texts without hashes add nothing, and an empty table gives no rows.
     """
     hashes = F.explode("sketch.hashes").alias("hash")
     return sketched.select(F.col(key).alias("collection"), hashes).distinct()
 
 
 def shared_with_others(merged: DataFrame) -> DataFrame:
-    """For each collection of ``merge_sketches``, its estimated ``containment`` in all the rest."""
+    """For each collection of ``merge_sketches``, its estimated ``containment`` in all the rest.
+
+    The null collection counts like any other, and an empty table gives no rows.
+    """
     counted = with_group_totals(
         merged, ["hash"], {"collections": F.count("*")}, spread_by=["collection"]
     )

@@ -121,7 +121,7 @@ class RunFinder:
                 yield places[order], lags[order]
 
     def _recurring_grams(self, words: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, int]:
-        """Sorted keys with a hash of a k-gram and its text above its place, and the place's mask."""
+        """Sorted keys with a hash of a k-gram and its text above its place, and the place mask."""
         count = max(len(words) - self.seed_words + 1, 0)
         hashes, codes = owners[:count].astype(np.uint64), words.astype(np.uint64)
         for offset in range(self.seed_words):

@@ -44,9 +44,8 @@ class Grid:
 
     def approximate(self, vectors: np.ndarray) -> pa.Array:
         """The packed cell numbers of each vector."""
-        cells = np.column_stack(
-            [edges.searchsorted(values, "right") - 1 for edges, values in zip(self.edges, vectors.T)]
-        )
+        places = (edges.searchsorted(each, "right") for edges, each in zip(self.edges, vectors.T))
+        cells = np.column_stack(list(places)) - 1
         bits = np.unpackbits(cells.astype(np.uint8)[..., None], -1, self.bits, "little")
         packed = np.packbits(bits.reshape(len(vectors), -1), axis=1)
         return pa.array(map(bytes, packed), pa.binary())

@@ -50,3 +50,9 @@ def test_the_sample_equals_its_sql(spark, data_dir):
     connection.read_parquet(f"{data_dir}/sf0.01/documents.parquet").create_view("documents")
     expected = connection.sql(load_specs()["exact_copies"]).to_arrow_table()
     assert_same_rows(queries.exact_copies(spark, f"{data_dir}/sf0.01"), expected)
+
+
+def test_of_rows_that_agree_in_id_and_text_the_first_by_its_other_columns_stays(spark):
+    rows = [(1, "same", source) for source in ("web", "books", "news")]
+    kept = drop_copies(table(spark, rows, "doc_id long, text string, source string"))
+    assert rows_of(kept, "source") == [("books",)]

@@ -76,3 +76,8 @@ def test_merged_sketches_are_the_union_and_show_shared_content(spark):
     assert rows_of(merged, "*") == in_order(union)
     shared = dict(fingerprints.shared_with_others(merged).collect())
     assert shared == {None: 1, 1: pytest.approx(0.5, abs=0.1)}
+
+
+def test_nothing_to_merge_gives_no_rows(spark):
+    merged = fingerprints.merge_sketches(with_sketches(table(spark, [])), "doc_id")
+    assert merged.collect() == fingerprints.shared_with_others(merged).collect() == []

@@ -1,9 +1,11 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stintwise.llm import queries
 from stintwise.llm.mixing import MixTarget, mix_sources
 from tests.llm.corpora import ODD_ROWS, in_order, prose, rows_of, table, uses_python
 
@@ -71,3 +73,18 @@ def test_one_source_is_read_whole_in_every_epoch(spark, rows):
 def test_a_budget_beyond_the_repetition_limit_is_refused():
     with pytest.raises(ValueError, match="max_epochs"):
         MixTarget(budget=5, max_epochs=4)
+
+
+def test_the_samples_weights_equal_a_search_of_all_exponents(spark, data_dir):
+    folder, tokens, target = str(data_dir / "sf0.01"), Counter(), MixTarget()
+    for row in queries.read_table(spark, folder, "documents").collect():
+        tokens[row.source] += len(row.text.encode().split()) + 1
+    shares = np.array(list(tokens.values())) / tokens.total()
+    goal = entropy(shares) + target.evenness * (math.log(len(shares)) - entropy(shares))
+    trials = (shares**exponent / sum(shares**exponent) for exponent in np.linspace(0, 1, 5001))
+    weights = next(w for w in trials if max(w / shares) <= target.max_epochs and entropy(w) <= goal)
+
+    mixed = queries.source_mix(spark, folder).collect()
+    assert {row.source: row.source_weight for row in mixed} == pytest.approx(
+        dict(zip(tokens, weights)), rel=1e-3
+    )
