@@ -65,7 +65,7 @@ def _runs(game_plays: DataFrame) -> DataFrame:
     """Number the plays' runs block by block, so that no task has to hold a whole game."""
     in_order = {"key": "game_id", "order": "action_id"}
     play = F.struct("action_id", "offense_team_id", "period")
-    begins = F.expr("NOT (previous.offense_team_id <=> offense_team_id AND previous.period <=> period)")
+    begins = ~F.expr("previous.offense_team_id <=> offense_team_id AND previous.period <=> period")
     followed = with_preceding(checkpointed(game_plays), "previous", F.max, play, **in_order)
     marked = checkpointed(followed.withColumn("begins", begins.cast("int")).drop("previous"))
     number = F.expr("int(coalesce(earlier, 0) + begins) AS possession_no")

@@ -41,6 +41,6 @@ def filtered_leaderboards(
 ) -> DataFrame:
     """The lineup leaderboards of every slice, or only of those with the given season or team."""
     chosen = league.in_season(season)
-    game_totals = where_equal(chosen.game_totals, team_id=team_id)
-    boards = sliced_boards(game_totals, chosen.schedule, min_games=min_games, min_minutes=min_minutes)
+    totals = where_equal(chosen.game_totals, team_id=team_id)
+    boards = sliced_boards(totals, chosen.schedule, min_games=min_games, min_minutes=min_minutes)
     return where_equal(boards, filter_season=season, filter_team_id=team_id)

@@ -99,9 +99,9 @@ class Database:
 
         A table with a serial id has that as its primary key, and its own key as a unique one.
         """
-        primary_key = [spec.serial] if spec.serial else spec.key
+        primary_key, searched = [spec.serial] if spec.serial else spec.key, {*searchable, *spec.key}
         elements = [
-            *(f"{c.name} {self.sql_type(c, c.name in {*searchable, *spec.key})}" for c in spec.schema),
+            *(f"{each.name} {self.sql_type(each, each.name in searched)}" for each in spec.schema),
             f"PRIMARY KEY ({', '.join(primary_key)})",
             *([f"UNIQUE ({', '.join(spec.key)})"] if spec.serial else []),
             *constraints,
@@ -155,7 +155,7 @@ class Database:
         return self.scan(f"({statement}) answer")
 
     def scan(self, relation: str, parts: list[str] | None = None) -> DataFrame:
-        """A table or view with lower-case columns, read by one task for each condition or by one."""
+        """A table or view with lower-case columns, read by one task or one for each condition."""
         properties = {"fetchsize": str(self.batch_size), **self.properties}
         rows = self.spark.read.jdbc(self.url, relation, predicates=parts, properties=properties)
         return rows.toDF(*map(str.lower, rows.columns))
@@ -204,7 +204,8 @@ class Database:
         with closing(self._connect()) as connection:
             catalog, (table, *more) = connection.getMetaData(), arguments
             folded = table.upper() if catalog.storesUpperCaseIdentifiers() else table
-            return list(entries(getattr(catalog, lookup)(None, connection.getSchema(), folded, *more)))
+            found = getattr(catalog, lookup)(None, connection.getSchema(), folded, *more)
+            return list(entries(found))
 
     @property
     def _jdbc(self) -> JavaPackage:

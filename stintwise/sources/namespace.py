@@ -41,7 +41,8 @@ class Namespace:
         """Fix the width of the buckets, before the first of them is written."""
         if not self._is_recorded:
             self._is_recorded = True
-            filesystem.write_text(self.spark, f"{self.folder}/_bucket_scale={self.bucket_scale}", "")
+            marker = f"{self.folder}/_bucket_scale={self.bucket_scale}"
+            filesystem.write_text(self.spark, marker, "")
 
     def publish(
         self, name: str, schema: StructType, levels: Sequence[str], locations: Mapping[str, str]
@@ -70,7 +71,7 @@ class Namespace:
             self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(added)}")
 
     def partitions(self, name: str) -> DataFrame:
-        """Each ``partition`` name that the catalog has for a table, and its values as a ``spec``."""
+        """Each ``partition`` name that the catalog has for a table, and its values as ``spec``."""
         names = self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}")
         return names.selectExpr("partition", "str_to_map(partition, '/', '=') AS spec")
 

@@ -110,7 +110,7 @@ class Table:
         return self._partitions
 
     def declare(self) -> str:
-        """Enter the table in the catalog even if it was never written, and return its name there."""
+        """Enter the table in the catalog even if it was never written, and return its name."""
         if not self.version:
             self._publish()
         return self._namespace.qualified(self.spec.name)
@@ -217,9 +217,9 @@ class Table:
         if not self.partitions():
             return no_rows(self.spark, self._columns)
         if games is not None and self._width:
-            stored = {each.bucket for each in self.partitions()}
-            spans = {bucket: (bucket * self._width, (bucket + 1) * self._width) for bucket in stored}
-            return games.restrict(self._scan_buckets(b for b in stored if games.may_have(*spans[b])))
+            width, stored = self._width, {each.bucket for each in self.partitions()}
+            wanted = (at for at in stored if games.may_have(at * width, (at + 1) * width))
+            return games.restrict(self._scan_buckets(wanted))
         # Only under a partition filter does Spark learn the size that decides on broadcasts.
         everything = self._scan("write_id != ''").to(self._columns)
         return everything if games is None else games.restrict(everything)

@@ -39,7 +39,7 @@ def ingest_arrivals(streams: Feeds, store: Store, lists: Feeds | None = None) ->
 
     With ``lists``, the batch feeds of teams, profiles and the schedule, accepted games also bring
     their teams, actors, lineup members, season and date into the store. The store's views are
-    defined before the first batch, and show each batch's games as soon as their actions are written.
+    defined before the first batch, and show a batch's games once their actions are written.
     """
     arrived, statuses = store.table(ARRIVED_ROWS), store.table(GAME_STATUS)
 

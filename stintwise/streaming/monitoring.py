@@ -53,8 +53,8 @@ DAILY_VOLUME = TableSpec(
 def track_game_readiness(streams: Feeds, store: Store) -> DataFrame:
     """Keep in ``game_readiness`` when each feed first had each game, and return that table.
 
-    A null time shows the feed that a game waits for. The streams are matched by an aggregate instead
-    of joins, so the only state is the table's own three timestamps per game.
+    A null time shows the feed that a game waits for. The streams are matched by an aggregate
+    instead of joins, so the only state is the table's own three timestamps per game.
     """
     columns, readiness = list(FIRST_SEEN_COLUMNS.values()), store.table(GAME_READINESS)
     has_all_feeds = F.forall(F.array(*columns), F.isnotnull)

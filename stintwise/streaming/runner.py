@@ -41,9 +41,9 @@ def process_arrivals(
 ) -> None:
     """Pass each batch that has arrived since the last run to ``handle``, then stop.
 
-    ``shape`` turns the rows of the named feeds, one by one, into those of a batch. Where the streams
-    list CSV files, Spark's batch reader parses each batch's files by their own headers first. The
-    progress is kept under ``name`` in the store, beside the tables it fills.
+    ``shape`` turns the rows of the named feeds, one by one, into those of a batch. Where the
+    streams list CSV files, Spark's batch reader parses each batch's files by their own headers
+    first. The progress is kept under ``name`` in the store, beside the tables it fills.
     """
     lists_files = all(stream.columns == [CSV_PATH] for stream in streams.values())
 

@@ -40,8 +40,8 @@ def inferred_stints(
     mentions = checkpointed(_mentions(actions))
     pieces = checkpointed(_pieces(mentions, squads))
     signs = checkpointed(_signs(mentions, squads, _names(mentions, squads, schedule, roster_feed)))
-    period_ends = pieces.select(*_TEAM_PERIOD, period_end("period").alias("start_tenths")).distinct()
-    changes = stack(_likeliest_fives(pieces, signs, squads), period_ends)
+    period_ends = pieces.select(*_TEAM_PERIOD, period_end("period").alias("start_tenths"))
+    changes = stack(_likeliest_fives(pieces, signs, squads), period_ends.distinct())
     in_time_order = Window.partitionBy(*_TEAM_PERIOD).orderBy("start_tenths")
     return (
         with_nearest_action(changes, mentions.withColumnRenamed("first_action", "action_id"))
@@ -171,10 +171,10 @@ def _likeliest_fives(pieces: DataFrame, signs: DataFrame, squads: DataFrame) ->
         "place", "start_tenths", "on_after", "on_before"
     )
     neighbours = {
-        "was_on": "lag(on_after)",
-        "last_seen": "lag(sign_place)",
-        "stays_on": "lead(on_before)",
-        "next_seen": "lead(sign_place)",
+        "was_on": "lag(on_after) IGNORE NULLS",
+        "last_seen": "lag(sign_place) IGNORE NULLS",
+        "stays_on": "lead(on_before) IGNORE NULLS",
+        "next_seen": "lead(sign_place) IGNORE NULLS",
     }
     likelihood = Window.partitionBy(*_TEAM_PERIOD, "start_tenths").orderBy(
         _doubt(),
@@ -187,7 +187,7 @@ def _likeliest_fives(pieces: DataFrame, signs: DataFrame, squads: DataFrame) ->
             signs.withColumn("sign_place", F.col("place")),
             pieces.join(_candidates(pieces, signs, squads), list(_TEAM_PERIOD)),
         )
-        .withColumns({n: F.expr(f"{sql} IGNORE NULLS").over(in_order) for n, sql in neighbours.items()})
+        .withColumns({name: F.expr(sql).over(in_order) for name, sql in neighbours.items()})
         .where(F.col("start_tenths").isNotNull())
         .withColumn("choice", F.row_number().over(likelihood))
         .where(F.col("choice") <= rules.LINEUP_SIZE)

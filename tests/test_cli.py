@@ -53,7 +53,7 @@ def test_maintenance_commands_leave_a_sound_store(places, store, tmp_path):
 
 def test_stored_possessions_answer_sql(places, store, capsys):
     assert main(["store-possessions", *places, "--season", "2024-25"]) == 0
-    assert main(["sql", "--store", store.folder, "SELECT offense_lineup FROM possession_stats"]) == 0
+    assert main(["sql", "--store", store.folder, "SELECT * FROM possession_stats"]) == 0
     assert "9-10-11-12-13" in capsys.readouterr().out
 
 

@@ -93,7 +93,8 @@ def test_reset_leaves_empty_keyed_tables_and_spares_other_objects(database):
 
 def test_reset_that_would_break_another_view_changes_nothing(database):
     reset_database(database)
-    database.execute("INSERT INTO teams (team_id) VALUES (1)", "CREATE VIEW v AS SELECT * FROM teams")
+    database.execute("INSERT INTO teams (team_id) VALUES (1)")
+    database.execute("CREATE VIEW their_view AS SELECT * FROM teams")
     before = rows_of(describe(database))
     with pytest.raises(Py4JJavaError, match="dependent"):
         reset_database(database)
@@ -113,7 +114,7 @@ def games_with_stints(spark, seconds, first_id):
     return {GAMES: games.to(GAMES.schema), LINEUP_STINTS: stints.to(LINEUP_STINTS.schema)}
 
 
-def test_other_connections_see_each_game_whole_even_if_the_update_stops(spark, database, monkeypatch):
+def test_readers_see_each_game_whole_even_if_the_update_stops(spark, database, monkeypatch):
     reset_database(database)
     mirror = Mirror(replace(database, rows_per_transaction=6), ["lineup_hash"])
     mirror.update(games_with_stints(spark, seconds=10, first_id=1))

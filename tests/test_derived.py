@@ -46,8 +46,8 @@ def test_rerun_replaces_the_possessions_of_all_games_or_of_some(spark, store):
 def test_lineups_are_inferred_despite_namesakes_accents_and_unlogged_changes(spark, store):
     rows = FeedRows()
     for player in range(1, 10):
-        position = "G" if player <= 5 else ""
-        rows.add("player_box_feed", game_id=1, team_id=HOME, person_id=player, start_position=position)
+        listed = {"person_id": player, "start_position": "G" if player <= 5 else ""}
+        rows.add("player_box_feed", game_id=1, team_id=HOME, **listed)
     rows.add("player_box_feed", game_id=1, team_id=AWAY, person_id=21)
     rows.add("roster_feed", team_id=HOME, season="2024-25", player_id=8, player="Ana Ñúñez")
     rows.schedule(1)

@@ -136,7 +136,7 @@ def opened(monkeypatch):
     return buckets
 
 
-def test_one_game_costs_its_own_rows_or_its_bucket_and_not_its_season(spark, store, tmp_path, opened):
+def test_one_game_costs_its_own_rows_or_at_most_its_bucket(spark, store, tmp_path, opened):
     def rows_written_for(*games, **more):
         rows, table_folder = FeedRows(), Path(store.folder, "newest_actions")
         for game in games:
