@@ -8,7 +8,7 @@ by the exclusive or of one hash for each character and place.
 
 from collections.abc import Iterator, Sequence
 from itertools import combinations
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 
@@ -17,7 +17,6 @@ from stintwise.llm.batches import mixed, ranges, run_starts, runs
 LENGTHS = (3, 4)
 DECAY = 0.6
 MAX_SKIPPED = 3
-# The weights of all features should fit the processor's cache, as they are read at random.
 FEATURE_BITS = 20
 
 _WORDS_AT_ONCE = 512
@@ -40,11 +39,25 @@ class Entries(NamedTuple):
     values: np.ndarray
 
 
+class Ceilings(NamedTuple):
+    """Weights that are rounded up to one byte of ``steps``, and so fit a processor's cache."""
+
+    steps: np.ndarray
+    step: float
+
+    @classmethod
+    def of(cls, weights: np.ndarray) -> Self:
+        """No weight is larger than its ceiling."""
+        step = float(np.abs(weights).max()) / 126 or 1.0
+        return cls(np.ceil(weights / step).astype(np.int8), step)
+
+
 class SubsequenceKernel:
     """Feature vectors whose inner products are the normalised kernel."""
 
     def __init__(self) -> None:
         self._picks: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        self._least_norms = [0.0]
 
     def entries(self, words: Sequence[str]) -> Iterator[Entries]:
         """The vectors of non-empty words, a few of one length at a time."""
@@ -88,21 +101,22 @@ class SubsequenceKernel:
         return products
 
     def may_exceed(
-        self, text: str, edges: np.ndarray, windows: np.ndarray, weights: np.ndarray, floor: float
+        self, text: str, edges: np.ndarray, windows: np.ndarray, weights: Ceilings, floor: float
     ) -> np.ndarray:
         """False for the windows of a text whose ``products`` are sure not to exceed the floor.
 
         ``windows`` has two rows: at which of the ``edges`` each starts, and at which it ends.
-        Running sums give a product but for its norm, which is least if no subsequence repeats.
+        Running sums bound a product but for its norm, which is least if no subsequence repeats.
         """
         firsts, afters = windows
         if floor <= 0 or not len(firsts):
             return np.ones(len(firsts), bool)
         lengths = edges[afters] - edges[firsts]
-        skips = (self._subsequences(length + 2)[1] for length in range(1, lengths.max() + 1))
-        least_norms = np.array([0, *(np.linalg.norm(DECAY**skipped) for skipped in skips)])
-        opening, closing = _edge_sums(text, edges, weights)
-        high = opening[firsts] + closing[afters] > (floor - _ROUNDING) * least_norms[lengths]
+        for length in range(len(self._least_norms), lengths.max() + 1):
+            self._least_norms.append(np.linalg.norm(DECAY ** self._subsequences(length + 2)[1]))
+        needed = (floor - _ROUNDING) / weights.step * np.array(self._least_norms)
+        opening, closing = _edge_sums(text, edges, weights.steps)
+        high = opening.take(firsts) + closing.take(afters) > needed.take(lengths)
         # The sums do not hold for a window so short that one subsequence reaches both its ends.
         return high | (lengths < _REACH)
 
@@ -142,7 +156,8 @@ class SubsequenceKernel:
 
 def _edge_sums(text: str, edges: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """What each edge adds to the unnormalised product of a window that starts, or ends, there."""
-    hashes = _hashes(np.pad(np.frombuffer(text.encode("utf-32-le"), "<u4"), _REACH))
+    padding = "\0" * _REACH
+    hashes = _hashes(np.frombuffer(f"{padding}{text}{padding}".encode("utf-32-le"), "<u4"))
     shifted = [hashes[:, _REACH + at :][:, : len(text)] for at in range(_REACH + 1)]
     by_first, by_last = np.zeros((2, len(text) + _REACH + 1), np.float32)
     for span, terms in _terms(shifted, _SHAPES, weights):
@@ -173,7 +188,7 @@ def _terms(
             keys.append(keys[-1] ^ own if keys else own)
         previous, kind = shape, (shape[-1] - shape[0], len(shape))
         found = weights.take(keys[-1], mode="wrap")
-        sums[kind] = np.add(sums[kind], found, out=found) if kind in sums else found
+        sums[kind] = np.add(sums[kind], found, dtype=np.int16) if kind in sums else found
     for (span, length), total in sums.items():
         yield span, np.float32(DECAY ** (span + 1 - length)) * total
 
@@ -181,4 +196,6 @@ def _terms(
 def _hashes(codes: np.ndarray) -> np.ndarray:
     """By place in a subsequence, what each character adds to its feature. Zero adds nothing."""
     spread = mixed(codes.astype(np.uint64), np.uint64(0))
-    return (np.multiply.outer(_MULTIPLIERS, spread) >> np.uint64(64 - FEATURE_BITS)).view(np.int64)
+    hashes = np.multiply.outer(_MULTIPLIERS, spread)
+    hashes >>= np.uint64(64 - FEATURE_BITS)
+    return hashes.view(np.int64)

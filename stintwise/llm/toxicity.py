@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from stintwise.llm.batches import mixed, ranges, releasing_memory, run_starts, text_lists
 from stintwise.llm.documents import restored, set_aside, whole_text
 from stintwise.llm.stages import limit_arrow_batches
-from stintwise.llm.subsequence_kernel import SubsequenceKernel
+from stintwise.llm.subsequence_kernel import Ceilings, SubsequenceKernel
 from stintwise.llm.training import nystrom_map, sample_each_label, within_bytes
 
 SAMPLE_ROWS = 1000
@@ -130,13 +130,13 @@ class Words(NamedTuple):
     ) -> Windows:
         """All windows of several words whose margin is above the floor."""
         vocabulary, sizes = np.array(self.vocabulary, object), self.sizes()
-        distinct, found = {}, [np.zeros((3, 0), int)]
+        ceilings, distinct, found = Ceilings.of(weights), {}, [np.zeros((3, 0), int)]
         for start in range(0, len(self.numbers), _WINDOW_STARTS_AT_ONCE):
             part = slice(start, start + _WINDOW_STARTS_AT_ONCE + _WORD_CHARS)
             letters = "".join(vocabulary[self.numbers[part]].tolist())
             edges = np.append(0, sizes[self.numbers[part]].cumsum())
             windows = _window_edges(edges, self.texts[part])
-            windows = windows[:, kernel.may_exceed(letters, edges, windows, weights, floor - bias)]
+            windows = windows[:, kernel.may_exceed(letters, edges, windows, ceilings, floor - bias)]
             spelled = (letters[first:after] for first, after in zip(*edges[windows].tolist()))
             at = np.fromiter((distinct.setdefault(one, len(distinct)) for one in spelled), int)
             found.append([start + windows[0], windows[1] - windows[0], at])
@@ -205,7 +205,8 @@ class ToxicityModel:
         for texts in text_lists(columns, _BYTES_AT_ONCE):
             words = Words.of(texts)
             if len(known) > _REMEMBERED_WORDS:
-                known.clear()
+                # The words that were met first are the common ones.
+                known = dict(islice(known.items(), _REMEMBERED_WORDS // 2))
             new = [word for word in words.vocabulary if word not in known]
             known.update(zip(new, (kernel.products(new, weights) + self.bias).tolist()))
             margins = np.fromiter(map(known.get, words.vocabulary), float)
