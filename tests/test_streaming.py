@@ -34,7 +34,8 @@ def test_shuffled_batches_and_a_stop_midway_change_nothing(spark, odd, store, tm
         return QUERIES[name](spark, delivery.deliver(tmp_path / "feeds"), store_dir=store.folder)
 
     first, second, third = odd_league().shuffled_parts(3)
-    assert not run_after(first).isEmpty()
+    # A third of the rows completes no game, so only the player view has nothing to show yet.
+    assert run_after(first).isEmpty() == (name == "stream_player_impact")
     with stopped_at(STREAMS[name]):
         run_after(second)
     assert_same_rows(run_after(third), odd[name])
