@@ -54,12 +54,15 @@ def test_mirror_carries_over_a_rebuild_a_removal_and_the_views(spark, store, dat
         assert rows_of(database.scan(view)) == rows_of(spark.table(view)) != []
 
 
-def test_the_database_works_out_every_column_of_the_views_itself(spark, odd, store, database):
+def test_database_works_out_the_views_and_a_repeat_exchanges_nothing(spark, odd, store, database):
     store_unvalidated(Feeds.from_folder(spark, odd.feed_dir), store)
     assert mirror_to_database(store, database) == {view: odd[view].num_rows for view in VIEW_NAMES}
     for view in VIEW_NAMES:
         assert database.relations()[view] == "view"
         assert_same_rows(database.scan(view), odd[view])
+    with pytest.MonkeyPatch.context() as patch:
+        patch.delattr(Mirror, "_staged")
+        mirror_to_database(store, database)
 
 
 def test_reset_leaves_empty_keyed_tables_and_spares_other_objects(database):
