@@ -1,9 +1,10 @@
 """Import the stint CSV files of an older tracker."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stintwise.operators.running import with_preceding
 from stintwise.sources.schemas import FEED_SCHEMAS, INT, TEXT, schema_of
 from stintwise.sources.scratch import checkpointed
 from stintwise.sources.stint_csv import BAD, OK, STINT_CSV_SCHEMA, parse_stint_lines
@@ -42,5 +43,6 @@ def _keyed(lines: DataFrame) -> DataFrame:
         "file_path": F.col("file_path" if "file_path" in lines.columns else "file_name"),
         "text_digest": F.coalesce(F.sha2("csv_line", 256), F.lit("null")),
     }
-    occurrence = F.row_number().over(Window.partitionBy(*identity).orderBy("line_id"))
-    return lines.withColumns(identity).withColumn("occurrence", occurrence)
+    alike = lines.withColumns(identity).withColumn("identity", F.struct(*identity))
+    counted = with_preceding(alike, "earlier", F.sum, F.lit(1), key="identity", order="line_id")
+    return counted.withColumn("occurrence", F.expr("int(coalesce(earlier, 0) + 1)"))

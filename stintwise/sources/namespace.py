@@ -44,26 +44,27 @@ class Namespace:
             marker = f"{self.folder}/_bucket_scale={self.bucket_scale}"
             filesystem.write_text(self.spark, marker, "")
 
-    def publish(
-        self, name: str, schema: StructType, levels: Sequence[str], locations: Mapping[str, str]
-    ) -> None:
-        """Make an external table, partitioned by ``levels``, consist of exactly these partitions.
-
-        ``locations`` has the folder for each partition name, such as ``season=2024-25/bucket=7``.
-        Partitions are dropped from the catalog only; their files stay.
-        """
-        table = self.qualified(name)
+    def declare(self, name: str, schema: StructType, levels: Sequence[str]) -> None:
+        """Enter an external table that is partitioned by ``levels``, unless the catalog has it."""
         if not self._declared:
-            self.spark.sql(
-                f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_text(self.folder)}"
-            )
+            # Dropping a database deletes its location, so that must not hold the tables.
+            location = _text(f"{self.folder}/_database")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {location}")
         if name not in self._declared:
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {table} ({schema.toDDL()}) USING parquet "
-                f"PARTITIONED BY ({', '.join(levels)}) LOCATION {_text(f'{self.folder}/{name}')}"
+                f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({schema.toDDL()}) "
+                f"USING parquet PARTITIONED BY ({', '.join(levels)}) "
+                f"LOCATION {_text(f'{self.folder}/{name}')}"
             )
             self._declared.add(name)
-        listed = {row.partition for row in self.partitions(name).collect()}
+
+    def exchange(self, name: str, listed: set[str], locations: Mapping[str, str]) -> None:
+        """Turn a table's ``listed`` partitions into those that have ``locations``.
+
+        Both go by partition name, such as ``season=2024-25/bucket=7``. Partitions are dropped from
+        the catalog only, and before others are added, so that no reader sees a row twice.
+        """
+        table = self.qualified(name)
         for some in batched(listed - locations.keys(), _PARTITIONS_PER_STATEMENT):
             self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(map(_clause, some))}")
         for some in batched(locations.keys() - listed, _PARTITIONS_PER_STATEMENT):

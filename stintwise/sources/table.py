@@ -112,7 +112,7 @@ class Table:
     def declare(self) -> str:
         """Enter the table in the catalog even if it was never written, and return its name."""
         if not self.version:
-            self._publish()
+            self._exchange(self._listed())
         return self._namespace.qualified(self.spec.name)
 
     def read(self, games: GameSet | None = None, with_load_no: bool = False) -> DataFrame:
@@ -278,14 +278,14 @@ class Table:
     def _catch_up(self) -> _Write:
         """Take in the writes that have finished since the last look, and return the newest."""
         with self._lock:
-            known = self._newest
-            number = f"{known.number + 1:09d}" if known.number else "*"
+            listed, number = None, f"{self._newest.number + 1:09d}" if self._newest.number else "*"
             while markers := filesystem.find(self.spark, f"{self.folder}/load-{number}-*/_SUCCESS"):
                 for marker in markers:
                     self._take_in(marker.removesuffix("/_SUCCESS"))
-                number = f"{self._newest.number + 1:09d}"
-            if self._newest is not known:
-                self._publish()
+                # The catalog is read before the next look, so a reader never undoes a newer write.
+                listed, number = self._listed(), f"{self._newest.number + 1:09d}"
+            if listed is not None:
+                self._exchange(listed)
             return self._newest
 
     def _take_in(self, folder: str) -> None:
@@ -300,13 +300,14 @@ class Table:
         ]
         self._newest = write
 
-    def _publish(self) -> None:
-        self._namespace.publish(
-            self.spec.name,
-            StructType([*self._columns, *schema_of(bucket=LONG, write_id=TEXT)]),
-            [*self._folder_levels, "write_id"],
-            {f"{p.path}/write_id={p.write_id}": self._location(p) for p in self._partitions},
-        )
+    def _listed(self) -> set[str]:
+        schema = StructType([*self._columns, *schema_of(bucket=LONG, write_id=TEXT)])
+        self._namespace.declare(self.spec.name, schema, [*self._folder_levels, "write_id"])
+        return {row.partition for row in self._namespace.partitions(self.spec.name).collect()}
+
+    def _exchange(self, listed: set[str]) -> None:
+        current = {f"{p.path}/write_id={p.write_id}": self._location(p) for p in self._partitions}
+        self._namespace.exchange(self.spec.name, listed, current)
 
     def _location(self, partition: Partition) -> str:
         return f"{self.folder}/load-{partition.write_id}/{partition.path}"

@@ -124,7 +124,7 @@ def test_write_that_stopped_before_the_catalog_knew_is_taken_up(spark, store, no
     table = store.table(NOTES)
     table.append(notes((1, 1, "old"), (2, 1, "stays")))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(Namespace, "publish", lambda *_: 1 / 0)
+        patch.setattr(Namespace, "exchange", lambda *_: 1 / 0)
         table.upsert(notes((1, 1, "new")))
     assert rows_of(store.relation("notes"), "text") == [("old",), ("stays",)]
     assert rows_of(Store(spark, store.folder).table(NOTES).read(), "text") == [("new",), ("stays",)]
@@ -136,6 +136,7 @@ def test_new_catalog_finds_the_rows_and_the_bucket_width_in_the_folder(spark, tm
         written = Store(spark, folder).table(BUCKETED_NOTES)
     written.append(notes((1, 1, "a"), (29, 1, "b"), (30, 1, "c")))
     written.delete(notes((1, 0, "")))
+    spark.sql(f"DROP DATABASE {Store(spark, folder).namespace.database} CASCADE")
     found = Store(spark, folder, database="elsewhere").table(BUCKETED_NOTES)
     assert rows_of(found.read(GameSet(notes((29, 0, "")))), "text") == [("b",)]
     assert rows_of(spark.sql("SELECT bucket, text FROM elsewhere.notes")) == [(0, "b"), (1, "c")]
