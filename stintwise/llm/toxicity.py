@@ -16,7 +16,7 @@ there is a machine, sentences are rated by how much more toxic texts use their s
 import re
 from collections import Counter
 from collections.abc import Container, Iterator, Mapping, Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 from itertools import islice
 from typing import NamedTuple, Self
 
@@ -240,7 +240,13 @@ def fit_toxicity(
     )
     sample = within_bytes(labelled, sample_rows, sample_bytes).toArrow().sort_by("draw")
     words, toxic = Words.of(sample["text"].to_pylist()), sample["label"].to_numpy() == 1
-    return _fit(words, toxic, landmarks, rounds, negatives_per_fit)
+    model = _fit(words, toxic, landmarks, rounds, negatives_per_fit)
+    if not model.landmarks:
+        return model
+    # The sample has more than its share of the rarer class, which the scores must not take over.
+    sizes = dict(classes.groupBy("label").count().collect())
+    excess = np.log(toxic.sum() / sizes[1]) - np.log((~toxic).sum() / sizes[0])
+    return replace(model, calibration=model.calibration - [excess, 0, 0, 0])
 
 
 def _fit(
