@@ -2,16 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from stintwise.jobs.ingest import Batch
 from stintwise.jobs.publish import use_plain_names
-from stintwise.plans.games import games_in
 from stintwise.plans.league import League
 from stintwise.plans.possessions import POSSESSION_KEY, possessions
 from stintwise.plans.stints import STINT_KEY
 from stintwise.sources.feeds import Feeds
 from stintwise.sources.game_set import GameSet
 from stintwise.sources.schemas import INT, LONG, TEXT, schema_of
-from stintwise.sources.scratch import Workspace
 from stintwise.sources.store import GAMES_OF_STINTS, SLOT_FIELDS, Store
 from stintwise.sources.table import TableSpec
 from stintwise.substitutions.inference import inferred_stints
@@ -61,18 +58,13 @@ def store_possessions(feeds: Feeds, store: Store, games: GameSet | None = None)
     Only games that a load would accept have any, whether they are scheduled or not.
     """
     league = _league(feeds, games)
-    with Workspace(store.spark) as workspace:
-        batch = Batch(league, games_in(feeds["action_feed"]).limit(0), workspace)
-        found = possessions(league.action_facts, workspace.keep(batch.stints))
-        return _stored(store, POSSESSIONS, found, games)
+    found = possessions(league.action_facts, league.accepted_stints)
+    return _stored(store, POSSESSIONS, found, games)
 
 
 def store_inferred_stints(feeds: Feeds, store: Store, games: GameSet | None = None) -> DataFrame:
     """Likewise for the stints that follow from the play-by-play, without the rotation feed."""
-    league = _league(feeds, games)
-    box_rows, rosters = league.feeds["player_box_feed"], feeds["roster_feed"]
-    stints = inferred_stints(league.actions, box_rows, league.schedule, rosters)
-    return _stored(store, INFERRED_STINTS, stints, games)
+    return _stored(store, INFERRED_STINTS, inferred_stints(_league(feeds, games)), games)
 
 
 def _league(feeds: Feeds, games: GameSet | None) -> League:

@@ -6,7 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from stintwise.operators.filters import where_equal
-from stintwise.plans import actions, games, matchups, players, rotations, stints, views
+from stintwise.plans import actions, games, matchups, players, rotations, stints, validation, views
 from stintwise.sources.feeds import Feeds
 from stintwise.sources.game_set import GameSet
 from stintwise.sources.store import Store
@@ -99,6 +99,13 @@ class League:
         """One row per segment of a sound game, with its range of actions."""
         return stints.lineup_stints(self.changes, self.action_facts)
 
+    @cached_property
+    def accepted_stints(self) -> DataFrame:
+        """The ``stints`` of the games that a load would accept, scheduled or not."""
+        boxed = self.games
+        verdicts = validation.validate_games(boxed, self.action_facts, self.segments, boxed)
+        return self.stints.join(verdicts.where("accepted"), "game_id", "left_semi")
+
     @cached_property
     def stint_stats(self) -> DataFrame:
         """The view ``lineup_stint_stats``."""

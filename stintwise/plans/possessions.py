@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from stintwise.functions.aggregates import sums
 from stintwise.functions.ids import is_team
+from stintwise.functions.ratios import exact_difference, rating
 from stintwise.operators.ranges import join_ranges
 from stintwise.operators.running import with_preceding
 from stintwise.plans.actions import ACTION_KEY
 from stintwise.plans.matchups import half_open
+from stintwise.plans.views import LINEUP_KEY
 from stintwise.sources.scratch import checkpointed
 
 POSSESSION_KEY = ("game_id", "possession_no")
@@ -45,6 +47,7 @@ def possessions(actions: DataFrame, stints: DataFrame) -> DataFrame:
     shots and bonus free throws extend it. The lineups are those on court for its first play: of the
     stints that hold that action half-open, the one that starts last, or null if there is none.
     """
+    stints = checkpointed(stints)
     found = checkpointed(_runs(plays(actions, stints)))
     holders = half_open(stints).select(
         "game_id", "team_id", "start_tenths", "start_num", "end_num", "lineup_hash"
@@ -61,6 +64,33 @@ def possessions(actions: DataFrame, stints: DataFrame) -> DataFrame:
     return found.join(lineups.hint("merge"), list(POSSESSION_KEY), "left")
 
 
+def lineup_ratings(all_possessions: DataFrame) -> DataFrame:
+    """Each lineup's points for and against per 100 of the possessions that it really played.
+
+    Unlike in the views, the defensive rating is taken over the opponents' possessions.
+    """
+
+    def side(name: str, is_offense: int) -> Column:
+        return F.struct(
+            F.col(f"{name}_lineup").alias("lineup_hash"),
+            F.col(f"{name}_team_id").alias("team_id"),
+            F.lit(is_offense).alias("offensive_possessions"),
+            F.lit(1 - is_offense).alias("defensive_possessions"),
+            (F.col("points") * is_offense).alias("points_scored"),
+            (F.col("points") * (1 - is_offense)).alias("points_allowed"),
+        )
+
+    sides = all_possessions.select(F.inline(F.array(side("offense", 1), side("defense", 0))))
+    return (
+        sides.dropna(subset="lineup_hash")
+        .groupBy(*LINEUP_KEY)
+        .agg(*sums(*sides.drop(*LINEUP_KEY).columns))
+        .withColumn("offensive_rating", rating("points_scored", "offensive_possessions"))
+        .withColumn("defensive_rating", rating("points_allowed", "defensive_possessions"))
+        .withColumn("net_rating", exact_difference("offensive_rating", "defensive_rating"))
+    )
+
+
 def _runs(game_plays: DataFrame) -> DataFrame:
     """Number the plays' runs block by block, so that no task has to hold a whole game."""
     in_order = {"key": "game_id", "order": "action_id"}

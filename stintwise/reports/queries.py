@@ -5,6 +5,7 @@ from typing import Unpack
 from pyspark.sql import DataFrame, SparkSession
 
 from stintwise.defaults import CURRENT_SEASON, QUALIFYING_MINUTES, RANKED_PLAYER_MINUTES
+from stintwise.plans import possessions
 from stintwise.plans.league import League
 from stintwise.plans.rotations import rotation_starters
 from stintwise.reports import (
@@ -207,6 +208,13 @@ def possession_ratings(spark: SparkSession, feed_dir: str) -> DataFrame:
     return situations.possession_ratings(league.stints, league.action_facts)
 
 
+def true_lineup_ratings(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Each lineup's offense and defense per 100 counted possessions, instead of shot attempts."""
+    league = League.from_folder(spark, feed_dir)
+    counted = possessions.possessions(league.action_facts, league.accepted_stints)
+    return possessions.lineup_ratings(counted)
+
+
 def approx_lineup_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
     """About how many different lineups were used per team and season, per season and overall."""
     league = League.from_folder(spark, feed_dir)

@@ -325,15 +325,22 @@ class GameListingTable(Table):
         """The distinct ``game_id`` values of the current partitions."""
         if not self.partitions():
             return no_rows(self.spark, schema_of(game_id=LONG))
-        current = self._namespace.partitions(self.spec.name).selectExpr(
-            "bigint(spec.bucket) AS in_bucket", "spec.write_id AS in_write"
-        )
-        listed = self._listing.read().join(current, current.columns, "left_semi")
+        listed = self._still_listed()
         # A job that stopped between its two writes has left partitions that are not listed yet.
         if self._listing.reflects < self.version:
             listed = stack(listed, self._unlisted())
         return listed.select("game_id").distinct()
 
+    def compact(self) -> None:
+        """Also merge the notes, and drop those on partitions that are gone."""
+        super().compact()
+        if len(self._listing.partitions()) > 1:
+            self._listing.overwrite(self._still_listed())
+
+    def unused_folders(self) -> list[str]:
+        """Those of the table and of its notes."""
+        return super().unused_folders() + self._listing.unused_folders()
+
     def _write(
         self, rows: DataFrame, replaces: list[int] | None, reflects: int | None = None
     ) -> DataFrame:
@@ -341,6 +348,12 @@ class GameListingTable(Table):
         self._listing._write(self._unlisted(), None if replaces is None else [], self.version)
         return added
 
+    def _still_listed(self) -> DataFrame:
+        current = self._namespace.partitions(self.spec.name).selectExpr(
+            "bigint(spec.bucket) AS in_bucket", "spec.write_id AS in_write"
+        )
+        return self._listing.read().join(current, current.columns, "left_semi")
+
     def _unlisted(self) -> DataFrame:
         rows = self._scan_writes(self._listing.reflects + 1).select("game_id", "bucket", "write_id")
         return rows.toDF(*self._listing.spec.schema.names).distinct()

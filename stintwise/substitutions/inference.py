@@ -15,8 +15,11 @@ from stintwise import rules
 from stintwise.functions.clock import period_at, period_end, whole_seconds
 from stintwise.functions.ids import game_number, joined_ids, slots_of
 from stintwise.operators.stacking import stack
+from stintwise.plans.games import games_in
+from stintwise.plans.league import League
 from stintwise.plans.rotations import TEAM_GAME
-from stintwise.plans.stints import with_nearest_action
+from stintwise.plans.stints import STINT_COLUMNS, with_nearest_action
+from stintwise.sources.game_set import GameSet
 from stintwise.sources.scratch import checkpointed
 
 # Who enters in "SUB: <enters> FOR <leaves>", even if that is misspelt or breaks off.
@@ -28,18 +31,17 @@ _TEAM_PERIOD = (*TEAM_GAME, "period")
 _PLAYER_GAME = ["game_id", "player_id"]
 
 
-def inferred_stints(
-    actions: DataFrame, player_box_feed: DataFrame, schedule: DataFrame, roster_feed: DataFrame
-) -> DataFrame:
+def inferred_stints(league: League) -> DataFrame:
     """One stint for each stretch of a period between a team's substitutions, with its ``period``.
 
     Every team with five or more players in the box score gets stints for each period that has a
     timed action, and they are always five of those players.
     """
-    squads = checkpointed(_squads(player_box_feed))
-    mentions = checkpointed(_mentions(actions))
+    squads = checkpointed(_squads(league.feeds["player_box_feed"]))
+    mentions = checkpointed(_mentions(league.actions))
     pieces = checkpointed(_pieces(mentions, squads))
-    signs = checkpointed(_signs(mentions, squads, _names(mentions, squads, schedule, roster_feed)))
+    names = _names(mentions, squads, league.schedule, league.feeds["roster_feed"])
+    signs = checkpointed(_signs(mentions, squads, names))
     period_ends = pieces.select(*_TEAM_PERIOD, period_end("period").alias("start_tenths"))
     changes = stack(_likeliest_fives(pieces, signs, squads), period_ends.distinct())
     in_time_order = Window.partitionBy(*_TEAM_PERIOD).orderBy("start_tenths")
@@ -61,6 +63,20 @@ def inferred_stints(
     )
 
 
+def completed_stints(league: League) -> DataFrame:
+    """The stints of the rotation feed, and inferred ones for the games in which it yields none.
+
+    Only those games are worked out from their actions. Their stints are marked ``is_inferred``.
+    """
+    known = checkpointed(league.stints)
+    others = games_in(league.feeds["player_box_feed"]).join(games_in(known), "game_id", "left_anti")
+    inferred = inferred_stints(League(league.feeds.for_games(GameSet(checkpointed(others)))))
+    return stack(
+        known.withColumn("is_inferred", F.lit(False)),
+        inferred.select(*STINT_COLUMNS, F.lit(True).alias("is_inferred")),
+    )
+
+
 def _squads(player_box_feed: DataFrame) -> DataFrame:
     """The players of each team that has enough, and whether they ``started`` the game."""
     return (

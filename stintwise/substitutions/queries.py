@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stintwise.plans.actions import ACTION_KEY
 from stintwise.plans.league import League
+from stintwise.plans.views import lineup_stint_stats
 from stintwise.sources.feeds import Feeds
-from stintwise.substitutions import names, replay, starters
+from stintwise.substitutions import inference, names, replay, starters
 
 
 def parse_substitutions(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -49,6 +50,12 @@ def replay_accuracy(spark: SparkSession, feed_dir: str) -> DataFrame:
     return replay.replay_accuracy(_replayed(league), league.segments)
 
 
+def completed_stint_stats(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The per-stint view of all games, with inferred lineups where the rotation feed fails."""
+    league = League.from_folder(spark, feed_dir)
+    return lineup_stint_stats(inference.completed_stints(league), league.action_facts)
+
+
 def _resolved(league: League) -> DataFrame:
     substitutions = names.parse_substitutions(league.actions)
     return names.resolve_substitutes(

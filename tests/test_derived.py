@@ -2,6 +2,7 @@
 
 import pytest
 
+from stintwise.catalog import QUERIES
 from stintwise.jobs.derived import store_inferred_stints, store_possessions
 from stintwise.sources.feeds import Feeds
 from stintwise.sources.game_set import GameSet
@@ -105,3 +106,14 @@ def test_inferred_stints_tile_the_periods_with_five_of_the_squad(request, spark,
                 FROM lineup_stints s JOIN inferred i USING (game_id, team_id)
             ) WHERE shared > 0"""
         assert rows_of(expected.sql(agreement))[0][0] > 0.98
+
+
+def test_games_with_faulty_rotations_are_filled_in_and_the_others_left_alone(spark, odd):
+    completed = QUERIES["completed_stint_stats"](spark, odd.feed_dir).cache()
+    from_rotations = completed.where("NOT is_inferred").drop("is_inferred")
+    assert_same_rows(from_rotations, odd["lineup_stint_stats"])
+    filled = odd.sql(
+        "SELECT game_id, team_id, start_tenths FROM inferred_stint_bounds"
+        " WHERE start_num <= end_num AND game_id NOT IN (SELECT game_id FROM lineup_stints)"
+    )
+    assert rows_of(completed.where("is_inferred"), *filled.column_names) == rows_of(filled) != []

@@ -107,11 +107,13 @@ def test_loaded_and_pending_games_are_listed_without_reading_a_stored_action(fee
         assert not any("/play_by_play/" in file for file in files_of(listing))
 
 
-def test_list_of_games_is_right_after_a_stop_and_after_a_removal(spark, feeds, store):
+def test_list_of_games_is_right_after_a_stop_a_removal_and_a_compaction(spark, feeds, store):
     loads.load_play_by_play(feeds.for_game(1), store)
     with stopped_at("play_by_play_games"):
         loads.load_play_by_play(feeds.for_game(2), store)
     assert rows_of(store.loaded_games()) == [(1,), (2,)]
     store.play_by_play.delete(spark.range(2).toDF("game_id"))
     assert rows_of(store.loaded_games()) == [(2,)]
+    store.play_by_play.compact()
+    assert rows_of(store.relation("play_by_play_games"), "game_id") == [(2,)]
     assert not any("/play_by_play/" in file for file in files_of(store.loaded_games()))
