@@ -53,7 +53,7 @@ class _Call(argparse.Namespace):
 
     @property
     def games(self) -> GameSet | None:
-        return self.season and GameSet(League(self.feeds, season=self.season).schedule)
+        return GameSet(League(self.feeds, season=self.season).schedule) if self.season else None
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
