@@ -5,7 +5,7 @@ too. A write adds partitions, and may take the place of all earlier ones of some
 costs as much as the buckets it changes, and a read is a plain scan that Spark prunes.
 
 Spark's own partition overwrite deletes the old files first, which loses them if the job stops
-there. Here a write is one job into a new folder, and only when Spark has marked that ``_SUCCESS``
+there. Here a write is one job into a new folder, and only once that is marked ``_COMMITTED``
 are the partitions exchanged in the catalog. No file is ever changed or deleted, and a session with
 a new catalog finds the partitions again from the folders. One writer at a time is assumed.
 """
@@ -33,6 +33,7 @@ CALENDAR = schema_of(season=TEXT, season_type=TEXT, game_date=DATE)
 # Where a dated table keeps games without a season, or with one that is no fit name for a folder.
 UNKNOWN_SEASON = "unknown"
 _PLAIN_SEASON = r"\A[\w ./-]{1,64}\z"
+_MARKER = "/_COMMITTED"
 
 
 @dataclass(frozen=True)
@@ -128,7 +129,10 @@ class Table:
 
     def added_after(self, version: int) -> DataFrame:
         """The rows that later writes added, as far as they are still stored."""
-        return self._added(version + 1, self.version)
+        if version >= (newest := self.version):
+            return no_rows(self.spark, self.spec.schema)
+        added = self._scan_writes(version + 1).where(F.col("load_no").between(version + 1, newest))
+        return added.select(self.spec.schema.names)
 
     def buckets_of(self, rows: DataFrame) -> list[int]:
         """The buckets that these rows belong in."""
@@ -139,7 +143,16 @@ class Table:
 
         Naming the rows' ``games``, here and below, keeps all other games out of the lookups.
         """
-        return self._write(self._dated(rows, games), replaces=[])
+        return self.commit(self.prepare(rows, games))
+
+    def prepare(self, rows: DataFrame, games: GameSet | None = None) -> str:
+        """The first half of ``append``: write the rows to a folder that does not count yet."""
+        return self._prepare(self._dated(rows, games), replaces=[])
+
+    def commit(self, folder: str) -> DataFrame:
+        """Let the folder count that was prepared since the last write, and return its new rows."""
+        filesystem.write_text(self.spark, folder + _MARKER, "")
+        return self.added_after(self.version - 1)
 
     def insert_absent(self, rows: DataFrame, games: GameSet | None = None) -> DataFrame:
         """Add the rows whose distinct keys are not stored yet, and return those."""
@@ -227,12 +240,6 @@ class Table:
     def _scan_writes(self, first: int) -> DataFrame:
         return self._scan(f"write_id > '{first:09d}'")
 
-    def _added(self, first: int, last: int) -> DataFrame:
-        if first > last:
-            return no_rows(self.spark, self.spec.schema)
-        added = self._scan_writes(first).where(F.col("load_no").between(first, last))
-        return added.select(self.spec.schema.names)
-
     def _dated(self, rows: DataFrame, games: GameSet | None = None) -> DataFrame:
         """New rows in the stored shape. They get their ids and load number as they are written."""
         shaped = (rows.drop(self.spec.serial) if self.spec.serial else rows).to(self.spec.schema)
@@ -246,6 +253,11 @@ class Table:
     def _write(
         self, rows: DataFrame, replaces: list[int] | None, reflects: int | None = None
     ) -> DataFrame:
+        return self.commit(self._prepare(rows, replaces, reflects))
+
+    def _prepare(
+        self, rows: DataFrame, replaces: list[int] | None, reflects: int | None = None
+    ) -> str:
         reflects = self.reflects if reflects is None else reflects
         write = _Write(self.version + 1, replaces, reflects, self._highest_id())
         placed = rows.to(self._columns).withColumn("bucket", F.expr(self._bucket or "0"))
@@ -262,11 +274,9 @@ class Table:
         (
             placed.fillna({"load_no": write.number})
             .sortWithinPartitions(*self._folder_levels, *self.spec.key)
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(folder, "append", self._folder_levels)
+            .write.parquet(folder, "append", self._folder_levels)
         )
-        self._catch_up()
-        return self._added(write.number, write.number)
+        return folder
 
     def _highest_id(self) -> int:
         """Ids rise from write to write, so only the newest one has to be read."""
@@ -279,9 +289,9 @@ class Table:
         """Take in the writes that have finished since the last look, and return the newest."""
         with self._lock:
             listed, number = None, f"{self._newest.number + 1:09d}" if self._newest.number else "*"
-            while markers := filesystem.find(self.spark, f"{self.folder}/load-{number}-*/_SUCCESS"):
+            while markers := filesystem.find(self.spark, f"{self.folder}/load-{number}-*{_MARKER}"):
                 for marker in markers:
-                    self._take_in(marker.removesuffix("/_SUCCESS"))
+                    self._take_in(marker.removesuffix(_MARKER))
                 # The catalog is read before the next look, so a reader never undoes a newer write.
                 listed, number = self._listed(), f"{self._newest.number + 1:09d}"
             if listed is not None:
@@ -341,11 +351,10 @@ class GameListingTable(Table):
         """Those of the table and of its notes."""
         return super().unused_folders() + self._listing.unused_folders()
 
-    def _write(
-        self, rows: DataFrame, replaces: list[int] | None, reflects: int | None = None
-    ) -> DataFrame:
-        added = super()._write(rows, replaces, reflects)
-        self._listing._write(self._unlisted(), None if replaces is None else [], self.version)
+    def commit(self, folder: str) -> DataFrame:
+        """Also note the games of the new partitions."""
+        added = super().commit(folder)
+        self._listing.rewrite([], self._unlisted(), reflects=self.version)
         return added
 
     def _still_listed(self) -> DataFrame:

@@ -12,16 +12,16 @@ MESSAGE = "stopped by the test"
 
 @contextmanager
 def stopped_at(table_name: str) -> Iterator[None]:
-    """The block must get as far as writing this table, and fails just before it does."""
+    """The block must get as far as writing this table, and fails before the write counts."""
 
     def unless_stopped(write):
-        def guarded(table, *arguments, **options):
+        def guarded(table, folder):
             if table.spec.name == table_name:
                 raise RuntimeError(MESSAGE)
-            return write(table, *arguments, **options)
+            return write(table, folder)
 
         return guarded
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=MESSAGE):
-        patch.setattr(Table, "_write", unless_stopped(Table._write))
+        patch.setattr(Table, "commit", unless_stopped(Table.commit))
         yield

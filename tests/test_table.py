@@ -75,7 +75,7 @@ def test_failed_write_leaves_no_trace(table, notes):
 
 def test_write_that_stopped_before_its_marker_is_ignored(spark, store, table, notes):
     table.append(notes((1, 1, "unfinished")))
-    next(Path(store.folder).glob("notes/*/_SUCCESS")).unlink()
+    next(Path(store.folder).glob("notes/*/_COMMITTED")).unlink()
     table = Store(spark, store.folder).table(NOTES)
     table.insert_absent(notes((1, 1, "again")))
     assert rows_of(table.read(with_load_no=True), "text", "load_no") == [("again", 1)]
@@ -115,7 +115,7 @@ def test_buckets_are_rewritten_alone_and_only_by_finished_writes(spark, store, n
     assert len(table.unused_folders()) == 2
     assert "Join" not in table.read()._jdf.queryExecution().optimizedPlan().toString()
 
-    max(Path(store.folder).glob("notes/*/_SUCCESS")).unlink()
+    max(Path(store.folder).glob("notes/*/_COMMITTED")).unlink()
     table = Store(spark, store.folder).table(BUCKETED_NOTES)
     assert (table.version, rows_of(table.read())) == (1, first_version)
 
