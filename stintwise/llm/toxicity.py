@@ -26,7 +26,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stintwise.llm.batches import mixed, ranges, releasing_memory, run_starts, text_lists
+from stintwise.llm.batches import (
+    mixed,
+    ranges,
+    release_memory,
+    releasing_memory,
+    run_starts,
+    text_lists,
+)
 from stintwise.llm.documents import restored, set_aside, whole_text
 from stintwise.llm.stages import limit_arrow_batches
 from stintwise.llm.subsequence_kernel import Ceilings, SubsequenceKernel
@@ -238,9 +245,10 @@ def fit_toxicity(
     labelled = documents.select("doc_id", whole_text().alias("text")).join(
         F.broadcast(sample_each_label(classes, sample_rows)), "doc_id"
     )
-    sample = within_bytes(labelled, sample_rows, sample_bytes).toArrow().sort_by("draw")
-    words, toxic = Words.of(sample["text"].to_pylist()), sample["label"].to_numpy() == 1
+    words, toxic = _collected(within_bytes(labelled, sample_rows, sample_bytes))
     model = _fit(words, toxic, landmarks, rounds, negatives_per_fit)
+    del words
+    release_memory()
     if not model.landmarks:
         return model
     # The sample has more than its share of the rarer class, which the scores must not take over.
@@ -249,6 +257,12 @@ def fit_toxicity(
     return replace(model, calibration=model.calibration - [excess, 0, 0, 0])
 
 
+def _collected(sample: DataFrame) -> tuple[Words, np.ndarray]:
+    """The words of a sample, and which of its texts are toxic."""
+    rows = sample.toArrow().sort_by("draw")
+    return Words.of(rows["text"].to_pylist()), rows["label"].to_numpy() == 1
+
+
 def _fit(
     words: Words, toxic: np.ndarray, landmarks: int, rounds: int, negatives_per_fit: int
 ) -> ToxicityModel:
@@ -260,6 +274,7 @@ def _fit(
     weights, bias = kernel.combination(list(positives), np.ones(len(positives))), 0.0
     margins = kernel.products(words.vocabulary, weights)
     for fit in range(-_WORD_PASSES, rounds + 1):
+        release_memory()
         # Until the clean words have tamed the machine, it would take harmless sentences for toxic.
         if fit > 0:
             phrases = suspect.windows(kernel, weights, bias, 0.0).peaks(margins[suspect.numbers])
