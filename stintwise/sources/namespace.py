@@ -1,10 +1,12 @@
 """A folder of tables as one database of Spark's catalog, in memory or in a metastore."""
 
 import hashlib
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Collection, Mapping, Sequence
 from itertools import batched
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -61,20 +63,51 @@ class Namespace:
     def exchange(self, name: str, listed: set[str], locations: Mapping[str, str]) -> None:
         """Turn a table's ``listed`` partitions into those that have ``locations``.
 
-        Both go by partition name, such as ``season=2024-25/bucket=7``. Partitions are dropped from
-        the catalog only, and before others are added, so that no reader sees a row twice.
+        Both go by partition name, such as ``season=2024-25/bucket=7/write_id=3``. Where one
+        partition of a bucket takes the place of one other, it does so in a single step. Otherwise
+        partitions are dropped, from the catalog only, before others are added. Either way no reader
+        sees a row twice.
         """
-        table = self.qualified(name)
-        for some in batched(listed - locations.keys(), _PARTITIONS_PER_STATEMENT):
+        table, stale, fresh = self.qualified(name), listed - {*locations}, {*locations} - listed
+        for old, new in _successions(stale, fresh):
+            if self._repoint(table, old, new, locations[new]):
+                stale.remove(old)
+                fresh.remove(new)
+        for some in batched(stale, _PARTITIONS_PER_STATEMENT):
             self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(map(_clause, some))}")
-        for some in batched(locations.keys() - listed, _PARTITIONS_PER_STATEMENT):
+        for some in batched(fresh, _PARTITIONS_PER_STATEMENT):
             added = (f"{_clause(each)} LOCATION {_text(locations[each])}" for each in some)
             self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(added)}")
 
     def partitions(self, name: str) -> DataFrame:
-        """Each ``partition`` name that the catalog has for a table, and its values as ``spec``."""
-        names = self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}")
-        return names.selectExpr("partition", "str_to_map(partition, '/', '=') AS spec")
+        """Each ``partition`` name that the catalog has for a table. Collecting them runs no job."""
+        return self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}")
+
+    def _repoint(self, table: str, old: str, new: str, location: str) -> bool:
+        """Give a partition other files, then their name. False if another session was faster."""
+        try:
+            self.spark.sql(f"ALTER TABLE {table} {_clause(old)} SET LOCATION {_text(location)}")
+            self.spark.sql(f"ALTER TABLE {table} {_clause(old)} RENAME TO {_clause(new)}")
+        except AnalysisException as error:
+            if error.getCondition() not in ("PARTITIONS_NOT_FOUND", "PARTITIONS_ALREADY_EXIST"):
+                raise
+            return False
+        return True
+
+
+def _successions(stale: Collection[str], fresh: Collection[str]) -> list[tuple[str, str]]:
+    """Pairs of a stale and a fresh partition in one place, where nothing else of a bucket changes.
+
+    Rows never leave their bucket, so each pair can be exchanged on its own.
+    """
+
+    def alone_by_place(names: Collection[str]) -> dict[str, str]:
+        bucket_of = {name: name.split("/")[-2] for name in names}
+        changes = Counter(bucket_of.values())
+        return {name.rpartition("/")[0]: name for name in names if changes[bucket_of[name]] == 1}
+
+    old, new = alone_by_place(stale), alone_by_place(fresh)
+    return [(old[place], new[place]) for place in sorted(old.keys() & new.keys())]
 
 
 def _clause(partition_name: str) -> str:

@@ -128,6 +128,11 @@ class Store:
         """Whether one game is loaded."""
         return not self.loaded_games().where(F.col("game_id") == game_id).isEmpty()
 
+    def compact(self, min_writes: int = 2) -> None:
+        """In the tables in use, merge each bucket that at least so many writes have added to."""
+        for table in self._tables.values():
+            table.compact(min_writes)
+
     def reset(self) -> None:
         """Empty the five tables, actions first, so that no half-cleared game counts as loaded."""
         for table in (*reversed(self.base_tables), self.game_schedule, self.unfinished):

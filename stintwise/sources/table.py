@@ -7,7 +7,8 @@ costs as much as the buckets it changes, and a read is a plain scan that Spark p
 Spark's own partition overwrite deletes the old files first, which loses them if the job stops
 there. Here a write is one job into a new folder, and only once that is marked ``_COMMITTED``
 are the partitions exchanged in the catalog. No file is ever changed or deleted, and a session with
-a new catalog finds the partitions again from the folders. One writer at a time is assumed.
+a new catalog finds the partitions again from the folders. A table takes one writer at a time, and a
+write that another has overtaken is refused.
 """
 
 import json
@@ -36,6 +37,10 @@ _PLAIN_SEASON = r"\A[\w ./-]{1,64}\z"
 _MARKER = "/_COMMITTED"
 
 
+class OvertakenWriteError(RuntimeError):
+    """Another job changed a table during a write, which therefore does not count."""
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A table's name, shape and layout.
@@ -150,7 +155,12 @@ class Table:
         return self._prepare(self._dated(rows, games), replaces=[])
 
     def commit(self, folder: str) -> DataFrame:
-        """Let the folder count that was prepared since the last write, and return its new rows."""
+        """Let a prepared folder count, and return its new rows.
+
+        If another write has finished since, this one could undo it or reuse its ids, and fails.
+        """
+        if self._noted(folder).number != self.version + 1:
+            raise OvertakenWriteError(f"Another job wrote to {self.folder}. Run this one again.")
         filesystem.write_text(self.spark, folder + _MARKER, "")
         return self.added_after(self.version - 1)
 
@@ -205,10 +215,10 @@ class Table:
         if moved := self.buckets_of(stored.subtract(self._with_calendar(stored, games))):
             self._write(self._with_calendar(self._scan_buckets(moved)), moved)
 
-    def compact(self) -> None:
-        """Merge the partitions of each bucket that several writes have added to."""
+    def compact(self, min_writes: int = 2) -> None:
+        """Merge the partitions of each bucket that at least so many writes have added to."""
         writes = Counter(bucket for bucket, _ in {each[:2] for each in self.partitions()})
-        if scattered := [bucket for bucket, count in writes.items() if count > 1]:
+        if scattered := [bucket for bucket, count in writes.items() if count >= min_writes]:
             self._write(self._scan_buckets(scattered), scattered)
 
     def unused_folders(self) -> list[str]:
@@ -298,8 +308,11 @@ class Table:
                 self._exchange(listed)
             return self._newest
 
+    def _noted(self, folder: str) -> _Write:
+        return _Write(**json.loads(filesystem.read_text(self.spark, f"{folder}/_write.json")))
+
     def _take_in(self, folder: str) -> None:
-        write = _Write(**json.loads(filesystem.read_text(self.spark, f"{folder}/_write.json")))
+        write = self._noted(folder)
         replaced = set(write.replaces or ())
         earlier = [] if write.replaces is None else self._partitions
         pattern = "/".join([folder, *(f"{level}=*" for level in self._folder_levels)])
@@ -341,10 +354,10 @@ class GameListingTable(Table):
             listed = stack(listed, self._unlisted())
         return listed.select("game_id").distinct()
 
-    def compact(self) -> None:
+    def compact(self, min_writes: int = 2) -> None:
         """Also merge the notes, and drop those on partitions that are gone."""
-        super().compact()
-        if len(self._listing.partitions()) > 1:
+        super().compact(min_writes)
+        if len(self._listing.partitions()) >= min_writes:
             self._listing.overwrite(self._still_listed())
 
     def unused_folders(self) -> list[str]:
@@ -358,7 +371,8 @@ class GameListingTable(Table):
         return added
 
     def _still_listed(self) -> DataFrame:
-        current = self._namespace.partitions(self.spec.name).selectExpr(
+        names = self._namespace.partitions(self.spec.name)
+        current = names.selectExpr("str_to_map(partition, '/', '=') AS spec").selectExpr(
             "bigint(spec.bucket) AS in_bucket", "spec.write_id AS in_write"
         )
         return self._listing.read().join(current, current.columns, "left_semi")

@@ -15,6 +15,9 @@ from stintwise.sources.table import Table
 
 FeedRows = Mapping[str, DataFrame]
 
+# A stream merges a bucket's files once this many writes have added to it.
+WRITES_PER_BUCKET = 16
+
 
 def feed_streams(
     spark: SparkSession,
@@ -43,7 +46,8 @@ def process_arrivals(
 
     ``shape`` turns the rows of the named feeds, one by one, into those of a batch. Where the
     streams list CSV files, Spark's batch reader parses each batch's files by their own headers
-    first. The progress is kept under ``name`` in the store, beside the tables it fills.
+    first. The progress is kept under ``name`` in the store, beside the tables it fills. Those are
+    compacted as they grow, so that a read opens few files however long the stream has run.
     """
     lists_files = all(stream.columns == [CSV_PATH] for stream in streams.values())
 
@@ -53,6 +57,7 @@ def process_arrivals(
             handle(rows.persist(), batch_id)
         finally:
             rows.unpersist()
+        store.compact(WRITES_PER_BUCKET)
 
     (
         (tagged if lists_files else shape)(streams)

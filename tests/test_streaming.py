@@ -1,15 +1,16 @@
 """Streams end with the same tables for any split and order of batches, and after a stop."""
 
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from stintwise.catalog import QUERIES
+from stintwise.catalog import QUERIES, TABLES
 from stintwise.plans.league import League
 from stintwise.sources.feeds import Feeds
 from stintwise.sources.table import Table
-from stintwise.streaming import actions, ingest
+from stintwise.streaming import actions, ingest, runner
 from stintwise.streaming.runner import feed_streams
 from tests.compare import assert_same_rows, rows_of
 from tests.leagues import AWAY, HOME, LATE, FeedRows, add_tied_game, odd_league
@@ -42,6 +43,21 @@ def test_shuffled_batches_and_a_stop_midway_change_nothing(spark, odd, store, tm
     assert_same_rows(run_after(FeedRows()), odd[name])
 
 
+@pytest.mark.parametrize(
+    ("name", "growing"),
+    [("stream_daily_volume", "game_daily_volume"), ("stream_daily_ingest", "arrived_rows")],
+)
+def test_stream_merges_scattered_buckets(spark, odd, store, tmp_path, monkeypatch, name, growing):
+    monkeypatch.setattr(runner, "WRITES_PER_BUCKET", 2)
+    for delivery in odd_league().shuffled_parts(3):
+        result = QUERIES[name](spark, delivery.deliver(tmp_path / "feeds"), store_dir=store.folder)
+        partitions = Counter(each.bucket for each in store.table(TABLES[growing]).partitions())
+        assert max(partitions.values()) == 1
+    assert_same_rows(result, odd[name])
+    stored_games = store.play_by_play.read().select("game_id").distinct()
+    assert rows_of(store.loaded_games()) == rows_of(stored_games)
+
+
 def test_game_is_held_back_then_added_then_corrected_then_removed(spark, store, tmp_path):
     def outcome_after(delivery):
         streams = feed_streams(spark, delivery.deliver(tmp_path / "feeds"))

@@ -12,7 +12,7 @@ from stintwise.sources.game_set import GameSet
 from stintwise.sources.namespace import BUCKET_SCALE_SETTING, Namespace
 from stintwise.sources.schemas import LONG, TEXT, schema_of
 from stintwise.sources.store import Store
-from stintwise.sources.table import TableSpec
+from stintwise.sources.table import OvertakenWriteError, TableSpec
 from tests.compare import rows_of
 from tests.settings import session_settings
 
@@ -37,6 +37,27 @@ def notes(spark):
     return lambda *rows: spark.createDataFrame(rows, "game_id long, place long, text string")
 
 
+@pytest.fixture
+def watch(spark, store, monkeypatch):
+    """Runs a change, and returns the texts that SQL saw after each step in the catalog."""
+
+    def states_during(change):
+        states, run = [], spark.sql
+
+        def run_and_look(statement):
+            result = run(statement)
+            if statement.startswith("ALTER TABLE"):
+                states.append([text for (text,) in rows_of(store.relation("notes"), "text")])
+            return result
+
+        with monkeypatch.context() as patch:
+            patch.setattr(spark, "sql", run_and_look)
+            change()
+        return states
+
+    return states_during
+
+
 def test_table_that_was_never_written_is_empty_and_typed(table):
     assert table.read().schema == NOTES.schema
     assert table.read().isEmpty()
@@ -130,6 +151,57 @@ def test_write_that_stopped_before_the_catalog_knew_is_taken_up(spark, store, no
     assert rows_of(Store(spark, store.folder).table(NOTES).read(), "text") == [("new",), ("stays",)]
 
 
+def test_sql_never_misses_a_bucket_that_is_corrected(store, notes, watch):
+    table = store.table(BUCKETED_NOTES)
+    table.append(notes((1, 1, "a old"), (2, 1, "b"), (15, 1, "c old")))
+    states = watch(lambda: table.upsert(notes((1, 1, "a new"), (15, 1, "c new"))))
+    assert {"".join(text[0] for text in state) for state in states} == {"abc"}
+    assert states[-1] == ["a new", "b", "c new"]
+
+
+def test_sql_never_sees_a_game_twice_that_changes_its_season(spark, store, notes, watch):
+    def schedule(*seasons):
+        listed = spark.createDataFrame(list(enumerate(seasons)), "game_id long, season string")
+        store.game_schedule.overwrite(listed)
+        return GameSet(listed)
+
+    table = store.table(replace(BUCKETED_NOTES, dated=True))
+    schedule("early", "late")
+    table.append(notes((0, 1, "a"), (1, 1, "b")))
+    swapped = schedule("late", "early")
+    assert all(len(set(state)) == len(state) for state in watch(lambda: table.redate(swapped)))
+    assert rows_of(store.relation("notes"), "text", "season") == [("a", "late"), ("b", "early")]
+
+
+def test_exchange_that_stopped_midway_is_finished_by_the_next_job(spark, store, notes, monkeypatch):
+    table, run = store.table(NOTES), spark.sql
+    table.append(notes((1, 1, "old"), (2, 1, "stays")))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(spark, "sql", lambda text: 1 / 0 if "RENAME" in text else run(text))
+        table.upsert(notes((1, 1, "new")))
+    assert rows_of(store.relation("notes"), "text") == [("new",), ("stays",)]
+    assert rows_of(Store(spark, store.folder).table(NOTES).added_after(1), "text") == [("new",)]
+
+
+def test_exchange_that_another_session_has_done_changes_nothing(store, table, notes):
+    table.append(notes((1, 1, "old")))
+    outdated = {name for (name,) in store.namespace.partitions("notes").collect()}
+    table.upsert(notes((1, 1, "new")))
+    table._exchange(outdated)
+    assert rows_of(store.relation("notes"), "text") == [("new",)]
+
+
+def test_write_that_another_job_overtook_is_refused(spark, store, table, notes):
+    slow = table.prepare(notes((1, 1, "slow")))
+    Store(spark, store.folder).table(NOTES).append(notes((2, 1, "fast")))
+    with pytest.raises(OvertakenWriteError):
+        table.commit(slow)
+    assert rows_of(table.read(), "text") == [("fast",)]
+
+    table.append(notes((1, 1, "slow")))
+    assert len(set(rows_of(table.read(), "note_id"))) == 2
+
+
 def test_new_catalog_finds_the_rows_and_the_bucket_width_in_the_folder(spark, tmp_path, notes):
     folder = str(tmp_path / "it's 100% ours")
     with session_settings(spark, {BUCKET_SCALE_SETTING: "3"}):
