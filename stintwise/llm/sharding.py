@@ -1,11 +1,13 @@
 """Cut a corpus into shards of near-equal size without separating equal texts.
 
-Groups of equal texts are put in the order of their SHA-256, which also shuffles the corpus. A
-binary search finds the smallest capacity at which a greedy pass fits all groups into the shards,
-and the cuts fall where that pass puts them. No contiguous partition has a smaller largest shard.
-
-The search never lists the groups. It works on the totals of *cells*, the groups whose digests share
-a prefix, and asks Spark to open only the cells in which a cut falls.
+Groups of equal texts have one order: that of their SHA-256, which also shuffles the corpus, but with
+those in front that outweigh an even share. One binary search over all of them finds the smallest
+capacity at which a greedy pass fits them into the shards, and the cuts fall where that pass puts
+them. The pass gives a shard at least one group, even one above the capacity, so a huge group does
+not loosen the other shards. No contiguous partition has a smaller largest shard.
+
+The search never lists the groups. It works on the totals of *cells*, the groups whose sort keys
+share a prefix, and asks Spark to open only the cells in which a cut falls.
 """
 
 from bisect import bisect_left, bisect_right
@@ -14,7 +16,7 @@ from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stintwise.llm.documents import restored, set_aside, whole_text
@@ -25,13 +27,13 @@ from stintwise.sources.scratch import checkpointed
 ROW_OVERHEAD = 8
 ROWS_PER_FILE = 100_000
 
-# Hex digits of a top cell (4,096 cells), and those added by opening a cell (256 parts).
+# Digits of a top cell (some 4,096 cells), and those added by opening a cell (256 parts).
 _TOP_DIGITS = 3
 _OPENING_DIGITS = 2
 
 
 class Cell(NamedTuple):
-    """The totals of the groups whose digests begin with ``prefix``."""
+    """The totals of the groups whose sort keys begin with ``prefix``."""
 
     prefix: str
     size: int
@@ -42,8 +44,8 @@ class Cell(NamedTuple):
 def assign_shards(documents: DataFrame, shards: int, row_overhead: int = ROW_OVERHEAD) -> DataFrame:
     """Add ``size`` (UTF-8 bytes plus ``row_overhead``), ``shard`` and a gapless ``slot`` in it.
 
-    A group that outweighs an even share goes to the front of the order and fills a shard alone, so
-    that it does not set the capacity of the others. Shards stay empty only if groups run out.
+    The largest shard is as small as the order allows, and so is the largest of those with several
+    groups. Shards stay empty only if groups run out.
 
     Null and empty texts form one group, and a very long text is never split. Repeated rows each
     get a slot, and ids may be null. Other columns are kept, unless they have one of the three new
@@ -62,11 +64,9 @@ def assign_shards(documents: DataFrame, shards: int, row_overhead: int = ROW_OVE
         size = F.sum("size").alias("size")
         parts = stages.keep(rows.groupBy("digest", "part").agg(size, F.count("*").alias("rows")))
         groups = stages.keep(parts.groupBy("digest").agg(size, F.sum("rows").alias("rows")))
-        oversize = _oversize_groups(groups, shards)
-        in_front = F.col("digest").isin([group.digest for group in oversize])
-        counts = [group.rows for group in oversize]
-        counts += _minimax_row_counts(groups.where(~in_front), shards - len(oversize))
-        offsets = checkpointed(_row_offsets(parts, in_front))
+        key = _sort_key(groups, shards)
+        counts = _minimax_row_counts(groups.withColumn("key", key), shards)
+        offsets = checkpointed(_row_offsets(parts.withColumn("key", key)))
 
     starts = F.lit([0, *accumulate(counts[:-1])]).cast("array<long>")
     in_part = F.row_number().over(Window.partitionBy("digest", "part").orderBy("doc_id"))
@@ -95,25 +95,27 @@ def write_shards(
     in_order.write.partitionBy(folders).parquet(path)
 
 
-def _oversize_groups(groups: DataFrame, shards: int) -> list[Row]:
-    """The largest groups, as long as each outweighs an even share of what is left."""
-    left = groups.agg(F.sum("size")).first()[0]
-    oversize = []
-    for group in groups.orderBy(F.desc("size"), "digest").take(shards - 1):
-        if group.size * (shards - len(oversize)) < left:
+def _sort_key(groups: DataFrame, shards: int) -> Column:
+    """The digest, after a dash while the largest groups outweigh an even share of what is left.
+
+    Anywhere but in front, such a group would cut short the shard before it.
+    """
+    left, digest, in_front = groups.agg(F.sum("size")).first()[0], F.col("digest"), []
+    for group in groups.orderBy(F.desc("size"), digest).take(shards - 1):
+        if group.size * (shards - len(in_front)) < left:
             break
-        oversize.append(group)
+        in_front.append(group.digest)
         left -= group.size
-    return sorted(oversize, key=lambda group: group.digest)
+    return F.when(digest.isin(in_front), F.concat(F.lit("-"), digest)).otherwise(digest)
 
 
 def _minimax_row_counts(groups: DataFrame, shards: int) -> list[int]:
-    """How many rows each shard takes when the groups are cut in digest order.
+    """How many rows each shard takes when the groups are cut in the order of their ``key``.
 
-    Pretending that a closed cell can be cut anywhere gives a capacity that is never too large. If
-    the cuts at that capacity need no such pretence, it is the true minimum.
+    The search pretends that a closed cell can be cut anywhere. If the cuts at the capacity it finds
+    need no such pretence, no closed cell hides a group of that size, and it is the true minimum.
     """
-    cells = _cells(groups, F.substring("digest", 1, _TOP_DIGITS))
+    cells = _cells(groups, F.substring("key", 1, _TOP_DIGITS))
     while cells:
         edges = [0, *accumulate(cell.size for cell in cells)]
         cuts = _tightest_cuts(cells, edges, shards)
@@ -137,10 +139,10 @@ def _tightest_cuts(cells: Sequence[Cell], edges: Sequence[int], shards: int) ->
     def greedy(capacity: int) -> list[int]:
         cuts, end = [], 0
         for _ in range(shards):
-            end = min(end + capacity, total)
+            start, end = end, min(end + capacity, total)
             reached = bisect_right(edges, end) - 1
             if end < total and cells[reached].groups == 1:
-                end = edges[reached]
+                end = edges[reached] if edges[reached] > start else edges[reached + 1]
             cuts.append(end)
         return cuts
 
@@ -163,8 +165,8 @@ def _longer_prefix(cells: Collection[Cell]) -> Column:
     return F.coalesce(
         *(
             F.when(
-                F.substring("digest", 1, digits).isin([cell.prefix for cell in cells]),
-                F.substring("digest", 1, digits + _OPENING_DIGITS),
+                F.substring("key", 1, digits).isin([cell.prefix for cell in cells]),
+                F.substring("key", 1, digits + _OPENING_DIGITS),
             )
             for digits in {len(cell.prefix) for cell in cells}
         )
@@ -180,9 +182,9 @@ def _cells(groups: DataFrame, prefix: Column) -> list[Cell]:
     return sorted(Cell(*row) for row in totals.collect())
 
 
-def _row_offsets(parts: DataFrame, in_front: Column) -> DataFrame:
+def _row_offsets(parts: DataFrame) -> DataFrame:
     """How many rows precede each part of each group: those of earlier cells, then of its own."""
-    cell = F.when(in_front, "").otherwise(F.substring("digest", 1, _TOP_DIGITS))
+    cell = F.substring("key", 1, _TOP_DIGITS)
     # One row for each top cell bounds what is collected and broadcast.
     cells = _cells(parts, cell)
     ends = pa.table(

@@ -55,6 +55,20 @@ def test_the_cuts_are_optimal_with_a_group_below_or_above_an_even_share(spark, c
     assert shard_sizes(spark, rows, 5)[-1] == least_largest_shard(rows, 5, in_front)
 
 
+def test_a_group_just_above_an_even_share_takes_its_neighbour_where_that_helps(spark):
+    def with_lengths(*lengths):
+        draw = random.Random(1)
+        while True:
+            texts = [f"{draw.randrange(100):02d}".ljust(length, "x") for length in lengths]
+            if texts == sorted(texts, key=lambda text: hashlib.sha256(text.encode()).digest()):
+                return texts
+
+    large = "y" * 102
+    rows = list(enumerate([large, *with_lengths(2, 52, 52, 82)]))
+    assert least_largest_shard(rows, 3, [large]) == 120
+    assert shard_sizes(spark, rows, 3) == [90, 120, 120]
+
+
 def test_a_huge_group_leaves_the_other_shards_even(spark):
     rows = [(n, "same" if n % 3 == 0 else f"{n:04d}") for n in range(1500)]
     assert shard_sizes(spark, rows, 11) == [1200] * 10 + [6000]
