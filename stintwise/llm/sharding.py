@@ -1,10 +1,10 @@
 """Cut a corpus into shards of near-equal size without separating equal texts.
 
-Groups of equal texts have one order: that of their SHA-256, which also shuffles the corpus, but with
-those in front that outweigh an even share. One binary search over all of them finds the smallest
-capacity at which a greedy pass fits them into the shards, and the cuts fall where that pass puts
-them. The pass gives a shard at least one group, even one above the capacity, so a huge group does
-not loosen the other shards. No contiguous partition has a smaller largest shard.
+Groups of equal texts have one order: that of their SHA-256, which also shuffles the corpus, but
+with those in front that outweigh an even share. One binary search over all of them finds the
+smallest capacity at which a greedy pass fits them into the shards, and the cuts fall where that
+pass puts them. The pass gives a shard at least one group, even one above the capacity, so a huge
+group does not loosen the other shards. No contiguous partition has a smaller largest shard.
 
 The search never lists the groups. It works on the totals of *cells*, the groups whose sort keys
 share a prefix, and asks Spark to open only the cells in which a cut falls.
