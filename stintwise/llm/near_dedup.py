@@ -157,7 +157,8 @@ def find_near_copies(
     first_row = F.min(F.struct(F.col("row.doc_id").isNull(), "row"))["row"]
     texts = documents.select(row_key().alias("row"), whole_text().alias("text"))
     limit_arrow_batches(documents.sparkSession)
-    with Stages(documents.sparkSession) as stages:
+    # Both sides of every join here grow with the corpus.
+    with Stages(documents.sparkSession, broadcasts=False) as stages:
         sketched = texts.withColumn("sketch", likeness.sketch(F.col("text")))
         rows = stages.keep(sketched.select("row", "sketch.*"))
         sets = stages.keep(

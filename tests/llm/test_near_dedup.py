@@ -10,6 +10,7 @@ from stintwise.llm.hamming_join import HammingIndex, hamming_links
 from stintwise.llm.near_dedup import Likeness, drop_near_copies, find_near_copies
 from stintwise.llm.stages import Stages
 from tests.llm.corpora import ODD_ROWS, edited, in_order, prose, rows_of, table
+from tests.usage import usage_of
 
 COLUMNS = ("doc_id", "n_shingles", "component_id", "kept")
 
@@ -118,3 +119,13 @@ def test_the_sample_equals_brute_force(spark, data_dir):
     folder = str(data_dir / "sf0.001")
     rows = rows_of(queries.read_table(spark, folder, "documents"), "doc_id", "text")
     assert rows_of(queries.near_copies(spark, folder), *COLUMNS) == brute_force(rows, 3, 85)
+
+
+def test_no_step_broadcasts_and_the_session_keeps_its_settings(spark):
+    documents, settings = table(spark, [(1, prose(1, 99)), (2, prose(1, 100))]), spark.conf.getAll
+    with usage_of(spark) as usage:
+        find_near_copies(documents, Likeness(3, 0.85))
+    assert usage.plans
+    assert not any("BroadcastExchange" in plan for plan in usage.plans)
+    for name in ("autoBroadcastJoinThreshold", "adaptive.autoBroadcastJoinThreshold"):
+        assert spark.conf.get(f"spark.sql.{name}", None) == settings.get(f"spark.sql.{name}")
