@@ -43,4 +43,4 @@ def keep_rows(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     rows = documents.select(F.struct("*").alias("document"), row_key().alias("row"))
     other_columns = F.to_json(F.col("document").dropFields("text"))
     once = rows.groupBy("row").agg(F.min_by("document", other_columns).alias("document"))
-    return once.join(wanted.select("row"), "row", "left_semi").select("document.*")
+    return once.join(wanted.select("row").hint("merge"), "row", "left_semi").select("document.*")

@@ -2,6 +2,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpora import ODD_ROWS, edited, prose, table
+from tests.usage import usage_of
 
 DOCUMENTS = "doc_id long, text string, source string"
 CLEAN = [(n, prose(n, 150), "small" if n % 8 == 0 else "large") for n in range(100, 180)]
@@ -55,3 +56,12 @@ def test_each_stage_does_its_part(spark, tmp_path, stage_inputs):
 
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).count() == 0
+
+
+def test_near_copies_are_dropped_without_a_broadcast(spark, tmp_path):
+    table(spark, [CLEAN[1][:2], NEAR_COPY]).write.parquet(folder := str(tmp_path / "documents"))
+    with usage_of(spark) as usage:
+        kept = corpus_pipeline.drop_near_copies(spark, spark.read.parquet(folder), folder).collect()
+    assert [row.doc_id for row in kept] == [101]
+    assert usage.plans
+    assert not any("BroadcastExchange" in plan for plan in usage.plans)
