@@ -1,7 +1,8 @@
 """Parquet, JSON lines and CSV files, written and read so that every value survives.
 
 In CSV an unquoted empty field is null and a quoted one is empty text. A malformed record fails
-the read instead of turning into nulls.
+the read instead of turning into nulls. JSON and CSV are written with gzip, since plain text takes
+many times the room of Parquet; plain and compressed files are read alike.
 """
 
 import re
@@ -23,8 +24,8 @@ from stintwise.sources.scratch import Workspace
 
 FILE_FORMATS = ("parquet", "json", "csv")
 
-# Values may hold line breaks, so a CSV file cannot be split and must fit one task.
-ROWS_PER_CSV_FILE = 250_000
+# A file with gzip, or with line breaks in its values, cannot be split and must fit one task.
+ROWS_PER_TEXT_FILE = 250_000
 
 # A stream of CSV files has this one column, and by default this many files in a batch.
 CSV_PATH = "csv_path"
@@ -40,6 +41,7 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
     **_TIMESTAMPS,
 }
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 WRITE_OPTIONS = {"parquet": {}, "json": _TIMESTAMPS, "csv": _CSV_DIALECT}
 READ_OPTIONS = {
     "parquet": {},
@@ -50,10 +52,12 @@ READ_OPTIONS = {
 }
 
 
-def write_files(rows: DataFrame, folder: str, file_format: str) -> None:
-    """Add the rows to a folder as new files."""
-    size_limit = {"maxRecordsPerFile": ROWS_PER_CSV_FILE} if file_format == "csv" else {}
-    rows.write.save(folder, file_format, "append", **WRITE_OPTIONS[file_format], **size_limit)
+def write_files(rows: DataFrame, folder: str, file_format: str, plain: bool = False) -> None:
+    """Add the rows to a folder as new files. JSON and CSV are compressed unless ``plain``."""
+    options = WRITE_OPTIONS[file_format]
+    if file_format != "parquet":
+        options = options | {"maxRecordsPerFile": ROWS_PER_TEXT_FILE} | ({} if plain else _GZIP)
+    rows.write.save(folder, file_format, "append", **options)
 
 
 def read_files(spark: SparkSession, path: str, schema: StructType, file_format: str) -> DataFrame:
@@ -128,6 +132,6 @@ def export_csv(report: DataFrame, file_path: str, order: str) -> None:
     spark = report.sparkSession
     with Workspace(spark) as workspace:
         folder = workspace.new_path()
-        write_files(report.repartition(1).sortWithinPartitions(order), folder, "csv")
+        write_files(report.repartition(1).sortWithinPartitions(order), folder, "csv", plain=True)
         (part,) = filesystem.find(spark, f"{folder}/part-*")
         filesystem.copy_file(spark, part, file_path)

@@ -98,3 +98,11 @@ def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize("file_format", ["json", "csv"])
+def test_text_files_take_a_fraction_of_their_text(spark, tmp_path, file_format):
+    rows = spark.range(5000).selectExpr("id", "repeat('Lee ', 25) AS last_name")
+    write_files(rows, str(tmp_path), file_format)
+    assert sum(file.stat().st_size for file in tmp_path.glob("part-*")) < 5000 * 100 / 5
+    assert rows_of(read_files(spark, str(tmp_path), rows.schema, file_format)) == rows_of(rows)
