@@ -16,6 +16,10 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
+TASK_INPUT_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+}
 
 
 def build_session(
@@ -26,3 +30,14 @@ def build_session(
     if master is not None:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def limit_task_input(spark: SparkSession) -> None:
+    """Size the session's tasks for feeds, as far as the user has not set their size.
+
+    Spark measures a task's input compressed, and a feed's rows take some twenty times as much in a
+    sort or hash table. Plans read the settings only when they run, so they stay lowered.
+    """
+    for name, value in TASK_INPUT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)

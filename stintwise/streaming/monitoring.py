@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stintwise.functions.aggregates import sums
+from stintwise.functions.bitsets import bit_of, word_of
 from stintwise.functions.clock import seconds_between, utc_date
 from stintwise.functions.ids import game_number
 from stintwise.jobs.rollup import Rollup
@@ -30,9 +32,17 @@ GAME_READINESS = TableSpec(
     key=("game_id",),
     games_per_bucket=GAMES_OF_TOTALS,
 )
+# A row stands for the ``action_bits`` in the word of its ``action_id``; without any, for that id.
 ARRIVED_DELIVERIES = TableSpec(
     "arrived_deliveries",
-    schema_of(batch_id=LONG, game_id=LONG, action_id=LONG, fetched_at=TIMESTAMP, copies=LONG),
+    schema_of(
+        batch_id=LONG,
+        game_id=LONG,
+        action_id=LONG,
+        fetched_at=TIMESTAMP,
+        copies=LONG,
+        action_bits=LONG,
+    ),
     key=("game_id", "action_id"),
     games_per_bucket=GAMES_OF_ACTIONS,
 )
@@ -87,13 +97,18 @@ def track_game_readiness(streams: Feeds, store: Store) -> DataFrame:
 def track_daily_volume(action_stream: DataFrame, store: Store) -> DataFrame:
     """Keep each UTC day's rows, deliveries, repeats and games in ``daily_volume``, and return it.
 
-    A row counts on the day it was fetched, whenever it arrives.
+    A row counts on the day it was fetched, whenever it arrives. The neighbouring actions of one
+    fetch are remembered as a set of bits, which is made before anything is shuffled.
     """
     arrived = store.table(ARRIVED_DELIVERIES)
     rollup = Rollup(GAME_DAILY_VOLUME, DAILY_VOLUME, ("raw_rows", "deliveries"), _with_repeats)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        counted = batch.groupBy(batch.columns).agg(F.count("*").alias("copies"))
+        counted = batch.groupBy("game_id", "fetched_at", word_of("action_id")).agg(
+            F.min("action_id").alias("action_id"),
+            F.count("*").alias("copies"),
+            F.bit_or(bit_of("action_id")).alias("action_bits"),
+        )
         # A replayed batch repeats its rows under the same batch id, unlike a repeated delivery.
         numbered = counted.withColumn("batch_id", F.lit(batch_id))
         touched, so_far = with_earlier_arrivals(numbered, arrived)
@@ -107,9 +122,15 @@ def track_daily_volume(action_stream: DataFrame, store: Store) -> DataFrame:
 
 
 def _volume_per_game(arrived: DataFrame) -> DataFrame:
-    return arrived.groupBy("game_id", utc_date("fetched_at").alias("fetch_date")).agg(
-        F.sum("copies").alias("raw_rows"),
-        F.count_distinct("action_id", "fetched_at").alias("deliveries"),
+    bits = F.when(F.col("fetched_at").isNotNull(), F.coalesce("action_bits", bit_of("action_id")))
+    return (
+        arrived.groupBy("game_id", "fetched_at", word_of("action_id"))
+        .agg(
+            F.sum("copies").alias("raw_rows"),
+            F.coalesce(F.bit_count(F.bit_or(bits)), F.lit(0)).alias("deliveries"),
+        )
+        .groupBy("game_id", utc_date("fetched_at").alias("fetch_date"))
+        .agg(*sums("raw_rows", "deliveries"))
     )
 
 

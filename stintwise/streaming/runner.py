@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintwise.operators.stacking import stack
+from stintwise.session import limit_task_input
 from stintwise.sources.feeds import Feeds, feed_path
 from stintwise.sources.files import CSV_PATH, read_csv_files, stream_files
 from stintwise.sources.game_set import GameSet
@@ -26,6 +27,7 @@ def feed_streams(
     files_per_batch: int | None = None,
 ) -> Feeds:
     """The feeds in a folder as streams of what arrives: their rows, or the paths of CSV files."""
+    limit_task_input(spark)
 
     def open_stream(name: str) -> DataFrame:
         # As a glob, the path may be a single file, a folder, or not there yet.
