@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stintwise.operators.parts import games_with_other_actions
+from stintwise.plans.actions import action_deliveries
 from stintwise.plans.league import League
 from stintwise.plans.players import actor_profiles, clean_profiles
 from stintwise.plans.stints import missing_players
@@ -21,9 +23,17 @@ def load_players(feeds: Feeds, store: Store) -> DataFrame:
 def load_play_by_play(feeds: Feeds, store: Store) -> DataFrame:
     """Add the actions that are not stored yet, each with an ``event_id``, and return them.
 
-    Late actions are added, but corrections to stored ones are ignored.
+    Late actions are added, but corrections to stored ones are ignored. The ids are compared first,
+    so that the text of most games without news is never read.
     """
-    return store.play_by_play.insert_absent(League(feeds).actions, GameSet(feeds["action_feed"]))
+    table, feed = store.play_by_play, feeds["action_feed"]
+    delivered = GameSet.pinned(feed)
+    store.size_for(delivered)
+    if table.partitions():
+        behind = games_with_other_actions(action_deliveries(feed), table.read(delivered))
+        feed = GameSet.pinned(behind).prefilter(feed)
+    league = League(Feeds.of(action_feed=feed), parts=table.parts)
+    return table.insert_absent(league.actions, delivered)
 
 
 def load_stints(stints: DataFrame, store: Store) -> DataFrame:

@@ -8,6 +8,7 @@ from stintwise.functions import clock
 from stintwise.functions.ids import game_number, is_team
 from stintwise.operators.filters import where_at_least, where_equal
 from stintwise.operators.latest import latest_numbers, latest_rows
+from stintwise.operators.parts import Parts
 
 ACTION_KEY = ("game_id", "action_id")
 ACTION_COLUMNS = (
@@ -67,13 +68,17 @@ def action_deliveries(action_feed: DataFrame) -> DataFrame:
     return _with_facts(conformed)
 
 
-def current_actions(action_feed: DataFrame) -> DataFrame:
+def current_actions(action_feed: DataFrame, parts: Parts | None = None) -> DataFrame:
     """The latest version of every action, with its values unchanged.
 
     Besides ``ACTION_COLUMNS`` a row has ``surname``, ``fetched_at`` and everything that
-    ``with_derived_columns`` adds. Spark prunes whatever a plan does not read.
+    ``with_derived_columns`` adds. Spark prunes whatever a plan does not read. With ``parts``, the
+    one shuffle that resolves the versions leaves the rows dealt to those.
     """
-    return _with_seconds(latest_rows(action_deliveries(action_feed), ACTION_KEY))
+    deliveries = action_deliveries(action_feed)
+    if parts is None:
+        return _with_seconds(latest_rows(deliveries, ACTION_KEY))
+    return with_derived_columns(latest_rows(parts.deal(deliveries), (parts.column, *ACTION_KEY)))
 
 
 def action_facts(action_feed: DataFrame) -> DataFrame:

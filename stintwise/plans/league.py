@@ -6,6 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from stintwise.operators.filters import where_equal
+from stintwise.operators.parts import Parts
 from stintwise.plans import actions, games, matchups, players, rotations, stints, validation, views
 from stintwise.sources.feeds import Feeds
 from stintwise.sources.game_set import GameSet
@@ -19,14 +20,24 @@ class League:
     optimises each question from the scans up.
     """
 
-    def __init__(self, feeds: Feeds, *, season: str | None = None, game_id: int | None = None):
-        """A ``season`` or ``game_id`` narrows the raw feeds, so that scans skip the other games."""
+    def __init__(
+        self,
+        feeds: Feeds,
+        *,
+        season: str | None = None,
+        game_id: int | None = None,
+        parts: Parts | None = None,
+    ):
+        """A ``season`` or ``game_id`` narrows the raw feeds, so that scans skip the other games.
+
+        With ``parts`` the actions are dealt to those, for jobs that go on game by game.
+        """
         if game_id is not None:
             feeds = feeds.for_game(game_id)
         if season is not None:
             schedule = games.scheduled_games(feeds["schedule_feed"])
             feeds = feeds.for_games(GameSet(where_equal(schedule, season=season)))
-        self.feeds = feeds
+        self.feeds, self.parts = feeds, parts
 
     @classmethod
     def from_folder(
@@ -52,7 +63,7 @@ class League:
 
     def in_season(self, season: str | None) -> "League":
         """This league's games of one season, or all of them for ``None``."""
-        return self if season is None else League(self.feeds, season=season)
+        return self if season is None else League(self.feeds, season=season, parts=self.parts)
 
     @cached_property
     def teams(self) -> DataFrame:
@@ -77,7 +88,7 @@ class League:
     @cached_property
     def actions(self) -> DataFrame:
         """One row per action, in its latest version."""
-        return actions.current_actions(self.feeds["action_feed"])
+        return actions.current_actions(self.feeds["action_feed"], self.parts)
 
     @cached_property
     def action_facts(self) -> DataFrame:

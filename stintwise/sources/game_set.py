@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from stintwise import rules
 from stintwise.functions.ids import game_number
 from stintwise.operators.running import with_preceding
 from stintwise.sources.schemas import TEXT
+from stintwise.sources.scratch import checkpointed
 
 # How many ranges of ids make up the filter for the scan. The rows returned never depend on it.
 SCAN_RANGES = 32
@@ -27,6 +29,11 @@ class GameSet:
     def __init__(self, rows: DataFrame):
         self.ids = rows.select(game_number()).distinct()
 
+    @classmethod
+    def pinned(cls, rows: DataFrame) -> Self:
+        """The set with its ids worked out now, so that no use of it reads the rows again."""
+        return cls(checkpointed(cls(rows).ids))
+
     def __bool__(self) -> bool:
         return bool(self._ranges)
 

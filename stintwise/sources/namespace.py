@@ -1,6 +1,8 @@
 """A folder of tables as one database of Spark's catalog, in memory or in a metastore."""
 
 import hashlib
+import math
+import threading
 from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from itertools import batched
@@ -14,37 +16,56 @@ from stintwise.sources import filesystem
 
 BUCKET_SCALE_SETTING = "spark.stintwise.bucketScale"
 
+# A first load widens the buckets by one step for every so many games, up to a limit.
+GAMES_PER_SCALE_STEP = 1024
+MAX_FITTED_SCALE = 16
+
 _PARTITIONS_PER_STATEMENT = 1000
 
 
 class Namespace:
     """The catalog ``database`` for a ``folder``. Without a name, it is named after the folder.
 
-    Buckets of games are ``bucket_scale`` times as wide as their specs say. The session's setting
-    decides that for a new folder, which then keeps it for good.
+    Buckets of games are ``bucket_scale`` times as wide as their specs say. The session's setting,
+    or else the size of the first load, decides that for a new folder, which keeps it for good.
     """
 
     def __init__(self, spark: SparkSession, folder: str, database: str | None = None):
         self.spark = spark
         self.folder = filesystem.qualified(spark, folder)
         self.database = database or f"store_{hashlib.sha256(self.folder.encode()).hexdigest()[:16]}"
-        recorded = filesystem.find(spark, f"{self.folder}/_bucket_scale=*")
-        chosen = spark.conf.get(BUCKET_SCALE_SETTING, "1")
-        self.bucket_scale = int(recorded[0].rpartition("=")[2] if recorded else chosen)
+        chosen = spark.conf.get(BUCKET_SCALE_SETTING, None)
+        self._scale, self._is_chosen = int(chosen or 1), chosen is not None
+        self._is_recorded, self._declared, self._lock = False, set(), threading.RLock()
         if self.bucket_scale < 1:
             raise ValueError(f"{BUCKET_SCALE_SETTING} must be at least 1.")
-        self._is_recorded, self._declared = bool(recorded), set()
+
+    @property
+    def bucket_scale(self) -> int:
+        """The folder's scale, even if another job has recorded it since this one began."""
+        self._has_layout()
+        return self._scale
 
     def qualified(self, name: str) -> str:
         """How SQL names a table or view of this database."""
         return f"`{self.database}`.{name}"
 
+    def fit_layout(self, games: DataFrame) -> None:
+        """Widen a new folder's buckets for a first load of these distinct games.
+
+        Every bucket costs a file and a catalog entry, which for narrow ones outweighs the rows.
+        """
+        with self._lock:
+            if not self._is_chosen and not self._has_layout() and (count := games.count()):
+                self._scale = min(math.ceil(count / GAMES_PER_SCALE_STEP), MAX_FITTED_SCALE)
+                self.record_layout()
+
     def record_layout(self) -> None:
         """Fix the width of the buckets, before the first of them is written."""
-        if not self._is_recorded:
-            self._is_recorded = True
-            marker = f"{self.folder}/_bucket_scale={self.bucket_scale}"
-            filesystem.write_text(self.spark, marker, "")
+        with self._lock:
+            if not self._has_layout():
+                filesystem.write_text(self.spark, f"{self.folder}/_bucket_scale={self._scale}", "")
+                self._is_recorded = True
 
     def declare(self, name: str, schema: StructType, levels: Sequence[str]) -> None:
         """Enter an external table that is partitioned by ``levels``, unless the catalog has it."""
@@ -83,6 +104,13 @@ class Namespace:
         """Each ``partition`` name that the catalog has for a table. Collecting them runs no job."""
         return self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}")
 
+    def _has_layout(self) -> bool:
+        with self._lock:
+            pattern = f"{self.folder}/_bucket_scale=*"
+            if not self._is_recorded and (recorded := filesystem.find(self.spark, pattern)):
+                self._scale, self._is_recorded = int(recorded[0].rpartition("=")[2]), True
+            return self._is_recorded
+
     def _repoint(self, table: str, old: str, new: str, location: str) -> bool:
         """Give a partition other files, then their name. False if another session was faster."""
         try:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stintwise.functions.ids import SLOT_COLUMNS
+from stintwise.sources.game_set import GameSet
 from stintwise.sources.namespace import Namespace
 from stintwise.sources.schemas import INT, LONG, TEXT, schema_of
 from stintwise.sources.scratch import fresh_folder
@@ -111,6 +112,10 @@ class Store:
         """A table in this store. Jobs keep their own tables beside the five."""
         return self._tables.setdefault(spec, Table(self.namespace, spec, self.game_schedule))
 
+    def size_for(self, games: GameSet) -> None:
+        """Fit the buckets of a new store to its first games. Later calls read nothing."""
+        self.namespace.fit_layout(games.ids)
+
     def relation(self, name: str) -> DataFrame:
         """A table or view of this store as SQL sees it, calendar and partition columns included."""
         return self.spark.table(self.namespace.qualified(name))

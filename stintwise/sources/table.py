@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stintwise.operators.parts import MAX_GAMES, Parts
 from stintwise.operators.stacking import stack
 from stintwise.sources import filesystem
 from stintwise.sources.game_set import GameSet
@@ -96,8 +97,6 @@ class Table:
         dates = CALENDAR if spec.dated else ()
         self._columns = StructType([*spec.schema, *dates, *schema_of(load_no=INT)])
         self._folder_levels = ["season", "bucket"] if spec.dated else ["bucket"]
-        self._width = (spec.games_per_bucket or 0) * namespace.bucket_scale
-        self._bucket = f"bigint(game_id) div {self._width}" if self._width else spec.bucket_by
         self._newest, self._partitions, self._lock = _Write(), [], threading.RLock()
 
     @property
@@ -110,6 +109,11 @@ class Table:
         """For a table that is derived from another: the version of that one which it shows."""
         return self._catch_up().reflects
 
+    @property
+    def parts(self) -> Parts:
+        """The parts that match the buckets. Actions dealt to them are written without a shuffle."""
+        return Parts(min(self._width or MAX_GAMES, MAX_GAMES))
+
     def partitions(self) -> list[Partition]:
         """The partitions that hold the current rows."""
         self._catch_up()
@@ -166,6 +170,8 @@ class Table:
 
     def insert_absent(self, rows: DataFrame, games: GameSet | None = None) -> DataFrame:
         """Add the rows whose distinct keys are not stored yet, and return those."""
+        if self._is_dealt(rows):
+            return self.append(self.parts.without(rows, self.read(games)), games)
         stored = self.read(games).hint("merge")
         return self.append(rows.join(stored, list(self.spec.key), "left_anti"), games)
 
@@ -181,8 +187,11 @@ class Table:
             nearby = self._scan_buckets(self.buckets_of(units) if self.partitions() else [])
             nearby = nearby.join(units, units.columns, "left_semi")
         touched = self.buckets_of(nearby) if self.partitions() else []
-        others = self._scan_buckets(touched).join(units, units.columns, "left_anti")
-        return self._write(stack(others, self._dated(rows, games)), touched)
+        rows = self._dated(rows, games)
+        if touched:
+            others = self._scan_buckets(touched).join(units, units.columns, "left_anti")
+            rows = stack(others, rows.drop(self.parts.column))
+        return self._write(rows, touched)
 
     def upsert(self, rows: DataFrame) -> None:
         """Store the rows in place of any stored rows of the same units."""
@@ -228,6 +237,17 @@ class Table:
         folders = filesystem.find(self.spark, f"{self.folder}/load-*/{{{partitions},_temporary}}")
         return [folder for folder in folders if folder not in in_use]
 
+    @property
+    def _width(self) -> int:
+        return (self.spec.games_per_bucket or 0) * self._namespace.bucket_scale
+
+    @property
+    def _bucket(self) -> str | None:
+        return f"bigint(game_id) div {self._width}" if self._width else self.spec.bucket_by
+
+    def _is_dealt(self, rows: DataFrame) -> bool:
+        return self.spec.key == ("game_id", "action_id") and self.parts.column in rows.columns
+
     def _scan(self, condition: str) -> DataFrame:
         return self.spark.table(self._namespace.qualified(self.spec.name)).where(condition)
 
@@ -252,11 +272,17 @@ class Table:
 
     def _dated(self, rows: DataFrame, games: GameSet | None = None) -> DataFrame:
         """New rows in the stored shape. They get their ids and load number as they are written."""
-        shaped = (rows.drop(self.spec.serial) if self.spec.serial else rows).to(self.spec.schema)
+        part = [rows.schema[self.parts.column]] if self._is_dealt(rows) else []
+        shape = StructType([*self.spec.schema, *part])
+        shaped = (rows.drop(self.spec.serial) if self.spec.serial else rows).to(shape)
         return self._with_calendar(shaped, games) if self.spec.dated else shaped
 
     def _with_calendar(self, rows: DataFrame, games: GameSet | None = None) -> DataFrame:
-        dated = rows.drop(*CALENDAR.names).join(self._calendar.read(games), "game_id", "left")
+        undated, calendar = rows.drop(*CALENDAR.names), self._calendar.read(games)
+        if self._is_dealt(rows):
+            dated = self.parts.with_games(undated, calendar)
+        else:
+            dated = undated.join(calendar, "game_id", "left")
         season = F.when(F.col("season").rlike(_PLAIN_SEASON), F.col("season"))
         return dated.withColumn("season", season.otherwise(UNKNOWN_SEASON))
 
@@ -270,8 +296,9 @@ class Table:
     ) -> str:
         reflects = self.reflects if reflects is None else reflects
         write = _Write(self.version + 1, replaces, reflects, self._highest_id())
+        self._namespace.record_layout()
         placed = rows.to(self._columns).withColumn("bucket", F.expr(self._bucket or "0"))
-        if self._bucket:
+        if self._bucket and not self._is_dealt(rows):
             # Unlike a repartition, this splits a bucket that is too large for one task.
             placed = placed.hint("rebalance", *self._folder_levels)
         if serial := self.spec.serial:
@@ -279,12 +306,11 @@ class Table:
             new_id = F.monotonically_increasing_id() + write.ids_before + 1
             placed = placed.withColumn(serial, F.coalesce(serial, new_id))
         folder = f"{self.folder}/load-{write.number:09d}-{uuid.uuid4().hex[:12]}"
-        self._namespace.record_layout()
         filesystem.write_text(self.spark, f"{folder}/_write.json", json.dumps(write._asdict()))
         (
             placed.fillna({"load_no": write.number})
             .sortWithinPartitions(*self._folder_levels, *self.spec.key)
-            .write.parquet(folder, "append", self._folder_levels)
+            .write.parquet(folder, "append", self._folder_levels, compression="zstd")
         )
         return folder
 

@@ -1,10 +1,32 @@
 """How much the jobs shuffle and write, and how much one task takes on."""
 
+import random
+
+import pytest
+
 from stintwise.catalog import QUERIES
+from stintwise.jobs import loads
+from stintwise.sources import namespace
+from stintwise.sources.feeds import Feeds
+from stintwise.sources.game_set import GameSet
+from stintwise.sources.store import Store
 from tests.compare import rows_of
-from tests.leagues import FeedRows
+from tests.leagues import LATE, FeedRows, add_tied_game
 from tests.usage import usage_of
 
+TEXT_BYTES = 1_600_000
+# These lie in several words, blocks and lanes of one game.
+SCATTERED_IDS = (-(2**40), -1, 0, 63, 64, 2**14, 2**18, 2**18 + 2**14, 2**62)
+
+
+@pytest.fixture(scope="module")
+def wordy(tmp_path_factory):
+    """Two games whose 16 descriptions outweigh all else, and do not compress in a shuffle."""
+    rows, draw = add_tied_game(add_tied_game(FeedRows(), 1), 20), random.Random(0)
+    for action in rows.rows["action_feed"]:
+        action["description"] = draw.randbytes(TEXT_BYTES // 32).hex()
+    return rows.write(tmp_path_factory.mktemp("wordy"))
+
 
 def test_daily_volume_shuffles_far_fewer_rows_than_it_counts(spark, tmp_path):
     rows, far_ids = FeedRows(), (-(2**63), -65, -1, 2**63 - 1)
@@ -14,3 +36,31 @@ def test_daily_volume_shuffles_far_fewer_rows_than_it_counts(spark, tmp_path):
         volume = QUERIES["stream_daily_volume"](spark, rows.deliver(tmp_path))
     assert rows_of(volume, "raw_rows", "deliveries", "repeats", "games") == [(6408, 6404, 4, 1)]
     assert 0 < usage.shuffled_rows < 1600
+
+
+def test_overlapping_loads_shuffle_the_text_once(spark, store, wordy):
+    with usage_of(spark) as usage:
+        loads.load_play_by_play(Feeds.from_folder(spark, wordy), store)
+        loads.load_play_by_play(Feeds.from_folder(spark, wordy), store)
+    assert store.play_by_play.read().count() == 16
+    assert 0 < usage.shuffled_bytes < 1.5 * TEXT_BYTES
+
+
+def test_a_load_adds_exactly_the_absent_actions_whatever_their_ids(spark, store):
+    rows, early = FeedRows(), SCATTERED_IDS[::2]
+    for action_id in early:
+        rows.action(1, action_id, 0, description="early")
+    loads.load_play_by_play(rows.feeds(spark), store)
+    keys = [(game, action_id) for game in (1, 2) for action_id in SCATTERED_IDS]
+    for key in keys:
+        rows.action(*key, 0, description="late", fetched_at=LATE)
+    loads.load_play_by_play(rows.feeds(spark), store)
+    stored = rows_of(store.play_by_play.read(), "game_id", "action_id", "description")
+    assert sorted(stored) == [(g, a, "early" if g == 1 and a in early else "late") for g, a in keys]
+
+
+def test_a_large_first_load_widens_the_buckets_for_every_reader(spark, store, wordy, monkeypatch):
+    monkeypatch.setattr(namespace, "GAMES_PER_SCALE_STEP", 1)
+    loads.load_play_by_play(Feeds.from_folder(spark, wordy), Store(spark, store.folder))
+    assert len(store.play_by_play.partitions()) == 1
+    assert store.play_by_play.read(GameSet(spark.range(20, 21).toDF("game_id"))).count() == 8
