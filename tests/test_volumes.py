@@ -6,6 +6,8 @@ import pytest
 
 from stintwise.catalog import QUERIES
 from stintwise.jobs import loads
+from stintwise.operators.parts import Parts
+from stintwise.plans.stints import with_nearest_action
 from stintwise.sources import namespace
 from stintwise.sources.feeds import Feeds
 from stintwise.sources.game_set import GameSet
@@ -64,3 +66,13 @@ def test_a_large_first_load_widens_the_buckets_for_every_reader(spark, store, wo
     loads.load_play_by_play(Feeds.from_folder(spark, wordy), Store(spark, store.folder))
     assert len(store.play_by_play.partitions()) == 1
     assert store.play_by_play.read(GameSet(spark.range(20, 21).toDF("game_id"))).count() == 8
+
+
+def test_dealt_actions_reach_their_timeline_in_one_more_shuffle(spark):
+    timed = [(1, at + time // 10, time) for at in SCATTERED_IDS for time in (10, 30)]
+    actions = spark.createDataFrame(timed, "game_id long, action_id long, tenths_into_game long")
+    changes = spark.range(0, 45, 5).selectExpr("1L AS game_id", "id AS start_tenths")
+    with usage_of(spark) as usage:
+        found = with_nearest_action(changes, Parts().deal(actions)).collect()
+    assert sorted(found) == sorted(with_nearest_action(changes, actions).collect())
+    assert usage.shuffled_rows <= 2 * len(timed) + len(found)
