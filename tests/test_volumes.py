@@ -76,3 +76,15 @@ def test_dealt_actions_reach_their_timeline_in_one_more_shuffle(spark):
         found = with_nearest_action(changes, Parts().deal(actions)).collect()
     assert sorted(found) == sorted(with_nearest_action(changes, actions).collect())
     assert usage.shuffled_rows <= 2 * len(timed) + len(found)
+
+
+STORING_JOBS = [
+    "store_game_calendar",
+]
+
+
+@pytest.mark.parametrize("name", STORING_JOBS)
+def test_storing_the_actions_shuffles_their_text_once(spark, store, wordy, name):
+    with usage_of(spark) as usage:
+        assert QUERIES[name](spark, wordy, store_dir=store.folder).collect()
+    assert 0 < usage.shuffled_bytes < 1.5 * TEXT_BYTES
