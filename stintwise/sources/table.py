@@ -36,6 +36,8 @@ CALENDAR = schema_of(season=TEXT, season_type=TEXT, game_date=DATE)
 UNKNOWN_SEASON = "unknown"
 _PLAIN_SEASON = r"\A[\w ./-]{1,64}\z"
 _MARKER = "/_COMMITTED"
+# Rows are written as they lie if that gives at most so many files a bucket, on average.
+_FILES_IN_PLACE = 8
 
 
 class OvertakenWriteError(RuntimeError):
@@ -154,6 +156,18 @@ class Table:
         """
         return self.commit(self.prepare(rows, games))
 
+    def append_in_place(self, rows: DataFrame) -> DataFrame:
+        """``append`` for rows that are cheap to read twice and may already lie game by game.
+
+        If they do, each task writes its own rows. Scattered ones are shuffled to their buckets.
+        """
+        self._namespace.record_layout()
+        places = rows.selectExpr("spark_partition_id() AS task", f"{self._bucket or 0} AS bucket")
+        counts = places.distinct().groupBy("bucket").count()
+        files, buckets = counts.agg(F.sum("count"), F.count("*")).first()
+        in_place = (files or 0) <= _FILES_IN_PLACE * buckets
+        return self.commit(self._prepare(self._dated(rows), replaces=[], in_place=in_place))
+
     def prepare(self, rows: DataFrame, games: GameSet | None = None) -> str:
         """The first half of ``append``: write the rows to a folder that does not count yet."""
         return self._prepare(self._dated(rows, games), replaces=[])
@@ -292,13 +306,17 @@ class Table:
         return self.commit(self._prepare(rows, replaces, reflects))
 
     def _prepare(
-        self, rows: DataFrame, replaces: list[int] | None, reflects: int | None = None
+        self,
+        rows: DataFrame,
+        replaces: list[int] | None,
+        reflects: int | None = None,
+        in_place: bool = False,
     ) -> str:
         reflects = self.reflects if reflects is None else reflects
         write = _Write(self.version + 1, replaces, reflects, self._highest_id())
         self._namespace.record_layout()
         placed = rows.to(self._columns).withColumn("bucket", F.expr(self._bucket or "0"))
-        if self._bucket and not self._is_dealt(rows):
+        if self._bucket and not (in_place or self._is_dealt(rows)):
             # Unlike a repartition, this splits a bucket that is too large for one task.
             placed = placed.hint("rebalance", *self._folder_levels)
         if serial := self.spec.serial:

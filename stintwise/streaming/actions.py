@@ -56,7 +56,7 @@ def merge_actions(action_stream: DataFrame, store: Store) -> DataFrame:
     newest = store.table(NEWEST_ACTIONS)
 
     def merge(batch: DataFrame, _: int) -> None:
-        _keep_newest(newest, GameSet(batch), batch)
+        _keep_newest(newest, GameSet.pinned(batch), batch)
 
     shape = partial(_deliveries, NEWEST_ACTIONS)
     process_arrivals({"action_feed": action_stream}, shape, store, NEWEST_ACTIONS.name, merge)
@@ -72,7 +72,7 @@ def track_game_scores(action_stream: DataFrame, store: Store) -> DataFrame:
     newest, scores = store.table(ACTION_POINTS), store.table(GAME_SCORES)
 
     def update(batch: DataFrame, _: int) -> None:
-        touched = GameSet(batch)
+        touched = GameSet.pinned(batch)
         scores.replace(touched, team_scores(_keep_newest(newest, touched, batch)))
 
     shape = partial(_deliveries, ACTION_POINTS)

@@ -45,7 +45,7 @@ def ingest_arrivals(streams: Feeds, store: Store, lists: Feeds | None = None) ->
 
     def take_in(rows: DataFrame, _: int) -> None:
         touched, so_far = with_earlier_arrivals(rows, arrived)
-        league = League(_split_by_feed(so_far, lists))
+        league = League(_split_by_feed(so_far, lists), parts=store.play_by_play.parts)
         with Workspace(store.spark) as workspace:
             batch = Batch(league, touched.ids.limit(0), workspace)
             if lists is not None:

@@ -78,7 +78,7 @@ def track_game_readiness(streams: Feeds, store: Store) -> DataFrame:
         )
 
     def update(batch: DataFrame, _: int) -> None:
-        touched = GameSet(batch)
+        touched = GameSet.pinned(batch)
         states = (
             stack(readiness.read(touched), batch)
             .groupBy("game_id")

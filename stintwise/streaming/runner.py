@@ -50,15 +50,15 @@ def process_arrivals(
     streams list CSV files, Spark's batch reader parses each batch's files by their own headers
     first. The progress is kept under ``name`` in the store, beside the tables it fills. Those are
     compacted as they grow, so that a read opens few files however long the stream has run.
+
+    A batch may be a whole backlog, so it is not cached: each use of it reads its files.
     """
     lists_files = all(stream.columns == [CSV_PATH] for stream in streams.values())
 
     def handle_once_read(batch: DataFrame, batch_id: int) -> None:
         rows = shape(_read_listed(batch, streams)) if lists_files else batch
-        try:
-            handle(rows.persist(), batch_id)
-        finally:
-            rows.unpersist()
+        store.size_for(GameSet(rows))
+        handle(rows, batch_id)
         store.compact(WRITES_PER_BUCKET)
 
     (
@@ -81,8 +81,14 @@ def with_earlier_arrivals(batch: DataFrame, arrived: Table) -> tuple[GameSet, Da
 
     A batch that is replayed after a stop repeats its rows.
     """
-    touched = GameSet(arrived.append(batch))
-    return touched, arrived.read(touched)
+    is_first, version = not arrived.partitions(), arrived.version
+    added = arrived.append_in_place(batch)
+    touched = GameSet.pinned(added)
+    if is_first:
+        return touched, added
+    # Only the earlier rows need a join to pick those of these games.
+    earlier = arrived.read(touched, with_load_no=True).where(F.col("load_no") <= version)
+    return touched, stack(earlier.drop("load_no"), added)
 
 
 def _read_listed(batch: DataFrame, feeds: FeedRows) -> FeedRows:

@@ -1,6 +1,7 @@
 """How much the jobs shuffle and write, and how much one task takes on."""
 
 import random
+from pathlib import Path
 
 import pytest
 
@@ -12,6 +13,7 @@ from stintwise.sources import namespace
 from stintwise.sources.feeds import Feeds
 from stintwise.sources.game_set import GameSet
 from stintwise.sources.store import Store
+from stintwise.streaming.monitoring import ARRIVED_DELIVERIES
 from tests.compare import rows_of
 from tests.leagues import LATE, FeedRows, add_tied_game
 from tests.usage import usage_of
@@ -80,6 +82,7 @@ def test_dealt_actions_reach_their_timeline_in_one_more_shuffle(spark):
 
 STORING_JOBS = [
     "store_game_calendar",
+    "stream_daily_ingest",
 ]
 
 
@@ -88,3 +91,11 @@ def test_storing_the_actions_shuffles_their_text_once(spark, store, wordy, name)
     with usage_of(spark) as usage:
         assert QUERIES[name](spark, wordy, store_dir=store.folder).collect()
     assert 0 < usage.shuffled_bytes < 1.5 * TEXT_BYTES
+
+
+@pytest.mark.parametrize(("tasks", "files"), [(2, 2), (20, 1)])
+def test_arrivals_are_shuffled_only_if_they_are_scattered(spark, store, tasks, files):
+    rows = spark.range(0, 100, 1, tasks).selectExpr("id % 4 AS game_id", "id AS action_id")
+    stored = store.table(ARRIVED_DELIVERIES).append_in_place(rows)
+    assert rows_of(stored, *rows.columns) == rows_of(rows)
+    assert len(list(Path(store.folder).rglob("*.parquet"))) == files
