@@ -9,6 +9,7 @@ from stintwise.plans.view_sql import VIEW_NAMES, SparkViews
 from stintwise.reports.leaderboards import most_used_lineup_names
 from stintwise.sources.feeds import Feeds
 from stintwise.sources.files import export_csv, read_files
+from stintwise.sources.game_set import GameSet
 from stintwise.sources.store import Store
 from stintwise.sources.table import CALENDAR
 
@@ -21,7 +22,8 @@ DATED_VIEWS = {
 
 def store_unvalidated(feeds: Feeds, store: Store) -> None:
     """Replace the four tables under the views with all that the feeds hold, rejecting no game."""
-    league = League(feeds)
+    store.size_for(GameSet(feeds["action_feed"]))
+    league = League(feeds, parts=store.play_by_play.parts)
     run_together(
         store.spark,
         lambda: store.players.overwrite(league.players),

@@ -83,6 +83,7 @@ def test_dealt_actions_reach_their_timeline_in_one_more_shuffle(spark):
 STORING_JOBS = [
     "store_game_calendar",
     "stream_daily_ingest",
+    "publish_views",
 ]
 
 
