@@ -84,6 +84,7 @@ STORING_JOBS = [
     "store_game_calendar",
     "stream_daily_ingest",
     "publish_views",
+    "reload_all_seasons",
 ]
 
 
