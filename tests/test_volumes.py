@@ -13,6 +13,7 @@ from stintwise.sources import namespace
 from stintwise.sources.feeds import Feeds
 from stintwise.sources.game_set import GameSet
 from stintwise.sources.store import Store
+from stintwise.streaming.ingest import ARRIVED_ROWS
 from stintwise.streaming.monitoring import ARRIVED_DELIVERIES
 from tests.compare import rows_of
 from tests.leagues import LATE, FeedRows, add_tied_game
@@ -101,3 +102,11 @@ def test_arrivals_are_shuffled_only_if_they_are_scattered(spark, store, tasks, f
     stored = store.table(ARRIVED_DELIVERIES).append_in_place(rows)
     assert rows_of(stored, *rows.columns) == rows_of(rows)
     assert len(list(Path(store.folder).rglob("*.parquet"))) == files
+
+
+def test_a_backlog_is_streamed_into_few_buckets(spark, store, wordy, monkeypatch):
+    monkeypatch.setattr(namespace, "GAMES_PER_SCALE_STEP", 1)
+    with usage_of(spark) as usage:
+        QUERIES["stream_player_impact"](spark, wordy, store_dir=store.folder)
+    assert len(store.table(ARRIVED_ROWS).partitions()) == len(store.play_by_play.partitions()) == 1
+    assert not any("InMemoryRelation" in plan for plan in usage.plans)
