@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 
 from stintwise.jobs.publish import use_plain_names
+from stintwise.operators.parts import Parts
 from stintwise.plans.league import League
 from stintwise.plans.possessions import POSSESSION_KEY, possessions
 from stintwise.plans.stints import STINT_KEY
 from stintwise.sources.feeds import Feeds
 from stintwise.sources.game_set import GameSet
 from stintwise.sources.schemas import INT, LONG, TEXT, schema_of
+from stintwise.sources.scratch import Workspace
 from stintwise.sources.store import GAMES_OF_STINTS, SLOT_FIELDS, Store
 from stintwise.sources.table import TableSpec
 from stintwise.substitutions.inference import inferred_stints
@@ -64,11 +66,13 @@ def store_possessions(feeds: Feeds, store: Store, games: GameSet | None = None)
 
 def store_inferred_stints(feeds: Feeds, store: Store, games: GameSet | None = None) -> DataFrame:
     """Likewise for the stints that follow from the play-by-play, without the rotation feed."""
-    return _stored(store, INFERRED_STINTS, inferred_stints(_league(feeds, games)), games)
+    with Workspace(store.spark) as workspace:
+        found = inferred_stints(_league(feeds, games), workspace.keep)
+        return _stored(store, INFERRED_STINTS, found, games)
 
 
 def _league(feeds: Feeds, games: GameSet | None) -> League:
-    return League(feeds if games is None else feeds.for_games(games))
+    return League(feeds if games is None else feeds.for_games(games), parts=Parts())
 
 
 def _stored(store: Store, spec: TableSpec, rows: DataFrame, games: GameSet | None) -> DataFrame:

@@ -71,6 +71,11 @@ class Parts:
         is_absent = bits.bitwiseAND(bit_of("action_id")).eqNullSafe(0) | F.isnull("action_id")
         return self._beside(dealt, listed).where(is_absent).drop("_found")
 
+    def split_a_game(self, dealt: DataFrame) -> bool:
+        """Whether any game's rows lie in more than one part."""
+        spread = dealt.groupBy("game_id").agg(F.min(self.column) != F.max(self.column))
+        return spread.toDF("game_id", "is_split").where("is_split").count() > 0
+
     def _part(self, lane: Column) -> Column:
         return F.shiftleft(F.expr(f"game_id div {self.games}"), _LANES.bit_length() - 1) + lane
 

@@ -8,13 +8,18 @@ speak most clearly for being on court. A name that fits nobody or several gives
 is filled by whoever shows up next.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stintwise import rules
 from stintwise.functions.clock import period_at, period_end, whole_seconds
 from stintwise.functions.ids import game_number, joined_ids, slots_of
+from stintwise.operators.latest import latest_rows
+from stintwise.operators.parts import Parts
 from stintwise.operators.stacking import stack
+from stintwise.plans.actions import ACTION_KEY, action_deliveries
 from stintwise.plans.games import games_in
 from stintwise.plans.league import League
 from stintwise.plans.rotations import TEAM_GAME
@@ -31,22 +36,26 @@ _TEAM_PERIOD = (*TEAM_GAME, "period")
 _PLAYER_GAME = ["game_id", "player_id"]
 
 
-def inferred_stints(league: League) -> DataFrame:
+def inferred_stints(
+    league: League, keep: Callable[[DataFrame], DataFrame] = checkpointed
+) -> DataFrame:
     """One stint for each stretch of a period between a team's substitutions, with its ``period``.
 
     Every team with five or more players in the box score gets stints for each period that has a
-    timed action, and they are always five of those players.
+    timed action, and they are always five of those players. ``keep`` stores the two steps that
+    have a row per action; a workspace does that in a small share of a checkpoint's room.
     """
     squads = checkpointed(_squads(league.feeds["player_box_feed"]))
-    mentions = checkpointed(_mentions(league.actions))
+    mentions = _mentions(league.feeds["action_feed"], keep)
     pieces = checkpointed(_pieces(mentions, squads))
     names = _names(mentions, squads, league.schedule, league.feeds["roster_feed"])
-    signs = checkpointed(_signs(mentions, squads, names))
+    signs = keep(_signs(mentions, squads, names))
     period_ends = pieces.select(*_TEAM_PERIOD, period_end("period").alias("start_tenths"))
     changes = stack(_likeliest_fives(pieces, signs, squads), period_ends.distinct())
     in_time_order = Window.partitionBy(*_TEAM_PERIOD).orderBy("start_tenths")
+    firsts = Parts().deal(mentions.withColumnRenamed("first_action", "action_id"))
     return (
-        with_nearest_action(changes, mentions.withColumnRenamed("first_action", "action_id"))
+        with_nearest_action(changes, firsts)
         .withColumn("end_tenths", F.lead("start_tenths").over(in_time_order))
         .withColumn("end_num", F.lead("nearest_id").over(in_time_order))
         .where(F.col("players").isNotNull())
@@ -88,14 +97,19 @@ def _squads(player_box_feed: DataFrame) -> DataFrame:
     )
 
 
-def _mentions(actions: DataFrame) -> DataFrame:
-    """The actions' ids and names. Those that are alike and at one instant shrink to one row."""
+def _mentions(action_feed: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The actions' ids and names. Those that are alike and at one instant shrink to one row.
+
+    The names are read before the versions are resolved, so no description is shuffled.
+    """
     swaps = F.lower(F.trim("action_type")).eqNullSafe(rules.SUBSTITUTION_TYPE.lower())
     other_name = F.when(swaps, F.regexp_extract("description", ENTERING_PATTERN, 1)).otherwise(
         F.regexp_extract("description", ASSIST_PATTERN, 1)
     )
-    return actions.groupBy(
+    named = action_deliveries(action_feed).select(
         *_TEAM_PERIOD,
+        "action_id",
+        "fetched_at",
         "tenths_into_game",
         "is_substitution",
         swaps.alias("swaps"),
@@ -103,7 +117,17 @@ def _mentions(actions: DataFrame) -> DataFrame:
         "surname",
         "player_name",
         other_name.alias("other_name"),
-    ).agg(F.min("action_id").alias("first_action"), F.max("action_id").alias("place"))
+    )
+    parts, alike = Parts(), named.drop("action_id", "fetched_at").columns
+    in_parts = keep(
+        latest_rows(parts.deal(named), (parts.column, *ACTION_KEY))
+        .groupBy(parts.column, *alike)
+        .agg(F.min("action_id").alias("first_action"), F.max("action_id").alias("place"))
+    )
+    if not parts.split_a_game(in_parts):
+        return in_parts.drop(parts.column)
+    ends = F.min("first_action").alias("first_action"), F.max("place").alias("place")
+    return keep(in_parts.groupBy(alike).agg(*ends))
 
 
 def _pieces(mentions: DataFrame, squads: DataFrame) -> DataFrame:
@@ -161,13 +185,13 @@ def _signs(mentions: DataFrame, squads: DataFrame, names: DataFrame) -> DataFram
     of the box score enter at the null place, before all actions.
     """
     stated = mentions.withColumnRenamed("team_id", "stated_team_id")
-    by_id = stated.join(squads, _PLAYER_GAME).withColumns(
+    by_id = stated.join(squads.hint("merge"), _PLAYER_GAME).withColumns(
         {"on_before": F.lit(True), "on_after": ~F.col("swaps")}
     )
     by_name = (
         stated.where("other_name != ''")
         .select(*stated.drop("player_id").columns, _folded("other_name"))
-        .join(names, ["game_id", "name"])
+        .join(names.hint("merge"), ["game_id", "name"])
         .withColumns({"on_before": ~F.col("swaps"), "on_after": F.lit(True)})
     )
     at_the_tip = squads.where("started").withColumns(
@@ -203,6 +227,7 @@ def _likeliest_fives(pieces: DataFrame, signs: DataFrame, squads: DataFrame) ->
             signs.withColumn("sign_place", F.col("place")),
             pieces.join(_candidates(pieces, signs, squads), list(_TEAM_PERIOD)),
         )
+        .repartition(*_TEAM_PERIOD)
         .withColumns({name: F.expr(sql).over(in_order) for name, sql in neighbours.items()})
         .where(F.col("start_tenths").isNotNull())
         .withColumn("choice", F.row_number().over(likelihood))

@@ -8,6 +8,7 @@ import pytest
 from stintwise.catalog import QUERIES
 from stintwise.jobs import loads
 from stintwise.operators.parts import Parts
+from stintwise.plans.league import League
 from stintwise.plans.stints import with_nearest_action
 from stintwise.sources import namespace
 from stintwise.sources.feeds import Feeds
@@ -15,8 +16,9 @@ from stintwise.sources.game_set import GameSet
 from stintwise.sources.store import Store
 from stintwise.streaming.ingest import ARRIVED_ROWS
 from stintwise.streaming.monitoring import ARRIVED_DELIVERIES
+from stintwise.substitutions.inference import inferred_stints
 from tests.compare import rows_of
-from tests.leagues import LATE, FeedRows, add_tied_game
+from tests.leagues import HOME, LATE, FeedRows, add_tied_game
 from tests.usage import usage_of
 
 TEXT_BYTES = 1_600_000
@@ -110,3 +112,16 @@ def test_a_backlog_is_streamed_into_few_buckets(spark, store, wordy, monkeypatch
         QUERIES["stream_player_impact"](spark, wordy, store_dir=store.folder)
     assert len(store.table(ARRIVED_ROWS).partitions()) == len(store.play_by_play.partitions()) == 1
     assert not any("InMemoryRelation" in plan for plan in usage.plans)
+
+
+def test_inferred_stints_shuffle_no_description_and_join_a_split_game(spark):
+    rows, draw = FeedRows(), random.Random(0)
+    for player in range(1, 6):
+        rows.add("player_box_feed", game_id=1, team_id=HOME, person_id=player, start_position="G")
+    for action_id in SCATTERED_IDS:
+        text = draw.randbytes(TEXT_BYTES // 18).hex()
+        rows.action(1, action_id, 20, HOME, "Rebound", person_id=1, description=text)
+    with usage_of(spark) as usage:
+        found = rows_of(inferred_stints(League(rows.feeds(spark))), "start_num", "lineup_hash")
+    assert found == [(min(SCATTERED_IDS), "1-2-3-4-5")]
+    assert 0 < usage.shuffled_bytes < TEXT_BYTES / 4
