@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from stintwise.catalog import QUERIES
-from stintwise.jobs import loads
+from stintwise.jobs import ingest, loads
 from stintwise.operators.parts import Parts
 from stintwise.plans.league import League
 from stintwise.plans.stints import with_nearest_action
@@ -125,3 +125,12 @@ def test_inferred_stints_shuffle_no_description_and_join_a_split_game(spark):
         found = rows_of(inferred_stints(League(rows.feeds(spark))), "start_num", "lineup_hash")
     assert found == [(min(SCATTERED_IDS), "1-2-3-4-5")]
     assert 0 < usage.shuffled_bytes < TEXT_BYTES / 4
+
+
+def test_a_load_into_a_partly_filled_store_shuffles_only_the_new_text_once(spark, store, wordy):
+    feeds = Feeds.from_folder(spark, wordy)
+    loads.load_play_by_play(feeds.for_game(1), store)
+    with usage_of(spark) as usage:
+        outcomes = ingest.ingest_schedule(feeds, store)
+    assert rows_of(outcomes, "game_id", "status") == [(1, "skipped"), (20, "loaded")]
+    assert 0 < usage.shuffled_bytes < 0.75 * TEXT_BYTES
