@@ -60,8 +60,9 @@ def store_possessions(feeds: Feeds, store: Store, games: GameSet | None = None)
     Only games that a load would accept have any, whether they are scheduled or not.
     """
     league = _league(feeds, games)
-    found = possessions(league.action_facts, league.accepted_stints)
-    return _stored(store, POSSESSIONS, found, games)
+    with Workspace(store.spark) as workspace:
+        found = possessions(league.action_facts, league.accepted_stints, workspace.keep)
+        return _stored(store, POSSESSIONS, found, games)
 
 
 def store_inferred_stints(feeds: Feeds, store: Store, games: GameSet | None = None) -> DataFrame:

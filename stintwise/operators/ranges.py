@@ -29,7 +29,8 @@ def join_ranges(
     spreads over many tasks, yet even an unbounded range is copied at most ``LANES`` times.
 
     ``how="left"`` is for aggregates that must keep every range: it adds a row with null point
-    columns for each lane in which a range holds nothing.
+    columns for each lane in which a range holds nothing. ``how="right"`` keeps every point, and
+    its rows can be grouped by key and ``lane_of`` the point without another shuffle.
     """
     blocks = F.expr(blocks_of(first, last, block_bits))
     point_key = {name: f"_{name}" for name in key}
@@ -40,12 +41,15 @@ def join_ranges(
     ]
     # Both sides grow with the data, and compressed files make them look smaller than they are.
     # The hint keeps Spark from broadcasting either.
-    return (
+    joined = (
         ranges.withColumn("_block", F.explode_outer(blocks))
         .hint("merge")
         .join(points.withColumnsRenamed(point_key), F.expr(" AND ".join(conditions)), how)
-        .drop("_block", *point_key.values())
+        .drop("_block")
     )
+    if how == "right":
+        return joined.drop(*key).withColumnsRenamed({own: name for name, own in point_key.items()})
+    return joined.drop(*point_key.values())
 
 
 def blocks_of(first: str, last: str, block_bits: int = BLOCK_BITS) -> str:
@@ -57,7 +61,12 @@ def blocks_of(first: str, last: str, block_bits: int = BLOCK_BITS) -> str:
 
 def in_lane(block: str, point: str, block_bits: int = BLOCK_BITS) -> str:
     """SQL for whether a point lies in the lane of a block."""
-    return f"pmod({block}, {LANES}) = pmod({point} >> {block_bits}, {LANES})"
+    return f"pmod({block}, {LANES}) = {lane_of(point, block_bits)}"
+
+
+def lane_of(point: str, block_bits: int = BLOCK_BITS) -> str:
+    """SQL for the lane of a point."""
+    return f"pmod({point} >> {block_bits}, {LANES})"
 
 
 def merge_ranges(ranges: DataFrame, key: Sequence[str], *, first: str, last: str) -> DataFrame:

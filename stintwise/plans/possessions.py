@@ -1,12 +1,14 @@
 """Actual possessions: the unbroken runs of one team's shots, free throws and turnovers."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stintwise.functions.aggregates import sums
 from stintwise.functions.ids import is_team
 from stintwise.functions.ratios import exact_difference, rating
-from stintwise.operators.ranges import join_ranges
+from stintwise.operators.ranges import join_ranges, lane_of
 from stintwise.operators.running import with_preceding
 from stintwise.plans.actions import ACTION_KEY
 from stintwise.plans.matchups import half_open
@@ -40,28 +42,34 @@ def plays(actions: DataFrame, stints: DataFrame) -> DataFrame:
     )
 
 
-def possessions(actions: DataFrame, stints: DataFrame) -> DataFrame:
+def possessions(
+    actions: DataFrame, stints: DataFrame, keep: Callable[[DataFrame], DataFrame] = checkpointed
+) -> DataFrame:
     """Every possession of the games that have stints, with its points and both lineups.
 
     A possession lasts while the plays, in action order, stay with one team and period, so second
     shots and bonus free throws extend it. The lineups are those on court for its first play: of the
     stints that hold that action half-open, the one that starts last, or null if there is none.
+    ``keep`` stores the steps that are read twice; a workspace does that in far less room.
     """
-    stints = checkpointed(stints)
-    found = checkpointed(_runs(plays(actions, stints)))
+    stints = keep(stints)
+    found = _runs(plays(actions, stints), keep)
     holders = half_open(stints).select(
         "game_id", "team_id", "start_tenths", "start_num", "end_num", "lineup_hash"
     )
-    on_court = join_ranges(
-        holders, found, ["game_id"], first="start_num", last="end_num", point="first_action_id"
-    )
+    bounds = {"first": "start_num", "last": "end_num", "point": "first_action_id"}
+    on_court = join_ranges(holders, found, ["game_id"], **bounds, how="right")
 
     def lineup(side: str) -> Column:
         start = F.when(F.col("team_id") == F.col(f"{side}_team_id"), F.col("start_tenths"))
         return F.max_by("lineup_hash", start).alias(f"{side}_lineup")
 
-    lineups = on_court.groupBy(*POSSESSION_KEY).agg(lineup("offense"), lineup("defense"))
-    return found.join(lineups.hint("merge"), list(POSSESSION_KEY), "left")
+    return (
+        on_court.withColumn("lane", F.expr(lane_of("first_action_id")))
+        .groupBy(*found.columns, "lane")
+        .agg(lineup("offense"), lineup("defense"))
+        .drop("lane")
+    )
 
 
 def lineup_ratings(all_possessions: DataFrame) -> DataFrame:
@@ -91,13 +99,13 @@ def lineup_ratings(all_possessions: DataFrame) -> DataFrame:
     )
 
 
-def _runs(game_plays: DataFrame) -> DataFrame:
+def _runs(game_plays: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Number the plays' runs block by block, so that no task has to hold a whole game."""
     in_order = {"key": "game_id", "order": "action_id"}
     play = F.struct("action_id", "offense_team_id", "period")
     begins = ~F.expr("previous.offense_team_id <=> offense_team_id AND previous.period <=> period")
-    followed = with_preceding(checkpointed(game_plays), "previous", F.max, play, **in_order)
-    marked = checkpointed(followed.withColumn("begins", begins.cast("int")).drop("previous"))
+    followed = with_preceding(keep(game_plays), "previous", F.max, play, **in_order)
+    marked = keep(followed.withColumn("begins", begins.cast("int")).drop("previous"))
     number = F.expr("int(coalesce(earlier, 0) + begins) AS possession_no")
     return (
         with_preceding(marked, "earlier", F.sum, F.col("begins"), **in_order)

@@ -4,10 +4,12 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from stintwise.catalog import QUERIES
 from stintwise.jobs import ingest, loads
 from stintwise.operators.parts import Parts
+from stintwise.operators.ranges import join_ranges, lane_of
 from stintwise.plans.league import League
 from stintwise.plans.stints import with_nearest_action
 from stintwise.sources import namespace
@@ -134,3 +136,14 @@ def test_a_load_into_a_partly_filled_store_shuffles_only_the_new_text_once(spark
         outcomes = ingest.ingest_schedule(feeds, store)
     assert rows_of(outcomes, "game_id", "status") == [(1, "skipped"), (20, "loaded")]
     assert 0 < usage.shuffled_bytes < 0.75 * TEXT_BYTES
+
+
+def test_points_are_grouped_where_the_range_join_leaves_them(spark):
+    ranges = spark.createDataFrame([(0, 0, 9)], "key long, low long, high long")
+    points = spark.range(1000).selectExpr("id % 2 AS key", "id AS at")
+    joined = join_ranges(ranges, points, ["key"], first="low", last="high", point="at", how="right")
+    by_point = joined.withColumn("lane", F.expr(lane_of("at"))).groupBy("key", "at", "lane")
+    with usage_of(spark) as usage:
+        held = by_point.agg(F.count("low")).drop("lane").collect()
+    assert sorted(held) == sorted((at % 2, at, at in range(0, 10, 2)) for at in range(1000))
+    assert usage.shuffled_rows == 1001
