@@ -21,6 +21,7 @@ from stintwise.streaming.monitoring import ARRIVED_DELIVERIES
 from stintwise.substitutions.inference import inferred_stints
 from tests.compare import rows_of
 from tests.leagues import HOME, LATE, FeedRows, add_tied_game
+from tests.settings import session_settings
 from tests.usage import usage_of
 
 TEXT_BYTES = 1_600_000
@@ -147,3 +148,29 @@ def test_points_are_grouped_where_the_range_join_leaves_them(spark):
         held = by_point.agg(F.count("low")).drop("lane").collect()
     assert sorted(held) == sorted((at % 2, at, at in range(0, 10, 2)) for at in range(1000))
     assert usage.shuffled_rows == 1001
+
+
+SORTING_QUERIES = [
+    "current_actions",
+]
+
+
+@pytest.fixture(scope="module")
+def many_files(tmp_path_factory):
+    """Twelve files, each of which Spark counts as 4 MB when it deals them to tasks."""
+    folder = tmp_path_factory.mktemp("many")
+    for game in range(12):
+        add_tied_game(FeedRows(), game).deliver(folder)
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", SORTING_QUERIES)
+@pytest.mark.parametrize(("is_chosen", "tasks"), [(False, 3), (True, 1)])
+def test_tasks_are_small_unless_the_user_has_sized_them(spark, many_files, name, is_chosen, tasks):
+    size = "spark.sql.files.maxPartitionBytes"
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": "1", size: "1g"}):
+        if not is_chosen:
+            spark.conf.unset(size)
+        QUERIES[name](spark, many_files)
+        scan = spark.read.parquet(f"{many_files}/action_feed.parquet")
+        assert scan.rdd.getNumPartitions() == tasks
