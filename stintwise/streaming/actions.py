@@ -100,4 +100,5 @@ def _deliveries(spec: TableSpec, feeds: FeedRows) -> DataFrame:
 
 def _keep_newest(table: Table, games: GameSet, deliveries: DataFrame) -> DataFrame:
     """Merge the deliveries of some games, so that the latest fetch wins. Returns their actions."""
-    return table.replace(games, latest_rows(stack(table.read(games), deliveries), ACTION_KEY))
+    versions = table.parts.deal(stack(table.read(games), deliveries))
+    return table.replace(games, latest_rows(versions, (table.parts.column, *ACTION_KEY)))

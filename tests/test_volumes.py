@@ -91,6 +91,7 @@ STORING_JOBS = [
     "stream_daily_ingest",
     "publish_views",
     "reload_all_seasons",
+    "stream_action_upserts",
 ]
 
 
