@@ -5,9 +5,11 @@ from typing import Unpack
 from pyspark.sql import DataFrame, SparkSession
 
 from stintwise.defaults import CURRENT_SEASON, QUALIFYING_MINUTES, RANKED_PLAYER_MINUTES
+from stintwise.operators.parts import Parts
 from stintwise.plans import possessions
 from stintwise.plans.league import League
 from stintwise.plans.rotations import rotation_starters
+from stintwise.reports import slicers as slicing
 from stintwise.reports import (
     efficiency,
     estimates,
@@ -19,8 +21,9 @@ from stintwise.reports import (
     situations,
     splits,
 )
-from stintwise.reports import slicers as slicing
 from stintwise.reports.slicers import Slicers, sliced_lineups
+from stintwise.sources.feeds import Feeds
+from stintwise.sources.scratch import Workspace, checkpointed
 
 
 def best_lineups(spark: SparkSession, feed_dir: str, **slicers: Unpack[Slicers]) -> DataFrame:
@@ -210,9 +213,11 @@ def possession_ratings(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def true_lineup_ratings(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Each lineup's offense and defense per 100 counted possessions, instead of shot attempts."""
-    league = League.from_folder(spark, feed_dir)
-    counted = possessions.possessions(league.action_facts, league.accepted_stints)
-    return possessions.lineup_ratings(counted)
+    league = League(Feeds.from_folder(spark, feed_dir), parts=Parts())
+    with Workspace(spark) as workspace:
+        facts, stints = league.action_facts, league.accepted_stints
+        counted = possessions.possessions(facts, stints, workspace.keep)
+        return checkpointed(possessions.lineup_ratings(counted))
 
 
 def approx_lineup_counts(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from stintwise.plans.stints import with_nearest_action
 from stintwise.sources import namespace
 from stintwise.sources.feeds import Feeds
 from stintwise.sources.game_set import GameSet
+from stintwise.sources.scratch import CHECKPOINT_SETTING
 from stintwise.sources.store import Store
 from stintwise.streaming.ingest import ARRIVED_ROWS
 from stintwise.streaming.monitoring import ARRIVED_DELIVERIES
@@ -176,3 +177,10 @@ def test_tasks_are_small_unless_the_user_has_sized_them(spark, many_files, name,
         QUERIES[name](spark, many_files)
         scan = spark.read.parquet(f"{many_files}/action_feed.parquet")
         assert scan.rdd.getNumPartitions() == tasks
+
+
+def test_lineup_ratings_leave_only_their_result_on_disk(spark, wordy, tmp_path):
+    with session_settings(spark, {CHECKPOINT_SETTING: str(tmp_path)}):
+        ratings = QUERIES["true_lineup_ratings"](spark, wordy)
+    assert len(list(tmp_path.glob("*/*"))) == 1
+    assert sum(row.points_scored for row in ratings.collect()) == 10
