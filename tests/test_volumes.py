@@ -155,6 +155,7 @@ def test_points_are_grouped_where_the_range_join_leaves_them(spark):
 SORTING_QUERIES = [
     "current_actions",
     "untyped_actions",
+    "clock_faults",
 ]
 
 
