@@ -12,10 +12,9 @@ from stintwise.operators.parts import Parts
 from stintwise.operators.ranges import join_ranges, lane_of
 from stintwise.plans.league import League
 from stintwise.plans.stints import with_nearest_action
-from stintwise.sources import namespace
+from stintwise.sources import namespace, scratch
 from stintwise.sources.feeds import Feeds
 from stintwise.sources.game_set import GameSet
-from stintwise.sources.scratch import CHECKPOINT_SETTING
 from stintwise.sources.store import Store
 from stintwise.streaming.ingest import ARRIVED_ROWS
 from stintwise.streaming.monitoring import ARRIVED_DELIVERIES
@@ -180,8 +179,10 @@ def test_tasks_are_small_unless_the_user_has_sized_them(spark, many_files, name,
         assert scan.rdd.getNumPartitions() == tasks
 
 
-def test_lineup_ratings_leave_only_their_result_on_disk(spark, wordy, tmp_path):
-    with session_settings(spark, {CHECKPOINT_SETTING: str(tmp_path)}):
+def test_lineup_ratings_leave_only_their_result_on_disk(spark, wordy, tmp_path, monkeypatch):
+    # A running session cannot change Spark's own setting.
+    monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "spark.stintwise.test.folder")
+    with session_settings(spark, {scratch.CHECKPOINT_SETTING: str(tmp_path)}):
         ratings = QUERIES["true_lineup_ratings"](spark, wordy)
     assert len(list(tmp_path.glob("*/*"))) == 1
     assert sum(row.points_scored for row in ratings.collect()) == 10
