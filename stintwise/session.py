@@ -1,5 +1,6 @@
 """A Spark session with settings that suit these jobs. Results never depend on them."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -20,6 +21,11 @@ TASK_INPUT_SETTINGS = {
     "spark.sql.files.maxPartitionBytes": "16m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
 }
+PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# Repeats the number that was fitted last, which tells it from one that the user has set.
+FITTED_SETTING = "spark.stintwise.fittedPartitions"
+FEED_BYTES_PER_PARTITION = 3 * 2**20
+MAX_FITTED_PARTITIONS = 2**15
 
 
 def build_session(
@@ -41,3 +47,18 @@ def limit_task_input(spark: SparkSession) -> None:
     for name, value in TASK_INPUT_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
+
+
+def fit_shuffles(spark: SparkSession, feed_bytes: int) -> None:
+    """Let shuffles begin with enough partitions for a feed, unless the user has set how many.
+
+    Spark merges small partitions, but never splits one for a window or an aggregate. With a fixed
+    number, those tasks would grow with the feed until they spill. The number is only ever raised.
+    """
+    current = spark.conf.get(PARTITIONS_SETTING, None)
+    if current not in (None, spark.conf.get(FITTED_SETTING, None)):
+        return
+    needed = min(math.ceil(feed_bytes / FEED_BYTES_PER_PARTITION), MAX_FITTED_PARTITIONS)
+    if needed > max(int(current or 0), int(spark.conf.get("spark.sql.shuffle.partitions"))):
+        spark.conf.set(FITTED_SETTING, needed)
+        spark.conf.set(PARTITIONS_SETTING, needed)

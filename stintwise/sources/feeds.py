@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintwise import rules
-from stintwise.session import limit_task_input
+from stintwise.session import fit_shuffles, limit_task_input
 from stintwise.sources import filesystem
 from stintwise.sources.files import read_files, write_files
 from stintwise.sources.game_set import GameSet
@@ -32,11 +32,13 @@ class Feeds:
     def from_folder(cls, spark: SparkSession, folder: str, file_format: str = "parquet") -> Feeds:
         """The feeds in a folder, read with their declared schemas in tasks of bounded size."""
         limit_task_input(spark)
-        return cls(
-            lambda name: read_files(
-                spark, feed_path(folder, name, file_format), FEED_SCHEMAS[name], file_format
-            )
-        )
+
+        def open_feed(name: str) -> DataFrame:
+            path = feed_path(folder, name, file_format)
+            fit_shuffles(spark, filesystem.size_of(spark, path))
+            return read_files(spark, path, FEED_SCHEMAS[name], file_format)
+
+        return cls(open_feed)
 
     @classmethod
     def arrived_in(cls, spark: SparkSession, folder: str, file_format: str = "parquet") -> Feeds:

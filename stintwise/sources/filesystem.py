@@ -19,6 +19,13 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in matches)
 
 
+def size_of(spark: SparkSession, pattern: str) -> int:
+    """The bytes in all files and folders that match a glob pattern."""
+    filesystem, hadoop_pattern = locate(spark, pattern)
+    matches = filesystem.globStatus(hadoop_pattern) or []
+    return sum(filesystem.getContentSummary(match.getPath()).getLength() for match in matches)
+
+
 def copy_file(spark: SparkSession, source: str, target: str) -> None:
     """Write the bytes of one file to another. Fails if the target is a folder."""
     source_system, source_path = locate(spark, source)

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from stintwise import session
 from stintwise.catalog import QUERIES
 from stintwise.jobs import ingest, loads
 from stintwise.operators.parts import Parts
@@ -186,3 +187,40 @@ def test_lineup_ratings_leave_only_their_result_on_disk(spark, wordy, tmp_path,
         ratings = QUERIES["true_lineup_ratings"](spark, wordy)
     assert len(list(tmp_path.glob("*/*"))) == 1
     assert sum(row.points_scored for row in ratings.collect()) == 10
+
+
+@pytest.fixture
+def one_partition(spark, monkeypatch):
+    """A session with a single shuffle partition, to which a few kilobytes are a large feed."""
+    monkeypatch.setattr(session, "FEED_BYTES_PER_PARTITION", 1024, raising=False)
+    own = spark.newSession()
+    own.conf.set("spark.sql.shuffle.partitions", "1")
+    own.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    own.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    return own
+
+
+@pytest.fixture(scope="module")
+def many_games(tmp_path_factory):
+    """Fifty games of eight actions, too far apart to share a part."""
+    rows = FeedRows()
+    for game in range(50):
+        add_tied_game(rows, 16 * game)
+    return rows.write(tmp_path_factory.mktemp("games"))
+
+
+def test_a_large_feed_is_resolved_in_more_tasks_than_the_session_has(one_partition, many_games):
+    with usage_of(one_partition) as usage:
+        assert len(QUERIES["current_actions"](one_partition, many_games).collect()) == 400
+    assert 0 < usage.most_rows_per_task <= 100
+
+
+def test_shuffles_begin_with_the_partitions_that_the_user_has_set(one_partition, many_games):
+    one_partition.conf.set(session.PARTITIONS_SETTING, "2")
+    assert QUERIES["current_actions"](one_partition, many_games).rdd.getNumPartitions() == 2
+
+
+def test_fitted_shuffles_follow_the_largest_feed(one_partition):
+    for partitions in (3, 7, 5):
+        session.fit_shuffles(one_partition, partitions * session.FEED_BYTES_PER_PARTITION)
+    assert one_partition.conf.get(session.PARTITIONS_SETTING) == "7"

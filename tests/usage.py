@@ -12,6 +12,7 @@ class Usage:
     plans: list[str] = field(default_factory=list)
     shuffled_bytes: int = 0
     shuffled_rows: int = 0
+    most_rows_per_task: float = 0
 
 
 @contextmanager
@@ -33,6 +34,8 @@ def usage_of(spark: SparkSession) -> Iterator[Usage]:
             stage = context.statusStore().lastStageAttempt(number)
             usage.shuffled_bytes += stage.shuffleWriteBytes()
             usage.shuffled_rows += stage.shuffleWriteRecords()
+            per_task = stage.shuffleReadRecords() / max(stage.numTasks(), 1)
+            usage.most_rows_per_task = max(usage.most_rows_per_task, per_task)
 
 
 def _next_stage(spark: SparkSession) -> int:
