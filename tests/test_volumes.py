@@ -224,3 +224,15 @@ def test_fitted_shuffles_follow_the_largest_feed(one_partition):
     for partitions in (3, 7, 5):
         session.fit_shuffles(one_partition, partitions * session.FEED_BYTES_PER_PARTITION)
     assert one_partition.conf.get(session.PARTITIONS_SETTING) == "7"
+
+
+def test_a_reload_shuffles_an_action_only_for_its_facts_and_its_text(spark, store, tmp_path):
+    rows, far_id = add_tied_game(FeedRows(), 1), 2**14
+    for action_id in (*range(100, 2100), *range(far_id, far_id + 2000)):
+        rows.action(1, action_id, 48, HOME, "Rebound", person_id=9)
+    with usage_of(spark) as usage:
+        QUERIES["reload_all_seasons"](spark, rows.write(tmp_path), store_dir=store.folder)
+    assert store.play_by_play.read().count() == 4008
+    stints = rows_of(store.lineup_stints.read(), "start_num", "end_num")
+    assert sorted(stints) == [(1, 4), (1, 8), (4, 8)]
+    assert 0 < usage.shuffled_rows < 2.5 * 4008
