@@ -156,13 +156,20 @@ class Table:
         """
         return self.commit(self.prepare(rows, games))
 
-    def append_in_place(self, rows: DataFrame) -> DataFrame:
+    def size_for(self, games: GameSet) -> None:
+        """Fit the buckets of a new folder of tables to its first games."""
+        self._namespace.fit_layout(games.ids)
+
+    def append_in_place(self, rows: DataFrame, places: DataFrame | None = None) -> DataFrame:
         """``append`` for rows that are cheap to read twice and may already lie game by game.
 
         If they do, each task writes its own rows. Scattered ones are shuffled to their buckets.
+        Known ``places``, each a ``task`` and a ``game_id`` that it reads, spare the first read.
         """
         self._namespace.record_layout()
-        places = rows.selectExpr("spark_partition_id() AS task", f"{self._bucket or 0} AS bucket")
+        if places is None:
+            places = rows.withColumn("task", F.spark_partition_id())
+        places = places.selectExpr("task", f"{self._bucket or 0} AS bucket")
         counts = places.distinct().groupBy("bucket").count()
         files, buckets = counts.agg(F.sum("count"), F.count("*")).first()
         in_place = (files or 0) <= _FILES_IN_PLACE * buckets

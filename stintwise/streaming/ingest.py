@@ -65,7 +65,7 @@ def ingest_arrivals(streams: Feeds, store: Store, lists: Feeds | None = None) ->
 
     define_views(store)
     feeds = {name: streams[name] for name in GAME_FEEDS}
-    process_arrivals(feeds, tagged, store, GAME_STATUS.name, take_in)
+    process_arrivals(feeds, tagged, store, GAME_STATUS.name, take_in, size_store=False)
     return statuses.read()
 
 

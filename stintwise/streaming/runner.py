@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintwise.operators.stacking import stack
-from stintwise.session import limit_task_input
+from stintwise.session import fit_shuffles, limit_task_input
+from stintwise.sources import filesystem
 from stintwise.sources.feeds import Feeds, feed_path
 from stintwise.sources.files import CSV_PATH, read_csv_files, stream_files
 from stintwise.sources.game_set import GameSet
 from stintwise.sources.schemas import FEED_SCHEMAS
+from stintwise.sources.scratch import checkpointed
 from stintwise.sources.store import Store
 from stintwise.sources.table import Table
 
@@ -32,6 +34,7 @@ def feed_streams(
     def open_stream(name: str) -> DataFrame:
         # As a glob, the path may be a single file, a folder, or not there yet.
         pattern = feed_path(folder, f"{{{name}}}", file_format)
+        fit_shuffles(spark, filesystem.size_of(spark, pattern))
         return stream_files(spark, pattern, FEED_SCHEMAS[name], file_format, files_per_batch)
 
     return Feeds(open_stream)
@@ -43,6 +46,7 @@ def process_arrivals(
     store: Store,
     name: str,
     handle: Callable[[DataFrame, int], None],
+    size_store: bool = True,
 ) -> None:
     """Pass each batch that has arrived since the last run to ``handle``, then stop.
 
@@ -51,13 +55,16 @@ def process_arrivals(
     first. The progress is kept under ``name`` in the store, beside the tables it fills. Those are
     compacted as they grow, so that a read opens few files however long the stream has run.
 
-    A batch may be a whole backlog, so it is not cached: each use of it reads its files.
+    A batch may be a whole backlog, so it is not cached: each use of it reads its files. That
+    includes fitting a new store to the first batch, which ``size_store=False`` leaves to a handler
+    that begins with ``with_earlier_arrivals``.
     """
     lists_files = all(stream.columns == [CSV_PATH] for stream in streams.values())
 
     def handle_once_read(batch: DataFrame, batch_id: int) -> None:
         rows = shape(_read_listed(batch, streams)) if lists_files else batch
-        store.size_for(GameSet(rows))
+        if size_store:
+            store.size_for(GameSet(rows))
         handle(rows, batch_id)
         store.compact(WRITES_PER_BUCKET)
 
@@ -79,11 +86,14 @@ def tagged(feeds: FeedRows) -> DataFrame:
 def with_earlier_arrivals(batch: DataFrame, arrived: Table) -> tuple[GameSet, DataFrame]:
     """Add a batch to the rows that have arrived, and return its games with all their rows.
 
-    A batch that is replayed after a stop repeats its rows.
+    One pass over the batch finds its games and where they lie, and a second one writes it. A batch
+    that is replayed after a stop repeats its rows.
     """
     is_first, version = not arrived.partitions(), arrived.version
-    added = arrived.append_in_place(batch)
-    touched = GameSet.pinned(added)
+    places = checkpointed(batch.select(F.spark_partition_id().alias("task"), "game_id").distinct())
+    touched = GameSet.pinned(places)
+    arrived.size_for(touched)
+    added = arrived.append_in_place(batch, places)
     if is_first:
         return touched, added
     # Only the earlier rows need a join to pick those of these games.

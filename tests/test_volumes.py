@@ -1,6 +1,7 @@
 """How much the jobs shuffle and write, and how much one task takes on."""
 
 import random
+import re
 from pathlib import Path
 
 import pytest
@@ -19,6 +20,7 @@ from stintwise.sources.game_set import GameSet
 from stintwise.sources.store import Store
 from stintwise.streaming.ingest import ARRIVED_ROWS
 from stintwise.streaming.monitoring import ARRIVED_DELIVERIES
+from stintwise.streaming.runner import feed_streams
 from stintwise.substitutions.inference import inferred_stints
 from tests.compare import rows_of
 from tests.leagues import HOME, LATE, FeedRows, add_tied_game
@@ -236,3 +238,16 @@ def test_a_reload_shuffles_an_action_only_for_its_facts_and_its_text(spark, stor
     stints = rows_of(store.lineup_stints.read(), "start_num", "end_num")
     assert sorted(stints) == [(1, 4), (1, 8), (4, 8)]
     assert 0 < usage.shuffled_rows < 2.5 * 4008
+
+
+def test_a_backlog_is_read_once_to_find_its_games_and_once_to_store_it(spark, store, wordy):
+    with usage_of(spark) as usage:
+        QUERIES["stream_player_impact"](spark, wordy, store_dir=store.folder)
+    reads_batch = re.compile(r"Scan ExistingRDD.*\nOutput .*description")
+    assert sum(bool(reads_batch.search(plan)) for plan in usage.plans) == 2
+    assert store.play_by_play.read().count() == 16
+
+
+def test_a_large_backlog_gets_more_partitions_than_the_session_has(one_partition, many_games):
+    assert feed_streams(one_partition, many_games)["action_feed"].isStreaming
+    assert int(one_partition.conf.get(session.PARTITIONS_SETTING)) >= 4
