@@ -14,7 +14,7 @@ from stintwise.operators.parts import Parts
 from stintwise.operators.ranges import join_ranges, lane_of
 from stintwise.plans.league import League
 from stintwise.plans.stints import with_nearest_action
-from stintwise.sources import namespace, scratch
+from stintwise.sources import game_set, namespace, scratch
 from stintwise.sources.feeds import Feeds
 from stintwise.sources.game_set import GameSet
 from stintwise.sources.store import Store
@@ -251,3 +251,26 @@ def test_a_backlog_is_read_once_to_find_its_games_and_once_to_store_it(spark, st
 def test_a_large_backlog_gets_more_partitions_than_the_session_has(one_partition, many_games):
     assert feed_streams(one_partition, many_games)["action_feed"].isStreaming
     assert int(one_partition.conf.get(session.PARTITIONS_SETTING)) >= 4
+
+
+def test_games_too_many_to_broadcast_are_picked_without_shuffling_text(spark, store, wordy):
+    no_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, no_broadcasts), usage_of(spark) as usage:
+        ingest.ingest_schedule(Feeds.from_folder(spark, wordy), store)
+    assert store.play_by_play.read().count() == 16
+    assert 0 < usage.shuffled_bytes < 1.5 * TEXT_BYTES
+
+
+def test_a_game_that_slips_through_the_sieve_is_not_loaded(spark, store, monkeypatch):
+    monkeypatch.setattr(game_set, "SCAN_RANGES", 1)
+    monkeypatch.setattr(game_set, "SIEVE_WORDS", 1)
+    rows = FeedRows()
+    for game in (1, 2, 65, 129):
+        add_tied_game(rows, game)
+    feeds, requested = rows.feeds(spark), spark.range(1, 130, 128).toDF("game_id")
+    sieved = GameSet(GameSet(requested).sieve(feeds["action_feed"]))
+    assert sorted(rows_of(sieved.ids)) == [(1,), (65,), (129,)]
+    outcomes = ingest.ingest_games(feeds, store, requested)
+    assert sorted(rows_of(outcomes, "game_id", "status")) == [(1, "loaded"), (129, "loaded")]
+    for table in (store.games, store.game_schedule, store.lineup_stints, store.play_by_play):
+        assert set(rows_of(table.read(), "game_id")) == {(1,), (129,)}
