@@ -6,15 +6,25 @@ shuffle, so a record delivered millions of times reaches its last task as one ro
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_rows(rows: DataFrame, key: Sequence[str], version: str = "fetched_at") -> DataFrame:
+def latest_rows(
+    rows: DataFrame, key: Sequence[str], version: str = "fetched_at", where: Column | None = None
+) -> DataFrame:
     """One row per key: the one with the greatest version, taken whole.
 
     Spark turns the filter on the row number into a limit per key on both sides of the shuffle.
+
+    ``where`` keeps only the keys whose newest row meets it. A row that does not can still displace
+    an older one, so it is sorted and shuffled too, but without its values.
     """
+    if where is not None:
+        values = F.when(where, F.struct(*rows.drop(*key, version).columns))
+        newest = latest_rows(rows.select(*key, version, values.alias("_values")), key, version)
+        kept = newest.where("_values IS NOT NULL").select(*key, version, "_values.*")
+        return kept.select(rows.columns)
     newest_first = Window.partitionBy(*key).orderBy(F.desc(version))
     return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 

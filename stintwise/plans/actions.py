@@ -68,17 +68,21 @@ def action_deliveries(action_feed: DataFrame) -> DataFrame:
     return _with_facts(conformed)
 
 
-def current_actions(action_feed: DataFrame, parts: Parts | None = None) -> DataFrame:
+def current_actions(
+    action_feed: DataFrame, parts: Parts | None = None, where: Column | None = None
+) -> DataFrame:
     """The latest version of every action, with its values unchanged.
 
     Besides ``ACTION_COLUMNS`` a row has ``surname``, ``fetched_at`` and everything that
     ``with_derived_columns`` adds. Spark prunes whatever a plan does not read. With ``parts``, the
-    one shuffle that resolves the versions leaves the rows dealt to those.
+    one shuffle that resolves the versions leaves the rows dealt to those. ``where`` keeps only the
+    actions whose latest version meets it, and spares the sorts the text of all other deliveries.
     """
     deliveries = action_deliveries(action_feed)
     if parts is None:
-        return _with_seconds(latest_rows(deliveries, ACTION_KEY))
-    return with_derived_columns(latest_rows(parts.deal(deliveries), (parts.column, *ACTION_KEY)))
+        return _with_seconds(latest_rows(deliveries, ACTION_KEY, where=where))
+    newest = latest_rows(parts.deal(deliveries), (parts.column, *ACTION_KEY), where=where)
+    return with_derived_columns(newest)
 
 
 def action_facts(action_feed: DataFrame, parts: Parts | None = None) -> DataFrame:
@@ -159,9 +163,14 @@ def _with_seconds(actions: DataFrame) -> DataFrame:
     )
 
 
+def is_untyped() -> Column:
+    """Whether an action's type is empty text."""
+    return F.col("action_type") == ""
+
+
 def untyped_actions(actions: DataFrame) -> DataFrame:
     """The actions whose type is empty text, which is where blocks and steals are logged."""
-    return actions.where(F.col("action_type") == "")
+    return actions.where(is_untyped())
 
 
 def busiest_team(actions: DataFrame) -> DataFrame:

@@ -22,8 +22,9 @@ def game_clock(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def untyped_actions(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The actions without a type, whose text is the only record of blocks and steals."""
-    league = League.from_folder(spark, feed_dir)
-    return actions.untyped_actions(league.actions).select(*actions.ACTION_COLUMNS)
+    feed = Feeds.from_folder(spark, feed_dir)["action_feed"]
+    newest = actions.current_actions(feed, where=actions.is_untyped())
+    return actions.untyped_actions(newest).select(*actions.ACTION_COLUMNS)
 
 
 def slice_actions(

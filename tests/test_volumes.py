@@ -274,3 +274,18 @@ def test_a_game_that_slips_through_the_sieve_is_not_loaded(spark, store, monkeyp
     assert sorted(rows_of(outcomes, "game_id", "status")) == [(1, "loaded"), (129, "loaded")]
     for table in (store.games, store.game_schedule, store.lineup_stints, store.play_by_play):
         assert set(rows_of(table.read(), "game_id")) == {(1,), (129,)}
+
+
+def test_untyped_actions_shuffle_no_text_of_typed_ones(spark, wordy):
+    with usage_of(spark) as usage:
+        assert QUERIES["untyped_actions"](spark, wordy).collect() == []
+    assert 0 < usage.shuffled_bytes < TEXT_BYTES / 100
+
+
+def test_untyped_actions_are_judged_by_their_latest_version(spark, tmp_path):
+    rows = FeedRows()
+    for action_id, (early, late) in enumerate([("", "Foul"), ("Foul", ""), ("", None), ("", "")]):
+        rows.action(1, action_id, 0, action_type=early, description="early")
+        rows.action(1, action_id, 0, action_type=late, fetched_at=LATE)
+    found = QUERIES["untyped_actions"](spark, rows.write(tmp_path))
+    assert rows_of(found, "action_id", "description") == [(1, None), (3, None)]
