@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stintwise import rules
 from stintwise.functions.ids import game_number, is_player, is_team, joined_ids
-from stintwise.operators.running import with_preceding
+from stintwise.operators.running import with_last_known
 from stintwise.operators.stacking import stack
 from stintwise.plans.actions import ACTION_KEY
 from stintwise.plans.rotations import TEAM_GAME, spells
@@ -89,12 +89,11 @@ def clock_faults(actions: DataFrame) -> DataFrame:
 
     A wrong clock can draw a lineup change to the wrong action, and so reverse or stretch a stint.
     """
-    time, previous_time = F.col("tenths_into_game"), F.col("last_timed.tenths_into_game")
-    timed = F.when(time.isNotNull(), F.struct("action_id", time))
+    time, previous_time = F.col("tenths_into_game"), F.col("previous_tenths")
     fault = F.when(time.isNull(), "untimed").when(time < previous_time, "backwards")
     return (
-        with_preceding(actions, "last_timed", F.max, timed, key="game_id", order="action_id")
-        .select(*ACTION_KEY, fault.alias("fault"), time, previous_time.alias("previous_tenths"))
+        with_last_known(actions, "previous_tenths", time, key="game_id", order="action_id")
+        .select(*ACTION_KEY, fault.alias("fault"), time, previous_time)
         .dropna(subset="fault")
     )
 

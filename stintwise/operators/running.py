@@ -1,6 +1,7 @@
 """Running aggregates that never put a whole key into one task."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ def with_preceding(
     key: str,
     order: str,
     block_bits: int = 16,
+    total: Callable[[str], Column] | None = None,
 ) -> DataFrame:
     """Add ``name``: ``combine`` over the ``value`` of all earlier rows of the same key.
 
@@ -22,14 +24,15 @@ def with_preceding(
     results, as ``F.sum`` and ``F.max`` do. A key's first row gets null.
 
     The order is cut into blocks of ``2 ** block_bits``, each with a window of its own. A block
-    begins with a seed row that carries the combined totals of the blocks before it.
+    begins with a seed row that carries the combined totals of the blocks before it. A ``combine``
+    that needs its rows in order takes a ``total`` that gives the same for a block in any order.
     """
     before = (Window.unboundedPreceding, -1)
     blocked = rows.withColumns({"_block": F.shiftright(order, block_bits), "_value": value})
     earlier_blocks = Window.partitionBy(key).orderBy("_block").rowsBetween(*before)
     seeds = (
         blocked.groupBy(key, "_block")
-        .agg(combine("_value").alias("_value"))
+        .agg((total or combine)("_value").alias("_value"))
         .withColumn("_value", combine("_value").over(earlier_blocks))
     )
     earlier_rows = (
@@ -41,3 +44,18 @@ def with_preceding(
         .where(F.col(order).isNotNull())
         .drop("_block", "_value")
     )
+
+
+def with_last_known(
+    rows: DataFrame, name: str, value: Column, *, key: str, order: str
+) -> DataFrame:
+    """Add ``name``: the last ``value`` that is not null among the earlier rows of the same key.
+
+    Unlike the greatest pair of order and value, a block's last number is found without a sort.
+    """
+
+    def last_of_block(known: str) -> Column:
+        return F.max_by(known, F.when(F.isnotnull(known), F.col(order)))
+
+    last = partial(F.last, ignorenulls=True)
+    return with_preceding(rows, name, last, value, key=key, order=order, total=last_of_block)

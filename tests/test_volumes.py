@@ -289,3 +289,23 @@ def test_untyped_actions_are_judged_by_their_latest_version(spark, tmp_path):
         rows.action(1, action_id, 0, action_type=late, fetched_at=LATE)
     found = QUERIES["untyped_actions"](spark, rows.write(tmp_path))
     assert rows_of(found, "action_id", "description") == [(1, None), (3, None)]
+
+
+def test_clock_faults_carry_the_last_time_across_blocks_without_an_extra_sort(spark, tmp_path):
+    rows, block = FeedRows(), 2**16
+    for action_id, second in ((1, 90), (2, 50), (2 * block, 40), (3 * block, 45)):
+        rows.action(1, action_id, second)
+    for action_id in (0, 3, block):
+        rows.action(1, action_id, 0, clock=None)
+    with usage_of(spark) as usage:
+        faults = QUERIES["clock_faults"](spark, rows.write(tmp_path))
+        found = sorted(rows_of(faults, "action_id", "fault", "previous_tenths"))
+    assert found == [
+        (0, "untimed", None),
+        (2, "backwards", 900),
+        (3, "untimed", 500),
+        (block, "untimed", 500),
+        (2 * block, "backwards", 500),
+    ]
+    assert usage.plans
+    assert not any("SortAggregate" in plan for plan in usage.plans)
