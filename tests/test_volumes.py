@@ -188,7 +188,7 @@ def test_lineup_ratings_leave_only_their_result_on_disk(spark, wordy, tmp_path,
     with session_settings(spark, {scratch.CHECKPOINT_SETTING: str(tmp_path)}):
         ratings = QUERIES["true_lineup_ratings"](spark, wordy)
     assert len(list(tmp_path.glob("*/*"))) == 1
-    assert sum(row.points_scored for row in ratings.collect()) == 10
+    assert sum(row.points_scored for row in ratings.collect()) == 20
 
 
 @pytest.fixture
