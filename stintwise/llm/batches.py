@@ -69,6 +69,14 @@ def ranges(firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return shifts + np.arange(len(shifts))
 
 
+def sliding(values: np.ndarray, width: int, combine: Callable, covered: int = 1) -> np.ndarray:
+    """Widen values that each stand for ``covered`` places to ``width``, doubling at each step."""
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = combine(values[:-step], values[step:]), covered + step
+    return values
+
+
 def mixed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """One 64-bit hash of each ordered pair of unsigned 64-bit values."""
     value = left * np.uint64(0x9E3779B97F4A7C15)

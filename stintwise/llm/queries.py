@@ -15,11 +15,12 @@ from stintwise.llm import (
     mixing,
     near_dedup,
     sharding,
+    shared_passages,
     site_style,
     substring_dedup,
     toxicity,
 )
-from stintwise.llm.documents import whole_text
+from stintwise.llm.documents import row_key, whole_text
 
 SHARDS = 24
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -64,9 +65,16 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document lies in 400-byte repeats, with a checksum of what is left."""
+    """How much of each document lies in 400-byte repeats, with a checksum of what is left.
+
+    Over 50 short words can take less than 400 bytes, and then stay in the text. So the words in
+    passages of that many that another document has too are counted as well, removed or not.
+    """
+    documents = read_table(spark, folder, "documents")
+    n_shared = F.expr("aggregate(shared, 0L, (total, span) -> total + span.end - span.start)")
+    shared = shared_passages.find_shared_passages(documents).select("row", n_shared.alias("words"))
     n_removed = F.col("n_bytes") - F.length("kept_bytes")
-    return substring_dedup.remove_repeats(read_table(spark, folder, "documents")).select(
+    cut = substring_dedup.remove_repeats(documents).select(
         "doc_id",
         "n_bytes",
         n_removed.alias("n_removed"),
@@ -74,6 +82,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
         (n_removed > 0).alias("has_repeat"),
         (n_removed / F.greatest("n_bytes", F.lit(1))).alias("removed_share"),
+        row_key().alias("row"),
+    )
+    return (
+        cut.join(shared.hint("merge"), "row", "left")
+        .withColumn("n_shared_words", F.coalesce("words", F.lit(0)))
+        .withColumn("has_shared_passage", F.col("n_shared_words") > 0)
+        .drop("row", "words")
     )
 
 

@@ -10,7 +10,7 @@ Identical pieces enter an array once, with their number. Where too many differen
 an anchor, they are cut again by longer anchors, in the end by whole windows. Nothing is left out.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from stintwise.llm.batches import mixed, ranges, run_starts, runs, text_lists, tuples
+from stintwise.llm.batches import mixed, ranges, run_starts, runs, sliding, text_lists, tuples
 from stintwise.llm.documents import aside, restored, row_key, set_aside
 from stintwise.llm.groups import with_group_totals
 from stintwise.llm.stages import Stages, limit_arrow_batches
@@ -81,7 +81,7 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_BYTES) -> DataFram
         rows.join(repeats, "row", "left")
         .withColumn("data", data)
         .withColumn("n_bytes", F.length("data").cast("long"))
-        .withColumn("removed", _merged(F.coalesce("covered", F.array())))
+        .withColumn("removed", merged_spans(F.coalesce("covered", F.array())))
         .withColumn("kept_bytes", _without(F.col("data"), F.col("removed")))
     )
     return restored(cut, "n_bytes", "removed", "kept_bytes")
@@ -141,20 +141,12 @@ def _distinct_pieces(pieces: DataFrame, texts: DataFrame, stages: Stages) -> Dat
     )
 
 
-def _sliding(values: np.ndarray, width: int, combine: Callable, covered: int = 1) -> np.ndarray:
-    """Widen values that each stand for ``covered`` places to ``width``, doubling at each step."""
-    while covered < width:
-        step = min(covered, width - covered)
-        values, covered = combine(values[:-step], values[step:]), covered + step
-    return values
-
-
 def _anchors(data: bytes, window: int, anchor_length: int) -> np.ndarray:
     """The anchor of the window at each offset."""
     unit = 8 if anchor_length >= 8 else 1
     words = np.ndarray(len(data) - unit + 1, f"<u{unit}", data, strides=1).astype(np.uint64)
-    hashes = _sliding(words, anchor_length, mixed, covered=unit)
-    return _sliding(hashes.view(np.int64), window - anchor_length + 1, np.minimum)
+    hashes = sliding(words, anchor_length, mixed, covered=unit)
+    return sliding(hashes.view(np.int64), window - anchor_length + 1, np.minimum)
 
 
 def _cut_into_pieces(texts: list[bytes], window: int, anchor_length: int) -> pa.ListArray:
@@ -235,7 +227,7 @@ def _search(window: int, pieces: Sequence[tuple]) -> pa.RecordBatch:
     )
 
 
-def _merged(spans: Column) -> Column:
+def merged_spans(spans: Column) -> Column:
     """Unite the spans that overlap or touch. Their starts and their ends must both ascend."""
 
     def apart(earlier: Column, later: Column) -> Column:

@@ -11,6 +11,7 @@ from stintwise.llm import queries
 from stintwise.llm.substring_dedup import remove_repeats
 from stintwise.llm.suffix_array import suffix_arrays
 from tests.llm.corpora import ODD_ROWS, edited, in_order, prose, rows_of, table
+from tests.llm.test_shared_passages import shared_spans
 
 few_bytes = strategies.lists(strategies.sampled_from(b"\x00ab\xff"), max_size=50).map(bytes)
 
@@ -78,8 +79,13 @@ def test_empty_table(spark):
 def test_the_sample_equals_brute_force(spark, data_dir):
     folder = str(data_dir / "sf0.001")
     rows = rows_of(queries.read_table(spark, folder, "documents"), "doc_id", "text")
+    n_shared = {
+        doc_id: sum(end - start for start, end in spans)
+        for (doc_id, _), spans in shared_spans(rows, 51).items()
+    }
     assert rows_of(queries.repeated_passages(spark, folder), "*") == in_order(
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         + (bool(spans), (size - len(kept)) / max(size, 1))
+        + (n_shared[doc_id], n_shared[doc_id] > 0)
         for doc_id, size, spans, kept in brute_force(rows, 400)
     )
